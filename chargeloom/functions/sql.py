@@ -1,0 +1,41 @@
+"""Quoting for Spark SQL text, and running a statement over DataFrames."""
+
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
+# Braces are escaped too, because statements use them to name DataFrames.
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x1f\x7f-\x9f'{}]")
+
+
+def literal(text: str) -> str:
+    """``text`` as a string literal."""
+    doubled = text.replace("\\", "\\\\")
+    return "'" + _NEEDS_ESCAPE.sub(lambda found: f"\\u{ord(found[0]):04x}", doubled) + "'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """Comma-separated string literals, for ``IN (...)`` or ``array(...)``."""
+    return ", ".join(map(literal, texts))
+
+
+def number(value: float | None) -> str:
+    """``value`` as a double literal."""
+    return "double(NULL)" if value is None else f"({float(value)!r}D)"
+
+
+def identifier(name: str) -> str:
+    """``name`` quoted as a column or table name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def listed(expressions: Iterable[str]) -> str:
+    """Comma-separated expressions."""
+    return ", ".join(expressions)
+
+
+def sql(statement: str, **frames: DataFrame) -> DataFrame:
+    """Run ``statement`` in the session of ``frames``; ``{name}`` stands for the frame so named."""
+    session = next(iter(frames.values())).sparkSession
+    return session.sql(statement, **frames)
