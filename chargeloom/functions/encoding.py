@@ -25,9 +25,9 @@ def has_byte_order_mark(data: str) -> str:
     return f"startswith({data}, {_BYTE_ORDER_MARK})"
 
 
-def decode(data: str, encoding: str, starts_file: str) -> str:
-    """The bytes as text, less the byte order mark if they are the start of their file."""
-    content = f"IF({starts_file} AND {has_byte_order_mark(data)}, substr({data}, 4), {data})"
+def decode(data: str, encoding: str, is_marked: str) -> str:
+    """The bytes as text, less the first three if ``is_marked`` says they are a byte order mark."""
+    content = f"IF({is_marked}, substr({data}, 4), {data})"
     return f"""IF(
         {encoding} = '{UTF_8}',
         CAST({content} AS STRING),

@@ -15,6 +15,9 @@ DELIMITER_LINES = 5
 # This many lines of each file are kept as its opening. It nearly always covers the header.
 OPENING_LINES = 16
 
+# What it takes to parse a file's lines.
+FORMAT_COLUMNS = ("file_id", "encoding", "has_bom", "delimiter", "first_line_no")
+
 
 def describe_encodings(deliveries: Deliveries) -> DataFrame:
     """Per file: its encoding, byte order mark, lines that are not UTF-8 and non-ASCII characters.
@@ -63,7 +66,8 @@ def detect_formats(deliveries: Deliveries) -> DataFrame:
     marks the file's start, and ``has_more`` says that lines may follow the opening.
     """
     joined = f"binary({delimited.join_lines('raw_lines')})"
-    lines = f"split({encoding.decode('data', 'encoding', 'true')}, {LINE_FEED})"
+    lines = f"split({encoding.decode('data', 'encoding', 'has_bom')}, {LINE_FEED})"
+    has_bom = "false" if deliveries.marks_removed else encoding.has_byte_order_mark("data")
     unquoted = substitute("line", '"[^"]*+"?')
     return sql(
         f"""
@@ -79,6 +83,7 @@ def detect_formats(deliveries: Deliveries) -> DataFrame:
             SELECT *,
                    IF(NOT valid, '{CP1252}', '{UTF_8}') AS encoding,
                    {joined} AS data,
+                   {has_bom} AS has_bom,
                    slice({lines}, 1, greatest(size(raw_lines), 0)) AS lines,
                    transform(
                        slice(filter(lines, line -> NOT {is_blank("line")}), 1, {DELIMITER_LINES}),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from chargeloom.functions import delimited
 from chargeloom.functions.sql import sql
-from chargeloom.operators.formats import detect_formats
+from chargeloom.operators.formats import FORMAT_COLUMNS, detect_formats
 from chargeloom.operators.records import parse_records
 from chargeloom.scaling.checkpoints import Measured, measure
 from chargeloom.scaling.joins import join_lookup
@@ -13,8 +13,6 @@ from chargeloom.sources.deliveries import Deliveries
 # A usual file has a record of metadata keys and one of their values before its header.
 PREAMBLE_RECORDS = 2
 
-FORMAT_COLUMNS = ("file_id", "encoding", "delimiter", "first_line_no")
-
 
 def read_heads(deliveries: Deliveries, count: int = PREAMBLE_RECORDS + 1) -> Measured:
     """The files with their format and ``records``: up to ``count`` of (line_count, cells).

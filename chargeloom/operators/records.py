@@ -26,8 +26,8 @@ _BLOCK_KEY = ["file_id", "block_no"]
 def parse_records(lines: DataFrame, files: Measured) -> DataFrame:
     """One row per non-blank record of ``files``: ``record_no``, ``line_count`` and ``cells``.
 
-    ``files`` needs ``file_id``, ``encoding``, ``delimiter`` and ``first_line_no``. All of its
-    columns are repeated on each record, which saves later steps a join.
+    ``files`` needs the ``FORMAT_COLUMNS`` of ``detect_formats``. All of its columns are repeated on
+    each record, which saves later steps a join.
     """
     file_columns = listed(files.frame.columns)
     blocks = _decoded_blocks(lines, files)
@@ -80,7 +80,7 @@ def _decoded_blocks(lines: DataFrame, files: Measured) -> DataFrame:
         "block_no",
         "from_line_no = first_line_no AS starts_file",
         f"binary({delimited.join_lines('raw_lines')}) AS data",
-        f"{encoding.decode('data', 'encoding', 'starts_file')} AS text",
+        f"{encoding.decode('data', 'encoding', 'starts_file AND has_bom')} AS text",
     )
 
 

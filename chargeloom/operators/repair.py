@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from chargeloom.functions.sql import sql
 from chargeloom.functions.text import is_blank, is_null_marker, trim, without_number_marks
-from chargeloom.operators.heads import FORMAT_COLUMNS
+from chargeloom.operators.formats import FORMAT_COLUMNS
 from chargeloom.operators.records import parse_records
 from chargeloom.scaling.checkpoints import measure
 

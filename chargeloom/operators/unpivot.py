@@ -13,8 +13,8 @@ from chargeloom.columns import AMOUNT_COLUMNS, CHARGE_COLUMNS, PAYER_MEASURES
 from chargeloom.functions.payer_names import leading_payer
 from chargeloom.functions.sql import listed, literal, sql
 from chargeloom.functions.text import clean, is_null_marker, trim, without_number_marks
+from chargeloom.operators.formats import FORMAT_COLUMNS
 from chargeloom.operators.headers import standard_charge_fields
-from chargeloom.operators.heads import FORMAT_COLUMNS
 from chargeloom.operators.repair import table_records, without_empty_rows
 
 LOADED_CODE_TYPE = "CPT"

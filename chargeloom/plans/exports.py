@@ -17,10 +17,15 @@ FOCUS_CODES = (
 )
 
 
-def export_codes(charges: DataFrame, folder: str, codes: Iterable[str] = FOCUS_CODES) -> str:
-    """Export the charges of the given ``codes``, which are trimmed first; returns the files' path."""
+def with_codes(charges: DataFrame, codes: Iterable[str]) -> DataFrame:
+    """The charges whose stored code is exactly one of ``codes``, which are trimmed first."""
     wanted = literals(code.strip() for code in codes)
-    return export_charges(charges.where(f"code IN ({wanted})" if wanted else "false"), folder)
+    return charges.where(f"code IN ({wanted})" if wanted else "false")
+
+
+def export_codes(charges: DataFrame, folder: str, codes: Iterable[str] = FOCUS_CODES) -> str:
+    """Export the charges of the given ``codes``; returns the files' path."""
+    return export_charges(with_codes(charges, codes), folder)
 
 
 def export_charges(charges: DataFrame, folder: str, compression: str = "none") -> str:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from chargeloom.operators.formats import FORMAT_COLUMNS
 from chargeloom.operators.gate import judge
-from chargeloom.operators.heads import FORMAT_COLUMNS, read_heads
+from chargeloom.operators.heads import read_heads
 from chargeloom.operators.records import parse_records
 from chargeloom.reporting import report
 from chargeloom.scaling.checkpoints import measure

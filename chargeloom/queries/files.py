@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargeloom.functions.file_names import DELIMITED_FILES
 from chargeloom.operators import formats, gate, headers, layouts, metadata, repair, unpivot
-from chargeloom.operators.heads import FORMAT_COLUMNS, preview_cells, read_heads
+from chargeloom.operators.heads import preview_cells, read_heads
 from chargeloom.operators.inventory import inventory
 from chargeloom.operators.records import parse_records
 from chargeloom.plans import rewriting, run_summary
@@ -35,7 +35,7 @@ def detect_file_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All non-blank records of all files, numbered and split into cells."""
     deliveries = InputTables(spark, data_dir).deliveries()
-    files = measure(formats.detect_formats(deliveries).select(*FORMAT_COLUMNS))
+    files = measure(formats.detect_formats(deliveries).select(*formats.FORMAT_COLUMNS))
     return parse_records(deliveries.lines, files).select("file_id", "record_no", "line_count", "cells")
 
 

@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from chargeloom.reporting import LOGGER
+
 
 class HadoopPath:
     """A path on any file system that the session can reach."""
@@ -90,6 +92,7 @@ def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
     commit = commits.begin()
     yield commit_folder(folder, commit)
     commits.publish(commit)
+    LOGGER.info("Published %s", commit_folder(folder, commit))
 
 
 def current_edition(spark: SparkSession, folder: str) -> str | None:

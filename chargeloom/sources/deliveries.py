@@ -15,10 +15,12 @@ class Deliveries:
     ``read_error``, which is null unless the file's bytes could not be read in full. ``lines`` has
     one row per physical line: ``file_id``, ``line_no`` and the undecoded ``line_bytes``. Line
     numbers give the order and may have gaps. Lines of files that are not listed are ignored.
+    ``marks_removed`` says that the reader has already dropped each file's byte order mark.
     """
 
     files: DataFrame
     lines: DataFrame
+    marks_removed: bool = False
 
     def named(self, patterns: tuple[str, ...]) -> "Deliveries":
         """Only the files whose name fits one of the wildcard patterns, in any case."""

@@ -117,7 +117,7 @@ class LandingFolder:
             files=chosen.frame,
             lines=lines,
         )
-        return Deliveries(checked, lines)
+        return Deliveries(checked, lines, marks_removed=True)
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the ``file_path`` of each non-empty file, however old, as it appears."""
