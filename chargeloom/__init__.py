@@ -1,3 +1,10 @@
 """Hospital price files on Spark: ingestion, payer standardization and price analytics."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The few Python functions that run in tasks travel with them, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,59 +1,63 @@
 """Numeric amounts for the all-text charges."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.columns import AMOUNT_COLUMNS
 from chargeloom.functions.amounts import AMOUNT_TYPE, amount, usable
-from chargeloom.functions.sql import listed
+from chargeloom.functions.evaluation import with_columns_once
 
-_IDENTITY = ("source_file", "code", "payer_name", "plan_name")
+# The columns that say whose price a row states, and for what.
+CHARGE_IDENTITY = ("source_file", "code", "payer_name", "plan_name")
 
 
 def with_amounts(charges: DataFrame, *names: str) -> DataFrame:
-    """Add the named ``AMOUNT_COLUMNS`` as decimals; text that is no plain number gives null.
-
-    They come out of a one-row generator, below which Spark pushes no filter. Each text is thus
-    parsed once, however many conditions use it.
-    """
-    parsed = listed(f"{amount(AMOUNT_COLUMNS[name])} AS {name}" for name in names)
-    return charges.selectExpr("*", f"inline(array(struct({parsed})))")
+    """Add the named ``AMOUNT_COLUMNS`` as decimals; text that is no plain number gives null."""
+    return with_columns_once(charges, **{name: amount(AMOUNT_COLUMNS[name]) for name in names})
 
 
 def with_usable_amounts(charges: DataFrame, *names: str) -> DataFrame:
-    """Like ``with_amounts``, but null unless usable. The usable dollar amount is named ``price``."""
-    sources = {name: "dollar" if name == "price" else name for name in names}
-    return with_amounts(charges, *sources.values()).selectExpr(
-        f"* EXCEPT ({listed(sources.values())})",
-        *(f"{usable(source)} AS {name}" for name, source in sources.items()),
-    )
+    """Like ``with_amounts``, but null unless usable. The usable dollar amount is the ``price``."""
+    texts = {**AMOUNT_COLUMNS, "price": AMOUNT_COLUMNS["dollar"]}
+    parsed = with_columns_once(charges, **{name: amount(texts[name]) for name in names})
+    return parsed.withColumns({name: usable(F.col(name)) for name in names})
 
 
 def priced(charges: DataFrame, *required: str) -> DataFrame:
     """The rows that have a ``price``, and a value in each of the ``required`` columns."""
-    filled = (f"{name} IS NOT NULL" for name in (AMOUNT_COLUMNS["dollar"], *required))
-    return with_usable_amounts(charges.where(" AND ".join(filled)), "price").where("price IS NOT NULL")
+    for name in (AMOUNT_COLUMNS["dollar"], *required):
+        charges = charges.where(F.isnotnull(name))
+    return with_usable_amounts(charges, "price").where("price IS NOT NULL")
 
 
 def typed_charges(charges: DataFrame) -> DataFrame:
     """Each charge with its seven amounts, its ``price``, and how many texts are no number."""
-    unreadable = (
-        f"int({text} IS NOT NULL AND {name} IS NULL)" for name, text in AMOUNT_COLUMNS.items()
+    bad_amounts = sum(
+        (F.isnotnull(text) & F.isnull(name)).cast("int") for name, text in AMOUNT_COLUMNS.items()
     )
-    return with_amounts(charges, *AMOUNT_COLUMNS).selectExpr(
-        *_IDENTITY,
+    return with_amounts(charges, *AMOUNT_COLUMNS).select(
+        *CHARGE_IDENTITY,
         *AMOUNT_COLUMNS,
-        f"{usable('dollar')} AS price",
-        f"{' + '.join(unreadable)} AS bad_amounts",
+        usable(F.col("dollar")).alias("price"),
+        bad_amounts.alias("bad_amounts"),
     )
 
 
 def effective_prices(charges: DataFrame) -> DataFrame:
     """Each charge in dollars: its price, else its share of the list price, else its estimate."""
-    share = f"CAST(gross * CAST(percentage AS DECIMAL(7, 4)) * 0.01 AS {AMOUNT_TYPE})"
-    return with_usable_amounts(charges, "price", "gross", "percentage", "estimate").selectExpr(
-        *_IDENTITY,
-        """CASE WHEN price IS NOT NULL THEN 'dollar'
-                WHEN gross IS NOT NULL AND percentage <= 100 THEN 'percentage'
-                WHEN estimate IS NOT NULL THEN 'estimate' ELSE 'none' END AS basis""",
-        f"IF(basis = 'percentage', {share}, coalesce(price, estimate)) AS effective_price",
+    percentage = F.col("percentage")
+    # The narrow type leaves the product all its decimals, so that it is rounded only once.
+    fraction = F.when(percentage <= 100, percentage).cast("DECIMAL(7, 4)") * Decimal("0.01")
+    options = {
+        "dollar": F.col("price"),
+        "percentage": (F.col("gross") * fraction).cast(AMOUNT_TYPE),
+        "estimate": F.col("estimate"),
+    }
+    bases = (F.when(F.isnotnull(value), basis) for basis, value in options.items())
+    return with_usable_amounts(charges, "price", "gross", "percentage", "estimate").select(
+        *CHARGE_IDENTITY,
+        F.coalesce(*bases, F.lit("none")).alias("basis"),
+        F.coalesce(*options.values()).alias("effective_price"),
     )

@@ -1,33 +1,28 @@
-"""What the metadata log says about hospitals: how fresh their lists are, and which files are theirs."""
+"""What the metadata log says about hospitals: the age of their lists, and which files they own."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.functions.dates import stated_date, utc_date
-from chargeloom.functions.sql import sql
-from chargeloom.functions.text import substitute
 from chargeloom.scaling.checkpoints import checkpoint, measure
 from chargeloom.scaling.components import linked_components
-from chargeloom.scaling.joins import join_lookup
+from chargeloom.scaling.joins import join_lookup, join_unique
 
 
 def freshness(metadata: DataFrame, charges: DataFrame, max_age_days: int = 365) -> DataFrame:
     """Per logged file, the latest update date that it states and its age when last seen."""
-    return sql(
-        f"""
-        SELECT source_file, last_seen, updated_on,
-               datediff({utc_date("last_seen")}, updated_on) AS age_days,
-               age_days > {max_age_days} AS stale, coalesce(charge_rows, 0) AS charge_rows
-        FROM (
-            SELECT source_file, max(logged_at) AS last_seen,
-                   max({stated_date("last_updated_on")}) AS updated_on
-            FROM {{metadata}} WHERE source_file IS NOT NULL GROUP BY source_file
+    ages = (
+        metadata.where("source_file IS NOT NULL")
+        .groupBy("source_file")
+        .agg(
+            F.max("logged_at").alias("last_seen"),
+            F.max(stated_date("last_updated_on")).alias("updated_on"),
         )
-        LEFT JOIN (SELECT source_file, count(*) AS charge_rows FROM {{charges}} GROUP BY source_file)
-            USING (source_file)
-        """,
-        metadata=metadata,
-        charges=charges,
+        .withColumn("age_days", F.datediff(utc_date("last_seen"), "updated_on"))
+        .withColumn("stale", F.col("age_days") > max_age_days)
     )
+    sizes = charges.groupBy("source_file").agg(F.count("*").alias("charge_rows"))
+    return join_unique(ages, sizes, ["source_file"], "left").fillna({"charge_rows": 0})
 
 
 def link_hospital_files(metadata: DataFrame) -> DataFrame:
@@ -36,29 +31,21 @@ def link_hospital_files(metadata: DataFrame) -> DataFrame:
     ``hospital_key`` is the hospital's least file name. Licenses compare by their digits without
     leading zeros, and addresses by their letters and numbers in any case.
     """
-    logged = metadata.where("source_file IS NOT NULL")
-    license_key = f"trim(LEADING '0' FROM {substitute('license_number', '[^0-9]+')})"
-    address_key = substitute("lower(hospital_address)", r"[^\p{L}\p{N}]+")
-    memberships = sql(
-        f"""
-        SELECT source_file AS item, concat(kind, ':', key) AS link
-        FROM {{logged}}
-        LATERAL VIEW stack(2, 'license', {license_key}, 'address', {address_key}) AS kind, key
-        WHERE key != ''
-        """,
-        logged=logged,
+    keys = metadata.where("source_file IS NOT NULL").select(
+        F.col("source_file").alias("item"),
+        F.ltrim(F.regexp_replace("license_number", "[^0-9]+", ""), F.lit("0")).alias("license"),
+        F.regexp_replace(F.lower("hospital_address"), r"[^\p{L}\p{N}]+", "").alias("address"),
     )
-    files = checkpoint(
-        sql(
-            """
-            SELECT /*+ MERGE(r) */ source_file, coalesce(root, source_file) AS hospital_key
-            FROM (SELECT DISTINCT source_file FROM {logged})
-            LEFT JOIN {roots} AS r ON source_file = item
-            """,
-            logged=logged,
-            roots=linked_components(memberships),
-        )
+    memberships = (
+        keys.unpivot("item", ["license", "address"], "kind", "key")
+        .where("key != ''")
+        .select("item", F.concat_ws(":", "kind", "key").alias("link"))
     )
-    return join_lookup(files, measure(files.groupBy("hospital_key").count()), ["hospital_key"]).selectExpr(
-        "source_file", "hospital_key", "count AS hospital_files"
+    rooted = join_unique(
+        keys.select("item").distinct(), linked_components(memberships), ["item"], "left"
+    )
+    files = checkpoint(
+        rooted.selectExpr("item AS source_file", "coalesce(root, item) AS hospital_key")
     )
+    sizes = measure(files.groupBy("hospital_key").agg(F.count("*").alias("hospital_files")))
+    return join_lookup(files, sizes, ["hospital_key"]).select(*files.columns, "hospital_files")

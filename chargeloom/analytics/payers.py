@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.analytics.amounts import priced, with_usable_amounts
 from chargeloom.functions.amounts import to_dollars, to_units
 from chargeloom.functions.dates import utc_date
-from chargeloom.functions.sql import identifier, listed, literal, literals, sql
 from chargeloom.functions.text import trim
 from chargeloom.payers.dictionary import PayerDictionary
 from chargeloom.payers.matching import with_standard_payer
 from chargeloom.scaling.quantiles import aggregate_with_median
+from chargeloom.session import local_table
 
 # Sketches of 2^12 registers have a standard error of 1.6%.
 SKETCH_BITS = 12
@@ -19,111 +20,118 @@ SKETCH_BITS = 12
 
 def price_stats(charges: DataFrame, dictionary: PayerDictionary) -> DataFrame:
     """Per code and payer: the number of prices and files, and the range, mean and exact median."""
-    prices = priced(charges, "code").select("source_file", "code", "payer_name", "price")
-    aggregates = [
-        "count(*) AS price_count",
-        "count(DISTINCT source_file) AS file_count",
-        "min(price) AS min_price",
-        "double(sum(price)) / count(*) AS mean_price",
-        "max(price) AS max_price",
-    ]
-    by_payer = with_standard_payer(prices, charges, dictionary)
-    stats = aggregate_with_median(by_payer, ["code", "payer"], to_units("price"), "median", aggregates)
-    return stats.selectExpr(
-        "* EXCEPT (max_price, median)", f"{to_dollars('median')} AS median_price", "max_price"
+    stats = aggregate_with_median(
+        with_standard_payer(priced(charges, "code"), charges, dictionary),
+        ["code", "payer"],
+        to_units(F.col("price")),
+        F.count("*").alias("price_count"),
+        F.count_distinct("source_file").alias("file_count"),
+        F.min("price").alias("min_price"),
+        (F.sum("price").cast("double") / F.count("*")).alias("mean_price"),
+        F.max("price").alias("max_price"),
     )
+    leading = stats.drop("median", "max_price").columns
+    return stats.select(*leading, to_dollars(F.col("median")).alias("median_price"), "max_price")
 
 
-def price_matrix(charges: DataFrame, dictionary: PayerDictionary, codes: Sequence[str]) -> DataFrame:
+def price_matrix(
+    charges: DataFrame, dictionary: PayerDictionary, codes: Sequence[str]
+) -> DataFrame:
     """One row per matched payer, with its median price for each of the ``codes`` as ``code_N``."""
-    chosen = charges.where(f"code IN ({literals(codes)})")
-    prices = priced(chosen).select("code", "payer_name", "price")
-    matched = with_standard_payer(prices, chosen, dictionary).where("payer_canonical IS NOT NULL")
-    headings = (f"{literal(code)} AS {identifier(f'code_{code}')}" for code in codes)
-    return sql(
-        f"SELECT * FROM {{medians}} PIVOT (max({to_dollars('median')}) FOR code IN ({listed(headings)}))",
-        medians=aggregate_with_median(matched, ["payer_canonical", "code"], to_units("price"), "median"),
+    chosen = charges.where(F.col("code").isin(*codes))
+    prices = with_standard_payer(priced(chosen), chosen, dictionary)
+    medians = aggregate_with_median(
+        prices.where("payer_canonical IS NOT NULL"),
+        ["payer_canonical", "code"],
+        to_units(F.col("price")),
+    )
+    return (
+        medians.groupBy("payer_canonical")
+        .pivot("code", list(codes))
+        .agg(F.max(to_dollars(F.col("median"))))
+        .toDF("payer_canonical", *(f"code_{code}" for code in codes))
     )
 
 
 def compare_with_cash(charges: DataFrame, dictionary: PayerDictionary) -> DataFrame:
     """Per payer, how often paying cash is cheaper than its price, and the median of their ratio."""
-    compared = (
-        with_usable_amounts(priced(charges), "cash")
-        .where("cash IS NOT NULL")
-        .select("source_file", "payer_name", "price", "cash")
-    )
-    aggregates = [
-        "count(*) AS compared_rows",
-        "count_if(cash < price) AS cash_cheaper_rows",
-        "count_if(cash < price) / count(*) AS cash_cheaper_share",
-        "count(DISTINCT IF(cash < price, source_file, NULL)) AS cash_cheaper_files",
-    ]
-    ratio = f"{to_units('price')} / {to_units('cash')}"
-    by_payer = with_standard_payer(compared, charges, dictionary)
-    return aggregate_with_median(by_payer, ["payer"], ratio, "median_ratio", aggregates)
+    compared = with_usable_amounts(priced(charges), "cash").where("cash IS NOT NULL")
+    price, cash = F.col("price"), F.col("cash")
+    return aggregate_with_median(
+        with_standard_payer(compared, charges, dictionary),
+        ["payer"],
+        to_units(price) / to_units(cash),
+        F.count("*").alias("compared_rows"),
+        F.count_if(cash < price).alias("cash_cheaper_rows"),
+        (F.count_if(cash < price) / F.count("*")).alias("cash_cheaper_share"),
+        F.count_distinct(F.when(cash < price, F.col("source_file"))).alias("cash_cheaper_files"),
+    ).withColumnRenamed("median", "median_ratio")
 
 
 def head_to_head(charges: DataFrame, dictionary: PayerDictionary) -> DataFrame:
-    """Per two standard payers, whose lowest price is lower for the same file and code, and by how much.
+    """Per two standard payers, whose lowest price for a file and code is lower, and by how much.
 
     A service has at most one rate per standard payer, so the size of the dictionary, not of the
     data, bounds the comparisons that it gives. They are summed before they are shuffled.
     """
-    prices = priced(charges, "code", "payer_name").select("source_file", "code", "payer_name", "price")
-    return sql(
-        f"""
-        SELECT a.payer AS payer_a, b.payer AS payer_b, count(*) AS shared_services,
-               count_if(a.rate < b.rate) AS a_lower, count_if(a.rate > b.rate) AS b_lower,
-               count_if(a.rate = b.rate) AS equal_rates, exp(avg(ln(a.rate / b.rate))) AS rate_ratio
-        FROM (
-            SELECT sort_array(collect_list(struct(payer, rate))) AS rates
-            FROM (
-                SELECT source_file, code, payer, {to_units("min(price)")} AS rate
-                FROM {{prices}} WHERE payer_canonical IS NOT NULL GROUP BY source_file, code, payer
-            )
-            GROUP BY source_file, code
+    services = (
+        with_standard_payer(priced(charges, "code"), charges, dictionary)
+        .where("payer_canonical IS NOT NULL")
+        .groupBy("source_file", "code", "payer")
+        .agg(to_units(F.min("price")).alias("rate"))
+        .groupBy("source_file", "code")
+        .agg(F.sort_array(F.collect_list(F.struct("payer", "rate"))).alias("rates"))
+    )
+    later_rates = F.slice("rates", F.col("place") + 2, F.size("rates"))
+    rate_a, rate_b = F.col("a.rate"), F.col("b.rate")
+    return (
+        services.select("rates", F.posexplode("rates").alias("place", "a"))
+        .select("a", F.explode(later_rates).alias("b"))
+        .groupBy(F.col("a.payer").alias("payer_a"), F.col("b.payer").alias("payer_b"))
+        .agg(
+            F.count("*").alias("shared_services"),
+            F.count_if(rate_a < rate_b).alias("a_lower"),
+            F.count_if(rate_a > rate_b).alias("b_lower"),
+            F.count_if(rate_a == rate_b).alias("equal_rates"),
+            F.exp(F.avg(F.log(rate_a / rate_b))).alias("rate_ratio"),
         )
-        LATERAL VIEW posexplode(rates) AS place, a
-        LATERAL VIEW explode(slice(rates, place + 2, size(rates))) AS b
-        GROUP BY a.payer, b.payer
-        """,
-        prices=with_standard_payer(prices, charges, dictionary),
     )
 
 
 def roll_up_methodologies(charges: DataFrame, dictionary: PayerDictionary) -> DataFrame:
     """Rows, files and mean price by payer, methodology and setting, with subtotals by ``depth``."""
 
-    def label(column: str) -> str:
-        return f"coalesce(nullif(lower({trim(column)}), ''), '(none)')"
-
-    amounts = with_usable_amounts(charges, "price").selectExpr(
-        "source_file",
-        "payer_name",
-        f"{label('standard_charge_methodology')} AS methodology",
-        f"{label('setting')} AS setting",
-        "price",
+    def label(column: str) -> Column:
+        return F.coalesce(F.nullif(F.lower(trim(column)), F.lit("")), F.lit("(none)"))
+
+    levels = ["payer", "methodology", "setting"]
+    cells = (
+        with_standard_payer(with_usable_amounts(charges, "price"), charges, dictionary)
+        .withColumnRenamed("standard_charge_methodology", "methodology")
+        .groupBy(*levels, "source_file")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count("price").alias("prices"),
+            F.sum("price").alias("total"),
+        )
+        .withColumns({name: label(name) for name in ("methodology", "setting")})
     )
-    # The one empty cell makes the grand total appear even when there are no charges.
-    return sql(
-        """
-        SELECT 3 - int(bit_count(grouping_id())) AS depth,
-               coalesce(payer, '(all)') AS payer, coalesce(methodology, '(all)') AS methodology,
-               coalesce(setting, '(all)') AS setting,
-               sum(cell_rows) AS charge_rows, count(DISTINCT source_file) AS file_count,
-               sum(cell_prices) AS priced_rows,
-               try_divide(double(sum(cell_total)), sum(cell_prices)) AS mean_price
-        FROM (
-            SELECT payer, methodology, setting, source_file, count(*) AS cell_rows,
-                   count(price) AS cell_prices, sum(price) AS cell_total
-            FROM {amounts} GROUP BY ALL
-            UNION ALL SELECT NULL, NULL, NULL, NULL, 0, 0, NULL
+    # One empty cell makes the grand total appear even when there are no charges.
+    empty_cell = local_table(charges.sparkSession, [(0, 0)], "rows BIGINT, prices BIGINT")
+    return (
+        cells.unionByName(empty_cell, allowMissingColumns=True)
+        .rollup(*levels)
+        .agg(
+            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+            F.sum("rows").alias("charge_rows"),
+            F.count_distinct("source_file").alias("file_count"),
+            F.sum("prices").alias("priced_rows"),
+            F.try_divide(F.sum("total").cast("double"), F.sum("prices")).alias("mean_price"),
         )
-        GROUP BY ROLLUP(payer, methodology, setting)
-        """,
-        amounts=with_standard_payer(amounts, charges, dictionary),
-    ).where("charge_rows > 0 OR depth = 0")
+        .where("charge_rows > 0 OR depth = 0")
+        .fillna("(all)")
+        .select("depth", *levels, "charge_rows", "file_count", "priced_rows", "mean_price")
+    )
 
 
 def estimate_coverage(charges: DataFrame, dictionary: PayerDictionary) -> DataFrame:
@@ -131,24 +139,20 @@ def estimate_coverage(charges: DataFrame, dictionary: PayerDictionary) -> DataFr
 
     The months' HyperLogLog sketches are merged for the overall row, so the charges are read once.
     """
+    has_code = F.isnotnull("code")
     counted = {
-        "file_count": "xxhash64(source_file)",
-        "code_count": "nvl2(code, xxhash64(code), NULL)",
-        "service_count": "nvl2(code, xxhash64(source_file, code), NULL)",
+        "file_count": F.xxhash64("source_file"),
+        "code_count": F.when(has_code, F.xxhash64("code")),
+        "service_count": F.when(has_code, F.xxhash64("source_file", "code")),
     }
-    sketches = (f"hll_sketch_agg({item}, {SKETCH_BITS}) AS {name}" for name, item in counted.items())
-    estimates = (f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in counted)
-    rows = charges.select("source_file", "code", "payer_name", "loaded_at")
-    return sql(
-        f"""
-        SELECT payer, coalesce(substr(string(month), 1, 7), 'all') AS load_month,
-               sum(month_rows) AS charge_rows, {listed(estimates)}
-        FROM (
-            SELECT payer, trunc({utc_date("loaded_at")}, 'month') AS month,
-                   count(*) AS month_rows, {listed(sketches)}
-            FROM {{rows}} GROUP BY 1, 2
-        )
-        GROUP BY payer, ROLLUP(month)
-        """,
-        rows=with_standard_payer(rows, charges, dictionary),
+    sketches = (F.hll_sketch_agg(item, SKETCH_BITS).alias(name) for name, item in counted.items())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
+    return (
+        with_standard_payer(charges, charges, dictionary)
+        .groupBy("payer", F.trunc(utc_date("loaded_at"), "month").alias("month"))
+        .agg(F.count("*").alias("rows"), *sketches)
+        .withColumn("load_month", F.date_format("month", "yyyy-MM"))
+        .groupingSets([["payer", "load_month"], ["payer"]], "payer", "load_month")
+        .agg(F.sum("rows").alias("charge_rows"), *estimates)
+        .fillna("all")
     )

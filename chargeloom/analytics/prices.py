@@ -1,10 +1,10 @@
 """Prices by code, by hospital file and over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from chargeloom.analytics.amounts import priced, with_usable_amounts
 from chargeloom.functions.amounts import AMOUNT_TYPE, UNITS_PER_DOLLAR, to_units
-from chargeloom.functions.sql import listed, sql
 from chargeloom.operators.loads import latest_loads
 from chargeloom.scaling.checkpoints import checkpoint, measure
 from chargeloom.scaling.joins import join_lookup
@@ -16,8 +16,9 @@ PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def file_prices(charges: DataFrame) -> DataFrame:
     """Per ``source_file`` and ``code``, the median price in ten-thousandths, as ``units``."""
-    prices = priced(charges, "code").select("source_file", "code", "price")
-    return aggregate_with_median(prices, ["source_file", "code"], to_units("price"), "units")
+    units = to_units(F.col("price"))
+    medians = aggregate_with_median(priced(charges, "code"), ["source_file", "code"], units)
+    return medians.withColumnRenamed("median", "units")
 
 
 def price_index(charges: DataFrame, min_files: int = 3) -> DataFrame:
@@ -26,40 +27,39 @@ def price_index(charges: DataFrame, min_files: int = 3) -> DataFrame:
     A code's market price is the median over files, and needs at least ``min_files`` of them.
     """
     own = checkpoint(file_prices(charges))
-    market = aggregate_with_median(own, ["code"], "units", "market", ["count(*) AS files"])
-    return sql(
-        """
-        SELECT source_file, count(*) AS code_count, exp(avg(ln(units / market))) AS price_index,
-               count_if(units > market) AS codes_above
-        FROM {compared} GROUP BY source_file
-        """,
-        compared=join_lookup(own, measure(market.where(f"files >= {min_files}")), ["code"]),
+    market = aggregate_with_median(own, ["code"], F.col("units"), F.count("*").alias("files"))
+    price, market_price = F.col("units"), F.col("median")
+    return (
+        join_lookup(own, measure(market.where(F.col("files") >= min_files)), ["code"])
+        .groupBy("source_file")
+        .agg(
+            F.count("*").alias("code_count"),
+            F.exp(F.avg(F.log(price / market_price))).alias("price_index"),
+            F.count_if(price > market_price).alias("codes_above"),
+        )
     )
 
 
 def cheapest_files(charges: DataFrame, metadata: DataFrame, count: int = 5) -> DataFrame:
-    """Per code, the ``count`` files whose latest load has the lowest cash price."""
-    current = latest_loads(
-        charges.select("source_file", "loaded_at", "code", "standard_charge_discounted_cash")
+    """Per code, the ``count`` files whose latest load has the lowest cash price.
+
+    Spark applies the limit within each task before the shuffle, so a common code is no burden.
+    """
+    cheapest_first = Window.partitionBy("code").orderBy("cash_price", "source_file")
+    ranked = (
+        with_usable_amounts(latest_loads(charges), "cash")
+        .where("code IS NOT NULL AND cash IS NOT NULL")
+        .groupBy("code", "source_file")
+        .agg(F.min("cash").alias("cash_price"))
+        .withColumn("price_rank", F.row_number().over(cheapest_first))
+        .where(F.col("price_rank") <= count)
     )
-    ranked = sql(
-        f"""
-        SELECT * FROM (
-            SELECT code, source_file, min(cash) AS cash_price,
-                   row_number() OVER (PARTITION BY code ORDER BY min(cash), source_file) AS price_rank
-            FROM {{amounts}} WHERE code IS NOT NULL AND cash IS NOT NULL GROUP BY code, source_file
-        )
-        WHERE price_rank <= {count}
-        """,
-        amounts=with_usable_amounts(current, "cash"),
+    latest_name = F.max_by("hospital_name", F.struct("logged_at", "hospital_name"))
+    names = (
+        metadata.where("hospital_name IS NOT NULL")
+        .groupBy("source_file")
+        .agg(latest_name.alias("hospital_name"))
     )
-    names = sql(
-        """
-        SELECT source_file, max(struct(logged_at, hospital_name)).hospital_name
-        FROM {metadata} WHERE hospital_name IS NOT NULL GROUP BY source_file
-        """,
-        metadata=metadata,
-    ).toDF("source_file", "hospital_name")
     return join_lookup(ranked, measure(names), ["source_file"], "left").select(
         "code", "price_rank", "source_file", "hospital_name", "cash_price"
     )
@@ -71,60 +71,44 @@ def changes_between_loads(charges: DataFrame) -> DataFrame:
     Each price takes part in up to two comparisons: as the new side against the load before, and as
     the old side against the load after. One aggregate then brings the sides together.
     """
-    loads = with_previous(
-        charges.select("source_file", "loaded_at").distinct(),
-        ["source_file"],
-        ["loaded_at"],
-        ["loaded_at"],
-    )
-    sides = sql(
-        """
-        SELECT source_file, side AS loaded_at, loaded_at AS later, previous_loaded_at
-        FROM {loads} LATERAL VIEW explode(array(previous_loaded_at, loaded_at)) AS side
-        WHERE previous_loaded_at IS NOT NULL
-        """,
-        loads=loads,
-    )
-    entry = ("code", "payer_name", "plan_name")
-    rows = charges.selectExpr(
-        "source_file",
-        "loaded_at",
-        "standard_charge_negotiated_dollar",
-        *(f"coalesce({name}, '') AS {name}" for name in entry),
+    load, entry = ["source_file", "loaded_at"], ["code", "payer_name", "plan_name"]
+    comparisons = with_previous(
+        charges.select(*load).distinct(), ["source_file"], ["loaded_at"], ["loaded_at"]
+    ).withColumnRenamed("loaded_at", "later")
+    sides = comparisons.withColumn("loaded_at", F.explode(F.array("previous_loaded_at", "later")))
+
+    is_new = F.col("loaded_at") == F.col("later")
+    old, new = F.col("old_price"), F.col("new_price")
+    change_kind = (
+        F.when(F.isnull(old), "added")
+        .when(F.isnull(new), "removed")
+        .when(new > old, "raised")
+        .otherwise("lowered")
     )
-    return sql(
-        f"""
-        SELECT source_file, later AS loaded_at, {listed(entry)}, previous_loaded_at,
-               CASE WHEN old_price IS NULL THEN 'added' WHEN new_price IS NULL THEN 'removed'
-                    WHEN new_price > old_price THEN 'raised' ELSE 'lowered' END AS change_kind,
-               old_price, new_price
-        FROM (
-            SELECT source_file, later, previous_loaded_at, {listed(entry)},
-                   min(IF(loaded_at = later, NULL, price)) AS old_price,
-                   min(IF(loaded_at = later, price, NULL)) AS new_price
-            FROM {{prices}} GROUP BY ALL
+    compared = ["source_file", F.col("later").alias("loaded_at"), *entry, "previous_loaded_at"]
+    return (
+        priced(join_lookup(charges, measure(sides), load))
+        .fillna("", entry)
+        .groupBy(*compared)
+        .agg(
+            F.min(F.when(~is_new, F.col("price"))).alias("old_price"),
+            F.min(F.when(is_new, F.col("price"))).alias("new_price"),
         )
-        WHERE old_price IS DISTINCT FROM new_price
-        """,
-        prices=priced(join_lookup(rows, measure(sides), ["source_file", "loaded_at"])),
+        .where(~old.eqNullSafe(new))
+        .select(*load, *entry, "previous_loaded_at", change_kind.alias("change_kind"), old, new)
     )
 
 
 def estimate_quantiles(charges: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per code, prices whose ranks are within 1/``accuracy`` of each of ``PRICE_QUANTILES``."""
-    fractions = listed(map(str, PRICE_QUANTILES.values()))
+    found = F.percentile_approx(to_units(F.col("price")), list(PRICE_QUANTILES.values()), accuracy)
     quantiles = (
-        f"CAST(CAST(found[{slot}] AS DECIMAL(18)) / {UNITS_PER_DOLLAR} AS {AMOUNT_TYPE}) AS {name}"
+        (F.col("found")[slot].cast("DECIMAL(18)") / UNITS_PER_DOLLAR).cast(AMOUNT_TYPE).alias(name)
         for slot, name in enumerate(PRICE_QUANTILES)
     )
-    return sql(
-        f"""
-        SELECT code, price_count, {listed(quantiles)}
-        FROM (
-            SELECT code, count(*) AS price_count,
-                   percentile_approx({to_units("price")}, array({fractions}), {accuracy}) AS found
-            FROM {{prices}} GROUP BY code
-        )
-        """,
-        prices=priced(charges, "code"),
+    return (
+        priced(charges, "code")
+        .groupBy("code")
+        .agg(F.count("*").alias("price_count"), found.alias("found"))
+        .select("code", "price_count", *quantiles)
     )

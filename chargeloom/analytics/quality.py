@@ -1,138 +1,133 @@
 """How complete and how plausible the loaded charges are."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargeloom.analytics.amounts import priced, with_usable_amounts
+from chargeloom.analytics.amounts import CHARGE_IDENTITY, priced, with_usable_amounts
 from chargeloom.columns import AMOUNT_COLUMNS, CHARGE_COLUMNS
-from chargeloom.functions.amounts import to_dollars, to_units
-from chargeloom.functions.sql import listed, literals, sql
-from chargeloom.functions.text import clean, collapse_spaces
-from chargeloom.scaling.checkpoints import measure
-from chargeloom.scaling.joins import join_lookup
-from chargeloom.scaling.quantiles import aggregate_with_median, aggregate_with_quantiles
+from chargeloom.functions.aggregates import heaviest
+from chargeloom.functions.amounts import amount, to_dollars, to_units, usable
+from chargeloom.functions.evaluation import with_columns_once
+from chargeloom.functions.text import collapse_spaces, is_filled
+from chargeloom.scaling.checkpoints import checkpoint, measure
+from chargeloom.scaling.joins import join_lookup, join_unique
+from chargeloom.scaling.quantiles import aggregate_with_median, rank_tallies, tallied_quantile
+from chargeloom.session import local_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def profile_missing(charges: DataFrame) -> DataFrame:
     """Per charge column: its missing values, the files that never fill it, and its variety."""
-    filled = (f"count({clean(name)}) AS {name}" for name in CHARGE_COLUMNS)
-    totals = (
-        f"('{name}', coalesce(sum(all_rows - {name}), 0), sum(all_rows), count_if({name} = 0))"
-        for name in CHARGE_COLUMNS
+    all_rows, all_files = charges.agg(F.count("*"), F.count_distinct("source_file")).first()
+    cells = charges.unpivot("source_file", list(CHARGE_COLUMNS), "column_name", "value")
+    filled = cells.where(is_filled(F.col("value"))).groupBy("column_name")
+    coverage = filled.agg(F.count("*").alias("rows"), F.count_distinct("source_file").alias("files"))
+    variety = filled.agg(
+        F.count_distinct("value").alias("distinct_values"),
+        F.max(F.length("value")).alias("max_length"),
     )
-    return sql(
-        f"""
-        SELECT column_name, missing_rows, missing_rows / all_rows AS missing_share,
-               files_all_missing, coalesce(distinct_values, 0) AS distinct_values, max_length
-        FROM (
-            SELECT inline(array({listed(totals)}))
-                   AS (column_name, missing_rows, all_rows, files_all_missing)
-            FROM (
-                SELECT count(*) AS all_rows, {listed(filled)} FROM {{charges}} GROUP BY source_file
-            )
+    missing_rows = all_rows - F.zeroifnull("rows")
+    return (
+        local_table(charges.sparkSession, zip(CHARGE_COLUMNS), "column_name STRING")
+        .join(coverage, "column_name", "left")
+        .join(variety, "column_name", "left")
+        .select(
+            "column_name",
+            missing_rows.alias("missing_rows"),
+            F.try_divide(missing_rows, F.lit(all_rows)).alias("missing_share"),
+            (all_files - F.zeroifnull("files")).alias("files_all_missing"),
+            F.zeroifnull("distinct_values").alias("distinct_values"),
+            "max_length",
         )
-        LEFT JOIN (
-            SELECT column_name, count_if({clean("value")} IS NOT NULL) AS distinct_values,
-                   max(IF({clean("value")} IS NULL, NULL, length(value))) AS max_length
-            FROM (
-                SELECT DISTINCT column_name, value
-                FROM {{charges}} UNPIVOT (value FOR column_name IN ({listed(CHARGE_COLUMNS)}))
-            )
-            GROUP BY column_name
-        ) USING (column_name)
-        """,
-        charges=charges,
     )
 
 
 def describe_amounts(charges: DataFrame) -> DataFrame:
     """Count, mean, spread and exact quartiles of the usable values of each amount column."""
-    values = sql(
-        f"""
-        SELECT amount_name, value
-        FROM {{amounts}} UNPIVOT (value FOR amount_name IN ({listed(AMOUNT_COLUMNS)}))
-        """,
-        amounts=with_usable_amounts(charges, *AMOUNT_COLUMNS),
+    tallies = checkpoint(_tally_amounts(charges))
+    value, count = F.col("value"), F.col("count")
+    totals = tallies.groupBy("amount_name").agg(
+        F.sum(count).alias("group_size"),
+        (F.sum(value * count).cast("double") / F.sum(count)).alias("mean_value"),
     )
-    moments = [
-        "count(*) AS value_count",
-        "double(sum(value)) / count(*) AS mean_value",
-        "stddev_samp(value) AS std_dev",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
-    ]
-    return sql(
-        f"""
-        SELECT amount_name, coalesce(value_count, 0) AS value_count, mean_value, std_dev, min_value,
-               {listed(f"{to_dollars(name)} AS {name}" for name in QUARTILES)}, max_value
-        FROM (SELECT explode(array({literals(AMOUNT_COLUMNS)})) AS amount_name)
-        LEFT JOIN {{described}} USING (amount_name)
-        """,
-        described=aggregate_with_quantiles(
-            values, ["amount_name"], to_units("value"), QUARTILES, moments
-        ),
+    ranked = rank_tallies(join_lookup(tallies, measure(totals), ["amount_name"]), ["amount_name"])
+    squares = F.sum(count * (value - F.col("mean_value")) ** 2)
+    described = ranked.groupBy("amount_name").agg(
+        F.sum(count).alias("value_count"),
+        F.first("mean_value").alias("mean_value"),
+        F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("std_dev"),
+        F.min(value).alias("min_value"),
+        *(tallied_quantile(fraction).alias(name) for name, fraction in QUARTILES.items()),
+        F.max(value).alias("max_value"),
     )
+    names = local_table(charges.sparkSession, zip(AMOUNT_COLUMNS), "amount_name STRING")
+    return names.join(described, "amount_name", "left").fillna({"value_count": 0})
 
 
 def audit_ranges(charges: DataFrame) -> DataFrame:
     """Per file, the prices that contradict the minimum, maximum or list price in their own row."""
+    amounts = ("price", "gross", "stated_min", "stated_max")
+    price, gross, stated_min, stated_max = map(F.col, amounts)
     contradictions = {
-        "below_min": "price < stated_min",
-        "above_max": "price > stated_max",
-        "above_gross": "price > gross",
-        "inverted_range": "stated_min > stated_max",
+        "below_min": price < stated_min,
+        "above_max": price > stated_max,
+        "above_gross": price > gross,
+        "inverted_range": stated_min > stated_max,
     }
-    return sql(
-        f"""
-        SELECT source_file, count(*) AS charge_rows, count(price) AS priced_rows,
-               {listed(f"count_if({test}) AS {name}" for name, test in contradictions.items())},
-               count_if({" OR ".join(contradictions.values())}) AS flagged_rows
-        FROM {{amounts}} GROUP BY source_file
-        """,
-        amounts=with_usable_amounts(charges, "price", "gross", "stated_min", "stated_max"),
+    return (
+        with_usable_amounts(charges, *amounts)
+        .groupBy("source_file")
+        .agg(
+            F.count("*").alias("charge_rows"),
+            F.count(price).alias("priced_rows"),
+            *(F.count_if(test).alias(name) for name, test in contradictions.items()),
+            F.count_if(reduce(operator.or_, contradictions.values())).alias("flagged_rows"),
+        )
     )
 
 
 def find_outliers(charges: DataFrame, factor: int = 10, min_prices: int = 5) -> DataFrame:
     """The prices more than ``factor`` times off the median of a code with enough prices."""
-    prices = priced(charges, "code").select("source_file", "code", "payer_name", "plan_name", "price")
-    units = to_units("price")
-    medians = aggregate_with_median(
-        prices.select("code", "price"), ["code"], units, "median", ["count(*) AS price_count"]
-    )
+    prices = priced(charges, "code")
+    units, median = to_units(F.col("price")), F.col("median")
+    medians = aggregate_with_median(prices, ["code"], units, F.count("*").alias("price_count"))
+    direction = F.when(units > median * factor, "high").when(units * factor < median, "low")
     return (
-        join_lookup(prices, measure(medians.where(f"price_count >= {min_prices}")), ["code"])
-        .where(f"{units} > {factor} * median OR {factor} * {units} < median")
-        .selectExpr(
-            *prices.columns,
-            f"{to_dollars('median')} AS code_median",
-            f"IF({units} > median, 'high', 'low') AS direction",
-        )
+        join_lookup(prices, measure(medians.where(F.col("price_count") >= min_prices)), ["code"])
+        .withColumns({"code_median": to_dollars(median), "direction": direction})
+        .where("direction IS NOT NULL")
+        .select(*CHARGE_IDENTITY, "price", "code_median", "direction")
     )
 
 
 def consensus_descriptions(charges: DataFrame) -> DataFrame:
     """Per code, the wording that the most files use, ignoring case and spacing."""
-    return sql(
-        f"""
-        SELECT code, best.wording, -best.rarity AS wording_files, code_files, wordings
-        FROM (
-            SELECT code,
-                   min(struct(-files AS rarity, wording)) FILTER (WHERE wording IS NOT NULL) AS best,
-                   max(files) AS code_files, count(wording) AS wordings
-            FROM (
-                SELECT code, wording, count(DISTINCT source_file) AS files
-                FROM (
-                    SELECT DISTINCT code, description, source_file FROM {{charges}}
-                    WHERE code IS NOT NULL AND description IS NOT NULL
-                )
-                LATERAL VIEW explode(array({collapse_spaces("lower(description)")})) AS wording
-                WHERE wording != ''
-                GROUP BY code, ROLLUP(wording)
-            )
-            GROUP BY code
+    described = charges.select("code", "description", "source_file").dropna().distinct()
+    wording = F.trim(collapse_spaces(F.lower("description")))
+    worded = with_columns_once(described, wording=wording).where("wording != ''")
+    wordings = (
+        worded.groupBy("code", "wording")
+        .agg(F.count_distinct("source_file").alias("files"))
+        .groupBy("code")
+        .agg(
+            heaviest("wording", "files").alias("wording"),
+            F.max("files").alias("wording_files"),
+            F.count("*").alias("wordings"),
         )
-        """,
-        charges=charges,
     )
+    files = worded.groupBy("code").agg(F.count_distinct("source_file").alias("code_files"))
+    return join_unique(wordings, files, ["code"]).select(
+        "code", "wording", "wording_files", "code_files", "wordings"
+    )
+
+
+def _tally_amounts(charges: DataFrame) -> DataFrame:
+    """Each ``amount_name`` and usable ``value`` with a ``count``; a text is parsed only once."""
+    columns = [F.col(text).alias(name) for name, text in AMOUNT_COLUMNS.items()]
+    cells = charges.unpivot([], columns, "amount_name", "text").where("text IS NOT NULL")
+    parsed = with_columns_once(cells.groupBy("amount_name", "text").count(), value=amount("text"))
+    return parsed.where(F.isnotnull(usable(F.col("value")))).drop("text")

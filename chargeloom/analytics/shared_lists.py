@@ -9,10 +9,10 @@ Comparing all files would be quadratic, so the search narrows in three steps:
 A pair with overlap s is proposed with probability 1 - (1 - s^5)^16: 99.8% at 0.8, 4% at 0.3.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.analytics.amounts import priced
-from chargeloom.functions.sql import listed, sql
 from chargeloom.scaling.checkpoints import checkpoint, measure
 from chargeloom.scaling.joins import join_lookup
 from chargeloom.scaling.pairing import pair_across
@@ -22,102 +22,83 @@ HASHES_PER_BAND = 5
 
 
 def shared_price_lists(charges: DataFrame, min_overlap: float = 0.8) -> DataFrame:
-    """Pairs of files whose sets of (code, payer, price) have a Jaccard overlap of ``min_overlap``."""
-    entries = checkpoint(
-        priced(charges, "code", "payer_name")
-        .selectExpr("source_file", "unhex(md5(to_json(struct(code, payer_name, price)))) AS entry")
-        .distinct()
-    )
+    """Pairs of files whose sets of (code, payer, price) reach that Jaccard overlap."""
+    entry = F.xxhash64("code", "payer_name", "price").alias("entry")
+    prices = priced(charges, "code", "payer_name")
+    entries = checkpoint(prices.select("source_file", entry).distinct())
     files = checkpoint(_signatures(entries))
     lists = checkpoint(
-        sql(
-            """
-            SELECT list_id, min(source_file) AS source_file, size, bands
-            FROM {files} GROUP BY list_id, size, bands
-            """,
-            files=files,
-        )
+        files.groupBy("list_id", "size", "bands").agg(F.min("source_file").alias("source_file"))
     )
-    similar = _overlaps(_proposals(lists, min_overlap), entries).where(f"overlap >= {min_overlap}")
-    return _file_pairs(similar, files)
+    overlaps = _overlaps(_proposals(lists, min_overlap), entries)
+    return _file_pairs(overlaps.where(F.col("overlap") >= min_overlap), files)
 
 
 def _signatures(entries: DataFrame) -> DataFrame:
     """Per file: the ``size`` of its list, its ``bands``, and ``list_id``, a 128-bit fingerprint."""
 
-    def band(number: int) -> str:
+    def hashed(seed: int) -> Column:
+        return F.xxhash64(F.lit(seed), "entry")
+
+    def band(number: int) -> Column:
         seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
-        return f"xxhash64({listed(f'min(xxhash64({seed}, entry))' for seed in seeds)})"
-
-    return sql(
-        f"""
-        SELECT source_file, count(*) AS size, array({listed(map(band, range(BANDS)))}) AS bands,
-               concat_ws('-', hex(bit_xor(xxhash64(-1, entry))), hex(bit_xor(xxhash64(-2, entry))))
-                   AS list_id
-        FROM {{entries}} GROUP BY source_file
-        """,
-        entries=entries,
+        return F.xxhash64(*(F.min(hashed(seed)) for seed in seeds))
+
+    return entries.groupBy("source_file").agg(
+        F.count("*").alias("size"),
+        F.array(*map(band, range(BANDS))).alias("bands"),
+        F.concat_ws("-", *(F.hex(F.bit_xor(hashed(seed))) for seed in (-1, -2))).alias("list_id"),
     )
 
 
 def _proposals(lists: DataFrame, min_overlap: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of lists that share a band, each once, and whose sizes allow the overlap."""
-    banded = lists.selectExpr("explode(bands) AS band", "struct(*) AS member")
+    """The pairs of lists that share a band, each once, and whose sizes allow the overlap."""
+    banded = lists.select(F.explode("bands").alias("band"), F.struct("*").alias("member"))
     return (
         pair_across(banded, banded, "band")
-        .where(
-            f"""a.list_id < b.list_id
-                AND least(a.size, b.size) >= {min_overlap} * greatest(a.size, b.size)
-                AND band = array_min(array_intersect(a.bands, b.bands))"""
-        )
+        .where("a.list_id < b.list_id")
+        .where(F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= min_overlap)
+        .where("band = array_min(array_intersect(a.bands, b.bands))")
         .selectExpr(
             "a.source_file",
             "b.source_file AS other_file",
-            "struct(a.list_id AS list_a, b.list_id AS list_b, a.size + b.size AS sizes) AS pair",
+            "a.list_id AS list_a",
+            "b.list_id AS list_b",
+            "a.size + b.size AS sizes",
         )
     )
 
 
 def _overlaps(proposals: DataFrame, entries: DataFrame) -> DataFrame:
-    return sql(
-        """
-        SELECT /*+ MERGE(e) */ pair.list_a, pair.list_b,
-               count(*) / (pair.sizes - count(*)) AS overlap
-        FROM {sought} AS s JOIN {entries} AS e ON s.other_file = e.source_file AND s.entry = e.entry
-        GROUP BY pair.list_a, pair.list_b, pair.sizes
-        """,
-        sought=join_lookup(entries, measure(proposals), ["source_file"]),
-        entries=entries,
+    """``list_a``, ``list_b`` and their ``overlap``, by seeking one's entries in the other."""
+    sought = join_lookup(entries, measure(proposals), ["source_file"])
+    others = entries.withColumnRenamed("source_file", "other_file")
+    return (
+        sought.join(others.hint("merge"), ["other_file", "entry"])
+        .groupBy("list_a", "list_b", "sizes")
+        .count()
+        .selectExpr("list_a", "list_b", "count / (sizes - count) AS overlap")
     )
 
 
 def _file_pairs(similar: DataFrame, files: DataFrame) -> DataFrame:
     """From pairs of lists to pairs of their files; the files of one list overlap fully."""
-    matches = measure(
-        sql(
-            """
-            SELECT struct(list_a, list_b, overlap) AS lists, side, list_id
-            FROM (
-                SELECT * FROM {similar}
-                UNION ALL
-                SELECT list_id, list_id, 1D FROM {files} GROUP BY list_id HAVING count(*) > 1
-            )
-            LATERAL VIEW posexplode(array(list_a, list_b)) AS side, list_id
-            """,
-            similar=similar,
-            files=files,
-        )
+    shared = files.groupBy("list_id").count().where("count > 1")
+    matches = similar.union(shared.select("list_id", "list_id", F.lit(1.0))).select(
+        F.struct("list_a", "list_b", "overlap").alias("lists"),
+        F.posexplode(F.array("list_a", "list_b")).alias("side", "list_id"),
     )
-    members = files.selectExpr("list_id", "struct(source_file, size) AS member")
-    sides = join_lookup(members, matches, ["list_id"])
+    members = files.select("list_id", F.struct("source_file", "size").alias("member"))
+    sides = join_lookup(members, measure(matches), ["list_id"])
+    first, second = F.least("a", "b"), F.greatest("a", "b")
     return (
         pair_across(sides.where("side = 0"), sides.where("side = 1"), "lists")
         .where("lists.list_a != lists.list_b OR a < b")
-        .selectExpr(
-            "least(a, b).source_file AS file_a",
-            "greatest(a, b).source_file AS file_b",
-            "least(a, b).size AS size_a",
-            "greatest(a, b).size AS size_b",
+        .select(
+            first["source_file"].alias("file_a"),
+            second["source_file"].alias("file_b"),
+            first["size"].alias("size_a"),
+            second["size"].alias("size_b"),
             "lists.overlap",
         )
     )

@@ -25,6 +25,9 @@ CHARGE_COLUMNS = (
 
 CHARGE_TABLE_COLUMNS = (*CHARGE_COLUMNS, "source_file")
 
+# The columns that a file repeats for every code family.
+CODE_FIELDS = ("code", "code_type")
+
 # The columns that a wide file repeats for every payer and plan.
 PAYER_MEASURES = (
     "standard_charge_negotiated_dollar",
@@ -55,6 +58,11 @@ METADATA_FIELDS = (
 )
 
 
+def quoted(name: str) -> str:
+    """``name`` in backticks, so that Spark takes dots and spaces in it literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def text_schema(names: Iterable[str]) -> str:
     """A DDL schema in which every named column is a string."""
     return ", ".join(f"{name} STRING" for name in names)

@@ -1,5 +1,5 @@
-"""Scalar building blocks.
+"""Column functions.
 
-Each function takes Spark SQL expressions as text and returns one, for use in ``selectExpr``,
-``where`` or a statement. They consist of built-in functions only, so they run inside the JVM.
+Nearly all consist of Spark's built-in functions. Three things that those cannot do run in Python,
+on Arrow batches: splitting text whose dialect differs by file, and two string similarities.
 """

@@ -1,5 +1,9 @@
 """Reading money and percentages out of the all-text charge columns."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chargeloom.functions.evaluation import ColumnOrName
 from chargeloom.functions.text import SPACE, extract
 
 AMOUNT_TYPE = "DECIMAL(18, 4)"
@@ -12,21 +16,21 @@ UNITS_PER_DOLLAR = 10_000
 _AMOUNT = rf"{SPACE}*+\$?+(-?+[0-9]{{1,13}}+(?:\.[0-9]++)?+){SPACE}*+"
 
 
-def amount(text: str) -> str:
+def amount(text: ColumnOrName) -> Column:
     """The plain number in ``text``, which may follow a dollar sign; null for anything else."""
-    return f"CAST({extract(text, _AMOUNT)} AS {AMOUNT_TYPE})"
+    return extract(text, _AMOUNT).cast(AMOUNT_TYPE)
 
 
-def usable(value: str) -> str:
+def usable(value: Column) -> Column:
     """``value`` if it is positive and below the placeholder, else null."""
-    return f"IF({value} > 0 AND {value} < {PLACEHOLDER}, {value}, NULL)"
+    return F.when((value > 0) & (value < PLACEHOLDER), value)
 
 
-def to_units(value: str) -> str:
+def to_units(value: Column) -> Column:
     """An amount as whole ten-thousandths, whose halves and quarters a double holds exactly."""
-    return f"CAST({value} * {UNITS_PER_DOLLAR} AS BIGINT)"
+    return (value * UNITS_PER_DOLLAR).cast("bigint")
 
 
-def to_dollars(units: str) -> str:
+def to_dollars(units: Column) -> Column:
     """Ten-thousandths, whole or not, as a double number of dollars."""
-    return f"({units} / {UNITS_PER_DOLLAR}D)"
+    return units / float(UNITS_PER_DOLLAR)

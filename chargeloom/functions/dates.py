@@ -2,30 +2,37 @@
 
 from datetime import datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chargeloom.functions.evaluation import ColumnOrName
 from chargeloom.functions.text import extract, trim
 
+SECONDS_PER_DAY = 86_400
+
 _ISO_DATE = r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T].*)?"
 _US_DATE = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
 
 
-def instant(moment: datetime) -> str:
+def instant(moment: datetime) -> Column:
     """A timestamp literal for a datetime that carries its time zone."""
     if moment.tzinfo is None:
         raise ValueError(f"{moment} has no time zone.")
-    return f"TIMESTAMP '{moment.isoformat()}'"
+    return F.lit(moment)
 
 
-def utc_date(timestamp: str) -> str:
+def utc_date(timestamp: ColumnOrName) -> Column:
     """The date of ``timestamp`` in UTC."""
-    return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / 86400) AS INT))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
-def stated_date(text: str) -> str:
+def stated_date(text: ColumnOrName) -> Column:
     """The date in free text that reads YYYY-MM-DD or month/day/YYYY; null if it is impossible."""
+    trimmed = trim(text)
 
-    def part(iso_group: int, us_group: int) -> str:
-        iso = extract(trim(text), _ISO_DATE, iso_group)
-        return f"coalesce({iso}, {extract(trim(text), _US_DATE, us_group)})"
+    def part(iso_group: int, us_group: int) -> Column:
+        iso, us = extract(trimmed, _ISO_DATE, iso_group), extract(trimmed, _US_DATE, us_group)
+        return F.coalesce(iso, us)
 
     year, month, day = part(1, 3), part(2, 1), part(3, 2)
-    return f"try_cast(concat(nullif({year}, '0000'), '-', {month}, '-', {day}) AS DATE)"
+    return F.when(year != "0000", F.concat_ws("-", year, month, day)).try_cast("date")

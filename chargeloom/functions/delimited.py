@@ -1,111 +1,96 @@
-"""Delimited text whose delimiter is a column, so that one plan reads files of every dialect.
+"""Splitting a stretch of a delivered file into records.
 
-Spark's CSV reader needs one delimiter and one schema per scan, and deliveries share neither. The
-dialect is the lenient one that spreadsheets read: a quote opens a quoted cell only as the cell's
-first character, two quotes inside mean one, text after the closing quote is appended, and an
-unclosed quote runs to the end.
+Spark's CSV reader needs one encoding, delimiter and schema per scan, and reads a file with quoted
+line feeds in a single task. So tasks split their blocks of lines themselves. The dialect is the
+lenient one of spreadsheets: a quote opens a quoted cell only as the cell's first character, two
+quotes inside mean one, text after the closing quote is appended, and an unclosed quote runs to the
+end.
 
-Every text here ends each of its lines, the last included, with a line feed. All repetitions are
-possessive, so matching neither backtracks nor recurses on long lines.
+A record is kept as UTF-8 with ``CELL_END`` between its cells, which Arrow then splits in bulk.
 """
 
-from chargeloom.functions.sql import literal, literals
-from chargeloom.functions.text import SPACE
+import codecs
+import itertools
+import re
+from collections import Counter
+from collections.abc import Iterable
 
-# Candidate delimiters, most preferred first.
-DELIMITERS = (",", "\t", ";", "|")
+from chargeloom.functions.text import WHITE_SPACE
 
-LINE_FEED = literal("\n")
-_WINDOWS_LINE_END = literal("\r\n")
-_ESCAPED_PIPE = literal(r"\|")
+UTF_8 = "utf-8"
+CP1252 = "cp1252"
 
-# In these patterns a tilde stands for the delimiter.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?:[^"\n]++|(?<![^~\n])"{_QUOTED_TEXT}"|(?<=[^~\n])")*+\n'
-_PADDING = rf"[{SPACE}&&[^~\n]]*+"
-_BLANK_CELL = rf'(?:"{SPACE}*+")?+{_PADDING}'
-_BLANK_RECORD = rf"{_BLANK_CELL}(?:[~]{_BLANK_CELL})*+\n"
-_BLANK_OPEN_RECORD = rf'(?:{_BLANK_CELL}[~])*+"{SPACE}*+'
+# Candidate delimiters, most preferred first, and the number of lines that choose among them.
+DELIMITERS = (b",", b"\t", b";", b"|")
+DELIMITER_LINES = 5
 
+# Bytes that never occur in UTF-8.
+CELL_END = b"\xff"
+_RECORD_END = b"\xfe"
 
-def _for_delimiter(pattern: str, delimiter: str) -> str:
-    variants = " ".join(
-        f"WHEN {literal(choice)} THEN {literal(pattern.replace('~', choice))}"
-        for choice in DELIMITERS
+# The five bytes that Windows-1252 leaves undefined are read as the code points of their numbers.
+_CP1252_TABLE = "".join(bytes([byte]).decode(CP1252, "ignore") or chr(byte) for byte in range(256))
+
+# A quote at the start of a cell, the text that it encloses, and the closing quote if there is one.
+_QUOTED_CELL = {
+    delimiter: re.compile(rb'"(?<![^%s\n]")((?:[^"]++|"")*+)("?)' % delimiter)
+    for delimiter in DELIMITERS
+}
+_BLANK = re.compile(rb"(?:%s)*+" % b"|".join([CELL_END, *map(str.encode, WHITE_SPACE)]))
+
+
+def to_utf8(data: bytes, encoding: str, has_bom: bool) -> bytes:
+    """Lines joined by line feeds, as UTF-8 and each less one trailing carriage return."""
+    text = data[len(codecs.BOM_UTF8) :] if has_bom else data
+    if encoding == CP1252:
+        text = codecs.charmap_decode(text, "strict", _CP1252_TABLE)[0].encode()
+    return text.replace(b"\r\n", b"\n").removesuffix(b"\r")
+
+
+def has_text(record: bytes) -> bool:
+    """Whether a record or line holds more than white space."""
+    return not _BLANK.fullmatch(record)
+
+
+def line_count(record: bytes) -> int:
+    """The number of lines that a record spans."""
+    return record.count(b"\n") + 1
+
+
+def choose_delimiter(lines: Iterable[bytes]) -> tuple[bytes, int, int]:
+    """The candidate that occurs, outside quotes, equally often in the most of the first lines.
+
+    Returns it with the number of those lines and its count in each. Blank lines are passed over.
+    """
+    sample = itertools.islice(filter(has_text, lines), DELIMITER_LINES)
+    unquoted = [b"".join(line.split(b'"')[::2]) for line in sample]
+    tallies = (
+        (delimiter, agreeing_lines, count)
+        for delimiter in DELIMITERS
+        for count, agreeing_lines in Counter(line.count(delimiter) for line in unquoted).items()
+        if count
+    )
+    return max(tallies, key=lambda tally: tally[1:], default=(DELIMITERS[0], 0, 0))
+
+
+def read_records(text: bytes, delimiter: bytes) -> tuple[list[bytes], bool]:
+    """All records of ``text``, blank ones included, and whether the last ends inside quotes."""
+    pieces = _QUOTED_CELL[delimiter].split(text)
+    outside, inside, closing_quotes = pieces[::3], pieces[1::3], pieces[2::3]
+    marks = bytes.maketrans(delimiter + b"\n", CELL_END + _RECORD_END)
+    marked = b"".join(
+        plain.translate(marks) + quoted.replace(b'""', b'"')
+        for plain, quoted in itertools.zip_longest(outside, inside, fillvalue=b"")
     )
-    return f"CASE {delimiter} {variants} END"
-
-
-def join_lines(lines: str) -> str:
-    """An array of lines as one text, each line less one trailing carriage return."""
-    text = f"concat(concat_ws({LINE_FEED}, {lines}), {LINE_FEED})"
-    return f"replace({text}, {_WINDOWS_LINE_END}, {LINE_FEED})"
-
-
-def line_count(text: str) -> str:
-    """The number of lines in ``text``."""
-    return f"CAST(octet_length({text}) - octet_length(replace({text}, {LINE_FEED})) AS BIGINT)"
-
-
-def closed_records(text: str, delimiter: str) -> str:
-    """The non-blank records that end within ``text``, which must start at a record's start."""
-    pattern = _for_delimiter(rf"\G(?:{_BLANK_RECORD})*+({_RECORD})", delimiter)
-    return f"regexp_extract_all({text}, {pattern}, 1)"
-
-
-def open_record(text: str, delimiter: str) -> str:
-    """The record that is still inside quotes where ``text`` ends, or '' without one."""
-    pattern = _for_delimiter(rf"(?s)\A(?:{_RECORD})*+(.*+)", delimiter)
-    return f"regexp_extract({text}, {pattern}, 1)"
-
-
-def rest_of_record(text: str, delimiter: str) -> str:
-    """For ``text`` that starts inside quotes: its part up to that record's end, '' without end."""
-    pattern = _for_delimiter(rf'\A{_QUOTED_TEXT}"{_RECORD}', delimiter)
-    return f"regexp_extract({text}, {pattern}, 0)"
-
-
-def is_blank_record(record: str, delimiter: str) -> str:
-    """Whether all cells of one record, closed or open, are empty or white space."""
-    pattern = _for_delimiter(rf"\A(?:{_BLANK_RECORD}|{_BLANK_OPEN_RECORD})\z", delimiter)
-    return f"(regexp_instr({record}, {pattern}) > 0)"
-
-
-def split_cells(record: str, delimiter: str) -> str:
-    """The cells of one record, without their enclosing quotes."""
-    body = f"substr({record}, 1, length({record}) - 1)"
-    cell = _for_delimiter(rf'[~]((?:"{_QUOTED_TEXT}"?+)?+[^~]*+)', delimiter)
-    quoted = literal(rf'(?s)\A"({_QUOTED_TEXT})"?+(.*+)')
-    return f"""IF(
-        contains({record}, '"'),
-        transform(
-            regexp_extract_all(concat({delimiter}, {body}), {cell}, 1),
-            raw_cell -> IF(
-                startswith(raw_cell, '"'),
-                concat(
-                    replace(regexp_extract(raw_cell, {quoted}, 1), '""', '"'),
-                    regexp_extract(raw_cell, {quoted}, 2)
-                ),
-                raw_cell
-            )
-        ),
-        split({body}, IF({delimiter} = '|', {_ESCAPED_PIPE}, {delimiter}))
-    )"""
-
-
-def delimiter_counts(lines: str) -> str:
-    """For each of ``DELIMITERS``, its non-zero counts in an array of lines."""
-    return f"""transform(array({literals(DELIMITERS)}), choice -> array_remove(
-        transform({lines}, line -> octet_length(line) - octet_length(replace(line, choice))), 0
-    ))"""
-
-
-def join_cells(cells: str) -> str:
-    """One comma-separated record; a null is written as nothing and empty text as two quotes."""
-    needs_quotes = literal(r'[,"\r\n]|\A\z')
-    return f"""array_join(
-        transform({cells}, cell -> IF(
-            cell RLIKE {needs_quotes}, concat('"', replace(cell, '"', '""'), '"'), cell
-        )),
-        ',', ''
-    )"""
+    return marked.split(_RECORD_END), not all(closing_quotes)
+
+
+def fit_width(record: bytes, width: int, delimiter: bytes) -> tuple[int, bytes]:
+    """The number of cells in ``record``, and the record with exactly ``width`` of them.
+
+    Surplus cells are joined onto the last one, so that nothing is lost and nothing shifts.
+    """
+    found_width = record.count(CELL_END) + 1
+    if found_width > width:
+        return found_width, delimiter.join(record.rsplit(CELL_END, found_width - width))
+    return found_width, record + CELL_END * (width - found_width)

@@ -1,37 +1,19 @@
-"""Decoding delivered bytes as UTF-8 or Windows-1252 without losing any."""
+"""Tests on bytes that are not yet decoded."""
 
-from chargeloom.functions.sql import literal
+import codecs
 
-UTF_8 = "utf-8"
-CP1252 = "cp1252"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "X'EFBBBF'"
+# Under this character set every byte is the code point of its number.
+LATIN_1 = "ISO-8859-1"
 
-# Windows-1252 differs from Latin-1 only in bytes 80 to 9F; the five it leaves undefined stay.
-_LATIN_1_CONTROLS = bytes(range(0x80, 0xA0)).decode("latin-1")
-_CP1252_SIGNS = "".join(
-    control.encode("latin-1").decode(CP1252, errors="ignore") or control
-    for control in _LATIN_1_CONTROLS
-)
 
-
-def is_utf8(data: str) -> str:
+def is_utf8(data: Column) -> Column:
     """Whether the bytes are well-formed UTF-8."""
-    return f"is_valid_utf8(CAST({data} AS STRING))"
+    return F.is_valid_utf8(data.cast("string"))
 
 
-def has_byte_order_mark(data: str) -> str:
+def has_bom(data: Column) -> Column:
     """Whether the bytes start with the UTF-8 byte order mark."""
-    return f"startswith({data}, {_BYTE_ORDER_MARK})"
-
-
-def decode(data: str, encoding: str, is_marked: str) -> str:
-    """The bytes as text, less the first three if ``is_marked`` says they are a byte order mark."""
-    content = f"IF({is_marked}, substr({data}, 4), {data})"
-    return f"""IF(
-        {encoding} = '{UTF_8}',
-        CAST({content} AS STRING),
-        translate(
-            decode({content}, 'ISO-8859-1'), {literal(_LATIN_1_CONTROLS)}, {literal(_CP1252_SIGNS)}
-        )
-    )"""
+    return F.startswith(data, F.lit(codecs.BOM_UTF8))

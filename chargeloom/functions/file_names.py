@@ -2,41 +2,45 @@
 
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chargeloom.functions.evaluation import ColumnOrName
 from chargeloom.functions.text import extract, matches
 
 CSV_FILES = ("*.csv",)
 DELIMITED_FILES = ("*.csv", "*.tsv", "*.txt")
 
+_WILDCARDS = {"*": ".*", "?": "."}
 _STEM_AND_EXTENSION = r"(.*?)((?:\.[^.]*)?)"
 _NUMBERED = r"(.*)__([1-9][0-9]{0,17})(\.[^.]*)"
 
 
-def name_matches(name: str, patterns: tuple[str, ...]) -> str:
+def name_matches(name: ColumnOrName, patterns: tuple[str, ...]) -> Column:
     """Whether ``name`` fits one of the patterns, in any case; ``*`` and ``?`` are wildcards."""
-    wildcards = {"*": ".*", "?": "."}
     choices = (
-        "".join(wildcards.get(char) or re.escape(char) for char in pattern.lower())
+        "".join(_WILDCARDS.get(char) or re.escape(char) for char in pattern.lower())
         for pattern in patterns
     )
-    return matches(f"lower({name})", "|".join(choices))
+    return matches(F.lower(name), "|".join(choices))
 
 
-def base_name(path: str) -> str:
+def base_name(path: ColumnOrName) -> Column:
     """What follows the last slash of ``path``."""
-    return f"substring_index({path}, '/', -1)"
+    return F.substring_index(path, "/", -1)
 
 
-def numbered(name: str, number: str) -> str:
+def numbered(name: Column, number: Column) -> Column:
     """``name`` with ``__<number>`` before its last dot; number 0 leaves it unchanged."""
     stem, extension = (extract(name, _STEM_AND_EXTENSION, group) for group in (1, 2))
-    return f"IF({number} = 0, {name}, concat({stem}, '__', {number}, {extension}))"
+    return F.when(number == 0, name).otherwise(F.format_string("%s__%d%s", stem, number, extension))
 
 
-def suffix_number(name: str) -> str:
+def suffix_number(name: ColumnOrName) -> Column:
     """The N of a name that ``numbered`` could have made, else null."""
-    return f"CAST({extract(name, _NUMBERED, 2)} AS BIGINT)"
+    return extract(name, _NUMBERED, 2).cast("bigint")
 
 
-def without_suffix(name: str) -> str:
+def without_suffix(name: ColumnOrName) -> Column:
     """The name from which ``numbered`` would have made ``name``, else null."""
-    return f"concat({extract(name, _NUMBERED, 1)}, {extract(name, _NUMBERED, 3)})"
+    return F.concat(extract(name, _NUMBERED, 1), extract(name, _NUMBERED, 3))

@@ -1,12 +1,15 @@
 """The spelling of column names, and the charge field that a name stands for."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from chargeloom.columns import CHARGE_COLUMNS, PAYER_MEASURES
-from chargeloom.functions.sql import literals
+from chargeloom.functions.evaluation import ColumnOrName
 from chargeloom.functions.text import (
     SPACE,
+    collapse_spaces,
     extract,
     matches,
-    substitute,
     trim,
     without_byte_order_marks,
 )
@@ -14,68 +17,78 @@ from chargeloom.functions.text import (
 # The last piece of a header such as standard_charge|PAYER|PLAN|negotiated_dollar.
 RATE_FIELDS = ("negotiated_dollar", "negotiated_percentage", "negotiated_algorithm", "methodology")
 
-_PIPE = rf"{SPACE}*+\|{SPACE}*+"
+# What a cell earns towards its record's header score for each test that it passes.
+POINTS_PER_SIGN = 2
+
+# Names as hospitals write them.
+_PIPES = rf"(?:{SPACE}*+\|{SPACE}*+)++"
 _CODE = "code[|_]([0-9]+)"
 _CODE_TYPE = "code[|_]([0-9]+)[|_]type"
 _PAYER_RATE = rf"standard_charge{SPACE}*\|(.*)\|{SPACE}*({'|'.join(RATE_FIELDS)})"
 _PAYER_ESTIMATE = rf"estimated_amount{SPACE}*\|(.*\|.*)"
 
+# Names as ``tidy_name`` leaves them.
+_CHARGE_COLUMN = f"({'|'.join(CHARGE_COLUMNS)})"
 _NUMBERED_CODE = r"(?i)code(?: : |\|)[0-9]+"
 _NUMBERED_CODE_TYPE = r"(?i)code(?: : |\|)[0-9]+(?: : |\|)type|code_type : [0-9]+"
 _PAYER_MEASURE = rf"(?i)({'|'.join(PAYER_MEASURES)}) : (.+)"
+_HEADER_SIGNS = (
+    rf"(?!payer_name|plan_name){_CHARGE_COLUMN}(?: : .*)?",
+    r"code(?:_type)?(?: : |\| ?)[0-9]+(?:\|type)?",
+)
 
 
-def plain_header(raw: str) -> str:
+def plain_header(raw: ColumnOrName) -> Column:
     """A header cell trimmed and lower-cased, as ``standard_name`` expects it."""
-    return f"lower({trim(without_byte_order_marks(raw))})"
+    return F.lower(trim(without_byte_order_marks(raw)))
 
 
-def standard_name(plain: str) -> str:
+def standard_name(plain: Column) -> Column:
     """The standard spelling of a ``plain_header``; null for a notes column."""
 
-    def payer_text(pattern: str) -> str:
-        pieces = substitute(extract(plain, pattern), f"(?:{_PIPE})++", " ")
+    def payer_text(pattern: str) -> Column:
+        pieces = F.regexp_replace(extract(plain, pattern), _PIPES, " ")
         return extract(trim(pieces), "(.+)")
 
     rate_field = extract(plain, _PAYER_RATE, 2)
-    return f"""IF(contains({plain}, 'notes'), NULL, coalesce(
-        concat('code: ', {extract(plain, _CODE)}),
-        concat('code_type: ', {extract(plain, _CODE_TYPE)}),
-        concat('standard_charge_', {rate_field}, ' : ', {payer_text(_PAYER_RATE)}),
-        concat('estimated_amount: ', {payer_text(_PAYER_ESTIMATE)}),
-        replace({plain}, '|', '_')
-    ))"""
-
-
-def tidy_name(name: str) -> str:
+    # A rule that does not apply yields null, which leaves the name to the next one.
+    name = F.coalesce(
+        F.concat(F.lit("code: "), extract(plain, _CODE)),
+        F.concat(F.lit("code_type: "), extract(plain, _CODE_TYPE)),
+        F.concat(F.lit("standard_charge_"), rate_field, F.lit(" : "), payer_text(_PAYER_RATE)),
+        F.concat(F.lit("estimated_amount: "), payer_text(_PAYER_ESTIMATE)),
+        F.translate(plain, "|", "_"),
+    )
+    return F.when(~plain.contains("notes"), name)
+
+
+def tidy_name(name: ColumnOrName) -> Column:
     """A column name trimmed, with every colon written as ' : ' and single spaces throughout."""
-    padded = f"replace({trim(without_byte_order_marks(name))}, ':', ' : ')"
-    return substitute(padded, f"{SPACE}+", " ")
+    trimmed = trim(without_byte_order_marks(name))
+    return collapse_spaces(F.replace(trimmed, F.lit(":"), F.lit(" : ")))
 
 
-def charge_field(tidy: str) -> str:
+def charge_field(tidy: ColumnOrName) -> Column:
     """The charge column that a ``tidy_name`` feeds, or null."""
-    return f"""CASE
-        WHEN {tidy} IN ({literals(CHARGE_COLUMNS)}) THEN {tidy}
-        WHEN {matches(tidy, _NUMBERED_CODE)} THEN 'code'
-        WHEN {matches(tidy, _NUMBERED_CODE_TYPE)} THEN 'code_type'
-        ELSE lower({extract(tidy, _PAYER_MEASURE)})
-    END"""
+    return F.coalesce(
+        F.lower(extract(tidy, _PAYER_MEASURE)),
+        extract(tidy, _CHARGE_COLUMN),
+        F.when(matches(tidy, _NUMBERED_CODE), "code"),
+        F.when(matches(tidy, _NUMBERED_CODE_TYPE), "code_type"),
+    )
 
 
-def group_key(tidy: str) -> str:
+def group_key(tidy: ColumnOrName) -> Column:
     """For a name with a ``charge_field``: its payer text or code number; null if it has neither."""
-    number = extract(tidy, "[^0-9]*+([0-9]++).*")
-    return f"coalesce({extract(tidy, _PAYER_MEASURE, 2)}, {number})"
+    return F.coalesce(extract(tidy, _PAYER_MEASURE, 2), extract(tidy, "[^0-9]*+([0-9]++).*"))
 
 
-def header_score(cells: str) -> str:
+def header_score(cells: Column) -> Column:
     """How much a record looks like a header of charge columns; -1 for an absent record."""
-    telling = [name for name in CHARGE_COLUMNS if name not in ("payer_name", "plan_name")]
-    numbered_code = matches("name", r"code(?:_type)?(?: : |\| ?)[0-9]+(?:\|type)?")
-    return f"""coalesce(aggregate(
-        transform({cells}, cell -> lower({tidy_name("cell")})), 0,
-        (score, name) -> score
-            + IF(substring_index(name, ' : ', 1) IN ({literals(telling)}), 2, 0)
-            + IF({numbered_code}, 2, 0)
-    ), -1)"""
+
+    def add_points(score: Column, name: Column) -> Column:
+        signs = sum(matches(name, sign).cast("int") for sign in _HEADER_SIGNS)
+        return score + signs * POINTS_PER_SIGN
+
+    names = F.transform(cells, lambda cell: F.lower(tidy_name(cell)))
+    return F.coalesce(F.aggregate(names, F.lit(0), add_points), F.lit(-1))

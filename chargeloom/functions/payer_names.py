@@ -3,54 +3,70 @@
 import re
 from collections.abc import Iterable
 
-from chargeloom.functions.sql import literal, literals
-from chargeloom.functions.text import SPACE, WHITE_SPACE, substitute
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chargeloom.functions.evaluation import ColumnOrName
+from chargeloom.functions.text import SPACE, WHITE_SPACE
 
 # Words that do not help to tell payers apart.
 FILLER_WORDS = (
-    "inc", "llc", "corp", "co", "company", "insurance", "ins", "health", "healthcare", "plan",
-    "plans", "the", "of", "services",
+    "inc",
+    "llc",
+    "corp",
+    "co",
+    "company",
+    "insurance",
+    "ins",
+    "health",
+    "healthcare",
+    "plan",
+    "plans",
+    "the",
+    "of",
+    "services",
 )
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
-def normal_form(name: str) -> str:
+def normal_form(name: ColumnOrName) -> Column:
     """The distinct lower-case words of ``name`` that are not filler, sorted; '' for null."""
-    separators = literal(r"[^\p{L}\p{N}]+")
-    found = f"split(lower({name}), {separators})"
-    return f"concat_ws(' ', sort_array(array_except({found}, array('', {literals(FILLER_WORDS)}))))"
+    words = F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.concat_ws(" ", F.sort_array(F.array_except(words, F.lit(list(FILLER_WORDS)))))
 
 
-def title_case(form: str) -> str:
+def title_case(form: ColumnOrName) -> Column:
     """A lower-case ``form`` with the first of every run of cased letters capitalized."""
-    runs = f"regexp_extract_all({form}, {literal(f'[{_CASED}]+|[^{_CASED}]+')}, 0)"
-    return f"concat_ws('', transform({runs}, run -> initcap(run)))"
+    runs = F.regexp_extract_all(form, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
+    return F.concat_ws("", F.transform(runs, F.initcap))
 
 
-def leading_payer(text: str, prefixes: Iterable[str]) -> str:
+def leading_payer(text: ColumnOrName, prefixes: Iterable[str]) -> Column:
     """The longest of ``prefixes`` that begins ``text`` in any case, else its first word.
 
     The result keeps the case of ``text``, and need not end at a word boundary.
     """
-    pattern = literal(rf"\A(?:{_longest_first(prefix.lower() for prefix in prefixes)})")
-    length = f"length(regexp_extract(lower({text}), {pattern}, 0))"
+    pattern = rf"\A(?:{_longest_first(prefix.lower() for prefix in prefixes)})"
+    length = F.length(F.regexp_extract(F.lower(text), pattern, 0))
     # Only the dotted capital I grows when lower-cased, to two characters, so it is counted twice.
-    stretch = f"replace(substr(replace({text}, 'İ', 'İİ'), 1, {length}), 'İİ', 'İ')"
-    return f"IF({length} > 0, {stretch}, substring_index({text}, ' ', 1))"
+    once, twice = F.lit("İ"), F.lit("İİ")
+    stretch = F.replace(F.left(F.replace(text, once, twice), length), twice, once)
+    return F.when(length > 0, stretch).otherwise(F.substring_index(text, " ", 1))
 
 
-def squeeze(text: str) -> str:
+def squeeze(text: ColumnOrName) -> Column:
     """``text`` lower-cased and without any white space."""
-    return substitute(f"lower({text})", f"{SPACE}+")
+    return F.regexp_replace(F.lower(text), f"{SPACE}+", "")
 
 
-def longest_contained(squeezed: str, names: Iterable[str]) -> str:
+def longest_contained(squeezed: Column, names: Iterable[str]) -> Column:
     """The longest of the squeezed ``names`` found anywhere in ``squeezed``, ties to the least."""
     no_spaces = str.maketrans("", "", WHITE_SPACE)
     terms = _longest_first(name.lower().translate(no_spaces) for name in names)
-    hits = f"regexp_extract_all({squeezed}, {literal(f'(?=({terms}))')}, 1)"
-    return f"array_min(transform({hits}, term -> struct(-length(term) AS rank, term AS hit))).hit"
+    hits = F.regexp_extract_all(squeezed, F.lit(f"(?=({terms}))"), 1)
+    ranked = F.transform(hits, lambda term: F.struct(-F.length(term), term.alias("term")))
+    return F.array_min(ranked)["term"]
 
 
 def _longest_first(terms: Iterable[str]) -> str:

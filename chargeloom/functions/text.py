@@ -1,73 +1,90 @@
-"""Trimming, blanks and missing values, with white space as Unicode defines it."""
+"""Patterns, trimming and missing values, with white space as Unicode defines it."""
 
-from chargeloom.functions.sql import literal, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property, and the same set as a regex class.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
-)
+from chargeloom.functions.evaluation import ColumnOrName
+
+# The characters with the Unicode White_Space property, and the same set as a pattern.
+WHITE_SPACE = "".join(
+    map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)))
+) + "".join(map(chr, (0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 SPACE = r"\p{IsWhite_Space}"
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # What spreadsheets and data frame tools write into a cell that has no value.
 NULL_MARKERS = (
-    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
 )
 
 # Trimmed, lower-cased values that count as missing in the charges table.
 MISSING_WORDS = ("", "nan", "none")
 
 
-def matches(text: str, pattern: str) -> str:
+def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole of ``text`` matches ``pattern``."""
-    anchored = rf"(?s)\A(?:{pattern})\z"
-    return f"({text} RLIKE {literal(anchored)})"
+    return F.rlike(text, _anchored(pattern))
 
 
-def extract(text: str, pattern: str, group: int = 1) -> str:
+def extract(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     """A group of ``pattern`` if it matches the whole of ``text``, else null."""
-    anchored = rf"(?s)\A(?:{pattern})\z"
-    return f"get(regexp_extract_all({text}, {literal(anchored)}, {group}), 0)"
-
-
-def substitute(text: str, pattern: str, replacement: str = "") -> str:
-    """``text`` with every match of ``pattern`` replaced."""
-    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+    return F.get(F.regexp_extract_all(text, _anchored(pattern), group), 0)
 
 
-def trim(text: str) -> str:
+def trim(text: ColumnOrName) -> Column:
     """``text`` without white space at either end."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: ColumnOrName) -> Column:
     """Whether ``text`` is empty or all white space."""
-    return f"(trim(LEADING {literal(WHITE_SPACE)} FROM {text}) = '')"
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
 
 
-def collapse_spaces(text: str) -> str:
-    """``text`` trimmed, with each inner run of white space as one space."""
-    return f"trim({substitute(text, SPACE + '+', ' ')})"
+def collapse_spaces(text: ColumnOrName) -> Column:
+    """``text`` with each run of white space as one space."""
+    return F.regexp_replace(text, f"{SPACE}+", " ")
 
 
-def without_byte_order_marks(text: str) -> str:
+def without_byte_order_marks(text: ColumnOrName) -> Column:
     """``text`` without any U+FEFF."""
-    return f"replace({text}, {literal(BYTE_ORDER_MARK)})"
+    return F.replace(text, F.lit(BYTE_ORDER_MARK))
 
 
-def without_number_marks(text: str) -> str:
+def without_number_marks(text: ColumnOrName) -> Column:
     """``text`` without thousands separators and percent signs."""
-    return f"replace(replace({text}, ','), '%')"
+    return F.replace(F.replace(text, F.lit(",")), F.lit("%"))
 
 
-def is_null_marker(cell: str) -> str:
-    """Whether the untrimmed ``cell`` is one of ``NULL_MARKERS``."""
-    return f"({cell} IN ({literals(NULL_MARKERS)}))"
+def clean(text: ColumnOrName) -> Column:
+    """``text`` trimmed, or null if that leaves one of ``MISSING_WORDS``."""
+    trimmed = trim(text)
+    return F.when(~F.lower(trimmed).isin(*MISSING_WORDS), trimmed)
 
 
-def clean(text: str) -> str:
-    """``text`` trimmed, or null if that leaves one of ``MISSING_WORDS``."""
-    return f"IF(lower({trim(text)}) IN ({literals(MISSING_WORDS)}), NULL, {trim(text)})"
+def is_filled(text: Column) -> Column:
+    """Whether ``clean`` would leave a value, which the first letter alone mostly settles."""
+    starts_otherwise = text.between("!", "M") | text.between("O", "m") | text.between("o", "~")
+    return F.isnotnull(text) & (starts_otherwise | F.isnotnull(clean(text)))
+
+
+def _anchored(pattern: str) -> Column:
+    return F.lit(rf"(?s)\A(?:{pattern})\z")

@@ -1,70 +1,76 @@
-"""Token-set similarity between a payer's normal form and a list of others."""
+"""Token-set similarity between a payer's normal form and those of the standard payers.
 
+It rests on longest common subsequences, which Spark has no function for. Callers apply it to
+distinct spellings only.
+"""
 
-def words(form: str) -> str:
-    """The words of a normal form."""
-    return f"array_remove(split({form}, ' '), '')"
+from collections.abc import Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark.sql import Column
 
-def common_subsequence_length(left: str, right: str) -> str:
-    """The length of the longest common subsequence, after Hunt and Szymanski (1977).
+from chargeloom.functions.evaluation import ColumnOrName, per_value
 
-    Reading ``left`` one character at a time, ``ends[k]`` is the earliest place in ``right`` at
-    which a common subsequence of length k can end.
-    """
-    return f"""size(aggregate(
-        array_remove(split({left}, ''), ''),
-        CAST(array() AS ARRAY<INT>),
-        (ends, letter) -> array_remove(zip_with(
-            array_prepend(ends, 0), ends,
-            (shorter, same) -> least(
-                same, pmod(locate(letter, {right}, shorter + 1) - 1, length({right}) + 1) + 1
-            )
-        ), length({right}) + 1)
-    ))"""
+_CANDIDATES = pa.list_(
+    pa.struct({"entry_no": pa.int64(), "display_name": pa.string(), "score": pa.float64()})
+)
+
+
+class StandardPayer(NamedTuple):
+    """An entry of the standard list. Among equal matches, the least ``entry_no`` wins."""
 
+    entry_no: int
+    form: str
+    display_name: str
 
-def ranked_candidates(form: str, form_words: str, entries: str, floor: float = 0) -> str:
-    """The ``entries`` that score at least ``floor`` against ``form``, best first.
 
-    Entries are structs of ``entry_no``, ``display_name``, ``form`` and ``words``; the result has
-    ``entry_no``, ``display_name`` and ``score``, and equal scores are ordered by ``entry_no``.
+def ranked_candidates(form: ColumnOrName, payers: Sequence[StandardPayer], floor: float) -> Column:
+    """The ``payers`` that score at least ``floor`` against a normal form, best first.
 
     Write both forms with their shared words first. The score is the best ratio, from 0 to 100, of
-    the two with each other or of either with the shared words alone. Only the first of these needs
-    a common subsequence, of the unshared words, and it is skipped wherever the lengths or the edit
-    distance already prove that it cannot reach ``floor``.
+    the two with each other or of either with the shared words alone.
     """
-    lengths = f"length({form}), length(entry.form)"
-    reachable = f"""filter({entries}, entry ->
-        200 * least({lengths}) >= {floor} * (length({form}) + length(entry.form))
-        OR arrays_overlap({form_words}, entry.words)
-    )"""
-    compared = f"""transform({reachable}, entry -> named_struct(
-        'entry', entry,
-        'total', length({form}) + length(entry.form),
-        'shorter', least({lengths}),
-        'shared', length(concat_ws(' ', array_intersect({form_words}, entry.words))),
-        'own', concat_ws(' ', array_except({form_words}, entry.words)),
-        'other', concat_ws(' ', array_except(entry.words, {form_words}))
-    ))"""
-    common = f"pair.shared + sign(pair.shared) + {common_subsequence_length('pair.own', 'pair.other')}"
-    score = f"""CASE
-        WHEN pair.shorter = 0 THEN 0D
-        WHEN pair.shorter = pair.shared THEN 100D
-        ELSE greatest(
-            200D * pair.shared / (pair.shared + pair.shorter),
-            IF(200 * pair.shorter >= {floor} * pair.total AND ({floor} = 0
-                   OR 100 * (pair.total - levenshtein(pair.own, pair.other)) >= {floor} * pair.total),
-               200D * ({common}) / pair.total, 0D)
-        )
-    END"""
-    scored = f"""transform({compared}, pair -> named_struct(
-        'shortfall', -({score}), 'entry_no', pair.entry.entry_no, 'name', pair.entry.display_name
-    ))"""
-    return f"""transform(
-        sort_array(filter({scored}, found -> -found.shortfall >= {floor})),
-        found -> named_struct(
-            'entry_no', found.entry_no, 'display_name', found.name, 'score', -found.shortfall
-        )
-    )"""
+    known = [(payer, set(payer.form.split())) for payer in sorted(payers)]
+
+    def rank(text: str) -> list[tuple[int, str, float]]:
+        words = set(text.split())
+        candidates = [
+            (payer.entry_no, payer.display_name, score)
+            for payer, payer_words in known
+            if (score := _score(text, payer.form, words & payer_words, floor)) >= floor
+        ]
+        return sorted(candidates, key=lambda candidate: -candidate[2])
+
+    return per_value(rank, _CANDIDATES, form)
+
+
+def _score(left: str, right: str, shared: set[str], floor: float) -> float:
+    """The score of two forms; it is exact only if it reaches ``floor``."""
+    shorter, total = min(len(left), len(right)), len(left) + len(right)
+    if not shorter:
+        return 0.0
+    shared_length = len(" ".join(shared))
+    against_shared = 200 * shared_length / (shared_length + shorter)
+    if shared_length == shorter or 200 * shorter < floor * total:
+        return against_shared
+    if shared:
+        left, right = _without(shared, left), _without(shared, right)
+        shared_length += len(" ")
+    return max(against_shared, 200 * (shared_length + _common_subsequence(left, right)) / total)
+
+
+def _without(words: set[str], form: str) -> str:
+    return " ".join(word for word in form.split() if word not in words)
+
+
+def _common_subsequence(left: str, right: str) -> int:
+    """The length of the longest one, by the bit-vector method of Crochemore et al. (2001)."""
+    places: dict[str, int] = {}
+    for place, letter in enumerate(right):
+        places[letter] = places.get(letter, 0) | 1 << place
+    unused = everywhere = (1 << len(right)) - 1
+    for letter in left:
+        hits = unused & places.get(letter, 0)
+        unused = ((unused + hits) | (unused - hits)) & everywhere
+    return len(right) - unused.bit_count()

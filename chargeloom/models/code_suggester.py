@@ -2,18 +2,23 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chargeloom.functions.sql import listed, literal, sql
 from chargeloom.models.holdout import Evaluated, evaluated, mark_training_files
-from chargeloom.models.voting import classify
-from chargeloom.scaling.checkpoints import checkpoint, measure
+from chargeloom.models.voting import classify, overlapping_matches
+from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing, measure
 from chargeloom.scaling.joins import join_lookup
 
-# Billing systems clip long words, so each word is represented by its stem.
-STEM_LENGTH = 6
+# Billing systems clip long words, so each word is represented by its stem. Shorter words than
+# the least stem are noise.
+MIN_STEM_LENGTH = 3
+MAX_STEM_LENGTH = 6
 MAX_PHRASE_WORDS = 4
 
+_LETTER = r"[\p{L}\p{N}]"
+_STEM = f"({_LETTER}{{{MIN_STEM_LENGTH},{MAX_STEM_LENGTH}}}+){_LETTER}*+"
+
 
 def suggest_codes(charges: DataFrame, cutoff: datetime) -> Evaluated:
     """A ``suggested_code`` for each description that occurs without a code or in a newer file.
@@ -21,42 +26,34 @@ def suggest_codes(charges: DataFrame, cutoff: datetime) -> Evaluated:
     The model learns from the coded rows of files first loaded before ``cutoff``. It is scored on
     the newer files' pairs of description and code, as far as it has seen the code at all.
     """
-    marked = mark_training_files(
-        charges.select("source_file", "loaded_at", "description", "code"), cutoff
-    )
+    is_example = (F.col("is_training") & F.isnotnull("code")).alias("is_example")
     pairs = checkpoint(
-        sql(
-            """
-            SELECT description, lower(description) AS text, code,
-                   is_training AND code IS NOT NULL AS is_example, count(*) AS charge_rows
-            FROM {marked} WHERE description IS NOT NULL GROUP BY description, code, 4
-            """,
-            marked=marked,
-        )
+        mark_training_files(charges, cutoff)
+        .where("description IS NOT NULL")
+        .groupBy("description", "code", is_example)
+        .count()
+        .withColumn("text", F.lower("description"))
     )
     examples = pairs.where("is_example").selectExpr("text", "code AS label", "1 AS weight")
     others = pairs.where("NOT is_example")
-    predicted = measure(classify(examples, others.select("text").distinct(), _phrases))
+    predicted = measure(classify(examples, others, _phrases))
     known = measure(examples.selectExpr("label AS code", "true AS is_known").distinct())
-    suggestions = measure(
-        sql(
-            """
-            SELECT description, sum(IF(code IS NULL, charge_rows, 0)) AS uncoded_rows,
-                   label AS suggested_code, count(is_known) AS checked, count_if(code = label) AS hits
-            FROM {judged} GROUP BY description, label
-            """,
-            judged=join_lookup(join_lookup(others, predicted, ["text"]), known, ["code"], "left"),
+
+    judged = join_lookup(join_lookup(others, predicted, ["text"]), known, ["code"], "left")
+    suggestions, scores = checkpoint_observing(
+        judged.groupBy("description", "label").agg(
+            F.sum(F.when(F.isnull("code"), F.col("count")).otherwise(0)).alias("uncoded_rows"),
+            F.count("is_known").alias("checked"),
+            F.count_if(F.col("code") == F.col("label")).alias("hits"),
         ),
-        held_out_pairs="coalesce(sum(checked), 0)",
-        accuracy="try_divide(sum(hits), sum(checked))",
+        held_out_pairs=F.coalesce(F.sum("checked"), F.lit(0)),
+        accuracy=F.try_divide(F.sum("hits"), F.sum("checked")),
     )
-    return evaluated("Code suggester", suggestions.frame.drop("checked", "hits"), suggestions.metrics)
+    predictions = suggestions.selectExpr("description", "uncoded_rows", "label AS suggested_code")
+    return evaluated("Code suggester", predictions, scores)
 
 
-def _phrases(text: str) -> str:
-    """Every run of one to ``MAX_PHRASE_WORDS`` word stems; words under three characters are noise."""
-    letter = r"[\p{L}\p{N}]"
-    stem = literal(f"({letter}{{3,{STEM_LENGTH}}}+){letter}*+")
-    stems = f"concat(' ', concat_ws(' ', regexp_extract_all({text}, {stem}, 1)))"
-    patterns = (literal(f"(?=({' [^ ]++' * size}))") for size in range(1, MAX_PHRASE_WORDS + 1))
-    return f"concat({listed(f'regexp_extract_all({stems}, {pattern}, 1)' for pattern in patterns)})"
+def _phrases(text: Column) -> Column:
+    """Every run of one to ``MAX_PHRASE_WORDS`` word stems."""
+    stems = F.concat(F.lit(" "), F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_STEM), 1)))
+    return overlapping_matches(stems, [" [^ ]++" * size for size in range(1, MAX_PHRASE_WORDS + 1)])

@@ -2,14 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.functions.dates import instant
 from chargeloom.functions.payer_names import normal_form
-from chargeloom.functions.sql import listed, literal, sql
 from chargeloom.models.holdout import Evaluated, evaluated
-from chargeloom.models.voting import classify
-from chargeloom.scaling.checkpoints import measure
+from chargeloom.models.voting import classify, overlapping_matches
+from chargeloom.payers.matching import distinct_spellings
+from chargeloom.scaling.checkpoints import checkpoint, measure
 from chargeloom.scaling.joins import join_lookup
 
 GRAM_LENGTHS = (3, 4, 5)
@@ -21,38 +22,28 @@ def learn_payers(reviews: DataFrame, charges: DataFrame, cutoff: datetime) -> Ev
     The model learns from the labelled reviews before ``cutoff`` and is scored on the later ones.
     Its features are short runs of characters, most of which survive a typo.
     """
-    labelled = reviews.where("reviewed_payer IS NOT NULL").selectExpr(
-        f"{normal_form('payer_name')} AS text",
-        "reviewed_payer",
-        f"reviewed_at < {instant(cutoff)} AS is_training",
+    text = normal_form("payer_name")
+    labelled = reviews.where("reviewed_payer IS NOT NULL").withColumn("text", text)
+    is_training = F.col("reviewed_at") < instant(cutoff)
+    examples = (
+        labelled.where(is_training)
+        .groupBy("text", F.col("reviewed_payer").alias("label"))
+        .agg(F.count("*").alias("weight"))
     )
-    examples = sql(
-        """
-        SELECT text, reviewed_payer AS label, count(*) AS weight
-        FROM {labelled} WHERE is_training GROUP BY ALL
-        """,
-        labelled=labelled,
-    )
-    spellings = sql(
-        f"""
-        SELECT payer_name, {normal_form("payer_name")} AS text
-        FROM (SELECT payer_name FROM {{reviews}} UNION SELECT payer_name FROM {{charges}})
-        WHERE payer_name IS NOT NULL
-        """,
-        reviews=reviews,
-        charges=charges,
-    )
-    predicted = measure(classify(examples, spellings.select("text").distinct(), _character_grams))
-    held_out = join_lookup(labelled.where("NOT is_training"), predicted, ["text"]).selectExpr(
-        "count(*) AS held_out_reviews", "avg(int(label <=> reviewed_payer)) AS accuracy"
+    names = reviews.select("payer_name").union(charges.select("payer_name"))
+    spellings = checkpoint(distinct_spellings(names).withColumn("text", text))
+    predicted = measure(classify(examples, spellings, _character_grams))
+
+    scores = join_lookup(labelled.where(~is_training), predicted, ["text"]).agg(
+        F.count("*").alias("held_out_reviews"),
+        F.avg(F.equal_null("label", "reviewed_payer").cast("int")).alias("accuracy"),
     )
     predictions = join_lookup(spellings, predicted, ["text"]).selectExpr(
         "payer_name", "label AS predicted_payer", "confidence"
     )
-    return evaluated("Payer matcher", predictions, held_out.first().asDict())
+    return evaluated("Payer matcher", predictions, scores.first().asDict())
 
 
-def _character_grams(form: str) -> str:
-    patterns = (literal(f"(?=({'.' * length}))") for length in GRAM_LENGTHS)
-    grams = (f"regexp_extract_all(concat(' ', {form}, ' '), {pattern}, 1)" for pattern in patterns)
-    return f"concat({listed(grams)})"
+def _character_grams(form: Column) -> Column:
+    padded = F.concat(F.lit(" "), form, F.lit(" "))
+    return overlapping_matches(padded, ["." * length for length in GRAM_LENGTHS])

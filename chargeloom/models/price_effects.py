@@ -6,23 +6,17 @@ are solved by preconditioned conjugate gradients with the vectors kept as DataFr
 one join and one aggregate; the few sums that steer it are observed while the step is stored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.analytics.prices import file_prices
-from chargeloom.functions.sql import number, sql
-from chargeloom.scaling.checkpoints import Measured, measure
+from chargeloom.scaling.checkpoints import Measured, checkpoint_observing, measure
 from chargeloom.scaling.joins import join_lookup
 
 MAX_STEPS = 1000
 
-# Sums over the residual r, the direction p, its product q with the matrix, and the diagonal d.
-_STEERING_SUMS = {
-    "rr": "sum(r * r / d)",
-    "rq": "sum(r * q / d)",
-    "qq": "sum(q * q / d)",
-    "pq": "sum(p * q)",
-    "largest_residual": "coalesce(max(abs(r)), 0)",
-}
+_MEMBER = ["kind", "member"]
+_STATE = ["diagonal", "effect", "residual", "direction"]
 
 
 def fit_effects(charges: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -31,66 +25,69 @@ def fit_effects(charges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     Every diagonal entry of the matrix exceeds the rest of its row by one, so no effect is further
     from the optimum than the largest residual. The fit stops once that is within ``tolerance``.
     """
-    observed = measure(file_prices(charges), mean="avg(ln(units))")
-    links = sql(
-        f"""
-        SELECT link.*, ln(units) - {number(observed.metrics["mean"])} AS deviation
-        FROM {{observed}}
-        LATERAL VIEW stack(2, 'file', source_file, 'code', code, 'code', code, 'file', source_file)
-            link AS kind, member, other_kind, other_member
-        """,
-        observed=observed.frame,
-    )
+    links = _links(charges)
     state = measure(
-        sql(
-            """
-            SELECT kind, member, count(*) + 1 AS d, 0D AS effect, sum(deviation) AS r, r / d AS p
-            FROM {links} GROUP BY kind, member
-            """,
-            links=links,
-        )
+        links.groupBy(*_MEMBER)
+        .agg((F.count("*") + 1).alias("diagonal"), F.sum("deviation").alias("residual"))
+        .withColumns({"effect": F.lit(0.0), "direction": F.col("residual") / F.col("diagonal")})
     )
+    steering_sums = _steering_sums()
     for _ in range(MAX_STEPS):
-        state = measure(_with_product(state, links), **_STEERING_SUMS)
-        if state.metrics["largest_residual"] <= tolerance:
+        state = measure(_with_product(state, links), **steering_sums)
+        if not state.rows or state.metrics["largest_residual"] <= tolerance:
             return state.frame.selectExpr(
-                "kind", "member", "d - 1 AS observations", "exp(effect) AS factor"
+                *_MEMBER, "diagonal - 1 AS observations", "exp(effect) AS factor"
             )
         state = _advance(state)
     raise RuntimeError(f"The price effects did not converge in {MAX_STEPS} steps.")
 
 
+def _links(charges: DataFrame) -> DataFrame:
+    """Each observation's ``deviation`` from the mean, as seen from its file and from its code."""
+    observed, found = checkpoint_observing(file_prices(charges), mean=F.avg(F.log("units")))
+    file, code = (F.lit("file"), "source_file"), (F.lit("code"), "code")
+    both_ways = F.stack(F.lit(2), *file, *code, *code, *file)
+    return observed.select(
+        both_ways.alias(*_MEMBER, "other_kind", "other_member"),
+        (F.log("units") - F.lit(found["mean"])).alias("deviation"),
+    )
+
+
 def _with_product(state: Measured, links: DataFrame) -> DataFrame:
-    """Add ``q``: each member's own ``p`` times its diagonal, plus the ``p`` of all its partners."""
-    directions = state.narrowed(state.frame.selectExpr("kind", "member", "p"))
-    return sql(
-        """
-        SELECT kind, member, max(d) AS d, max(effect) AS effect, max(r) AS r, max(p) AS p,
-               sum(term) AS q
-        FROM (
-            SELECT kind, member, d, effect, r, p, d * p AS term FROM {state}
-            UNION ALL
-            SELECT other_kind, other_member, NULL, NULL, NULL, NULL, p FROM {sent}
-        )
-        GROUP BY kind, member
-        """,
-        state=state.frame,
-        sent=join_lookup(links, directions, ["kind", "member"]),
+    """Add ``product``: a member's direction times its diagonal, plus those of all its partners."""
+    directions = state.narrowed(state.frame.select(*_MEMBER, "direction"))
+    received = join_lookup(links, directions, _MEMBER).selectExpr(
+        "other_kind AS kind", "other_member AS member", "direction AS term"
     )
+    return (
+        state.frame.withColumn("term", F.col("diagonal") * F.col("direction"))
+        .unionByName(received, allowMissingColumns=True)
+        .groupBy(*_MEMBER)
+        .agg(*(F.max(name).alias(name) for name in _STATE), F.sum("term").alias("product"))
+    )
+
+
+def _steering_sums() -> dict[str, Column]:
+    diagonal, residual, product = map(F.col, ("diagonal", "residual", "product"))
+    return {
+        "residual_norm": F.sum(residual * residual / diagonal),
+        "overlap": F.sum(residual * product / diagonal),
+        "product_norm": F.sum(product * product / diagonal),
+        "curvature": F.sum(F.col("direction") * product),
+        "largest_residual": F.max(F.abs(residual)),
+    }
 
 
 def _advance(state: Measured) -> Measured:
+    """Move along the direction to the minimum, and turn to the next conjugate direction."""
     sums = state.metrics
-    stride = sums["rr"] / sums["pq"]
-    next_rr = sums["rr"] - 2 * stride * sums["rq"] + stride**2 * sums["qq"]
-    residual = f"(r - {number(stride)} * q)"
-    return state.narrowed(
-        state.frame.selectExpr(
-            "kind",
-            "member",
-            "d",
-            f"effect + {number(stride)} * p AS effect",
-            f"{residual} AS r",
-            f"{residual} / d + {number(max(next_rr, 0) / sums['rr'])} * p AS p",
-        )
-    )
+    norm = sums["residual_norm"]
+    stride = norm / sums["curvature"]
+    next_norm = max(norm - 2 * stride * sums["overlap"] + stride**2 * sums["product_norm"], 0)
+    direction, residual = F.col("direction"), F.col("residual") - stride * F.col("product")
+    moved = {
+        "effect": F.col("effect") + stride * direction,
+        "residual": residual,
+        "direction": residual / F.col("diagonal") + next_norm / norm * direction,
+    }
+    return state.narrowed(state.frame.withColumns(moved).drop("product"))

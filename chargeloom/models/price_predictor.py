@@ -9,16 +9,17 @@ the ones before it leave unexplained.
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chargeloom.analytics.amounts import priced, with_usable_amounts
-from chargeloom.columns import AMOUNT_COLUMNS
-from chargeloom.functions.payer_names import normal_form
-from chargeloom.functions.sql import number, sql
+from chargeloom.analytics.amounts import CHARGE_IDENTITY, priced, with_usable_amounts
 from chargeloom.models.holdout import Evaluated, evaluated, mark_training_files
-from chargeloom.scaling.checkpoints import measure
+from chargeloom.payers.forms import with_normal_form
+from chargeloom.payers.matching import distinct_spellings
+from chargeloom.scaling.checkpoints import Measured, checkpoint_observing, measure
 from chargeloom.scaling.joins import join_lookup
 from chargeloom.scaling.quantiles import aggregate_with_median
+from chargeloom.session import run_together
 
 # An effect is pulled towards zero as if this many more rows had shown none.
 SHRINKAGE_ROWS = 10
@@ -26,7 +27,13 @@ SHRINKAGE_ROWS = 10
 # An amount this far from its code's level, as a logarithm, is a slip rather than an anchor.
 MAX_ANCHOR_DISTANCE = math.log(20)
 
-_IDENTITY = ("source_file", "code", "payer_name", "plan_name")
+# Larger residuals are clipped, so that a misplaced decimal point drags no whole group along.
+MAX_RESIDUAL = 3.0
+
+# Cash discounts are told apart in this many steps per unit of their logarithm.
+DISCOUNT_STEPS = 10
+
+_ALL_CODES = "all"
 
 
 def predict_prices(charges: DataFrame, cutoff: datetime) -> Evaluated:
@@ -35,74 +42,86 @@ def predict_prices(charges: DataFrame, cutoff: datetime) -> Evaluated:
     The scores are the mean absolute logarithmic errors of the model and of a baseline that
     predicts each code's median.
     """
-    inputs = (AMOUNT_COLUMNS[name] for name in ("dollar", "gross", "cash"))
-    marked = mark_training_files(charges.select(*_IDENTITY, "loaded_at", *inputs), cutoff)
-    rows = measure(
-        with_usable_amounts(priced(marked), "gross", "cash").selectExpr(
-            *_IDENTITY,
-            "is_training",
-            "price",
-            "ln(gross) AS log_gross",
-            "ln(cash) AS log_cash",
-            f"{normal_form('payer_name')} AS payer_form",
-            "lower(coalesce(plan_name, '')) AS plan_form",
-        ),
-        level="avg(IF(is_training, ln(price), NULL))",
+    rows, found = checkpoint_observing(
+        _features(charges, cutoff), level=F.avg(F.when(F.col("is_training"), F.col("log_price")))
     )
-    fitted = _anchored(rows.frame, rows.metrics["level"])
-    for feature in ("anchor_kind", "payer_form", "plan_form"):
-        # The clip keeps a misplaced decimal point from dragging a whole group along.
-        residual = "greatest(least(ln(price) - estimate, 3), -3)"
-        fitted = _add_effect(fitted, feature, residual, SHRINKAGE_ROWS)
-    held_out = measure(
-        _with_baseline(fitted.where("NOT is_training"), rows.frame.where("is_training")).selectExpr(
-            *_IDENTITY, "price", "exp(estimate) AS predicted_price", "baseline"
+    fitted, medians = run_together(
+        charges.sparkSession,
+        [lambda: _with_estimate(rows, found["level"]), lambda: _training_medians(rows)],
+    )
+    held_out = fitted.where("NOT is_training").withColumn("scope", _code_scope())
+    predictions, scores = checkpoint_observing(
+        join_lookup(held_out, medians, ["scope"], "left").select(
+            *CHARGE_IDENTITY,
+            "price",
+            F.exp("estimate").alias("predicted_price"),
+            F.coalesce("median", F.lit(medians.metrics["overall"])).alias("baseline"),
         ),
-        held_out_rows="count(*)",
-        model_error="avg(abs(ln(predicted_price / price)))",
-        baseline_error="avg(abs(ln(baseline / price)))",
+        held_out_rows=F.count("*"),
+        model_error=_mean_error("predicted_price"),
+        baseline_error=_mean_error("baseline"),
     )
-    return evaluated("Price predictor", held_out.frame.drop("baseline"), held_out.metrics)
-
-
-def _anchored(rows: DataFrame, overall_level: float | None) -> DataFrame:
-    """Add the first ``estimate`` and its ``anchor_kind``; null if there was nothing to learn from."""
-    start = rows.selectExpr("*", f"{number(overall_level)} AS estimate")
-    levelled = _add_effect(start, "code", "ln(price) - estimate", shrinkage=0)
-    return levelled.selectExpr(
-        "* EXCEPT (estimate)",
-        f"abs(log_gross - estimate) < {MAX_ANCHOR_DISTANCE} AS by_gross",
-        f"abs(log_cash - estimate) < {MAX_ANCHOR_DISTANCE} AS by_cash",
-        """CASE WHEN by_gross THEN concat_ws(' ', 'gross', floor(10 * (log_cash - log_gross)))
-                WHEN by_cash THEN 'cash' ELSE 'code' END AS anchor_kind""",
-        "CASE WHEN by_gross THEN log_gross WHEN by_cash THEN log_cash ELSE estimate END AS estimate",
+    return evaluated("Price predictor", predictions.drop("baseline"), scores)
+
+
+def _features(charges: DataFrame, cutoff: datetime) -> DataFrame:
+    forms = measure(with_normal_form(distinct_spellings(charges)))
+    amounts = with_usable_amounts(priced(mark_training_files(charges, cutoff)), "gross", "cash")
+    return join_lookup(amounts, forms, ["payer_name"], "left").select(
+        *CHARGE_IDENTITY,
+        "is_training",
+        "price",
+        *(F.log(name).alias(f"log_{name}") for name in ("price", "gross", "cash")),
+        F.coalesce("payer_norm", F.lit("")).alias("payer_form"),
+        F.coalesce(F.lower("plan_name"), F.lit("")).alias("plan_form"),
     )
 
 
-def _add_effect(rows: DataFrame, feature: str, residual: str, shrinkage: int) -> DataFrame:
-    effects = sql(
-        f"""
-        SELECT {feature}, sum({residual}) / (count(*) + {shrinkage}) AS effect
-        FROM {{rows}} WHERE is_training GROUP BY {feature}
-        """,
-        rows=rows,
-    )
-    return join_lookup(rows, measure(effects), [feature], "left").selectExpr(
-        "* EXCEPT (estimate, effect)", "estimate + coalesce(effect, 0) AS estimate"
+def _with_estimate(rows: DataFrame, overall_level: float | None) -> DataFrame:
+    """Add the ``estimate`` of ``log_price``; null if there was nothing to learn from."""
+    residual = F.col("log_price") - F.col("estimate")
+    start = rows.withColumn("estimate", F.lit(overall_level).cast("double"))
+    fitted = _anchored(_add_effect(start, "code", residual, shrinkage=0))
+    clipped = F.greatest(F.least(residual, F.lit(MAX_RESIDUAL)), F.lit(-MAX_RESIDUAL))
+    for feature in ("anchor_kind", "payer_form", "plan_form"):
+        fitted = _add_effect(fitted, feature, clipped, SHRINKAGE_ROWS)
+    return fitted
+
+
+def _anchored(rows: DataFrame) -> DataFrame:
+    """Move ``estimate`` to the row's own list or cash price, and name that ``anchor_kind``."""
+    gross, cash, level = map(F.col, ("log_gross", "log_cash", "estimate"))
+    by_gross, by_cash = (F.abs(anchor - level) < MAX_ANCHOR_DISTANCE for anchor in (gross, cash))
+    discount = F.concat_ws(" ", F.lit("gross"), F.floor((cash - gross) * DISCOUNT_STEPS))
+    return rows.withColumns(
+        {
+            "anchor_kind": F.when(by_gross, discount).when(by_cash, "cash").otherwise("code"),
+            "estimate": F.when(by_gross, gross).when(by_cash, cash).otherwise(level),
+        }
     )
 
 
-def _with_baseline(rows: DataFrame, training: DataFrame) -> DataFrame:
-    """Add ``baseline``: the code's median training price, or the overall one for other codes."""
-    scopes = training.selectExpr(
-        "explode(array_compact(array('all', concat('code ', code)))) AS scope", "price"
-    )
-    medians = measure(
-        aggregate_with_median(scopes, ["scope"], "price", "median"),
-        overall="max(IF(scope = 'all', median, NULL))",
-    )
-    overall = medians.metrics["overall"]
-    scoped = rows.selectExpr("*", "concat('code ', code) AS scope")
-    return join_lookup(scoped, medians, ["scope"], "left").selectExpr(
-        "*", f"coalesce(median, {number(overall)}) AS baseline"
+def _add_effect(rows: DataFrame, feature: str, residual: Column, shrinkage: int) -> DataFrame:
+    effect = F.sum(residual) / (F.count("*") + shrinkage)
+    effects = measure(rows.where("is_training").groupBy(feature).agg(effect.alias("effect")))
+    estimate = F.col("estimate") + F.zeroifnull("effect")
+    affected = join_lookup(rows, effects, [feature], "left")
+    return affected.withColumn("estimate", estimate).drop("effect")
+
+
+def _training_medians(rows: DataFrame) -> Measured:
+    """The ``median`` training price of each code's ``scope``, and the ``overall`` one."""
+    scopes = F.array_compact(F.array(F.lit(_ALL_CODES), _code_scope()))
+    prices = rows.where("is_training").select(F.explode(scopes).alias("scope"), "price")
+    return measure(
+        aggregate_with_median(prices, ["scope"], F.col("price")),
+        overall=F.max(F.when(F.col("scope") == _ALL_CODES, F.col("median"))),
     )
+
+
+def _code_scope() -> Column:
+    return F.concat(F.lit("code "), "code")
+
+
+def _mean_error(prediction: str) -> Column:
+    return F.avg(F.abs(F.log(F.col(prediction) / F.col("price"))))

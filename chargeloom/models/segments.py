@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.analytics.amounts import with_usable_amounts
 from chargeloom.functions.amounts import to_units
-from chargeloom.functions.sql import listed, sql
 from chargeloom.scaling.checkpoints import measure
-from chargeloom.scaling.joins import spread
+from chargeloom.scaling.joins import join_unique, spread
 from chargeloom.scaling.quantiles import aggregate_with_median
 from chargeloom.session import run_together
 
@@ -18,36 +18,34 @@ STYLE_FEATURES = ("price_ratio", "cash_ratio", "percentage_share")
 
 # k-means can settle on a poor grouping, so it is started several times and the best is kept.
 SEEDS = (1, 2, 3)
+MAX_ITERATIONS = 100
 
 
 def pricing_styles(charges: DataFrame) -> DataFrame:
-    """Per file: the medians of price and of cash over list price, and its share of percentage rates.
+    """Per file: the medians of price and cash over list price, and its share of percentage rates.
 
     Files that lack either ratio are left out.
     """
-    ratios = sql(
-        f"""
-        SELECT source_file, kind, {to_units("amount")} / {to_units("gross")} AS ratio
-        FROM {{amounts}} UNPIVOT (amount FOR kind IN (price, cash)) WHERE gross IS NOT NULL
-        """,
-        amounts=with_usable_amounts(charges, "price", "cash", "gross"),
+    kinds = ["price", "cash"]
+    amounts = (
+        with_usable_amounts(charges, *kinds, "gross")
+        .unpivot(["source_file", "gross"], kinds, "kind", "amount")
+        .dropna()
     )
-    return sql(
-        """
-        SELECT source_file, price_ratio, cash_ratio, percentage_share
-        FROM (
-            SELECT * FROM {medians}
-            PIVOT (max(median) FOR kind IN ('price' AS price_ratio, 'cash' AS cash_ratio))
-        )
-        JOIN (
-            SELECT source_file, count(percentage) / count(*) AS percentage_share
-            FROM {percentages} GROUP BY source_file
-        ) USING (source_file)
-        WHERE price_ratio IS NOT NULL AND cash_ratio IS NOT NULL
-        """,
-        medians=aggregate_with_median(ratios, ["source_file", "kind"], "ratio", "median"),
-        percentages=with_usable_amounts(charges, "percentage"),
+    ratio = to_units(F.col("amount")) / to_units(F.col("gross"))
+    ratios = (
+        aggregate_with_median(amounts, ["source_file", "kind"], ratio)
+        .groupBy("source_file")
+        .pivot("kind", kinds)
+        .max("median")
     )
+    shares = (
+        with_usable_amounts(charges, "percentage")
+        .groupBy("source_file")
+        .agg(F.count("percentage") / F.count("*"))
+    )
+    styles = join_unique(ratios.dropna(), shares, ["source_file"])
+    return styles.toDF("source_file", *STYLE_FEATURES)
 
 
 def segment_files(charges: DataFrame, segments: int = 4) -> DataFrame:
@@ -58,13 +56,14 @@ def segment_files(charges: DataFrame, segments: int = 4) -> DataFrame:
     ordered = spread(pricing_styles(charges), "source_file").sortWithinPartitions("source_file")
     styles = measure(ordered)
     if not styles.rows:
-        return styles.frame.selectExpr("source_file", *STYLE_FEATURES, "1 AS segment")
+        return styles.frame.withColumn("segment", F.lit(1))
+
     points = VectorAssembler(inputCols=STYLE_FEATURES, outputCol="features").transform(styles.frame)
-    starts = [partial(KMeans(k=segments, seed=seed, maxIter=100).fit, points) for seed in SEEDS]
-    fits = run_together(charges.sparkSession, starts)
+    starts = (KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS) for seed in SEEDS)
+    fits = run_together(charges.sparkSession, [partial(start.fit, points) for start in starts])
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
+
     centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = listed(str(sorted(centres).index(centre) + 1) for centre in centres)
-    return model.transform(points).selectExpr(
-        "source_file", *STYLE_FEATURES, f"array({numbers})[prediction] AS segment"
-    )
+    numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
+    segment = F.get(numbers, "prediction").alias("segment")
+    return model.transform(points).select(*styles.frame.columns, segment)

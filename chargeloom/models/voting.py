@@ -7,11 +7,12 @@ has a single vote, the work is linear in the text however many labels there are.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chargeloom.functions.sql import sql
+from chargeloom.functions.aggregates import heaviest
 from chargeloom.scaling.checkpoints import measure
-from chargeloom.scaling.joins import join_lookup, spread
+from chargeloom.scaling.joins import join_lookup, join_unique, spread
 
 SMOOTHING = 0.5
 SHARPNESS = 4
@@ -20,46 +21,49 @@ SHARPNESS = 4
 _WEIGHT_SCALE = 10**9
 
 
-def classify(examples: DataFrame, texts: DataFrame, features: Callable[[str], str]) -> DataFrame:
+def classify(
+    examples: DataFrame, texts: DataFrame, features: Callable[[Column], Column]
+) -> DataFrame:
     """Learn from ``text``, ``label`` and ``weight``; return ``text``, ``label`` and ``confidence``.
 
-    ``texts`` must be distinct. ``features`` turns a text expression into an array of non-empty
-    strings. Every text also has the empty feature, so unknown ones get the commonest label. Label
-    and confidence are null only if there are no examples.
+    ``features`` turns a text into an array of non-empty strings. Every text also has the empty
+    feature, so unknown ones get the commonest label. There is one row per distinct text of
+    ``texts``; its label and confidence are null only if there are no examples.
     """
-    with_prior = f"array_union({features('text')}, array(''))"
-    votes = sql(
-        f"""
-        SELECT feature, min(struct(-seen AS rarity, label)).label AS label,
-               ceil({_WEIGHT_SCALE} * pow(max(seen) / (sum(seen) + {SMOOTHING}D), {SHARPNESS}))
-                   AS weight
-        FROM (
-            SELECT feature, label, sum(weight) AS seen
-            FROM {{examples}} LATERAL VIEW explode({with_prior}) AS feature GROUP BY feature, label
+    feature = F.explode(F.array_union(features(F.col("text")), F.lit([""]))).alias("feature")
+    votes = measure(_learn_votes(spread(examples, "text").select(feature, "label", "weight")))
+
+    # A digest stands for the text, which would otherwise be repeated for every feature.
+    distinct = texts.select("text").distinct().withColumn("digest", F.md5("text"))
+    voters = spread(distinct, "digest")
+    winners = (
+        join_lookup(voters.select("digest", feature), votes, ["feature"])
+        .groupBy("digest", "label")
+        .agg(F.sum("weight").alias("support"))
+        .groupBy("digest")
+        .agg(
+            heaviest("label", "support").alias("label"),
+            (F.max("support") / F.sum("support")).alias("confidence"),
         )
-        GROUP BY feature
-        """,
-        examples=spread(examples, "text"),
-    )
-    # Only the prior's row carries the text, which would otherwise be repeated for every feature.
-    voters = sql(
-        f"""
-        SELECT digest, IF(feature = '', text, NULL) AS text, feature
-        FROM (SELECT text, unhex(md5(text)) AS digest FROM {{texts}})
-        LATERAL VIEW explode({with_prior}) AS feature
-        """,
-        texts=spread(texts, "text"),
     )
-    return sql(
-        """
-        SELECT max(text) AS text,
-               min(struct(-support AS shortfall, label)) FILTER (WHERE label IS NOT NULL) AS best,
-               max(support) / sum(support) AS confidence
-        FROM (
-            SELECT digest, label, sum(weight) AS support, get(collect_list(text), 0) AS text
-            FROM {cast_votes} GROUP BY digest, label
+    return join_unique(voters, winners, ["digest"], "left").drop("digest")
+
+
+def overlapping_matches(text: Column, patterns: list[str]) -> Column:
+    """The matches of all ``patterns`` at every place in ``text``."""
+    found = (F.regexp_extract_all(text, F.lit(f"(?=({pattern}))"), 1) for pattern in patterns)
+    return F.concat(*found)
+
+
+def _learn_votes(sightings: DataFrame) -> DataFrame:
+    """Per ``feature``, the ``label`` that it votes for and the ``weight`` of its vote."""
+    share = F.max("seen") / (F.sum("seen") + SMOOTHING)
+    return (
+        sightings.groupBy("feature", "label")
+        .agg(F.sum("weight").alias("seen"))
+        .groupBy("feature")
+        .agg(
+            heaviest("label", "seen").alias("label"),
+            F.ceil(share**SHARPNESS * _WEIGHT_SCALE).alias("weight"),
         )
-        GROUP BY digest
-        """,
-        cast_votes=join_lookup(voters, measure(votes), ["feature"], "left"),
-    ).select("text", "best.label", "confidence")
+    )

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.functions.file_names import numbered, suffix_number, without_suffix
-from chargeloom.functions.sql import listed, sql
 from chargeloom.scaling.numbering import number_rows, running_total
 
+_NAME_KEY = ["target_folder", "wanted_name"]
+
 
 def assign_free_names(
     requests: DataFrame, order: Sequence[str], existing: DataFrame | None = None
@@ -21,36 +23,26 @@ def assign_free_names(
     The k-th free number is found without listing candidates: if the j-th taken number is t, then
     t - j + 1 free numbers lie below it, so it displaces exactly the requests after that many.
     """
-    key = ["target_folder", "wanted_name"]
-    claims = requests.selectExpr("*", "0 AS _is_taken").unionByName(
-        _taken_numbers(requests, existing), allowMissingColumns=True
-    )
-    placed = number_rows(claims, [*key, "_is_taken"], ["_taken", *order], "_place").selectExpr(
-        "*", "coalesce(_taken - _place + 1, _place) AS _turn"
-    )
-    return (
-        running_total(placed, key, ["_turn", "_is_taken"], "_is_taken", "_displaced")
-        .where("_is_taken = 0")
-        .selectExpr(
-            *requests.columns, f"{numbered('wanted_name', '(_place - 1 + _displaced)')} AS free_name"
-        )
+    claims = requests.unionByName(_taken_numbers(requests, existing), allowMissingColumns=True)
+    claims = claims.withColumn("_is_taken", F.isnotnull("_taken").cast("int"))
+    placed = number_rows(claims, [*_NAME_KEY, "_is_taken"], ["_taken", *order], "_place")
+    place = F.col("_place")
+    queued = placed.withColumn("_turn", F.coalesce(F.col("_taken") - place + 1, place))
+    displaced = running_total(
+        queued, _NAME_KEY, ["_turn", "_is_taken"], F.col("_is_taken"), "_displaced"
     )
+    free_name = numbered(F.col("wanted_name"), place - 1 + F.col("_displaced"))
+    return displaced.where("_is_taken = 0").select(*requests.columns, free_name.alias("free_name"))
 
 
 def _taken_numbers(requests: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """The numbers that each name may not use; 0 stands for the name itself."""
-    names = requests.selectExpr("target_folder", "wanted_name AS name", "false AS is_there")
+    """The numbers, ``_taken``, that each name may not use; 0 stands for the name itself."""
+
+    def as_variants(names: DataFrame, name: str) -> DataFrame:
+        return names.select("target_folder", without_suffix(name), suffix_number(name))
+
+    taken = as_variants(requests, "wanted_name")
     if existing is not None:
-        names = names.union(existing.selectExpr("target_folder", "file_name", "true"))
-    readings = [
-        f"struct({without_suffix('name')} AS base, {suffix_number('name')} AS number)",
-        "struct(name AS base, IF(is_there, 0L, NULL) AS number)",
-    ]
-    return sql(
-        f"""
-        SELECT DISTINCT target_folder, wanted_name, _taken, 1 AS _is_taken
-        FROM {{names}} LATERAL VIEW inline(array({listed(readings)})) AS wanted_name, _taken
-        WHERE _taken IS NOT NULL
-        """,
-        names=names,
-    )
+        themselves = existing.select("target_folder", "file_name", F.lit(0))
+        taken = taken.union(as_variants(existing, "file_name")).union(themselves)
+    return taken.toDF(*_NAME_KEY, "_taken").where("_taken IS NOT NULL").distinct()

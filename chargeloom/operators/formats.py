@@ -1,142 +1,98 @@
-"""Each file's encoding and delimiter."""
+"""Each file's encoding and delimiter, and the records with which it opens."""
 
-from pyspark.sql import DataFrame
+import codecs
 
-from chargeloom.functions import delimited, encoding
-from chargeloom.functions.delimited import DELIMITERS, LINE_FEED
-from chargeloom.functions.encoding import CP1252, UTF_8
-from chargeloom.functions.sql import literals, sql
-from chargeloom.functions.text import is_blank, matches, substitute
-from chargeloom.sources.deliveries import Deliveries
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-# The delimiter is chosen from this many non-blank lines.
-DELIMITER_LINES = 5
+from chargeloom.functions.block_readers import read_opening
+from chargeloom.functions.delimited import CP1252, UTF_8
+from chargeloom.functions.encoding import LATIN_1, has_bom, is_utf8
+from chargeloom.functions.evaluation import with_fields_once
+from chargeloom.functions.text import is_blank, matches
+from chargeloom.operators.records import joined_lines, ordered_lines
+from chargeloom.scaling.joins import join_unique, spread
+from chargeloom.sources.deliveries import Deliveries
 
-# This many lines of each file are kept as its opening. It nearly always covers the header.
+# This many lines of each file are its opening. It nearly always covers the header.
 OPENING_LINES = 16
 
-# What it takes to parse a file's lines.
-FORMAT_COLUMNS = ("file_id", "encoding", "has_bom", "delimiter", "first_line_no")
-
 
 def describe_encodings(deliveries: Deliveries) -> DataFrame:
     """Per file: its encoding, byte order mark, lines that are not UTF-8 and non-ASCII characters.
 
     One malformed line, however late, makes the whole file Windows-1252.
     """
-    latin_1 = "decode(line_bytes, 'ISO-8859-1')"
-    high_bytes = substitute(latin_1, r"[\x00-\x7F]+")
-    lead_bytes = substitute("high_bytes", r"[\x80-\xBF]+")
-    return sql(
-        f"""
-        SELECT file_id,
-               IF(invalid > 0, '{CP1252}', '{UTF_8}') AS encoding,
-               coalesce(marked, false) AS has_bom,
-               coalesce(invalid, 0) AS invalid_lines,
-               coalesce(
-                   IF(invalid > 0, cp1252_chars - 3 * int(marked), utf8_chars - int(marked)), 0
-               ) AS non_ascii_chars
-        FROM {{files}} LEFT JOIN (
-            SELECT file_id,
-                   count_if(NOT valid) AS invalid,
-                   min(IF(marked, line_no, NULL)) <=> min(line_no) AS marked,
-                   sum(length(high_bytes)) AS cp1252_chars,
-                   sum(length({lead_bytes})) AS utf8_chars
-            FROM (
-                SELECT file_id, line_no,
-                       {encoding.is_utf8("line_bytes")} AS valid,
-                       {encoding.has_byte_order_mark("line_bytes")} AS marked,
-                       IF(valid AND length(string(line_bytes)) = length(line_bytes),
-                          '', {high_bytes}) AS high_bytes
-                FROM {{lines}}
-            )
-            GROUP BY file_id
-        ) USING (file_id)
-        """,
-        files=deliveries.files,
-        lines=deliveries.lines,
+    line = F.col("line_bytes")
+    is_ascii = is_utf8(line) & (F.length(line.cast("string")) == F.length(line))
+    high_bytes = F.when(~is_ascii, F.regexp_replace(F.decode(line, LATIN_1), r"[\x00-\x7F]+", ""))
+    lead_bytes = F.regexp_replace("high_bytes", r"[\x80-\xBF]+", "")
+    first_marked = F.min(F.when(has_bom(line), F.col("line_no")))
+    counts = (
+        deliveries.lines.withColumn("high_bytes", high_bytes)
+        .groupBy("file_id")
+        .agg(
+            F.count_if(~is_utf8(line)).alias("invalid_lines"),
+            (first_marked == F.min("line_no")).alias("has_bom"),
+            F.sum(F.length("high_bytes")).alias("cp1252_chars"),
+            F.sum(F.length(lead_bytes)).alias("utf8_chars"),
+        )
+    )
+    is_valid, marks = F.col("invalid_lines") == 0, F.col("has_bom").cast("int")
+    non_ascii_chars = F.when(is_valid, F.col("utf8_chars") - marks).otherwise(
+        F.col("cp1252_chars") - marks * len(codecs.BOM_UTF8)
+    )
+    return (
+        join_unique(deliveries.files.select("file_id"), counts, ["file_id"], "left")
+        .fillna(0)
+        .fillna(False)
+        .select(
+            "file_id",
+            F.when(is_valid, UTF_8).otherwise(CP1252).alias("encoding"),
+            "has_bom",
+            "invalid_lines",
+            non_ascii_chars.alias("non_ascii_chars"),
+        )
     )
 
 
-def detect_formats(deliveries: Deliveries) -> DataFrame:
-    """The files with their ``encoding``, ``delimiter`` and decoded ``opening``, from one scan.
+def read_openings(deliveries: Deliveries, record_count: int = 0) -> DataFrame:
+    """The files with their ``encoding``, ``has_bom`` and the fields of ``read_opening``.
 
-    The delimiter is the candidate that occurs, outside quotes, equally often in the most of the
-    first non-blank lines: ``usual_count`` times in ``agreeing_lines`` of them. ``first_line_no``
-    marks the file's start, and ``has_more`` says that lines may follow the opening.
+    The text is scanned once, and only each file's first lines are shuffled.
     """
-    joined = f"binary({delimited.join_lines('raw_lines')})"
-    lines = f"split({encoding.decode('data', 'encoding', 'has_bom')}, {LINE_FEED})"
-    has_bom = "false" if deliveries.marks_removed else encoding.has_byte_order_mark("data")
-    unquoted = substitute("line", '"[^"]*+"?')
-    return sql(
-        f"""
-        SELECT * EXCEPT (raw_lines, valid, data, lines, sample, best),
-               coalesce(get(array({literals(DELIMITERS)}), -best.preference), ',') AS delimiter,
-               coalesce(best.agreeing_lines, 0) AS agreeing_lines,
-               coalesce(best.usual_count, 0) AS usual_count,
-               concat(
-                   concat_ws({LINE_FEED}, slice(lines, 1, {OPENING_LINES})), {LINE_FEED}
-               ) AS opening,
-               coalesce(size(lines) >= {OPENING_LINES}, false) AS has_more
-        FROM (
-            SELECT *,
-                   IF(NOT valid, '{CP1252}', '{UTF_8}') AS encoding,
-                   {joined} AS data,
-                   {has_bom} AS has_bom,
-                   slice({lines}, 1, greatest(size(raw_lines), 0)) AS lines,
-                   transform(
-                       slice(filter(lines, line -> NOT {is_blank("line")}), 1, {DELIMITER_LINES}),
-                       line -> {unquoted}
-                   ) AS sample,
-                   array_max(flatten(transform(
-                       {delimited.delimiter_counts("sample")},
-                       (counts, place) -> transform(counts, usual -> named_struct(
-                           'agreeing_lines', size(filter(counts, other -> other = usual)),
-                           'usual_count', usual,
-                           'preference', -place
-                       ))
-                   ))) AS best
-            FROM {{files}} LEFT JOIN {{first_lines}} USING (file_id)
-        )
-        """,
-        files=deliveries.files,
-        first_lines=_first_lines(deliveries.lines).hint("merge"),
+    files = join_unique(deliveries.files, _first_lines(deliveries.lines), ["file_id"], "left")
+    data = joined_lines("lines")
+    decodable = files.withColumns(
+        {
+            "encoding": F.when(~F.col("is_utf8"), CP1252).otherwise(UTF_8),
+            "has_bom": F.lit(False) if deliveries.marks_removed else has_bom(data),
+        }
     )
+    block = F.struct(data.alias("data"), "encoding", "has_bom")
+    opened = with_fields_once(decodable, read_opening(block, OPENING_LINES, record_count))
+    return opened.drop("lines", "is_utf8")
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
-    """Per file, a bounded set of lines that settles both its encoding and its opening.
+    """Per file, a bounded set of ``lines`` that settles both its opening and ``is_utf8``.
 
     Which lines are blank depends on the encoding, and the encoding on every line. Keeping the
     first few lines of each kind (valid or not, blank or not under either encoding) answers both
     questions at once. Spark applies the limit before the shuffle, so a long file sends no more
     than that from each task.
     """
-    return sql(
-        f"""
-        SELECT file_id, bool_and(valid) AS valid, min(line_no) AS first_line_no,
-               sort_array(collect_list(struct(line_no, string(line_bytes) AS raw))).raw AS raw_lines
-        FROM (
-            SELECT *, row_number() OVER (
-                PARTITION BY file_id, valid, blank_in_utf8, blank_in_cp1252 ORDER BY line_no
-            ) AS place
-            FROM (
-                SELECT *,
-                       {encoding.is_utf8("line_bytes")} AS valid,
-                       valid AND {is_blank("string(line_bytes)")} AS blank_in_utf8,
-                       {_is_blank_in_cp1252("line_bytes")} AS blank_in_cp1252
-                FROM {{lines}}
-            )
-        )
-        WHERE place <= {OPENING_LINES}
-        GROUP BY file_id
-        """,
-        lines=lines,
+    line = F.col("line_bytes")
+    may_be_blank = ~line.between(b"!", b"~")
+    kinds = {
+        "is_utf8": is_utf8(line),
+        "blank_in_utf8": may_be_blank & is_utf8(line) & is_blank(line.cast("string")),
+        "blank_in_cp1252": may_be_blank & matches(F.decode(line, LATIN_1), r"[\t-\r \xA0]*+"),
+    }
+    of_its_kind = Window.partitionBy("file_id", *kinds).orderBy("line_no")
+    placed = lines.withColumns(kinds).withColumn("place", F.row_number().over(of_its_kind))
+    return (
+        spread(placed.where(F.col("place") <= OPENING_LINES), "file_id")
+        .groupBy("file_id")
+        .agg(F.bool_and("is_utf8").alias("is_utf8"), ordered_lines().alias("lines"))
     )
-
-
-def _is_blank_in_cp1252(data: str) -> str:
-    starts_with_ascii_text = f"substr({data}, 1, 1) BETWEEN X'21' AND X'7F'"
-    all_white_space = matches(f"decode({data}, 'ISO-8859-1')", r"[\t-\r \xA0]*+")
-    return f"(NOT {starts_with_ascii_text} AND {all_white_space})"

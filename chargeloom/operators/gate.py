@@ -1,19 +1,29 @@
 """The integrity gate: does a file open with two metadata records and a tabular header?"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.columns import METADATA_FIELDS
+from chargeloom.functions.evaluation import with_columns_once
 from chargeloom.functions.file_names import CSV_FILES
-from chargeloom.functions.sql import literal, literals
 from chargeloom.functions.text import matches, trim
-from chargeloom.operators.heads import PREAMBLE_RECORDS, read_heads, record_cells
-from chargeloom.scaling.checkpoints import Measured, measure
+from chargeloom.operators.heads import HEADER_RECORD_NO, read_heads, record_cells
+from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing
 from chargeloom.sources.deliveries import Deliveries
 
+READY = "ready"
+FAILED = "failed"
+
 # Cells that mark a record of metadata keys, and cells that mark a header.
 METADATA_KEYS = (*METADATA_FIELDS, "license_number|fl")
 TABULAR_HINTS = (
-    "description", "code", "code|1", "standard_charge|gross", "payer_name", "plan_name", "setting",
+    "description",
+    "code",
+    "code|1",
+    "standard_charge|gross",
+    "payer_name",
+    "plan_name",
+    "setting",
 )
 MIN_METADATA_KEYS = 3
 MIN_TABULAR_HINTS = 2
@@ -21,93 +31,99 @@ MIN_TABULAR_HINTS = 2
 # A longer cell is prose rather than a column name.
 MAX_NAME_LENGTH = 200
 
-VERDICT_COUNTS = {status: f"count_if(status = '{status}')" for status in ("ready", "failed")}
-
 SHAPE_COLUMNS = (
-    "metadata_keys", "tabular_hints", "header_like", "first_metadata_like", "second_metadata_like",
+    "metadata_keys",
+    "tabular_hints",
+    "header_like",
+    "first_metadata_like",
+    "second_metadata_like",
 )
 
 
 def preamble_shapes(heads: DataFrame) -> DataFrame:
     """The evidence that the gate weighs, for every file with at least three records."""
-    return _with_shape(heads.where("size(records) >= 3")).select("file_id", *SHAPE_COLUMNS)
+    complete = heads.where(F.size("records") >= HEADER_RECORD_NO)
+    return _with_shape(complete).select("file_id", *SHAPE_COLUMNS)
 
 
 def gate_files(heads: DataFrame) -> DataFrame:
     """Add each file's ``status``, 'ready' or 'failed', and the ``reason`` for it."""
-    lines = "aggregate(records, 0L, (total, record) -> total + record.line_count)"
-    return _with_shape(heads).selectExpr(
-        *heads.columns,
-        f"""CASE
-            WHEN read_error IS NOT NULL THEN read_error
-            WHEN {lines} < 3 THEN concat('Insufficient lines (', {lines}, '); need at least 3')
-            WHEN size(records) < 3
-                THEN concat('Could not parse 3 rows with dialect (', delimiter, ')')
-            WHEN metadata_keys >= {MIN_METADATA_KEYS} AND tabular_hints >= {MIN_TABULAR_HINTS}
-                THEN 'OK (metadata-table layout detected)'
-            WHEN NOT header_like THEN 'Third row does not look like a tabular header'
-            WHEN first_metadata_like THEN 'OK'
-            WHEN second_metadata_like THEN 'row 1 not metadata-like'
-            ELSE 'row 1 not metadata-like; row 2 not metadata-like'
-        END AS reason""",
-        "IF(startswith(reason, 'OK'), 'ready', 'failed') AS status",
+    lines = F.aggregate("records.line_count", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    too_few_lines = F.format_string("Insufficient lines (%d); need at least 3", lines)
+    too_few_records = F.format_string("Could not parse 3 rows with dialect (%s)", "delimiter")
+    has_known_cells = (F.col("metadata_keys") >= MIN_METADATA_KEYS) & (
+        F.col("tabular_hints") >= MIN_TABULAR_HINTS
+    )
+    reason = (
+        F.when(lines < HEADER_RECORD_NO, too_few_lines)
+        .when(F.size("records") < HEADER_RECORD_NO, too_few_records)
+        .when(has_known_cells, "OK (metadata-table layout detected)")
+        .when(~F.col("header_like"), "Third row does not look like a tabular header")
+        .when(F.col("first_metadata_like"), "OK")
+        .when(F.col("second_metadata_like"), "row 1 not metadata-like")
+        .otherwise("row 1 not metadata-like; row 2 not metadata-like")
     )
+    return with_verdict(_with_shape(heads), reason).drop(*SHAPE_COLUMNS)
 
 
-def judge(heads: DataFrame) -> Measured:
-    """``gate_files``, stored for reuse, with the numbers of ``ready`` and ``failed`` files."""
-    return measure(gate_files(heads), **VERDICT_COUNTS)
+def with_verdict(files: DataFrame, reason: Column) -> DataFrame:
+    """Add ``reason``, which a read error overrides, and ``status``: ready if it starts with OK."""
+    status = F.when(F.col("reason").startswith("OK"), READY).otherwise(FAILED)
+    return files.withColumn("reason", F.coalesce("read_error", reason)).withColumn("status", status)
+
+
+def store_verdicts(verdicts: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The verdicts stored for reuse, and the number of files with each status."""
+    counts = {status: F.count_if(F.col("status") == status) for status in (READY, FAILED)}
+    return checkpoint_observing(verdicts, **counts)
 
 
 def gate_deliveries(deliveries: Deliveries, patterns: tuple[str, ...] = CSV_FILES) -> DataFrame:
     """The heads and verdicts of the deliveries whose names fit the ``patterns``."""
-    return judge(read_heads(deliveries.named(patterns)).frame).frame
+    return checkpoint(gate_files(read_heads(deliveries.named(patterns))))
 
 
 def ready_files(verdicts: DataFrame) -> DataFrame:
-    """The files that passed the gate, with ``header``, ``header_record_no`` and ``header_width``."""
-    header_record_no = PREAMBLE_RECORDS + 1
-    return (
-        verdicts.where("status = 'ready'")
-        .selectExpr(
-            "*",
-            f"{record_cells(header_record_no)} AS header",
-            f"{header_record_no} AS header_record_no",
-            "size(header) AS header_width",
-        )
-        .drop("records")
-    )
+    """The files that passed the gate, with their ``header`` and its ``header_record_no``."""
+    header = {"header": record_cells(HEADER_RECORD_NO), "header_record_no": F.lit(HEADER_RECORD_NO)}
+    return verdicts.where(F.col("status") == READY).withColumns(header).drop("records")
+
+
+def failed_files(verdicts: DataFrame) -> DataFrame:
+    """The files that did not pass."""
+    return verdicts.where(F.col("status") == FAILED)
 
 
 def _with_shape(heads: DataFrame) -> DataFrame:
-    wordy = literal(r"[\p{L}_]")
-    numeric = matches("cell", "[0-9.+-]++")
-    return heads.selectExpr(
-        "*",
-        *(
-            f"transform({record_cells(number)}, cell -> {trim('cell')}) AS {name}"
-            for number, name in enumerate(("first_cells", "second_cells", "third_cells"), 1)
-        ),
-        "size(third_cells) AS width",
-        f"{_known_cells('first_cells', METADATA_KEYS)} AS metadata_keys",
-        f"{_known_cells('third_cells', TABULAR_HINTS)} AS tabular_hints",
-        f"""width >= 2 AND NOT {_has_prose("third_cells")}
-            AND size(filter(third_cells, cell -> cell RLIKE {wordy})) >= width DIV 2
-            AND size(filter(third_cells, cell -> {numeric})) * 2 < width AS header_like""",
-        f"{_is_metadata_like('first_cells')} AS first_metadata_like",
-        f"{_is_metadata_like('second_cells')} AS second_metadata_like",
-    )
+    records = ("first_cells", "second_cells", "third_cells")
+    trimmed = {name: F.transform(record_cells(no), trim) for no, name in enumerate(records, 1)}
+    first, second, third = map(F.col, records)
+    shape = {
+        "metadata_keys": _count_known(first, METADATA_KEYS),
+        "tabular_hints": _count_known(third, TABULAR_HINTS),
+        "header_like": _is_header_like(third),
+        "first_metadata_like": _is_metadata_like(first, F.size(third)),
+        "second_metadata_like": _is_metadata_like(second, F.size(third)),
+    }
+    return with_columns_once(heads, **trimmed).withColumns(shape).drop(*records)
+
+
+def _count_known(cells: Column, known: tuple[str, ...]) -> Column:
+    return F.size(F.array_intersect(F.transform(cells, F.lower), F.lit(list(known))))
 
 
-def _known_cells(cells: str, known: tuple[str, ...]) -> str:
-    lowered = f"transform({cells}, cell -> lower(cell))"
-    return f"size(array_intersect({lowered}, array({literals(known)})))"
+def _has_prose(cells: Column) -> Column:
+    return F.exists(cells, lambda cell: F.length(cell) > MAX_NAME_LENGTH)
 
 
-def _has_prose(cells: str) -> str:
-    return f"exists({cells}, cell -> length(cell) > {MAX_NAME_LENGTH})"
+def _is_header_like(cells: Column) -> Column:
+    half = F.size(cells) / 2
+    wordy = F.size(F.filter(cells, lambda cell: cell.rlike(r"[\p{L}_]")))
+    numeric = F.size(F.filter(cells, lambda cell: matches(cell, "[0-9.+-]++")))
+    return (half >= 1) & ~_has_prose(cells) & (wordy >= F.floor(half)) & (numeric < half)
 
 
-def _is_metadata_like(cells: str) -> str:
-    other_width = f"width >= 2 AND abs(size({cells}) - width) >= width DIV 2"
-    return f"(size({cells}) = 1 OR {_has_prose(cells)} OR {other_width})"
+def _is_metadata_like(cells: Column, header_width: Column) -> Column:
+    width = F.size(cells)
+    differs = (header_width >= 2) & (F.abs(width - header_width) >= F.floor(header_width / 2))
+    return (width == 1) | _has_prose(cells) | differs

@@ -3,31 +3,36 @@
 A header is a single record, so windows and lists over one file's columns are as bounded as a row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from chargeloom.functions import headers as names
-from chargeloom.functions.sql import sql
-from chargeloom.operators.heads import PREAMBLE_RECORDS, record_cells
-from chargeloom.operators.repair import repaired_rows, table_records
+from chargeloom.functions.evaluation import with_columns_once
+from chargeloom.operators.heads import HEADER_RECORD_NO, PREAMBLE_RECORDS, record_cells
+from chargeloom.operators.records import align_blocks
+from chargeloom.operators.repair import file_tables
+from chargeloom.scaling.joins import join_unique, spread
 from chargeloom.scaling.numbering import with_previous
 
 
 def locate_headers(heads: DataFrame) -> DataFrame:
     """Decide by their scores whether a file's header is its first or its third record.
 
-    Adds ``first_score``, ``third_score``, ``skip_rows``, ``header_record_no``, ``header_width``
-    and the ``header`` itself, which is null in a file without that record.
+    Adds ``first_score``, ``third_score``, ``skip_rows``, ``header_record_no`` and the ``header``
+    itself, which is null in a file without that record.
     """
-    first, third = record_cells(1), record_cells(PREAMBLE_RECORDS + 1)
-    return heads.selectExpr(
-        "*",
-        f"{names.header_score(first)} AS first_score",
-        f"{names.header_score(third)} AS third_score",
-        f"IF(third_score >= first_score, {PREAMBLE_RECORDS}, 0) AS skip_rows",
-        "skip_rows + 1 AS header_record_no",
-        f"IF(skip_rows = 0, {first}, {third}) AS header",
-        "size(header) AS header_width",
-    ).drop("records")
+    scored = with_columns_once(
+        heads,
+        first_score=names.header_score(record_cells(1)),
+        third_score=names.header_score(record_cells(HEADER_RECORD_NO)),
+    )
+    skip_rows = F.when(F.col("third_score") >= F.col("first_score"), PREAMBLE_RECORDS).otherwise(0)
+    located = {
+        "skip_rows": skip_rows,
+        "header_record_no": skip_rows + 1,
+        "header": F.get("records", skip_rows)["cells"],
+    }
+    return scored.withColumns(located).drop("records")
 
 
 def header_columns(files: DataFrame) -> DataFrame:
@@ -35,31 +40,21 @@ def header_columns(files: DataFrame) -> DataFrame:
 
     The rows are partitioned by file, which all later steps on columns reuse.
     """
-    return sql(
-        """
-        SELECT file_id, place + 1 AS column_no, raw_header
-        FROM (SELECT /*+ REPARTITION(file_id) */ file_id, header FROM {files})
-        LATERAL VIEW posexplode(header) AS place, raw_header
-        """,
-        files=files,
+    return (
+        spread(files.select("file_id", "header"), "file_id")
+        .select("file_id", F.posexplode("header").alias("place", "raw_header"))
+        .selectExpr("file_id", "place + 1 AS column_no", "raw_header")
     )
 
 
 def standardize_names(columns: DataFrame) -> DataFrame:
     """Add each column's ``standard_name``, and ``kept``: false for notes and repeated names."""
-    return sql(
-        f"""
-        SELECT file_id, column_no, raw_header, standard_name,
-               standard_name IS NOT NULL
-               AND row_number() OVER (PARTITION BY file_id, standard_name ORDER BY column_no) = 1
-               AS kept
-        FROM (
-            SELECT *, {names.plain_header("raw_header")} AS plain,
-                   {names.standard_name("plain")} AS standard_name
-            FROM {{columns}}
-        )
-        """,
-        columns=columns,
+    namesakes = Window.partitionBy("file_id", "standard_name").orderBy("column_no")
+    return (
+        columns.withColumn("plain", names.plain_header("raw_header"))
+        .withColumn("standard_name", names.standard_name(F.col("plain")))
+        .withColumn("kept", F.isnotnull("standard_name") & (F.row_number().over(namesakes) == 1))
+        .drop("plain")
     )
 
 
@@ -69,16 +64,15 @@ def map_charge_fields(columns: DataFrame, name: str) -> DataFrame:
     ``group_key`` is a code family's number, a payer-and-plan text, or null. Of the columns that
     feed one field of one group, the first counts.
     """
-    return sql(
-        f"""
-        SELECT file_id, min(column_no) AS column_no, charge_field, group_key
-        FROM (SELECT file_id, column_no, {names.tidy_name(name)} AS tidy FROM {{columns}})
-        LATERAL VIEW inline(array(struct({names.charge_field("tidy")}, {names.group_key("tidy")})))
-            AS charge_field, group_key
-        WHERE charge_field IS NOT NULL
-        GROUP BY file_id, charge_field, group_key
-        """,
-        columns=columns,
+    tidy = columns.withColumn("tidy", names.tidy_name(name))
+    return (
+        with_columns_once(
+            tidy, charge_field=names.charge_field("tidy"), group_key=names.group_key("tidy")
+        )
+        .where("charge_field IS NOT NULL")
+        .groupBy("file_id", "charge_field", "group_key")
+        .agg(F.min("column_no").alias("column_no"))
+        .select("file_id", "column_no", "charge_field", "group_key")
     )
 
 
@@ -92,45 +86,37 @@ def raw_charge_fields(files: DataFrame) -> DataFrame:
     return map_charge_fields(header_columns(files), "raw_header")
 
 
-def standardized_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Each file's repaired rows with only its kept columns, and their standard names as row 0."""
-    records = table_records(lines, _with_kept_columns(files), ["kept_places", "kept_names"])
-    return repaired_rows(records).selectExpr(
-        "file_id",
-        "row_no",
-        "IF(row_no = 0, kept_names, transform(kept_places, place -> cells[place])) AS cells",
-        "repaired",
-    )
+def standardized_tables(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``file_tables`` with only the kept columns, under their standard names."""
+    kept_cells = F.transform("kept_columns", lambda column_no: F.element_at("cells", column_no))
+    blocks = align_blocks(lines, files)
+    return file_tables(blocks, _with_kept_columns(files), F.col("kept_names"), kept_cells)
 
 
 def header_changes(files: DataFrame) -> DataFrame:
     """The standard names that each file gained and lost against the last file of its name."""
     editions = _with_kept_columns(files).select("file_id", "file_name", "landed_at", "kept_names")
-    return (
-        with_previous(editions, ["file_name"], ["landed_at", "file_id"], ["file_id", "kept_names"])
-        .where("previous_file_id IS NOT NULL")
-        .selectExpr(
-            "file_id",
-            "previous_file_id",
-            "file_name",
-            "sort_array(array_except(kept_names, previous_kept_names)) AS added_columns",
-            "sort_array(array_except(previous_kept_names, kept_names)) AS removed_columns",
-            "size(array_intersect(kept_names, previous_kept_names)) AS shared_columns",
-        )
+    successors = with_previous(
+        editions, ["file_name"], ["landed_at", "file_id"], ["file_id", "kept_names"]
+    )
+    new, old = "kept_names", "previous_kept_names"
+    return successors.select(
+        "file_id",
+        "previous_file_id",
+        "file_name",
+        F.sort_array(F.array_except(new, old)).alias("added_columns"),
+        F.sort_array(F.array_except(old, new)).alias("removed_columns"),
+        F.size(F.array_intersect(new, old)).alias("shared_columns"),
     )
 
 
 def _with_kept_columns(files: DataFrame) -> DataFrame:
-    return sql(
-        """
-        SELECT /*+ MERGE(k) */ f.*, kept.place AS kept_places, kept.standard_name AS kept_names
-        FROM {files} AS f JOIN (
-            SELECT file_id, sort_array(
-                collect_list(struct(column_no - 1 AS place, standard_name)) FILTER (WHERE kept)
-            ) AS kept
-            FROM {columns} GROUP BY file_id
-        ) AS k USING (file_id)
-        """,
-        files=files,
-        columns=standardize_names(header_columns(files)),
+    """Add the numbers of the kept columns, ``kept_columns``, and their ``kept_names``."""
+    column = F.when(F.col("kept"), F.struct("column_no", "standard_name"))
+    kept = (
+        standardize_names(header_columns(files))
+        .groupBy("file_id")
+        .agg(F.sort_array(F.collect_list(column)).alias("kept"))
+        .selectExpr("file_id", "kept.column_no AS kept_columns", "kept.standard_name AS kept_names")
     )
+    return join_unique(files, kept, ["file_id"], "left")

@@ -1,86 +1,64 @@
 """The first records of every file, from which all per-file decisions are made."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chargeloom.functions import delimited
-from chargeloom.functions.sql import sql
-from chargeloom.operators.formats import FORMAT_COLUMNS, detect_formats
+from chargeloom.operators.formats import read_openings
 from chargeloom.operators.records import parse_records
-from chargeloom.scaling.checkpoints import Measured, measure
-from chargeloom.scaling.joins import join_lookup
+from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing, measure
+from chargeloom.scaling.joins import join_lookup, join_unique
 from chargeloom.sources.deliveries import Deliveries
 
 # A usual file has a record of metadata keys and one of their values before its header.
 PREAMBLE_RECORDS = 2
+HEADER_RECORD_NO = PREAMBLE_RECORDS + 1
 
 
-def read_heads(deliveries: Deliveries, count: int = PREAMBLE_RECORDS + 1) -> Measured:
+def read_heads(deliveries: Deliveries, count: int = HEADER_RECORD_NO) -> DataFrame:
     """The files with their format and ``records``: up to ``count`` of (line_count, cells).
 
-    The records come from each file's opening lines, so the rest of its text is never shuffled.
-    A file whose opening holds too few records, for blank lines or long quoted cells, is parsed
-    in full instead.
+    The records come from each file's opening lines. A file whose opening holds too few, for blank
+    lines or long quoted cells, is parsed in full instead. The result is stored for reuse.
     """
-    found = f"""concat(
-        {delimited.closed_records("opening", "delimiter")},
-        filter(
-            array(IF(has_more, '', {delimited.open_record("opening", "delimiter")})),
-            tail -> tail != '' AND NOT {delimited.is_blank_record("tail", "delimiter")}
-        )
-    )"""
-    heads = measure(
-        sql(
-            f"""
-            SELECT * EXCEPT (opening, has_more, agreeing_lines, usual_count),
-                   transform(slice({found}, 1, {count}), record -> named_struct(
-                       'line_count', {delimited.line_count("record")},
-                       'cells', {delimited.split_cells("record", "delimiter")}
-                   )) AS records,
-                   has_more AND size(records) < {count} AS cut_short
-            FROM {{formats}}
-            """,
-            formats=detect_formats(deliveries),
-        ),
-        cut_short="count_if(cut_short)",
+    heads, counted = checkpoint_observing(
+        read_openings(deliveries, count).drop("agreeing_lines", "usual_count"),
+        cut_short=F.count_if("cut_short"),
     )
-    if heads.metrics["cut_short"]:
-        return measure(_complete_heads(heads, deliveries.lines, count))
-    return heads.narrowed(heads.frame.drop("cut_short"))
+    if counted["cut_short"]:
+        completed = _parse_heads(heads.where("cut_short").drop("records"), deliveries.lines, count)
+        heads = heads.where("NOT cut_short").unionByName(checkpoint(completed))
+    return heads.drop("cut_short")
 
 
-def record_cells(record_no: int) -> str:
+def record_cells(record_no: int) -> Column:
     """The cells of a head's record, counted from 1; null if the file has no such record."""
-    return f"get(records, {record_no - 1}).cells"
+    return F.get("records", record_no - 1)["cells"]
 
 
 def preview_cells(heads: DataFrame) -> DataFrame:
     """One row per cell of the heads, with its place and the width of its record."""
-    return sql(
-        """
-        SELECT file_id, record_index + 1L AS record_no, column_index + 1 AS column_no, width, cell
-        FROM (
-            SELECT file_id, record_index, size(record.cells) AS width, record.cells
-            FROM {heads} LATERAL VIEW posexplode(records) AS record_index, record
+    return (
+        heads.select("file_id", F.posexplode("records.cells").alias("record_index", "cells"))
+        .withColumn("width", F.size("cells"))
+        .select("*", F.posexplode("cells").alias("column_index", "cell"))
+        .selectExpr(
+            "file_id",
+            "record_index + 1L AS record_no",
+            "column_index + 1 AS column_no",
+            "width",
+            "cell",
         )
-        LATERAL VIEW posexplode(cells) AS column_index, cell
-        """,
-        heads=heads,
     )
 
 
-def _complete_heads(heads: Measured, lines: DataFrame, count: int) -> DataFrame:
-    unfinished = measure(heads.frame.where("cut_short").select(*FORMAT_COLUMNS))
-    records = parse_records(join_lookup(lines, unfinished, ["file_id"], "left_semi"), unfinished)
-    return sql(
-        f"""
-        SELECT * EXCEPT (records, cut_short, parsed), coalesce(parsed, records) AS records
-        FROM {{heads}} LEFT JOIN (
-            SELECT file_id, sort_array(
-                collect_list(struct(record_no, struct(line_count, cells) AS record))
-            ).record AS parsed
-            FROM {{records}} WHERE record_no <= {count} GROUP BY file_id
-        ) USING (file_id)
-        """,
-        heads=heads.frame,
-        records=records,
+def _parse_heads(files: DataFrame, lines: DataFrame, count: int) -> DataFrame:
+    their_lines = join_lookup(lines, measure(files.select("file_id")), ["file_id"], "left_semi")
+    numbered = F.struct("record_no", F.struct("line_count", "cells").alias("record"))
+    first_records = (
+        parse_records(their_lines, files)
+        .where(F.col("record_no") <= count)
+        .groupBy("file_id")
+        .agg(F.sort_array(F.collect_list(numbered))["record"].alias("records"))
     )
+    with_records = join_unique(files, first_records, ["file_id"], "left")
+    return with_records.withColumn("records", F.coalesce("records", F.array()))

@@ -1,14 +1,18 @@
 """The sizes of delivered files, and which of them are byte copies of one another."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargeloom.functions.sql import listed, sql
-from chargeloom.scaling.checkpoints import checkpoint, measure
-from chargeloom.scaling.joins import join_lookup
+from chargeloom.scaling.checkpoints import Measured, checkpoint, measure
+from chargeloom.scaling.joins import join_lookup, join_unique
 from chargeloom.scaling.numbering import number_rows
 from chargeloom.sources.deliveries import Deliveries
 
 _LINE_TOTALS = ["line_count", "size_bytes", "line_hash"]
+_CONTENT = [*_LINE_TOTALS, "fingerprint"]
+
+_DIGEST_DIGITS = 64
+_DIGITS_PER_LONG = 16
 
 
 def inventory(deliveries: Deliveries) -> DataFrame:
@@ -17,65 +21,47 @@ def inventory(deliveries: Deliveries) -> DataFrame:
     One aggregate that ignores line order rules out nearly all files. Only those that still have a
     twin get their lines numbered, for a 256-bit fingerprint that depends on the order.
     """
-    sized = checkpoint(
-        sql(
-            """
-            SELECT file_id, concat(folder, '/', file_name) AS file_path,
-                   lower(substring_index(file_name, '.', -1)) AS extension,
-                   coalesce(line_count, 0) AS line_count, coalesce(size_bytes, 0) AS size_bytes,
-                   coalesce(line_hash, 0) AS line_hash
-            FROM {files} LEFT JOIN (
-                SELECT file_id, count(*) AS line_count, sum(length(line_bytes) + 1) AS size_bytes,
-                       bit_xor(xxhash64(line_bytes)) AS line_hash
-                FROM {lines} GROUP BY file_id
-            ) USING (file_id)
-            """,
-            files=deliveries.files,
-            lines=deliveries.lines,
-        )
+    files = deliveries.files.select(
+        "file_id",
+        F.concat_ws("/", "folder", "file_name").alias("file_path"),
+        F.lower(F.substring_index("file_name", ".", -1)).alias("extension"),
     )
-    twins = join_lookup(sized, measure(_repeated(sized, _LINE_TOTALS)), _LINE_TOTALS, "left_semi")
+    totals = deliveries.lines.groupBy("file_id").agg(
+        F.count("*").alias("line_count"),
+        F.sum(F.length("line_bytes") + 1).alias("size_bytes"),
+        F.bit_xor(F.xxhash64("line_bytes")).alias("line_hash"),
+    )
+    sized = checkpoint(join_unique(files, totals, ["file_id"], "left").fillna(0))
+
+    twins = join_lookup(sized, _repeated(sized, _LINE_TOTALS), _LINE_TOTALS, "left_semi")
     twin_lines = join_lookup(deliveries.lines, measure(twins.select("file_id")), ["file_id"])
     printed = checkpoint(
-        sql(
-            """
-            SELECT s.*, coalesce(fingerprint, '') AS fingerprint
-            FROM {sized} AS s LEFT JOIN {fingerprints} USING (file_id)
-            """,
-            sized=sized,
-            fingerprints=_fingerprints(twin_lines),
-        )
+        join_unique(sized, _fingerprints(twin_lines), ["file_id"], "left").fillna("")
     )
-    content = [*_LINE_TOTALS, "fingerprint"]
-    return join_lookup(printed, measure(_repeated(printed, content)), content, "left").selectExpr(
-        "file_id",
-        "file_path",
-        "extension",
+    return join_lookup(printed, _repeated(printed, _CONTENT), _CONTENT, "left").select(
+        *files.columns,
         "line_count",
         "size_bytes",
-        "coalesce(first_id, file_id) AS same_as",
+        F.coalesce("first_id", "file_id").alias("same_as"),
     )
 
 
-def _repeated(files: DataFrame, keys: list[str]) -> DataFrame:
-    return sql(
-        f"""
-        SELECT {listed(keys)}, min(file_id) AS first_id
-        FROM {{files}} GROUP BY ALL HAVING count(*) > 1
-        """,
-        files=files,
-    )
+def _repeated(files: DataFrame, keys: list[str]) -> Measured:
+    """The values of ``keys`` that several files share, with the ``first_id`` of those."""
+    groups = files.groupBy(*keys).agg(F.min("file_id").alias("first_id"), F.count("*").alias("files"))
+    return measure(groups.where("files > 1"))
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
     """Per file, the exclusive or of the SHA-256 digests of each line together with its place."""
-    digests = lines.selectExpr("file_id", "line_no", "sha2(line_bytes, 256) AS digest")
-    quarters = (f"hex(bit_xor(xxhash64(substr(placed, {at}, 16))))" for at in range(1, 64, 16))
-    return sql(
-        f"""
-        SELECT file_id, concat_ws('-', {listed(quarters)}) AS fingerprint
-        FROM (SELECT file_id, sha2(concat(digest, place), 256) AS placed FROM {{numbered}})
-        GROUP BY file_id
-        """,
-        numbered=number_rows(digests, ["file_id"], ["line_no"], "place"),
+    digests = lines.select("file_id", "line_no", F.sha2("line_bytes", 256).alias("digest"))
+    parts = (
+        F.hex(F.bit_xor(F.xxhash64(F.substring("placed", start, _DIGITS_PER_LONG))))
+        for start in range(1, _DIGEST_DIGITS, _DIGITS_PER_LONG)
+    )
+    return (
+        number_rows(digests, ["file_id"], ["line_no"], "place")
+        .withColumn("placed", F.sha2(F.concat("digest", "place"), 256))
+        .groupBy("file_id")
+        .agg(F.concat_ws("-", *parts).alias("fingerprint"))
     )

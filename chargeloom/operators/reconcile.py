@@ -1,9 +1,13 @@
 """Comparing the files that were archived, delivered, logged and loaded."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chargeloom.functions.evaluation import ColumnOrName
 from chargeloom.functions.file_names import CSV_FILES, base_name, name_matches
-from chargeloom.functions.sql import sql
 from chargeloom.functions.text import trim
 from chargeloom.operators.destinations import assign_free_names
 from chargeloom.scaling.checkpoints import Measured, checkpoint, measure
@@ -14,20 +18,21 @@ from chargeloom.scaling.numbering import number_rows, running_total
 def logged_without_charges(metadata: DataFrame, charges: DataFrame) -> DataFrame:
     """The trimmed ``source_file`` of every metadata row whose exact name has no charges."""
     loaded = measure(charges.select("source_file").distinct())
-    logged = metadata.select("source_file").where("source_file IS NOT NULL")
+    logged = metadata.select("source_file").dropna()
     missing = join_lookup(logged, loaded, ["source_file"], "left_anti")
-    return missing.selectExpr(f"{trim('source_file')} AS source_file")
+    return missing.select(trim("source_file").alias("source_file"))
 
 
 def index_archive(archive: DataFrame, patterns: tuple[str, ...] = CSV_FILES) -> DataFrame:
     """One path per lower-cased file name, the least one, with the number of ``skipped_paths``."""
-    return sql(
-        """
-        SELECT name_key, min(file_path) AS file_path, min_by(size_bytes, file_path) AS size_bytes,
-               count(*) - 1 AS skipped_paths
-        FROM {keyed} GROUP BY name_key
-        """,
-        keyed=_keyed_paths(archive, patterns),
+    return (
+        _keyed_paths(archive, patterns)
+        .groupBy("name_key")
+        .agg(
+            F.min("file_path").alias("file_path"),
+            F.min_by("size_bytes", "file_path").alias("size_bytes"),
+            (F.count("*") - 1).alias("skipped_paths"),
+        )
     )
 
 
@@ -35,13 +40,9 @@ def duplicate_paths(
     archive: DataFrame, index: Measured, patterns: tuple[str, ...] = CSV_FILES
 ) -> DataFrame:
     """The paths that the archive's ``index`` skips, each with the ``kept_path`` of its name."""
-    kept = index.frame.where("skipped_paths > 0")
-    winners = index.narrowed(kept.selectExpr("name_key", "file_path AS kept_path"))
-    return (
-        join_lookup(_keyed_paths(archive, patterns), winners, ["name_key"])
-        .where("file_path != kept_path")
-        .select("name_key", "file_path", "size_bytes", "kept_path")
-    )
+    kept = index.frame.where("skipped_paths > 0").selectExpr("name_key", "file_path AS kept_path")
+    namesakes = join_lookup(_keyed_paths(archive, patterns), index.narrowed(kept), ["name_key"])
+    return namesakes.where("file_path != kept_path")
 
 
 def plan_recovery(missing: DataFrame, index: DataFrame, landed: DataFrame) -> DataFrame:
@@ -50,28 +51,26 @@ def plan_recovery(missing: DataFrame, index: DataFrame, landed: DataFrame) -> Da
     ``request_no`` numbers the repeats of a name. ``status`` is 'copied' where the archive has the
     file, and 'missing' where it does not; ``path`` is then just the name asked for.
     """
-    requests = number_rows(
-        missing.selectExpr("source_file", "monotonically_increasing_id() AS arrival"),
-        ["source_file"],
-        ["arrival"],
-        "request_no",
-    ).selectExpr("source_file", "request_no", "lower(source_file) AS name_key")
+    # Repeats are identical rows, so any order serves; it only has to tell them apart.
+    arrivals = missing.select("source_file", F.monotonically_increasing_id().alias("arrival"))
+    requests = number_rows(arrivals, ["source_file"], ["arrival"], "request_no").select(
+        "source_file", "request_no", F.lower("source_file").alias("name_key")
+    )
     paths = measure(index.selectExpr("name_key", "file_path AS source_path"))
     located = checkpoint(join_lookup(requests, paths, ["name_key"], "left"))
-    found = located.where("source_path IS NOT NULL").selectExpr(
-        "*", "'' AS target_folder", f"{base_name('source_path')} AS wanted_name"
+
+    one_folder = F.lit("").alias("target_folder")
+    found = located.dropna(subset="source_path").select(
+        "*", one_folder, base_name("source_path").alias("wanted_name")
     )
-    existing = landed.selectExpr("'' AS target_folder", "file_name")
-    return sql(
-        """
-        SELECT source_file, request_no, 'copied' AS status, source_path, free_name AS path
-        FROM {named}
-        UNION ALL
-        SELECT source_file, request_no, 'missing', source_path, source_file
-        FROM {located} WHERE source_path IS NULL
-        """,
-        named=assign_free_names(found, ["source_file", "request_no"], existing),
-        located=located,
+    existing = landed.select(one_folder, "file_name")
+    named = assign_free_names(found, ["source_file", "request_no"], existing)
+    return named.unionByName(located.where("source_path IS NULL"), allowMissingColumns=True).select(
+        "source_file",
+        "request_no",
+        F.when(F.isnull("source_path"), "missing").otherwise("copied").alias("status"),
+        "source_path",
+        F.coalesce("free_name", "source_file").alias("path"),
     )
 
 
@@ -79,59 +78,63 @@ def file_states(
     archive: DataFrame, landed: DataFrame, metadata: DataFrame, charges: DataFrame
 ) -> DataFrame:
     """Per file name, in any case, its rows in each of the four tables and how far it has come."""
-    return sql(
-        f"""
-        SELECT lower({trim("name")}) AS name_key,
-               sum(IF(origin = 'archive', found, 0)) AS archive_paths,
-               sum(IF(origin = 'landed', found, 0)) AS deliveries,
-               sum(IF(origin = 'metadata', found, 0)) AS metadata_rows,
-               sum(IF(origin = 'charges', found, 0)) AS charge_rows,
-               CASE WHEN charge_rows > 0 AND metadata_rows > 0 THEN 'loaded'
-                    WHEN charge_rows > 0 THEN 'loaded_unlogged'
-                    WHEN metadata_rows > 0 THEN 'logged_only'
-                    WHEN deliveries > 0 THEN 'waiting'
-                    ELSE 'archive_only'
-               END AS state
-        FROM (
-            SELECT {base_name("file_path")} AS name, 'archive' AS origin, 1L AS found FROM {{archive}}
-            UNION ALL SELECT file_name, 'landed', 1 FROM {{landed}}
-            UNION ALL SELECT source_file, 'metadata', 1 FROM {{metadata}}
-            UNION ALL SELECT source_file, 'charges', count(*) FROM {{charges}} GROUP BY source_file
-        )
-        WHERE name IS NOT NULL
-        GROUP BY 1
-        """,
-        archive=archive,
-        landed=landed,
-        metadata=metadata,
-        charges=charges,
+    sources = {
+        "archive_paths": _count_names(archive, base_name("file_path")),
+        "deliveries": _count_names(landed, "file_name"),
+        "metadata_rows": _count_names(metadata, "source_file"),
+        "charge_rows": _count_names(charges, "source_file"),
+    }
+    counts = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        (names.toDF("name", counted) for counted, names in sources.items()),
+    )
+    return (
+        counts.dropna(subset="name")
+        .groupBy(F.lower(trim("name")).alias("name_key"))
+        .agg(*(F.sum(F.zeroifnull(counted)).alias(counted) for counted in sources))
+        .withColumn("state", _file_state())
     )
 
 
-def overdue_files(events: DataFrame, hours: int = 24) -> DataFrame:
-    """The times at which a file was logged and no load followed within ``hours``.
+def overdue_files(events: DataFrame, allowed: timedelta = timedelta(hours=24)) -> DataFrame:
+    """The times at which a file was logged and no load followed within the ``allowed`` time.
 
     ``events`` are distinct rows of ``source_file``, ``happened_at`` and ``is_load``. Counting the
     loads before each event turns "the next load" into an equality join.
     """
-    order = ["happened_at", "is_load"]
-    counted = running_total(events, ["source_file"], order, "int(is_load)", "loads")
+    is_load = F.col("is_load").cast("int")
+    counted = running_total(events, ["source_file"], ["happened_at", "is_load"], is_load, "loads")
     logs = counted.where("NOT is_load").selectExpr(
         "source_file", "loads + 1 AS load_no", "happened_at AS logged_at"
     )
     loads = counted.where("is_load").selectExpr(
         "source_file", "loads AS load_no", "happened_at AS next_loaded_at"
     )
-    waited = "unix_micros(next_loaded_at) - unix_micros(logged_at)"
+    waited = F.unix_micros("next_loaded_at") - F.unix_micros("logged_at")
     return (
         join_lookup(logs, measure(loads), ["source_file", "load_no"], "left")
-        .where(f"next_loaded_at IS NULL OR {waited} > {hours * 3600 * 10**6}")
+        .where(F.isnull(waited) | (waited > allowed // timedelta(microseconds=1)))
         .drop("load_no")
     )
 
 
 def _keyed_paths(archive: DataFrame, patterns: tuple[str, ...]) -> DataFrame:
     name = base_name("file_path")
-    return archive.where(name_matches(name, patterns)).selectExpr(
-        f"lower({name}) AS name_key", "file_path", "size_bytes"
+    return archive.where(name_matches(name, patterns)).select(
+        F.lower(name).alias("name_key"), "file_path", "size_bytes"
+    )
+
+
+def _count_names(rows: DataFrame, name: ColumnOrName) -> DataFrame:
+    return rows.groupBy(name).count()
+
+
+def _file_state() -> Column:
+    is_loaded, is_logged = F.col("charge_rows") > 0, F.col("metadata_rows") > 0
+    return (
+        F.when(is_loaded & is_logged, "loaded")
+        .when(is_loaded, "loaded_unlogged")
+        .when(is_logged, "logged_only")
+        .when(F.col("deliveries") > 0, "waiting")
+        .otherwise("archive_only")
     )

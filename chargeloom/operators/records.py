@@ -1,204 +1,184 @@
 """Numbered records from the physical lines of many files, however long any one of them is.
 
-Whether a line feed ends a record depends on every quote before it, which seems to force one task
-to read a whole file. Instead:
+Lines are packed into blocks of bounded size, and each block is split into records on its own.
+Whether a line feed ends a record depends on every quote before it, so a file of several blocks
+takes a pass beforehand:
 
-1. Lines are packed into blocks of bounded size. This is the only shuffle of the text.
-2. Each block is summarized twice, as if it began outside quotes and as if it began inside.
-3. A window over these few numbers per block tells how each block really begins, and how many
+1. Each block is outlined twice, as if it began outside quotes and as if it began inside.
+2. A window over these few numbers per block tells how each block really begins, and how many
    records precede it.
-4. Each block is cut into records on its own. The few records that cross a block boundary are put
-   together from their pieces.
+3. The lines that finish a record from an earlier block are handed to that block.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
 
-from chargeloom.functions import delimited, encoding
-from chargeloom.functions.sql import listed, sql
-from chargeloom.scaling.checkpoints import Measured
-from chargeloom.scaling.joins import join_lookup
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from chargeloom.functions.block_readers import outline_block, split_records
+from chargeloom.functions.evaluation import with_fields_once
+from chargeloom.scaling.checkpoints import Measured, checkpoint_observing, measure
+from chargeloom.scaling.joins import join_lookup, spread
 
 BLOCK_LINES_SETTING = "spark.chargeloom.linesPerBlock"
+DEFAULT_BLOCK_LINES = 2048
 
 _BLOCK_KEY = ["file_id", "block_no"]
+_FORMAT = ["encoding", "has_bom", "delimiter", "first_line_no"]
 
 
-def parse_records(lines: DataFrame, files: Measured) -> DataFrame:
-    """One row per non-blank record of ``files``: ``record_no``, ``line_count`` and ``cells``.
+@dataclass(frozen=True)
+class Blocks:
+    """Lines in blocks that hold whole records.
 
-    ``files`` needs the ``FORMAT_COLUMNS`` of ``detect_formats``. All of its columns are repeated on
-    each record, which saves later steps a join.
+    Attributes:
+        lines: The lines, each with its ``block_no``.
+        starts: Per ``file_id`` and ``block_no``, the ``records_before`` that block.
     """
-    file_columns = listed(files.frame.columns)
-    blocks = _decoded_blocks(lines, files)
-    placed = blocks.join(_place_blocks(blocks).hint("shuffle_hash"), _BLOCK_KEY)
-    return sql(
-        f"""
-        SELECT {file_columns}, record_no,
-               {delimited.line_count("record")} AS line_count,
-               {delimited.split_cells("record", "delimiter")} AS cells
-        FROM (
-            SELECT {file_columns}, records_before + int(ends_record) + place + 1 AS record_no, record
-            FROM {{cut}}
-            LATERAL VIEW posexplode({delimited.closed_records("body", "delimiter")}) AS place, record
-            UNION ALL
-            SELECT * FROM {{crossing}}
-        )
-        """,
-        cut=_cut(placed),
-        crossing=_crossing_records(_cut(placed.where("starts_inside OR ends_inside")), files),
-    )
 
+    lines: DataFrame
+    starts: DataFrame
 
-def pack_blocks(lines: DataFrame) -> DataFrame:
-    """Consecutive lines as one row: ``file_id``, ``block_no``, ``from_line_no``, ``raw_lines``."""
-    return sql(
-        f"""
-        SELECT file_id, {_block_no(lines)} AS block_no, min(line_no) AS from_line_no,
-               sort_array(collect_list(struct(line_no, string(line_bytes) AS raw))).raw AS raw_lines
-        FROM {{lines}} GROUP BY 1, 2
-        """,
-        lines=lines,
-    )
+
+def parse_records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``file_id``, ``record_no``, ``line_count`` and ``cells`` of each non-blank record."""
+    records = number_records(align_blocks(lines, files), files, split_records("block"))
+    return records.select("file_id", "record_no", "record.*")
 
 
-def _block_no(lines: DataFrame) -> str:
-    return f"line_no DIV {int(lines.sparkSession.conf.get(BLOCK_LINES_SETTING, '2048'))}"
-
-
-def _decoded_blocks(lines: DataFrame, files: Measured) -> DataFrame:
-    blocks = pack_blocks(lines)
-    if files.fits_broadcast:
-        described = join_lookup(blocks, files, ["file_id"])
-    else:
-        # The file's row travels to each of its blocks, so that the text stays where it is.
-        block_keys = lines.selectExpr("file_id", f"{_block_no(lines)} AS block_no").distinct()
-        per_block = join_lookup(block_keys, files, ["file_id"])
-        described = blocks.join(per_block.hint("merge"), _BLOCK_KEY)
-    return described.selectExpr(
-        *files.frame.columns,
-        "block_no",
-        "from_line_no = first_line_no AS starts_file",
-        f"binary({delimited.join_lines('raw_lines')}) AS data",
-        f"{encoding.decode('data', 'encoding', 'starts_file AND has_bom')} AS text",
+def align_blocks(lines: DataFrame, files: DataFrame) -> Blocks:
+    """Deal the lines of ``files``, which are rows of ``read_heads``, into ``Blocks``."""
+    in_blocks = with_block_no(lines)
+    first_block = _block_of("first_line_no", files)
+    is_long = first_block != _block_of("last_line_no", files)
+    starts = files.where(~is_long).select(
+        "file_id", first_block.alias("block_no"), F.lit(0).cast("bigint").alias("records_before")
     )
+    long_files = measure(files.where(is_long).select("file_id", *_FORMAT))
+    if not long_files.rows:
+        return Blocks(in_blocks, starts)
 
+    placed, counted = checkpoint_observing(
+        _count_records(_resolve_quotes(_outline_blocks(in_blocks, long_files))),
+        leads=F.count("lead_end"),
+    )
+    if counted["leads"]:
+        leads = measure(placed.where("lead_end IS NOT NULL").drop("records_before"))
+        in_blocks = join_lookup(in_blocks, leads, _BLOCK_KEY, "left").withColumn(
+            "block_no", F.expr("IF(line_no <= lead_end, opened_in, block_no)")
+        )
+    return Blocks(in_blocks, starts.unionByName(placed.select(*starts.columns)))
 
-def _cut(blocks: DataFrame) -> DataFrame:
-    """Split each block's text into ``lead``, which continues an earlier record, and ``body``.
 
-    ``runs_through`` says that the earlier record does not end in this block either.
+def number_records(blocks: Blocks, files: DataFrame, block_records: Column) -> DataFrame:
+    """One row per ``record`` that ``block_records`` reads from the column ``block``.
+
+    The columns of ``files`` are repeated beside each ``record_no``, which saves later steps a join.
     """
-    rest = delimited.rest_of_record("text", "delimiter")
-    return blocks.selectExpr(
-        "*",
-        f"IF(starts_inside, {rest}, '') AS ending",
-        "starts_inside AND ending = '' AS runs_through",
-        "IF(runs_through, text, ending) AS lead",
-        "string(substr(binary(text), octet_length(lead) + 1)) AS body",
+    # A file's row travels to each of its blocks, so that the text is shuffled only once.
+    described = blocks.starts.join(files.hint("merge"), "file_id")
+    return (
+        pack_blocks(blocks.lines)
+        .join(described.hint("shuffle_hash"), _BLOCK_KEY)
+        .withColumn("block", _readable_block())
+        .select("*", F.posexplode(block_records).alias("place", "record"))
+        .selectExpr("*", "records_before + place + 1 AS record_no")
+        .drop("block_no", "lines", "block", "records_before", "place")
     )
 
 
-def _summarize_blocks(blocks: DataFrame) -> DataFrame:
-    """Per block, what it holds if it begins ``outside`` quotes and if it begins ``inside``."""
-    guesses = blocks.selectExpr(
-        "*", "explode(IF(starts_file, array(false), array(false, true))) AS starts_inside"
+def with_block_no(lines: DataFrame) -> DataFrame:
+    """Add ``block_no``, which a bounded number of consecutive lines share."""
+    return lines.withColumn("block_no", _block_of("line_no", lines))
+
+
+def pack_blocks(lines: DataFrame, *carried: str) -> DataFrame:
+    """One row per ``file_id`` and ``block_no``, with its ``ordered_lines`` as ``lines``."""
+    blocks = spread(lines, *_BLOCK_KEY).groupBy(*_BLOCK_KEY, *carried)
+    return blocks.agg(ordered_lines().alias("lines"))
+
+
+def ordered_lines() -> Column:
+    """An aggregate of a bounded group of lines: their ``line_no`` and ``raw`` bytes, in order."""
+    line = F.struct("line_no", F.col("line_bytes").cast("string").alias("raw"))
+    return F.sort_array(F.collect_list(line))
+
+
+def joined_lines(lines: str) -> Column:
+    """The bytes of ``ordered_lines``, joined by line feeds."""
+    return F.concat_ws("\n", f"{lines}.raw").cast("binary")
+
+
+def _block_of(line_no: str, rows: DataFrame) -> Column:
+    block_lines = int(rows.sparkSession.conf.get(BLOCK_LINES_SETTING, str(DEFAULT_BLOCK_LINES)))
+    return F.call_function("div", F.col(line_no), F.lit(block_lines))
+
+
+def _readable_block() -> Column:
+    starts_file = F.col("lines")[0]["line_no"] == F.col("first_line_no")
+    has_bom = F.col("has_bom") & starts_file
+    return F.struct(
+        joined_lines("lines").alias("data"), "encoding", has_bom.alias("has_bom"), "delimiter"
     )
-    reopened_lead = """concat('"', lead)"""
-    return sql(
-        f"""
-        SELECT file_id, block_no,
-               first(summary) FILTER (WHERE NOT starts_inside) AS outside,
-               first(summary) FILTER (WHERE starts_inside) AS inside
-        FROM (
-            SELECT file_id, block_no, starts_inside,
-                   {delimited.open_record("body", "delimiter")} AS tail,
-                   named_struct(
-                       'records', size({delimited.closed_records("body", "delimiter")}),
-                       'runs_through', runs_through,
-                       'opens_record', tail != '',
-                       'ends_inside', runs_through OR tail != '',
-                       'lead_has_text', NOT {delimited.is_blank_record(reopened_lead, "delimiter")},
-                       'tail_has_text',
-                       tail != '' AND NOT {delimited.is_blank_record("tail", "delimiter")}
-                   ) AS summary
-            FROM {{guesses}}
-        )
-        GROUP BY file_id, block_no
-        """,
-        guesses=_cut(guesses),
+
+
+def _outline_blocks(lines: DataFrame, files: Measured) -> DataFrame:
+    """Per block, the fields of ``outline_block``, and ``lead_end``: its lead's last line."""
+    line = F.col("line_bytes")
+    # Without quotes, and with text at its start, a line has the same outline as a single letter.
+    starts_with_text = line.between(b"A", b"z") | line.between(b"0", b":")
+    is_plain = starts_with_text & ~F.contains(line, F.lit(b'"'))
+    abridged = lines.withColumn("line_bytes", F.when(is_plain, F.lit(b"x")).otherwise(line))
+    blocks = pack_blocks(join_lookup(abridged, files, ["file_id"]), *_FORMAT)
+    lead_end = F.element_at("lines", F.col("inside.lead_lines"))["line_no"]
+    return with_fields_once(blocks, outline_block(_readable_block())).select(
+        *_BLOCK_KEY, "outside", "inside", lead_end.alias("lead_end")
     )
 
 
-def _place_blocks(blocks: DataFrame) -> DataFrame:
-    """Per block: ``starts_inside``, ``ends_inside``, ``records_before``, and for a record that
-    comes in from earlier blocks, where it was ``opened_in`` and whether it ``ends_record`` here
-    as a non-blank one.
+def _resolve_quotes(outlines: DataFrame) -> DataFrame:
+    """Per block, whether it ``starts_inside`` quotes, and the fields of the outline that applies.
 
-    A block either fixes the quote state, keeps it or flips it. The state after a block is thus
+    A block either fixes the quote state, keeps it or flips it. The state before a block is thus
     that of the last block that fixed it, flipped once for each flipping block since.
     """
-    in_order = "PARTITION BY file_id ORDER BY block_no"
-    so_far = f"({in_order} ROWS UNBOUNDED PRECEDING)"
-    earlier = f"({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = _blocks_up_to(-1)
+    from_outside, from_inside = F.col("outside.ends_inside"), F.col("inside.ends_inside")
+    flipped = F.col("flipped")
+    fixed = F.last(F.when(from_outside == from_inside, from_outside != flipped), ignorenulls=True)
+    flips = F.count_if(from_outside > from_inside).over(earlier)
     return (
-        _summarize_blocks(blocks)
-        .selectExpr(
-            "*",
-            "inside IS NULL OR outside.ends_inside = inside.ends_inside AS fixes",
-            f"count_if(outside.ends_inside > inside.ends_inside) OVER {so_far} & 1 = 1 AS flipped",
-        )
-        .selectExpr(
-            "*",
-            f"""flipped != last(IF(fixes, outside.ends_inside != flipped, NULL), true) OVER {so_far}
-                AS ends_inside""",
-        )
-        .selectExpr("*", f"lag(ends_inside, 1, false) OVER ({in_order}) AS starts_inside")
-        .selectExpr("*", "IF(starts_inside, inside, outside) AS actual")
-        .selectExpr(
-            "*",
-            f"max(IF(actual.opens_record, block_no, NULL)) OVER {earlier} AS opened_in",
-            f"max(IF(actual.tail_has_text, block_no, NULL)) OVER {earlier} AS last_tail_text",
-            f"max(IF(actual.lead_has_text, block_no, NULL)) OVER {so_far} AS last_lead_text",
-        )
-        .selectExpr(
-            "*",
-            """starts_inside AND NOT actual.runs_through
-               AND coalesce(last_tail_text = opened_in OR last_lead_text > opened_in, false)
-               AS ends_record""",
-        )
-        .selectExpr(
-            *_BLOCK_KEY,
-            "starts_inside",
-            "ends_inside",
-            "opened_in",
-            "ends_record",
-            f"coalesce(sum(actual.records + int(ends_record)) OVER {earlier}, 0) AS records_before",
-        )
+        outlines.withColumn("flipped", flips % 2 == 1)
+        .withColumn("starts_inside", F.coalesce(fixed.over(earlier), F.lit(False)) != flipped)
+        .withColumn("outline", F.expr("IF(starts_inside, inside, outside)"))
+        .select(*_BLOCK_KEY, "starts_inside", "lead_end", "outline.*")
     )
 
 
-def _crossing_records(cut: DataFrame, files: Measured) -> DataFrame:
-    """The records that are still open at the end of a block, put together from their pieces."""
-    carried = listed(
-        name if name == "file_id" else f"first({name}) AS {name}" for name in files.frame.columns
+def _count_records(blocks: DataFrame) -> DataFrame:
+    """Per block: ``records_before``, and any lead's ``lead_end`` and where it was ``opened_in``.
+
+    A record that crosses blocks is counted where it ends, if any of its pieces has text.
+    """
+    earlier, so_far = _blocks_up_to(-1), _blocks_up_to(Window.currentRow)
+
+    def last_block_where(condition: str) -> Column:
+        return F.max(F.when(F.col(condition), F.col("block_no")))
+
+    opened_in = last_block_where("opens_record").over(earlier)
+    has_text = (last_block_where("tail_has_text").over(earlier) == opened_in) | (
+        last_block_where("lead_has_text").over(so_far) > opened_in
+    )
+    ends_here = F.col("starts_inside") & (F.col("opens_record") | ~F.col("ends_inside"))
+    whole_records = F.coalesce(F.sum("whole_records").over(earlier), F.lit(0))
+    return blocks.withColumns({"opened_in": opened_in, "ends_record": ends_here & has_text}).select(
+        *_BLOCK_KEY,
+        (whole_records + F.count_if("ends_record").over(so_far)).alias("records_before"),
+        "opened_in",
+        F.when(F.col("starts_inside"), F.col("lead_end")).alias("lead_end"),
     )
-    closed = f"size({delimited.closed_records('body', 'delimiter')})"
-    return sql(
-        f"""
-        SELECT {carried}, first(piece.record_no) AS record_no,
-               concat_ws('', sort_array(collect_list(struct(block_no, piece.text))).text) AS record
-        FROM {{cut}}
-        LATERAL VIEW explode(array(
-            named_struct('opened_in', opened_in, 'record_no', records_before + 1, 'text', lead),
-            named_struct(
-                'opened_in', block_no,
-                'record_no', records_before + int(ends_record) + {closed} + 1,
-                'text', {delimited.open_record("body", "delimiter")}
-            )
-        )) AS piece
-        WHERE piece.text != ''
-        GROUP BY file_id, piece.opened_in
-        """,
-        cut=cut,
-    ).where(f"NOT {delimited.is_blank_record('record', 'delimiter')}")
+
+
+def _blocks_up_to(last_row: int) -> WindowSpec:
+    in_order = Window.partitionBy("file_id").orderBy("block_no")
+    return in_order.rowsBetween(Window.unboundedPreceding, last_row)

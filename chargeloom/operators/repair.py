@@ -1,114 +1,76 @@
 """Data rows: the records after a file's header, brought to the header's width."""
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
+from chargeloom.functions.block_readers import split_rows
+from chargeloom.functions.text import trim, without_number_marks
+from chargeloom.operators.records import Blocks, align_blocks, number_records
 
-from chargeloom.functions.sql import sql
-from chargeloom.functions.text import is_blank, is_null_marker, trim, without_number_marks
-from chargeloom.operators.formats import FORMAT_COLUMNS
-from chargeloom.operators.records import parse_records
-from chargeloom.scaling.checkpoints import measure
 
+def fitted_records(blocks: Blocks, files: DataFrame, cleaned: bool = False) -> DataFrame:
+    """The records of ``files``, which have a ``header`` and its ``header_record_no``.
 
-def table_records(lines: DataFrame, files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Each file's header as ``row_no`` 0 and the records after it, with the ``carry`` columns.
-
-    ``files`` has the format columns, ``header_record_no`` and ``header_width``. The surplus cells
-    of a record longer than the header are joined onto its last cell, so nothing is lost and
-    nothing shifts. Shorter records stay short; ``found_width`` is the width before the repair.
+    Each has its file's columns, the fields of ``split_rows``, and ``row_no``: 0 for the header.
     """
-    described = files.select(*FORMAT_COLUMNS, *carry, "header_record_no", "header_width")
-    return (
-        parse_records(lines, measure(described))
-        .where("record_no >= header_record_no")
-        .selectExpr(
-            "file_id",
-            *carry,
-            "header_width",
-            "record_no - header_record_no AS row_no",
-            "size(cells) AS found_width",
-            """IF(
-                size(cells) > header_width,
-                array_append(
-                    slice(cells, 1, header_width - 1),
-                    array_join(slice(cells, header_width, size(cells)), delimiter)
-                ),
-                cells
-            ) AS cells""",
-        )
-    )
-
+    records = number_records(blocks, files, split_rows("block", F.size("header"), cleaned))
+    return records.selectExpr("*", "record_no - header_record_no AS row_no", "record.*")
 
-def is_empty_cell(cell: str) -> str:
-    """Whether a cell is blank or a null marker."""
-    return f"({is_blank(cell)} OR {is_null_marker(cell)})"
 
+def data_rows(blocks: Blocks, files: DataFrame, cleaned: bool = False) -> DataFrame:
+    """The ``fitted_records`` after the header that hold a value."""
+    return fitted_records(blocks, files, cleaned).where("row_no > 0 AND has_values")
 
-def has_values(cells: str) -> str:
-    """Whether any of a record's cells holds a value."""
-    return f"exists({cells}, cell -> NOT {is_empty_cell('cell')})"
 
+def file_tables(blocks: Blocks, files: DataFrame, header: Column, cells: Column) -> DataFrame:
+    """Each file as a table: ``header`` as ``row_no`` 0, then the ``cells`` of its data rows.
 
-def without_empty_rows(records: DataFrame) -> DataFrame:
-    """``table_records`` less the records after the header that hold no value."""
-    # A plain filter would be pushed below the splitting into cells, which would then run twice.
-    others = (name for name in records.columns if name != "cells")
-    return records.selectExpr(
-        *others, f"explode(IF(row_no = 0 OR {has_values('cells')}, array(cells), NULL)) AS cells"
+    ``repaired`` marks the rows that were too long or too short.
+    """
+    repaired = F.col("found_width") != F.size("header")
+    body = data_rows(blocks, files).select(
+        "file_id", "file_name", "row_no", cells.alias("cells"), repaired.alias("repaired")
     )
+    return body.union(files.select("file_id", "file_name", F.lit(0), header, F.lit(False)))
 
 
-def repaired_rows(records: DataFrame) -> DataFrame:
-    """``table_records`` as a rectangular table in which empty cells are null.
-
-    ``repaired`` marks the rows that were too long or too short. The header is left as it is.
-    """
-    return sql(
-        f"""
-        SELECT * EXCEPT (cells, header_width, found_width),
-               IF(row_no = 0, cells, concat(
-                   transform(cells, cell -> IF({is_empty_cell("cell")}, NULL, cell)),
-                   array_repeat(string(NULL), header_width - size(cells))
-               )) AS cells,
-               found_width != header_width AS repaired
-        FROM {{records}}
-        """,
-        records=without_empty_rows(records),
-    )
+def repaired_tables(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``file_tables`` with all columns, under the header as it was delivered."""
+    return file_tables(align_blocks(lines, files), files, F.col("header"), F.col("cells"))
 
 
-def count_repairs(records: DataFrame) -> DataFrame:
-    """Per file of ``table_records``, how many records were too long, too short or empty."""
-    return sql(
-        f"""
-        SELECT file_id, header_width,
-               count_if(row_no > 0) AS body_records,
-               count_if(found_width > header_width) AS long_records,
-               count_if(found_width < header_width) AS short_records,
-               count_if(found_width != header_width) AS fixed_records,
-               count_if(row_no > 0 AND NOT {has_values("cells")}) AS null_records
-        FROM {{records}} GROUP BY file_id, header_width
-        """,
-        records=records,
+def count_repairs(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per file, how many records after the header were too long, too short or empty."""
+    is_body = F.col("row_no") > 0
+    found, wanted = F.col("found_width"), F.size("header")
+    return (
+        fitted_records(align_blocks(lines, files), files)
+        .where("row_no >= 0")
+        .groupBy("file_id", wanted.alias("header_width"))
+        .agg(
+            F.count_if(is_body).alias("body_records"),
+            F.count_if(found > wanted).alias("long_records"),
+            F.count_if(found < wanted).alias("short_records"),
+            F.count_if(found != wanted).alias("fixed_records"),
+            F.count_if(is_body & ~F.col("has_values")).alias("null_records"),
+        )
     )
 
 
-def strip_number_marks(rows: DataFrame) -> DataFrame:
-    """Data rows with every cell trimmed and rid of commas and percent signs.
+def strip_number_marks(tables: DataFrame) -> DataFrame:
+    """The data rows of ``file_tables`` with every cell trimmed and rid of commas and percent signs.
 
     This optional pass treats descriptions like amounts. ``changed_cells`` counts its effect.
     """
-    return sql(
-        f"""
-        SELECT file_id, row_no, stripped AS cells,
-               size(array_remove(
-                   zip_with(r.cells, stripped, (before, after) -> before <=> after), true
-               )) AS changed_cells
-        FROM (
-            SELECT *, transform(cells, cell -> {without_number_marks(trim("cell"))}) AS stripped
-            FROM {{rows}} WHERE row_no > 0
-        ) AS r
-        """,
-        rows=rows,
+    stripped = F.transform("cells", lambda cell: without_number_marks(trim(cell)))
+    unchanged = F.zip_with("cells", "stripped", F.equal_null)
+    return (
+        tables.where("row_no > 0")
+        .withColumn("stripped", stripped)
+        .select(
+            "file_id",
+            "row_no",
+            F.col("stripped").alias("cells"),
+            F.size(F.array_remove(unchanged, True)).alias("changed_cells"),
+        )
     )

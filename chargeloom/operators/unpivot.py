@@ -1,218 +1,182 @@
 """Tall charges from files whose code and payer columns differ from file to file.
 
-Each header is turned, once, into a column map: arrays that say which cell holds which value. The
-map rides along with the file's records, where two ``explode`` calls replace one ``unpivot`` per
+Each header is turned, once, into a column map: structs that say which cell holds which value. The
+map rides along with the file's rows, where two ``explode`` calls replace one ``unpivot`` per
 distinct header. So a single plan, without a further shuffle, serves any number of layouts.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chargeloom.columns import AMOUNT_COLUMNS, CHARGE_COLUMNS, PAYER_MEASURES
+from chargeloom.columns import AMOUNT_COLUMNS, CHARGE_COLUMNS, CODE_FIELDS, PAYER_MEASURES
 from chargeloom.functions.payer_names import leading_payer
-from chargeloom.functions.sql import listed, literal, sql
-from chargeloom.functions.text import clean, is_null_marker, trim, without_number_marks
-from chargeloom.operators.formats import FORMAT_COLUMNS
+from chargeloom.functions.text import clean, trim, without_number_marks
 from chargeloom.operators.headers import standard_charge_fields
-from chargeloom.operators.repair import table_records, without_empty_rows
+from chargeloom.operators.records import align_blocks
+from chargeloom.operators.repair import data_rows
+from chargeloom.scaling.joins import join_unique
 
 LOADED_CODE_TYPE = "CPT"
 
-_CODE_FIELDS = ("code", "code_type")
 _PAYER_FIELDS = ("payer_name", "plan_name", *PAYER_MEASURES)
-_SERVICE_FIELDS = tuple(name for name in CHARGE_COLUMNS if name not in _CODE_FIELDS + _PAYER_FIELDS)
-_CHARGES = [name for name in CHARGE_COLUMNS if name.startswith("standard_charge")]
-
-_HAS_CHARGE = f"coalesce({listed(_CHARGES)}) IS NOT NULL"
-_HAS_LOADED_CODE_TYPE = f"code_type <=> {literal(LOADED_CODE_TYPE)}"
-_IS_PAYER_COLUMN = "group_key IS NOT NULL AND charge_field NOT IN ('code', 'code_type')"
+_SERVICE_FIELDS = [name for name in CHARGE_COLUMNS if name not in CODE_FIELDS + _PAYER_FIELDS]
+_STANDARD_CHARGES = [name for name in CHARGE_COLUMNS if name.startswith("standard_charge")]
 
 
 def split_payer_texts(fields: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     """Each payer-and-plan text of the mapped columns, split in two, with its number of files."""
-    return sql(
-        f"""
-        SELECT payer_text, payer AS payer_name, plan AS plan_name, file_count
-        FROM (
-            SELECT *, {_payer_and_plan("payer_text", prefixes)}
-            FROM (
-                SELECT group_key AS payer_text, count(DISTINCT file_id) AS file_count
-                FROM {{fields}} WHERE {_IS_PAYER_COLUMN} GROUP BY group_key
-            )
-        )
-        """,
-        fields=fields,
+    texts = (
+        fields.where(_group_kind() == "payer")
+        .groupBy(F.col("group_key").alias("payer_text"))
+        .agg(F.count_distinct("file_id").alias("file_count"))
+    )
+    return _with_payer_and_plan(texts, "payer_text", prefixes).selectExpr(
+        "payer_text", "payer AS payer_name", "plan AS plan_name", "file_count"
     )
 
 
-def mapped_records(
+def mapped_rows(
     lines: DataFrame, files: DataFrame, fields: DataFrame, prefixes: Sequence[str]
 ) -> DataFrame:
-    """The records after each file's header, with the column map made from its mapped ``fields``."""
-    carry = ["file_name", "landed_at", "service", "families", "payers"]
-    return table_records(lines, _column_maps(files, fields, prefixes), carry).where("row_no > 0")
+    """Each file's cleaned data rows, with the column map made from its mapped ``fields``."""
+    blocks = align_blocks(lines, files)
+    return data_rows(blocks, _with_column_maps(files, fields, prefixes), cleaned=True)
 
 
-def standard_records(lines: DataFrame, files: DataFrame, prefixes: Sequence[str]) -> DataFrame:
-    """``mapped_records`` by the standardized names of the headers."""
-    return mapped_records(lines, files, standard_charge_fields(files), prefixes)
+def standard_rows(lines: DataFrame, files: DataFrame, prefixes: Sequence[str]) -> DataFrame:
+    """``mapped_rows`` by the standardized names of the headers."""
+    return mapped_rows(lines, files, standard_charge_fields(files), prefixes)
 
 
-def unpivot_codes(records: DataFrame) -> DataFrame:
+def unpivot_codes(rows: DataFrame) -> DataFrame:
     """One row per data row and code family."""
-    return sql(
-        f"""
-        SELECT file_id, row_no, coalesce(family.name, '') AS family,
-               {listed(f"{_value('family', name)} AS {name}" for name in _CODE_FIELDS)}
-        FROM {{rows}} LATERAL VIEW explode(families) AS family
-        """,
-        rows=without_empty_rows(records),
-    )
+    return _per_family(rows).select("file_id", "row_no", _name_of("family"), *CODE_FIELDS)
 
 
-def unpivot_payers(records: DataFrame) -> DataFrame:
+def unpivot_payers(rows: DataFrame) -> DataFrame:
     """One row per data row and payer-and-plan text."""
-    return sql(
-        f"""
-        SELECT file_id, row_no, coalesce(payer.name, '') AS payer_text, {_payer_identity()},
-               {listed(f"{_value('payer', name)} AS {name}" for name in PAYER_MEASURES)}
-        FROM {{rows}} LATERAL VIEW explode(payers) AS payer
-        """,
-        rows=without_empty_rows(records),
-    )
+    payer_text = _name_of("payer").alias("payer_text")
+    return _per_payer(rows).select("file_id", "row_no", payer_text, *_PAYER_FIELDS)
 
 
-def tall_charges(records: DataFrame) -> DataFrame:
+def tall_charges(rows: DataFrame) -> DataFrame:
     """One charge per data row, code family and payer, with its file's name, id and landing time.
 
-    Only CPT codes with at least one standard charge are kept. Spark applies the first of these
-    tests between the two explodes, so other codes are never multiplied by the payers.
+    Only CPT codes with at least one standard charge are kept. Other codes are dropped before the
+    payers multiply them.
     """
-    return (
-        _unpivot_both(records)
-        .where(f"{_HAS_LOADED_CODE_TYPE} AND {_HAS_CHARGE}")
-        .selectExpr(*CHARGE_COLUMNS, "file_name AS source_file", "file_id", "landed_at")
-    )
+    services = _per_family(rows).where(_has_loaded_code_type())
+    services = _without_marks(_with_cells(services, "ungrouped", _SERVICE_FIELDS), _SERVICE_FIELDS)
+    charges = _without_marks(_per_payer(services), PAYER_MEASURES).where(_has_charge())
+    source_file = F.col("file_name").alias("source_file")
+    return charges.select(*CHARGE_COLUMNS, source_file, "file_id", "landed_at")
 
 
-def count_drops(records: DataFrame, files: DataFrame) -> DataFrame:
+def count_drops(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Per file, how many unpivoted rows ``tall_charges`` keeps, and why it drops the others."""
-    no_code = "coalesce(code, code_type) IS NULL"
-    counted = {
-        "data_rows": "family_place = 0 AND payer_place = 0",
-        "unpivoted_rows": "true",
-        "no_code": no_code,
-        "not_cpt": f"NOT ({no_code} OR {_HAS_LOADED_CODE_TYPE})",
-        "no_charge": f"{_HAS_LOADED_CODE_TYPE} AND NOT {_HAS_CHARGE}",
-        "loaded_rows": f"{_HAS_LOADED_CODE_TYPE} AND {_HAS_CHARGE}",
-    }
-    return sql(
-        f"""
-        SELECT file_id, {listed(f"coalesce({name}, 0) AS {name}" for name in counted)}
-        FROM {{files}} LEFT JOIN (
-            SELECT file_id, {listed(f"count_if({test}) AS {name}" for name, test in counted.items())}
-            FROM {{unpivoted}} GROUP BY file_id
-        ) USING (file_id)
-        """,
-        files=files,
-        unpivoted=_unpivot_both(without_empty_rows(records)),
+    services = _without_marks(_with_cells(rows, "ungrouped", _SERVICE_FIELDS), _SERVICE_FIELDS)
+    unpivoted = _without_marks(_per_payer(_per_family(services)), PAYER_MEASURES)
+    is_first = (F.col("family_place") == 0) & (F.col("payer_place") == 0)
+    no_code, is_cpt = F.isnull(F.coalesce(*CODE_FIELDS)), _has_loaded_code_type()
+    has_charge = _has_charge()
+    counts = unpivoted.groupBy("file_id").agg(
+        F.count_if(is_first).alias("data_rows"),
+        F.count("*").alias("unpivoted_rows"),
+        F.count_if(no_code).alias("no_code"),
+        F.count_if(~no_code & ~is_cpt).alias("not_cpt"),
+        F.count_if(is_cpt & ~has_charge).alias("no_charge"),
+        F.count_if(is_cpt & has_charge).alias("loaded_rows"),
     )
+    return join_unique(files.select("file_id"), counts, ["file_id"], "left").fillna(0)
 
 
-def _column_maps(files: DataFrame, fields: DataFrame, prefixes: Sequence[str]) -> DataFrame:
-    """Per file, the zero-based cell of each field of its ``service``, ``families`` and ``payers``.
+def _with_column_maps(files: DataFrame, fields: DataFrame, prefixes: Sequence[str]) -> DataFrame:
+    """Add ``ungrouped``, ``families`` and ``payers``: groups with the place of each field's cell.
 
-    A file without numbered codes gets one family, named '', made of its ungrouped code columns.
-    Likewise a file without payer columns gets one payer, whose name is read from each row.
+    A file without numbered codes gets its ungrouped columns as its one family. Likewise a file
+    without payer columns gets one payer, whose name is read from each row.
     """
-    places = (
-        f"min(IF(charge_field = '{name}', column_no - 1, NULL)) AS {name}" for name in CHARGE_COLUMNS
+    groups = (
+        fields.groupBy("file_id", "group_key", _group_kind().alias("kind"))
+        .pivot("charge_field", list(CHARGE_COLUMNS))
+        .agg(F.min(F.col("column_no") - 1))
     )
-    family = f"struct(name, {listed(_CODE_FIELDS)})"
-    payer = f"""struct(
-        name, {clean("payer")} AS stated_payer, {clean("plan")} AS stated_plan,
-        {listed(_PAYER_FIELDS)}
-    )"""
-    groups = sql(
-        f"""
-        SELECT *, {_payer_and_plan("name", prefixes)}
-        FROM (
-            SELECT file_id, coalesce(group_key, '') AS name,
-                   CASE WHEN group_key IS NULL THEN 'ungrouped'
-                        WHEN {_IS_PAYER_COLUMN} THEN 'payer' ELSE 'family' END AS kind,
-                   {listed(places)}
-            FROM {{fields}} GROUP BY ALL
+    stated = (clean(name).alias(f"stated_{name}") for name in ("payer", "plan"))
+    group = F.struct("group_key", *stated, *CHARGE_COLUMNS)
+
+    def groups_of(kind: str) -> Column:
+        return F.collect_list(F.when(F.col("kind") == kind, F.col("group")))
+
+    maps = (
+        _with_payer_and_plan(groups, "group_key", prefixes)
+        .withColumn("group", group)
+        .groupBy("file_id")
+        .agg(
+            F.get(groups_of("ungrouped"), 0).alias("ungrouped"),
+            groups_of("family").alias("families"),
+            groups_of("payer").alias("payers"),
         )
-        """,
-        fields=fields,
-    )
-    return sql(
-        f"""
-        SELECT /*+ MERGE(g) */ {listed(FORMAT_COLUMNS)}, file_name, landed_at, header_record_no,
-               header_width, service,
-               IF(size(families) > 0, families, array(plain_family)) AS families,
-               IF(size(payers) > 0, payers, array(plain_payer)) AS payers
-        FROM {{files}} LEFT JOIN (
-            SELECT file_id,
-                   first(struct({listed(_SERVICE_FIELDS)})) FILTER (WHERE kind = 'ungrouped') AS service,
-                   first({family}) FILTER (WHERE kind = 'ungrouped') AS plain_family,
-                   first({payer}) FILTER (WHERE kind = 'ungrouped') AS plain_payer,
-                   collect_list({family}) FILTER (WHERE kind = 'family') AS families,
-                   collect_list({payer}) FILTER (WHERE kind = 'payer') AS payers
-            FROM {{groups}} GROUP BY file_id
-        ) AS g USING (file_id)
-        """,
-        files=files,
-        groups=groups,
     )
+    at_least_one = {
+        name: F.when(F.size(name) > 0, F.col(name)).otherwise(F.array("ungrouped"))
+        for name in ("families", "payers")
+    }
+    return join_unique(files, maps, ["file_id"], "left").withColumns(at_least_one)
 
 
-def _payer_and_plan(text: str, prefixes: Sequence[str]) -> str:
-    """Select-list items ``payer`` and ``plan``: the trimmed halves of ``text``, null if empty."""
-    return f"""
-        {leading_payer(text, prefixes)} AS payer_stretch,
-        nullif({trim("payer_stretch")}, '') AS payer,
-        nullif({trim(f"substr({text}, length(payer_stretch) + 1)")}, '') AS plan
-    """
+def _group_kind() -> Column:
+    is_code = F.col("charge_field").isin(*CODE_FIELDS)
+    return F.when(F.isnull("group_key"), "ungrouped").when(is_code, "family").otherwise("payer")
+
 
+def _with_payer_and_plan(rows: DataFrame, text: str, prefixes: Sequence[str]) -> DataFrame:
+    """Add ``payer`` and ``plan``: the trimmed halves of ``text``, null if empty."""
+    halves = {"payer": F.col("stretch"), "plan": F.substr(text, F.length("stretch") + 1)}
+    return rows.withColumn("stretch", leading_payer(text, prefixes)).withColumns(
+        {name: F.nullif(trim(half), F.lit("")) for name, half in halves.items()}
+    )
 
-def _unpivot_both(records: DataFrame) -> DataFrame:
-    """Every record, code family and payer, with cleaned values and the places of the latter two.
 
-    Each one-row ``inline`` pins its values to the level at which they vary. Without it the
-    optimizer would clean a description again for every payer, and again for every filter.
-    """
-    service = listed(_charge_value("service", name) for name in _SERVICE_FIELDS)
-    codes = listed(_charge_value("family", name) for name in _CODE_FIELDS)
-    measures = listed(_charge_value("payer", name) for name in PAYER_MEASURES)
-    return sql(
-        f"""
-        SELECT file_id, file_name, landed_at, family_place, payer_place, {listed(CHARGE_COLUMNS)}
-        FROM {{records}}
-        LATERAL VIEW inline(array(struct({service}))) AS {listed(_SERVICE_FIELDS)}
-        LATERAL VIEW posexplode(families) AS family_place, family
-        LATERAL VIEW inline(array(struct({codes}))) AS {listed(_CODE_FIELDS)}
-        LATERAL VIEW posexplode(payers) AS payer_place, payer
-        LATERAL VIEW inline(array(struct({_payer_identity()}, {measures})))
-            AS {listed(_PAYER_FIELDS)}
-        """,
-        records=records,
+def _per_family(rows: DataFrame) -> DataFrame:
+    families = rows.select("*", F.posexplode("families").alias("family_place", "family"))
+    return _with_cells(families, "family", CODE_FIELDS)
+
+
+def _per_payer(rows: DataFrame) -> DataFrame:
+    payers = rows.select("*", F.posexplode("payers").alias("payer_place", "payer"))
+    return _with_cells(payers, "payer", _PAYER_FIELDS).withColumns(
+        {
+            "payer_name": F.coalesce("payer.stated_payer", "payer_name"),
+            "plan_name": F.coalesce("payer.stated_plan", "plan_name"),
+        }
     )
 
 
-def _value(group: str, field: str) -> str:
-    cell = f"get(cells, {group}.{field})"
-    return f"IF({is_null_marker(cell)}, NULL, {clean(cell)})"
+def _with_cells(rows: DataFrame, group: str, fields: Sequence[str]) -> DataFrame:
+    """Add the ``fields``, each from the cell that ``group`` names for it."""
+    return rows.withColumns({field: F.get("cells", f"{group}.{field}") for field in fields})
 
 
-def _charge_value(group: str, field: str) -> str:
-    value = _value(group, field)
-    return clean(without_number_marks(value)) if field in AMOUNT_COLUMNS.values() else value
+def _without_marks(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The amounts among ``fields`` without commas and percent signs, and cleaned again."""
 
+    def stripped(value: Column) -> Column:
+        has_marks = value.contains(",") | value.contains("%")
+        return F.when(has_marks, clean(without_number_marks(value))).otherwise(value)
 
-def _payer_identity() -> str:
-    return f"""
-        coalesce(payer.stated_payer, {_value("payer", "payer_name")}) AS payer_name,
-        coalesce(payer.stated_plan, {_value("payer", "plan_name")}) AS plan_name
-    """
+    amounts = (name for name in fields if name in AMOUNT_COLUMNS.values())
+    return rows.withColumns({name: stripped(F.col(name)) for name in amounts})
+
+
+def _name_of(group: str) -> Column:
+    return F.coalesce(f"{group}.group_key", F.lit("")).alias(group)
+
+
+def _has_loaded_code_type() -> Column:
+    return F.col("code_type").eqNullSafe(LOADED_CODE_TYPE)
+
+
+def _has_charge() -> Column:
+    return F.isnotnull(F.coalesce(*_STANDARD_CHARGES))

@@ -3,15 +3,22 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargeloom.functions.payer_names import longest_contained, normal_form, squeeze
-from chargeloom.functions.sql import listed, literal, sql
+from chargeloom.functions.aggregates import heaviest
+from chargeloom.functions.payer_names import longest_contained, squeeze
 from chargeloom.payers.dictionary import PayerDictionary
-from chargeloom.payers.forms import count_forms
-from chargeloom.payers.matching import MATCH_THRESHOLD, match_spellings, with_candidates
+from chargeloom.payers.forms import count_forms, count_spellings, with_normal_form
+from chargeloom.payers.matching import (
+    MATCH_THRESHOLD,
+    match_spellings,
+    with_candidates,
+    with_rule_payer,
+)
 from chargeloom.scaling.checkpoints import checkpoint, measure
 from chargeloom.scaling.components import linked_components
-from chargeloom.scaling.joins import join_lookup
+from chargeloom.scaling.joins import join_lookup, join_unique, spread
+from chargeloom.session import local_table
 
 # The label that a hand review gives a payer which is not on the standard list.
 UNLISTED = "other"
@@ -25,37 +32,24 @@ MIN_TYPO_LENGTH = 6
 def review_queue(
     charges: DataFrame, dictionary: PayerDictionary, threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:
-    """The forms that match no standard payer or several equally, with their weight and an example."""
-    forms = sql(
-        f"""
-        SELECT payer_norm, sum(charge_rows) FILTER (WHERE is_total) AS charge_rows,
-               count(DISTINCT source_file) AS file_count, count_if(is_total) AS spellings,
-               min(IF(is_total, struct(-charge_rows AS rarity, payer_name), NULL)).payer_name
-                   AS example
-        FROM (
-            SELECT payer_name, source_file, grouping(source_file) = 1 AS is_total,
-                   count(*) AS charge_rows
-            FROM {{charges}} GROUP BY payer_name, ROLLUP(source_file)
-        )
-        LATERAL VIEW explode(array({normal_form("payer_name")})) AS payer_norm
-        WHERE payer_norm != '' AND {dictionary.rule_for("payer_norm")} IS NULL
-        GROUP BY payer_norm
-        """,
-        charges=charges,
+    """The forms that match no standard payer or several equally, with weight and an example."""
+    undecided = with_rule_payer(_describe_forms(charges), dictionary).where(
+        "payer_norm != '' AND rule_payer IS NULL"
     )
+    best, runner_up = (F.get("candidates", place) for place in (0, 1))
+    is_unmatched = F.isnull(best) | (best["score"] < threshold)
+    reason = F.when(is_unmatched, "unmatched").when(best["score"] == runner_up["score"], "tied")
     return (
-        with_candidates(forms, dictionary, floor=0)
-        .selectExpr(
+        with_candidates(undecided, dictionary, floor=0)
+        .select(
             "payer_norm",
-            f"""CASE WHEN coalesce(get(candidates, 0).score < {threshold}, true) THEN 'unmatched'
-                     WHEN get(candidates, 0).score = get(candidates, 1).score THEN 'tied'
-                END AS reason""",
+            reason.alias("reason"),
             "charge_rows",
             "file_count",
             "spellings",
             "example",
-            "get(candidates, 0).display_name AS nearest_payer",
-            "int(get(candidates, 0).score) AS nearest_score",
+            best["display_name"].alias("nearest_payer"),
+            best["score"].cast("int").alias("nearest_score"),
         )
         .where("reason IS NOT NULL")
     )
@@ -71,92 +65,90 @@ def sweep_thresholds(
 
     Each spelling is scored once, at the lowest threshold; the others only compare that score.
     """
-    evidence = sql(
-        """
-        SELECT payer_name, label, count_if(label IS NULL) AS charge_rows, count(label) AS reviews
-        FROM (
-            SELECT payer_name, string(NULL) AS label FROM {charges}
-            UNION ALL
-            SELECT payer_name, reviewed_payer FROM {reviews} WHERE reviewed_payer IS NOT NULL
-        )
-        WHERE payer_name IS NOT NULL GROUP BY payer_name, label
-        """,
-        charges=charges,
-        reviews=reviews,
+    labelled = reviews.where("reviewed_payer IS NOT NULL").select("payer_name", "reviewed_payer")
+    evidence = (
+        labelled.unionByName(charges.select("payer_name").dropna(), allowMissingColumns=True)
+        .groupBy("payer_name", "reviewed_payer")
+        .count()
     )
-
-    def totals(threshold: int) -> str:
-        matched = f"payer_canonical IS NOT NULL AND match_score >= {threshold}"
-        weights = ("charge_rows", "reviews", "IF(label = payer_canonical, reviews, 0)")
-        sums = (f"coalesce(sum(IF({matched}, {weight}, 0)), 0)" for weight in weights)
-        return f"({threshold}, {listed(sums)})"
-
-    return sql(
-        f"""
-        SELECT threshold, matched_rows, matched_reviews, correct_reviews,
-               try_divide(correct_reviews, matched_reviews) AS match_precision,
-               try_divide(correct_reviews, listed_reviews) AS match_recall
-        FROM (
-            SELECT array({listed(map(totals, thresholds))}) AS totals,
-                   sum(IF(label != {literal(UNLISTED)}, reviews, 0)) AS listed_reviews
-            FROM {{matched}}
-        )
-        LATERAL VIEW inline(totals) AS threshold, matched_rows, matched_reviews, correct_reviews
-        """,
-        matched=match_spellings(evidence, dictionary, min(thresholds)),
+    label = F.col("reviewed_payer")
+    is_matched = (F.col("matched_by") != "none") & (F.col("match_score") >= F.col("threshold"))
+    counted = {
+        "matched_rows": is_matched & F.isnull(label),
+        "matched_reviews": is_matched & F.isnotnull(label),
+        "correct_reviews": is_matched & (label == F.col("payer_canonical")),
+        "listed_reviews": label != UNLISTED,
+    }
+    totals = (
+        match_spellings(evidence, dictionary, min(thresholds))
+        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .groupBy("threshold")
+        .agg(*(F.sum(F.when(test, F.col("count"))).alias(name) for name, test in counted.items()))
     )
+    quality = {
+        "match_precision": F.try_divide("correct_reviews", "matched_reviews"),
+        "match_recall": F.try_divide("correct_reviews", "listed_reviews"),
+    }
+    every_threshold = local_table(charges.sparkSession, zip(thresholds), "threshold INT")
+    complete = every_threshold.join(totals, "threshold", "left").fillna(0)
+    return complete.withColumns(quality).drop("listed_reviews")
 
 
 def bucket_plans(charges: DataFrame, known_payers: Sequence[str]) -> DataFrame:
     """Each payer and plan with its ``bucket``: the longest known payer in their squeezed text."""
-    text = f"concat({squeeze('payer_name')}, {squeeze('plan_name')})"
-    return sql(
-        f"""
-        SELECT payer_name, plan_name, {longest_contained(text, known_payers)} AS bucket, charge_rows
-        FROM (
-            SELECT coalesce(payer_name, '') AS payer_name, coalesce(plan_name, '') AS plan_name,
-                   count(*) AS charge_rows
-            FROM {{charges}} GROUP BY 1, 2
+    names = ["payer_name", "plan_name"]
+    bucket = longest_contained(F.concat(*map(squeeze, names)), known_payers)
+    pairs = charges.select(*names).fillna("").groupBy(*names).count()
+    return pairs.select(*names, bucket.alias("bucket"), F.col("count").alias("charge_rows"))
+
+
+def cluster_typos(charges: DataFrame) -> DataFrame:
+    """Each form with its cluster: all forms that chains of single-character edits connect to it."""
+    forms = checkpoint(spread(count_forms(charges).where("payer_norm != ''"), "payer_norm"))
+    roots = linked_components(_typo_patterns(forms)).withColumnRenamed("item", "payer_norm")
+    members = checkpoint(
+        join_unique(forms, roots, ["payer_norm"], "left").withColumn(
+            "root", F.coalesce("root", "payer_norm")
         )
-        """,
-        charges=charges,
     )
+    clusters = members.groupBy("root").agg(
+        heaviest("payer_norm", "charge_rows").alias("cluster_norm"),
+        F.count("*").alias("cluster_forms"),
+        F.sum("charge_rows").alias("cluster_rows"),
+    )
+    return join_lookup(members, measure(clusters), ["root"]).drop("root")
 
 
-def cluster_typos(charges: DataFrame) -> DataFrame:
-    """Each form with its cluster: all forms that chains of single-character edits connect to it.
+def _describe_forms(charges: DataFrame) -> DataFrame:
+    """Per form: its ``charge_rows``, ``file_count``, ``spellings`` and commonest ``example``."""
+    spellings = (
+        count_spellings(charges)
+        .groupBy("payer_norm")
+        .agg(
+            F.sum("charge_rows").alias("charge_rows"),
+            F.count("*").alias("spellings"),
+            heaviest("payer_name", "charge_rows").alias("example"),
+        )
+    )
+    files = (
+        with_normal_form(charges.select("payer_name", "source_file").distinct())
+        .groupBy("payer_norm")
+        .agg(F.count_distinct("source_file").alias("file_count"))
+    )
+    return join_unique(spellings, files, ["payer_norm"])
+
+
+def _typo_patterns(forms: DataFrame) -> DataFrame:
+    """Each form as ``item``, with a ``link`` for every way to write it with one wildcard.
 
     Two forms are one edit apart exactly if a wildcard, put in place of a character or between two,
     makes them equal. So links come from grouping by such patterns, and no pairs are compared.
     """
-    forms = checkpoint(count_forms(charges).where("payer_norm != ''"))
-    patterns = sql(
-        f"""
-        SELECT payer_norm AS item,
-               unhex(md5(overlay(payer_norm PLACING '?' FROM place FOR covered))) AS link
-        FROM {{forms}}
-        LATERAL VIEW explode(array(0, 1)) AS covered
-        LATERAL VIEW explode(sequence(1, length(payer_norm) + 1 - covered)) AS place
-        WHERE length(payer_norm) >= {MIN_TYPO_LENGTH}
-        """,
-        forms=forms,
-    )
-    members = checkpoint(
-        sql(
-            """
-            SELECT /*+ MERGE(r) */ payer_norm, charge_rows, coalesce(root, payer_norm) AS root
-            FROM {forms} LEFT JOIN {roots} AS r ON payer_norm = item
-            """,
-            forms=forms,
-            roots=linked_components(patterns),
-        )
-    )
-    clusters = sql(
-        """
-        SELECT root, min(struct(-charge_rows AS rarity, payer_norm)).payer_norm AS cluster_norm,
-               count(*) AS cluster_forms, sum(charge_rows) AS cluster_rows
-        FROM {members} GROUP BY root
-        """,
-        members=members,
+    length = F.length("payer_norm")
+    pattern = F.overlay("payer_norm", F.lit("?"), "place", "covered")
+    return (
+        forms.where(length >= MIN_TYPO_LENGTH)
+        .withColumn("covered", F.explode(F.lit([0, 1])))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), length + 1 - F.col("covered"))))
+        .select(F.col("payer_norm").alias("item"), F.unhex(F.md5(pattern)).alias("link"))
     )
-    return join_lookup(members, measure(clusters), ["root"]).drop("root")

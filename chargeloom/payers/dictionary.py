@@ -2,30 +2,25 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargeloom.functions.payer_names import normal_form, title_case
-from chargeloom.functions.sql import listed, literal, literals, sql
-from chargeloom.functions.token_similarity import ranked_candidates
+from chargeloom.functions.token_similarity import StandardPayer
 from chargeloom.payers.forms import count_forms
+from chargeloom.session import local_table
 from chargeloom.sources.tables import SCHEMAS, InputTables, read_short_list
 
 DERIVED_LIST_SIZE = 200
 
 
-class StandardPayer(NamedTuple):
-    """An entry of the standard list. Among equal matches, the least ``entry_no`` wins."""
-
-    entry_no: int
-    form: str
-    display_name: str
-
-
 @dataclass(frozen=True)
 class PayerDictionary:
-    """Standard payers for fuzzy matching, and rules from a normal form to a payer."""
+    """Standard payers for fuzzy matching, and rules from a normal form to a payer.
+
+    It is sent to every task; ``from_tables`` refuses lists that are too long for that.
+    """
 
     payers: Sequence[StandardPayer]
     rules: Mapping[str, str]
@@ -43,21 +38,6 @@ class PayerDictionary:
             {entry.payer_norm: entry.display_name for entry in entries if entry.kind == "rule"},
         )
 
-    def rule_for(self, form: str) -> str:
-        """SQL for the payer that a rule gives the expression ``form``, or null."""
-        pairs = literals(text for rule in sorted(self.rules.items()) for text in rule)
-        return f"try_element_at(CAST(map({pairs}) AS MAP<STRING, STRING>), {form})"
-
-    def candidates_for(self, form: str, form_words: str, floor: float) -> str:
-        """SQL for the standard payers that score at least ``floor``, best first."""
-        entries = listed(
-            f"({payer.entry_no}L, {literal(payer.display_name)}, {literal(payer.form)},"
-            f" array({literals(payer.form.split())}))"
-            for payer in self.payers
-        )
-        shape = "STRUCT<entry_no BIGINT, display_name STRING, form STRING, words ARRAY<STRING>>"
-        return ranked_candidates(form, form_words, f"CAST(array({entries}) AS ARRAY<{shape}>)", floor)
-
 
 def stored_dictionary(tables: InputTables) -> PayerDictionary:
     """The dictionary in the input tables ``payer_canon`` and ``payer_rules``."""
@@ -66,13 +46,13 @@ def stored_dictionary(tables: InputTables) -> PayerDictionary:
 
 def canon_table(spark: SparkSession, display_names: Sequence[str]) -> DataFrame:
     """Standard names, most preferred first, as a table shaped like ``payer_canon``."""
-    return spark.createDataFrame(list(enumerate(display_names, 1)), SCHEMAS["payer_canon"])
+    return local_table(spark, enumerate(display_names, 1), SCHEMAS["payer_canon"])
 
 
 def rules_table(spark: SparkSession, rules: Mapping[str, str]) -> DataFrame:
     """Spellings and their payers as a table shaped like ``payer_rules``."""
-    numbered = [(number, *rule) for number, rule in enumerate(rules.items(), 1)]
-    return spark.createDataFrame(numbered, SCHEMAS["payer_rules"])
+    numbered = ((number, *rule) for number, rule in enumerate(rules.items(), 1))
+    return local_table(spark, numbered, SCHEMAS["payer_rules"])
 
 
 def dictionary_entries(canon: DataFrame, rules: DataFrame | None = None) -> DataFrame:
@@ -82,34 +62,31 @@ def dictionary_entries(canon: DataFrame, rules: DataFrame | None = None) -> Data
     A derived list brings its own normal forms.
     """
     spelling = "payer_norm" if "payer_norm" in canon.columns else "display_name"
-    entries = canon.selectExpr(
-        "'canon' AS kind", "list_no AS number", f"{spelling} AS spelling", "display_name"
-    )
+    entries = canon.select(F.lit("canon"), "list_no", spelling, "display_name")
     if rules is not None:
-        entries = entries.union(rules.selectExpr("'rule'", "rule_no", "spelling", "display_name"))
-    return sql(
-        f"""
-        SELECT kind, {normal_form("spelling")} AS payer_norm,
-               max_by(display_name, number) AS display_name, bigint(min(number)) AS entry_no,
-               count(*) AS entries
-        FROM {{entries}} GROUP BY 1, 2
-        """,
-        entries=entries,
+        entries = entries.union(rules.select(F.lit("rule"), "rule_no", "spelling", "display_name"))
+    return (
+        entries.toDF("kind", "number", "spelling", "display_name")
+        .groupBy("kind", normal_form("spelling").alias("payer_norm"))
+        .agg(
+            F.max_by("display_name", "number").alias("display_name"),
+            F.min("number").cast("bigint").alias("entry_no"),
+            F.count("*").alias("entries"),
+        )
     )
 
 
 def derive_canon(charges: DataFrame, size: int = DERIVED_LIST_SIZE) -> DataFrame:
     """A standard list made of the ``size`` commonest normal forms, less the empty one."""
-    return sql(
-        f"""
-        SELECT form.payer_norm, place + 1 AS list_no,
-               {title_case("form.payer_norm")} AS display_name, -form.rarity AS charge_rows
-        FROM (
-            SELECT sort_array(collect_list(struct(-charge_rows AS rarity, payer_norm))) AS forms
-            FROM (SELECT * FROM {{forms}} ORDER BY charge_rows DESC, payer_norm LIMIT {size})
-            WHERE payer_norm != ''
+    commonest = count_forms(charges).orderBy(F.desc("charge_rows"), "payer_norm").limit(size)
+    form = F.struct(-F.col("charge_rows"), "payer_norm", "charge_rows")
+    return (
+        commonest.where("payer_norm != ''")
+        .select(F.posexplode(F.sort_array(F.collect_list(form))).alias("place", "form"))
+        .select(
+            "form.payer_norm",
+            (F.col("place") + 1).alias("list_no"),
+            title_case("form.payer_norm").alias("display_name"),
+            "form.charge_rows",
         )
-        LATERAL VIEW posexplode(forms) AS place, form
-        """,
-        forms=count_forms(charges),
     )

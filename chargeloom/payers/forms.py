@@ -5,45 +5,40 @@ than once per charge.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from chargeloom.functions.evaluation import with_columns_once
 from chargeloom.functions.payer_names import normal_form
-from chargeloom.functions.sql import sql
-from chargeloom.scaling.checkpoints import measure
+from chargeloom.scaling.checkpoints import checkpoint_observing
+
+
+def with_normal_form(spellings: DataFrame) -> DataFrame:
+    """Add ``payer_norm``, the normal form of ``payer_name``."""
+    return with_columns_once(spellings, payer_norm=normal_form("payer_name"))
 
 
 def count_spellings(charges: DataFrame) -> DataFrame:
     """Each ``payer_name``, null included, with its ``payer_norm`` and its ``charge_rows``."""
-    return sql(
-        f"""
-        SELECT payer_name, {normal_form("payer_name")} AS payer_norm, count(*) AS charge_rows
-        FROM {{charges}} GROUP BY payer_name
-        """,
-        charges=charges,
-    )
+    spellings = with_normal_form(charges.groupBy("payer_name").count())
+    return spellings.selectExpr("payer_name", "payer_norm", "count AS charge_rows")
 
 
 def count_forms(charges: DataFrame) -> DataFrame:
     """Each ``payer_norm`` with its ``charge_rows``; a null name counts as the empty form."""
-    # The explode keeps filters on the form from being pushed down to every charge.
-    return sql(
-        """
-        SELECT form AS payer_norm, sum(charge_rows) AS charge_rows
-        FROM {spellings} LATERAL VIEW explode(array(payer_norm)) AS form GROUP BY form
-        """,
-        spellings=count_spellings(charges),
-    )
+    spellings = count_spellings(charges)
+    return spellings.groupBy("payer_norm").agg(F.sum("charge_rows").alias("charge_rows"))
 
 
-def frequent_forms(charges: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The non-empty forms that hold at least ``min_share`` of the rows having such a form.
+def frequent_forms(charges: DataFrame, one_in: int = 200) -> DataFrame:
+    """The non-empty forms that hold at least ``one_in`` so many of the rows with such a form.
 
     Counting by spelling is already combined within each task, so a sketch would save nothing and
     ``estimated_rows`` is in fact exact.
     """
-    forms = measure(
-        count_forms(charges).where("payer_norm != ''"), total="coalesce(sum(charge_rows), 0)"
+    forms, counted = checkpoint_observing(
+        count_forms(charges).where("payer_norm != ''"), total=F.sum("charge_rows")
     )
-    total = forms.metrics["total"]
-    return forms.frame.where(f"charge_rows >= {min_share} * {total}").selectExpr(
-        "payer_norm", "charge_rows AS estimated_rows", f"{total}L AS total_rows"
+    total = F.lit(counted["total"]).cast("bigint")
+    return forms.where(F.col("charge_rows") * one_in >= total).select(
+        "payer_norm", F.col("charge_rows").alias("estimated_rows"), total.alias("total_rows")
     )

@@ -3,33 +3,34 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargeloom.functions.payer_names import normal_form
-from chargeloom.functions.sql import identifier, literal, sql
-from chargeloom.functions.token_similarity import words
+from chargeloom.columns import quoted
+from chargeloom.functions.evaluation import with_columns_once
+from chargeloom.functions.token_similarity import ranked_candidates
 from chargeloom.payers.dictionary import PayerDictionary
-from chargeloom.payers.forms import count_forms
+from chargeloom.payers.forms import count_forms, with_normal_form
 from chargeloom.scaling.checkpoints import measure
 from chargeloom.scaling.joins import join_lookup, spread
+from chargeloom.session import local_table
 
 MATCH_THRESHOLD = 90
+RULE_SCORE = 100
 ADDED_COLUMNS = ("payer_norm", "payer_canonical", "match_score")
 UNMATCHED = "(unmatched)"
 
 
 def with_candidates(forms: DataFrame, dictionary: PayerDictionary, floor: float) -> DataFrame:
-    """To rows with a ``payer_norm``, add its ``rule_payer`` and its ranked ``candidates``."""
-    # Each explode holds one value, and keeps it from being computed again wherever it is used.
-    return sql(
-        f"""
-        SELECT f.*, {dictionary.rule_for("payer_norm")} AS rule_payer, candidates
-        FROM {{forms}} AS f
-        LATERAL VIEW explode(array({words("payer_norm")})) AS form_words
-        LATERAL VIEW explode(array({dictionary.candidates_for("payer_norm", "form_words", floor)}))
-            AS candidates
-        """,
-        forms=spread(forms, "payer_norm"),
-    )
+    """To rows with a ``payer_norm``, add its ``candidates`` that reach ``floor``, best first."""
+    candidates = ranked_candidates("payer_norm", dictionary.payers, floor)
+    return with_columns_once(spread(forms, "payer_norm"), candidates=candidates)
+
+
+def with_rule_payer(forms: DataFrame, dictionary: PayerDictionary) -> DataFrame:
+    """To rows with a ``payer_norm``, add ``rule_payer``: the payer that a rule gives it, if any."""
+    schema = "payer_norm STRING, rule_payer STRING"
+    rules = local_table(forms.sparkSession, dictionary.rules.items(), schema)
+    return forms.join(F.broadcast(rules), "payer_norm", "left")
 
 
 def match_spellings(
@@ -39,26 +40,26 @@ def match_spellings(
 
     A rule scores 100. Otherwise the best candidate wins if it reaches ``threshold``.
     """
-    forms = spellings.selectExpr("*", f"{normal_form('payer_name')} AS payer_norm")
-    best = "IF(payer_norm = '', NULL, get(candidates, 0))"
-    return with_candidates(forms, dictionary, threshold).selectExpr(
+    forms = with_normal_form(spellings)
+    has_rule = F.isnotnull("rule_payer")
+    best = F.when(F.col("payer_norm") != "", F.get("candidates", 0))
+    score = F.when(has_rule, RULE_SCORE).otherwise(F.zeroifnull(best["score"].cast("int")))
+    matched_by = F.when(has_rule, "rule").when(F.isnotnull(best), "fuzzy").otherwise("none")
+    return with_rule_payer(with_candidates(forms, dictionary, threshold), dictionary).select(
         *forms.columns,
-        f"coalesce(rule_payer, {best}.display_name) AS payer_canonical",
-        f"IF(rule_payer IS NULL, coalesce(int({best}.score), 0), 100) AS match_score",
-        """CASE WHEN rule_payer IS NOT NULL THEN 'rule'
-                WHEN payer_canonical IS NOT NULL THEN 'fuzzy' ELSE 'none' END AS matched_by""",
+        F.coalesce("rule_payer", best["display_name"]).alias("payer_canonical"),
+        score.alias("match_score"),
+        matched_by.alias("matched_by"),
     )
 
 
 def score_candidates(charges: DataFrame, dictionary: PayerDictionary) -> DataFrame:
-    """Every non-empty form's ``score`` against every standard payer, with its ``candidate_rank``."""
+    """Each non-empty form's ``score`` against every standard payer, and its ``candidate_rank``."""
     forms = count_forms(charges).where("payer_norm != ''")
-    return sql(
-        """
-        SELECT payer_norm, candidate.*, place + 1 AS candidate_rank
-        FROM {scored} LATERAL VIEW posexplode(candidates) AS place, candidate
-        """,
-        scored=with_candidates(forms, dictionary, floor=0),
+    return (
+        with_candidates(forms, dictionary, floor=0)
+        .select("payer_norm", F.posexplode("candidates").alias("place", "candidate"))
+        .selectExpr("payer_norm", "candidate.*", "place + 1 AS candidate_rank")
     )
 
 
@@ -70,26 +71,25 @@ def standardize(
     added_columns: Sequence[str] = ADDED_COLUMNS,
     replace: bool = False,
 ) -> DataFrame:
-    """Add each row's normal form, standard payer and match score under the ``added_columns`` names.
+    """Add each row's normal form, standard payer and match score, named by ``added_columns``.
 
     With ``replace``, a matched spelling in ``column`` gives way to its standard name. Only distinct
     spellings are matched, and no row is added or lost.
     """
-    spellings = payer_spellings(rows, column).distinct()
-    matches = match_spellings(spellings, dictionary, threshold).selectExpr(
-        "payer_name AS _spelling", "struct(payer_norm, payer_canonical, match_score) AS _match"
+    matches = match_spellings(distinct_spellings(rows, column), dictionary, threshold).select(
+        F.col("payer_name").alias("_spelling"), F.struct(*ADDED_COLUMNS).alias("_match")
     )
-    keyed = rows.selectExpr("*", f"string({identifier(column)}) AS _spelling")
     form, payer, score = added_columns
-    values = {name: identifier(name) for name in rows.columns}
+    values = {
+        form: F.coalesce("_match.payer_norm", F.lit("")),
+        payer: F.col("_match.payer_canonical"),
+        score: F.zeroifnull("_match.match_score"),
+    }
     if replace:
-        values[column] = "coalesce(_match.payer_canonical, _spelling)"
-    values[form] = "coalesce(_match.payer_norm, '')"
-    values[payer] = "_match.payer_canonical"
-    values[score] = "coalesce(_match.match_score, 0)"
-    return join_lookup(keyed, measure(matches), ["_spelling"], "left").selectExpr(
-        *(f"{value} AS {identifier(name)}" for name, value in values.items())
-    )
+        values[column] = F.coalesce("_match.payer_canonical", "_spelling")
+    keyed = rows.withColumn("_spelling", F.col(quoted(column)).cast("string"))
+    matched = join_lookup(keyed, measure(matches), ["_spelling"], "left")
+    return matched.withColumns(values).drop("_spelling", "_match")
 
 
 def with_standard_payer(
@@ -99,20 +99,20 @@ def with_standard_payer(
 
     ``rows`` are derived from ``charges``, whose one column is the cheaper source of spellings.
     """
-    spellings = payer_spellings(charges).distinct()
-    matches = measure(match_spellings(spellings, dictionary).select("payer_name", "payer_canonical"))
-    return join_lookup(rows, matches, ["payer_name"], "left").selectExpr(
-        "*", f"coalesce(payer_canonical, {literal(UNMATCHED)}) AS payer"
+    matches = match_spellings(distinct_spellings(charges), dictionary)
+    payers = measure(matches.select("payer_name", "payer_canonical").dropna())
+    return join_lookup(rows, payers, ["payer_name"], "left").withColumn(
+        "payer", F.coalesce("payer_canonical", F.lit(UNMATCHED))
     )
 
 
-def payer_spellings(rows: DataFrame, column: str = "payer_name") -> DataFrame:
-    """The non-null values of ``column`` as ``payer_name``."""
-    return payer_column(rows, column).where("payer_name IS NOT NULL")
+def distinct_spellings(rows: DataFrame, column: str = "payer_name") -> DataFrame:
+    """The distinct non-null values of ``column`` as ``payer_name``."""
+    return payer_column(rows, column).where("payer_name IS NOT NULL").distinct()
 
 
 def payer_column(rows: DataFrame, column: str) -> DataFrame:
     """``column`` alone as ``payer_name``; refuses rows that lack it."""
     if column not in rows.columns:
         raise ValueError(f"There is no payer column {column!r} among {rows.columns}.")
-    return rows.selectExpr(f"string({identifier(column)}) AS payer_name")
+    return rows.select(F.col(quoted(column)).cast("string").alias("payer_name"))

@@ -3,8 +3,8 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chargeloom.functions.sql import literals
 from chargeloom.payers.dictionary import PayerDictionary, canon_table, derive_canon, rules_table
 from chargeloom.payers.matching import ADDED_COLUMNS, MATCH_THRESHOLD, payer_column, standardize
 from chargeloom.sources.csv_export import read_export, write_export
@@ -13,14 +13,22 @@ EXPORT_COLUMNS = ("description", "code", "code_type", "payer_name")
 
 # Ten orthopaedic procedures, the codes that are compared unless others are chosen.
 FOCUS_CODES = (
-    "20610", "20611", "27477", "27130", "20600", "20605", "29827", "29881", "26055", "29826",
+    "20610",
+    "20611",
+    "27477",
+    "27130",
+    "20600",
+    "20605",
+    "29827",
+    "29881",
+    "26055",
+    "29826",
 )
 
 
 def with_codes(charges: DataFrame, codes: Iterable[str]) -> DataFrame:
     """The charges whose stored code is exactly one of ``codes``, which are trimmed first."""
-    wanted = literals(code.strip() for code in codes)
-    return charges.where(f"code IN ({wanted})" if wanted else "false")
+    return charges.where(F.col("code").isin([code.strip() for code in codes]))
 
 
 def export_codes(charges: DataFrame, folder: str, codes: Iterable[str] = FOCUS_CODES) -> str:
@@ -47,9 +55,17 @@ def standardize_payer_names(
 ) -> DataFrame:
     """Standardize the payer ``column`` of a DataFrame, or of the CSV at the path ``data``.
 
-    ``standard`` is a list of names or a table like ``payer_canon``; without it, the commonest forms
-    in the data serve. ``rules`` map spellings to payers, as a mapping or a table like
-    ``payer_rules``. With ``output``, the result is also exported there as CSV.
+    Args:
+        standard: The standard payers, as a list of names or a table like ``payer_canon``. Without
+            it, the commonest forms in the data serve.
+        rules: Spellings and their payers, as a mapping or a table like ``payer_rules``.
+        threshold: The least similarity, from 0 to 100, that counts as a match.
+        added_columns: Names for the normal form, the standard payer and the score.
+        replace: Whether a matched spelling in ``column`` gives way to its standard name.
+        output: A folder to which the result is also exported as CSV.
+
+    Raises:
+        ValueError: If the data has no such column.
     """
     rows = read_export(spark, data) if isinstance(data, str) else data
     names = payer_column(rows, column)

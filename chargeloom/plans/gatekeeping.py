@@ -2,21 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from chargeloom.operators.formats import FORMAT_COLUMNS
-from chargeloom.operators.gate import judge
+from chargeloom.operators.gate import failed_files, gate_files, ready_files, store_verdicts
 from chargeloom.operators.heads import read_heads
 from chargeloom.operators.records import parse_records
 from chargeloom.reporting import report
-from chargeloom.scaling.checkpoints import measure
 from chargeloom.sources.commits import Commits
 from chargeloom.sources.landing import LandingFolder
 from chargeloom.sources.warehouse import AppendTable, Warehouse, append_together
 
+_VERDICT_COLUMNS = (
+    "file_id BIGINT, file_name STRING, status STRING, reason STRING, encoding STRING,"
+    " delimiter STRING"
+)
+_RECORD_COLUMNS = "file_id BIGINT, record_no BIGINT, cells ARRAY<STRING>"
+_QUARANTINE_COLUMNS = "file_id BIGINT, file_name STRING, file_path STRING, reason STRING"
+
 
 def quarantine_table(warehouse: Warehouse, owner: str, commits: Commits) -> AppendTable:
     """``<owner>_quarantine``: where each failed file lies, untouched, and why it failed."""
-    columns = "file_id BIGINT, file_name STRING, file_path STRING, reason STRING"
-    return AppendTable(warehouse, f"{owner}_quarantine", columns, commits)
+    return AppendTable(warehouse, f"{owner}_quarantine", _QUARANTINE_COLUMNS, commits)
 
 
 class Gatekeeper:
@@ -28,32 +32,22 @@ class Gatekeeper:
 
     def __init__(self, folder: LandingFolder, warehouse: Warehouse, table: str = "gate") -> None:
         self.folder = folder
-        self.verdicts = AppendTable(
-            warehouse,
-            table,
-            "file_id BIGINT, file_name STRING, status STRING, reason STRING, encoding STRING,"
-            " delimiter STRING",
-        )
-        self.ready_records = AppendTable(
-            warehouse,
-            f"{table}_ready",
-            "file_id BIGINT, record_no BIGINT, cells ARRAY<STRING>",
-            self.verdicts.commits,
-        )
-        self.quarantine = quarantine_table(warehouse, table, self.verdicts.commits)
+        self.verdicts = AppendTable(warehouse, table, _VERDICT_COLUMNS)
+        commits = self.verdicts.commits
+        self.ready_records = AppendTable(warehouse, f"{table}_ready", _RECORD_COLUMNS, commits)
+        self.quarantine = quarantine_table(warehouse, table, commits)
 
     def run(self, files: DataFrame | None = None) -> dict[str, int]:
         """Gate those of ``files``, by default the whole folder, that have no verdict yet."""
         listed = self.folder.list_files() if files is None else files
         deliveries = self.folder.read(self.verdicts.excluding(listed, "file_id"))
-        verdicts = judge(read_heads(deliveries).frame)
-        if verdicts.rows:
-            ready = verdicts.frame.where("status = 'ready'").select(*FORMAT_COLUMNS)
+        verdicts, counts = store_verdicts(gate_files(read_heads(deliveries)))
+        if any(counts.values()):
             append_together(
                 {
-                    self.verdicts: verdicts.frame,
-                    self.ready_records: parse_records(deliveries.lines, measure(ready)),
-                    self.quarantine: verdicts.frame.where("status = 'failed'"),
+                    self.verdicts: verdicts,
+                    self.ready_records: parse_records(deliveries.lines, ready_files(verdicts)),
+                    self.quarantine: failed_files(verdicts),
                 }
             )
-        return report("Gate", verdicts.metrics)
+        return report("Gate", counts)

@@ -3,18 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.analytics.amounts import priced
 from chargeloom.functions.amounts import AMOUNT_TYPE, to_dollars, to_units
 from chargeloom.operators.gate import gate_deliveries
 from chargeloom.operators.loads import latest_loads
+from chargeloom.operators.metadata import delivered_metadata, merge_metadata
 from chargeloom.payers.dictionary import PayerDictionary
 from chargeloom.payers.matching import standardize
-from chargeloom.plans.metadata_log import delivered_metadata, merge_metadata
 from chargeloom.plans.redelivery import latest_editions
-from chargeloom.scaling.checkpoints import checkpoint, measure
+from chargeloom.scaling.checkpoints import Measured, checkpoint, measure
 from chargeloom.scaling.joins import join_lookup
 from chargeloom.scaling.quantiles import aggregate_with_median
+from chargeloom.session import run_together
 from chargeloom.sources.deliveries import Deliveries
 from chargeloom.sources.warehouse import SnapshotTable, Warehouse
 
@@ -38,29 +40,17 @@ def current_prices(
     A spelling that matches no standard payer stands for itself.
     """
     verdicts = gate_deliveries(deliveries)
-    editions = latest_editions(deliveries.lines, verdicts, payer_prefixes)
-    kept = join_lookup(
-        latest_loads(charges.select(*_NEEDED)), editions.files, ["source_file"], "left_anti"
-    )
-    current = kept.unionByName(editions.charges.select(*_NEEDED))
-    prices = checkpoint(
-        priced(current, "code", "payer_name").selectExpr(
-            "source_file", "code", "payer_name AS payer", "price"
-        )
-    )
-    stats = aggregate_with_median(
-        standardize(prices, dictionary, "payer", replace=True),
-        ["source_file", "code", "payer"],
-        to_units("price"),
-        "median",
-        ["count(*) AS price_count", "min(price) AS min_price", "max(price) AS max_price"],
-    )
-    names = merge_metadata(metadata, delivered_metadata(verdicts)).select(
-        "source_file", "hospital_name"
-    )
-    return join_lookup(stats, measure(names), ["source_file"], "left").selectExpr(
-        "* EXCEPT (median)", f"{to_dollars('median')} AS median_price"
+    editions, loaded, names = run_together(
+        charges.sparkSession,
+        [
+            lambda: latest_editions(deliveries.lines, verdicts, payer_prefixes),
+            lambda: latest_loads(charges.select(*_NEEDED)),
+            lambda: _hospital_names(metadata, verdicts),
+        ],
     )
+    kept = join_lookup(loaded, measure(editions.files), ["source_file"], "left_anti")
+    stats = _price_stats(kept.unionByName(editions.charges.select(*_NEEDED)), dictionary)
+    return join_lookup(stats, names, ["source_file"], "left")
 
 
 def publish_mart(prices: DataFrame, warehouse: Warehouse, table: str = "price_mart") -> DataFrame:
@@ -68,3 +58,22 @@ def publish_mart(prices: DataFrame, warehouse: Warehouse, table: str = "price_ma
     mart = SnapshotTable(warehouse, table, MART_COLUMNS)
     mart.replace(prices)
     return mart.read()
+
+
+def _hospital_names(metadata: DataFrame, heads: DataFrame) -> Measured:
+    current = merge_metadata(metadata, delivered_metadata(heads))
+    return measure(current.select("source_file", "hospital_name"))
+
+
+def _price_stats(charges: DataFrame, dictionary: PayerDictionary) -> DataFrame:
+    prices = priced(charges, "code", "payer_name")
+    stored = checkpoint(prices.selectExpr("source_file", "code", "payer_name AS payer", "price"))
+    stats = aggregate_with_median(
+        standardize(stored, dictionary, "payer", replace=True),
+        ["source_file", "code", "payer"],
+        to_units(F.col("price")),
+        F.count("*").alias("price_count"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    return stats.withColumn("median_price", to_dollars(F.col("median"))).drop("median")

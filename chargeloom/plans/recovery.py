@@ -1,43 +1,84 @@
-"""Finding files that were logged but never loaded, and where the archive has them."""
+"""Finding files that were logged but never loaded, and getting them back from the archive."""
 
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.operators import reconcile
 from chargeloom.reporting import report
-from chargeloom.scaling.checkpoints import measure
+from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing, measure
+from chargeloom.scaling.joins import join_unique
 from chargeloom.sources.csv_export import write_csv
+from chargeloom.sources.landing import LandingFolder
+from chargeloom.sources.plain_files import copy_files
+
+_STATUSES = ("copied", "missing", "error")
 
 
 def report_missing_files(
-    metadata: DataFrame, charges: DataFrame, archive: DataFrame, landed: DataFrame, folder: str
+    metadata: DataFrame, charges: DataFrame, archive: DataFrame, landed: DataFrame, reports: str
+) -> DataFrame:
+    """From listings alone, plan which archive files to copy back; ``reports`` gets the plan."""
+    return _write_report(_plan(metadata, charges, archive, landed), reports)
+
+
+def restore_missing_files(
+    metadata: DataFrame,
+    charges: DataFrame,
+    archive: str,
+    landing: str,
+    reports: str,
+    dry_run: bool = False,
 ) -> DataFrame:
-    """Plan which archive files to copy back, and write the plan to a dated report in ``folder``.
+    """Copy the missing files from the folder ``archive`` to ``landing``, under names free there.
 
-    No report is written when nothing is missing.
+    A copy that fails gets the status 'error' in the report. A ``dry_run`` only writes the report.
     """
-    missing = reconcile.logged_without_charges(metadata, charges)
-    plan = measure(
-        reconcile.plan_recovery(missing, reconcile.index_archive(archive), landed),
-        copied="count_if(status = 'copied')",
-        missing="count_if(status = 'missing')",
-    )
-    if plan.rows:
-        lines = plan.frame.select("status", "path", "source_path", "source_file")
-        write_csv(lines, _dated(folder, "missing_files"))
-    report("Recovery", plan.metrics)
-    return plan.frame
+    spark = metadata.sparkSession
+    archived, landed = (LandingFolder(spark, path).list_files() for path in (archive, landing))
+    plan = _plan(metadata, charges, archived, landed)
+    return _write_report(plan if dry_run else _copy_back(plan, landing), reports)
 
 
-def report_archive_index(archive: DataFrame, folder: str) -> DataFrame:
+def report_archive_index(archive: DataFrame, reports: str) -> DataFrame:
     """Index the archive by name, and write any paths skipped as duplicates to a dated report."""
-    index = measure(reconcile.index_archive(archive), skipped="coalesce(sum(skipped_paths), 0)")
+    skipped = F.coalesce(F.sum("skipped_paths"), F.lit(0))
+    index = measure(reconcile.index_archive(archive), skipped=skipped)
     if index.metrics["skipped"]:
-        write_csv(reconcile.duplicate_paths(archive, index), _dated(folder, "duplicate_paths"))
+        write_csv(reconcile.duplicate_paths(archive, index), _dated(reports, "duplicate_paths"))
     report("Archive index", {"names": index.rows, **index.metrics})
     return index.frame
 
 
+def _plan(
+    metadata: DataFrame, charges: DataFrame, archive: DataFrame, landed: DataFrame
+) -> DataFrame:
+    missing = reconcile.logged_without_charges(metadata, charges)
+    return reconcile.plan_recovery(missing, reconcile.index_archive(archive), landed)
+
+
+def _copy_back(plan: DataFrame, landing: str) -> DataFrame:
+    requests = checkpoint(plan.withColumn("file_id", F.monotonically_increasing_id()))
+    copies = requests.where("status = 'copied'").selectExpr(
+        "file_id", "source_path AS file_path", "path AS destination"
+    )
+    status = F.when(F.isnull("write_error"), F.col("status")).otherwise("error")
+    outcomes = join_unique(requests, copy_files(copies, landing).frame, ["file_id"], "left")
+    return outcomes.withColumn("status", status).selectExpr(*plan.columns, "write_error AS error")
+
+
+def _write_report(outcomes: DataFrame, reports: str) -> DataFrame:
+    """Report the count of each status, and write the outcomes unless there are none."""
+    stored, counts = checkpoint_observing(
+        outcomes, **{status: F.count_if(F.col("status") == status) for status in _STATUSES}
+    )
+    if any(counts.values()):
+        lines = stored.select("status", "path", *stored.drop("status", "path").columns)
+        write_csv(lines, _dated(reports, "missing_files"))
+    report("Recovery", counts)
+    return stored
+
+
 def _dated(folder: str, subject: str) -> str:
     return f"{folder}/{subject}_{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}.csv"

@@ -4,35 +4,44 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.columns import CHARGE_TABLE_COLUMNS
-from chargeloom.functions.sql import sql
 from chargeloom.operators.gate import gate_deliveries, ready_files
 from chargeloom.operators.loads import compact, latest_deliveries
-from chargeloom.operators.unpivot import standard_records, tall_charges
+from chargeloom.operators.unpivot import standard_rows, tall_charges
 from chargeloom.reporting import report
-from chargeloom.scaling.checkpoints import Measured, checkpoint, measure
+from chargeloom.scaling.checkpoints import checkpoint_observing, measure
 from chargeloom.scaling.joins import join_lookup
 from chargeloom.sources.deliveries import Deliveries
 from chargeloom.sources.tables import SCHEMAS
 from chargeloom.sources.warehouse import AppendTable, SnapshotTable, Warehouse, append_together
 
+_SEED_LABEL = "seed"
+_REPLACED_COLUMNS = "source_file STRING, file_id BIGINT"
+
 
 class Editions(NamedTuple):
-    """The latest ready delivery of each name: which ``files`` they are, and their ``charges``."""
+    """The latest ready delivery of each name: how many, which ``files``, and their ``charges``."""
 
-    files: Measured
+    file_count: int
+    files: DataFrame
     charges: DataFrame
 
 
 def latest_editions(
     lines: DataFrame, verdicts: DataFrame, payer_prefixes: Sequence[str]
 ) -> Editions:
-    """Pick and load the editions that count. Their ``loaded_at`` is the time at which they landed."""
-    chosen = checkpoint(latest_deliveries(ready_files(verdicts)))
-    files = measure(chosen.selectExpr("file_id", "file_name AS source_file"))
-    charges = tall_charges(standard_records(lines, chosen, payer_prefixes))
-    return Editions(files, charges.selectExpr(*CHARGE_TABLE_COLUMNS, "landed_at AS loaded_at"))
+    """Pick and load the editions that count. Their ``loaded_at`` is the time that they landed."""
+    chosen, counted = checkpoint_observing(
+        latest_deliveries(ready_files(verdicts)), files=F.count("*")
+    )
+    charges = tall_charges(standard_rows(lines, chosen, payer_prefixes))
+    return Editions(
+        counted["files"],
+        chosen.selectExpr("file_id", "file_name AS source_file"),
+        charges.selectExpr(*CHARGE_TABLE_COLUMNS, "landed_at AS loaded_at"),
+    )
 
 
 class ReplaceableCharges:
@@ -45,9 +54,8 @@ class ReplaceableCharges:
 
     def __init__(self, warehouse: Warehouse, name: str = "charges") -> None:
         self._rows = AppendTable(warehouse, f"{name}_rows", SCHEMAS["staged_charges"])
-        self._replaced = AppendTable(
-            warehouse, f"{name}_replaced", "source_file STRING, file_id BIGINT", self._rows.commits
-        )
+        commits = self._rows.commits
+        self._replaced = AppendTable(warehouse, f"{name}_replaced", _REPLACED_COLUMNS, commits)
         warehouse.spark.sql(
             f"""
             CREATE VIEW IF NOT EXISTS {warehouse.full_name(name)} AS
@@ -59,34 +67,32 @@ class ReplaceableCharges:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        rows = self._rows.read_with_commit()
-        replacements = sql(
-            "SELECT source_file, max(commit) AS replaced_in FROM {replaced} GROUP BY source_file",
-            replaced=self._replaced.read_with_commit(),
-        )
+        replaced = self._replaced.read_with_commit()
+        last = measure(replaced.groupBy("source_file").agg(F.max("commit").alias("replaced_in")))
         return (
-            join_lookup(rows, measure(replacements), ["source_file"], "left")
+            join_lookup(self._rows.read_with_commit(), last, ["source_file"], "left")
             .where("replaced_in IS NULL OR commit >= replaced_in")
-            .selectExpr(*self._rows.column_names)
+            .select(*self._rows.column_names)
         )
 
     def seed(self, charges: DataFrame) -> None:
         """Start the table from earlier loads, unless it has been started before."""
-        if not self._rows.commits.has("seed"):
-            append_together({self._rows: charges, self._replaced: self._replaced.read().limit(0)}, "seed")
+        if not self._rows.commits.has(_SEED_LABEL):
+            no_names = self._replaced.read_with_commit([])
+            append_together({self._rows: charges, self._replaced: no_names}, _SEED_LABEL)
 
     def apply(self, deliveries: Deliveries, payer_prefixes: Sequence[str]) -> dict[str, int]:
         """Let the latest ready delivery of each name replace that name's rows, even with none."""
         editions = latest_editions(deliveries.lines, gate_deliveries(deliveries), payer_prefixes)
-        if editions.files.rows:
-            append_together({self._rows: editions.charges, self._replaced: editions.files.frame})
-        return report("Redelivery", {"replaced_names": editions.files.rows})
+        if editions.file_count:
+            append_together({self._rows: editions.charges, self._replaced: editions.files})
+        return report("Redelivery", {"replaced_names": editions.file_count})
 
 
 def write_compacted(
     charges: DataFrame, warehouse: Warehouse, table: str = "compacted_charges"
 ) -> DataFrame:
-    """Write the distinct rows of each file's latest load to ``table``; ``charges`` stay as they are."""
+    """Write the distinct rows of each file's latest load to ``table``, leaving ``charges`` be."""
     compacted = SnapshotTable(warehouse, table, f"{SCHEMAS['staged_charges']}, copies BIGINT")
     compacted.replace(compact(charges))
     return compacted.read()

@@ -6,31 +6,32 @@ with the header, so that many tasks write it. ``report`` lists every file with i
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargeloom.functions.delimited import join_cells
 from chargeloom.functions.file_names import CSV_FILES
-from chargeloom.functions.sql import sql
-from chargeloom.operators.gate import gate_deliveries, ready_files
-from chargeloom.operators.headers import standardized_rows
-from chargeloom.operators.repair import repaired_rows, table_records
+from chargeloom.operators.gate import FAILED, gate_deliveries, ready_files
+from chargeloom.operators.headers import standardized_tables
+from chargeloom.operators.repair import repaired_tables
 from chargeloom.reporting import report
-from chargeloom.scaling.checkpoints import Measured, group_limit, measure
-from chargeloom.scaling.joins import join_lookup
+from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing
+from chargeloom.scaling.joins import join_unique
 from chargeloom.sources.commits import new_edition
 from chargeloom.sources.csv_export import write_csv
 from chargeloom.sources.deliveries import Deliveries
-from chargeloom.sources.plain_files import write_lines
+from chargeloom.sources.plain_files import write_tables
+
+PART_ROWS_SETTING = "spark.chargeloom.rowsPerPart"
+DEFAULT_PART_ROWS = 50_000
 
 
 def write_repaired_files(
     deliveries: Deliveries, output: str, patterns: tuple[str, ...] = CSV_FILES
 ) -> DataFrame:
-    """Write the ready files without their preamble and with ragged rows repaired; returns the rows."""
+    """Write the ready files without preamble and with ragged rows repaired; returns the rows."""
     verdicts = gate_deliveries(deliveries, patterns)
-    rows = repaired_rows(table_records(deliveries.lines, ready_files(verdicts)))
-    return _publish(rows, verdicts, output, "Preamble removal").select(
-        "file_id", "row_no", "cells", "repaired"
-    )
+    rows = checkpoint(repaired_tables(deliveries.lines, ready_files(verdicts)))
+    report("Preamble removal", _publish(rows, verdicts, output))
+    return rows.drop("file_name")
 
 
 def write_standardized_files(
@@ -38,53 +39,42 @@ def write_standardized_files(
 ) -> DataFrame:
     """Like ``write_repaired_files``, with standard column names and without notes columns."""
     verdicts = gate_deliveries(deliveries, patterns)
-    rows = standardized_rows(deliveries.lines, ready_files(verdicts))
-    return _publish(rows, verdicts, output, "Column standardization").drop("repaired")
+    rows = checkpoint(standardized_tables(deliveries.lines, ready_files(verdicts)))
+    report("Column standardization", _publish(rows, verdicts, output))
+    return rows.drop("file_name", "repaired")
 
 
-def _publish(rows: DataFrame, verdicts: DataFrame, output: str, title: str) -> DataFrame:
-    stored = measure(rows, last_row="coalesce(max(row_no), 0)")
+def _publish(rows: DataFrame, verdicts: DataFrame, output: str) -> dict[str, int]:
+    """Write the files and their report, and return the totals."""
+    sizes = rows.groupBy("file_id").agg(
+        (F.count("*") - 1).alias("data_rows"),
+        F.count_if("repaired").alias("repaired_rows"),
+        F.max("row_no").alias("last_row_no"),
+    )
+    error = F.coalesce("write_error", F.when(F.col("status") == FAILED, F.col("reason")))
     with new_edition(rows.sparkSession, output) as edition:
-        failures = write_lines(_lines_in_parts(stored, verdicts), edition)
-        outcomes = measure(
-            sql(
-                """
-                SELECT /*+ MERGE(r, w) */ file_id, file_name, data_rows, repaired_rows,
-                       coalesce(write_error, IF(status = 'failed', reason, NULL)) AS error
-                FROM {verdicts}
-                LEFT JOIN (
-                    SELECT file_id, count(*) - 1 AS data_rows, count_if(repaired) AS repaired_rows
-                    FROM {rows} GROUP BY file_id
-                ) AS r USING (file_id)
-                LEFT JOIN {failures} AS w USING (file_id)
-                """,
-                verdicts=verdicts,
-                rows=stored.frame,
-                failures=failures.frame.dropDuplicates(["file_id"]),
+        failures = write_tables(_in_parts(rows, sizes), edition)
+        sized = join_unique(verdicts, sizes, ["file_id"], "left")
+        outcomes, totals = checkpoint_observing(
+            join_unique(sized, failures.frame, ["file_id"], "left").select(
+                "file_id", "file_name", "data_rows", "repaired_rows", error.alias("error")
             ),
-            succeeded="count_if(error IS NULL)",
-            total="count(*)",
-            repaired_rows="coalesce(sum(repaired_rows), 0)",
+            succeeded=F.count_if(F.isnull("error")),
+            total=F.count("*"),
+            repaired_rows=F.coalesce(F.sum("repaired_rows"), F.lit(0)),
         )
-        write_csv(outcomes.frame, f"{edition}/report")
-    report(title, outcomes.metrics)
-    return stored.frame
+        write_csv(outcomes, f"{edition}/report")
+    return totals
 
 
-def _lines_in_parts(rows: Measured, files: DataFrame) -> DataFrame:
-    rows_per_part = group_limit(files.sparkSession)
-    lines = rows.frame.selectExpr(
-        "file_id",
-        f"row_no DIV {rows_per_part} AS part",
-        "row_no AS line_no",
-        f"{join_cells('cells')} AS line",
-    )
-    if rows.metrics["last_row"] >= rows_per_part:
-        later_parts = measure(lines.where("part > 0").select("file_id", "part").distinct())
-        headers = lines.where("line_no = 0").drop("part")
-        lines = lines.unionByName(join_lookup(headers, later_parts, ["file_id"]))
-    named = join_lookup(lines, measure(files.select("file_id", "file_name")), ["file_id"])
-    prefix = "IF(part = 0, '', format_string('part-%06d-', part))"
-    return named.selectExpr(
-        "file_id", f"concat(file_id, '/', {prefix}, file_name) AS destination", "line_no", "line"
+def _in_parts(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The rows with their ``destination``, and the header once for every part of its file."""
+    part_rows = int(rows.sparkSession.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
+    all_parts = F.sequence(F.lit(0), F.floor(F.col("last_row_no") / part_rows))
+    headers = join_unique(rows.where("row_no = 0"), sizes, ["file_id"]).select(
+        *rows.columns, F.explode(all_parts).alias("part")
     )
+    body = rows.where("row_no > 0").withColumn("part", F.floor(F.col("row_no") / part_rows))
+    prefix = F.when(F.col("part") == 0, "").otherwise(F.format_string("part-%06d-", "part"))
+    destination = F.concat("file_id", F.lit("/"), prefix, "file_name")
+    return headers.unionByName(body).withColumn("destination", destination)

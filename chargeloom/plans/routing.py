@@ -1,6 +1,7 @@
 """Sorting the files of a landing folder into one folder per layout."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.operators.heads import read_heads
 from chargeloom.operators.layouts import (
@@ -10,7 +11,8 @@ from chargeloom.operators.layouts import (
     plan_routes,
 )
 from chargeloom.reporting import report
-from chargeloom.scaling.checkpoints import measure
+from chargeloom.scaling.checkpoints import checkpoint_observing
+from chargeloom.scaling.joins import join_unique
 from chargeloom.sources.commits import new_edition
 from chargeloom.sources.csv_export import write_csv
 from chargeloom.sources.landing import LandingFolder
@@ -28,18 +30,21 @@ def route_by_layout(
     Files that fit no layout, or cannot be copied, stay where they are and are listed under
     ``held``. Returns every file's layout and destination; a ``dry_run`` does only that.
     """
-    classified = classify_layouts(read_heads(folder.read()).frame, matching)
-    routes = measure(plan_routes(classified), routed="count(destination)")
-    routed = routes.metrics["routed"]
-    if not dry_run:
-        with new_edition(folder.spark, output) as edition:
-            failures = copy_files(routes.frame.where("destination IS NOT NULL"), edition)
-            held = routes.frame.join(failures.frame, "file_id", "left").selectExpr(
-                "file_id",
-                "file_path",
-                "coalesce(write_error, read_error, nvl2(layout, NULL, 'No layout fits')) AS reason",
-            )
-            write_csv(held.where("reason IS NOT NULL"), f"{edition}/held")
-        routed -= failures.rows
-    report("Routing", {"routed": routed, "held": routes.rows - routed, "dry_run": dry_run})
-    return routes.frame
+    classified = classify_layouts(read_heads(folder.read()), matching).drop("records")
+    routes, counts = checkpoint_observing(
+        plan_routes(classified), files=F.count("*"), routed=F.count("destination")
+    )
+    routed = counts["routed"] if dry_run else counts["routed"] - _copy(routes, output)
+    report("Routing", {"routed": routed, "held": counts["files"] - routed, "dry_run": dry_run})
+    return routes
+
+
+def _copy(routes: DataFrame, output: str) -> int:
+    """Copy the routed files and list the others; returns the number of failed copies."""
+    reason = F.coalesce("write_error", "read_error", F.when(F.isnull("layout"), "No layout fits"))
+    with new_edition(routes.sparkSession, output) as edition:
+        failures = copy_files(routes.where("destination IS NOT NULL"), edition)
+        outcomes = join_unique(routes, failures.frame, ["file_id"], "left")
+        held = outcomes.select("file_id", "file_path", reason.alias("reason")).dropna()
+        write_csv(held, f"{edition}/held")
+    return failures.rows

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.functions.dates import utc_date
-from chargeloom.functions.sql import sql
-from chargeloom.operators.gate import gate_deliveries, ready_files
-from chargeloom.operators.unpivot import standard_records, tall_charges
-from chargeloom.plans.ingest import with_charge_rows
+from chargeloom.operators.gate import FAILED, READY, gate_deliveries, ready_files
+from chargeloom.operators.loads import with_charge_rows
+from chargeloom.operators.unpivot import standard_rows, tall_charges
+from chargeloom.scaling.joins import join_unique
 from chargeloom.sources.deliveries import Deliveries
 from chargeloom.sources.warehouse import SnapshotTable, Warehouse
 
@@ -19,26 +20,30 @@ _OUTCOME_COLUMNS = (
 
 
 def file_outcomes(deliveries: Deliveries, payer_prefixes: Sequence[str]) -> DataFrame:
-    """Per file: 'ignored', 'failed', 'no_charges' or 'loaded', with the reason and its row counts."""
+    """Per file: 'ignored', 'failed', 'no_charges' or 'loaded', with the reason and row counts."""
     verdicts = gate_deliveries(deliveries)
-    charges = tall_charges(standard_records(deliveries.lines, ready_files(verdicts), payer_prefixes))
-    return sql(
-        """
-        SELECT /*+ MERGE(v, l) */ file_id, f.file_name, f.landed_at,
-               CASE WHEN status IS NULL THEN 'ignored' WHEN status = 'failed' THEN 'failed'
-                    WHEN charge_rows = 0 THEN 'no_charges' ELSE 'loaded' END AS outcome,
-               CASE outcome WHEN 'ignored' THEN 'Not a CSV file'
-                            WHEN 'no_charges' THEN 'No row has a CPT code and a standard charge'
-                            ELSE v.reason END AS reason,
-               coalesce(line_count, 0) AS line_count, charge_rows
-        FROM {files} AS f
-        LEFT JOIN {verdicts} AS v USING (file_id)
-        LEFT JOIN (SELECT file_id, count(*) AS line_count FROM {lines} GROUP BY file_id) AS l
-            USING (file_id)
-        """,
-        files=with_charge_rows(deliveries.files, charges),
-        verdicts=verdicts,
-        lines=deliveries.lines,
+    charges = tall_charges(standard_rows(deliveries.lines, ready_files(verdicts), payer_prefixes))
+    files = with_charge_rows(deliveries.files, charges)
+    line_counts = deliveries.lines.groupBy("file_id").count()
+    for facts in (verdicts.select("file_id", "status", "reason"), line_counts):
+        files = join_unique(files, facts, ["file_id"], "left")
+
+    is_ignored, is_failed = F.isnull("status"), F.col("status") == FAILED
+    is_bare = (F.col("status") == READY) & (F.col("charge_rows") == 0)
+    outcome = F.when(is_ignored, "ignored").when(is_failed, FAILED).when(is_bare, "no_charges")
+    reason = (
+        F.when(is_ignored, "Not a CSV file")
+        .when(is_bare, "No row has a CPT code and a standard charge")
+        .otherwise(F.col("reason"))
+    )
+    return files.select(
+        "file_id",
+        "file_name",
+        "landed_at",
+        outcome.otherwise("loaded").alias("outcome"),
+        reason.alias("reason"),
+        F.zeroifnull("count").alias("line_count"),
+        "charge_rows",
     )
 
 
@@ -51,11 +56,12 @@ def summarize_by_day(
     """Write ``file_outcomes`` to ``table``, and return its totals per UTC day and outcome."""
     outcomes = SnapshotTable(warehouse, table, _OUTCOME_COLUMNS)
     outcomes.replace(file_outcomes(deliveries, payer_prefixes))
-    return sql(
-        f"""
-        SELECT {utc_date("landed_at")} AS landed_on, outcome, count(*) AS file_count,
-               sum(line_count) AS line_count, sum(charge_rows) AS charge_rows
-        FROM {{outcomes}} GROUP BY ALL
-        """,
-        outcomes=outcomes.read(),
+    return (
+        outcomes.read()
+        .groupBy(utc_date("landed_at").alias("landed_on"), "outcome")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("line_count").alias("line_count"),
+            F.sum("charge_rows").alias("charge_rows"),
+        )
     )

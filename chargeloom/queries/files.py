@@ -8,8 +8,8 @@ from chargeloom.operators.heads import preview_cells, read_heads
 from chargeloom.operators.inventory import inventory
 from chargeloom.operators.records import parse_records
 from chargeloom.plans import rewriting, run_summary
-from chargeloom.scaling.checkpoints import measure
 from chargeloom.session import scratch_folder
+from chargeloom.sources.deliveries import Deliveries
 from chargeloom.sources.tables import InputTables
 from chargeloom.sources.warehouse import Warehouse
 
@@ -18,58 +18,57 @@ PREVIEW_RECORDS = 5
 
 def inventory_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delimited files with their sizes, and the first file that has the same bytes."""
-    return inventory(InputTables(spark, data_dir).deliveries().named(DELIMITED_FILES))
+    return inventory(_deliveries(spark, data_dir).named(DELIMITED_FILES))
 
 
 def detect_file_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file is UTF-8 or Windows-1252, judged by all of its bytes."""
-    return formats.describe_encodings(InputTables(spark, data_dir).deliveries())
+    return formats.describe_encodings(_deliveries(spark, data_dir))
 
 
 def detect_file_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's delimiter, and how consistently its opening lines use it."""
-    found = formats.detect_formats(InputTables(spark, data_dir).deliveries())
+    found = formats.read_openings(_deliveries(spark, data_dir))
     return found.select("file_id", "delimiter", "agreeing_lines", "usual_count")
 
 
 def parse_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All non-blank records of all files, numbered and split into cells."""
-    deliveries = InputTables(spark, data_dir).deliveries()
-    files = measure(formats.detect_formats(deliveries).select(*formats.FORMAT_COLUMNS))
-    return parse_records(deliveries.lines, files).select("file_id", "record_no", "line_count", "cells")
+    deliveries = _deliveries(spark, data_dir)
+    return parse_records(deliveries.lines, read_heads(deliveries, count=0))
 
 
 def preview_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five records of each file, cell by cell."""
-    return preview_cells(read_heads(InputTables(spark, data_dir).deliveries(), PREVIEW_RECORDS).frame)
+    return preview_cells(read_heads(_deliveries(spark, data_dir), PREVIEW_RECORDS))
 
 
 def check_preamble_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each file's first three records look like metadata and a header."""
-    return gate.preamble_shapes(read_heads(InputTables(spark, data_dir).deliveries()).frame)
+    return gate.preamble_shapes(read_heads(_deliveries(spark, data_dir)))
 
 
 def detect_header_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file's header is its first or its third record."""
-    located = headers.locate_headers(read_heads(InputTables(spark, data_dir).deliveries()).frame)
+    located = headers.locate_headers(read_heads(_deliveries(spark, data_dir)))
     return located.select("file_id", "first_score", "third_score", "skip_rows")
 
 
 def map_metadata_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wording of a metadata key, and the standard field that it maps to."""
-    return metadata.map_keys(read_heads(InputTables(spark, data_dir).deliveries(), 1).frame)
+    return metadata.map_keys(read_heads(_deliveries(spark, data_dir), count=1))
 
 
 def strip_preamble_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ready files' headers and data rows at the header's width, also written out as files."""
-    deliveries = InputTables(spark, data_dir).deliveries()
+    deliveries = _deliveries(spark, data_dir)
     return rewriting.write_repaired_files(deliveries, scratch_folder(spark, "repaired"))
 
 
 def count_row_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ready file, the records that were too long, too short or without any value."""
     tables = InputTables(spark, data_dir)
-    return repair.count_repairs(repair.table_records(tables["file_lines"], _ready_files(tables)))
+    return repair.count_repairs(tables["file_lines"], _ready_files(tables))
 
 
 def standardize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +79,14 @@ def standardize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ready files with standard names and without notes columns, also written out as files."""
-    deliveries = InputTables(spark, data_dir).deliveries()
+    deliveries = _deliveries(spark, data_dir)
     return rewriting.write_standardized_files(deliveries, scratch_folder(spark, "standardized"))
 
 
 def clean_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized data rows without padding, commas and percent signs."""
     tables = InputTables(spark, data_dir)
-    rows = headers.standardized_rows(tables["file_lines"], _ready_files(tables))
+    rows = headers.standardized_tables(tables["file_lines"], _ready_files(tables))
     return repair.strip_number_marks(rows)
 
 
@@ -126,20 +125,20 @@ def split_payer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpivot_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per data row and numbered pair of code columns."""
     tables = InputTables(spark, data_dir)
-    return unpivot.unpivot_codes(_mapped_records(tables, _ready_files(tables)))
+    return unpivot.unpivot_codes(_mapped_rows(tables, _ready_files(tables)))
 
 
 def unpivot_payer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per data row and payer plan."""
     tables = InputTables(spark, data_dir)
-    return unpivot.unpivot_payers(_mapped_records(tables, _ready_files(tables)))
+    return unpivot.unpivot_payers(_mapped_rows(tables, _ready_files(tables)))
 
 
 def count_load_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ready file, the unpivoted rows that a load keeps, and those that each rule drops."""
     tables = InputTables(spark, data_dir)
     ready = _ready_files(tables)
-    return unpivot.count_drops(_mapped_records(tables, ready), ready)
+    return unpivot.count_drops(_mapped_rows(tables, ready), ready)
 
 
 def summarize_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,13 +149,17 @@ def summarize_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
+    return InputTables(spark, data_dir).deliveries()
+
+
 def _ready_files(tables: InputTables) -> DataFrame:
     return gate.ready_files(gate.gate_deliveries(tables.deliveries()))
 
 
 def _delimited_heads(tables: InputTables) -> DataFrame:
-    return read_heads(tables.deliveries().named(DELIMITED_FILES)).frame
+    return read_heads(tables.deliveries().named(DELIMITED_FILES))
 
 
-def _mapped_records(tables: InputTables, ready: DataFrame) -> DataFrame:
-    return unpivot.standard_records(tables["file_lines"], ready, tables.payer_prefixes())
+def _mapped_rows(tables: InputTables, ready: DataFrame) -> DataFrame:
+    return unpivot.standard_rows(tables["file_lines"], ready, tables.payer_prefixes())

@@ -11,7 +11,7 @@ from chargeloom.sources.tables import InputTables
 def normalize_payer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling with its normal form, which ignores case, punctuation, filler and word order."""
     charges = InputTables(spark, data_dir)["staged_charges"]
-    return forms.count_spellings(matching.payer_spellings(charges))
+    return forms.count_spellings(charges.where("payer_name IS NOT NULL"))
 
 
 def prepare_payer_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +27,9 @@ def score_payer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_payer_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling with its standard payer, its score, and whether a rule or similarity chose it."""
+    """Each spelling with its standard payer and score, and whether a rule or likeness chose it."""
     tables = InputTables(spark, data_dir)
-    spellings = matching.payer_spellings(tables["staged_charges"]).distinct()
+    spellings = matching.distinct_spellings(tables["staged_charges"])
     return matching.match_spellings(spellings, stored_dictionary(tables))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chargeloom.functions.file_names import CSV_FILES
 from chargeloom.operators import reconcile
 from chargeloom.operators.heads import PREAMBLE_RECORDS, read_heads
-from chargeloom.operators.metadata import latest_metadata
+from chargeloom.operators.metadata import delivered_metadata, latest_metadata
 from chargeloom.payers.dictionary import stored_dictionary
 from chargeloom.plans import exports, metadata_log, price_mart, recovery, redelivery
 from chargeloom.session import run_together, scratch_folder
@@ -30,8 +30,8 @@ def upsert_hospital_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     current = metadata_log.current_metadata_table(Warehouse.scratch(spark))
     current.replace(latest_metadata(tables["hospital_metadata"]))
-    heads = read_heads(tables.deliveries().named(CSV_FILES), PREAMBLE_RECORDS).frame
-    return metadata_log.upsert_metadata(current, metadata_log.delivered_metadata(heads))
+    heads = read_heads(tables.deliveries().named(CSV_FILES), PREAMBLE_RECORDS)
+    return metadata_log.upsert_metadata(current, delivered_metadata(heads))
 
 
 def compact_staged_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +97,10 @@ def export_code_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_all_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four columns of all charges, exported as plain and as gzip CSV, and the latter read back."""
-    folder = scratch_folder(spark, "export")
+    plain, compressed = scratch_folder(spark, "export"), scratch_folder(spark, "export")
     export = partial(exports.export_charges, InputTables(spark, data_dir)["staged_charges"])
-    run_together(spark, [partial(export, f"{folder}/plain"), partial(export, f"{folder}/gzip", "gzip")])
-    return read_export(spark, f"{folder}/gzip", exports.EXPORT_COLUMNS)
+    run_together(spark, [partial(export, plain), partial(export, compressed, "gzip")])
+    return read_export(spark, compressed, exports.EXPORT_COLUMNS)
 
 
 def clean_payer_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +116,5 @@ def clean_payer_export(spark: SparkSession, data_dir: str) -> DataFrame:
         replace=True,
         output=f"{folder}/cleaned",
     )
-    return read_export(spark, f"{folder}/cleaned", cleaned.columns).selectExpr(
-        "* EXCEPT (match_score)", "int(match_score) AS match_score"
-    )
+    read_back = read_export(spark, f"{folder}/cleaned", cleaned.columns)
+    return read_back.withColumn("match_score", read_back["match_score"].cast("int"))

@@ -5,14 +5,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from chargeloom.functions.sql import identifier
+from chargeloom.columns import quoted
 from chargeloom.session import shared_folder
 
 GROUP_LIMIT_SETTING = "spark.chargeloom.maxRowsPerGroup"
+DEFAULT_GROUP_LIMIT = 250_000
 
 _FIELD_OVERHEAD_BYTES = 16
 
@@ -42,30 +42,37 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def measure(frame: DataFrame, **metrics: str) -> Measured:
-    """Checkpoint ``frame``, taking its size and the named SQL aggregates in the same pass."""
-    wanted = {"_rows": "count(*)", "_bytes": f"coalesce(sum({_row_bytes(frame)}), 0)", **metrics}
-    aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in wanted.items()]
+def checkpoint_observing(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``frame``, and return it with the named aggregates, taken in the same pass."""
     observation = Observation()
-    stored = checkpoint(frame.observe(observation, *aggregates))
-    values = dict(observation.get)
-    return Measured(stored, values.pop("_rows"), values.pop("_bytes"), values)
+    aggregates = (aggregate.alias(name) for name, aggregate in metrics.items())
+    return checkpoint(frame.observe(observation, *aggregates)), observation.get
+
+
+def measure(frame: DataFrame, **metrics: Column) -> Measured:
+    """Checkpoint ``frame``, taking its size and the named aggregates in the same pass."""
+    stored, found = checkpoint_observing(
+        frame, _rows=F.count("*"), _bytes=F.sum(_content_bytes(frame)), **metrics
+    )
+    rows, content_bytes = found.pop("_rows"), found.pop("_bytes") or 0
+    overhead = rows * len(frame.columns) * _FIELD_OVERHEAD_BYTES
+    return Measured(stored, rows, content_bytes + overhead, found)
 
 
 def group_limit(spark: SparkSession) -> int:
     """The most rows of one key that a single task may sort or hold."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, "250000"))
-
-
-def _row_bytes(frame: DataFrame) -> str:
-    sizes = [f"{_FIELD_OVERHEAD_BYTES * len(frame.schema)}L"]
-    for field in frame.schema:
-        name = identifier(field.name)
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            sizes.append(f"coalesce(octet_length({name}), 0)")
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            sizes.append(f"2L * coalesce(octet_length(CAST({name} AS STRING)), 0)")
-    return " + ".join(sizes)
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
+def _content_bytes(frame: DataFrame) -> Column:
+    """The bytes of a row's variable-length values; a nested one counts as twice its text."""
+    total = F.lit(0)
+    for name, kind in frame.dtypes:
+        if kind in ("string", "binary"):
+            total += F.zeroifnull(F.octet_length(quoted(name)))
+        elif kind.startswith(("array", "map", "struct")):
+            total += F.zeroifnull(F.octet_length(F.col(quoted(name)).cast("string"))) * 2
+    return total
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -6,8 +6,8 @@ Each step is a pre-aggregated minimum and a join, so no item's neighbours are ev
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargeloom.functions.sql import sql
 from chargeloom.scaling.checkpoints import checkpoint, measure
 from chargeloom.scaling.joins import join_lookup
 
@@ -18,19 +18,16 @@ def linked_components(memberships: DataFrame) -> DataFrame:
     Items that are their own root are left out. The items sharing a link are tied to the least of
     them rather than to one another, so a link shared by n items costs n edges.
     """
-    hubs = measure(
-        sql(
-            """
-            SELECT link, min(item) AS root FROM {memberships}
-            GROUP BY link HAVING min(item) < max(item)
-            """,
-            memberships=memberships,
-        )
+    hubs = (
+        memberships.groupBy("link")
+        .agg(F.min("item").alias("root"), F.max("item").alias("greatest"))
+        .where("root < greatest")
+        .drop("greatest")
     )
-    linked = join_lookup(memberships, hubs, ["link"]).where("item != root")
+    linked = join_lookup(memberships, measure(hubs), ["link"]).where("item != root")
     edges = checkpoint(linked.select("item", "root").distinct())
     while True:
-        neighbours = measure(_least_neighbours(edges), unsettled="count_if(NOT settled)")
+        neighbours = measure(_least_neighbours(edges), unsettled=F.count_if(~F.col("settled")))
         if not neighbours.metrics["unsettled"]:
             return edges
         lowered = join_lookup(edges, neighbours, ["root"]).selectExpr("item", "least AS root")
@@ -43,19 +40,17 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     Edges point from the greater node to the lesser. The graph is a set of stars once every node
     is either pointed to only, or has one edge in all.
     """
-    return sql(
-        """
-        SELECT node AS root, min(e.root) AS least, count(*) = 1 OR min(e.root) = node AS settled
-        FROM {edges} AS e LATERAL VIEW explode(array(item, root)) AS node
-        GROUP BY node
-        """,
-        edges=edges,
+    return (
+        edges.select("root", F.explode(F.array("item", "root")).alias("node"))
+        .groupBy("node")
+        .agg(F.min("root").alias("least"), F.count("*").alias("degree"))
+        .selectExpr("node AS root", "least", "degree = 1 OR least = node AS settled")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each item, and every node that it points to, at the least of those nodes."""
-    least = measure(sql("SELECT item, min(root) AS least FROM {edges} GROUP BY item", edges=edges))
+    least = measure(edges.groupBy("item").agg(F.min("root").alias("least")))
     return (
         join_lookup(edges, least, ["item"])
         .selectExpr("IF(root = least, item, root) AS item", "least AS root")

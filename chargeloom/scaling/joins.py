@@ -1,10 +1,10 @@
-"""Joining a large table to a table of per-key facts, whatever the size of the latter."""
+"""Joins whose strategy follows from measured sizes, never from the planner's estimates."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chargeloom.functions.sql import identifier, listed, sql
 from chargeloom.scaling.checkpoints import Measured
 
 # This many of the commonest keys are spread over all partitions. Any other key holds less than
@@ -22,19 +22,22 @@ def join_lookup(
     is inner, left, left_semi or left_anti.
     """
     if lookup.fits_broadcast:
-        return rows.join(lookup.frame.hint("broadcast"), list(keys), how)
-
-    salts = _shuffle_partitions(rows)
-    is_hot = _hot_key_test(rows, keys)
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    row_hash = f"xxhash64({listed(map(identifier, hashable))})"
-    salted = rows.selectExpr("*", f"IF({is_hot}, int(pmod({row_hash}, {salts})), 0) AS _salt")
-    repeated = lookup.frame.selectExpr(
-        "*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt"
-    )
+        return rows.join(F.broadcast(lookup.frame), list(keys), how)
+
+    # A row's partition, unlike its hash, also parts exact copies, and is the same in a retry.
+    salts = F.when(_is_hot(rows, keys), _shuffle_partitions(rows)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_unique(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that have one row per key, where no key can be hot and both sides grow."""
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash ``rows`` over all shuffle partitions ahead of work that is heavy for its few bytes.
 
@@ -44,14 +47,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = rows.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
-    key_hash = f"xxhash64({listed(map(identifier, keys))})"
-    commonest = sql(
-        f"SELECT {key_hash} FROM {{rows}} GROUP BY 1 ORDER BY count(*) DESC LIMIT {SALTED_KEYS}",
-        rows=rows,
-    ).collect()
-    hashes = listed(f"{row[0]}L" for row in commonest)
-    return f"{key_hash} IN ({hashes})" if hashes else "false"
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    key_hash = F.xxhash64(*keys)
+    counts = rows.groupBy(key_hash.alias("key_hash")).count()
+    commonest = counts.orderBy(F.desc("count")).take(SALTED_KEYS)
+    return key_hash.isin([row.key_hash for row in commonest])

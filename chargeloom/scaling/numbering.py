@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from chargeloom.functions.sql import listed, sql
-from chargeloom.scaling.checkpoints import checkpoint, group_limit, measure
-from chargeloom.scaling.joins import join_lookup
+from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing, group_limit, measure
+from chargeloom.scaling.joins import join_lookup, join_unique
 
 
 def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over a group's rows up to and including each row.
 
@@ -19,44 +19,44 @@ def running_total(
     summed on its own, and a group that spans ranges carries its totals from one to the next.
     The keys must not be null.
     """
-    stored = measure(rows)
-    if stored.rows <= group_limit(rows.sparkSession):
-        return stored.frame.selectExpr("*", f"{_sum_so_far(weight, keys, order)} AS {name}")
+    stored, counted = checkpoint_observing(rows, rows=F.count("*"))
+    if counted["rows"] <= group_limit(rows.sparkSession):
+        return stored.withColumn(name, _sum_so_far(weight, keys, order))
 
     range_keys = [*keys, "_range"]
     ranged = checkpoint(
-        stored.frame.repartitionByRange(*keys, *order).selectExpr(
-            "*", "spark_partition_id() AS _range"
-        )
+        stored.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
-    carried = sql(
-        f"""
-        SELECT {listed(range_keys)}, {_sum_so_far("total", keys, ["_range"])} - total AS _carried
-        FROM (SELECT {listed(range_keys)}, sum({weight}) AS total FROM {{ranged}} GROUP BY ALL)
-        """,
-        ranged=ranged,
-    ).where("_carried != 0")
-    total = f"coalesce(_carried, 0) + {_sum_so_far(weight, range_keys, order)} AS {name}"
-    return join_lookup(ranged, measure(carried), range_keys, "left").selectExpr(*rows.columns, total)
+    total = F.col("total")
+    carried = (
+        ranged.groupBy(*range_keys)
+        .agg(F.sum(weight).alias("total"))
+        .select(*range_keys, (_sum_so_far(total, keys, ["_range"]) - total).alias("_carried"))
+        .where("_carried != 0")
+    )
+    so_far = F.zeroifnull("_carried") + _sum_so_far(weight, range_keys, order)
+    with_carried = join_lookup(ranged, measure(carried), range_keys, "left")
+    return with_carried.select(*rows.columns, so_far.alias(name))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: each row's place in its group, counted from 1."""
-    return running_total(rows, keys, order, "1", name)
+    return running_total(rows, keys, order, F.lit(1), name)
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``previous_<column>`` from the row before in the group; null in its first row."""
+    """Each row but the first of its group, with ``previous_<column>`` from the row before it."""
     numbered = number_rows(rows, keys, order, "_place")
-    earlier = numbered.selectExpr(
-        *keys, "_place + 1 AS _place", *(f"{name} AS previous_{name}" for name in columns)
+    earlier = numbered.select(
+        *keys,
+        (F.col("_place") + 1).alias("_place"),
+        *(F.col(name).alias(f"previous_{name}") for name in columns),
     )
-    return numbered.join(earlier.hint("merge"), [*keys, "_place"], "left").drop("_place")
+    return join_unique(numbered, earlier, [*keys, "_place"]).drop("_place")
 
 
-def _sum_so_far(weight: str, keys: Sequence[str], order: Sequence[str]) -> str:
-    return f"""sum({weight}) OVER (
-        PARTITION BY {listed(keys)} ORDER BY {listed(order)} ROWS UNBOUNDED PRECEDING
-    )"""
+def _sum_so_far(weight: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))

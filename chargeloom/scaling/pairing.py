@@ -1,40 +1,38 @@
 """A many-to-many join for results that consist of pairs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargeloom.functions.sql import sql
 from chargeloom.scaling.checkpoints import group_limit, measure
 from chargeloom.scaling.joins import join_lookup, spread
 
 
 def pair_across(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``key``, ``a`` and ``b`` for each ``member`` of ``left`` and of ``right`` that share the key.
+    """``key``, ``a`` and ``b`` for each ``member`` of ``left`` and of ``right`` that share a key.
 
-    A key with many members is cut into square tiles, each holding about a group limit of pairs, and
-    the tiles are spread over all tasks.
+    A key with many members is cut into square tiles, each holding about a group limit of pairs,
+    and the tiles are spread over all tasks.
     """
     tile_side = int(group_limit(left.sparkSession) ** 0.5)
+    tile = [key, "tile_row", "tile_column"]
     crowded = measure(
-        sql(
-            f"""
-            SELECT {key}, int(ceil(count(*) / 2 / {tile_side})) AS strips
-            FROM (SELECT {key} FROM {{left}} UNION ALL SELECT {key} FROM {{right}})
-            GROUP BY {key} HAVING strips > 1
-            """,
-            left=left,
-            right=right,
-        )
+        left.select(key)
+        .union(right.select(key))
+        .groupBy(key)
+        .agg(F.ceil(F.count("*") / (2 * tile_side)).cast("int").alias("strips"))
+        .where("strips > 1")
     )
+    strips = F.coalesce("strips", F.lit(1))
 
     def tiled(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        placed = join_lookup(rows.select(key, "member"), crowded, [key], "left").selectExpr(
+        placed = join_lookup(rows.select(key, "member"), crowded, [key], "left").select(
             key,
-            f"member AS {name}",
-            f"pmod(hash(member), coalesce(strips, 1)) AS {own}",
-            f"explode(sequence(0, coalesce(strips, 1) - 1)) AS {other}",
+            F.col("member").alias(name),
+            F.pmod(F.hash("member"), strips).alias(own),
+            F.explode(F.sequence(F.lit(0), strips - 1)).alias(other),
         )
-        return spread(placed, key, "tile_row", "tile_column")
+        return spread(placed, *tile)
 
     lefts = tiled(left, "a", "tile_row", "tile_column")
     rights = tiled(right, "b", "tile_column", "tile_row")
-    return lefts.join(rights.hint("merge"), [key, "tile_row", "tile_column"]).select(key, "a", "b")
+    return lefts.join(rights.hint("merge"), tile).select(key, "a", "b")

@@ -1,133 +1,62 @@
 """Exact quantiles of groups of any size.
 
-A group within the group limit is sorted where it is aggregated. A larger one is never gathered:
-its order statistics are found by histograms that zoom in on the wanted ranks, and each histogram
-is an ordinary pre-aggregated count.
+The quantile at fraction p of n values is interpolated at zero-based position p(n-1).
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chargeloom.functions.sql import listed, sql
-from chargeloom.scaling.checkpoints import Measured, checkpoint, group_limit, measure
+from chargeloom.scaling.checkpoints import Measured, group_limit, measure
 from chargeloom.scaling.joins import join_lookup
+from chargeloom.scaling.numbering import running_total
 
-HISTOGRAM_BINS = 4096
 
-
-def aggregate_with_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Mapping[str, float],
-    aggregates: Sequence[str] = (),
+def aggregate_with_median(
+    rows: DataFrame, keys: Sequence[str], value: Column, *aggregates: Column
 ) -> DataFrame:
-    """One row per key with a double column per entry of ``fractions``, and the ``aggregates``.
+    """One row per key with the exact ``median`` of ``value``, and the ``aggregates``.
 
-    The quantile at fraction p of n values is interpolated at zero-based position p(n-1). Neither
-    the keys nor the numeric expression ``value`` may be null.
+    A group within the group limit is sorted where it is aggregated. A larger one is never
+    gathered: its distinct values are tallied, and ranked by many tasks. Neither the keys nor
+    ``value`` may be null.
     """
-    valued = rows.selectExpr("*", f"CAST({value} AS DOUBLE) AS _value")
-    counts = valued.groupBy(*keys).count().withColumnRenamed("count", "_size")
-    large_groups = measure(counts.where(f"_size > {group_limit(rows.sparkSession)}"))
+    valued = rows.withColumn("value", value.cast("double"))
+    sizes = valued.groupBy(*keys).agg(F.count("*").alias("group_size"))
+    large_groups = measure(sizes.where(F.col("group_size") > group_limit(rows.sparkSession)))
     if large_groups.rows:
-        found = _search_quantiles(valued, large_groups, keys, list(fractions.values()))
-        valued = join_lookup(valued, found, keys, "left")
+        valued = join_lookup(valued, _ranked_medians(valued, large_groups, keys), keys, "left")
     else:
-        valued = valued.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS _found")
+        valued = valued.withColumn("_ranked", F.lit(None).cast("double"))
 
-    gathered = [
-        *keys,
+    gathered = valued.groupBy(*keys).agg(
         *aggregates,
-        "first(_found) AS _found",
-        "sort_array(collect_list(IF(_found IS NULL, _value, NULL))) AS _sorted",
-    ]
-    quantiles = (
-        f"coalesce(_found[{slot}], {_interpolate('_sorted', fraction)}) AS {name}"
-        for slot, (name, fraction) in enumerate(fractions.items())
-    )
-    return sql(
-        f"""
-        SELECT * EXCEPT (_found, _sorted), {listed(quantiles)}
-        FROM (SELECT {listed(gathered)} FROM {{valued}} GROUP BY {listed(keys)})
-        """,
-        valued=valued,
+        F.first("_ranked").alias("_ranked"),
+        F.sort_array(F.collect_list(F.when(F.isnull("_ranked"), F.col("value")))).alias("_sorted"),
     )
+    size = F.size("_sorted")
+    below, above = (F.get("_sorted", F.shiftright(rank, 1)) for rank in (size - 1, size))
+    median = F.coalesce("_ranked", (below + above) / 2)
+    return gathered.withColumn("median", median).drop("_ranked", "_sorted")
 
 
-def aggregate_with_median(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, aggregates: Sequence[str] = ()
-) -> DataFrame:
-    """One row per key with the exact median of ``value`` as ``name``, and the ``aggregates``."""
-    return aggregate_with_quantiles(rows, keys, value, {name: 0.5}, aggregates)
+def rank_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare rows of ``value``, its ``count`` and their ``group_size`` for ``tallied_quantile``."""
+    return running_total(tallies, keys, ["value"], F.col("count"), "_values_so_far")
 
 
-def _interpolate(values: str, fraction: float) -> str:
-    position = f"({fraction}D * (size({values}) - 1))"
-    below, above = (f"get({values}, int({side}({position})))" for side in ("floor", "ceil"))
-    return f"{below} + ({position} - floor({position})) * ({above} - {below})"
-
-
-def _search_quantiles(
-    valued: DataFrame, groups: Measured, keys: Sequence[str], fractions: Sequence[float]
-) -> Measured:
-    """The quantiles of the given groups, as the array ``_found``."""
-    key_list = listed(keys)
-    members = join_lookup(valued.select(*keys, "_value"), groups, keys, "left_semi")
-    tallies = checkpoint(members.groupBy(*keys, "_value").count())
-    searches = measure(
-        sql(
-            f"""
-            SELECT {key_list}, _slot, _fraction * (_size - 1) AS _position, _side,
-                   IF(_side = 'below', floor(_position), ceil(_position)) AS _rank, _low, _high
-            FROM (
-                SELECT {key_list}, sum(count) AS _size, min(_value) AS _low, max(_value) AS _high
-                FROM {{tallies}} GROUP BY ALL
-            )
-            LATERAL VIEW posexplode(array({listed(f"{p}D" for p in fractions)})) AS _slot, _fraction
-            LATERAL VIEW explode(array('below', 'above')) AS _side
-            """,
-            tallies=tallies,
-        ),
-        unsettled="count_if(_low < _high)",
-    )
-    while searches.metrics["unsettled"]:
-        searches = measure(_zoom_in(tallies, searches, keys), unsettled="count_if(_low < _high)")
-    return measure(
-        sql(
-            f"""
-            SELECT {key_list}, sort_array(collect_list(struct(_slot, _value)))._value AS _found
-            FROM (
-                SELECT {key_list}, _slot,
-                       min(_low) + (_position - floor(_position)) * (max(_low) - min(_low)) AS _value
-                FROM {{searches}} GROUP BY {key_list}, _slot, _position
-            )
-            GROUP BY {key_list}
-            """,
-            searches=searches.frame,
-        )
+def tallied_quantile(fraction: float) -> Column:
+    """An aggregate over a group of ``rank_tallies``: its exact quantile at ``fraction``."""
+    position = (F.col("group_size") - 1) * fraction
+    below, above = (
+        F.min(F.when(F.col("_values_so_far") > rank, F.col("value"))).cast("double")
+        for rank in (F.floor(position), F.ceil(position))
     )
+    return below + F.first(position % 1) * (above - below)
 
 
-def _zoom_in(tallies: DataFrame, searches: Measured, keys: Sequence[str]) -> DataFrame:
-    """Narrow each search to the histogram bin that holds its rank, and rebase the rank on it."""
-    search = listed([*keys, "_slot", "_position", "_side"])
-    return sql(
-        f"""
-        SELECT {search}, _rank - _before AS _rank, _low, _high
-        FROM (
-            SELECT *, sum(_size) OVER (PARTITION BY {search} ORDER BY _low) - _size AS _before
-            FROM (
-                SELECT {search}, _rank,
-                       sum(count) AS _size, min(_value) AS _low, max(_value) AS _high
-                FROM {{candidates}} AS c
-                WHERE _value BETWEEN c._low AND c._high
-                GROUP BY {search}, _rank,
-                         floor(try_divide(_value - c._low, c._high - c._low) * {HISTOGRAM_BINS})
-            )
-        )
-        WHERE _rank >= _before AND _rank < _before + _size
-        """,
-        candidates=join_lookup(tallies, searches, keys),
-    )
+def _ranked_medians(valued: DataFrame, groups: Measured, keys: Sequence[str]) -> Measured:
+    members = join_lookup(valued.select(*keys, "value"), groups, keys)
+    ranked = rank_tallies(members.groupBy(*keys, "group_size", "value").count(), keys)
+    return measure(ranked.groupBy(*keys).agg(tallied_quantile(0.5).alias("_ranked")))

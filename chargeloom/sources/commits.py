@@ -10,44 +10,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from chargeloom.reporting import LOGGER
-
-
-class HadoopPath:
-    """A path on any file system that the session can reach."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        given = self._path_class(path)
-        self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._file_system.makeQualified(given)
-
-    def __str__(self) -> str:
-        return self._path.toString()
-
-    def without_scheme(self) -> str:
-        """The absolute path, without scheme and host."""
-        return self._path.toUri().getPath()
-
-    def exists(self) -> bool:
-        """Whether there is a file or folder at this path."""
-        return self._file_system.exists(self._path)
-
-    def is_file(self) -> bool:
-        """Whether this is a file rather than a folder."""
-        return self._file_system.getFileStatus(self._path).isFile()
-
-    def child_names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(child.getPath().getName() for child in self._file_system.listStatus(self._path))
-
-    def create_child(self, name: str) -> None:
-        """Create an empty file in this folder; fails if it exists."""
-        self._file_system.create(self._path_class(self._path, name), False).close()
+from chargeloom.sources.hadoop import HadoopPath
 
 
 class Commits:
@@ -80,9 +47,9 @@ def commit_folder(folder: str, commit: str) -> str:
     return f"{folder}/commit={commit}"
 
 
-def commit_label(commit: str) -> str:
-    """SQL for the label in the expression ``commit``."""
-    return f"split_part({commit}, '.', 2)"
+def commit_label(commit: Column) -> Column:
+    """The label within a commit's name."""
+    return F.split_part(commit, F.lit("."), F.lit(2))
 
 
 @contextmanager

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargeloom.columns import text_schema
-from chargeloom.functions.sql import identifier
+from chargeloom.columns import quoted, text_schema
 from chargeloom.sources.commits import current_edition, new_edition
 
 # Neither gzip nor quoted line feeds can be read in splits, so the files are kept small instead.
@@ -49,5 +48,5 @@ def read_export(spark: SparkSession, path: str, columns: Sequence[str] | None =
     if edition:
         reader = reader.option("lineSep", "\n")
     if columns:
-        reader = reader.schema(text_schema(map(identifier, columns)))
+        reader = reader.schema(text_schema(map(quoted, columns)))
     return reader.csv(edition or path)

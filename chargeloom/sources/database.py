@@ -7,11 +7,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargeloom.sources.hadoop import jvm_class
 from chargeloom.sources.warehouse import checked_name
 
 SETTINGS_PREFIX = "spark.chargeloom.jdbc"
 PASSWORD_VARIABLE = "CHARGELOOM_JDBC_PASSWORD"
 
+DEFAULT_SCHEMA = "staging"
+DEFAULT_CONNECTIONS = 8
 ROWS_PER_BATCH = 10_000
 
 
@@ -27,8 +30,10 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
-        """From the settings ``url``, ``schema``, ``connections``, ``user`` and ``password`` under
-        ``spark.chargeloom.jdbc``. The password may instead be in ``CHARGELOOM_JDBC_PASSWORD``.
+        """The database that the settings under ``spark.chargeloom.jdbc`` describe.
+
+        These are ``url``, ``schema``, ``connections``, ``user`` and ``password``. The password may
+        instead be in ``CHARGELOOM_JDBC_PASSWORD``.
         """
 
         def setting(name: str) -> str | None:
@@ -44,25 +49,23 @@ class Database:
         return cls(
             spark,
             url,
-            setting("schema") or "staging",
-            int(setting("connections") or 8),
+            setting("schema") or DEFAULT_SCHEMA,
+            int(setting("connections") or DEFAULT_CONNECTIONS),
             {name: value for name, value in login.items() if value},
         )
 
     def create_schema(self) -> None:
-        """Create the schema unless the database already has it."""
-        jdbc = "org.apache.spark.sql.execution.datasources.jdbc"
-        settings = {**self.properties, "url": self.url, "dbtable": self._table("any")}
-        options = getattr(self.spark._jvm, f"{jdbc}.JDBCOptions")(
-            self.spark._jvm.PythonUtils.toScalaMap(settings)
-        )
-        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+        """Create the schema unless the database has it; Spark's writer creates only tables."""
+        login = jvm_class(self.spark, "java.util.Properties")()
+        for name, value in self.properties.items():
+            login.setProperty(name, value)
+        manager = jvm_class(self.spark, "java.sql.DriverManager")
+        with closing(manager.getConnection(self.url, login)) as connection:
             schemas = connection.getMetaData().getSchemas()
             while schemas.next():
                 if schemas.getString(1).lower() == self.schema.lower():
                     return
-            connection.createStatement().executeUpdate(f"CREATE SCHEMA {self.schema}")
+            connection.createStatement().executeUpdate(f"CREATE SCHEMA {checked_name(self.schema)}")
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Append ``rows``, creating ``table`` with the database's unbounded text type if absent.

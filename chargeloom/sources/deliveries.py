@@ -2,20 +2,25 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.functions.file_names import name_matches
+from chargeloom.scaling.joins import join_unique
 
 
 @dataclass(frozen=True)
 class Deliveries:
     """A set of delivered files.
 
-    ``files`` has one row per file: ``file_id``, ``folder``, ``file_name``, ``landed_at`` and
-    ``read_error``, which is null unless the file's bytes could not be read in full. ``lines`` has
-    one row per physical line: ``file_id``, ``line_no`` and the undecoded ``line_bytes``. Line
-    numbers give the order and may have gaps. Lines of files that are not listed are ignored.
-    ``marks_removed`` says that the reader has already dropped each file's byte order mark.
+    Attributes:
+        files: One row per file: ``file_id``, ``folder``, ``file_name``, ``landed_at``, the columns
+            of ``with_line_range``, and ``read_error``, which is null unless the file's bytes could
+            not be read in full.
+        lines: One row per physical line: ``file_id``, ``line_no`` and the undecoded
+            ``line_bytes``. Line numbers give the order and may have gaps. Lines of files that are
+            not listed are ignored.
+        marks_removed: Whether the reader has already dropped each file's byte order mark.
     """
 
     files: DataFrame
@@ -25,3 +30,11 @@ class Deliveries:
     def named(self, patterns: tuple[str, ...]) -> "Deliveries":
         """Only the files whose name fits one of the wildcard patterns, in any case."""
         return replace(self, files=self.files.where(name_matches("file_name", patterns)))
+
+
+def with_line_range(files: DataFrame, lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add ``first_line_no``, ``last_line_no`` and any other aggregates of each file's lines."""
+    ranges = lines.groupBy("file_id").agg(
+        F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"), *aggregates
+    )
+    return join_unique(files, ranges, ["file_id"], "left")

@@ -4,30 +4,45 @@ As everywhere in Spark, names that begin with a dot or an underscore are hidden.
 use such a name until they are complete.
 """
 
+import codecs
 import re
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chargeloom.functions.file_names import CSV_FILES, base_name, name_matches
-from chargeloom.functions.sql import literal, sql
-from chargeloom.functions.text import substitute
+from chargeloom.functions.encoding import LATIN_1, has_bom
+from chargeloom.functions.file_names import CSV_FILES, base_name
 from chargeloom.scaling.checkpoints import checkpoint, measure
-from chargeloom.scaling.joins import join_lookup
-from chargeloom.sources.commits import HadoopPath
-from chargeloom.sources.deliveries import Deliveries
+from chargeloom.scaling.joins import join_lookup, join_unique
+from chargeloom.session import local_table
+from chargeloom.sources.deliveries import Deliveries, with_line_range
+from chargeloom.sources.hadoop import HadoopPath, input_files
+
+# Streams forget files older than this, so it is as good as never.
+ANY_FILE_AGE = "36500d"
+
+# Files up to this size are read in one piece, which opens them several times faster. Larger ones
+# are read in splits, by many tasks.
+SMALL_FILE_BYTES = 4 << 20
 
 _FILE_SOURCE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+_FILE_URI = "_metadata.file_path AS file_uri"
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{},]")
 
 # A task's rows are counted in the low 33 bits of monotonically_increasing_id.
 _ROW_BITS = 33
 
+# By how much a file's size may exceed its lines, each counted with a line feed: the last line may
+# lack that byte, and the reader drops the three of a byte order mark.
+_UNREAD_BYTES = (-1, 0, 2, 3)
+
 
 class LandingFolder:
     """The files under ``path``, or the one file at ``path``, whose names fit the ``patterns``.
 
-    A file's ``landed_at`` is its modification time, and its ``file_id`` a hash of that, its size and
-    its path, so a file that changes is a new delivery. A ``register`` of deliveries can say
+    A file's ``landed_at`` is its modification time, and its ``file_id`` a hash of that, its size
+    and its path, so a file that changes is a new delivery. A ``register`` of deliveries can say
     otherwise. That is a table like ``landed_files``, whose rows describe the file at
     ``folder/file_name``, or at ``stored_as`` if there is such a column.
     """
@@ -46,131 +61,155 @@ class LandingFolder:
         if not location.exists():
             raise FileNotFoundError(f"There is no landing folder or file at {path}.")
         self.spark = spark
-        self._source = _GLOB_CHARACTERS.sub(r"\\\g<0>", str(location))
-        self._patterns = patterns
+        self._source = _literal_glob(str(location))
+        self._options = {"recursiveFileLookup": True, "pathGlobFilter": _any_case_glob(patterns)}
         self._register = register
         self._recursive = recursive
         root = location.without_scheme()
-        self._root = root.rpartition("/")[0] if location.is_file() else root.rstrip("/")
         self._origin = str(location).removesuffix(root)
+        self._root = root.rpartition("/")[0] if location.is_file() else root.rstrip("/")
 
     def list_files(self) -> DataFrame:
-        """``file_id``, ``folder``, ``file_name``, ``landed_at``, ``file_path``, ``size_bytes`` and
-        ``modified_at`` of every file, without opening any.
+        """One row per file, without opening any.
+
+        The columns are ``file_id``, ``folder``, ``file_name``, ``landed_at``, ``file_path``,
+        ``size_bytes``, and, null for an empty file, ``modified_at`` and ``file_uri``.
         """
-        scan = self.spark.read.load(self._source, "binaryFile", recursiveFileLookup=True)
-        files = sql(
-            f"""
-            SELECT file_path, {self._relative("file_path")} AS stored_as,
-                   coalesce(length, 0) AS size_bytes, modificationTime AS modified_at
-            FROM (SELECT {self._full_path("value")} AS file_path FROM {{listed}})
-            LEFT JOIN (
-                SELECT {self._full_path("uri")} AS file_path, length, modificationTime FROM {{sizes}}
-            ) USING (file_path)
-            WHERE {self._is_wanted("file_path")}
-            """,
-            listed=_listed_paths(scan),
-            sizes=scan.selectExpr("_metadata.file_path AS uri", "length", "modificationTime"),
-        )
-        defaults = {
-            "file_id": "xxhash64(file_path, size_bytes, modified_at)",
-            "folder": substitute("stored_as", r"/?[^/]*\z"),
+        identity = {
+            "file_id": F.xxhash64("file_path", "size_bytes", "modified_at"),
+            "folder": F.regexp_replace("stored_as", r"/?[^/]*\z", ""),
             "file_name": base_name("stored_as"),
-            "landed_at": "coalesce(modified_at, current_timestamp())",
+            "landed_at": F.coalesce("modified_at", F.current_timestamp()),
         }
+        files = self._stored_files()
         if self._register is not None:
-            files = files.join(_by_stored_path(self._register), "stored_as", "left")
-            defaults = {name: f"coalesce({name}, {value})" for name, value in defaults.items()}
-        return files.selectExpr(
-            *(f"{value} AS {name}" for name, value in defaults.items()),
-            "file_path",
-            "size_bytes",
-            "modified_at",
+            files = join_unique(files, _by_stored_path(self._register), ["stored_as"], "left")
+            identity = {name: F.coalesce(name, value) for name, value in identity.items()}
+        return files.withColumns(identity).select(
+            *identity, "file_path", "size_bytes", "modified_at", "file_uri"
         )
 
     def read(self, files: DataFrame | None = None) -> Deliveries:
         """The lines of ``files``, which are rows of ``list_files`` and by default all of them.
 
-        Large files are read in splits by many tasks. The folder is read once, into a checkpoint,
-        so that all later steps see the same bytes. A file that cannot be read does not fail the
-        job: its bytes do not add up to its size, and it gets a ``read_error`` instead.
+        The folder is read once, into a checkpoint, so that all later steps see the same bytes. A
+        file that cannot be read does not fail the job: its bytes do not add up to its size, and it
+        gets a ``read_error`` instead.
         """
         chosen = measure(
             self.list_files() if files is None else files,
-            oldest="coalesce(min(unix_micros(modified_at)), 9223372036854775807)",
-        )
-        ids = chosen.narrowed(chosen.frame.select("file_path", "file_id"))
-        found = join_lookup(self._scan_lines(chosen.metrics["oldest"]), ids, ["file_path"])
-        lines = checkpoint(found.select("file_id", "line_no", "line_bytes"))
-        # The reader drops a byte order mark (three bytes), and the last line may lack its line feed.
-        checked = sql(
-            """
-            SELECT /*+ MERGE(r) */ f.*,
-                   IF(coalesce(size_bytes - bytes_read IN (-1, 0, 2, 3), size_bytes IN (0, 3)), NULL,
-                      format_string(
-                          'Unreadable file: got %d of %d bytes', coalesce(bytes_read, 0), size_bytes
-                      )) AS read_error
-            FROM {files} AS f LEFT JOIN (
-                SELECT file_id, sum(length(line_bytes) + 1) AS bytes_read FROM {lines} GROUP BY 1
-            ) AS r USING (file_id)
-            """,
-            files=chosen.frame,
-            lines=lines,
+            oldest=F.min(F.unix_seconds("modified_at")),
+            largest=F.max("size_bytes"),
         )
-        return Deliveries(checked, lines, marks_removed=True)
+        ids = chosen.narrowed(chosen.frame.select("file_uri", "file_id"))
+        scanned = self._scan_lines(chosen.metrics["oldest"], chosen.metrics["largest"])
+        lines = checkpoint(join_lookup(scanned, ids, ["file_uri"]).drop("file_uri"))
+        return Deliveries(_with_read_error(chosen.frame, lines), lines, marks_removed=True)
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the ``file_path`` of each non-empty file, however old, as it appears."""
-        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        """A stream of the ``file_uri`` of each non-empty file, however old, as it appears."""
+        reader = self.spark.readStream.options(**self._options, maxFileAge=ANY_FILE_AGE)
         if files_per_batch:
-            options["maxFilesPerTrigger"] = files_per_batch
-        stream = self.spark.readStream.load(self._source, "binaryFile", _FILE_SOURCE_SCHEMA, **options)
-        return stream.selectExpr(f"{self._full_path('_metadata.file_path')} AS file_path")
-
-    def _scan_lines(self, modified_since_micros: int) -> DataFrame:
-        """Spark prunes by these filters while listing, so files of earlier runs stay unopened."""
-        path = self._full_path("_metadata.file_path")
-        split_no = f"""least(
-            _metadata.file_block_start DIV _metadata.file_block_length, {2 ** (63 - _ROW_BITS) - 1}
-        )"""
-        row_in_task = f"monotonically_increasing_id() & {2**_ROW_BITS - 1}"
-        return (
-            self.spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-            .text(self._source, lineSep="\n", recursiveFileLookup=True)
-            .where(
-                f"""{self._is_wanted(path)}
-                    AND unix_micros(_metadata.file_modification_time) >= {modified_since_micros}"""
-            )
-            .selectExpr(
-                f"{path} AS file_path",
-                f"shiftleft({split_no}, {_ROW_BITS}) + ({row_in_task}) AS line_no",
-                "binary(value) AS line_bytes",
-            )
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.load(self._source, "binaryFile", _FILE_SOURCE_SCHEMA).selectExpr(_FILE_URI)
+
+    def _stored_files(self) -> DataFrame:
+        scan = self.spark.read.options(**self._options).load(self._source, "binaryFile")
+        sized = scan.selectExpr(_FILE_URI, "length", "modificationTime AS modified_at")
+        files = join_unique(
+            input_files(scan).select(self._decoded("value").alias("file_path")),
+            sized.withColumn("file_path", self._decoded("file_uri")),
+            ["file_path"],
+            "left",
+        ).withColumns(
+            {
+                "size_bytes": F.zeroifnull("length"),
+                "stored_as": F.substr("file_path", F.lit(len(f"{self._origin}{self._root}/") + 1)),
+            }
         )
+        return files if self._recursive else files.where(~F.col("stored_as").contains("/"))
 
-    def _full_path(self, uri: str) -> str:
-        local = substitute(uri, r"\A[^:/]+:(?://[^/]*)?")
-        return f"concat({literal(self._origin)}, url_decode(replace({local}, '+', '%2B')))"
+    def _scan_lines(self, oldest: int | None, largest: int | None) -> DataFrame:
+        """The lines of files back to the Unix time ``oldest``, and up to ``largest`` bytes.
 
-    def _relative(self, path: str) -> str:
-        return f"substr({path}, {len(self._origin + self._root) + 2})"
+        Older files, which earlier runs have dealt with, stay unopened.
+        """
+        if not largest:
+            return local_table(self.spark, [], "file_uri STRING, line_no BIGINT, line_bytes BINARY")
+        after = datetime.fromtimestamp(oldest - 1, timezone.utc)
+        reader = self.spark.read.options(
+            **self._options,
+            modifiedAfter=f"{after:%Y-%m-%dT%H:%M:%S}",
+            timeZone="UTC",
+            ignoreCorruptFiles=True,
+            ignoreMissingFiles=True,
+        )
+        lines = _lines_of_small_files(reader.load(self._source, "binaryFile"))
+        if largest > SMALL_FILE_BYTES:
+            lines = lines.union(_lines_of_large_files(reader.text(self._source, lineSep="\n")))
+        return lines
+
+    def _decoded(self, uri: str) -> Column:
+        """A file's URI as the path that Hadoop takes."""
+        local = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
+        escaped_plus = F.replace(local, F.lit("+"), F.lit("%2B"))
+        return F.concat(F.lit(self._origin), F.url_decode(escaped_plus))
+
+
+def _lines_of_small_files(files: DataFrame) -> DataFrame:
+    """Split as Spark's text source would; Latin-1 carries any bytes through the split unchanged."""
+    content = F.col("content")
+    unmarked = F.when(has_bom(content), F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1)))
+    text = F.decode(unmarked.otherwise(content), LATIN_1)
+    lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\n]*+)\n?"), 1)
+    return (
+        files.where(F.col("length") <= SMALL_FILE_BYTES)
+        .select(F.expr(_FILE_URI), F.posexplode(lines).alias("line_no", "line"))
+        .select(
+            "file_uri",
+            F.col("line_no").cast("bigint"),
+            F.encode("line", LATIN_1).alias("line_bytes"),
+        )
+    )
 
-    def _is_wanted(self, path: str) -> str:
-        named = name_matches(base_name(path), self._patterns)
-        return named if self._recursive else f"{named} AND NOT contains({self._relative(path)}, '/')"
 
+def _lines_of_large_files(text: DataFrame) -> DataFrame:
+    """Lines are numbered by their split, then by their row within its task.
 
-def _by_stored_path(register: DataFrame) -> DataFrame:
-    stored_as = "stored_as" if "stored_as" in register.columns else "concat(folder, '/', file_name)"
-    return register.selectExpr(
-        f"{stored_as} AS stored_as", "file_id", "folder", "file_name", "landed_at"
+    Only a file's last split can be shorter than the others, which at most raises its number.
+    """
+    split_no = F.expr("_metadata.file_block_start DIV _metadata.file_block_length")
+    bounded = F.least(split_no, F.lit(2 ** (63 - _ROW_BITS) - 1))
+    line_no = F.shiftleft(bounded, _ROW_BITS) + F.monotonically_increasing_id() % 2**_ROW_BITS
+    return text.where(F.col("_metadata.file_size") > SMALL_FILE_BYTES).select(
+        F.expr(_FILE_URI), line_no, F.col("value").cast("binary")
+    )
+
+
+def _with_read_error(files: DataFrame, lines: DataFrame) -> DataFrame:
+    got = F.zeroifnull("bytes_read")
+    read_error = F.when(
+        ~(F.col("size_bytes") - got).isin(*_UNREAD_BYTES),
+        F.format_string("Unreadable file: got %d of %d bytes", got, "size_bytes"),
     )
+    counted = with_line_range(files, lines, F.sum(F.length("line_bytes") + 1).alias("bytes_read"))
+    return counted.withColumn("read_error", read_error).drop("bytes_read", "file_uri")
+
+
+def _by_stored_path(register: DataFrame) -> DataFrame:
+    if "stored_as" not in register.columns:
+        register = register.withColumn("stored_as", F.concat_ws("/", "folder", "file_name"))
+    return register.select("stored_as", "file_id", "folder", "file_name", "landed_at")
+
+
+def _literal_glob(text: str) -> str:
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", text)
+
 
+def _any_case_glob(patterns: tuple[str, ...]) -> str:
+    def choices(char: str) -> str:
+        if char.lower() != char.upper():
+            return f"[{char.lower()}{char.upper()}]"
+        return char if char in "*?" else _literal_glob(char)
 
-def _listed_paths(scan: DataFrame) -> DataFrame:
-    """Spark's own listing of a scan, which unlike the scan includes empty files, kept in the JVM."""
-    spark = scan.sparkSession
-    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
-    paths = sequences.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
+    return "{" + ",".join("".join(map(choices, pattern)) for pattern in patterns) + "}"

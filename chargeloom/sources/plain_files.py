@@ -7,42 +7,39 @@ file that cannot be written is reported, and does not stop the others.
 import itertools
 import operator
 import posixpath
-import shutil
-import sys
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chargeloom.scaling.checkpoints import Measured, measure
 from chargeloom.scaling.joins import spread
-from chargeloom.sources.commits import HadoopPath
-
-# The code travels with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from chargeloom.sources.hadoop import HadoopPath
 
+_BUFFER_BYTES = 1 << 20
 _FAILURES = "file_id BIGINT, write_error STRING"
+_FAILURE_SCHEMA = pa.schema({"file_id": pa.int64(), "write_error": pa.string()})
 
 
-def write_lines(lines: DataFrame, folder: str) -> Measured:
-    """Write each ``line``, in ``line_no`` order, to its ``destination`` under ``folder`` as UTF-8.
+def write_tables(rows: DataFrame, folder: str) -> Measured:
+    """Write ``cells`` as comma-separated UTF-8 to their ``destination``, in ``row_no`` order.
 
-    Returns ``file_id`` and ``write_error`` of the files that failed. One task writes each
-    destination, so callers give a long table several destinations.
+    A null is written as nothing and empty text as two quotes. Returns ``file_id`` and
+    ``write_error`` of the files that failed. One task writes each destination, so callers give a
+    long table several.
     """
-    root = str(HadoopPath(lines.sparkSession, folder))
+    root = str(HadoopPath(rows.sparkSession, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file_id, name), rows in itertools.groupby(_rows(batches), operator.itemgetter(0, 1)):
-            content = (line for _, _, line in rows)
-            yield from _create(file_id, root, name, lambda target: target.writelines(content))
+        for (file_id, name), lines in itertools.groupby(_rows(batches), operator.itemgetter(0, 1)):
+            yield from _create(file_id, root, name, (line for _, _, line in lines))
 
-    ordered = spread(lines, "destination").sortWithinPartitions("destination", "line_no")
-    encoded = ordered.selectExpr("file_id", "destination", r"binary(concat(line, '\n'))")
-    return measure(encoded.mapInArrow(write, _FAILURES))
+    ordered = spread(rows, "destination").sortWithinPartitions("destination", "row_no")
+    encoded = ordered.select("file_id", "destination", _csv_line("cells").alias("line"))
+    return measure(encoded.mapInArrow(write, _FAILURES).dropDuplicates(["file_id"]))
 
 
 def copy_files(files: DataFrame, folder: str) -> Measured:
@@ -54,12 +51,22 @@ def copy_files(files: DataFrame, folder: str) -> Measured:
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file_id, name, source in _rows(batches):
-            yield from _create(file_id, root, name, lambda target: _copy_into(source, target))
+            yield from _create(file_id, root, name, _read_chunks(source))
 
     planned = spread(files.select("file_id", "destination", "file_path"), "destination")
     return measure(planned.mapInArrow(copy, _FAILURES))
 
 
+def _csv_line(cells: str) -> Column:
+    quote = F.lit('"')
+
+    def written(cell: Column) -> Column:
+        enclosed = F.concat(quote, F.replace(cell, quote, F.lit('""')), quote)
+        return F.when((cell == "") | cell.rlike(r'[,"\r\n]'), enclosed).otherwise(cell)
+
+    return F.concat(F.array_join(F.transform(cells, written), ",", ""), F.lit("\n")).cast("binary")
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
@@ -75,24 +82,26 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     return file_system, posixpath.join(base, rest)
 
 
-def _copy_into(source: str, target: pa.NativeFile) -> None:
-    file_system, path = _resolve(source)
+def _read_chunks(location: str) -> Iterator[bytes]:
+    file_system, path = _resolve(location)
     with file_system.open_input_stream(path, compression=None) as stream:
-        shutil.copyfileobj(stream, target)
+        while chunk := stream.read(_BUFFER_BYTES):
+            yield chunk
 
 
 def _create(
-    file_id: int, root: str, name: str, fill: Callable[[pa.NativeFile], None]
+    file_id: int, root: str, name: str, content: Iterable[bytes]
 ) -> Iterator[pa.RecordBatch]:
     """Create one file, yielding a row only if that fails."""
     try:
         if ".." in name.split("/"):
             raise OSError(f"{name} lies outside the output folder")
         file_system, path = _resolve(f"{root}/{name}")
-        unfinished = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
-        file_system.create_dir(posixpath.dirname(path))
-        with file_system.open_output_stream(unfinished, None, buffer_size=1 << 20) as target:
-            fill(target)
+        parent = posixpath.dirname(path)
+        unfinished = f"{parent}/.{uuid.uuid4().hex}"
+        file_system.create_dir(parent)
+        with file_system.open_output_stream(unfinished, None, _BUFFER_BYTES) as target:
+            target.writelines(content)
         file_system.move(unfinished, path)
     except (OSError, pa.ArrowInvalid) as error:
-        yield pa.record_batch({"file_id": pa.array([file_id], pa.int64()), "write_error": [str(error)]})
+        yield pa.record_batch([[file_id], [str(error)]], schema=_FAILURE_SCHEMA)

@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from chargeloom.columns import CHARGE_TABLE_COLUMNS, METADATA_FIELDS, text_schema
-from chargeloom.sources.deliveries import Deliveries
+from chargeloom.sources.deliveries import Deliveries, with_line_range
 
 SCHEMAS = {
     "landed_files": "file_id BIGINT, folder STRING, file_name STRING, landed_at TIMESTAMP",
@@ -37,8 +38,9 @@ class InputTables:
 
     def deliveries(self) -> Deliveries:
         """The files in ``landed_files`` and ``file_lines``."""
-        files = self["landed_files"].selectExpr("*", "CAST(NULL AS STRING) AS read_error")
-        return Deliveries(files, self["file_lines"])
+        files = self["landed_files"].withColumn("read_error", F.lit(None).cast("string"))
+        lines = self["file_lines"]
+        return Deliveries(with_line_range(files, lines), lines)
 
     def payer_prefixes(self) -> list[str]:
         """The payer names that may begin a column's payer-and-plan text."""
@@ -49,5 +51,5 @@ def read_short_list(entries: DataFrame) -> list[Row]:
     """All rows of a hand-kept list; refuses a table that is too long to be one."""
     rows = entries.take(MAX_LIST_ENTRIES + 1)
     if len(rows) > MAX_LIST_ENTRIES:
-        raise ValueError(f"A list of {entries.columns} may hold {MAX_LIST_ENTRIES} entries at most.")
+        raise ValueError(f"A list of {entries.columns} may not exceed {MAX_LIST_ENTRIES} entries.")
     return rows

@@ -13,8 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chargeloom.functions.sql import identifier, literal
-from chargeloom.session import run_together, scratch_folder
+from chargeloom.columns import quoted
+from chargeloom.scaling.joins import join_unique
+from chargeloom.session import local_table, run_together, scratch_folder
 from chargeloom.sources.commits import Commits, commit_folder, current_edition, new_edition
 
 
@@ -24,9 +25,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, schema: str, location: str | None = None) -> None:
         self.spark = spark
         self.schema = checked_name(schema)
-        placed = f"LOCATION {literal(location)}" if location else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)} {placed}")
-        details = dict(spark.sql(f"DESCRIBE SCHEMA {identifier(schema)}").collect())
+        placed = f"LOCATION {_literal(location)}" if location else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} {placed}")
+        details = dict(spark.sql(f"DESCRIBE SCHEMA {quoted(schema)}").collect())
         self.location = details["Location"]
 
     @classmethod
@@ -45,10 +46,12 @@ class Warehouse:
 
     def full_name(self, table: str) -> str:
         """The name of ``table`` in SQL."""
-        return f"{identifier(self.schema)}.{identifier(table)}"
+        return f"{quoted(self.schema)}.{quoted(table)}"
 
 
 class _Table:
+    """A table's place in the catalog and in storage; ``columns`` is a DDL schema."""
+
     def __init__(self, warehouse: Warehouse, name: str, columns: str) -> None:
         self.spark = warehouse.spark
         self.folder = warehouse.folder(name)
@@ -61,7 +64,7 @@ class _Table:
 
     def _read(self, columns: str, paths: Sequence[str], **options: str) -> DataFrame:
         if not paths:
-            return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{columns}>>)) LIMIT 0")
+            return local_table(self.spark, [], columns)
         return self.spark.read.schema(columns).options(**options).parquet(*paths)
 
 
@@ -78,7 +81,7 @@ class AppendTable(_Table):
         self.commits = commits or Commits(self.spark, self.folder)
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns}, commit STRING)
-                USING parquet PARTITIONED BY (commit) LOCATION {literal(self.folder)}"""
+                USING parquet PARTITIONED BY (commit) LOCATION {_literal(self.folder)}"""
         )
         self.add_partitions(self.commits.published())
 
@@ -101,12 +104,12 @@ class AppendTable(_Table):
         commits = self.commits.published()
         if not commits:
             return rows
-        return rows.join(self.read_with_commit(commits).select(key).hint("merge"), key, "left_anti")
+        return join_unique(rows, self.read_with_commit(commits).select(key), [key], "left_anti")
 
     def add_partitions(self, commits: Sequence[str]) -> None:
         """Show published commits in the catalog."""
         if commits:
-            partitions = " ".join(f"PARTITION (commit = {literal(name)})" for name in commits)
+            partitions = " ".join(f"PARTITION (commit = {_literal(name)})" for name in commits)
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
 
 
@@ -117,7 +120,7 @@ class SnapshotTable(_Table):
         super().__init__(warehouse, name, columns)
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns})
-                USING parquet LOCATION {literal(commit_folder(self.folder, "none"))}"""
+                USING parquet LOCATION {_literal(commit_folder(self.folder, "none"))}"""
         )
         self._point_catalog_at(current_edition(self.spark, self.folder))
 
@@ -133,13 +136,13 @@ class SnapshotTable(_Table):
         self._point_catalog_at(edition)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows`` in place of any with the same ``keys``, which are unique and not null."""
-        unchanged = self.read().join(rows.select(*keys).hint("merge"), list(keys), "left_anti")
+        """Insert ``rows`` in place of any with the same unique, non-null ``keys``."""
+        unchanged = join_unique(self.read(), rows.select(*keys), keys, "left_anti")
         self.replace(rows.selectExpr(*self.column_names).unionByName(unchanged))
 
     def _point_catalog_at(self, edition: str | None) -> None:
         if edition:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(edition)}")
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(edition)}")
 
 
 def stage_together(commit: str, additions: Mapping[AppendTable, DataFrame]) -> None:
@@ -168,3 +171,8 @@ def checked_name(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name or ""):
         raise ValueError(f"{name!r} is not a usable schema or table name.")
     return name
+
+
+def _literal(text: str) -> str:
+    """``text`` as a string literal, for the statements that take no parameters."""
+    return "'" + re.sub(r"[\\']", r"\\\g<0>", text) + "'"

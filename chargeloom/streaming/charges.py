@@ -6,12 +6,12 @@ replayed batch counts nothing twice.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargeloom.analytics.amounts import with_usable_amounts
 from chargeloom.columns import CHARGE_TABLE_COLUMNS
 from chargeloom.functions.dates import utc_date
-from chargeloom.functions.sql import listed, sql
 from chargeloom.payers.dictionary import PayerDictionary
 from chargeloom.payers.matching import match_spellings
 from chargeloom.scaling.checkpoints import checkpoint
@@ -37,13 +37,14 @@ def start_spelling_table(
 ) -> StreamingQuery:
     """Keep each spelling's standard payer, row count and first and last load time in ``table``."""
     spellings = SnapshotTable(warehouse, table, _SPELLING_COLUMNS)
-    seen = sql(
-        """
-        SELECT payer_name, count(*) AS charge_rows, min(loaded_at) AS first_loaded_at,
-               max(loaded_at) AS last_loaded_at
-        FROM {charges} WHERE payer_name IS NOT NULL GROUP BY payer_name
-        """,
-        charges=charges,
+    seen = (
+        charges.where("payer_name IS NOT NULL")
+        .groupBy("payer_name")
+        .agg(
+            F.count("*").alias("charge_rows"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
     )
 
     def handle(changed: DataFrame) -> None:
@@ -58,23 +59,20 @@ def start_load_volume(
     """Keep each UTC day's rows, rows without payer, priced rows and files in ``table``."""
     volume = SnapshotTable(warehouse, table, _VOLUME_COLUMNS)
     # A stream cannot count distinct values, so its state is kept per file and summed per batch.
-    by_file = sql(
-        f"""
-        SELECT {utc_date("loaded_at")} AS load_date, source_file, count(*) AS charge_rows,
-               count_if(payer_name IS NULL) AS rows_without_payer, count(price) AS priced_rows
-        FROM {{amounts}} GROUP BY 1, 2
-        """,
-        amounts=with_usable_amounts(charges, "price"),
+    counts = {
+        "charge_rows": F.count("*"),
+        "rows_without_payer": F.count_if(F.isnull("payer_name")),
+        "priced_rows": F.count("price"),
+    }
+    by_file = (
+        with_usable_amounts(charges, "price")
+        .groupBy(utc_date("loaded_at").alias("load_date"), "source_file")
+        .agg(*(count.alias(name) for name, count in counts.items()))
     )
 
     def handle(totals: DataFrame) -> None:
-        by_day = """
-            SELECT load_date, sum(charge_rows) AS charge_rows,
-                   sum(rows_without_payer) AS rows_without_payer, sum(priced_rows) AS priced_rows,
-                   count(*) AS file_count
-            FROM {totals} GROUP BY load_date
-        """
-        volume.replace(sql(by_day, totals=totals))
+        sums = (F.sum(name).alias(name) for name in counts)
+        volume.replace(totals.groupBy("load_date").agg(*sums, F.count("*").alias("file_count")))
 
     return start_batches(by_file, volume.folder, handle, watch, "complete")
 
@@ -87,8 +85,8 @@ def start_distinct_charges(
     A repeat may come any time later, so nothing is ever forgotten. The state holds a 32-byte digest
     per distinct charge rather than its text, and belongs in the RocksDB state store.
     """
-    digest = f"unhex(sha2(to_json(array({listed(CHARGE_TABLE_COLUMNS)})), 256)) AS digest"
-    unseen = charges.selectExpr(*CHARGE_TABLE_COLUMNS, digest).dropDuplicates(["digest"])
+    digest = F.unhex(F.sha2(F.to_json(F.array(*CHARGE_TABLE_COLUMNS)), 256)).alias("digest")
+    unseen = charges.select(*CHARGE_TABLE_COLUMNS, digest).dropDuplicates(["digest"])
     folder = warehouse.folder(table)
     return writer(unseen.drop("digest"), folder, watch).toTable(
         warehouse.full_name(table), format="parquet", path=folder

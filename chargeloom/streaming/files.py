@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargeloom.plans.gatekeeping import Gatekeeper
 from chargeloom.plans.ingest import Loader
+from chargeloom.scaling.joins import join_unique
 from chargeloom.streaming.runner import start_batches
 
 
@@ -32,8 +33,8 @@ def _start(
     """
 
     def handle(arrived: DataFrame) -> None:
-        marked = arrived.selectExpr("file_path", "true AS has_arrived")
-        listed = job.folder.list_files().join(marked.hint("merge"), "file_path", "left")
+        marked = arrived.selectExpr("file_uri", "true AS has_arrived")
+        listed = join_unique(job.folder.list_files(), marked, ["file_uri"], "left")
         job.run(listed.where("has_arrived OR size_bytes = 0").drop("has_arrived"))
 
     return start_batches(job.folder.arrivals(files_per_batch), output_folder, handle, watch)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chargeloom.functions.sql import sql
 from chargeloom.operators.metadata import latest_metadata
 from chargeloom.operators.reconcile import overdue_files
 from chargeloom.plans.metadata_log import current_metadata_table
@@ -40,18 +39,9 @@ def start_overdue_alerts(
     from it afresh.
     """
     alerts = SnapshotTable(warehouse, table, _ALERT_COLUMNS)
-    events = sql(
-        """
-        SELECT source_file, happened_at, is_load, count(*) AS occurrences
-        FROM (
-            SELECT source_file, logged_at AS happened_at, false AS is_load FROM {metadata}
-            UNION ALL SELECT source_file, loaded_at, true FROM {charges}
-        )
-        WHERE source_file IS NOT NULL GROUP BY ALL
-        """,
-        metadata=metadata,
-        charges=charges,
-    )
+    logs = metadata.selectExpr("source_file", "logged_at AS happened_at", "false AS is_load")
+    loads = charges.selectExpr("source_file", "loaded_at AS happened_at", "true AS is_load")
+    events = logs.unionByName(loads).where("source_file IS NOT NULL").groupBy(*logs.columns).count()
     return start_batches(
         events, alerts.folder, lambda seen: alerts.replace(overdue_files(seen)), watch, "complete"
     )

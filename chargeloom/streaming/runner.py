@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chargeloom.scaling.checkpoints import checkpoint
+from chargeloom.session import local_table
+from chargeloom.sources.landing import ANY_FILE_AGE
 from chargeloom.sources.tables import SCHEMAS
 
 WATCH_INTERVAL = "30 seconds"
@@ -15,7 +17,7 @@ def read_table_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear in ``folder``, as a stream with the schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -27,9 +29,8 @@ def writer(stream: DataFrame, output_folder: str, watch: bool) -> DataStreamWrit
     The checkpoint lies in the output table's folder, so that neither outlives the other.
     """
     trigger = {"processingTime": WATCH_INTERVAL} if watch else {"availableNow": True}
-    return stream.writeStream.trigger(**trigger).option(
-        "checkpointLocation", f"{output_folder}/_stream"
-    )
+    triggered = stream.writeStream.trigger(**trigger)
+    return triggered.option("checkpointLocation", f"{output_folder}/_stream")
 
 
 def start_batches(
@@ -42,11 +43,11 @@ def start_batches(
     """Start calling ``handle`` with each batch. After a failure it may get a batch a second time.
 
     The batch is computed exactly once, as stateful operators require, and is handed over in the
-    stream's own session, where adaptive execution applies.
+    session that started the stream, where adaptive execution applies.
     """
 
     def hand_over(batch: DataFrame, _batch_id: int) -> None:
-        no_rows = stream.sparkSession.createDataFrame([], batch.schema).limit(0)
-        handle(no_rows.union(checkpoint(batch)))
+        handle(local_table(stream.sparkSession, [], batch.schema).union(checkpoint(batch)))
 
-    return writer(stream, output_folder, watch).outputMode(output_mode).foreachBatch(hand_over).start()
+    batches = writer(stream, output_folder, watch).outputMode(output_mode)
+    return batches.foreachBatch(hand_over).start()

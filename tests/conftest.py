@@ -1,8 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from chargeloom.operators.records import BLOCK_LINES_SETTING
+from chargeloom.plans.rewriting import PART_ROWS_SETTING
 from chargeloom.scaling.checkpoints import GROUP_LIMIT_SETTING
 from chargeloom.session import build_session
 from chargeloom.sources.warehouse import Warehouse
@@ -13,11 +17,27 @@ from tests.support import settings
 STRAIN = {
     BLOCK_LINES_SETTING: "3",
     GROUP_LIMIT_SETTING: "5",
+    PART_ROWS_SETTING: "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "Pacific/Kiritimati",
 }
 
+DATA_SETS = ("sample", "awkward", "strained", "empty")
+
+# A query on small tables mostly waits for its next job, so several run at a time.
+CONCURRENT_QUERIES = 5
+
+# Nothing here runs long enough to repay the JVM's optimizing compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+
+class Outcome(NamedTuple):
+    """What a query returned, and the folder of tables that it read."""
+
+    rows: pa.Table
+    data_dir: str
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,7 +47,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.system.home={scratch}",
+            "spark.checkpoint.dir": f"{scratch}/shared",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         },
     )
@@ -61,7 +82,7 @@ def strained_dir(awkward_dir, strain):
     return awkward_dir
 
 
-@pytest.fixture(params=["sample", "awkward", "strained", "empty"])
+@pytest.fixture(params=DATA_SETS)
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
@@ -69,3 +90,36 @@ def data_dir(request):
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture(params=DATA_SETS)
+def outcome(request, started_queries, query):
+    """The ``Outcome`` of the test's ``query`` on one of the data sets."""
+    return started_queries[query, request.param].result()
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Futures for all the outcomes that the module's selected tests ask for."""
+    strained = spark.newSession()
+    for name, value in STRAIN.items():
+        strained.conf.set(name, value)
+    inputs = {
+        "sample": (spark, sample_dir),
+        "awkward": (spark, awkward_dir),
+        "strained": (strained, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+
+    def run(query, data_set):
+        session, folder = inputs[data_set]
+        return Outcome(query(session, folder).toArrow(), folder)
+
+    wanted = [
+        (item.callspec.params["query"], item.callspec.params["outcome"])
+        for item in request.session.items
+        if item.module is request.module and "outcome" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
+    yield {case: pool.submit(run, *case) for case in wanted}
+    pool.shutdown(cancel_futures=True)

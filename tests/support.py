@@ -8,14 +8,15 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrame
 
 from chargeloom.sources.tables import SCHEMAS
 from tests.brute_force.base import table
 
 
 def rows_of(frame):
-    """The rows of a DataFrame as tuples, with timestamps that carry their time zone."""
-    return _tuples(frame.toArrow())
+    """The rows of a DataFrame or Arrow table as tuples; timestamps carry their time zone."""
+    return _tuples(frame.toArrow() if isinstance(frame, DataFrame) else frame)
 
 
 def assert_same_rows(frame, expected):
@@ -36,7 +37,7 @@ def run_sql(statement, data_dir):
 
 def assert_matches_sql(frame, statement, data_dir):
     expected = run_sql(statement, data_dir)
-    assert frame.columns == expected.column_names
+    assert frame.schema.names == expected.column_names
     assert_same_rows(frame, _tuples(expected))
 
 

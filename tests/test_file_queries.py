@@ -34,5 +34,5 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_matches_brute_force(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), getattr(expected, query.__name__)(data_dir))
+def test_query_matches_brute_force(outcome, query):
+    assert_same_rows(outcome.rows, getattr(expected, query.__name__)(outcome.data_dir))

@@ -6,8 +6,9 @@ from difflib import SequenceMatcher
 import pytest
 
 from chargeloom.functions.header_similarity import similarity
+from chargeloom.functions.token_similarity import StandardPayer
 from chargeloom.operators.layouts import HeaderMatching, match_headers
-from chargeloom.payers.dictionary import PayerDictionary, StandardPayer
+from chargeloom.payers.dictionary import PayerDictionary
 from chargeloom.payers.matching import with_candidates
 from chargeloom.payers.starter_lists import PAYER_RULES, STANDARD_PAYERS
 from chargeloom.plans.exports import standardize_payer_names

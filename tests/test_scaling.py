@@ -6,13 +6,14 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chargeloom.scaling.checkpoints import measure
 from chargeloom.scaling.components import linked_components
 from chargeloom.scaling.joins import join_lookup
 from chargeloom.scaling.numbering import running_total
 from chargeloom.scaling.pairing import pair_across
-from chargeloom.scaling.quantiles import aggregate_with_quantiles
+from chargeloom.scaling.quantiles import aggregate_with_median, rank_tallies, tallied_quantile
 from tests.brute_force.payers import components
 from tests.support import assert_same_rows, rows_of, settings
 
@@ -44,7 +45,7 @@ def test_running_totals_carry_across_ranges(spark):
     groups = {"hot": range(0, 900, 3), "few": range(4), "one": [7]}
     rows = [(key, value) for key, values in groups.items() for value in values]
     frame = spark.createDataFrame(random.Random(1).sample(rows, len(rows)), "key STRING, value INT")
-    totals = running_total(frame, ["key"], ["value"], "value", "total")
+    totals = running_total(frame, ["key"], ["value"], F.col("value"), "total")
 
     assert_same_rows(
         totals,
@@ -63,16 +64,19 @@ def test_quantiles_are_exact_for_small_and_large_groups(spark):
         "small": [5.0, 1.0, 2.0, 9.0],
         "single": [4.0],
     }
-    fractions = {"least": 0.0, "low": 0.25, "middle": 0.5, "most": 1.0}
+    fractions = [0.0, 0.25, 0.5, 1.0]
     rows = [(key, value) for key, values in groups.items() for value in values]
     frame = spark.createDataFrame(rows, "key STRING, value DOUBLE")
 
     assert_same_rows(
-        aggregate_with_quantiles(frame, ["key"], "value", fractions, ["count(*) AS size"]),
-        [
-            (key, len(values), *np.quantile(values, list(fractions.values())).tolist())
-            for key, values in groups.items()
-        ],
+        aggregate_with_median(frame, ["key"], F.col("value"), F.count("*")),
+        [(key, len(values), float(np.median(values))) for key, values in groups.items()],
+    )
+    sizes = frame.groupBy("key").agg(F.count("*").alias("group_size"))
+    ranked = rank_tallies(frame.groupBy("key", "value").count().join(sizes, "key"), ["key"])
+    assert_same_rows(
+        ranked.groupBy("key").agg(*map(tallied_quantile, fractions)),
+        [(key, *np.quantile(values, fractions).tolist()) for key, values in groups.items()],
     )
 
 

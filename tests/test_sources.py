@@ -1,29 +1,36 @@
 """Landing folders, warehouse tables and the database."""
 
+import codecs
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargeloom.operators.metadata import latest_metadata
 from chargeloom.plans import database_load, metadata_log
 from chargeloom.plans.redelivery import ReplaceableCharges
 from chargeloom.sources.database import SETTINGS_PREFIX, Database
-from chargeloom.sources.landing import LandingFolder
+from chargeloom.sources.landing import SMALL_FILE_BYTES, LandingFolder
 from chargeloom.sources.tables import InputTables
 from chargeloom.sources.warehouse import SnapshotTable
 from tests.brute_force import upkeep as expected
 from tests.support import assert_same_rows, rows_of, settings, write_files
 
 
-def test_a_file_read_in_many_splits_keeps_its_bytes_and_their_order(spark, tmp_path):
-    lines = [b"%d\xff\r" % number * (number % 3) for number in range(3000)]
-    folder = LandingFolder(spark, write_files(tmp_path, {"long.csv": b"\n".join(lines)}))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        deliveries = folder.read()
-
-    assert deliveries.lines.rdd.getNumPartitions() > 4
-    assert [row.line_bytes for row in deliveries.lines.orderBy("line_no").collect()] == lines
-    assert deliveries.files.first().read_error is None
+@pytest.mark.parametrize("mark", [b"", codecs.BOM_UTF8])
+def test_files_keep_their_bytes_and_order_whether_read_whole_or_in_splits(spark, tmp_path, mark):
+    lines = [b"%d\xff\r" % number * (number % 3 * 300) for number in range(3000)]
+    contents = {"long.csv": lines, "short.csv": lines[:30]}
+    write_files(tmp_path, {name: mark + b"\n".join(content) for name, content in contents.items()})
+    assert (tmp_path / "long.csv").stat().st_size > SMALL_FILE_BYTES
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300k"}):
+        deliveries = LandingFolder(spark, str(tmp_path)).read()
+
+    assert deliveries.lines.selectExpr("spark_partition_id()").distinct().count() > 4
+    for file in deliveries.files.collect():
+        found = deliveries.lines.where(F.col("file_id") == file.file_id).orderBy("line_no")
+        assert [row.line_bytes for row in found.collect()] == contents[file.file_name]
+        assert file.read_error is None
 
 
 def test_patterns_and_depth_choose_the_files(spark, tmp_path):

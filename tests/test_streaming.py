@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from chargeloom.payers.dictionary import PayerDictionary, StandardPayer
+from chargeloom.functions.token_similarity import StandardPayer
+from chargeloom.payers.dictionary import PayerDictionary
 from chargeloom.payers.starter_lists import PAYER_PREFIXES
 from chargeloom.plans.gatekeeping import Gatekeeper
 from chargeloom.plans.ingest import Ingest
