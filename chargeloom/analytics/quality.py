@@ -25,7 +25,9 @@ def profile_missing(charges: DataFrame) -> DataFrame:
     all_rows, all_files = charges.agg(F.count("*"), F.count_distinct("source_file")).first()
     cells = charges.unpivot("source_file", list(CHARGE_COLUMNS), "column_name", "value")
     filled = cells.where(is_filled(F.col("value"))).groupBy("column_name")
-    coverage = filled.agg(F.count("*").alias("rows"), F.count_distinct("source_file").alias("files"))
+    coverage = filled.agg(
+        F.count("*").alias("rows"), F.count_distinct("source_file").alias("files")
+    )
     variety = filled.agg(
         F.count_distinct("value").alias("distinct_values"),
         F.max(F.length("value")).alias("max_length"),

@@ -1,20 +1,20 @@
 """Run a job from the command line; Spark's own settings come from spark-submit."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chargeloom.functions.file_names import CSV_FILES, DELIMITED_FILES
 from chargeloom.payers import starter_lists
 from chargeloom.payers.matching import ADDED_COLUMNS, MATCH_THRESHOLD
 from chargeloom.plans import database_load, exports, recovery, rewriting
 from chargeloom.plans.gatekeeping import Gatekeeper
-from chargeloom.plans.ingest import Ingest, Loader
-from chargeloom.plans.metadata_log import log_metadata
+from chargeloom.plans.ingest import Ingest, Loader, charges_table
+from chargeloom.plans.metadata_log import METADATA_TABLE, MetadataLog, log_metadata
 from chargeloom.plans.routing import route_by_layout
-from chargeloom.queries import files, learned, payers, prices, upkeep
+from chargeloom.queries.catalog import QUERIES
 from chargeloom.reporting import LOGGER
 from chargeloom.session import build_session
 from chargeloom.sources.database import Database
@@ -23,37 +23,23 @@ from chargeloom.sources.tables import InputTables
 from chargeloom.sources.warehouse import Warehouse
 from chargeloom.streaming.files import start_gate, start_ingest
 
-QUERIES = {
-    name: query
-    for module in (files, payers, prices, upkeep, learned)
-    for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__ and not name.startswith("_")
-}
 
-Arguments = argparse.Namespace
-
-
-def ingest(spark: SparkSession, args: Arguments) -> None:
+def ingest(spark: SparkSession, args: Namespace) -> None:
     """Log, gate, repair, standardize, unpivot and load a landing folder."""
-    job = Ingest(
-        _folder(spark, args),
-        _warehouse(spark, args),
-        args.table,
-        _prefixes(spark, args),
-        args.metadata_table,
-    )
+    folder, warehouse = _folder(spark, args), _warehouse(spark, args)
+    job = Ingest(folder, warehouse, args.table, _prefixes(spark, args), args.metadata_table)
     if args.watch:
         start_ingest(job, watch=True).awaitTermination()
     else:
         job.run()
 
 
-def load(spark: SparkSession, args: Arguments) -> None:
+def load(spark: SparkSession, args: Namespace) -> None:
     """Load a file or folder as it is, without gate or column standardization."""
     Loader(_folder(spark, args), _warehouse(spark, args), args.table, _prefixes(spark, args)).run()
 
 
-def gate(spark: SparkSession, args: Arguments) -> None:
+def gate(spark: SparkSession, args: Namespace) -> None:
     """Check files for two metadata records and a header, and quarantine those that fail."""
     job = Gatekeeper(_folder(spark, args), _warehouse(spark, args), args.table)
     if args.watch:
@@ -62,69 +48,73 @@ def gate(spark: SparkSession, args: Arguments) -> None:
         job.run()
 
 
-def log_hospitals(spark: SparkSession, args: Arguments) -> None:
+def log_hospitals(spark: SparkSession, args: Namespace) -> None:
     """Log each file's hospital details."""
     log_metadata(_folder(spark, args), _warehouse(spark, args), args.table)
 
 
-def route(spark: SparkSession, args: Arguments) -> None:
+def route(spark: SparkSession, args: Namespace) -> None:
     """Copy files into one folder per layout, and list those that fit none."""
     routes = route_by_layout(_folder(spark, args, DELIMITED_FILES), args.output, args.dry_run)
     routes.select("file_path", "destination").show(truncate=False)
 
 
-def repair(spark: SparkSession, args: Arguments) -> None:
+def repair(spark: SparkSession, args: Namespace) -> None:
     """Rewrite ready files without their preamble and with ragged rows repaired."""
-    rewriting.write_repaired_files(_folder(spark, args).read(), args.output, ("*",))
+    rewriting.write_repaired_files(_folder(spark, args).read(), args.output)
 
 
-def standardize_columns(spark: SparkSession, args: Arguments) -> None:
+def standardize_columns(spark: SparkSession, args: Namespace) -> None:
     """Rewrite ready files with standard column names and without notes columns."""
-    rewriting.write_standardized_files(_folder(spark, args).read(), args.output, ("*",))
+    rewriting.write_standardized_files(_folder(spark, args).read(), args.output)
+
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Export description, code, code type and payer of the charges as CSV."""
+    charges = _charges(spark, args)
+    chosen = exports.with_codes(charges, args.codes) if args.codes else charges
+    exports.export_charges(chosen, args.output, "gzip" if args.gzip else "none")
 
-def standardize_payers(spark: SparkSession, args: Arguments) -> None:
+
+def standardize_payers(spark: SparkSession, args: Namespace) -> None:
     """Standardize the payer names in a CSV file or export."""
-    standard, rules = starter_lists.STANDARD_PAYERS, starter_lists.PAYER_RULES
-    if args.lists:
+    if args.derive_list:
+        standard, rules = None, None
+    elif args.lists:
         tables = InputTables(spark, args.lists)
         standard, rules = tables["payer_canon"], tables["payer_rules"]
-    exports.standardize_payer_names(
+    else:
+        standard, rules = starter_lists.STANDARD_PAYERS, starter_lists.PAYER_RULES
+    cleaned = exports.standardize_payer_names(
         spark,
         args.csv,
         args.column,
-        standard=None if args.derive_list else standard,
-        rules=None if args.derive_list else rules,
+        standard=standard,
+        rules=rules,
         threshold=args.threshold,
         added_columns=args.added_columns,
         replace=args.replace,
         output=args.output,
     )
+    cleaned.show(truncate=60)
 
 
-def export(spark: SparkSession, args: Arguments) -> None:
-    """Export description, code, code type and payer of the charges as CSV."""
-    charges = InputTables(spark, args.data)["staged_charges"]
-    chosen = exports.with_codes(charges, args.codes) if args.codes else charges
-    exports.export_charges(chosen, args.output, "gzip" if args.gzip else "none")
-
-
-def recover(spark: SparkSession, args: Arguments) -> None:
-    """Report the files that were logged but never loaded, and where the archive has them."""
-    tables = InputTables(spark, args.data)
-    names = ("hospital_metadata", "staged_charges", "archive_files", "landed_files")
-    recovery.report_missing_files(*(tables[name] for name in names), args.output)
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Copy the files that were logged but never loaded from an archive to a landing folder."""
+    metadata, charges = _metadata(spark, args), _charges(spark, args)
+    recovery.restore_missing_files(
+        metadata, charges, args.archive, args.landing, args.output, args.dry_run
+    )
 
 
-def to_database(spark: SparkSession, args: Arguments) -> None:
+def to_database(spark: SparkSession, args: Namespace) -> None:
     """Append charges and metadata to the database named in spark.chargeloom.jdbc.url."""
-    tables = InputTables(spark, args.data)
     database = Database.from_settings(spark)
-    database_load.append_to_database(database, tables["staged_charges"], tables["hospital_metadata"])
+    database_load.append_to_database(database, _charges(spark, args), _metadata(spark, args))
     database_load.count_database_rows(database).show(truncate=False)
 
 
-def query(spark: SparkSession, args: Arguments) -> None:
+def query(spark: SparkSession, args: Namespace) -> None:
     """Show the first rows of a ready-made query, or write all of them as Parquet."""
     result = QUERIES[args.name](spark, args.data)
     if args.output:
@@ -133,59 +123,30 @@ def query(spark: SparkSession, args: Arguments) -> None:
         result.show(truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The parser of all commands; each sets ``command`` to the function that runs it."""
-    folder, table, lists, data, output, watch = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
-    )
-    folder.add_argument("folder", help="a landing folder, or one file")
-    folder.add_argument("--pattern", action="append", help="file names to take, such as '*.csv'")
-    folder.add_argument("--flat", action="store_true", help="leave out subfolders")
-    table.add_argument("--table", required=True, help="the table to write")
-    table.add_argument("--schema", default="prices", help="its schema in Spark's catalog")
-    table.add_argument("--location", help="where to create the schema if it is absent")
-    lists.add_argument("--lists", help="a folder of payer lists, in place of the starter lists")
-    data.add_argument("--data", required=True, help="the folder of input tables")
-    output.add_argument("--output", required=True, help="the folder to write")
-    watch.add_argument("--watch", action="store_true", help="look for new files every 30 seconds")
-
-    parser = argparse.ArgumentParser(prog="chargeloom", description=__doc__)
+    parser = ArgumentParser(prog="chargeloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(command: Callable, *option_groups: Callable[[ArgumentParser], None]) -> None:
         name, text = command.__name__.replace("_", "-"), command.__doc__
-        added = commands.add_parser(name, parents=parents, help=text, description=text)
-        added.set_defaults(command=command)
-        return added
-
-    add(ingest, folder, table, lists, watch).add_argument(
-        "--metadata-table", default="hospital_metadata"
-    )
-    add(load, folder, table, lists)
-    add(gate, folder, table, watch)
-    add(log_hospitals, folder, table)
-    add(route, folder, output).add_argument("--dry-run", action="store_true", help="write nothing")
-    add(repair, folder, output)
-    add(standardize_columns, folder, output)
-
-    cleaning = add(standardize_payers, lists, output)
-    cleaning.add_argument("csv", help="a CSV file or folder with a header")
-    cleaning.add_argument("--column", default="payer_name")
-    cleaning.add_argument("--threshold", type=float, default=MATCH_THRESHOLD)
-    cleaning.add_argument("--added-columns", nargs=3, default=ADDED_COLUMNS, metavar="NAME")
-    cleaning.add_argument("--replace", action="store_true", help="overwrite matched spellings")
-    cleaning.add_argument("--derive-list", action="store_true", help="use the commonest forms")
-
-    exporting = add(export, data, output)
-    exporting.add_argument("--codes", nargs="+", help="only these billing codes")
-    exporting.add_argument("--gzip", action="store_true")
-
-    add(recover, data, output)
-    add(to_database, data)
-
-    querying = add(query, data)
-    querying.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
-    querying.add_argument("--output", help="a new folder for the result")
+        added = commands.add_parser(name, help=text, description=text)
+        added.set_defaults(command=command, database=False)
+        for add_options in option_groups:
+            add_options(added)
+
+    add(ingest, _folder_options, _table_options, _metadata_option, _lists_option, _watch_option)
+    add(load, _folder_options, _table_options, _lists_option)
+    add(gate, _folder_options, _table_options, _watch_option)
+    add(log_hospitals, _folder_options, _table_options)
+    add(route, _folder_options, _output_option, _dry_run_option)
+    add(repair, _folder_options, _output_option)
+    add(standardize_columns, _folder_options, _output_option)
+    add(export, _any_source_options, _export_options, _output_option)
+    add(standardize_payers, _matching_options, _lists_option, _output_option)
+    add(recover, _recovery_options, _any_source_options, _output_option, _dry_run_option)
+    add(to_database, _source_options)
+    add(query, _query_options)
     return parser
 
 
@@ -197,17 +158,109 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(SparkSession.getActiveSession() or build_session(), args)
 
 
+def _folder_options(parser: ArgumentParser) -> None:
+    parser.add_argument("folder", help="a landing folder, or one file")
+    parser.add_argument("--pattern", action="append", help="file names to take, such as '*.csv'")
+    parser.add_argument("--flat", action="store_true", help="leave out subfolders")
+
+
+def _schema_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--schema", default="prices", help="the tables' schema in Spark's catalog")
+    parser.add_argument("--location", help="the folder of that schema")
+
+
+def _table_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--table", required=True, help="the table to write")
+    _schema_options(parser)
+
+
+def _source_options(parser: ArgumentParser, with_database: bool = False) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--table", help="read the charges table that an ingest wrote")
+    source.add_argument("--data", help="read a folder of input tables")
+    if with_database:
+        source.add_argument("--database", action="store_true", help="read the configured database")
+    _metadata_option(parser)
+    _schema_options(parser)
+
+
+def _any_source_options(parser: ArgumentParser) -> None:
+    _source_options(parser, with_database=True)
+
+
+def _export_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--codes", nargs="+", help="only these billing codes")
+    parser.add_argument("--gzip", action="store_true", help="compress the files")
+
+
+def _matching_options(parser: ArgumentParser) -> None:
+    parser.add_argument("csv", help="a CSV file or folder with a header")
+    parser.add_argument("--column", default="payer_name", help="the column of payer names")
+    parser.add_argument("--threshold", type=float, default=MATCH_THRESHOLD, help="from 0 to 100")
+    parser.add_argument("--added-columns", nargs=3, default=ADDED_COLUMNS, metavar="NAME")
+    parser.add_argument("--replace", action="store_true", help="overwrite matched spellings")
+    parser.add_argument("--derive-list", action="store_true", help="use the commonest forms")
+
+
+def _recovery_options(parser: ArgumentParser) -> None:
+    parser.add_argument("archive", help="the folder to search")
+    parser.add_argument("landing", help="the folder to copy to")
+
+
+def _query_options(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
+    parser.add_argument("--data", required=True, help="the folder of input tables")
+    parser.add_argument("--output", help="a new folder for the result")
+
+
+def _metadata_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--metadata-table", default=METADATA_TABLE, help="the hospitals' details")
+
+
+def _lists_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--lists", help="a folder of payer lists, in place of the starter lists")
+
+
+def _output_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="the folder to write")
+
+
+def _watch_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--watch", action="store_true", help="look for new files every 30 seconds")
+
+
+def _dry_run_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--dry-run", action="store_true", help="plan the copies, but make none")
+
+
 def _folder(
-    spark: SparkSession, args: Arguments, patterns: tuple[str, ...] = CSV_FILES
+    spark: SparkSession, args: Namespace, default_patterns: tuple[str, ...] = CSV_FILES
 ) -> LandingFolder:
-    return LandingFolder(spark, args.folder, tuple(args.pattern or patterns), recursive=not args.flat)
+    patterns = tuple(args.pattern or default_patterns)
+    return LandingFolder(spark, args.folder, patterns, recursive=not args.flat)
 
 
-def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.schema, args.location)
 
 
-def _prefixes(spark: SparkSession, args: Arguments) -> Sequence[str]:
+def _prefixes(spark: SparkSession, args: Namespace) -> Sequence[str]:
     if args.lists:
         return InputTables(spark, args.lists).payer_prefixes()
     return starter_lists.PAYER_PREFIXES
+
+
+def _charges(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.database:
+        return database_load.read_charges(Database.from_settings(spark))
+    if args.data:
+        return InputTables(spark, args.data)["staged_charges"]
+    return charges_table(_warehouse(spark, args), args.table).read()
+
+
+def _metadata(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.database:
+        return database_load.read_metadata(Database.from_settings(spark))
+    if args.data:
+        return InputTables(spark, args.data)["hospital_metadata"]
+    return MetadataLog(_warehouse(spark, args), args.metadata_table).logged.read()

@@ -38,3 +38,14 @@ def per_value(function: Callable, result: pa.DataType, *columns: ColumnOrName) -
         return pa.array(list(map(function, *(array.to_pylist() for array in arrays))), result)
 
     return per_batch(apply, result, *columns)
+
+
+def per_distinct_value(function: Callable, result: pa.DataType, column: ColumnOrName) -> Column:
+    """Like ``per_value`` for one column, but only once for the equal values of a batch."""
+
+    def apply(array: pa.Array) -> pa.Array:
+        encoded = array.dictionary_encode()
+        results = pa.array(list(map(function, encoded.dictionary.to_pylist())), result)
+        return results.take(encoded.indices)
+
+    return per_batch(apply, result, column)

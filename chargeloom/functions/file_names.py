@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chargeloom.functions.evaluation import ColumnOrName
 from chargeloom.functions.text import extract, matches
 
+ALL_FILES = ("*",)
 CSV_FILES = ("*.csv",)
 DELIMITED_FILES = ("*.csv", "*.tsv", "*.txt")
 

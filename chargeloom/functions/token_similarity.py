@@ -4,14 +4,17 @@ It rests on longest common subsequences, which Spark has no function for. Caller
 distinct spellings only.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 
-from chargeloom.functions.evaluation import ColumnOrName, per_value
+from chargeloom.functions.evaluation import ColumnOrName, per_distinct_value
 
+_LETTER_SLOTS = 128
+_BITS_PER_LETTER = 4
 _CANDIDATES = pa.list_(
     pa.struct({"entry_no": pa.int64(), "display_name": pa.string(), "score": pa.float64()})
 )
@@ -25,43 +28,62 @@ class StandardPayer(NamedTuple):
     display_name: str
 
 
+class _Form(NamedTuple):
+    """A normal form with its words, and a bit set of its letters in which repeats count apart."""
+
+    text: str
+    words: set[str]
+    letters: int
+
+
 def ranked_candidates(form: ColumnOrName, payers: Sequence[StandardPayer], floor: float) -> Column:
     """The ``payers`` that score at least ``floor`` against a normal form, best first.
 
     Write both forms with their shared words first. The score is the best ratio, from 0 to 100, of
     the two with each other or of either with the shared words alone.
     """
-    known = [(payer, set(payer.form.split())) for payer in sorted(payers)]
+    known = [(payer, _prepared(payer.form)) for payer in sorted(payers)]
 
     def rank(text: str) -> list[tuple[int, str, float]]:
-        words = set(text.split())
+        own = _prepared(text)
         candidates = [
             (payer.entry_no, payer.display_name, score)
-            for payer, payer_words in known
-            if (score := _score(text, payer.form, words & payer_words, floor)) >= floor
+            for payer, other in known
+            if (score := _score(own, other, floor)) >= floor
         ]
         return sorted(candidates, key=lambda candidate: -candidate[2])
 
-    return per_value(rank, _CANDIDATES, form)
+    return per_distinct_value(rank, _CANDIDATES, form)
 
 
-def _score(left: str, right: str, shared: set[str], floor: float) -> float:
+def _prepared(text: str) -> _Form:
+    letters = 0
+    for letter, count in Counter(text).items():
+        occurrences = (1 << min(count, _BITS_PER_LETTER)) - 1
+        letters |= occurrences << (ord(letter) % _LETTER_SLOTS * _BITS_PER_LETTER)
+    return _Form(text, set(text.split()), letters)
+
+
+def _score(left: _Form, right: _Form, floor: float) -> float:
     """The score of two forms; it is exact only if it reaches ``floor``."""
-    shorter, total = min(len(left), len(right)), len(left) + len(right)
-    if not shorter:
+    total = len(left.text) + len(right.text)
+    shared = left.words & right.words
+    # No common subsequence holds a letter that only one of the forms has.
+    within_reach = 100 * (total - (left.letters ^ right.letters).bit_count()) >= floor * total
+    if not (shared or within_reach) or not (left.text and right.text):
         return 0.0
-    shared_length = len(" ".join(shared))
+
+    shared_length, shorter = len(" ".join(shared)), min(len(left.text), len(right.text))
     against_shared = 200 * shared_length / (shared_length + shorter)
-    if shared_length == shorter or 200 * shorter < floor * total:
+    if shared_length == shorter or not within_reach:
         return against_shared
-    if shared:
-        left, right = _without(shared, left), _without(shared, right)
-        shared_length += len(" ")
-    return max(against_shared, 200 * (shared_length + _common_subsequence(left, right)) / total)
+    common_start = shared_length + len(" ") if shared else 0
+    common_rest = _common_subsequence(_without(shared, left), _without(shared, right))
+    return max(against_shared, 200 * (common_start + common_rest) / total)
 
 
-def _without(words: set[str], form: str) -> str:
-    return " ".join(word for word in form.split() if word not in words)
+def _without(words: set[str], form: _Form) -> str:
+    return " ".join(sorted(form.words - words))
 
 
 def _common_subsequence(left: str, right: str) -> int:

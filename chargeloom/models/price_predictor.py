@@ -1,12 +1,13 @@
 """Predicting negotiated prices for hospital files that the model has not seen.
 
 A negotiated price is mostly a discount on the hospital's own list price. So the logarithm of the
-price is modelled as an anchor (the list price, else the cash price, else the code's usual level)
+price is modelled as an anchor (the list price, else the cash price, else the code's median)
 plus effects of the cash discount, the payer and the plan. Each effect is the shrunken mean of what
 the ones before it leave unexplained.
 """
 
 import math
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +17,9 @@ from chargeloom.analytics.amounts import CHARGE_IDENTITY, priced, with_usable_am
 from chargeloom.models.holdout import Evaluated, evaluated, mark_training_files
 from chargeloom.payers.forms import with_normal_form
 from chargeloom.payers.matching import distinct_spellings
-from chargeloom.scaling.checkpoints import Measured, checkpoint_observing, measure
+from chargeloom.scaling.checkpoints import Measured, checkpoint, checkpoint_observing, measure
 from chargeloom.scaling.joins import join_lookup
 from chargeloom.scaling.quantiles import aggregate_with_median
-from chargeloom.session import run_together
 
 # An effect is pulled towards zero as if this many more rows had shown none.
 SHRINKAGE_ROWS = 10
@@ -33,6 +33,7 @@ MAX_RESIDUAL = 3.0
 # Cash discounts are told apart in this many steps per unit of their logarithm.
 DISCOUNT_STEPS = 10
 
+_FEATURES = ("anchor_kind", "payer_form", "plan_form")
 _ALL_CODES = "all"
 
 
@@ -40,23 +41,19 @@ def predict_prices(charges: DataFrame, cutoff: datetime) -> Evaluated:
     """A ``predicted_price`` for each priced row of the files first loaded from ``cutoff`` on.
 
     The scores are the mean absolute logarithmic errors of the model and of a baseline that
-    predicts each code's median.
+    predicts each code's median. Predictions are null only if there is nothing to learn from.
     """
-    rows, found = checkpoint_observing(
-        _features(charges, cutoff), level=F.avg(F.when(F.col("is_training"), F.col("log_price")))
-    )
-    fitted, medians = run_together(
-        charges.sparkSession,
-        [lambda: _with_estimate(rows, found["level"]), lambda: _training_medians(rows)],
-    )
-    held_out = fitted.where("NOT is_training").withColumn("scope", _code_scope())
+    marked = _with_forms(mark_training_files(charges, cutoff), charges)
+    training = priced(marked.where("is_training"))
+    held_out = priced(marked.where("NOT is_training"))
+    medians = _median_prices(training)
+    estimated = _anchored(held_out, medians)
+    for feature, effects in _fit_effects(_anchored(training, medians)):
+        estimated = _add_effect(estimated, feature, effects)
+
+    predicted_price = F.exp("estimate").alias("predicted_price")
     predictions, scores = checkpoint_observing(
-        join_lookup(held_out, medians, ["scope"], "left").select(
-            *CHARGE_IDENTITY,
-            "price",
-            F.exp("estimate").alias("predicted_price"),
-            F.coalesce("median", F.lit(medians.metrics["overall"])).alias("baseline"),
-        ),
+        estimated.select(*CHARGE_IDENTITY, "price", predicted_price, "baseline"),
         held_out_rows=F.count("*"),
         model_error=_mean_error("predicted_price"),
         baseline_error=_mean_error("baseline"),
@@ -64,61 +61,63 @@ def predict_prices(charges: DataFrame, cutoff: datetime) -> Evaluated:
     return evaluated("Price predictor", predictions.drop("baseline"), scores)
 
 
-def _features(charges: DataFrame, cutoff: datetime) -> DataFrame:
+def _with_forms(rows: DataFrame, charges: DataFrame) -> DataFrame:
     forms = measure(with_normal_form(distinct_spellings(charges)))
-    amounts = with_usable_amounts(priced(mark_training_files(charges, cutoff)), "gross", "cash")
-    return join_lookup(amounts, forms, ["payer_name"], "left").select(
-        *CHARGE_IDENTITY,
-        "is_training",
-        "price",
-        *(F.log(name).alias(f"log_{name}") for name in ("price", "gross", "cash")),
-        F.coalesce("payer_norm", F.lit("")).alias("payer_form"),
-        F.coalesce(F.lower("plan_name"), F.lit("")).alias("plan_form"),
+    return join_lookup(rows, forms, ["payer_name"], "left").withColumns(
+        {
+            "payer_form": F.coalesce("payer_norm", F.lit("")),
+            "plan_form": F.coalesce(F.lower("plan_name"), F.lit("")),
+        }
     )
 
 
-def _with_estimate(rows: DataFrame, overall_level: float | None) -> DataFrame:
-    """Add the ``estimate`` of ``log_price``; null if there was nothing to learn from."""
-    residual = F.col("log_price") - F.col("estimate")
-    start = rows.withColumn("estimate", F.lit(overall_level).cast("double"))
-    fitted = _anchored(_add_effect(start, "code", residual, shrinkage=0))
-    clipped = F.greatest(F.least(residual, F.lit(MAX_RESIDUAL)), F.lit(-MAX_RESIDUAL))
-    for feature in ("anchor_kind", "payer_form", "plan_form"):
-        fitted = _add_effect(fitted, feature, clipped, SHRINKAGE_ROWS)
-    return fitted
+def _median_prices(training: DataFrame) -> Measured:
+    """The ``median`` price of each code's ``scope``, and the ``overall`` one."""
+    scope = F.explode(F.array(F.lit(_ALL_CODES), _code_scope())).alias("scope")
+    prices = training.select(scope, "price").where("scope IS NOT NULL")
+    return measure(
+        aggregate_with_median(prices, ["scope"], F.col("price")),
+        overall=F.max(F.when(F.col("scope") == _ALL_CODES, F.col("median"))),
+    )
 
 
-def _anchored(rows: DataFrame) -> DataFrame:
-    """Move ``estimate`` to the row's own list or cash price, and name that ``anchor_kind``."""
-    gross, cash, level = map(F.col, ("log_gross", "log_cash", "estimate"))
+def _anchored(prices: DataFrame, medians: Measured) -> DataFrame:
+    """Add the ``baseline``, a first ``estimate`` of the log price, and its ``anchor_kind``."""
+    scoped = with_usable_amounts(prices, "gross", "cash").withColumn("scope", _code_scope())
+    baseline = F.coalesce("median", F.lit(medians.metrics["overall"]))
+    gross, cash, level = map(F.log, ("gross", "cash", baseline))
     by_gross, by_cash = (F.abs(anchor - level) < MAX_ANCHOR_DISTANCE for anchor in (gross, cash))
     discount = F.concat_ws(" ", F.lit("gross"), F.floor((cash - gross) * DISCOUNT_STEPS))
-    return rows.withColumns(
+    return join_lookup(scoped, medians, ["scope"], "left").withColumns(
         {
+            "baseline": baseline,
             "anchor_kind": F.when(by_gross, discount).when(by_cash, "cash").otherwise("code"),
             "estimate": F.when(by_gross, gross).when(by_cash, cash).otherwise(level),
         }
     )
 
 
-def _add_effect(rows: DataFrame, feature: str, residual: Column, shrinkage: int) -> DataFrame:
-    effect = F.sum(residual) / (F.count("*") + shrinkage)
-    effects = measure(rows.where("is_training").groupBy(feature).agg(effect.alias("effect")))
+def _fit_effects(training: DataFrame) -> Iterator[tuple[str, Measured]]:
+    """Each feature in turn with the ``effect`` of its values; the rows are read only once."""
+    residual = F.log("price") - F.col("estimate")
+    clipped = F.greatest(F.least(residual, F.lit(MAX_RESIDUAL)), F.lit(-MAX_RESIDUAL))
+    cells = checkpoint(
+        training.groupBy(*_FEATURES).agg(F.count("*").alias("rows"), F.avg(clipped).alias("target"))
+    ).withColumn("estimate", F.lit(0.0))
+    unexplained = F.sum(F.col("rows") * (F.col("target") - F.col("estimate")))
+    effect = (unexplained / (F.sum("rows") + SHRINKAGE_ROWS)).alias("effect")
+    for feature in _FEATURES:
+        effects = measure(cells.groupBy(feature).agg(effect))
+        yield feature, effects
+        cells = _add_effect(cells, feature, effects)
+
+
+def _add_effect(rows: DataFrame, feature: str, effects: Measured) -> DataFrame:
     estimate = F.col("estimate") + F.zeroifnull("effect")
     affected = join_lookup(rows, effects, [feature], "left")
     return affected.withColumn("estimate", estimate).drop("effect")
 
 
-def _training_medians(rows: DataFrame) -> Measured:
-    """The ``median`` training price of each code's ``scope``, and the ``overall`` one."""
-    scopes = F.array_compact(F.array(F.lit(_ALL_CODES), _code_scope()))
-    prices = rows.where("is_training").select(F.explode(scopes).alias("scope"), "price")
-    return measure(
-        aggregate_with_median(prices, ["scope"], F.col("price")),
-        overall=F.max(F.when(F.col("scope") == _ALL_CODES, F.col("median"))),
-    )
-
-
 def _code_scope() -> Column:
     return F.concat(F.lit("code "), "code")
 

@@ -86,6 +86,16 @@ def raw_charge_fields(files: DataFrame) -> DataFrame:
     return map_charge_fields(header_columns(files), "raw_header")
 
 
+def unmapped_names(files: DataFrame) -> DataFrame:
+    """The kept standard names that feed no charge field, with their files and an example."""
+    kept = standardize_names(header_columns(files)).where("kept")
+    return (
+        join_unique(kept, standard_charge_fields(files), ["file_id", "column_no"], "left_anti")
+        .groupBy("standard_name")
+        .agg(F.count("*").alias("file_count"), F.min("file_id").alias("example_file_id"))
+    )
+
+
 def standardized_tables(lines: DataFrame, files: DataFrame) -> DataFrame:
     """``file_tables`` with only the kept columns, under their standard names."""
     kept_cells = F.transform("kept_columns", lambda column_no: F.element_at("cells", column_no))

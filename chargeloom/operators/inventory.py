@@ -48,7 +48,9 @@ def inventory(deliveries: Deliveries) -> DataFrame:
 
 def _repeated(files: DataFrame, keys: list[str]) -> Measured:
     """The values of ``keys`` that several files share, with the ``first_id`` of those."""
-    groups = files.groupBy(*keys).agg(F.min("file_id").alias("first_id"), F.count("*").alias("files"))
+    groups = files.groupBy(*keys).agg(
+        F.min("file_id").alias("first_id"), F.count("*").alias("files")
+    )
     return measure(groups.where("files > 1"))
 
 

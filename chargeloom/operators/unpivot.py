@@ -92,6 +92,26 @@ def count_drops(rows: DataFrame, files: DataFrame) -> DataFrame:
     return join_unique(files.select("file_id"), counts, ["file_id"], "left").fillna(0)
 
 
+def count_code_types(rows: DataFrame) -> DataFrame:
+    """Per ``code_type`` as spelt: how often and in how many files it occurs, and its ``verdict``.
+
+    That is 'loaded', 'near_miss' for another spelling of the loaded type, or else 'other'.
+    """
+    letters = F.upper(F.regexp_replace("code_type", "[^A-Za-z]+", ""))
+    verdict = (
+        F.when(_has_loaded_code_type(), "loaded")
+        .when(letters.contains(LOADED_CODE_TYPE), "near_miss")
+        .otherwise("other")
+    )
+    return (
+        _per_family(rows)
+        .where("code_type IS NOT NULL")
+        .groupBy("code_type")
+        .agg(F.count("*").alias("occurrences"), F.count_distinct("file_id").alias("file_count"))
+        .withColumn("verdict", verdict)
+    )
+
+
 def _with_column_maps(files: DataFrame, fields: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     """Add ``ungrouped``, ``families`` and ``payers``: groups with the place of each field's cell.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chargeloom.functions.aggregates import heaviest
 from chargeloom.functions.payer_names import longest_contained, squeeze
-from chargeloom.payers.dictionary import PayerDictionary
+from chargeloom.payers.dictionary import PayerDictionary, dictionary_entries
 from chargeloom.payers.forms import count_forms, count_spellings, with_normal_form
 from chargeloom.payers.matching import (
     MATCH_THRESHOLD,
@@ -28,6 +28,8 @@ SWEEP_THRESHOLDS = range(50, 101, 5)
 # In shorter forms one changed character is more likely another payer than a typo.
 MIN_TYPO_LENGTH = 6
 
+_DIGEST_LENGTH = 32
+
 
 def review_queue(
     charges: DataFrame, dictionary: PayerDictionary, threshold: float = MATCH_THRESHOLD
@@ -94,6 +96,43 @@ def sweep_thresholds(
     return complete.withColumns(quality).drop("listed_reviews")
 
 
+def audit_lists(charges: DataFrame, canon: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each entry of the two lists with the ``charge_rows`` that it matches, and any ``finding``.
+
+    That is the first of 'conflicting' (entries with this normal form name different payers),
+    'unlisted_payer' (the rule's payer is not a standard one) and 'unused'.
+    """
+    dictionary = PayerDictionary.from_tables(canon, rules)
+    spellings = charges.where("payer_name IS NOT NULL").groupBy("payer_name").count()
+    usage = (
+        match_spellings(spellings, dictionary)
+        .where("matched_by != 'none'")
+        .groupBy(
+            F.expr("IF(matched_by = 'rule', 'rule', 'canon') AS kind"),
+            F.expr("IF(matched_by = 'rule', payer_norm, payer_canonical) AS entry"),
+        )
+        .agg(F.sum("count").alias("charge_rows"))
+    )
+    is_standard = F.col("display_name").isin([payer.display_name for payer in dictionary.payers])
+    finding = (
+        F.when(F.col("payers_named") > 1, "conflicting")
+        .when(~is_standard, "unlisted_payer")
+        .when(F.isnull("charge_rows"), "unused")
+    )
+    return (
+        dictionary_entries(canon, rules, F.count_distinct("display_name").alias("payers_named"))
+        .withColumn("entry", F.expr("IF(kind = 'rule', payer_norm, display_name)"))
+        .join(usage, ["kind", "entry"], "left")
+        .select(
+            "kind",
+            "payer_norm",
+            "display_name",
+            F.zeroifnull("charge_rows").alias("charge_rows"),
+            finding.alias("finding"),
+        )
+    )
+
+
 def bucket_plans(charges: DataFrame, known_payers: Sequence[str]) -> DataFrame:
     """Each payer and plan with its ``bucket``: the longest known payer in their squeezed text."""
     names = ["payer_name", "plan_name"]
@@ -104,13 +143,11 @@ def bucket_plans(charges: DataFrame, known_payers: Sequence[str]) -> DataFrame:
 
 def cluster_typos(charges: DataFrame) -> DataFrame:
     """Each form with its cluster: all forms that chains of single-character edits connect to it."""
-    forms = checkpoint(spread(count_forms(charges).where("payer_norm != ''"), "payer_norm"))
-    roots = linked_components(_typo_patterns(forms)).withColumnRenamed("item", "payer_norm")
-    members = checkpoint(
-        join_unique(forms, roots, ["payer_norm"], "left").withColumn(
-            "root", F.coalesce("root", "payer_norm")
-        )
-    )
+    counted = count_forms(charges).where("payer_norm != ''")
+    item = F.monotonically_increasing_id()
+    forms = checkpoint(spread(counted, "payer_norm").withColumn("item", item))
+    rooted = join_unique(forms, linked_components(_typo_patterns(forms)), ["item"], "left")
+    members = checkpoint(rooted.selectExpr(*counted.columns, "coalesce(root, item) AS root"))
     clusters = members.groupBy("root").agg(
         heaviest("payer_norm", "charge_rows").alias("cluster_norm"),
         F.count("*").alias("cluster_forms"),
@@ -139,16 +176,17 @@ def _describe_forms(charges: DataFrame) -> DataFrame:
 
 
 def _typo_patterns(forms: DataFrame) -> DataFrame:
-    """Each form as ``item``, with a ``link`` for every way to write it with one wildcard.
+    """Each form's ``item``, with a ``link`` for every way to write it with one wildcard.
 
     Two forms are one edit apart exactly if a wildcard, put in place of a character or between two,
     makes them equal. So links come from grouping by such patterns, and no pairs are compared.
     """
     length = F.length("payer_norm")
     pattern = F.overlay("payer_norm", F.lit("?"), "place", "covered")
+    link = F.when(length <= _DIGEST_LENGTH, pattern).otherwise(F.md5(pattern))
     return (
         forms.where(length >= MIN_TYPO_LENGTH)
         .withColumn("covered", F.explode(F.lit([0, 1])))
         .withColumn("place", F.explode(F.sequence(F.lit(1), length + 1 - F.col("covered"))))
-        .select(F.col("payer_norm").alias("item"), F.unhex(F.md5(pattern)).alias("link"))
+        .select("item", link.alias("link"))
     )

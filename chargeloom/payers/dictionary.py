@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeloom.functions.payer_names import normal_form, title_case
@@ -55,8 +55,8 @@ def rules_table(spark: SparkSession, rules: Mapping[str, str]) -> DataFrame:
     return local_table(spark, numbered, SCHEMAS["payer_rules"])
 
 
-def dictionary_entries(canon: DataFrame, rules: DataFrame | None = None) -> DataFrame:
-    """One row per ``kind``, 'canon' or 'rule', and normal form.
+def dictionary_entries(canon: DataFrame, rules: DataFrame | None, *aggregates: Column) -> DataFrame:
+    """One row per ``kind``, 'canon' or 'rule', and normal form, with any further ``aggregates``.
 
     Where entries collide, the last one gives the name and the first one the place in the order.
     A derived list brings its own normal forms.
@@ -72,6 +72,7 @@ def dictionary_entries(canon: DataFrame, rules: DataFrame | None = None) -> Data
             F.max_by("display_name", "number").alias("display_name"),
             F.min("number").cast("bigint").alias("entry_no"),
             F.count("*").alias("entries"),
+            *aggregates,
         )
     )
 

@@ -8,7 +8,7 @@ with the header, so that many tasks write it. ``report`` lists every file with i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeloom.functions.file_names import CSV_FILES
+from chargeloom.functions.file_names import ALL_FILES
 from chargeloom.operators.gate import FAILED, gate_deliveries, ready_files
 from chargeloom.operators.headers import standardized_tables
 from chargeloom.operators.repair import repaired_tables
@@ -24,21 +24,17 @@ PART_ROWS_SETTING = "spark.chargeloom.rowsPerPart"
 DEFAULT_PART_ROWS = 50_000
 
 
-def write_repaired_files(
-    deliveries: Deliveries, output: str, patterns: tuple[str, ...] = CSV_FILES
-) -> DataFrame:
+def write_repaired_files(deliveries: Deliveries, output: str) -> DataFrame:
     """Write the ready files without preamble and with ragged rows repaired; returns the rows."""
-    verdicts = gate_deliveries(deliveries, patterns)
+    verdicts = gate_deliveries(deliveries, ALL_FILES)
     rows = checkpoint(repaired_tables(deliveries.lines, ready_files(verdicts)))
     report("Preamble removal", _publish(rows, verdicts, output))
     return rows.drop("file_name")
 
 
-def write_standardized_files(
-    deliveries: Deliveries, output: str, patterns: tuple[str, ...] = CSV_FILES
-) -> DataFrame:
+def write_standardized_files(deliveries: Deliveries, output: str) -> DataFrame:
     """Like ``write_repaired_files``, with standard column names and without notes columns."""
-    verdicts = gate_deliveries(deliveries, patterns)
+    verdicts = gate_deliveries(deliveries, ALL_FILES)
     rows = checkpoint(standardized_tables(deliveries.lines, ready_files(verdicts)))
     report("Column standardization", _publish(rows, verdicts, output))
     return rows.drop("file_name", "repaired")

@@ -94,7 +94,8 @@ MATCHES = f"""
         SELECT kind, {form_of("spelling")} AS payer_norm, arg_max(name, number) AS display_name,
                min(number) AS entry_no, count(*) AS entries
         FROM (
-            SELECT 'canon' AS kind, list_no AS number, display_name AS spelling, display_name AS name
+            SELECT 'canon' AS kind, list_no AS number, display_name AS spelling,
+                   display_name AS name
             FROM payer_canon
             UNION ALL SELECT 'rule', rule_no, spelling, display_name FROM payer_rules
         )
@@ -113,9 +114,10 @@ MATCHES = f"""
     candidates AS ({scored_pairs("forms", "canon")}),
     matches AS (
         SELECT s.*, c.display_name AS nearest_payer, c.score, r.display_name AS ruled,
-               CASE WHEN ruled IS NOT NULL THEN 'rule' WHEN c.score >= 90 THEN 'fuzzy' ELSE 'none' END
-                   AS matched_by,
-               CASE matched_by WHEN 'rule' THEN ruled WHEN 'fuzzy' THEN nearest_payer END AS payer_canonical,
+               CASE WHEN ruled IS NOT NULL THEN 'rule' WHEN c.score >= 90 THEN 'fuzzy'
+                    ELSE 'none' END AS matched_by,
+               CASE matched_by WHEN 'rule' THEN ruled WHEN 'fuzzy' THEN nearest_payer END
+                   AS payer_canonical,
                CAST(CASE matched_by WHEN 'rule' THEN 100 WHEN 'fuzzy' THEN floor(c.score) ELSE 0 END
                     AS INT) AS match_score
         FROM spellings AS s

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargeloom.functions.file_names import DELIMITED_FILES
+from chargeloom.functions.file_names import CSV_FILES, DELIMITED_FILES
 from chargeloom.operators import formats, gate, headers, layouts, metadata, repair, unpivot
 from chargeloom.operators.heads import preview_cells, read_heads
 from chargeloom.operators.inventory import inventory
@@ -61,7 +61,7 @@ def map_metadata_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_preamble_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ready files' headers and data rows at the header's width, also written out as files."""
-    deliveries = _deliveries(spark, data_dir)
+    deliveries = _deliveries(spark, data_dir).named(CSV_FILES)
     return rewriting.write_repaired_files(deliveries, scratch_folder(spark, "repaired"))
 
 
@@ -79,7 +79,7 @@ def standardize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ready files with standard names and without notes columns, also written out as files."""
-    deliveries = _deliveries(spark, data_dir)
+    deliveries = _deliveries(spark, data_dir).named(CSV_FILES)
     return rewriting.write_standardized_files(deliveries, scratch_folder(spark, "standardized"))
 
 
@@ -141,6 +141,17 @@ def count_load_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpivot.count_drops(_mapped_rows(tables, ready), ready)
 
 
+def find_unmapped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column names whose cells a load leaves behind, such as misspelt ones."""
+    return headers.unmapped_names(_ready_files(InputTables(spark, data_dir)))
+
+
+def count_code_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code types in the ready files, and the spellings of CPT that a load passes over."""
+    tables = InputTables(spark, data_dir)
+    return unpivot.count_code_types(_mapped_rows(tables, _ready_files(tables)))
+
+
 def summarize_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many files an ingest ignores, fails, finds no charges in, or loads."""
     tables = InputTables(spark, data_dir)

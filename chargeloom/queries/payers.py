@@ -9,7 +9,7 @@ from chargeloom.sources.tables import InputTables
 
 
 def normalize_payer_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling with its normal form, which ignores case, punctuation, filler and word order."""
+    """Each spelling with its normal form, which ignores case, punctuation, filler and order."""
     charges = InputTables(spark, data_dir)["staged_charges"]
     return forms.count_spellings(charges.where("payer_name IS NOT NULL"))
 
@@ -73,6 +73,13 @@ def payer_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_payer_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard payers and rules that conflict, name an unlisted payer or match nothing."""
+    tables = InputTables(spark, data_dir)
+    charges = tables["staged_charges"]
+    return curation.audit_lists(charges, tables["payer_canon"], tables["payer_rules"])
+
+
 def bucket_payer_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payer and plan with the longest known payer name that their text contains."""
     tables = InputTables(spark, data_dir)

@@ -48,7 +48,8 @@ CHARGES_MATCHED_TO_DERIVED_LIST = f"""
     SELECT code, payer_name, payer_norm AS payer_clean, display_name AS payer_match,
            CAST(coalesce(floor(score), 0) AS INT) AS match_score
     FROM charges
-    LEFT JOIN (SELECT * FROM candidates WHERE candidate_rank = 1 AND score >= 90) USING (payer_norm)"""
+    LEFT JOIN (SELECT * FROM candidates WHERE candidate_rank = 1 AND score >= 90)
+        USING (payer_norm)"""
 
 UNDECIDED_FORMS = f"""
     WITH {MATCHES},
@@ -56,7 +57,9 @@ UNDECIDED_FORMS = f"""
         SELECT payer_norm, count(DISTINCT source_file) AS file_count
         FROM staged_charges JOIN spellings USING (payer_name) GROUP BY payer_norm
     ),
-    runners_up AS (SELECT payer_norm, score AS second_score FROM candidates WHERE candidate_rank = 2)
+    runners_up AS (
+        SELECT payer_norm, score AS second_score FROM candidates WHERE candidate_rank = 2
+    )
     SELECT payer_norm, CASE matched_by WHEN 'none' THEN 'unmatched' ELSE 'tied' END AS reason,
            CAST(sum(charge_rows) AS BIGINT) AS charge_rows, file_count, count(*) AS spellings,
            first(payer_name ORDER BY charge_rows DESC, payer_name) AS example,
@@ -90,6 +93,27 @@ THRESHOLD_SWEEP = f"""
     FROM range(50, 101, 5) AS steps(threshold)
     LEFT JOIN covered USING (threshold) LEFT JOIN checked USING (threshold)"""
 
+LIST_FINDINGS = f"""
+    WITH {MATCHES},
+    names AS (
+        SELECT 'canon' AS kind, {form_of("display_name")} AS form, display_name FROM payer_canon
+        UNION SELECT 'rule', {form_of("spelling")}, display_name FROM payer_rules
+    ),
+    used AS (
+        SELECT kind, payer_norm, display_name, (
+            SELECT CAST(coalesce(sum(charge_rows), 0) AS BIGINT) FROM matches AS m
+            WHERE CASE kind WHEN 'rule' THEN m.payer_norm = d.payer_norm
+                  ELSE matched_by = 'fuzzy' AND payer_canonical = d.display_name END
+        ) AS charge_rows
+        FROM dictionary AS d
+    )
+    SELECT *, CASE
+        WHEN (SELECT count(*) FROM names AS n WHERE n.kind = u.kind AND form = payer_norm) > 1
+            THEN 'conflicting'
+        WHEN display_name NOT IN (SELECT display_name FROM canon) THEN 'unlisted_payer'
+        WHEN charge_rows = 0 THEN 'unused' END AS finding
+    FROM used AS u"""
+
 PLAN_BUCKETS = f"""
     WITH terms AS (
         SELECT regexp_replace(lower(payer_prefix), '{WHITE_SPACE}', '', 'g') AS term
@@ -100,12 +124,14 @@ PLAN_BUCKETS = f"""
                count(*) AS charge_rows
         FROM staged_charges GROUP BY 1, 2
     )
-    SELECT payer_name, plan_name, first(term ORDER BY length(term) DESC, term) AS bucket, charge_rows
+    SELECT payer_name, plan_name, first(term ORDER BY length(term) DESC, term) AS bucket,
+           charge_rows
     FROM plans LEFT JOIN terms ON term != ''
         AND contains(regexp_replace(lower(payer_name || plan_name), '{WHITE_SPACE}', '', 'g'), term)
     GROUP BY payer_name, plan_name, charge_rows"""
 
 FREQUENT_FORMS = f"""
-    SELECT payer_norm, count(*) AS estimated_rows, CAST(sum(count(*)) OVER () AS BIGINT) AS total_rows
+    SELECT payer_norm, count(*) AS estimated_rows,
+           CAST(sum(count(*)) OVER () AS BIGINT) AS total_rows
     FROM (SELECT {form_of("payer_name")} AS payer_norm FROM staged_charges)
     WHERE payer_norm != '' GROUP BY payer_norm QUALIFY 200 * estimated_rows >= total_rows"""

@@ -77,7 +77,9 @@ CONSENSUS_DESCRIPTIONS = f"""
         SELECT code, source_file, {_WORDING} AS wording FROM staged_charges WHERE wording != ''
     )
     SELECT code, wording, wording_files, code_files, wordings
-    FROM (SELECT code, wording, count(DISTINCT source_file) AS wording_files FROM worded GROUP BY ALL)
+    FROM (
+        SELECT code, wording, count(DISTINCT source_file) AS wording_files FROM worded GROUP BY ALL
+    )
     JOIN (
         SELECT code, count(DISTINCT source_file) AS code_files, count(DISTINCT wording) AS wordings
         FROM worded GROUP BY code
@@ -114,7 +116,8 @@ PAYER_PAIRS = f"""
         FROM paid WHERE price IS NOT NULL AND payer_canonical IS NOT NULL GROUP BY ALL
     )
     SELECT a.payer AS payer_a, b.payer AS payer_b, count(*) AS shared_services,
-           count(*) FILTER (a.rate < b.rate) AS a_lower, count(*) FILTER (a.rate > b.rate) AS b_lower,
+           count(*) FILTER (a.rate < b.rate) AS a_lower,
+           count(*) FILTER (a.rate > b.rate) AS b_lower,
            count(*) FILTER (a.rate = b.rate) AS equal_rates, geomean(a.rate / b.rate) AS rate_ratio
     FROM rates AS a JOIN rates AS b USING (source_file, code)
     WHERE a.payer < b.payer GROUP BY a.payer, b.payer"""
@@ -128,7 +131,8 @@ METHODOLOGY_SUBTOTALS = f"""
            CAST(sum(price) AS DOUBLE) / count(price) AS mean_price
     FROM (
         SELECT payer AS who, source_file, price,
-               coalesce(nullif(lower({trimmed("standard_charge_methodology")}), ''), '(none)') AS how,
+               coalesce(nullif(lower({trimmed("standard_charge_methodology")}), ''), '(none)')
+                   AS how,
                coalesce(nullif(lower({trimmed("setting")}), ''), '(none)') AS place
         FROM paid
     )
@@ -166,7 +170,8 @@ PRICE_CHANGES = f"""
     WITH {AMOUNTS},
     loads AS (
         SELECT source_file, loaded_at,
-               lag(loaded_at) OVER (PARTITION BY source_file ORDER BY loaded_at) AS previous_loaded_at
+               lag(loaded_at) OVER (PARTITION BY source_file ORDER BY loaded_at)
+                   AS previous_loaded_at
         FROM staged_charges GROUP BY source_file, loaded_at QUALIFY previous_loaded_at IS NOT NULL
     ),
     rates AS (
@@ -195,7 +200,8 @@ FILE_FRESHNESS = rf"""
     )
     SELECT source_file, last_seen, updated_on,
            CAST({utc_day("last_seen")} - updated_on AS INT) AS age_days, age_days > 365 AS stale,
-           (SELECT count(*) FROM staged_charges AS c WHERE c.source_file = f.source_file) AS charge_rows
+           (SELECT count(*) FROM staged_charges AS c WHERE c.source_file = f.source_file)
+               AS charge_rows
     FROM (
         SELECT source_file, max(logged_at) AS last_seen,
                max(try_cast(day_text AS DATE)) FILTER (day_text NOT LIKE '0000%') AS updated_on

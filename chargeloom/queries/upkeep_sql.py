@@ -14,7 +14,8 @@ COMPACTED_CHARGES = f"""
 
 UNLOADED_FILES = f"""
     SELECT {trimmed("source_file")} AS source_file FROM hospital_metadata AS m
-    WHERE m.source_file IS NOT NULL AND m.source_file NOT IN (SELECT source_file FROM staged_charges)"""
+    WHERE m.source_file IS NOT NULL
+      AND m.source_file NOT IN (SELECT source_file FROM staged_charges)"""
 
 ARCHIVE_INDEX = """
     SELECT lower(split_part(file_path, '/', -1)) AS name_key, file_path, size_bytes,
@@ -24,8 +25,10 @@ ARCHIVE_INDEX = """
 
 FILE_STATES = f"""
     SELECT lower({trimmed("name")}) AS name_key,
-           count(*) FILTER (origin = 1) AS archive_paths, count(*) FILTER (origin = 2) AS deliveries,
-           count(*) FILTER (origin = 3) AS metadata_rows, count(*) FILTER (origin = 4) AS charge_rows,
+           count(*) FILTER (origin = 1) AS archive_paths,
+           count(*) FILTER (origin = 2) AS deliveries,
+           count(*) FILTER (origin = 3) AS metadata_rows,
+           count(*) FILTER (origin = 4) AS charge_rows,
            CASE WHEN charge_rows > 0 AND metadata_rows > 0 THEN 'loaded'
                 ELSE ['archive_only', 'waiting', 'logged_only', 'loaded_unlogged'][max(origin)]
            END AS state

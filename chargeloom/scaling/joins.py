@@ -25,7 +25,7 @@ def join_lookup(
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
 
     # A row's partition, unlike its hash, also parts exact copies, and is the same in a retry.
-    salts = F.when(_is_hot(rows, keys), _shuffle_partitions(rows)).otherwise(1)
+    salts = F.when(_is_hot(rows, keys), shuffle_partitions(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
@@ -43,10 +43,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by bytes, and would hand such work to too few tasks.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of ``rows`` starts out with."""
     conf = rows.sparkSession.conf
     adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or conf.get("spark.sql.shuffle.partitions"))

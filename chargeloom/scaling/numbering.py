@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing, group_limit, measure
-from chargeloom.scaling.joins import join_lookup, join_unique
+from chargeloom.scaling.joins import join_lookup, join_unique, shuffle_partitions
 
 
 def running_total(
@@ -23,10 +23,9 @@ def running_total(
     if counted["rows"] <= group_limit(rows.sparkSession):
         return stored.withColumn(name, _sum_so_far(weight, keys, order))
 
-    range_keys = [*keys, "_range"]
-    ranged = checkpoint(
-        stored.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    )
+    ranges, range_keys = shuffle_partitions(rows), [*keys, "_range"]
+    in_ranges = stored.repartitionByRange(ranges, *keys, *order)
+    ranged = checkpoint(in_ranges.withColumn("_range", F.spark_partition_id()))
     total = F.col("total")
     carried = (
         ranged.groupBy(*range_keys)
@@ -34,9 +33,10 @@ def running_total(
         .select(*range_keys, (_sum_so_far(total, keys, ["_range"]) - total).alias("_carried"))
         .where("_carried != 0")
     )
-    so_far = F.zeroifnull("_carried") + _sum_so_far(weight, range_keys, order)
-    with_carried = join_lookup(ranged, measure(carried), range_keys, "left")
-    return with_carried.select(*rows.columns, so_far.alias(name))
+    within_range = _sum_so_far(weight, range_keys, order)
+    summed = ranged.repartitionById(ranges, "_range").withColumn(name, within_range)
+    with_carried = join_lookup(summed, measure(carried), range_keys, "left")
+    return with_carried.select(*rows.columns, (F.zeroifnull("_carried") + F.col(name)).alias(name))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

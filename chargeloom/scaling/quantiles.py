@@ -42,7 +42,7 @@ def aggregate_with_median(
 
 
 def rank_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Prepare rows of ``value``, its ``count`` and their ``group_size`` for ``tallied_quantile``."""
+    """Prepare rows of ``value``, ``count`` and ``group_size`` for ``tallied_quantile``."""
     return running_total(tallies, keys, ["value"], F.col("count"), "_values_so_far")
 
 

@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Deliveries are mostly far smaller than the 4 MB that Spark charges for opening a file.
     "spark.sql.files.openCostInBytes": "256k",
+    # Checkpoints inherit inflated size estimates, which would set off needless filter subqueries.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     # The JVM lower-cases text just as ICU does, without ICU's seconds of start-up per executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # An ingest compiles more classes than the default cache of 100 holds.

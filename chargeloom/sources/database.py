@@ -29,7 +29,7 @@ class Database:
     properties: dict[str, str] = field(repr=False)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
+    def from_settings(cls, spark: SparkSession, default_url: str | None = None) -> "Database":
         """The database that the settings under ``spark.chargeloom.jdbc`` describe.
 
         These are ``url``, ``schema``, ``connections``, ``user`` and ``password``. The password may
@@ -39,7 +39,7 @@ class Database:
         def setting(name: str) -> str | None:
             return spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None)
 
-        url = setting("url")
+        url = setting("url") or default_url
         if not url:
             raise ValueError(f"Set {SETTINGS_PREFIX}.url to the JDBC address of the database.")
         login = {
@@ -83,11 +83,14 @@ class Database:
         """
         length = " + ".join(f'COALESCE(LENGTH("{name}"), 0)' for name in slice_by)
         slices = [f"MOD({length}, {self.connections}) = {n}" for n in range(self.connections)]
+        # Derby cannot compare unbounded text, so its rows are filtered in Spark.
+        compares_text = not self.url.startswith("jdbc:derby:")
+        options = {"fetchsize": str(ROWS_PER_BATCH), "pushDownPredicate": str(compares_text)}
         return self.spark.read.jdbc(
             self.url,
             self._table(table),
             predicates=slices,
-            properties={**self.properties, "fetchsize": str(ROWS_PER_BATCH)},
+            properties={**self.properties, **options},
         )
 
     def _table(self, table: str) -> str:

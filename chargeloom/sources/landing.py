@@ -99,10 +99,11 @@ class LandingFolder:
         chosen = measure(
             self.list_files() if files is None else files,
             oldest=F.min(F.unix_seconds("modified_at")),
+            newest=F.max(F.unix_seconds("modified_at")),
             largest=F.max("size_bytes"),
         )
         ids = chosen.narrowed(chosen.frame.select("file_uri", "file_id"))
-        scanned = self._scan_lines(chosen.metrics["oldest"], chosen.metrics["largest"])
+        scanned = self._scan_lines(**chosen.metrics)
         lines = checkpoint(join_lookup(scanned, ids, ["file_uri"]).drop("file_uri"))
         return Deliveries(_with_read_error(chosen.frame, lines), lines, marks_removed=True)
 
@@ -129,17 +130,17 @@ class LandingFolder:
         )
         return files if self._recursive else files.where(~F.col("stored_as").contains("/"))
 
-    def _scan_lines(self, oldest: int | None, largest: int | None) -> DataFrame:
-        """The lines of files back to the Unix time ``oldest``, and up to ``largest`` bytes.
+    def _scan_lines(self, oldest: int | None, newest: int | None, largest: int | None) -> DataFrame:
+        """The lines of the files modified between two Unix times, of up to ``largest`` bytes.
 
-        Older files, which earlier runs have dealt with, stay unopened.
+        Other files, which other runs deal with, stay unopened.
         """
         if not largest:
             return local_table(self.spark, [], "file_uri STRING, line_no BIGINT, line_bytes BINARY")
-        after = datetime.fromtimestamp(oldest - 1, timezone.utc)
         reader = self.spark.read.options(
             **self._options,
-            modifiedAfter=f"{after:%Y-%m-%dT%H:%M:%S}",
+            modifiedAfter=_utc_time(oldest - 1),
+            modifiedBefore=_utc_time(newest + 1),
             timeZone="UTC",
             ignoreCorruptFiles=True,
             ignoreMissingFiles=True,
@@ -196,6 +197,10 @@ def _with_read_error(files: DataFrame, lines: DataFrame) -> DataFrame:
     return counted.withColumn("read_error", read_error).drop("bytes_read", "file_uri")
 
 
+def _utc_time(unix_seconds: int) -> str:
+    return f"{datetime.fromtimestamp(unix_seconds, timezone.utc):%Y-%m-%dT%H:%M:%S}"
+
+
 def _by_stored_path(register: DataFrame) -> DataFrame:
     if "stored_as" not in register.columns:
         register = register.withColumn("stored_as", F.concat_ws("/", "folder", "file_name"))

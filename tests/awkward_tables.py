@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. All of it, corrupted text included, is made up for the tests."""
+"""Small input tables of odd rows. All of it, corrupted text included, is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta, timezone
@@ -19,8 +19,8 @@ ARROW_TYPES = {
 }
 
 FILE_NAMES = [
-    "a.csv", "a.csv", "a.csv", "A.CSV", "a__1.csv", "a__3.csv", "a__01.csv", "b c.csv", "Año.v2.csv",
-    "50% [new]+{x}#?.csv", "d.tsv", "e.TXT", "f.json", "g.csv.zip", "h.csv", "i.csv",
+    "a.csv", "a.csv", "a.csv", "A.CSV", "a__1.csv", "a__3.csv", "a__01.csv", "b c.csv",
+    "Año.v2.csv", "50% [new]+{x}#?.csv", "d.tsv", "e.TXT", "f.json", "g.csv.zip", "h.csv", "i.csv",
 ]
 METADATA_KEYS = [
     "hospital_name", "last_updated_on", "version", "hospital_location", "hospital_address",
@@ -28,21 +28,24 @@ METADATA_KEYS = [
     "﻿Updated", "é", "x" * 201,
 ]
 HEADER_CELLS = [
-    "description", "Description ", "code|1", "code|1|type", "CODE_2", "code_2_type", "code|02", "code",
-    "code_type", "Code : 3", "code:3:type", "code_type:4", "code| 5", "code#1", "code--7-type", "",
-    "setting", "modifiers", "payer_name", "plan_name", "billing class", "std chg gross", "12.5",
-    "standard_charge|gross", "standard_charge_gross", "standard_charge|min", "standard_charge_mx",
-    "standard_charge|negotiated_dollar", "standard_charge||negotiated_dollar", "estimated_amount",
+    "description", "Description ", "code|1", "code|1|type", "CODE_2", "code_2_type", "code|02",
+    "code", "code_type", "Code : 3", "code:3:type", "code_type:4", "code| 5", "code#1",
+    "code--7-type", "", "setting", "modifiers", "payer_name", "plan_name", "billing class",
+    "std chg gross", "12.5", "standard_charge|gross", "standard_charge_gross",
+    "standard_charge|min", "standard_charge_mx", "standard_charge|negotiated_dollar",
+    "standard_charge||negotiated_dollar", "estimated_amount",
     "standard_charge|Acme|Gold|negotiated_dollar", "standard_charge| ACME || gold |methodology",
-    "standard_charge|Acme Gold|negotiated_dollar", "estimated_amount|Acme", "estimated_amount|Acme|",
-    "standard_charge|Acmeda\xa0Care|P:1|negotiated_percentage", "estimated_amount|Banknotes|X",
-    "Standard_Charge_Negotiated_Dollar : İzmir Sağlık PPO", "estimated_amount:", "estimated_amount: None",
-    "standard_charge|Zed|nan|negotiated_algorithm", "additional_payer_notes|Acme|Gold", "﻿setting",
+    "standard_charge|Acme Gold|negotiated_dollar", "estimated_amount|Acme",
+    "estimated_amount|Acme|", "standard_charge|Acmeda\xa0Care|P:1|negotiated_percentage",
+    "estimated_amount|Banknotes|X", "Standard_Charge_Negotiated_Dollar : İzmir Sağlık PPO",
+    "estimated_amount:", "estimated_amount: None", "standard_charge|Zed|nan|negotiated_algorithm",
+    "additional_payer_notes|Acme|Gold", "﻿setting",
 ]
 AMOUNTS = [
-    "10", "10.00", "$12.5", " 7\xa0", "0", "-3", "$-4", "0.00004", "0.00005", "99.99995", "100", "0.5",
-    "1,200.50", "45%", "45 %", ",", "1.2E+3", "5.", ".5", "999999999", "999999998.99996", "1000.01",
-    "12345678901234", "9999999999999.99999", "1." + "3" * 50, "see list", "", "nan", "N/A", "n,an",
+    "10", "10.00", "$12.5", " 7\xa0", "0", "-3", "$-4", "0.00004", "0.00005", "99.99995", "100",
+    "0.5", "1,200.50", "45%", "45 %", ",", "1.2E+3", "5.", ".5", "999999999", "999999998.99996",
+    "1000.01", "12345678901234", "9999999999999.99999", "1.", "3" * 50, "see list", "", "nan",
+    "N/A", "n,an",
 ]
 CELLS = [
     *AMOUNTS, "CPT", " CPT", "cpt", "00123", " ", "　", "NULL", " NA", "NoNe", 'a 3" probe', "a\\",
@@ -54,11 +57,24 @@ PAYERS = [
     "Bluewater Mutual", "Bluewatr Mutual", "Mutual", "Bluewater Mutuals East", "w2w trust", "𝒳𝒴 保险",
     "𝒳𝒴 保险 abc", "𝒳𝒳 保险 abc", "O'Neil {x} \\ $1", "Northstar", "Northstars", "Nortstar", "½ star",
 ]
+LABELS = ["Acme", "other", None]
+LOADED_NAMES = ["a.csv", "a.csv", "A.CSV", "h.csv ", "j.csv", "k.csv", "l.csv"]
+LOGGED_NAMES = [
+    *FILE_NAMES, None, "", " ", " a.csv", "a.csv\xa0", "j.csv", "m.csv", "M.CSV", "m__1.csv",
+]
+DESCRIPTIONS = [*CELLS[-16:], None, "", " Knee  Scope", "KNEE\xa0scope", "a\r\nb", "#1"]
+MOSTLY_USABLE = [None, *AMOUNTS, *AMOUNTS[:4] * 5]
+USUAL_HEADERS = [[], HEADER_CELLS[2:4], HEADER_CELLS[7:9], LONG_COLUMNS, SINGLE_PAYER_COLUMNS]
+DATES = [
+    None, "2024-02-29", "2023-02-29", " 2021-01-05T08:30", "2022-03-04 x\ny", "2022-03-04x",
+    "0000-01-01", "0001-01-01", "1/2/2023", "12/31/2031", "13/1/2023", "1/2/23", "2023-1-2",
+    "1582-10-10",
+]
 START = datetime(2024, 9, 28, 22, tzinfo=timezone.utc)
 
 
 def write_tables(folder, **tables):
-    """Write all input tables to ``folder``, from lists of tuples or dictionaries; the rest are empty."""
+    """Write the input tables to ``folder`` from tuples or dictionaries; the rest are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, columns in SCHEMAS.items():
         fields = [column.split() for column in columns.split(", ")]
@@ -87,7 +103,7 @@ def write_awkward_tables(folder, seed=7):
             if chance.random() < 0.7
         ],
         payer_reviews=[
-            (number, chance.choice(PAYERS) or "", chance.choice(["Acme", "other", None]), _time(chance))
+            (number, chance.choice(PAYERS) or "", chance.choice(LABELS), _time(chance))
             for number in range(60)
         ],
         payer_canon=[
@@ -138,16 +154,22 @@ def _file_lines(chance):
     def noise():
         return "".join(chance.choices(['"', '"', delimiter, "\n", "\n", " ", "a", "\r"], k=12))
 
-    keys = METADATA_KEYS[: chance.choice([0, 6, 6])] + chance.sample(METADATA_KEYS, chance.randint(1, 3))
-    usual = chance.choice([[], HEADER_CELLS[2:4], HEADER_CELLS[7:9], LONG_COLUMNS, SINGLE_PAYER_COLUMNS])
+    keys = METADATA_KEYS[: chance.choice([0, 6, 6])]
+    keys += chance.sample(METADATA_KEYS, chance.randint(1, 3))
+    usual = chance.choice(USUAL_HEADERS)
     header = [*usual, *chance.choices(HEADER_CELLS, k=chance.choice([0, 2, 9, 20]))]
-    records = [record(keys), record(chance.choices(CELLS, k=len(keys) + chance.choice([0, 0, -1, 1])))]
+    values = chance.choices(CELLS, k=len(keys) + chance.choice([0, 0, -1, 1]))
+    records = [record(keys), record(values)]
     records = [*records[: chance.choice([0, 2, 2, 2, 2, 2])], record(header)]
     for _ in range(chance.randrange(12)):
-        cells = ["CPT" if "type" in name and chance.random() < 0.8 else chance.choice(CELLS) for name in header]
+        cells = [
+            "CPT" if "type" in name and chance.random() < 0.8 else chance.choice(CELLS)
+            for name in header
+        ]
         ragged = chance.choice([cells, cells, cells, cells[:-2], [*cells, "", "x"], ["N/A", " "]])
         records.append(record(ragged))
-    for extra in chance.choices(["", delimiter * 2, '"\n \n\n\n"', "\n" * 20, noise()], k=chance.randrange(3)):
+    extras = ["", delimiter * 2, '"\n \n\n\n"', "\n" * 20, noise()]
+    for extra in chance.choices(extras, k=chance.randrange(3)):
         records.insert(chance.randrange(len(records) + 1), extra)
     if chance.random() < 0.25:
         records += [noise() for _ in range(6)]
@@ -159,8 +181,8 @@ def _file_lines(chance):
 def _charges(chance):
     rows = [
         {
-            "source_file": chance.choice(["a.csv", "a.csv", "A.CSV", "h.csv ", "j.csv", "k.csv", "l.csv"]),
-            "description": chance.choice([*CELLS[-16:], None, "", " Knee  Scope", "KNEE\xa0scope", "a\r\nb", "#1"]),
+            "source_file": chance.choice(LOADED_NAMES),
+            "description": chance.choice(DESCRIPTIONS),
             "code": chance.choice(["20610", "20610", "20611", " 20610", "00123", "123", "", None]),
             "code_type": "CPT",
             "setting": chance.choice([None, "", "Both ", "both", "(all)"]),
@@ -168,7 +190,7 @@ def _charges(chance):
             "plan_name": chance.choice([None, "", "Gold", " g old", "da care", "None"]),
             "standard_charge_methodology": chance.choice([None, "\xa0", "Case Rate", "case rate"]),
             "loaded_at": _time(chance),
-            **{name: chance.choice([None, *AMOUNTS, *AMOUNTS[:4] * 5]) for name in AMOUNT_COLUMNS.values()},
+            **{name: chance.choice(MOSTLY_USABLE) for name in AMOUNT_COLUMNS.values()},
         }
         for _ in range(700)
     ]
@@ -176,18 +198,16 @@ def _charges(chance):
 
 
 def _metadata(chance):
-    names = [*FILE_NAMES, None, "", " ", " a.csv", "a.csv\xa0", "j.csv", "m.csv", "M.CSV", "m__1.csv"]
-    dates = [
-        None, "2024-02-29", "2023-02-29", " 2021-01-05T08:30", "2022-03-04 x\ny", "2022-03-04x", "0000-01-01",
-        "0001-01-01", "1/2/2023", "12/31/2031", "13/1/2023", "1/2/23", "2023-1-2", "1582-10-10",
-    ]
+    def number():
+        return chance.randrange(70)
+
     rows = [
         {
-            "source_file": chance.choice(names),
+            "source_file": chance.choice(LOGGED_NAMES),
             "hospital_name": chance.choice([None, "", "General", "general", "𝒳", "Ｚ"]),
-            "last_updated_on": chance.choice(dates),
-            "hospital_address": chance.choice([None, "-", f"{chance.randrange(70)} Élm St.", f"{chance.randrange(70)}"]),
-            "license_number": chance.choice([None, "0", "pending", f"LIC-00{chance.randrange(70)}"]),
+            "last_updated_on": chance.choice(DATES),
+            "hospital_address": chance.choice([None, "-", f"{number()} Élm St.", f"{number()}"]),
+            "license_number": chance.choice([None, "0", "pending", f"LIC-00{number()}"]),
             "logged_at": _time(chance) - timedelta(hours=chance.choice([0, 0, 24, 30])),
         }
         for _ in range(80)

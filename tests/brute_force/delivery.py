@@ -124,7 +124,7 @@ class Delivery:
         lines = [self.raw_lines[0][3:], *self.raw_lines[1:]] if self.has_bom else self.raw_lines
         if self.encoding == "utf-8":
             return [line.decode() for line in lines]
-        signs = [bytes([byte]).decode("cp1252", errors="ignore") or chr(byte) for byte in range(256)]
+        signs = [bytes([byte]).decode("cp1252", "ignore") or chr(byte) for byte in range(256)]
         return ["".join(signs[byte] for byte in line) for line in lines]
 
     @cached_property
@@ -195,9 +195,10 @@ class Delivery:
         keys, values = self.cells(1), self.cells(2) or []
         if keys is None or len(values) > len(keys):
             return None
+        fields = [metadata_field(metadata_token(key)) for key in keys]
         found = {
-            metadata_field(metadata_token(key)): None if value in ("", *NULL_MARKERS) else trim(value)
-            for key, value in zip(keys, values + [""] * len(keys))
+            field: None if value in ("", *NULL_MARKERS) else trim(value)
+            for field, value in zip(fields, values + [""] * len(keys))
         }
         return tuple(found.get(name) for name in METADATA_FIELDS)
 
@@ -247,7 +248,9 @@ class Delivery:
         """(payer text, payer, plan, five measures) for one data row."""
         groups = self._grouped(columns, cells, ("payer_name", "plan_name", *PAYER_MEASURES))
         return [
-            (text, *map(clean, split_payer(text, self.prefixes)), *values[2:]) if text else (text, *values)
+            (text, *map(clean, split_payer(text, self.prefixes)), *values[2:])
+            if text
+            else (text, *values)
             for text, *values in groups
         ]
 
@@ -274,7 +277,8 @@ class Delivery:
         """The rows that a load keeps, each ending in the file's name."""
         if self.status == "failed" and not as_is:
             return []
-        return [(*row.values(), self.name) for row in self.unpivoted(as_is) if fate(row) == "loaded"]
+        kept = (row for row in self.unpivoted(as_is) if fate(row) == "loaded")
+        return [(*row.values(), self.name) for row in kept]
 
     def _grouped(self, columns, cells, fields):
         keys = {key for field, key in columns if field in fields and key is not None}

@@ -53,7 +53,8 @@ def parse_file_records(data_dir):
 def preview_landed_files(data_dir):
     for file_id, record_no, _, cells in parse_file_records(data_dir):
         if record_no <= 5:
-            yield from ((file_id, record_no, at, len(cells), cell) for at, cell in enumerate(cells, 1))
+            for column_no, cell in enumerate(cells, 1):
+                yield file_id, record_no, column_no, len(cells), cell
 
 
 def check_preamble_shape(data_dir):
@@ -250,6 +251,27 @@ def count_load_drops(data_dir):
         yield file.id, len(file.data_rows()), fates.total(), *counts
 
 
+def find_unmapped_columns(data_dir):
+    having = defaultdict(list)
+    for file in ready(data_dir):
+        mapped = set(file.columns.values())
+        for place, name in enumerate(file.kept_names):
+            if name is not None and place not in mapped:
+                having[name].append(file.id)
+    return [(name, len(ids), min(ids)) for name, ids in having.items()]
+
+
+def count_code_types(data_dir):
+    having = defaultdict(list)
+    for file_id, *_, code_type in unpivot_code_families(data_dir):
+        if code_type is not None:
+            having[code_type].append(file_id)
+    for code_type, ids in having.items():
+        is_near = "cpt" in "".join(filter(str.isalpha, code_type)).lower()
+        verdict = "loaded" if code_type == "CPT" else "near_miss" if is_near else "other"
+        yield code_type, len(ids), len(set(ids)), verdict
+
+
 def loaded_charges(data_dir, as_is=False):
     return [(*row, file.id) for file in deliveries(data_dir, ".csv") for row in file.charges(as_is)]
 

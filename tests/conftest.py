@@ -1,4 +1,5 @@
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ from chargeloom.operators.records import BLOCK_LINES_SETTING
 from chargeloom.plans.rewriting import PART_ROWS_SETTING
 from chargeloom.scaling.checkpoints import GROUP_LIMIT_SETTING
 from chargeloom.session import build_session
+from chargeloom.sources.database import SETTINGS_PREFIX, Database
 from chargeloom.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables, write_tables
 from tests.support import settings
@@ -92,6 +94,14 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def database(spark):
+    """A new database in Spark's bundled Derby, which runs inside this process, in memory."""
+    url = f"jdbc:derby:memory:{uuid.uuid4()};create=true"
+    with settings(spark, {f"{SETTINGS_PREFIX}.url": url}):
+        yield Database.from_settings(spark)
+
+
 @pytest.fixture(params=DATA_SETS)
 def outcome(request, started_queries, query):
     """The ``Outcome`` of the test's ``query`` on one of the data sets."""

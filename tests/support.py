@@ -70,8 +70,11 @@ def unpack_deliveries(data_dir, folder):
     contents = defaultdict(bytes)
     for line in sorted(table(data_dir, "file_lines"), key=lambda line: line["line_no"]):
         contents[line["file_id"]] += line["line_bytes"] + b"\n"
-    files = table(data_dir, "landed_files")
-    return write_files(folder, {f"{f['folder']}/{f['file_name']}": contents[f["file_id"]] for f in files})
+    files = {
+        f"{file['folder']}/{file['file_name']}": contents[file["file_id"]]
+        for file in table(data_dir, "landed_files")
+    }
+    return write_files(folder, files)
 
 
 def _tuples(arrow_table):
@@ -83,5 +86,6 @@ def _plain(row):
 
 
 def _order(row):
-    exact = [v.normalize() if isinstance(v, Decimal) else v for v in row if not isinstance(v, float)]
+    others = (value for value in row if not isinstance(value, float))
+    exact = [value.normalize() if isinstance(value, Decimal) else value for value in others]
     return repr(exact), [value for value in row if isinstance(value, float)]

@@ -8,8 +8,8 @@ import pytest
 from chargeloom.cli import main
 from chargeloom.sources.commits import current_edition
 from chargeloom.sources.csv_export import read_export
-from tests.sample_files import LONG, WIDE, wide_charges
-from tests.support import assert_same_rows, write_files
+from tests.sample_files import LONG, PREAMBLE, WIDE, wide_charges
+from tests.support import assert_same_rows, rows_of, write_files
 
 
 def test_ingest_creates_the_schema_and_the_named_tables(spark, tmp_path):
@@ -18,7 +18,8 @@ def test_ingest_creates_the_schema_and_the_named_tables(spark, tmp_path):
     tables = ["--table", "rates", "--metadata-table", "hospitals"]
     main(["ingest", landing, "--schema", schema, "--location", f"{tmp_path}/out", *tables])
 
-    assert_same_rows(spark.table(f"{schema}.rates").drop("file_id", "commit"), wide_charges("a.csv"))
+    charges = spark.table(f"{schema}.rates").drop("file_id", "commit")
+    assert_same_rows(charges, wide_charges("a.csv"))
     assert spark.table(f"{schema}.hospitals").first().hospital_name == "Gen Hospital"
 
 
@@ -40,6 +41,30 @@ def test_an_export_can_be_standardized(spark, awkward_dir, tmp_path):
     assert_same_rows(zed.distinct(), [("20610", "Zeta")])
 
 
+def test_a_failed_file_is_recovered_from_the_archive_and_exported(spark, tmp_path, warehouse):
+    landing = write_files(tmp_path / "in", {"a.csv": PREAMBLE})
+    archive = write_files(tmp_path / "archive", {"2024/a.csv": LONG})
+    tables = ["--schema", warehouse.schema, "--table", "charges"]
+    main(["ingest", landing, *tables])
+    main(["recover", archive, landing, *tables, "--output", f"{tmp_path}/reports"])
+    main(["ingest", landing, *tables])
+    main(["export", *tables, "--output", f"{tmp_path}/out"])
+
+    assert (tmp_path / "in/a__1.csv").read_text() == LONG
+    exported = read_export(spark, f"{tmp_path}/out")
+    assert_same_rows(exported, [("Hip", "27130", "CPT", "Cigna Health Plan")])
+
+
+def test_chosen_codes_are_exported_from_the_database(spark, awkward_dir, database, tmp_path):
+    main(["to-database", "--data", awkward_dir])
+    for name, source in (("stored", ["--database"]), ("given", ["--data", awkward_dir])):
+        main(["export", *source, "--codes", "20610", "123", "--output", f"{tmp_path}/{name}"])
+
+    given = rows_of(read_export(spark, f"{tmp_path}/given"))
+    assert given
+    assert_same_rows(read_export(spark, f"{tmp_path}/stored"), given)
+
+
 def test_a_query_is_written_as_parquet(spark, awkward_dir, tmp_path):
     main(["query", "profile_missing_values", "--data", awkward_dir, "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 18

@@ -3,11 +3,13 @@
 import csv
 import gzip
 from collections import defaultdict
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from chargeloom.functions.file_names import DELIMITED_FILES
+from chargeloom.functions.file_names import CSV_FILES, DELIMITED_FILES
 from chargeloom.plans import exports, recovery, rewriting
 from chargeloom.plans.routing import route_by_layout
 from chargeloom.sources.commits import current_edition
@@ -50,7 +52,8 @@ def test_a_dry_run_plans_the_routes_and_writes_nothing(spark, tmp_path):
 
 
 def test_standardized_files_read_back_as_their_rows(spark, strained_dir, tmp_path):
-    rewriting.write_standardized_files(InputTables(spark, strained_dir).deliveries(), str(tmp_path))
+    deliveries = InputTables(spark, strained_dir).deliveries().named(CSV_FILES)
+    rewriting.write_standardized_files(deliveries, str(tmp_path))
 
     tables = defaultdict(list)
     for file_id, _, cells in expected.standardize_file_columns(strained_dir):
@@ -129,6 +132,23 @@ def test_no_recovery_report_is_written_when_nothing_is_missing(spark, empty_dir,
     assert not any(tmp_path.iterdir())
 
 
+def test_missing_files_are_copied_back_unless_it_is_a_dry_run(spark, tmp_path):
+    archive = write_files(tmp_path / "archive", {"x/A.CSV": LONG, "y/a.csv": "", "b.csv": LONG})
+    # A folder in the way makes the copy of b.csv fail.
+    landing = write_files(tmp_path / "in", {"A.CSV": "", "b.csv/other.txt": ""})
+    metadata = spark.createDataFrame(zip(["a.csv", "b.csv", "c.csv", "d.csv"]), ["source_file"])
+    charges = metadata.where("source_file = 'd.csv'")
+    restore = partial(recovery.restore_missing_files, metadata, charges, archive, landing)
+
+    restore(f"{tmp_path}/reports", dry_run=True)
+    assert not (tmp_path / "in/A__1.CSV").exists()
+    assert_same_rows(
+        restore(f"{tmp_path}/reports").select("status", "path", F.isnotnull("error")),
+        [("copied", "A__1.CSV", False), ("error", "b.csv", True), ("missing", "c.csv", False)],
+    )
+    assert (tmp_path / "in/A__1.CSV").read_text() == LONG
+
+
 def test_skipped_archive_paths_are_reported(spark, tmp_path):
     paths = [("b/x.csv", 1), ("a/X.CSV", 2), ("y.csv", 3), ("c/x.txt", 4)]
     archive = spark.createDataFrame(paths, "file_path STRING, size_bytes BIGINT")

@@ -29,6 +29,8 @@ QUERIES = [
     files.unpivot_code_families,
     files.unpivot_payer_columns,
     files.count_load_drops,
+    files.find_unmapped_columns,
+    files.count_code_types,
     files.summarize_ingest_run,
 ]
 

@@ -98,7 +98,7 @@ def test_pruning_loses_no_candidate(spark, floor):
 
     for row in found.collect():
         scores = sorted((-score(row.payer_norm, payer.form), payer.entry_no) for payer in payers)
-        wanted = [(number, float(-shortfall)) for shortfall, number in scores if -shortfall >= floor]
+        wanted = [(number, float(-negated)) for negated, number in scores if -negated >= floor]
         assert [(one.entry_no, one.score) for one in row.candidates] == wanted
 
 

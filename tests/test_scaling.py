@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chargeloom.scaling.checkpoints import measure
+from chargeloom.scaling.checkpoints import checkpoint, measure
 from chargeloom.scaling.components import linked_components
 from chargeloom.scaling.joins import join_lookup
 from chargeloom.scaling.numbering import running_total
@@ -41,6 +41,12 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert largest_share(joined) < 0.35
 
 
+def test_a_salted_join_parts_exact_copies(spark):
+    copies = spark.range(3000, numPartitions=8).selectExpr("7 AS key")
+    lookup = spark.range(10).selectExpr("int(id) AS key", "id AS fact")
+    assert largest_share(join_lookup(checkpoint(copies), measure(lookup), ["key"])) < 0.5
+
+
 def test_running_totals_carry_across_ranges(spark):
     groups = {"hot": range(0, 900, 3), "few": range(4), "one": [7]}
     rows = [(key, value) for key, values in groups.items() for value in values]
@@ -49,7 +55,11 @@ def test_running_totals_carry_across_ranges(spark):
 
     assert_same_rows(
         totals,
-        [(key, *pair) for key, values in groups.items() for pair in zip(values, accumulate(values))],
+        [
+            (key, value, total)
+            for key, values in groups.items()
+            for value, total in zip(values, accumulate(values))
+        ],
     )
     assert largest_share(totals) < 0.6
 

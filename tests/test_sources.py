@@ -1,7 +1,6 @@
 """Landing folders, warehouse tables and the database."""
 
 import codecs
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from chargeloom.operators.metadata import latest_metadata
 from chargeloom.plans import database_load, metadata_log
 from chargeloom.plans.redelivery import ReplaceableCharges
-from chargeloom.sources.database import SETTINGS_PREFIX, Database
+from chargeloom.sources.database import Database
 from chargeloom.sources.landing import SMALL_FILE_BYTES, LandingFolder
 from chargeloom.sources.tables import InputTables
 from chargeloom.sources.warehouse import SnapshotTable
@@ -41,7 +40,8 @@ def test_patterns_and_depth_choose_the_files(spark, tmp_path):
         return LandingFolder(spark, path, **options).list_files().select("folder", "file_name")
 
     assert_same_rows(listed(), [("", "a+b 1%.csv"), ("sub", "ñ.csv")])
-    assert_same_rows(listed(patterns=("a*", "?.txt"), recursive=False), [("", name) for name in names[:2]])
+    at_the_top = listed(patterns=("a*", "?.txt"), recursive=False)
+    assert_same_rows(at_the_top, [("", name) for name in names[:2]])
 
 
 def test_a_failed_replacement_leaves_a_snapshot_table_as_it_was(spark, warehouse):
@@ -74,12 +74,9 @@ def test_merging_metadata_again_changes_nothing(spark, awkward_dir, warehouse):
         assert_same_rows(table.read(), rows_of(latest_metadata(logged)))
 
 
-def test_the_database_gets_every_value_and_each_append_adds_rows(spark, awkward_dir):
+def test_the_database_gets_every_value_and_each_append_adds_rows(spark, awkward_dir, database):
     tables = InputTables(spark, awkward_dir)
     charges = tables["staged_charges"].drop("loaded_at").replace("#1", "long " * 20_000)
-    # Spark's bundled Derby runs inside this process, in memory.
-    with settings(spark, {f"{SETTINGS_PREFIX}.url": f"jdbc:derby:memory:{uuid.uuid4()};create=true"}):
-        database = Database.from_settings(spark)
     for _ in range(2):
         database_load.append_to_database(database, charges, tables["hospital_metadata"])
 

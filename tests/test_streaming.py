@@ -64,7 +64,7 @@ def arrive(spark, tmp_path):
     return deliver
 
 
-def test_files_load_once_across_stops_and_crashes(spark, tmp_path, warehouse, crash_after_publishing):
+def test_files_load_once_despite_crashes(spark, tmp_path, warehouse, crash_after_publishing):
     write_files(tmp_path, {"a.csv": LONG, "short.csv": PREAMBLE})
     ingest = Ingest(LandingFolder(spark, str(tmp_path)), warehouse, "charges", PAYER_PREFIXES)
     files.start_ingest(ingest, files_per_batch=1).awaitTermination()
@@ -134,11 +134,13 @@ def test_repeats_are_dropped_across_a_restart(warehouse, arrive):
     first = [loaded("a", 0, code="1"), loaded("a", 0, code="1"), loaded("a", 0)]
     second = [loaded("a", 9000, code="1"), loaded("a", 1, code=""), loaded("a", 1, modifiers="1")]
     for rows in (first, second):
-        charges.start_distinct_charges(arrive("staged_charges", *rows), warehouse).awaitTermination()
+        stream = arrive("staged_charges", *rows)
+        charges.start_distinct_charges(stream, warehouse).awaitTermination()
 
     variants = ({}, {"code": "1"}, {"code": ""}, {"modifiers": "1"})
     assert_same_rows(
-        warehouse.read("distinct_charges"), [charge(source_file="a", **values) for values in variants]
+        warehouse.read("distinct_charges"),
+        [charge(source_file="a", **values) for values in variants],
     )
 
 
