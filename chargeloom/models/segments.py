@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chargeloom.analytics.amounts import with_usable_amounts
 from chargeloom.functions.amounts import to_units
 from chargeloom.scaling.checkpoints import measure
-from chargeloom.scaling.joins import join_unique, spread
+from chargeloom.scaling.joins import join_unique, scatter
 from chargeloom.scaling.quantiles import aggregate_with_median
 from chargeloom.session import run_together
 
@@ -53,7 +53,7 @@ def segment_files(charges: DataFrame, segments: int = 4) -> DataFrame:
 
     The rows are put in a fixed order first, so that a rerun draws the same starting points.
     """
-    ordered = spread(pricing_styles(charges), "source_file").sortWithinPartitions("source_file")
+    ordered = scatter(pricing_styles(charges), "source_file").sortWithinPartitions("source_file")
     styles = measure(ordered)
     if not styles.rows:
         return styles.frame.withColumn("segment", F.lit(1))

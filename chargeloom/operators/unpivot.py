@@ -5,7 +5,7 @@ map rides along with the file's rows, where two ``explode`` calls replace one ``
 distinct header. So a single plan, without a further shuffle, serves any number of layouts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ from chargeloom.functions.text import clean, trim, without_number_marks
 from chargeloom.operators.headers import standard_charge_fields
 from chargeloom.operators.records import align_blocks
 from chargeloom.operators.repair import data_rows
+from chargeloom.scaling.checkpoints import checkpoint
 from chargeloom.scaling.joins import join_unique
+from chargeloom.session import run_together
 
 LOADED_CODE_TYPE = "CPT"
 
@@ -38,16 +40,20 @@ def split_payer_texts(fields: DataFrame, prefixes: Sequence[str]) -> DataFrame:
 
 
 def mapped_rows(
-    lines: DataFrame, files: DataFrame, fields: DataFrame, prefixes: Sequence[str]
+    lines: DataFrame,
+    files: DataFrame,
+    prefixes: Sequence[str],
+    map_fields: Callable[[DataFrame], DataFrame] = standard_charge_fields,
 ) -> DataFrame:
-    """Each file's cleaned data rows, with the column map made from its mapped ``fields``."""
-    blocks = align_blocks(lines, files)
-    return data_rows(blocks, _with_column_maps(files, fields, prefixes), cleaned=True)
-
-
-def standard_rows(lines: DataFrame, files: DataFrame, prefixes: Sequence[str]) -> DataFrame:
-    """``mapped_rows`` by the standardized names of the headers."""
-    return mapped_rows(lines, files, standard_charge_fields(files), prefixes)
+    """Each file's cleaned data rows, with the column map that ``map_fields`` gives its header."""
+    blocks, mapped = run_together(
+        lines.sparkSession,
+        [
+            lambda: align_blocks(lines, files),
+            lambda: checkpoint(_with_column_maps(files, map_fields(files), prefixes)),
+        ],
+    )
+    return data_rows(blocks, mapped, cleaned=True)
 
 
 def unpivot_codes(rows: DataFrame) -> DataFrame:

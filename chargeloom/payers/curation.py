@@ -17,7 +17,7 @@ from chargeloom.payers.matching import (
 )
 from chargeloom.scaling.checkpoints import checkpoint, measure
 from chargeloom.scaling.components import linked_components
-from chargeloom.scaling.joins import join_lookup, join_unique, spread
+from chargeloom.scaling.joins import join_lookup, join_unique, scatter
 from chargeloom.session import local_table
 
 # The label that a hand review gives a payer which is not on the standard list.
@@ -145,7 +145,7 @@ def cluster_typos(charges: DataFrame) -> DataFrame:
     """Each form with its cluster: all forms that chains of single-character edits connect to it."""
     counted = count_forms(charges).where("payer_norm != ''")
     item = F.monotonically_increasing_id()
-    forms = checkpoint(spread(counted, "payer_norm").withColumn("item", item))
+    forms = checkpoint(scatter(counted, "payer_norm").withColumn("item", item))
     rooted = join_unique(forms, linked_components(_typo_patterns(forms)), ["item"], "left")
     members = checkpoint(rooted.selectExpr(*counted.columns, "coalesce(root, item) AS root"))
     clusters = members.groupBy("root").agg(

@@ -11,7 +11,7 @@ from chargeloom.functions.token_similarity import ranked_candidates
 from chargeloom.payers.dictionary import PayerDictionary
 from chargeloom.payers.forms import count_forms, with_normal_form
 from chargeloom.scaling.checkpoints import measure
-from chargeloom.scaling.joins import join_lookup, spread
+from chargeloom.scaling.joins import join_lookup, scatter
 from chargeloom.session import local_table
 
 MATCH_THRESHOLD = 90
@@ -23,7 +23,7 @@ UNMATCHED = "(unmatched)"
 def with_candidates(forms: DataFrame, dictionary: PayerDictionary, floor: float) -> DataFrame:
     """To rows with a ``payer_norm``, add its ``candidates`` that reach ``floor``, best first."""
     candidates = ranked_candidates("payer_norm", dictionary.payers, floor)
-    return with_columns_once(spread(forms, "payer_norm"), candidates=candidates)
+    return with_columns_once(scatter(forms, "payer_norm"), candidates=candidates)
 
 
 def with_rule_payer(forms: DataFrame, dictionary: PayerDictionary) -> DataFrame:

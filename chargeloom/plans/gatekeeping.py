@@ -1,13 +1,11 @@
 """Running the integrity gate over a landing folder."""
 
-from pyspark.sql import DataFrame
-
 from chargeloom.operators.gate import failed_files, gate_files, ready_files, store_verdicts
 from chargeloom.operators.heads import read_heads
 from chargeloom.operators.records import parse_records
 from chargeloom.reporting import report
 from chargeloom.sources.commits import Commits
-from chargeloom.sources.landing import LandingFolder
+from chargeloom.sources.landing import FileChoice, LandingFolder
 from chargeloom.sources.warehouse import AppendTable, Warehouse, append_together
 
 _VERDICT_COLUMNS = (
@@ -37,10 +35,9 @@ class Gatekeeper:
         self.ready_records = AppendTable(warehouse, f"{table}_ready", _RECORD_COLUMNS, commits)
         self.quarantine = quarantine_table(warehouse, table, commits)
 
-    def run(self, files: DataFrame | None = None) -> dict[str, int]:
-        """Gate those of ``files``, by default the whole folder, that have no verdict yet."""
-        listed = self.folder.list_files() if files is None else files
-        deliveries = self.folder.read(self.verdicts.excluding(listed, "file_id"))
+    def run(self, *choices: FileChoice) -> dict[str, int]:
+        """Gate the folder's files that have no verdict yet, as far as any ``choices`` keep them."""
+        deliveries = self.folder.read(*choices, self.verdicts.unseen)
         verdicts, counts = store_verdicts(gate_files(read_heads(deliveries)))
         if any(counts.values()):
             append_together(

@@ -12,7 +12,7 @@ from chargeloom.operators.loads import latest_loads
 from chargeloom.operators.metadata import delivered_metadata, merge_metadata
 from chargeloom.payers.dictionary import PayerDictionary
 from chargeloom.payers.matching import standardize
-from chargeloom.plans.redelivery import latest_editions
+from chargeloom.plans.redelivery import edition_charges, latest_editions
 from chargeloom.scaling.checkpoints import Measured, checkpoint, measure
 from chargeloom.scaling.joins import join_lookup
 from chargeloom.scaling.quantiles import aggregate_with_median
@@ -40,16 +40,16 @@ def current_prices(
     A spelling that matches no standard payer stands for itself.
     """
     verdicts = gate_deliveries(deliveries)
-    editions, loaded, names = run_together(
+    editions = checkpoint(latest_editions(verdicts))
+    delivered, kept, names = run_together(
         charges.sparkSession,
         [
-            lambda: latest_editions(deliveries.lines, verdicts, payer_prefixes),
-            lambda: latest_loads(charges.select(*_NEEDED)),
+            lambda: edition_charges(deliveries.lines, editions, payer_prefixes),
+            lambda: _not_replaced(latest_loads(charges.select(*_NEEDED)), editions),
             lambda: _hospital_names(metadata, verdicts),
         ],
     )
-    kept = join_lookup(loaded, measure(editions.files), ["source_file"], "left_anti")
-    stats = _price_stats(kept.unionByName(editions.charges.select(*_NEEDED)), dictionary)
+    stats = _price_stats(kept.unionByName(delivered.select(*_NEEDED)), dictionary)
     return join_lookup(stats, names, ["source_file"], "left")
 
 
@@ -60,6 +60,11 @@ def publish_mart(prices: DataFrame, warehouse: Warehouse, table: str = "price_ma
     return mart.read()
 
 
+def _not_replaced(charges: DataFrame, editions: DataFrame) -> DataFrame:
+    replaced = measure(editions.select("source_file"))
+    return join_lookup(charges, replaced, ["source_file"], "left_anti")
+
+
 def _hospital_names(metadata: DataFrame, heads: DataFrame) -> Measured:
     current = merge_metadata(metadata, delivered_metadata(heads))
     return measure(current.select("source_file", "hospital_name"))

@@ -1,7 +1,6 @@
 """A charges table in which a new delivery replaces everything loaded earlier under its name."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +8,10 @@ from pyspark.sql import functions as F
 from chargeloom.columns import CHARGE_TABLE_COLUMNS
 from chargeloom.operators.gate import gate_deliveries, ready_files
 from chargeloom.operators.loads import compact, latest_deliveries
-from chargeloom.operators.unpivot import standard_rows, tall_charges
+from chargeloom.operators.unpivot import mapped_rows, tall_charges
 from chargeloom.reporting import report
 from chargeloom.scaling.checkpoints import checkpoint_observing, measure
-from chargeloom.scaling.joins import join_lookup
+from chargeloom.scaling.joins import join_lookup, join_unique
 from chargeloom.sources.deliveries import Deliveries
 from chargeloom.sources.tables import SCHEMAS
 from chargeloom.sources.warehouse import AppendTable, SnapshotTable, Warehouse, append_together
@@ -21,27 +20,17 @@ _SEED_LABEL = "seed"
 _REPLACED_COLUMNS = "source_file STRING, file_id BIGINT"
 
 
-class Editions(NamedTuple):
-    """The latest ready delivery of each name: how many, which ``files``, and their ``charges``."""
+def latest_editions(verdicts: DataFrame) -> DataFrame:
+    """The latest ready delivery of each name, which it also has as ``source_file``."""
+    return latest_deliveries(ready_files(verdicts)).withColumn("source_file", F.col("file_name"))
 
-    file_count: int
-    files: DataFrame
-    charges: DataFrame
 
-
-def latest_editions(
-    lines: DataFrame, verdicts: DataFrame, payer_prefixes: Sequence[str]
-) -> Editions:
-    """Pick and load the editions that count. Their ``loaded_at`` is the time that they landed."""
-    chosen, counted = checkpoint_observing(
-        latest_deliveries(ready_files(verdicts)), files=F.count("*")
-    )
-    charges = tall_charges(standard_rows(lines, chosen, payer_prefixes))
-    return Editions(
-        counted["files"],
-        chosen.selectExpr("file_id", "file_name AS source_file"),
-        charges.selectExpr(*CHARGE_TABLE_COLUMNS, "landed_at AS loaded_at"),
-    )
+def edition_charges(
+    lines: DataFrame, editions: DataFrame, payer_prefixes: Sequence[str]
+) -> DataFrame:
+    """The charges of the ``editions``, whose ``loaded_at`` is the time at which they landed."""
+    charges = tall_charges(mapped_rows(lines, editions, payer_prefixes))
+    return charges.selectExpr(*CHARGE_TABLE_COLUMNS, "landed_at AS loaded_at")
 
 
 class ReplaceableCharges:
@@ -67,8 +56,7 @@ class ReplaceableCharges:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        replaced = self._replaced.read_with_commit()
-        last = measure(replaced.groupBy("source_file").agg(F.max("commit").alias("replaced_in")))
+        last = measure(self._last_replacements())
         return (
             join_lookup(self._rows.read_with_commit(), last, ["source_file"], "left")
             .where("replaced_in IS NULL OR commit >= replaced_in")
@@ -82,11 +70,28 @@ class ReplaceableCharges:
             append_together({self._rows: charges, self._replaced: no_names}, _SEED_LABEL)
 
     def apply(self, deliveries: Deliveries, payer_prefixes: Sequence[str]) -> dict[str, int]:
-        """Let the latest ready delivery of each name replace that name's rows, even with none."""
-        editions = latest_editions(deliveries.lines, gate_deliveries(deliveries), payer_prefixes)
-        if editions.file_count:
-            append_together({self._rows: editions.charges, self._replaced: editions.files})
-        return report("Redelivery", {"replaced_names": editions.file_count})
+        """Let the latest ready delivery of each name replace that name's rows, even with none.
+
+        A delivery that already supplies its name's rows is not loaded again.
+        """
+        latest = latest_editions(gate_deliveries(deliveries))
+        editions, counts = checkpoint_observing(
+            join_unique(latest, self._last_replacements(), ["source_file", "file_id"], "left_anti"),
+            replaced_names=F.count("*"),
+        )
+        if counts["replaced_names"]:
+            charges = edition_charges(deliveries.lines, editions, payer_prefixes)
+            append_together({self._rows: charges, self._replaced: editions})
+        return report("Redelivery", counts)
+
+    def _last_replacements(self) -> DataFrame:
+        return (
+            self._replaced.read_with_commit()
+            .groupBy("source_file")
+            .agg(
+                F.max("commit").alias("replaced_in"), F.max_by("file_id", "commit").alias("file_id")
+            )
+        )
 
 
 def write_compacted(

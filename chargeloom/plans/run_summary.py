@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chargeloom.functions.dates import utc_date
 from chargeloom.operators.gate import FAILED, READY, gate_deliveries, ready_files
 from chargeloom.operators.loads import with_charge_rows
-from chargeloom.operators.unpivot import standard_rows, tall_charges
+from chargeloom.operators.unpivot import mapped_rows, tall_charges
 from chargeloom.scaling.joins import join_unique
 from chargeloom.sources.deliveries import Deliveries
 from chargeloom.sources.warehouse import SnapshotTable, Warehouse
@@ -22,7 +22,7 @@ _OUTCOME_COLUMNS = (
 def file_outcomes(deliveries: Deliveries, payer_prefixes: Sequence[str]) -> DataFrame:
     """Per file: 'ignored', 'failed', 'no_charges' or 'loaded', with the reason and row counts."""
     verdicts = gate_deliveries(deliveries)
-    charges = tall_charges(standard_rows(deliveries.lines, ready_files(verdicts), payer_prefixes))
+    charges = tall_charges(mapped_rows(deliveries.lines, ready_files(verdicts), payer_prefixes))
     files = with_charge_rows(deliveries.files, charges)
     line_counts = deliveries.lines.groupBy("file_id").count()
     for facts in (verdicts.select("file_id", "status", "reason"), line_counts):

@@ -173,4 +173,4 @@ def _delimited_heads(tables: InputTables) -> DataFrame:
 
 
 def _mapped_rows(tables: InputTables, ready: DataFrame) -> DataFrame:
-    return unpivot.standard_rows(tables["file_lines"], ready, tables.payer_prefixes())
+    return unpivot.mapped_rows(tables["file_lines"], ready, tables.payer_prefixes())

@@ -3,8 +3,13 @@
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), which flatten chains of any length in a logarithmic number of passes.
 Each step is a pre-aggregated minimum and a join, so no item's neighbours are ever gathered.
+Between steps, the edges that happen to share an Arrow batch are flattened there, which saves most
+passes.
 """
 
+from collections.abc import Hashable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +30,13 @@ def linked_components(memberships: DataFrame) -> DataFrame:
         .drop("greatest")
     )
     linked = join_lookup(memberships, measure(hubs), ["link"]).where("item != root")
-    edges = checkpoint(linked.select("item", "root").distinct())
+    edges = _store_flattened(linked.select("item", "root"))
     while True:
         neighbours = measure(_least_neighbours(edges), unsettled=F.count_if(~F.col("settled")))
         if not neighbours.metrics["unsettled"]:
             return edges
         lowered = join_lookup(edges, neighbours, ["root"]).selectExpr("item", "least AS root")
-        edges = checkpoint(_small_star(lowered))
+        edges = _store_flattened(_small_star(lowered))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -51,8 +56,29 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each item, and every node that it points to, at the least of those nodes."""
     least = measure(edges.groupBy("item").agg(F.min("root").alias("least")))
-    return (
-        join_lookup(edges, least, ["item"])
-        .selectExpr("IF(root = least, item, root) AS item", "least AS root")
-        .distinct()
-    )
+    with_least = join_lookup(edges, least, ["item"])
+    return with_least.selectExpr("IF(root = least, item, root) AS item", "least AS root")
+
+
+def _store_flattened(edges: DataFrame) -> DataFrame:
+    return checkpoint(edges.distinct().mapInArrow(_flatten_batches, edges.schema))
+
+
+def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of edges by stars that connect the same nodes, by union-find."""
+    for batch in batches:
+        parents: dict = {}
+        for ends in zip(*(column.to_pylist() for column in batch.columns)):
+            lesser, greater = sorted(_find_root(parents, node) for node in ends)
+            if lesser != greater:
+                parents[greater] = lesser
+        items = list(parents)
+        roots = [_find_root(parents, item) for item in items]
+        yield pa.record_batch([items, roots], schema=batch.schema)
+
+
+def _find_root(parents: dict, node: Hashable) -> Hashable:
+    while node in parents:
+        parents[node] = parents.get(parents[node], parents[node])
+        node = parents[node]
+    return node

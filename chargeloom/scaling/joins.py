@@ -46,6 +46,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def scatter(rows: DataFrame, key: str) -> DataFrame:
+    """``spread`` for rows just grouped by ``key``, whose shuffle Spark would drop as redundant."""
+    return rows.repartition(shuffle_partitions(rows), F.xxhash64(key))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of ``rows`` starts out with."""
     conf = rows.sparkSession.conf

@@ -14,23 +14,28 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {
+# Settings that are fixed when Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.ui.explainMode": "simple",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An ingest compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the caller or the cluster has chosen a value.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Deliveries are mostly far smaller than the 4 MB that Spark charges for opening a file.
     "spark.sql.files.openCostInBytes": "256k",
     # Checkpoints inherit inflated size estimates, which would set off needless filter subqueries.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     # The JVM lower-cases text just as ICU does, without ICU's seconds of start-up per executor.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # An ingest compiles more classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the call site of every column expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -41,7 +46,11 @@ def build_session(
     builder = SparkSession.builder.appName("chargeloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.conf.getAll
+    for name, value in SQL_DEFAULTS.items():
+        spark.conf.set(name, chosen.get(name, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -6,7 +6,8 @@ use such a name until they are complete.
 
 import codecs
 import re
-from datetime import datetime, timezone
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from chargeloom.functions.encoding import LATIN_1, has_bom
 from chargeloom.functions.file_names import CSV_FILES, base_name
 from chargeloom.scaling.checkpoints import checkpoint, measure
 from chargeloom.scaling.joins import join_lookup, join_unique
-from chargeloom.session import local_table
 from chargeloom.sources.deliveries import Deliveries, with_line_range
 from chargeloom.sources.hadoop import HadoopPath, input_files
 
+# A function that keeps some rows of ``LandingFolder.list_files``.
+FileChoice = Callable[[DataFrame], DataFrame]
+
 # Streams forget files older than this, so it is as good as never.
 ANY_FILE_AGE = "36500d"
 
@@ -26,6 +29,12 @@ ANY_FILE_AGE = "36500d"
 # are read in splits, by many tasks.
 SMALL_FILE_BYTES = 4 << 20
 
+_READ_OPTIONS = {
+    "recursiveFileLookup": True,
+    "ignoreCorruptFiles": True,
+    "ignoreMissingFiles": True,
+    "lineSep": "\n",
+}
 _FILE_SOURCE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILE_URI = "_metadata.file_path AS file_uri"
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{},]")
@@ -62,7 +71,7 @@ class LandingFolder:
             raise FileNotFoundError(f"There is no landing folder or file at {path}.")
         self.spark = spark
         self._source = _literal_glob(str(location))
-        self._options = {"recursiveFileLookup": True, "pathGlobFilter": _any_case_glob(patterns)}
+        self._options = {**_READ_OPTIONS, "pathGlobFilter": _any_case_glob(patterns)}
         self._register = register
         self._recursive = recursive
         root = location.without_scheme()
@@ -75,35 +84,30 @@ class LandingFolder:
         The columns are ``file_id``, ``folder``, ``file_name``, ``landed_at``, ``file_path``,
         ``size_bytes``, and, null for an empty file, ``modified_at`` and ``file_uri``.
         """
-        identity = {
-            "file_id": F.xxhash64("file_path", "size_bytes", "modified_at"),
-            "folder": F.regexp_replace("stored_as", r"/?[^/]*\z", ""),
-            "file_name": base_name("stored_as"),
-            "landed_at": F.coalesce("modified_at", F.current_timestamp()),
-        }
-        files = self._stored_files()
-        if self._register is not None:
-            files = join_unique(files, _by_stored_path(self._register), ["stored_as"], "left")
-            identity = {name: F.coalesce(name, value) for name, value in identity.items()}
-        return files.withColumns(identity).select(
-            *identity, "file_path", "size_bytes", "modified_at", "file_uri"
-        )
+        return self._describe(self._scan("binaryFile"))
 
-    def read(self, files: DataFrame | None = None) -> Deliveries:
-        """The lines of ``files``, which are rows of ``list_files`` and by default all of them.
+    def read(self, *choices: FileChoice) -> Deliveries:
+        """The files that all ``choices`` keep, with their lines.
 
         The folder is read once, into a checkpoint, so that all later steps see the same bytes. A
         file that cannot be read does not fail the job: its bytes do not add up to its size, and it
         gets a ``read_error`` instead.
         """
+        scan = self._scan("binaryFile")
         chosen = measure(
-            self.list_files() if files is None else files,
-            oldest=F.min(F.unix_seconds("modified_at")),
-            newest=F.max(F.unix_seconds("modified_at")),
-            largest=F.max("size_bytes"),
+            reduce(lambda files, choose: choose(files), choices, self._describe(scan)),
+            oldest=F.min(F.unix_micros("modified_at")),
+            newest=F.max(F.unix_micros("modified_at")),
+            large_files=F.count_if(F.col("size_bytes") > SMALL_FILE_BYTES),
         )
+        # Spark applies this to the listing, so the files of other runs mostly stay unopened.
+        in_period = F.unix_micros("_metadata.file_modification_time").between(
+            chosen.metrics["oldest"], chosen.metrics["newest"]
+        )
+        scanned = _lines_of_small_files(scan.where(in_period))
+        if chosen.metrics["large_files"]:
+            scanned = scanned.union(_lines_of_large_files(self._scan("text").where(in_period)))
         ids = chosen.narrowed(chosen.frame.select("file_uri", "file_id"))
-        scanned = self._scan_lines(**chosen.metrics)
         lines = checkpoint(join_lookup(scanned, ids, ["file_uri"]).drop("file_uri"))
         return Deliveries(_with_read_error(chosen.frame, lines), lines, marks_removed=True)
 
@@ -114,8 +118,25 @@ class LandingFolder:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.load(self._source, "binaryFile", _FILE_SOURCE_SCHEMA).selectExpr(_FILE_URI)
 
-    def _stored_files(self) -> DataFrame:
-        scan = self.spark.read.options(**self._options).load(self._source, "binaryFile")
+    def _scan(self, file_format: str) -> DataFrame:
+        return self.spark.read.load(self._source, file_format, **self._options)
+
+    def _describe(self, scan: DataFrame) -> DataFrame:
+        identity = {
+            "file_id": F.xxhash64("file_path", "size_bytes", "modified_at"),
+            "folder": F.regexp_replace("stored_as", r"/?[^/]*\z", ""),
+            "file_name": base_name("stored_as"),
+            "landed_at": F.coalesce("modified_at", F.current_timestamp()),
+        }
+        files = self._stored_files(scan)
+        if self._register is not None:
+            files = join_unique(files, _by_stored_path(self._register), ["stored_as"], "left")
+            identity = {name: F.coalesce(name, value) for name, value in identity.items()}
+        return files.withColumns(identity).select(
+            *identity, "file_path", "size_bytes", "modified_at", "file_uri"
+        )
+
+    def _stored_files(self, scan: DataFrame) -> DataFrame:
         sized = scan.selectExpr(_FILE_URI, "length", "modificationTime AS modified_at")
         files = join_unique(
             input_files(scan).select(self._decoded("value").alias("file_path")),
@@ -130,26 +151,6 @@ class LandingFolder:
         )
         return files if self._recursive else files.where(~F.col("stored_as").contains("/"))
 
-    def _scan_lines(self, oldest: int | None, newest: int | None, largest: int | None) -> DataFrame:
-        """The lines of the files modified between two Unix times, of up to ``largest`` bytes.
-
-        Other files, which other runs deal with, stay unopened.
-        """
-        if not largest:
-            return local_table(self.spark, [], "file_uri STRING, line_no BIGINT, line_bytes BINARY")
-        reader = self.spark.read.options(
-            **self._options,
-            modifiedAfter=_utc_time(oldest - 1),
-            modifiedBefore=_utc_time(newest + 1),
-            timeZone="UTC",
-            ignoreCorruptFiles=True,
-            ignoreMissingFiles=True,
-        )
-        lines = _lines_of_small_files(reader.load(self._source, "binaryFile"))
-        if largest > SMALL_FILE_BYTES:
-            lines = lines.union(_lines_of_large_files(reader.text(self._source, lineSep="\n")))
-        return lines
-
     def _decoded(self, uri: str) -> Column:
         """A file's URI as the path that Hadoop takes."""
         local = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
@@ -197,10 +198,6 @@ def _with_read_error(files: DataFrame, lines: DataFrame) -> DataFrame:
     return counted.withColumn("read_error", read_error).drop("bytes_read", "file_uri")
 
 
-def _utc_time(unix_seconds: int) -> str:
-    return f"{datetime.fromtimestamp(unix_seconds, timezone.utc):%Y-%m-%dT%H:%M:%S}"
-
-
 def _by_stored_path(register: DataFrame) -> DataFrame:
     if "stored_as" not in register.columns:
         register = register.withColumn("stored_as", F.concat_ws("/", "folder", "file_name"))

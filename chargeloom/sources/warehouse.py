@@ -99,7 +99,7 @@ class AppendTable(_Table):
         """Write ``rows`` under a commit that is not yet published."""
         self._write(rows, commit_folder(self.folder, commit))
 
-    def excluding(self, rows: DataFrame, key: str) -> DataFrame:
+    def unseen(self, rows: DataFrame, key: str = "file_id") -> DataFrame:
         """The ``rows`` whose unique ``key`` is not in this table."""
         commits = self.commits.published()
         if not commits:

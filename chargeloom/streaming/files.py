@@ -33,8 +33,12 @@ def _start(
     """
 
     def handle(arrived: DataFrame) -> None:
-        marked = arrived.selectExpr("file_uri", "true AS has_arrived")
-        listed = join_unique(job.folder.list_files(), marked, ["file_uri"], "left")
-        job.run(listed.where("has_arrived OR size_bytes = 0").drop("has_arrived"))
+        job.run(lambda listed: _arrived_or_empty(listed, arrived))
 
     return start_batches(job.folder.arrivals(files_per_batch), output_folder, handle, watch)
+
+
+def _arrived_or_empty(listed: DataFrame, arrived: DataFrame) -> DataFrame:
+    marks = arrived.selectExpr("file_uri", "true AS has_arrived")
+    marked = join_unique(listed, marks, ["file_uri"], "left")
+    return marked.where("has_arrived OR size_bytes = 0").drop("has_arrived")

@@ -22,6 +22,7 @@ STRAIN = {
     PART_ROWS_SETTING: "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     "spark.sql.session.timeZone": "Pacific/Kiritimati",
 }
 

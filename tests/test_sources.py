@@ -59,8 +59,9 @@ def test_applying_deliveries_again_changes_nothing(spark, awkward_dir, warehouse
     for _ in range(2):
         charges = ReplaceableCharges(warehouse, "charges")
         charges.seed(tables["staged_charges"])
-        charges.apply(tables.deliveries(), tables.payer_prefixes())
+        applied = charges.apply(tables.deliveries(), tables.payer_prefixes())
 
+    assert applied == {"replaced_names": 0}
     rows = list(expected.replace_redelivered_charges(awkward_dir))
     assert_same_rows(charges.read(), rows)
     assert_same_rows(warehouse.read("charges"), rows)
