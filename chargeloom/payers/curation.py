@@ -183,7 +183,7 @@ def _typo_patterns(forms: DataFrame) -> DataFrame:
     """
     length = F.length("payer_norm")
     pattern = F.overlay("payer_norm", F.lit("?"), "place", "covered")
-    link = F.when(length <= _DIGEST_LENGTH, pattern).otherwise(F.md5(pattern))
+    link = F.when(F.length(pattern) <= _DIGEST_LENGTH, pattern).otherwise(F.md5(pattern))
     return (
         forms.where(length >= MIN_TYPO_LENGTH)
         .withColumn("covered", F.explode(F.lit([0, 1])))

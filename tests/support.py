@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from chargeloom.sources.tables import SCHEMAS
 from tests.brute_force.base import table
@@ -19,11 +19,17 @@ def rows_of(frame):
     return _tuples(frame.toArrow() if isinstance(frame, DataFrame) else frame)
 
 
+def records_of(arrow_table):
+    """The rows of an Arrow table, with their values under their column names."""
+    return [Row(**values) for values in arrow_table.to_pylist()]
+
+
 def assert_same_rows(frame, expected):
     """The same rows in any order, and equally often; doubles need agree to nine digits only."""
     actual, wanted = (sorted(map(_plain, rows), key=_order) for rows in (rows_of(frame), expected))
     for found, row in zip(actual, wanted):
-        assert found == [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row]
+        if found != row:
+            assert found == [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row]
     assert len(actual) == len(wanted)
 
 

@@ -4,20 +4,24 @@ import math
 from collections import defaultdict
 from itertools import combinations
 
+import pytest
+
 from chargeloom.analytics.prices import PRICE_QUANTILES
 from chargeloom.queries import prices
 from tests.awkward_tables import START, write_tables
 from tests.brute_force.base import table
 from tests.brute_force.payers import standard_payer
 from tests.brute_force.upkeep import priced
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, records_of
 
 
-def test_quantiles_are_prices_within_one_percent_of_their_rank(spark, data_dir):
+@pytest.mark.parametrize("query", [prices.approx_price_quantiles])
+def test_quantiles_are_prices_within_one_percent_of_their_rank(outcome):
+    result, data_dir = outcome
     by_code = defaultdict(list)
     for row in priced(table(data_dir, "staged_charges"), "code"):
         by_code[row["code"]].append(row["price"])
-    found = prices.approx_price_quantiles(spark, data_dir).collect()
+    found = records_of(result)
 
     assert {row.code: row.price_count for row in found} == {c: len(v) for c, v in by_code.items()}
     for row in found:
@@ -27,13 +31,15 @@ def test_quantiles_are_prices_within_one_percent_of_their_rank(spark, data_dir):
             assert row[name] in sorted(by_code[row.code])[first - 1 : last]
 
 
-def test_coverage_is_within_a_tenth_of_the_distinct_counts(spark, data_dir):
+@pytest.mark.parametrize("query", [prices.approx_payer_coverage])
+def test_coverage_is_within_a_tenth_of_the_distinct_counts(outcome):
+    result, data_dir = outcome
     groups = defaultdict(list)
     for row in table(data_dir, "staged_charges"):
         payer = standard_payer(data_dir, row["payer_name"]) or "(unmatched)"
         for month in ("all", f"{row['loaded_at']:%Y-%m}"):
             groups[payer, month].append((row["source_file"], row["code"]))
-    found = prices.approx_payer_coverage(spark, data_dir).collect()
+    found = records_of(result)
 
     assert {row[:2]: row.charge_rows for row in found} == {k: len(v) for k, v in groups.items()}
     for row in found:
@@ -53,8 +59,10 @@ def similar_files(data_dir):
             yield a, b, len(lists[a]), len(lists[b]), overlap
 
 
-def test_shared_lists_are_those_that_comparing_all_pairs_finds(spark, data_dir):
-    assert_same_rows(prices.find_shared_price_lists(spark, data_dir), similar_files(data_dir))
+@pytest.mark.parametrize("query", [prices.find_shared_price_lists])
+def test_shared_lists_are_those_that_comparing_all_pairs_finds(outcome):
+    result, data_dir = outcome
+    assert_same_rows(result, similar_files(data_dir))
 
 
 def test_copies_and_near_copies_are_all_paired(spark, strain, tmp_path):

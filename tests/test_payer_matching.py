@@ -8,6 +8,7 @@ import pytest
 from chargeloom.functions.header_similarity import similarity
 from chargeloom.functions.token_similarity import StandardPayer
 from chargeloom.operators.layouts import HeaderMatching, match_headers
+from chargeloom.payers.curation import MIN_TYPO_LENGTH, cluster_typos
 from chargeloom.payers.dictionary import PayerDictionary
 from chargeloom.payers.matching import with_candidates
 from chargeloom.payers.starter_lists import PAYER_RULES, STANDARD_PAYERS
@@ -102,6 +103,15 @@ def test_pruning_loses_no_candidate(spark, floor):
         assert [(one.entry_no, one.score) for one in row.candidates] == wanted
 
 
+def test_typos_chain_through_forms_of_any_length(spark):
+    lengths = range(MIN_TYPO_LENGTH - 1, 50)
+    clusters = cluster_typos(names(spark, *("x" * length for length in lengths)))
+    assert_same_rows(
+        clusters.select("cluster_norm", "cluster_forms").distinct(),
+        [("x" * lengths[0], 1), ("x" * lengths[1], len(lengths) - 1)],
+    )
+
+
 def test_header_similarity_agrees_with_the_standard_library():
     chance = random.Random(1)
     for _ in range(3000):
