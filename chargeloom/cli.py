@@ -66,7 +66,7 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 
 def standardize_columns(spark: SparkSession, args: Namespace) -> None:
     """Rewrite ready files with standard column names and without notes columns."""
-    rewriting.write_standardized_files(_folder(spark, args).read(), args.output)
+    rewriting.write_standardized_files(_folder(spark, args).read(), args.output, args.clean_values)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -141,7 +141,7 @@ def build_parser() -> ArgumentParser:
     add(log_hospitals, _folder_options, _table_options)
     add(route, _folder_options, _output_option, _dry_run_option)
     add(repair, _folder_options, _output_option)
-    add(standardize_columns, _folder_options, _output_option)
+    add(standardize_columns, _folder_options, _output_option, _clean_values_option)
     add(export, _any_source_options, _export_options, _output_option)
     add(standardize_payers, _matching_options, _lists_option, _output_option)
     add(recover, _recovery_options, _any_source_options, _output_option, _dry_run_option)
@@ -229,6 +229,10 @@ def _watch_option(parser: ArgumentParser) -> None:
     parser.add_argument("--watch", action="store_true", help="look for new files every 30 seconds")
 
 
+def _clean_values_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--clean-values", action="store_true", help="strip padding, commas and %%")
+
+
 def _dry_run_option(parser: ArgumentParser) -> None:
     parser.add_argument("--dry-run", action="store_true", help="plan the copies, but make none")
 

@@ -21,7 +21,7 @@ RATE_FIELDS = ("negotiated_dollar", "negotiated_percentage", "negotiated_algorit
 POINTS_PER_SIGN = 2
 
 # Names as hospitals write them.
-_PIPES = rf"(?:{SPACE}*+\|{SPACE}*+)++"
+_PIPES = rf"{SPACE}*+\|[|{SPACE}]*+"
 _CODE = "code[|_]([0-9]+)"
 _CODE_TYPE = "code[|_]([0-9]+)[|_]type"
 _PAYER_RATE = rf"standard_charge{SPACE}*\|(.*)\|{SPACE}*({'|'.join(RATE_FIELDS)})"

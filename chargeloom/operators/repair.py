@@ -58,19 +58,15 @@ def count_repairs(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def strip_number_marks(tables: DataFrame) -> DataFrame:
-    """The data rows of ``file_tables`` with every cell trimmed and rid of commas and percent signs.
+    """``file_tables`` with every cell of the data rows trimmed and rid of commas and percent signs.
 
     This optional pass treats descriptions like amounts. ``changed_cells`` counts its effect.
     """
     stripped = F.transform("cells", lambda cell: without_number_marks(trim(cell)))
-    unchanged = F.zip_with("cells", "stripped", F.equal_null)
+    cleaned = F.when(F.col("row_no") > 0, stripped).otherwise(F.col("cells"))
+    changed = F.array_remove(F.zip_with("cells", "cleaned", F.equal_null), True)
     return (
-        tables.where("row_no > 0")
-        .withColumn("stripped", stripped)
-        .select(
-            "file_id",
-            "row_no",
-            F.col("stripped").alias("cells"),
-            F.size(F.array_remove(unchanged, True)).alias("changed_cells"),
-        )
+        tables.withColumn("cleaned", cleaned)
+        .withColumns({"cells": F.col("cleaned"), "changed_cells": F.size(changed)})
+        .drop("cleaned")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chargeloom.functions.file_names import ALL_FILES
 from chargeloom.operators.gate import FAILED, gate_deliveries, ready_files
 from chargeloom.operators.headers import standardized_tables
-from chargeloom.operators.repair import repaired_tables
+from chargeloom.operators.repair import repaired_tables, strip_number_marks
 from chargeloom.reporting import report
 from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing
 from chargeloom.scaling.joins import join_unique
@@ -32,10 +32,16 @@ def write_repaired_files(deliveries: Deliveries, output: str) -> DataFrame:
     return rows.drop("file_name")
 
 
-def write_standardized_files(deliveries: Deliveries, output: str) -> DataFrame:
-    """Like ``write_repaired_files``, with standard column names and without notes columns."""
+def write_standardized_files(
+    deliveries: Deliveries, output: str, clean_values: bool = False
+) -> DataFrame:
+    """Like ``write_repaired_files``, with standard column names and without notes columns.
+
+    With ``clean_values``, every cell also loses its padding, commas and percent signs.
+    """
     verdicts = gate_deliveries(deliveries, ALL_FILES)
-    rows = checkpoint(standardized_tables(deliveries.lines, ready_files(verdicts)))
+    tables = standardized_tables(deliveries.lines, ready_files(verdicts))
+    rows = checkpoint(strip_number_marks(tables) if clean_values else tables)
     report("Column standardization", _publish(rows, verdicts, output))
     return rows.drop("file_name", "repaired")
 

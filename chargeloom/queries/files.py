@@ -87,7 +87,7 @@ def clean_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized data rows without padding, commas and percent signs."""
     tables = InputTables(spark, data_dir)
     rows = headers.standardized_tables(tables["file_lines"], _ready_files(tables))
-    return repair.strip_number_marks(rows)
+    return repair.strip_number_marks(rows.where("row_no > 0")).drop("file_name", "repaired")
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeloom.scaling.checkpoints import Measured
+from chargeloom.session import shuffle_partitions
 
 # This many of the commonest keys are spread over all partitions. Any other key holds less than
 # 1/256 of the rows, and adaptive execution splits it further if that is still too much.
@@ -25,7 +26,7 @@ def join_lookup(
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
 
     # A row's partition, unlike its hash, also parts exact copies, and is the same in a retry.
-    salts = F.when(_is_hot(rows, keys), shuffle_partitions(rows)).otherwise(1)
+    salts = F.when(_is_hot(rows, keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
@@ -43,19 +44,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by bytes, and would hand such work to too few tasks.
     """
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def scatter(rows: DataFrame, key: str) -> DataFrame:
     """``spread`` for rows just grouped by ``key``, whose shuffle Spark would drop as redundant."""
-    return rows.repartition(shuffle_partitions(rows), F.xxhash64(key))
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle of ``rows`` starts out with."""
-    conf = rows.sparkSession.conf
-    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(key))
 
 
 def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing, group_limit, measure
-from chargeloom.scaling.joins import join_lookup, join_unique, shuffle_partitions
+from chargeloom.scaling.joins import join_lookup, join_unique
+from chargeloom.session import shuffle_partitions
 
 
 def running_total(
@@ -23,7 +24,7 @@ def running_total(
     if counted["rows"] <= group_limit(rows.sparkSession):
         return stored.withColumn(name, _sum_so_far(weight, keys, order))
 
-    ranges, range_keys = shuffle_partitions(rows), [*keys, "_range"]
+    ranges, range_keys = shuffle_partitions(rows.sparkSession), [*keys, "_range"]
     in_ranges = stored.repartitionByRange(ranges, *keys, *order)
     ranged = checkpoint(in_ranges.withColumn("_range", F.spark_partition_id()))
     total = F.col("total")

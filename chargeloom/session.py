@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -60,12 +61,16 @@ def shared_folder(spark: SparkSession) -> str:
     on a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if current is None or urlsplit(configured).path not in current:
+            context.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if current is None:
+        if not _is_single_process(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="chargeloom-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="chargeloom-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -73,6 +78,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions for a shuffle that adaptive execution is not to merge.
+
+    A single process gains nothing from Spark's default of 200, and gets one per core instead.
+    """
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    chosen = initial or spark.conf.get("spark.sql.shuffle.partitions", None)
+    if not chosen and _is_single_process(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(chosen or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as part of the plan. Given as a list, they would take a Spark job to read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -85,3 +102,7 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]
+
+
+def _is_single_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,5 +1,6 @@
 """What the jobs need from the session's file systems and PySpark has no call for."""
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,6 +33,10 @@ class HadoopPath:
         children = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(child.getPath().getName() for child in children)
 
+    def create_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._file_system.mkdirs(self._path)
+
     def create_child(self, name: str) -> None:
         """Create an empty file in this folder; fails if it exists."""
         self._file_system.create(self._path_class(self._path, name), False).close()
@@ -49,6 +54,6 @@ def input_files(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
 
 
-def jvm_class(spark: SparkSession, name: str):
+def jvm_class(spark: SparkSession, name: str) -> JavaClass:
     """The class of that name in the session's JVM."""
     return getattr(spark._jvm, name)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chargeloom.functions.encoding import LATIN_1, has_bom
 from chargeloom.functions.file_names import CSV_FILES, base_name
-from chargeloom.scaling.checkpoints import checkpoint, measure
+from chargeloom.scaling.checkpoints import Measured, checkpoint, measure
 from chargeloom.scaling.joins import join_lookup, join_unique
 from chargeloom.sources.deliveries import Deliveries, with_line_range
 from chargeloom.sources.hadoop import HadoopPath, input_files
@@ -100,15 +100,7 @@ class LandingFolder:
             newest=F.max(F.unix_micros("modified_at")),
             large_files=F.count_if(F.col("size_bytes") > SMALL_FILE_BYTES),
         )
-        # Spark applies this to the listing, so the files of other runs mostly stay unopened.
-        in_period = F.unix_micros("_metadata.file_modification_time").between(
-            chosen.metrics["oldest"], chosen.metrics["newest"]
-        )
-        scanned = _lines_of_small_files(scan.where(in_period))
-        if chosen.metrics["large_files"]:
-            scanned = scanned.union(_lines_of_large_files(self._scan("text").where(in_period)))
-        ids = chosen.narrowed(chosen.frame.select("file_uri", "file_id"))
-        lines = checkpoint(join_lookup(scanned, ids, ["file_uri"]).drop("file_uri"))
+        lines = checkpoint(self._lines_of(chosen, scan))
         return Deliveries(_with_read_error(chosen.frame, lines), lines, marks_removed=True)
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
@@ -121,6 +113,20 @@ class LandingFolder:
     def _scan(self, file_format: str) -> DataFrame:
         return self.spark.read.load(self._source, file_format, **self._options)
 
+    def _lines_of(self, chosen: Measured, scan: DataFrame) -> DataFrame:
+        ids = chosen.narrowed(chosen.frame.select("file_uri", "file_id"))
+        # Spark applies this to the listing, so the files of other runs mostly stay unopened.
+        in_period = F.unix_micros("_metadata.file_modification_time").between(
+            chosen.metrics["oldest"], chosen.metrics["newest"]
+        )
+        is_small = F.col("_metadata.file_size") <= SMALL_FILE_BYTES
+        contents = scan.where(in_period & is_small).selectExpr(_FILE_URI, "content")
+        lines = _split_contents(join_lookup(contents, ids, ["file_uri"]))
+        if chosen.metrics["large_files"]:
+            numbered = _number_lines(self._scan("text").where(in_period & ~is_small))
+            lines = lines.unionByName(join_lookup(numbered, ids, ["file_uri"]).drop("file_uri"))
+        return lines
+
     def _describe(self, scan: DataFrame) -> DataFrame:
         identity = {
             "file_id": F.xxhash64("file_path", "size_bytes", "modified_at"),
@@ -158,34 +164,27 @@ class LandingFolder:
         return F.concat(F.lit(self._origin), F.url_decode(escaped_plus))
 
 
-def _lines_of_small_files(files: DataFrame) -> DataFrame:
+def _split_contents(files: DataFrame) -> DataFrame:
     """Split as Spark's text source would; Latin-1 carries any bytes through the split unchanged."""
     content = F.col("content")
     unmarked = F.when(has_bom(content), F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1)))
     text = F.decode(unmarked.otherwise(content), LATIN_1)
     lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\n]*+)\n?"), 1)
-    return (
-        files.where(F.col("length") <= SMALL_FILE_BYTES)
-        .select(F.expr(_FILE_URI), F.posexplode(lines).alias("line_no", "line"))
-        .select(
-            "file_uri",
-            F.col("line_no").cast("bigint"),
-            F.encode("line", LATIN_1).alias("line_bytes"),
-        )
+    return files.select("file_id", F.posexplode(lines).alias("line_no", "line")).select(
+        "file_id", F.col("line_no").cast("bigint"), F.encode("line", LATIN_1).alias("line_bytes")
     )
 
 
-def _lines_of_large_files(text: DataFrame) -> DataFrame:
-    """Lines are numbered by their split, then by their row within its task.
+def _number_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of a text scan by their split, then by their row within its task.
 
     Only a file's last split can be shorter than the others, which at most raises its number.
     """
     split_no = F.expr("_metadata.file_block_start DIV _metadata.file_block_length")
     bounded = F.least(split_no, F.lit(2 ** (63 - _ROW_BITS) - 1))
     line_no = F.shiftleft(bounded, _ROW_BITS) + F.monotonically_increasing_id() % 2**_ROW_BITS
-    return text.where(F.col("_metadata.file_size") > SMALL_FILE_BYTES).select(
-        F.expr(_FILE_URI), line_no, F.col("value").cast("binary")
-    )
+    line_bytes = F.col("value").cast("binary")
+    return text.select(F.expr(_FILE_URI), line_no.alias("line_no"), line_bytes.alias("line_bytes"))
 
 
 def _with_read_error(files: DataFrame, lines: DataFrame) -> DataFrame:

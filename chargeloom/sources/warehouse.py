@@ -17,6 +17,7 @@ from chargeloom.columns import quoted
 from chargeloom.scaling.joins import join_unique
 from chargeloom.session import local_table, run_together, scratch_folder
 from chargeloom.sources.commits import Commits, commit_folder, current_edition, new_edition
+from chargeloom.sources.hadoop import HadoopPath
 
 
 class Warehouse:
@@ -25,7 +26,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, schema: str, location: str | None = None) -> None:
         self.spark = spark
         self.schema = checked_name(schema)
-        placed = f"LOCATION {_literal(location)}" if location else ""
+        placed = f"LOCATION {_literal(str(HadoopPath(spark, location)))}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} {placed}")
         details = dict(spark.sql(f"DESCRIBE SCHEMA {quoted(schema)}").collect())
         self.location = details["Location"]
@@ -59,6 +60,13 @@ class _Table:
         self.columns = columns
         self.column_names = StructType.fromDDL(columns).fieldNames()
 
+    def _create(self, location: str, partitioning: str = "") -> None:
+        HadoopPath(self.spark, location).create_folder()
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {self.name} ({self.columns})
+                USING parquet {partitioning} LOCATION {_literal(location)}"""
+        )
+
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.selectExpr(*self.column_names).write.parquet(path)
 
@@ -79,10 +87,7 @@ class AppendTable(_Table):
     ) -> None:
         super().__init__(warehouse, name, columns)
         self.commits = commits or Commits(self.spark, self.folder)
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns}, commit STRING)
-                USING parquet PARTITIONED BY (commit) LOCATION {_literal(self.folder)}"""
-        )
+        self._create(self.folder, "PARTITIONED BY (commit STRING)")
         self.add_partitions(self.commits.published())
 
     def read(self) -> DataFrame:
@@ -118,10 +123,7 @@ class SnapshotTable(_Table):
 
     def __init__(self, warehouse: Warehouse, name: str, columns: str) -> None:
         super().__init__(warehouse, name, columns)
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns})
-                USING parquet LOCATION {_literal(commit_folder(self.folder, "none"))}"""
-        )
+        self._create(commit_folder(self.folder, "none"))
         self._point_catalog_at(current_edition(self.spark, self.folder))
 
     def read(self) -> DataFrame:

@@ -32,6 +32,14 @@ def test_standardize_columns_takes_a_name_pattern(spark, tmp_path):
     assert written.read_text().startswith("description,code: 1,code_type: 1,payer_name,")
 
 
+def test_standardize_columns_can_also_clean_the_values(spark, tmp_path):
+    landing = write_files(tmp_path / "in", {"a.csv": WIDE})
+    main(["standardize-columns", landing, "--clean-values", "--output", f"{tmp_path}/out"])
+
+    (written,) = Path(current_edition(spark, f"{tmp_path}/out")).glob("*/a.csv")
+    assert ",12500.00,,4100.50,fee schedule,,45,100,900\n" in written.read_text()
+
+
 def test_an_export_can_be_standardized(spark, awkward_dir, tmp_path):
     exported, cleaned = f"{tmp_path}/exported", f"{tmp_path}/cleaned"
     main(["export", "--data", awkward_dir, "--codes", "20610", "--gzip", "--output", exported])

@@ -1,6 +1,7 @@
 """Landing folders, warehouse tables and the database."""
 
 import codecs
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,18 @@ def test_files_keep_their_bytes_and_order_whether_read_whole_or_in_splits(spark,
         assert file.read_error is None
 
 
+def test_files_older_than_the_chosen_ones_are_not_scanned(spark, tmp_path):
+    write_files(tmp_path, {f"{number}.csv": "x" for number in range(20)})
+    for number in range(1, 20):
+        os.utime(tmp_path / f"{number}.csv", (0, number))
+    folder = LandingFolder(spark, str(tmp_path))
+    # At this size every scanned file is a partition of its own.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        deliveries = folder.read(lambda files: files.where("file_name = '0.csv'"))
+
+    assert deliveries.lines.rdd.getNumPartitions() == deliveries.lines.count() == 1
+
+
 def test_patterns_and_depth_choose_the_files(spark, tmp_path):
     names = ["a+b 1%.csv", "B.TXT", "sub/ñ.csv", "sub/a.tsv", "_upload.csv", "x.csv.gz"]
     path = write_files(tmp_path, dict.fromkeys(names, "x"))
