@@ -13,10 +13,12 @@ def table(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+@cache
 def trim(text):
     return regex.sub(r"\A\p{White_Space}+|\p{White_Space}+\Z", "", text)
 
 
+@cache
 def clean(text):
     return None if text is None or trim(text).lower() in ("", "nan", "none") else trim(text)
 

@@ -17,7 +17,7 @@ def deliveries(data_dir, endings=""):
     lines = defaultdict(list)
     for line in sorted(table(data_dir, "file_lines"), key=lambda line: line["line_no"]):
         lines[line["file_id"]].append(line["line_bytes"])
-    prefixes = [row["payer_prefix"] for row in table(data_dir, "payer_prefixes")]
+    prefixes = tuple(row["payer_prefix"] for row in table(data_dir, "payer_prefixes"))
     return [
         Delivery(row, lines[row["file_id"]], prefixes)
         for row in sorted(table(data_dir, "landed_files"), key=lambda row: row["file_id"])
@@ -103,6 +103,7 @@ def column_map(names):
     return mapped
 
 
+@cache
 def split_payer(text, prefixes):
     known = {prefix.lower() for prefix in prefixes}
     cuts = [size for size in range(1, len(text) + 1) if text[:size].lower() in known]
@@ -269,7 +270,7 @@ class Delivery:
                     row.update(zip(("code", "code_type"), family[1:]))
                     row.update(zip(("payer_name", "plan_name", *PAYER_MEASURES), payer[1:]))
                     for name in AMOUNT_COLUMNS.values():
-                        row[name] = row[name] and clean(regex.sub("[,%]", "", row[name]))
+                        row[name] = row[name] and clean(row[name].replace(",", "").replace("%", ""))
                     rows.append(row)
         return rows
 

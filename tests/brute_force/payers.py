@@ -25,6 +25,7 @@ def common_subsequence_length(left, right):
     return row[-1]
 
 
+@cache
 def score(first, second):
     if not first or not second:
         return 0
@@ -50,6 +51,8 @@ def standard_payer(data_dir, name):
 
 def one_edit_apart(left, right):
     short, long = sorted((left, right), key=len)
+    if len(long) - len(short) > 1:
+        return False
     if len(short) == len(long):
         return sum(a != b for a, b in zip(short, long)) == 1
     return any(long[:place] + long[place + 1 :] == short for place in range(len(long)))
