@@ -1,6 +1,7 @@
 """Checkpoints that know their size, so that later steps choose their plan from facts."""
 
 import re
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
@@ -16,6 +17,9 @@ DEFAULT_GROUP_LIMIT = 250_000
 
 _FIELD_OVERHEAD_BYTES = 16
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -39,7 +43,7 @@ class Measured:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return _releasing_shuffles(frame).checkpoint()
 
 
 def checkpoint_observing(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -64,6 +68,22 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def _releasing_shuffles(frame: DataFrame) -> DataFrame:
+    """``frame``, planned to free its shuffle files once computed, unless the session says how.
+
+    Nothing reads them after a checkpoint, yet Spark would keep them until a garbage collection.
+    """
+    settings = frame.sparkSession.conf
+    with _SETTING_LOCK:
+        if settings.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+            return frame
+        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            return frame.select("*")
+        finally:
+            settings.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def _content_bytes(frame: DataFrame) -> Column:
     """The bytes of a row's variable-length values; a nested one counts as twice its text."""
     total = F.lit(0)

@@ -1,19 +1,20 @@
-"""Connected components of items that are linked by sharing a key.
+"""Connected components of a graph whose nodes may have any number of neighbours.
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), which flatten chains of any length in a logarithmic number of passes.
 Each step is a pre-aggregated minimum and a join, so no item's neighbours are ever gathered.
-Between steps, the edges that happen to share an Arrow batch are flattened there, which saves most
-passes.
+Between steps, each task flattens its edges by union-find, a group limit of them at a time, which
+saves most passes.
 """
 
 from collections.abc import Hashable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeloom.scaling.checkpoints import checkpoint, measure
+from chargeloom.scaling.checkpoints import checkpoint, group_limit, measure
 from chargeloom.scaling.joins import join_lookup
 
 
@@ -23,24 +24,38 @@ def linked_components(memberships: DataFrame) -> DataFrame:
     Items that are their own root are left out. The items sharing a link are tied to the least of
     them rather than to one another, so a link shared by n items costs n edges.
     """
-    hubs = (
+    hubs = measure(
         memberships.groupBy("link")
-        .agg(F.min("item").alias("root"), F.max("item").alias("greatest"))
-        .where("root < greatest")
-        .drop("greatest")
+        .agg(F.min("item").alias("root"), F.max("item").alias("last"), F.count("*").alias("count"))
+        .where("root < last")
+        .drop("last")
     )
-    linked = join_lookup(memberships, measure(hubs), ["link"]).where("item != root")
-    edges = _store_flattened(linked.select("item", "root"))
+    linked = join_lookup(memberships, hubs, ["link"], tallies=hubs.frame)
+    return connected_components(linked.where("item != root").select("item", "root"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """From edges between ``item`` and ``root``, each item's ``root``: the least that it reaches.
+
+    Items that are their own root are left out.
+    """
+    limit = group_limit(edges.sparkSession)
+    flatten = partial(_flatten_batches, limit)
     while True:
+        distinct = measure(edges.distinct())
+        tasks = distinct.rows // limit + 1
+        edges = checkpoint(distinct.frame.coalesce(tasks).mapInArrow(flatten, edges.schema))
+        if tasks == 1:
+            return edges
         neighbours = measure(_least_neighbours(edges), unsettled=F.count_if(~F.col("settled")))
         if not neighbours.metrics["unsettled"]:
             return edges
-        lowered = join_lookup(edges, neighbours, ["root"]).selectExpr("item", "least AS root")
-        edges = _store_flattened(_small_star(lowered))
+        lowered = join_lookup(edges, neighbours, ["root"], tallies=neighbours.frame)
+        edges = _small_star(lowered.selectExpr("item", "least AS root"))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    """Per node, named ``root``, the least of itself and its neighbours.
+    """Per node, named ``root``, the least of itself and its neighbours, and their ``count``.
 
     Edges point from the greater node to the lesser. The graph is a set of stars once every node
     is either pointed to only, or has one edge in all.
@@ -48,33 +63,38 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     return (
         edges.select("root", F.explode(F.array("item", "root")).alias("node"))
         .groupBy("node")
-        .agg(F.min("root").alias("least"), F.count("*").alias("degree"))
-        .selectExpr("node AS root", "least", "degree = 1 OR least = node AS settled")
+        .agg(F.min("root").alias("least"), F.count("*").alias("count"))
+        .selectExpr("node AS root", "least", "count", "count = 1 OR least = node AS settled")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each item, and every node that it points to, at the least of those nodes."""
-    least = measure(edges.groupBy("item").agg(F.min("root").alias("least")))
-    with_least = join_lookup(edges, least, ["item"])
+    least = measure(
+        edges.groupBy("item").agg(F.min("root").alias("least"), F.count("*").alias("count"))
+    )
+    with_least = join_lookup(edges, least, ["item"], tallies=least.frame)
     return with_least.selectExpr("IF(root = least, item, root) AS item", "least AS root")
 
 
-def _store_flattened(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.distinct().mapInArrow(_flatten_batches, edges.schema))
-
-
-def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by stars that connect the same nodes, by union-find."""
+def _flatten_batches(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace edges by stars that connect the same nodes, starting anew after ``limit`` nodes."""
+    parents: dict = {}
     for batch in batches:
-        parents: dict = {}
         for ends in zip(*(column.to_pylist() for column in batch.columns)):
             lesser, greater = sorted(_find_root(parents, node) for node in ends)
             if lesser != greater:
                 parents[greater] = lesser
-        items = list(parents)
-        roots = [_find_root(parents, item) for item in items]
-        yield pa.record_batch([items, roots], schema=batch.schema)
+        if len(parents) >= limit:
+            yield _stars(parents, batch.schema)
+            parents = {}
+    if parents:
+        yield _stars(parents, batch.schema)
+
+
+def _stars(parents: dict, schema: pa.Schema) -> pa.RecordBatch:
+    items = list(parents)
+    return pa.record_batch([items, [_find_root(parents, item) for item in items]], schema=schema)
 
 
 def _find_root(parents: dict, node: Hashable) -> Hashable:

@@ -2,31 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chargeloom.scaling.checkpoints import Measured
 from chargeloom.session import shuffle_partitions
 
-# This many of the commonest keys are spread over all partitions. Any other key holds less than
-# 1/256 of the rows, and adaptive execution splits it further if that is still too much.
+# At most this many keys are spread over all partitions. Any other key holds less than 1/256 of
+# the rows, and adaptive execution splits it further if that is still too much.
 SALTED_KEYS = 256
 
 
 def join_lookup(
-    rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` without sending all rows of a hot key to one task.
 
     The lookup is broadcast if its measured size allows. Otherwise both sides are shuffled, with
     the rows of the commonest keys salted and their lookup rows repeated for every salt. ``how``
     is inner, left, left_semi or left_anti.
+
+    Finding the commonest keys takes a pass over ``rows``, unless the caller has stored
+    ``tallies``: a table whose ``count``, summed over ``keys``, is the number of those rows.
     """
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
 
+    if tallies is None:
+        tallies = rows.select(*keys, F.lit(1).alias("count"))
     # A row's partition, unlike its hash, also parts exact copies, and is the same in a retry.
-    salts = F.when(_is_hot(rows, keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(_is_hot(tallies, keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
@@ -52,8 +61,13 @@ def scatter(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(key))
 
 
-def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("key_hash")).count()
-    commonest = counts.orderBy(F.desc("count")).take(SALTED_KEYS)
-    return key_hash.isin([row.key_hash for row in commonest])
+def _is_hot(tallies: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a key alone would fill more than half of an average partition."""
+    key_hash, whole = F.xxhash64(*keys), Observation()
+    counts = tallies.groupBy(key_hash.alias("key_hash")).agg(F.sum("count").alias("rows"))
+    observed = counts.observe(whole, F.sum("rows").alias("rows"))
+    commonest = observed.orderBy(F.desc("rows")).take(SALTED_KEYS)
+    if not commonest:
+        return F.lit(False)
+    limit = whole.get["rows"] / (2 * shuffle_partitions(tallies.sparkSession))
+    return key_hash.isin([key.key_hash for key in commonest if key.rows > limit])
