@@ -81,7 +81,7 @@ def _flatten_batches(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """Replace edges by stars that connect the same nodes, starting anew after ``limit`` nodes."""
     parents: dict = {}
     for batch in batches:
-        for ends in zip(*(column.to_pylist() for column in batch.columns)):
+        for ends in zip(*map(_nodes, batch.columns)):
             lesser, greater = sorted(_find_root(parents, node) for node in ends)
             if lesser != greater:
                 parents[greater] = lesser
@@ -92,6 +92,13 @@ def _flatten_batches(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield _stars(parents, batch.schema)
 
 
+def _nodes(column: pa.Array) -> list:
+    """The column's values, with structs as tuples, which compare as Spark compares structs."""
+    if pa.types.is_struct(column.type):
+        return list(zip(*map(_nodes, column.flatten())))
+    return column.to_pylist()
+
+
 def _stars(parents: dict, schema: pa.Schema) -> pa.RecordBatch:
     items = list(parents)
     return pa.record_batch([items, [_find_root(parents, item) for item in items]], schema=schema)
