@@ -57,6 +57,16 @@ class Ragged:
         """The same texts with only the ``wanted`` values."""
         return Ragged.from_sizes(self.values[wanted], self.sums(wanted))
 
+    def distinct(self) -> "Ragged":
+        """Each text's different values, sorted."""
+        ordered = Ragged(self.values.copy(), self.bounds)
+        for text in range(len(self)):
+            ordered[text].sort()
+        fresh = np.ones(len(self.values) + 1, bool)
+        fresh[1:-1] = ordered.values[1:] != ordered.values[:-1]
+        fresh[self.bounds] = True
+        return ordered.where(fresh[:-1])
+
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values)
 
@@ -92,9 +102,28 @@ def text_function(
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of ``texts``, each within ``slice_bytes`` but for its last text."""
-    sizes = pc.binary_length(texts).to_numpy()
-    starts = np.unique((np.cumsum(sizes) - sizes) // slice_bytes, return_index=True)[1].tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    return _ranges(pc.binary_length(texts).to_numpy(), slice_bytes)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, size: str) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by the number ``key``, in batches of little total ``size`` that split no group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for part in _ranges(batch[size].to_numpy(), SLICE_BYTES):
+            rows = batch[part]
+            last = group_bounds(rows[key])[-2]
+            if last or (held and held[0][key][0] != rows[key][0]):
+                yield pa.concat_batches([*held, rows[:last]])
+                held = []
+            held.append(rows[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def group_bounds(keys: pa.Array) -> list[int]:
+    """Where each run of equal numbers starts, and where the last one ends."""
+    numbers = keys.to_numpy()
+    return [0, *(np.flatnonzero(numbers[1:] != numbers[:-1]) + 1).tolist(), len(numbers)]
 
 
 def text_bytes(texts: pa.Array) -> Ragged:
@@ -132,3 +161,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     octets[lasts] <<= ((-lengths & 7) << 3).astype(np.uint64)
     octets += places.view(np.uint64) * GOLDEN_GAMMA
     return np.add.reduceat(scramble(octets), lasts - counts + 1) + lengths.astype(np.uint64)
+
+
+def _ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    starts = np.unique((np.cumsum(sizes) - sizes) // limit, return_index=True)[1].tolist()
+    return map(slice, starts, [*starts[1:], len(sizes)])

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from chargeloom.llm.batches import GOLDEN_GAMMA, Ragged, scramble, span_hashes, text_bytes
+from chargeloom.llm.batches import Ragged, scramble, span_hashes, text_bytes
 
 
 def byte_classes(*patterns: str) -> np.ndarray:
@@ -46,32 +46,15 @@ class Words:
         return Ragged(self.data, edges).to_binary().take(2 * words + 1).cast(pa.string())
 
 
-def shingles(words: Ragged, width: int) -> Ragged:
-    """A hash for every ``width`` consecutive word hashes of a text, in order."""
-    return _run_hashes(words, width).where(_words_left(words) >= width)
+def shingles(words: Ragged, width: int, whole_if_short: bool = False) -> Ragged:
+    """A hash for every ``width`` consecutive word hashes of a text, in order.
 
-
-def shingle_sets(words: Ragged, width: int) -> Ragged:
-    """Each text's distinct shingles, sorted. A text of fewer words, but not none, is one shingle."""
-    whole = _words_left(words) >= np.repeat(np.minimum(words.sizes, width), words.sizes)
-    sets = _run_hashes(words, width).where(whole)
-    for text in range(len(sets)):
-        sets[text].sort()
-    fresh = np.ones(len(sets.values) + 1, bool)
-    fresh[1:-1] = sets.values[1:] != sets.values[:-1]
-    fresh[sets.bounds] = True
-    return sets.where(fresh[:-1])
-
-
-def _run_hashes(words: Ragged, width: int) -> Ragged:
-    """For each word, a hash of the ``width`` words from there on, or of all that its text has."""
-    left = _words_left(words)
+    With ``whole_if_short``, a text of fewer words has one shingle that holds them all.
+    """
+    left = np.repeat(words.bounds[1:], words.sizes) - np.arange(len(words.values))
     hashes = words.values.copy()
     for step in range(1, width):
-        hashes = scramble(hashes + GOLDEN_GAMMA)
-        hashes[:-step] += words.values[step:] * (left[:-step] > step)
-    return Ragged(hashes, words.bounds)
-
-
-def _words_left(words: Ragged) -> np.ndarray:
-    return np.repeat(words.bounds[1:], words.sizes) - np.arange(len(words.values))
+        longer = scramble(hashes[:-step]) + words.values[step:]
+        np.copyto(hashes[:-step], longer, where=left[:-step] > step)
+    needed = np.repeat(np.minimum(words.sizes, width), words.sizes) if whole_if_short else width
+    return Ragged(hashes, words.bounds).where(left >= needed)
