@@ -1,11 +1,78 @@
 """The corpus operators applied to whole tables, with the parameters meant for production."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chargeloom.llm.decontamination import mark_contamination
+from chargeloom.llm.html_extraction import extract_main_text
+from chargeloom.llm.importance import select_by_importance
+from chargeloom.llm.language import identify_languages, learn_languages
+from chargeloom.llm.licenses import scan_licenses, train_license_model
+from chargeloom.llm.line_dedup import remove_repeated_lines
+from chargeloom.llm.line_rules import clean_lines
+from chargeloom.llm.near_duplicates import mark_near_duplicates
 from chargeloom.llm.packing import packing_manifest
-from chargeloom.llm.tables import read_table
+from chargeloom.llm.tables import read_table, wanted_documents
 
 
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 1024 tokens."""
-    return packing_manifest(read_table(spark, sf_dir, "documents"))
+    return packing_manifest(_documents(spark, sf_dir))
+
+
+def select_quality_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's importance weight against those labelled good, and whether it is drawn."""
+    targets = wanted_documents(spark, sf_dir)
+    return select_by_importance(_documents(spark, sf_dir), targets).drop("text")
+
+
+def find_benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words of each document that lie in ten consecutive words of a benchmark item."""
+    marked = mark_contamination(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return marked.select(
+        *("doc_id", "n_words", "n_hit", "n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        *("contaminated", "item_ids", "hit_spans"),
+    )
+
+
+def apply_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's measures, its text without failing lines, and whether it is kept."""
+    cleaned = clean_lines(_documents(spark, sf_dir)).drop("text")
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    leading = ["doc_id", *measures, "base_failed", "kept"]
+    return cleaned.select(*leading, *cleaned.drop(*leading).columns)
+
+
+def find_document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence notices in each document."""
+    docs = _documents(spark, sf_dir)
+    return scan_licenses(docs, train_license_model(docs)).drop("text")
+
+
+def predict_document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, learned from the three quarters that are not ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = read_table(spark, sf_dir, "documents")
+    predicted = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def deduplicate_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines that an earlier line repeats, exactly or nearly."""
+    return remove_repeated_lines(_documents(spark, sf_dir))
+
+
+def extract_page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page."""
+    return extract_main_text(read_table(spark, sf_dir, "pages"))
+
+
+def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return mark_near_duplicates(_documents(spark, sf_dir)).drop("text")
+
+
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "documents").select("doc_id", "text")

@@ -6,3 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``documents``, ``labels``, ``benchmark`` or ``pages``, with whatever columns it has."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def wanted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``doc_id``s labelled as being of good quality, and not as toxic."""
+    labels = read_table(spark, folder, "labels")
+    return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
