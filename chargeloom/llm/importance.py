@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chargeloom.llm.batches import Ragged, scramble, slices, text_function
 from chargeloom.llm.rows import document_key, record, whole_text, with_fields, with_findings
+from chargeloom.llm.sampling import hash_sample
 from chargeloom.llm.words import Words, byte_classes
 from chargeloom.scaling.checkpoints import checkpoint
 
@@ -24,6 +25,7 @@ WORD_BUCKETS = 1 << 20
 PAIR_BUCKETS = 1 << 16
 _STUTTER_BUCKET = WORD_BUCKETS + PAIR_BUCKETS
 BUCKETS = _STUTTER_BUCKET + 1
+_STUTTER_TOKENS = 5
 
 # A token is a run of letters and digits, or a run of punctuation. Case is kept.
 _TOKEN_BYTES = byte_classes(r"[0-9A-Za-z\x80-\xFF]", r"[!-~]")
@@ -31,6 +33,11 @@ _TOKEN_BYTES = byte_classes(r"[0-9A-Za-z\x80-\xFF]", r"[!-~]")
 # The target model departs from the raw one only where its count is this many standard errors off.
 _SIGNIFICANCE = 3.0
 
+# Up to about this many features, the log ratios of like texts differ by chance, and so with the
+# root of their length. Beyond it they differ by topic, and so with their length.
+_TOPIC_FEATURES = 2000
+_LEAST_MARGIN = 1e-3
+
 _UNIFORM_BITS = 52
 
 _CUTS = 128
@@ -69,14 +76,8 @@ def select_by_importance(
     given, all documents with tokens are kept.
     """
     choice = F.xxhash64("doc_id", F.lit(selection.seed))
-    roles = checkpoint(
-        targets.select("doc_id")
-        .dropna()
-        .distinct()
-        .orderBy(choice)
-        .limit(selection.max_targets)
-        .withColumn("held_out", F.pmod(choice, F.lit(selection.held_out_every)) == 0)
-    )
+    chosen = hash_sample(targets.select("doc_id").dropna(), choice, selection.max_targets)
+    roles = checkpoint(chosen.withColumn("held_out", choice % selection.held_out_every == 0))
     texts = docs.select("doc_id", document_key().alias("document"), whole_text().alias("text"))
     texts = texts.join(F.broadcast(roles), "doc_id", "left").drop("doc_id")
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(*_count_features(texts)))
@@ -87,7 +88,7 @@ def select_by_importance(
 
     likelihood = text_function(weigh, "n_features BIGINT, log_ratio DOUBLE")
     weighed = checkpoint(with_fields(texts, likelihood("text")).drop("text").distinct())
-    log_weight = F.col("log_ratio") - _baseline(weighed, selection) * F.col("n_features")
+    log_weight = F.col("log_ratio") + _length_term(weighed, selection.target_recall)
     drawn = _gumbel_top_k(weighed.withColumn("log_weight", log_weight), selection)
     names = ("n_features", "log_weight", "sampling_key", "kept")
     return with_findings(docs, drawn, lambda found: record(**{name: found[name] for name in names}))
@@ -96,7 +97,7 @@ def select_by_importance(
 def features(texts: pa.Array) -> Ragged:
     """Two buckets per token: its own, and that of the pair it forms with the token before.
 
-    A token that stands for the third time in a row has one pair bucket whatever it is, so that the
+    A token that stands for the fifth time in a row has one pair bucket whatever it is, so that the
     models learn about stuttering as such.
     """
     tokens = Words.find(texts, _TOKEN_BYTES).hashes()
@@ -105,7 +106,8 @@ def features(texts: pa.Array) -> Ragged:
     previous[firsts] = 0
     repeats = tokens.values == previous
     pairs = WORD_BUCKETS + ((scramble(previous) + tokens.values) >> np.uint64(32)) % PAIR_BUCKETS
-    pairs[repeats & np.roll(repeats, 1)] = _STUTTER_BUCKET
+    stutters = np.all([np.roll(repeats, back) for back in range(_STUTTER_TOKENS - 1)], axis=0)
+    pairs[stutters] = _STUTTER_BUCKET
     buckets = np.column_stack((tokens.values % WORD_BUCKETS, pairs)).astype(np.int32)
     return Ragged(buckets.ravel(), 2 * tokens.bounds)
 
@@ -136,7 +138,8 @@ def kth_largest(values: DataFrame, k: int) -> float:
     """
     while k > 0 and (cuts := values.approxQuantile("value", _CUT_FRACTIONS, 1 / _CUTS)):
         above = F.size(F.filter(F.lit(sorted(set(cuts))), lambda cut: cut > F.col("value")))
-        tallies = values.groupBy(above.alias("part")).agg(F.count("*"), F.min("value"), F.max("value"))
+        parts = values.groupBy(above.alias("part"))
+        tallies = parts.agg(F.count("*"), F.min("value"), F.max("value"))
         for _, count, least, greatest in sorted(tallies.collect()):
             if k < count and least < greatest:
                 values = values.where(F.col("value").between(least, greatest))
@@ -150,7 +153,7 @@ def kth_largest(values: DataFrame, k: int) -> float:
 
 
 def _count_features(texts: DataFrame) -> np.ndarray:
-    """Per bucket, the documents that have it: all of them, and the targets that are not held out."""
+    """Per bucket, the documents that have it: all of them, and the targets not held out."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros((2, BUCKETS), np.int64)
@@ -174,19 +177,29 @@ def _count_features(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def _baseline(weighed: DataFrame, selection: Selection) -> float:
-    """The log ratio per feature that all but a few unseen target documents exceed.
+def _length_term(weighed: DataFrame, recall: float) -> Column:
+    """The log ratio of the two models' probabilities for a text's length.
 
-    It gives the two models their lengths: without it, long documents would win for length alone.
-    A small sample says little about its tail, and so gets a wider margin.
+    Without it, long texts would win or lose for their length alone. It is fitted so that the share
+    ``recall`` of the unseen targets weighs more than 1. A small sample says little about its tail,
+    and gets up to twice the margin.
     """
-    trial = weighed.where("held_out AND n_features > 0").orderBy("document")
-    rates = trial.limit(selection.max_targets).selectExpr("log_ratio / n_features").toArrow()[0]
-    if len(rates) < 2:
-        return weighed.agg(F.min(F.try_divide("log_ratio", "n_features"))).first()[0] or 0.0
-    lowest, middle = np.quantile(rates, [1 - selection.target_recall, 0.5])
-    unseen_tail = max(0.0, 1 - len(rates) * (1 - selection.target_recall))
-    return float(lowest - unseen_tail * (middle - lowest))
+    size = F.col("n_features").cast("double")
+    spread = F.sqrt(size * (size + _TOPIC_FEATURES))
+    trial = (
+        weighed.where("held_out AND n_features > 0")
+        .groupBy("document.doc_id")
+        .agg(F.min(F.struct("log_ratio", size.alias("size"), spread.alias("spread"))).alias("one"))
+        .select("one.*")
+        .toArrow()
+    )
+    if not trial.num_rows:
+        return F.lit(0)
+    ratios, sizes, spreads = (column.to_numpy() for column in trial.columns)
+    usual = np.median(ratios / sizes)
+    shortfall = np.quantile((usual * sizes - ratios) / spreads, recall)
+    margin = max(shortfall, _LEAST_MARGIN) * max(1, 2 - len(ratios) * (1 - recall))
+    return float(margin) * spread - float(usual) * size
 
 
 def _gumbel_top_k(weighed: DataFrame, selection: Selection) -> DataFrame:
