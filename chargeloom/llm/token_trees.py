@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chargeloom.llm.batches import Ragged, text_function
 from chargeloom.llm.rows import whole_text, with_fields
-from chargeloom.llm.tokens import ENCODED_SLICE_BYTES, Encoder
+from chargeloom.llm.tokens import Encoder
 
 EDITS_TYPE = "ARRAY<STRUCT<start: BIGINT, length: BIGINT, replacement: STRING>>"
 
@@ -24,6 +24,7 @@ EDITS_TYPE = "ARRAY<STRUCT<start: BIGINT, length: BIGINT, replacement: STRING>>"
 LEAF_CHUNKS = 16
 _CROWDED_CHUNKS = 4 * LEAF_CHUNKS
 
+_TREE_NAMES = ("char_tree", "token_tree")
 _TREE_FIELDS = "n_tokens BIGINT, char_tree ARRAY<INT>, token_tree ARRAY<INT>"
 _CHARS, _TOKENS = 0, 1
 
@@ -51,10 +52,9 @@ def build_token_trees(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """
 
     def build(texts: pa.Array) -> list:
-        trees = [_tree(_leaves(chunks)) for chunks in _chunk_sizes(encoder, texts)]
-        return _tree_columns(trees)
+        return _tree_columns(list(_new_trees(encoder, texts)))
 
-    return with_fields(docs, text_function(build, _TREE_FIELDS, ENCODED_SLICE_BYTES)(whole_text()))
+    return with_fields(docs, text_function(build, _TREE_FIELDS)(whole_text()))
 
 
 def apply_edits(docs: DataFrame, encoder: Encoder) -> DataFrame:
@@ -64,14 +64,17 @@ def apply_edits(docs: DataFrame, encoder: Encoder) -> DataFrame:
     0 in the text before all of the row's edits, and equal starts keep their order. An edit is cut
     down to the part of the text that exists and that no edit before it has replaced. Null edits and
     those without a start are ignored; a null length or replacement is empty. A null text becomes an
-    empty one, and a row without trees gets new ones.
+    empty one. Trees that are absent, null or of another length than the text are built first.
 
-    Drops ``edits`` and adds ``reencoded_chars``, the amount of text that had to be encoded.
+    Drops ``edits``, and adds ``n_tokens_before`` and the ``reencoded_chars`` that the edits cost.
     """
 
     def edit(texts: pa.Array, char_trees: pa.Array, token_trees: pa.Array, edits: pa.Array) -> list:
         originals = texts.to_pylist()
-        trees = list(map(_stored_tree, char_trees, token_trees))
+        stored = list(map(_stored_tree, originals, char_trees, token_trees))
+        built = _new_trees(encoder, texts.filter([tree is None for tree in stored]))
+        trees = [next(built) if tree is None else tree for tree in stored]
+        before = [tree.item(_TOKENS, 1) for tree in trees]
         touched = [list(regions) for regions in map(_regions, originals, trees, edits.to_pylist())]
         fresh = pa.array([region.text for regions in touched for region in regions], pa.string())
         sizes = _chunk_sizes(encoder, fresh)
@@ -79,12 +82,17 @@ def apply_edits(docs: DataFrame, encoder: Encoder) -> DataFrame:
             for region, chunks in reversed(list(zip(regions, sizes))):
                 trees[row] = _with_leaves_replaced(trees[row], region.leaves, chunks)
         reencoded = [sum(len(region.text) for region in regions) for regions in touched]
-        return [list(map(_spliced, originals, touched)), *_tree_columns(trees), reencoded]
+        return [list(map(_spliced, originals, touched)), *_tree_columns(trees), before, reencoded]
 
-    edited = text_function(edit, f"text STRING, {_TREE_FIELDS}, reencoded_chars BIGINT")
-    edits = F.transform("edits", lambda edit: F.struct(edit.start, edit["length"], edit.replacement))
-    results = edited(whole_text(), "char_tree", "token_tree", edits.cast(EDITS_TYPE))
-    return with_fields(docs, results).drop("edits")
+    fields = f"text STRING, {_TREE_FIELDS}, n_tokens_before BIGINT, reencoded_chars BIGINT"
+    trees = (F.col(name) if name in docs.columns else F.lit(None) for name in _TREE_NAMES)
+    edits = F.transform("edits", lambda one: F.struct(one.start, one["length"], one.replacement))
+    arguments = whole_text(), *(tree.cast("array<int>") for tree in trees), edits.cast(EDITS_TYPE)
+    return with_fields(docs, text_function(edit, fields)(*arguments)).drop("edits")
+
+
+def _new_trees(encoder: Encoder, texts: pa.Array) -> Iterator[np.ndarray]:
+    return (_tree(_leaves(chunks)) for chunks in _chunk_sizes(encoder, texts))
 
 
 def _chunk_sizes(encoder: Encoder, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -113,10 +121,10 @@ def _tree(leaves: np.ndarray) -> np.ndarray:
     return tree
 
 
-def _stored_tree(chars: pa.ListScalar, tokens: pa.ListScalar) -> np.ndarray:
-    if chars.is_valid and tokens.is_valid:
+def _stored_tree(text: str, chars: pa.ListScalar, tokens: pa.ListScalar) -> np.ndarray | None:
+    if chars.is_valid and tokens.is_valid and chars[1].as_py() == len(text):
         return np.stack((chars.values.to_numpy(), tokens.values.to_numpy()))
-    return np.zeros((2, 2), np.int32)
+    return None
 
 
 def _regions(text: str, tree: np.ndarray, edits: list[dict] | None) -> Iterator[_Region]:
@@ -126,8 +134,8 @@ def _regions(text: str, tree: np.ndarray, edits: list[dict] | None) -> Iterator[
     its own two ends are thus unchanged, and no pre-token can come to reach across them.
     """
     chars, changes = tree[_CHARS], list(_changes(len(text), edits))
-    if chars[1] != len(text) or not text:
-        yield _Region(0, len(text), _spliced(text, changes), range(len(chars) // 2))
+    if not text:
+        yield _Region(0, 0, _spliced(text, changes), range(len(chars) // 2))
         return
     firsts = [_leaf_at(chars, max(change.start - 1, 0)) for change in changes]
     opening = 0
