@@ -1,28 +1,34 @@
 """Files that publish nearly the same negotiated prices.
 
-Comparing all files would be quadratic, so the search narrows in three steps:
+Comparing all files would be quadratic, so the search narrows in steps:
 
 1. Files with identical lists are collapsed to one representative.
-2. MinHash signatures, cut into bands, propose the representatives that agree in a whole band.
-3. The proposed pairs are checked against the lists themselves, so every overlap is exact.
-
-A pair with overlap s is proposed with probability 1 - (1 - s^5)^16: 99.8% at 0.8, 4% at 0.3.
+2. MinHash signatures, cut into bands, propose the representatives that agree in a whole band. A
+   pair with overlap s is proposed with probability 1 - (1 - s^5)^16: 99.8% at 0.8, 4% at 0.3.
+3. A pair's overlap is estimated from the smallest hashes of the two lists, at a cost that does not
+   grow with them. For short lists that is exact, and otherwise its standard error is below 0.023.
+4. Only a pair of long lists whose estimate just misses the cut is checked entry by entry.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeloom.analytics.amounts import priced
-from chargeloom.scaling.checkpoints import checkpoint, measure
-from chargeloom.scaling.joins import join_lookup
+from chargeloom.functions.evaluation import with_columns_once
+from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing, measure
+from chargeloom.scaling.joins import join_lookup, join_unique
 from chargeloom.scaling.pairing import pair_across
 
 BANDS = 16
 HASHES_PER_BAND = 5
+SKETCH_ENTRIES = 640
+
+# Nearly four standard errors of an estimate near 0.8.
+DOUBT = 0.06
 
 
 def shared_price_lists(charges: DataFrame, min_overlap: float = 0.8) -> DataFrame:
-    """Pairs of files whose sets of (code, payer, price) reach that Jaccard overlap."""
+    """Pairs of files whose sets of (code, payer, price) reach about that Jaccard overlap."""
     entry = F.xxhash64("code", "payer_name", "price").alias("entry")
     prices = priced(charges, "code", "payer_name")
     entries = checkpoint(prices.select("source_file", entry).distinct())
@@ -30,8 +36,15 @@ def shared_price_lists(charges: DataFrame, min_overlap: float = 0.8) -> DataFram
     lists = checkpoint(
         files.groupBy("list_id", "size", "bands").agg(F.min("source_file").alias("source_file"))
     )
-    overlaps = _overlaps(_proposals(lists, min_overlap), entries)
-    return _file_pairs(overlaps.where(F.col("overlap") >= min_overlap), files)
+    is_enough = F.col("overlap") >= min_overlap
+    in_doubt = ~is_enough & ~F.col("is_exact") & (F.col("overlap") > min_overlap - DOUBT)
+    estimates, found = checkpoint_observing(
+        _estimates(checkpoint(_proposals(lists, min_overlap)), entries), doubts=F.count_if(in_doubt)
+    )
+    overlaps = estimates.select("list_a", "list_b", "overlap")
+    if found["doubts"]:
+        overlaps = overlaps.union(_exact_overlaps(estimates.where(in_doubt), entries, files))
+    return _file_pairs(overlaps.where(is_enough), files)
 
 
 def _signatures(entries: DataFrame) -> DataFrame:
@@ -69,9 +82,27 @@ def _proposals(lists: DataFrame, min_overlap: float) -> DataFrame:
     )
 
 
-def _overlaps(proposals: DataFrame, entries: DataFrame) -> DataFrame:
+def _estimates(proposals: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the ``overlap`` among the smallest hashes of each pair, and whether it ``is_exact``."""
+    ends = F.explode(F.array("source_file", "other_file")).alias("source_file")
+    tallies = checkpoint(proposals.select(ends).groupBy("source_file").count())
+    rank = F.row_number().over(Window.partitionBy("source_file").orderBy("entry"))
+    smallest = entries.withColumn("rank", rank).where(F.col("rank") <= SKETCH_ENTRIES)
+    sketches = smallest.groupBy("source_file").agg(F.collect_list("entry").alias("sketch"))
+    stored = measure(join_unique(sketches, tallies, ["source_file"], "left_semi"))
+    for key, name in (("source_file", "a"), ("other_file", "b")):
+        side = stored.narrowed(stored.frame.toDF(key, name))
+        proposals = join_lookup(proposals, side, [key], tallies=tallies.toDF(key, "count"))
+    sample = F.slice(F.sort_array(F.array_union("a", "b")), 1, SKETCH_ENTRIES)
+    shared = F.size(F.array_intersect("sample", F.array_intersect("a", "b")))
+    facts = {"overlap": shared / F.size("sample"), "is_exact": F.size("sample") < SKETCH_ENTRIES}
+    return with_columns_once(proposals, sample=sample).withColumns(facts).drop("a", "b", "sample")
+
+
+def _exact_overlaps(proposals: DataFrame, entries: DataFrame, files: DataFrame) -> DataFrame:
     """``list_a``, ``list_b`` and their ``overlap``, by seeking one's entries in the other."""
-    sought = join_lookup(entries, measure(proposals), ["source_file"])
+    sizes = files.selectExpr("source_file", "size AS count")
+    sought = join_lookup(entries, measure(proposals), ["source_file"], tallies=sizes)
     others = entries.withColumnRenamed("source_file", "other_file")
     return (
         sought.join(others.hint("merge"), ["other_file", "entry"])

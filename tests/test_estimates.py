@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from chargeloom.analytics import shared_lists
 from chargeloom.analytics.prices import PRICE_QUANTILES
 from chargeloom.queries import prices
 from tests.awkward_tables import START, write_tables
@@ -87,3 +88,28 @@ def test_copies_and_near_copies_are_all_paired(spark, strain, tmp_path):
 
     assert len(expected) == math.comb(15, 2)
     assert_same_rows(prices.find_shared_price_lists(spark, data_dir), expected)
+
+
+def shifted_lists(spark, files, entries, step):
+    """Each file lists ``entries`` consecutive codes, starting ``step`` after the file before."""
+    return spark.range(files * entries).selectExpr(
+        f"string(id DIV {entries}) AS source_file",
+        f"string(id % {entries} + id DIV {entries} * {step}) AS code",
+        "'Acme' AS payer_name",
+        "'5' AS standard_charge_negotiated_dollar",
+    )
+
+
+def test_many_near_copies_are_paired_without_comparing_their_entries(spark, monkeypatch):
+    monkeypatch.delattr(shared_lists, "_exact_overlaps")
+    pairs = shared_lists.shared_price_lists(shifted_lists(spark, 200, 4000, 1)).collect()
+
+    assert len(pairs) == math.comb(200, 2)
+    for pair in pairs:
+        shift = abs(int(pair.file_a) - int(pair.file_b))
+        assert pair.overlap == pytest.approx((4000 - shift) / (4000 + shift), abs=0.1)
+
+
+def test_long_lists_right_at_the_cut_are_not_missed(spark):
+    pairs = shared_lists.shared_price_lists(shifted_lists(spark, 30, 1800, 200)).collect()
+    assert sorted(abs(int(pair.file_a) - int(pair.file_b)) for pair in pairs) == [1] * 29
