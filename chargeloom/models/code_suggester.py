@@ -5,19 +5,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargeloom.functions.aggregates import heaviest
 from chargeloom.models.holdout import Evaluated, evaluated, mark_training_files
 from chargeloom.models.voting import classify, overlapping_matches
 from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing, measure
-from chargeloom.scaling.joins import join_lookup
+from chargeloom.scaling.joins import join_lookup, join_unique
 
-# Billing systems clip long words, so each word is represented by its stem. Shorter words than
-# the least stem are noise.
-MIN_STEM_LENGTH = 3
-MAX_STEM_LENGTH = 6
 MAX_PHRASE_WORDS = 4
 
-_LETTER = r"[\p{L}\p{N}]"
-_STEM = f"({_LETTER}{{{MIN_STEM_LENGTH},{MAX_STEM_LENGTH}}}+){_LETTER}*+"
+# Billing systems clip long words and drop short ones. So beside its whole words, a text is also
+# read as such a system would write it.
+_WORD = r"([\p{L}\p{N}]++)"
+_CLIPPED_WORD = r"([\p{L}\p{N}]{3,6}+)[\p{L}\p{N}]*+"
 
 
 def suggest_codes(charges: DataFrame, cutoff: datetime) -> Evaluated:
@@ -36,7 +35,7 @@ def suggest_codes(charges: DataFrame, cutoff: datetime) -> Evaluated:
     )
     examples = pairs.where("is_example").selectExpr("text", "code AS label", "1 AS weight")
     others = pairs.where("NOT is_example")
-    predicted = measure(classify(examples, others, _phrases))
+    predicted = measure(_predict(examples, others))
     known = measure(examples.selectExpr("label AS code", "true AS is_known").distinct())
 
     judged = join_lookup(join_lookup(others, predicted, ["text"]), known, ["code"], "left")
@@ -53,7 +52,17 @@ def suggest_codes(charges: DataFrame, cutoff: datetime) -> Evaluated:
     return evaluated("Code suggester", predictions, scores)
 
 
+def _predict(examples: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each text's ``label``: the commonest among its own examples, or else the one voted for."""
+    seen = examples.groupBy("text", "label").count().groupBy("text")
+    recalled = seen.agg(heaviest("label", "count").alias("recalled"))
+    voted = join_unique(classify(examples, texts, _phrases), recalled, ["text"], "left")
+    return voted.select("text", F.coalesce("recalled", "label").alias("label"))
+
+
 def _phrases(text: Column) -> Column:
-    """Every run of one to ``MAX_PHRASE_WORDS`` word stems."""
-    stems = F.concat(F.lit(" "), F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_STEM), 1)))
-    return overlapping_matches(stems, [" [^ ]++" * size for size in range(1, MAX_PHRASE_WORDS + 1)])
+    """Every run of one to ``MAX_PHRASE_WORDS`` words, both whole and clipped."""
+    runs = [" [^ ]++" * size for size in range(1, MAX_PHRASE_WORDS + 1)]
+    readings = (F.regexp_extract_all(text, F.lit(word), 1) for word in (_WORD, _CLIPPED_WORD))
+    spaced = (F.concat(F.lit(" "), F.concat_ws(" ", words)) for words in readings)
+    return F.concat(*(overlapping_matches(reading, runs) for reading in spaced))
