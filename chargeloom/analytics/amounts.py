@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chargeloom.columns import AMOUNT_COLUMNS
 from chargeloom.functions.amounts import AMOUNT_TYPE, amount, usable
 from chargeloom.functions.evaluation import with_columns_once
+from chargeloom.scaling.checkpoints import checkpoint
 
 # The columns that say whose price a row states, and for what.
 CHARGE_IDENTITY = ("source_file", "code", "payer_name", "plan_name")
@@ -32,6 +33,12 @@ def priced(charges: DataFrame, *required: str) -> DataFrame:
     return with_usable_amounts(charges, "price").where("price IS NOT NULL")
 
 
+def price_tallies(charges: DataFrame, *required: str) -> DataFrame:
+    """The ``count`` of ``priced`` rows per file, code, spelling and price, stored for reuse."""
+    keys = ("source_file", "code", "payer_name", "price")
+    return checkpoint(priced(charges, *required).groupBy(*keys).count())
+
+
 def typed_charges(charges: DataFrame) -> DataFrame:
     """Each charge with its seven amounts, its ``price``, and how many texts are no number."""
     bad_amounts = sum(

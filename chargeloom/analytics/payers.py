@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeloom.analytics.amounts import priced, with_usable_amounts
+from chargeloom.analytics.amounts import price_tallies, priced, with_usable_amounts
 from chargeloom.functions.amounts import to_dollars, to_units
 from chargeloom.functions.dates import utc_date
 from chargeloom.functions.text import trim
 from chargeloom.payers.dictionary import PayerDictionary
 from chargeloom.payers.matching import with_standard_payer
+from chargeloom.scaling.checkpoints import checkpoint
+from chargeloom.scaling.joins import join_unique
 from chargeloom.scaling.quantiles import aggregate_with_median
 from chargeloom.session import local_table
 
@@ -20,30 +22,37 @@ SKETCH_BITS = 12
 
 def price_stats(charges: DataFrame, dictionary: PayerDictionary) -> DataFrame:
     """Per code and payer: the number of prices and files, and the range, mean and exact median."""
+    tallies, keys = price_tallies(charges, "code"), ["code", "payer"]
+    prices = with_standard_payer(tallies, tallies, dictionary)
+    total = F.sum(F.col("price") * F.col("count").cast("DECIMAL(15, 0)"))
     stats = aggregate_with_median(
-        with_standard_payer(priced(charges, "code"), charges, dictionary),
-        ["code", "payer"],
+        prices,
+        keys,
         to_units(F.col("price")),
-        F.count("*").alias("price_count"),
-        F.count_distinct("source_file").alias("file_count"),
+        F.sum("count").alias("price_count"),
         F.min("price").alias("min_price"),
-        (F.sum("price").cast("double") / F.count("*")).alias("mean_price"),
+        (total.cast("double") / F.sum("count")).alias("mean_price"),
         F.max("price").alias("max_price"),
+        copies="count",
+    )
+    files = prices.groupBy(keys).agg(F.count_distinct("source_file").alias("file_count"))
+    median_price = to_dollars(F.col("median")).alias("median_price")
+    return join_unique(stats, files, keys).select(
+        *keys, "price_count", "file_count", "min_price", "mean_price", median_price, "max_price"
     )
-    leading = stats.drop("median", "max_price").columns
-    return stats.select(*leading, to_dollars(F.col("median")).alias("median_price"), "max_price")
 
 
 def price_matrix(
     charges: DataFrame, dictionary: PayerDictionary, codes: Sequence[str]
 ) -> DataFrame:
     """One row per matched payer, with its median price for each of the ``codes`` as ``code_N``."""
-    chosen = charges.where(F.col("code").isin(*codes))
-    prices = with_standard_payer(priced(chosen), chosen, dictionary)
+    chosen = price_tallies(charges.where(F.col("code").isin(*codes)))
+    prices = with_standard_payer(chosen, chosen, dictionary)
     medians = aggregate_with_median(
         prices.where("payer_canonical IS NOT NULL"),
         ["payer_canonical", "code"],
         to_units(F.col("price")),
+        copies="count",
     )
     return (
         medians.groupBy("payer_canonical")
@@ -55,10 +64,11 @@ def price_matrix(
 
 def compare_with_cash(charges: DataFrame, dictionary: PayerDictionary) -> DataFrame:
     """Per payer, how often paying cash is cheaper than its price, and the median of their ratio."""
-    compared = with_usable_amounts(priced(charges), "cash").where("cash IS NOT NULL")
+    both = with_usable_amounts(priced(charges), "cash").where("cash IS NOT NULL")
+    compared = checkpoint(both.select("source_file", "payer_name", "price", "cash"))
     price, cash = F.col("price"), F.col("cash")
     return aggregate_with_median(
-        with_standard_payer(compared, charges, dictionary),
+        with_standard_payer(compared, compared, dictionary),
         ["payer"],
         to_units(price) / to_units(cash),
         F.count("*").alias("compared_rows"),

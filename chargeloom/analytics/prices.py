@@ -17,7 +17,8 @@ PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 def file_prices(charges: DataFrame) -> DataFrame:
     """Per ``source_file`` and ``code``, the median price in ten-thousandths, as ``units``."""
     units = to_units(F.col("price"))
-    medians = aggregate_with_median(priced(charges, "code"), ["source_file", "code"], units)
+    tallies = checkpoint(priced(charges, "code").groupBy("source_file", "code", "price").count())
+    medians = aggregate_with_median(tallies, ["source_file", "code"], units, copies="count")
     return medians.withColumnRenamed("median", "units")
 
 

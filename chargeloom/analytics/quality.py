@@ -22,29 +22,31 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 def profile_missing(charges: DataFrame) -> DataFrame:
     """Per charge column: its missing values, the files that never fill it, and its variety."""
-    all_rows, all_files = charges.agg(F.count("*"), F.count_distinct("source_file")).first()
-    cells = charges.unpivot("source_file", list(CHARGE_COLUMNS), "column_name", "value")
-    filled = cells.where(is_filled(F.col("value"))).groupBy("column_name")
-    coverage = filled.agg(
-        F.count("*").alias("rows"), F.count_distinct("source_file").alias("files")
+    filled = (F.count_if(is_filled(F.col(name))).alias(name) for name in CHARGE_COLUMNS)
+    by_file = charges.groupBy("source_file").agg(F.count("*").alias("rows"), *filled)
+    missing_rows = F.sum(F.col("rows") - F.col("filled"))
+    coverage = (
+        by_file.unpivot("rows", list(CHARGE_COLUMNS), "column_name", "filled")
+        .groupBy("column_name")
+        .agg(
+            missing_rows.alias("missing_rows"),
+            (missing_rows / F.sum("rows")).alias("missing_share"),
+            F.count_if(F.col("filled") == 0).alias("files_all_missing"),
+        )
     )
-    variety = filled.agg(
-        F.count_distinct("value").alias("distinct_values"),
-        F.max(F.length("value")).alias("max_length"),
+    length = F.when(is_filled(F.col("value")), F.length("value"))
+    variety = (
+        charges.unpivot([], list(CHARGE_COLUMNS), "column_name", "value")
+        .dropna()
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count(length).alias("distinct_values"), F.max(length).alias("max_length"))
     )
-    missing_rows = all_rows - F.zeroifnull("rows")
     return (
         local_table(charges.sparkSession, zip(CHARGE_COLUMNS), "column_name STRING")
         .join(coverage, "column_name", "left")
         .join(variety, "column_name", "left")
-        .select(
-            "column_name",
-            missing_rows.alias("missing_rows"),
-            F.try_divide(missing_rows, F.lit(all_rows)).alias("missing_share"),
-            (all_files - F.zeroifnull("files")).alias("files_all_missing"),
-            F.zeroifnull("distinct_values").alias("distinct_values"),
-            "max_length",
-        )
+        .fillna(0, ["missing_rows", "files_all_missing", "distinct_values"])
     )
 
 
@@ -94,7 +96,7 @@ def audit_ranges(charges: DataFrame) -> DataFrame:
 
 def find_outliers(charges: DataFrame, factor: int = 10, min_prices: int = 5) -> DataFrame:
     """The prices more than ``factor`` times off the median of a code with enough prices."""
-    prices = priced(charges, "code")
+    prices = checkpoint(priced(charges, "code").select(*CHARGE_IDENTITY, "price"))
     units, median = to_units(F.col("price")), F.col("median")
     medians = aggregate_with_median(prices, ["code"], units, F.count("*").alias("price_count"))
     direction = F.when(units > median * factor, "high").when(units * factor < median, "low")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chargeloom.analytics.amounts import CHARGE_IDENTITY, priced, with_usable_amounts
 from chargeloom.models.holdout import Evaluated, evaluated, mark_training_files
 from chargeloom.payers.forms import with_normal_form
-from chargeloom.payers.matching import distinct_spellings
+from chargeloom.payers.matching import count_spellings
 from chargeloom.scaling.checkpoints import Measured, checkpoint, checkpoint_observing, measure
 from chargeloom.scaling.joins import join_lookup
 from chargeloom.scaling.quantiles import aggregate_with_median
@@ -43,10 +43,11 @@ def predict_prices(charges: DataFrame, cutoff: datetime) -> Evaluated:
     The scores are the mean absolute logarithmic errors of the model and of a baseline that
     predicts each code's median. Predictions are null only if there is nothing to learn from.
     """
-    marked = _with_forms(mark_training_files(charges, cutoff), charges)
-    training = priced(marked.where("is_training"))
-    held_out = priced(marked.where("NOT is_training"))
-    medians = _median_prices(training)
+    amounts = with_usable_amounts(priced(mark_training_files(charges, cutoff)), "gross", "cash")
+    prices = checkpoint(amounts.select(*CHARGE_IDENTITY, "price", "gross", "cash", "is_training"))
+    marked = _with_forms(prices)
+    training, held_out = marked.where("is_training"), marked.where("NOT is_training")
+    medians = _median_prices(prices.where("is_training"))
     estimated = _anchored(held_out, medians)
     for feature, effects in _fit_effects(_anchored(training, medians)):
         estimated = _add_effect(estimated, feature, effects)
@@ -61,9 +62,9 @@ def predict_prices(charges: DataFrame, cutoff: datetime) -> Evaluated:
     return evaluated("Price predictor", predictions.drop("baseline"), scores)
 
 
-def _with_forms(rows: DataFrame, charges: DataFrame) -> DataFrame:
-    forms = measure(with_normal_form(distinct_spellings(charges)))
-    return join_lookup(rows, forms, ["payer_name"], "left").withColumns(
+def _with_forms(rows: DataFrame) -> DataFrame:
+    forms = measure(with_normal_form(count_spellings(rows)))
+    return join_lookup(rows, forms, ["payer_name"], "left", forms.frame).drop("count").withColumns(
         {
             "payer_form": F.coalesce("payer_norm", F.lit("")),
             "plan_form": F.coalesce(F.lower("plan_name"), F.lit("")),
@@ -83,7 +84,7 @@ def _median_prices(training: DataFrame) -> Measured:
 
 def _anchored(prices: DataFrame, medians: Measured) -> DataFrame:
     """Add the ``baseline``, a first ``estimate`` of the log price, and its ``anchor_kind``."""
-    scoped = with_usable_amounts(prices, "gross", "cash").withColumn("scope", _code_scope())
+    scoped = prices.withColumn("scope", _code_scope())
     baseline = F.coalesce("median", F.lit(medians.metrics["overall"]))
     gross, cash, level = map(F.log, ("gross", "cash", baseline))
     by_gross, by_cash = (F.abs(anchor - level) < MAX_ANCHOR_DISTANCE for anchor in (gross, cash))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chargeloom.functions.payer_names import normal_form, title_case
 from chargeloom.functions.token_similarity import StandardPayer
 from chargeloom.payers.forms import count_forms
+from chargeloom.scaling.checkpoints import Measured, measure
 from chargeloom.session import local_table
 from chargeloom.sources.tables import SCHEMAS, InputTables, read_short_list
 
@@ -19,23 +20,22 @@ DERIVED_LIST_SIZE = 200
 class PayerDictionary:
     """Standard payers for fuzzy matching, and rules from a normal form to a payer.
 
-    It is sent to every task; ``from_tables`` refuses lists that are too long for that.
+    The ``payers`` are sent to every task, so ``from_tables`` refuses too many. The ``rules``, a
+    table of ``payer_norm`` and ``rule_payer``, are joined and may be of any size.
     """
 
     payers: Sequence[StandardPayer]
-    rules: Mapping[str, str]
+    rules: Measured
 
     @classmethod
     def from_tables(cls, canon: DataFrame, rules: DataFrame | None = None) -> "PayerDictionary":
         """From tables shaped like ``payer_canon`` and ``payer_rules``."""
-        entries = read_short_list(dictionary_entries(canon, rules))
+        entries = measure(dictionary_entries(canon, rules))
+        listed, ruled = (entries.frame.where(F.col("kind") == kind) for kind in ("canon", "rule"))
+        payers = listed.select("entry_no", "payer_norm", "display_name")
         return cls(
-            sorted(
-                StandardPayer(entry.entry_no, entry.payer_norm, entry.display_name)
-                for entry in entries
-                if entry.kind == "canon"
-            ),
-            {entry.payer_norm: entry.display_name for entry in entries if entry.kind == "rule"},
+            sorted(StandardPayer(*payer) for payer in read_short_list(payers)),
+            entries.narrowed(ruled.selectExpr("payer_norm", "display_name AS rule_payer")),
         )
 
 

@@ -12,7 +12,6 @@ from chargeloom.payers.dictionary import PayerDictionary
 from chargeloom.payers.forms import count_forms, with_normal_form
 from chargeloom.scaling.checkpoints import measure
 from chargeloom.scaling.joins import join_lookup, scatter
-from chargeloom.session import local_table
 
 MATCH_THRESHOLD = 90
 RULE_SCORE = 100
@@ -28,9 +27,7 @@ def with_candidates(forms: DataFrame, dictionary: PayerDictionary, floor: float)
 
 def with_rule_payer(forms: DataFrame, dictionary: PayerDictionary) -> DataFrame:
     """To rows with a ``payer_norm``, add ``rule_payer``: the payer that a rule gives it, if any."""
-    schema = "payer_norm STRING, rule_payer STRING"
-    rules = local_table(forms.sparkSession, dictionary.rules.items(), schema)
-    return forms.join(F.broadcast(rules), "payer_norm", "left")
+    return join_lookup(forms, dictionary.rules, ["payer_norm"], "left")
 
 
 def match_spellings(
@@ -45,7 +42,10 @@ def match_spellings(
     best = F.when(F.col("payer_norm") != "", F.get("candidates", 0))
     score = F.when(has_rule, RULE_SCORE).otherwise(F.zeroifnull(best["score"].cast("int")))
     matched_by = F.when(has_rule, "rule").when(F.isnotnull(best), "fuzzy").otherwise("none")
-    return with_rule_payer(with_candidates(forms, dictionary, threshold), dictionary).select(
+    unsettled = F.when(has_rule, "").otherwise(F.col("payer_norm"))
+    candidates = ranked_candidates(unsettled, dictionary.payers, threshold)
+    ruled = scatter(with_rule_payer(forms, dictionary), "payer_norm")
+    return with_columns_once(ruled, candidates=candidates).select(
         *forms.columns,
         F.coalesce("rule_payer", best["display_name"]).alias("payer_canonical"),
         score.alias("match_score"),
@@ -76,8 +76,11 @@ def standardize(
     With ``replace``, a matched spelling in ``column`` gives way to its standard name. Only distinct
     spellings are matched, and no row is added or lost.
     """
-    matches = match_spellings(distinct_spellings(rows, column), dictionary, threshold).select(
-        F.col("payer_name").alias("_spelling"), F.struct(*ADDED_COLUMNS).alias("_match")
+    matches = measure(
+        match_spellings(count_spellings(rows, column), dictionary, threshold).select(
+            F.col("payer_name").alias("_spelling"),
+            F.struct(*ADDED_COLUMNS, "count").alias("_match"),
+        )
     )
     form, payer, score = added_columns
     values = {
@@ -88,7 +91,8 @@ def standardize(
     if replace:
         values[column] = F.coalesce("_match.payer_canonical", "_spelling")
     keyed = rows.withColumn("_spelling", F.col(quoted(column)).cast("string"))
-    matched = join_lookup(keyed, measure(matches), ["_spelling"], "left")
+    tallies = matches.frame.select("_spelling", "_match.count")
+    matched = join_lookup(keyed, matches, ["_spelling"], "left", tallies)
     return matched.withColumns(values).drop("_spelling", "_match")
 
 
@@ -99,13 +103,19 @@ def with_standard_payer(
 
     ``rows`` are derived from ``charges``, whose one column is the cheaper source of spellings.
     """
-    matches = match_spellings(distinct_spellings(charges), dictionary)
-    payers = measure(matches.select("payer_name", "payer_canonical").dropna())
-    return join_lookup(rows, payers, ["payer_name"], "left").withColumn(
+    matched = match_spellings(count_spellings(charges), dictionary)
+    matches = measure(matched.select("payer_name", "payer_canonical", "count"))
+    payers = matches.narrowed(matches.frame.drop("count").dropna())
+    return join_lookup(rows, payers, ["payer_name"], "left", matches.frame).withColumn(
         "payer", F.coalesce("payer_canonical", F.lit(UNMATCHED))
     )
 
 
+def count_spellings(rows: DataFrame, column: str = "payer_name") -> DataFrame:
+    """Each value of ``column`` as ``payer_name``, null included, with the ``count`` of its rows."""
+    return payer_column(rows, column).groupBy("payer_name").count()
+
+
 def distinct_spellings(rows: DataFrame, column: str = "payer_name") -> DataFrame:
     """The distinct non-null values of ``column`` as ``payer_name``."""
     return payer_column(rows, column).where("payer_name IS NOT NULL").distinct()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeloom.analytics.amounts import priced
+from chargeloom.analytics.amounts import price_tallies
 from chargeloom.functions.amounts import AMOUNT_TYPE, to_dollars, to_units
 from chargeloom.operators.gate import gate_deliveries
 from chargeloom.operators.loads import latest_loads
@@ -71,14 +71,14 @@ def _hospital_names(metadata: DataFrame, heads: DataFrame) -> Measured:
 
 
 def _price_stats(charges: DataFrame, dictionary: PayerDictionary) -> DataFrame:
-    prices = priced(charges, "code", "payer_name")
-    stored = checkpoint(prices.selectExpr("source_file", "code", "payer_name AS payer", "price"))
+    stored = price_tallies(charges, "code", "payer_name").withColumnRenamed("payer_name", "payer")
     stats = aggregate_with_median(
         standardize(stored, dictionary, "payer", replace=True),
         ["source_file", "code", "payer"],
         to_units(F.col("price")),
-        F.count("*").alias("price_count"),
+        F.sum("count").alias("price_count"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
+        copies="count",
     )
     return stats.withColumn("median_price", to_dollars(F.col("median"))).drop("median")

@@ -14,26 +14,37 @@ from chargeloom.scaling.numbering import running_total
 
 
 def aggregate_with_median(
-    rows: DataFrame, keys: Sequence[str], value: Column, *aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    *aggregates: Column,
+    copies: str | None = None,
 ) -> DataFrame:
     """One row per key with the exact ``median`` of ``value``, and the ``aggregates``.
 
     A group within the group limit is sorted where it is aggregated. A larger one is never
     gathered: its distinct values are tallied, and ranked by many tasks. Neither the keys nor
-    ``value`` may be null.
+    ``value`` may be null. A row stands for as many as its column ``copies`` says.
+
+    The rows are read several times, so they should be stored, and are best tallied beforehand.
     """
-    valued = rows.withColumn("value", value.cast("double"))
-    sizes = valued.groupBy(*keys).agg(F.count("*").alias("group_size"))
+    count = F.col(copies) if copies else F.lit(1)
+    valued = rows.withColumns({"value": value.cast("double"), "_copies": count})
+    sizes = valued.groupBy(*keys).agg(
+        F.sum("_copies").alias("group_size"), F.count("*").alias("count")
+    )
     large_groups = measure(sizes.where(F.col("group_size") > group_limit(rows.sparkSession)))
     if large_groups.rows:
-        valued = join_lookup(valued, _ranked_medians(valued, large_groups, keys), keys, "left")
+        ranked = _ranked_medians(valued, large_groups, keys)
+        valued = join_lookup(valued, ranked, keys, "left", large_groups.frame)
     else:
         valued = valued.withColumn("_ranked", F.lit(None).cast("double"))
 
+    values = F.when(F.isnull("_ranked"), F.array_repeat("value", F.col("_copies").cast("int")))
     gathered = valued.groupBy(*keys).agg(
         *aggregates,
         F.first("_ranked").alias("_ranked"),
-        F.sort_array(F.collect_list(F.when(F.isnull("_ranked"), F.col("value")))).alias("_sorted"),
+        F.sort_array(F.flatten(F.collect_list(values))).alias("_sorted"),
     )
     size = F.size("_sorted")
     below, above = (F.get("_sorted", F.shiftright(rank, 1)) for rank in (size - 1, size))
@@ -57,6 +68,8 @@ def tallied_quantile(fraction: float) -> Column:
 
 
 def _ranked_medians(valued: DataFrame, groups: Measured, keys: Sequence[str]) -> Measured:
-    members = join_lookup(valued.select(*keys, "value"), groups, keys)
-    ranked = rank_tallies(members.groupBy(*keys, "group_size", "value").count(), keys)
+    values = valued.select(*keys, "value", "_copies")
+    members = join_lookup(values, groups, keys, tallies=groups.frame)
+    tallies = members.groupBy(*keys, "group_size", "value").agg(F.sum("_copies").alias("count"))
+    ranked = rank_tallies(tallies, keys)
     return measure(ranked.groupBy(*keys).agg(tallied_quantile(0.5).alias("_ranked")))

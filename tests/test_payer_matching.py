@@ -1,6 +1,7 @@
 """Standardizing payer names through the public entry point, and the similarity behind it."""
 
 import random
+from dataclasses import replace
 from difflib import SequenceMatcher
 
 import pytest
@@ -9,30 +10,32 @@ from chargeloom.functions.header_similarity import similarity
 from chargeloom.functions.token_similarity import StandardPayer
 from chargeloom.operators.layouts import HeaderMatching, match_headers
 from chargeloom.payers.curation import MIN_TYPO_LENGTH, cluster_typos
-from chargeloom.payers.dictionary import PayerDictionary
+from chargeloom.payers.dictionary import PayerDictionary, canon_table
 from chargeloom.payers.matching import with_candidates
-from chargeloom.payers.starter_lists import PAYER_RULES, STANDARD_PAYERS
 from chargeloom.plans.exports import standardize_payer_names
 from chargeloom.sources.csv_export import read_export
+from chargeloom.sources.tables import MAX_LIST_ENTRIES
 from tests.brute_force.payers import normal_form, score
 from tests.support import assert_same_rows, write_files
 
+# All payers here are made up.
+STANDARD_PAYERS = ["Elder", "Lakeland Aid", "NorthstarMutualCo", "Green Gate of Lakeland", "Corvin"]
+PAYER_RULES = {"nsm": "NorthstarMutualCo"}
+
 KNOWN_MATCHES = [
-    ("UHC", "uhc", "UnitedHealthcare", 100),
-    ("Aetna-PPO", "aetna ppo", "Aetna", 100),
-    ("United Healthcare", "united", None, 0),
-    ("unitedhealthcare_choice plus", "choice plus unitedhealthcare", "UnitedHealthcare", 100),
-    ("UnitedHealthcar", "unitedhealthcar", "UnitedHealthcare", 96),
-    ("Medicare Advantage Humana", "advantage humana medicare", "Medicare", 100),
-    ("Blue Cross Blue Shield", "blue cross shield", "Blue Cross Blue Shield of Florida", 100),
-    ("Florida", "florida", "Florida Medicaid", 100),
-    ("Molina Healthcare of Florida", "florida molina", "Molina Healthcare", 100),
-    ("Tri-Care", "care tri", None, 0),
-    ("Cigna Health Plan, Inc.", "cigna", "Cigna", 100),
-    ("Kaiser Permanente", "kaiser permanente", None, 0),
-    ("Medicaids Florida", "florida medicaids", "Florida Medicaid", 96),
-    ("Centene", "centene", "Ambetter (Centene)", 100),
-    ("Humanna", "humanna", "Humana", 92),
+    ("NSM", "nsm", "NorthstarMutualCo", 100),
+    ("Corvin-PPO", "corvin ppo", "Corvin", 100),
+    ("Northstar Healthcare", "northstar", None, 0),
+    ("northstarmutualco_choice plus", "choice northstarmutualco plus", "NorthstarMutualCo", 100),
+    ("NorthstarMutualC", "northstarmutualc", "NorthstarMutualCo", 96),
+    ("Elder Advantage Corvin", "advantage corvin elder", "Elder", 100),
+    ("Green Gate Green", "gate green", "Green Gate of Lakeland", 100),
+    ("Lakeland", "lakeland", "Lakeland Aid", 100),
+    ("Vin-Cor", "cor vin", "Corvin", 92),
+    ("Corvin Health Plan, Inc.", "corvin", "Corvin", 100),
+    ("Wholly Different", "different wholly", None, 0),
+    ("Aids Lakeland", "aids lakeland", "Lakeland Aid", 96),
+    ("Corvinn", "corvinn", "Corvin", 92),
     ("The Plan", "", None, 0),
     (None, "", None, 0),
 ]
@@ -73,16 +76,17 @@ def test_a_csv_is_standardized_with_the_callers_names_and_threshold(spark, tmp_p
     )
 
 
-def test_rules_apply_without_a_standard_list(spark):
-    rows = names(spark, "UHC Inc", "Aetna")
-    result = standardize_payer_names(spark, rows, standard=[], rules={"uhc": "United"})
-    assert_same_rows(result, [("UHC Inc", "uhc", "United", 100), ("Aetna", "aetna", None, 0)])
+def test_any_number_of_rules_apply_without_a_standard_list(spark):
+    rules = {f"plan{number}": f"Payer {number}" for number in range(2 * MAX_LIST_ENTRIES)}
+    rows = names(spark, "PLAN7 Inc", "X")
+    result = standardize_payer_names(spark, rows, standard=[], rules=rules)
+    assert_same_rows(result, [("PLAN7 Inc", "plan7", "Payer 7", 100), ("X", "x", None, 0)])
 
 
-@pytest.mark.parametrize("standard", [None, ["Aetna"]])
+@pytest.mark.parametrize("standard", [None, ["Acme"]])
 def test_input_without_the_payer_column_is_rejected(spark, standard):
     with pytest.raises(ValueError, match="insurer"):
-        standardize_payer_names(spark, names(spark, "Aetna"), "insurer", standard=standard)
+        standardize_payer_names(spark, names(spark, "Acme"), "insurer", standard=standard)
 
 
 @pytest.mark.parametrize("floor", [0, 50, 75, 90, 100])
@@ -93,7 +97,7 @@ def test_pruning_loses_no_candidate(spark, floor):
     payers = [StandardPayer(number, form, form) for number, form in enumerate(forms[::3])]
     found = with_candidates(
         spark.createDataFrame([(form,) for form in forms], "payer_norm STRING"),
-        PayerDictionary(payers, {}),
+        replace(PayerDictionary.from_tables(canon_table(spark, [])), payers=payers),
         floor,
     )
 

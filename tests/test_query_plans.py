@@ -5,8 +5,12 @@ import re
 import pytest
 
 from chargeloom.plans import exports
-from chargeloom.queries import files, payers, prices
+from chargeloom.queries import files, learned, payers, prices
+from chargeloom.scaling.checkpoints import GROUP_LIMIT_SETTING
 from chargeloom.sources.tables import InputTables
+from tests.support import settings
+
+LARGE_PATHS = {"spark.sql.autoBroadcastJoinThreshold": "-1", GROUP_LIMIT_SETTING: "5"}
 
 
 @pytest.fixture
@@ -18,6 +22,20 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans(spark, plan_of, monkeypatch):
+    """The plan of a query's result, followed by those of its checkpoints."""
+    plans, frame_type = [], type(spark.range(0))
+    store = frame_type.checkpoint
+
+    def explain_and_store(frame):
+        plans.append(plan_of(frame))
+        return store(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", explain_and_store)
+    return lambda query: plan_of(query()) + "".join(plans)
+
+
 def columns_read(plan):
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
@@ -42,12 +60,42 @@ def test_standardizing_payers_neither_shuffles_nor_scores_the_charges(spark, sam
     assert not {"Exchange", "ArrowEvalPython"} & set(operators(plan))
 
 
-def test_price_statistics_read_four_columns_and_parse_each_price_once(spark, sample_dir, plan_of):
-    plan = plan_of(prices.price_stats_by_code_payer(spark, sample_dir))
+def test_price_statistics_read_four_columns_and_parse_each_price_once(spark, sample_dir, all_plans):
+    plan = all_plans(lambda: prices.price_stats_by_code_payer(spark, sample_dir))
 
     needed = {"source_file", "code", "payer_name", "standard_charge_negotiated_dollar"}
-    assert columns_read(plan) == [needed]
-    assert plan.count("regexp_extract_all") == 1
+    assert [columns for columns in columns_read(plan) if "code" in columns] == [needed]
+    assert plan.count("regexp_extract_all(standard_charge") == 1
+
+
+@pytest.mark.parametrize("limits", [{}, LARGE_PATHS], ids=["small", "large"])
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (prices.price_stats_by_code_payer, 1),
+        (prices.profile_missing_values, 2),
+        (learned.predict_negotiated_price, 2),
+    ],
+)
+def test_all_jobs_together_scan_the_charges_only_so_often(
+    spark, awkward_dir, monkeypatch, limits, query, scans
+):
+    rows_read, read = spark.sparkContext.accumulator(0), InputTables.__getitem__
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read_counting(tables, name):
+        table = read(tables, name)
+        return table.mapInArrow(count, table.schema) if name == "staged_charges" else table
+
+    rows = InputTables(spark, awkward_dir)["staged_charges"].count()
+    monkeypatch.setattr(InputTables, "__getitem__", read_counting)
+    with settings(spark, limits):
+        query(spark, awkward_dir).collect()
+    assert rows_read.value == scans * rows
 
 
 def test_unpivoting_reads_and_splits_the_text_once(spark, sample_dir, plan_of):
