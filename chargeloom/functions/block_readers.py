@@ -4,7 +4,7 @@ A block is a struct of ``data``, its undecoded lines joined by line feeds, and t
 ``has_bom`` and ``delimiter`` to read them by.
 """
 
-from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from chargeloom.functions import delimited
-from chargeloom.functions.delimited import CELL_END, has_text, line_count
+from chargeloom.functions.delimited import CELL_END, RECORD_END, has_text, line_count
 from chargeloom.functions.evaluation import ColumnOrName, per_batch, per_value
 from chargeloom.functions.text import MISSING_WORDS, NULL_MARKERS, WHITE_SPACE
 
 _CELLS = pa.list_(pa.string())
 _RECORDS = pa.list_(pa.struct({"line_count": pa.int64(), "cells": _CELLS}))
 _ROWS = pa.list_(pa.struct({"found_width": pa.int64(), "has_values": pa.bool_(), "cells": _CELLS}))
-_UNSPLIT = pa.list_(pa.struct({"number": pa.int64(), "record": pa.binary()}))
 _OPENING = pa.struct(
     {
         "delimiter": pa.string(),
@@ -52,8 +51,8 @@ def read_opening(block: Column, consecutive_lines: int, record_count: int) -> Co
     def read(opening: dict) -> tuple:
         lines = _text(opening).split(b"\n")
         delimiter, agreeing_lines, usual_count = delimited.choose_delimiter(lines)
-        found, is_open = delimited.read_records(b"\n".join(lines[:consecutive_lines]), delimiter)
-        continues = len(lines) >= consecutive_lines
+        marked, is_open = delimited.mark(b"\n".join(lines[:consecutive_lines]), delimiter)
+        found, continues = marked.split(RECORD_END), len(lines) >= consecutive_lines
         complete = list(filter(has_text, found[:-1] if is_open and continues else found))
         records = [(line_count(one), one.split(CELL_END)) for one in complete[:record_count]]
         cut_short = continues and len(records) < record_count
@@ -74,12 +73,10 @@ def outline_block(block: ColumnOrName) -> Column:
 def split_records(block: ColumnOrName) -> Column:
     """The non-blank records of a block, each with its ``line_count`` and its raw ``cells``."""
 
-    def counted(one: dict) -> list[tuple[int, bytes]]:
-        return [(line_count(record), record) for record in _records(one)]
-
     def split(blocks: pa.Array) -> pa.Array:
-        offsets, line_counts, cells = _split_cells(map(counted, blocks.to_pylist()))
-        return _per_block(offsets, [line_counts, cells], _RECORDS)
+        found = _Split.of(list(map(_marked, blocks.to_pylist())))
+        line_counts = pc.add(pc.count_substring(found.records.values, b"\n").cast(pa.int64()), 1)
+        return found.non_blank([line_counts, found.cells], _RECORDS)
 
     return per_batch(split, _RECORDS, block)
 
@@ -91,65 +88,93 @@ def split_rows(block: ColumnOrName, width: ColumnOrName, cleaned: bool) -> Colum
     ``cleaned`` cells are also trimmed, and null where that leaves one of ``MISSING_WORDS``.
     """
 
-    def fitted(one: dict, cell_count: int) -> list[tuple[int, bytes]]:
-        delimiter = one["delimiter"].encode()
-        return [delimited.fit_width(record, cell_count, delimiter) for record in _records(one)]
-
     def split(blocks: pa.Array, widths: pa.Array) -> pa.Array:
-        offsets, found, cells = _split_cells(map(fitted, blocks.to_pylist(), widths.to_pylist()))
-        return _per_block(offsets, [found, *_cell_values(cells, cleaned)], _ROWS)
+        texts = list(map(_marked, blocks.to_pylist()))
+        found = fitted = _Split.of(texts)
+        found_widths = np.diff(found.cells.offsets).astype(np.int64)
+        wanted = np.repeat(widths, np.diff(found.records.offsets))
+        if np.any(found_widths > wanted):
+            delimiters = map(str.encode, blocks.field("delimiter").to_pylist())
+            joined = map(delimited.join_surplus, texts, widths.to_pylist(), delimiters)
+            fitted = _Split.of(list(joined))
+        has_values, values = fitted.values(cleaned)
+        return found.non_blank([found_widths, has_values, _padded(values, wanted)], _ROWS)
 
     return per_batch(split, _ROWS, block, width)
 
 
-def _text(block: dict) -> bytes:
-    return delimited.to_utf8(block["data"], block["encoding"], block["has_bom"])
+@dataclass(frozen=True)
+class _Split:
+    """Each block's ``records``, each record's ``cells``, and all the cells ``trimmed``."""
+
+    records: pa.ListArray
+    cells: pa.ListArray
+    trimmed: pa.Array
 
+    @classmethod
+    def of(cls, marked: list[bytes]) -> "_Split":
+        records = pc.split_pattern(pa.array(marked, pa.binary()), RECORD_END)
+        cells = pc.split_pattern(records.values, CELL_END).view(_CELLS)
+        return cls(records, cells, pc.utf8_trim(cells.values, WHITE_SPACE))
 
-def _records(block: dict) -> Iterator[bytes]:
-    records, _ = delimited.read_records(_text(block), block["delimiter"].encode())
-    return filter(has_text, records)
+    def non_blank(self, fields: list, kind: pa.ListType) -> pa.Array:
+        """Per block, a struct of the ``fields`` for each record that has text."""
+        filled = self._in_any_cell(pc.not_equal(self.trimmed, ""))
+        kept = pa.StructArray.from_arrays(fields, fields=list(kind.value_type)).filter(filled)
+        offsets = np.append(0, np.cumsum(filled))[self.records.offsets]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), kept)
 
+    def values(self, cleaned: bool) -> tuple[np.ndarray, pa.ListArray]:
+        """Whether each record holds a value, and its cells with null for those that hold none."""
+        cells, trimmed = self.cells.values, self.trimmed
+        is_value = pc.and_not(pc.not_equal(trimmed, ""), pc.is_in(cells, pa.array(NULL_MARKERS)))
+        has_values = self._in_any_cell(is_value)
+        if cleaned:
+            is_missing = pc.is_in(pc.ascii_lower(trimmed), pa.array(MISSING_WORDS))
+            cells, is_value = trimmed, pc.and_not(is_value, is_missing)
+        values = pc.if_else(is_value, cells, None)
+        return has_values, pa.ListArray.from_arrays(self.cells.offsets, values)
 
-def _split_cells(blocks: Iterable[list[tuple[int, bytes]]]) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """From each block's pairs of a number and a record: the blocks' offsets, numbers and cells."""
-    unsplit = pa.concat_arrays([pa.array([pairs], _UNSPLIT) for pairs in blocks])
-    numbers, records = unsplit.values.flatten()
-    return unsplit.offsets, numbers, pc.split_pattern(records, CELL_END).view(_CELLS)
+    def _in_any_cell(self, holds: pa.Array) -> np.ndarray:
+        return np.logical_or.reduceat(np.asarray(holds), np.asarray(self.cells.offsets)[:-1])
+
+
+def _text(block: dict) -> bytes:
+    return delimited.to_utf8(block["data"], block["encoding"], block["has_bom"])
 
 
-def _per_block(offsets: pa.Array, fields: list[pa.Array], kind: pa.ListType) -> pa.Array:
-    records = pa.StructArray.from_arrays(fields, fields=list(kind.value_type))
-    return pa.ListArray.from_arrays(offsets, records)
+def _marked(block: dict) -> bytes:
+    return delimited.mark(_text(block), block["delimiter"].encode())[0]
 
 
-def _cell_values(rows: pa.ListArray, cleaned: bool) -> tuple[pa.Array, pa.Array]:
-    """Whether each row holds a value, and its cells with null for those that hold none."""
-    cells = rows.values
-    trimmed = pc.utf8_trim(cells, WHITE_SPACE)
-    is_value = pc.and_not(pc.not_equal(trimmed, ""), pc.is_in(cells, pa.array(NULL_MARKERS)))
-    has_values = np.logical_or.reduceat(np.asarray(is_value), np.asarray(rows.offsets)[:-1])
-    if cleaned:
-        is_missing = pc.is_in(pc.ascii_lower(trimmed), pa.array(MISSING_WORDS))
-        cells, is_value = trimmed, pc.and_not(is_value, is_missing)
-    values = pa.ListArray.from_arrays(rows.offsets, pc.if_else(is_value, cells, None))
-    return pa.array(has_values), values
+def _padded(rows: pa.ListArray, widths: np.ndarray) -> pa.ListArray:
+    """Each row filled up with nulls to its width."""
+    missing = widths - np.diff(rows.offsets)
+    if not missing.any():
+        return rows
+    places = np.insert(np.arange(len(rows.values)), np.repeat(rows.offsets[1:], missing), -1)
+    offsets = np.append(0, np.cumsum(widths)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, rows.values.take(pa.array(places, mask=places < 0)))
 
 
 def _outlines(block: dict) -> tuple[dict, dict]:
     text, delimiter = _text(block), block["delimiter"].encode()
-    outside = _outline(b"", *delimited.read_records(text, delimiter))
-    (lead, *records), ends_inside = delimited.read_records(b'"' + text, delimiter)
-    return outside, _outline(lead, records, ends_inside)
+    marked, ends_inside = delimited.mark(text, delimiter)
+    outside = _outline(RECORD_END + marked, ends_inside)
+    return outside, _outline(*delimited.mark(b'"' + text, delimiter))
 
 
-def _outline(lead: bytes, records: list[bytes], ends_inside: bool) -> dict:
-    opens_record = ends_inside and bool(records)
+def _outline(marked: bytes, ends_inside: bool) -> dict:
+    """The outline of marked text whose first record is the lead."""
+    lead, has_more, records = marked.partition(RECORD_END)
+    opens_record, tail = ends_inside and bool(has_more), b""
+    if opens_record:
+        records, _, tail = records.rpartition(RECORD_END)
     return {
         "lead_lines": line_count(lead),
         "lead_has_text": has_text(lead),
-        "whole_records": sum(map(has_text, records[:-1] if opens_record else records)),
+        "whole_records": delimited.count_records(records),
         "opens_record": opens_record,
-        "tail_has_text": opens_record and has_text(records[-1]),
+        "tail_has_text": has_text(tail),
         "ends_inside": ends_inside,
     }

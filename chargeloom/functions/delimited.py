@@ -6,7 +6,8 @@ lenient one of spreadsheets: a quote opens a quoted cell only as the cell's firs
 quotes inside mean one, text after the closing quote is appended, and an unclosed quote runs to the
 end.
 
-A record is kept as UTF-8 with ``CELL_END`` between its cells, which Arrow then splits in bulk.
+Text is *marked* by putting ``CELL_END`` between its cells and ``RECORD_END`` between its records,
+where Arrow then splits it in bulk. Only quoted cells are handled one by one.
 """
 
 import codecs
@@ -15,6 +16,8 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 
+import numpy as np
+
 from chargeloom.functions.text import WHITE_SPACE
 
 UTF_8 = "utf-8"
@@ -26,7 +29,7 @@ DELIMITER_LINES = 5
 
 # Bytes that never occur in UTF-8.
 CELL_END = b"\xff"
-_RECORD_END = b"\xfe"
+RECORD_END = b"\xfe"
 
 # The five bytes that Windows-1252 leaves undefined are read as the code points of their numbers.
 _CP1252_TABLE = "".join(bytes([byte]).decode(CP1252, "ignore") or chr(byte) for byte in range(256))
@@ -37,6 +40,7 @@ _QUOTED_CELL = {
     for delimiter in DELIMITERS
 }
 _BLANK = re.compile(rb"(?:%s)*+" % b"|".join([CELL_END, *map(str.encode, WHITE_SPACE)]))
+_BLANK_RECORD = re.compile(rb"%s%s(?=%s)" % (RECORD_END, _BLANK.pattern, RECORD_END))
 
 
 def to_utf8(data: bytes, encoding: str, has_bom: bool) -> bytes:
@@ -73,24 +77,29 @@ def choose_delimiter(lines: Iterable[bytes]) -> tuple[bytes, int, int]:
     return max(tallies, key=lambda tally: tally[1:], default=(DELIMITERS[0], 0, 0))
 
 
-def read_records(text: bytes, delimiter: bytes) -> tuple[list[bytes], bool]:
-    """All records of ``text``, blank ones included, and whether the last ends inside quotes."""
+def mark(text: bytes, delimiter: bytes) -> tuple[bytes, bool]:
+    """``text`` marked, blank records included, and whether it ends inside quotes."""
     pieces = _QUOTED_CELL[delimiter].split(text)
     outside, inside, closing_quotes = pieces[::3], pieces[1::3], pieces[2::3]
-    marks = bytes.maketrans(delimiter + b"\n", CELL_END + _RECORD_END)
+    marks = bytes.maketrans(delimiter + b"\n", CELL_END + RECORD_END)
     marked = b"".join(
         plain.translate(marks) + quoted.replace(b'""', b'"')
         for plain, quoted in itertools.zip_longest(outside, inside, fillvalue=b"")
     )
-    return marked.split(_RECORD_END), not all(closing_quotes)
+    return marked, not all(closing_quotes)
 
 
-def fit_width(record: bytes, width: int, delimiter: bytes) -> tuple[int, bytes]:
-    """The number of cells in ``record``, and the record with exactly ``width`` of them.
+def count_records(marked: bytes) -> int:
+    """The number of records that hold more than white space."""
+    blank = _BLANK_RECORD.findall(RECORD_END + marked + RECORD_END)
+    return marked.count(RECORD_END) + 1 - len(blank)
 
-    Surplus cells are joined onto the last one, so that nothing is lost and nothing shifts.
-    """
-    found_width = record.count(CELL_END) + 1
-    if found_width > width:
-        return found_width, delimiter.join(record.rsplit(CELL_END, found_width - width))
-    return found_width, record + CELL_END * (width - found_width)
+
+def join_surplus(marked: bytes, width: int, delimiter: bytes) -> bytes:
+    """Join the cells beyond ``width`` onto the last one, so that nothing is lost or shifts."""
+    data = np.frombuffer(marked, np.uint8).copy()
+    marks = np.flatnonzero(data >= ord(RECORD_END))
+    numbers, ends_record = np.arange(len(marks)), data[marks] == ord(RECORD_END)
+    cells_before = numbers - np.maximum.accumulate(np.where(ends_record, numbers, -1))
+    data[marks[cells_before >= width]] = ord(delimiter)
+    return data.tobytes()

@@ -5,9 +5,11 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from chargeloom.functions import delimited
-from chargeloom.functions.delimited import CELL_END, CP1252, UTF_8
+from chargeloom.functions.block_readers import split_rows
+from chargeloom.functions.delimited import CELL_END, CP1252, RECORD_END, UTF_8
 from chargeloom.operators.records import BLOCK_LINES_SETTING
 from chargeloom.queries.files import parse_file_records
 from tests import support
@@ -21,7 +23,7 @@ TRICKY_CHARACTERS = '""",,;|\t\n\n\r \xa0\\aé\0'
 @settings(max_examples=2000, database=None, deadline=None)
 @given(st.text(TRICKY_CHARACTERS, max_size=30), st.sampled_from(",\t;|"))
 def test_records_are_those_of_a_character_by_character_reading(text, delimiter):
-    records, _ = delimited.read_records(text.encode(), delimiter.encode())
+    records = delimited.mark(text.encode(), delimiter.encode())[0].split(RECORD_END)
     found = [
         (delimited.line_count(record), [cell.decode() for cell in record.split(CELL_END)])
         for record in records
@@ -34,16 +36,18 @@ def test_records_are_those_of_a_character_by_character_reading(text, delimiter):
     [(b'a,"b', True), (b'"a""', True), (b'"a"', False), (b'3" probe', False), (b"", False)],
 )
 def test_only_an_unclosed_quoted_cell_leaves_a_record_open(text, is_open):
-    assert delimited.read_records(text, b",")[1] == is_open
+    assert delimited.mark(text, b",")[1] == is_open
 
 
 @pytest.mark.parametrize(
     ("width", "cells"),
-    [(1, [b"a;b;c"]), (2, [b"a", b"b;c"]), (3, [b"a", b"b", b"c"]), (4, [b"a", b"b", b"c", b""])],
+    [(1, ["a;b;c"]), (2, ["a", "b;c"]), (3, ["a", "b", "c"]), (4, ["a", "b", "c", None])],
 )
-def test_a_record_is_fitted_to_any_width_without_losing_text(width, cells):
-    record = CELL_END.join([b"a", b"b", b"c"])
-    assert delimited.fit_width(record, width, b";") == (3, CELL_END.join(cells))
+def test_a_record_is_fitted_to_any_width_without_losing_text(spark, width, cells):
+    block = {"data": b"a;b;c\n ;\na;b;c", "encoding": UTF_8, "has_bom": False, "delimiter": ";"}
+    struct = F.struct(*(F.lit(value).alias(name) for name, value in block.items()))
+    (rows,) = spark.range(1).select(split_rows(struct, F.lit(width), cleaned=False)).first()
+    assert rows == [(3, True, cells)] * 2
 
 
 def test_decoding_keeps_every_byte_but_the_mark_and_one_return_per_line():
