@@ -7,31 +7,42 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chargeloom.functions.file_names import CSV_FILES, DELIMITED_FILES
-from chargeloom.payers import starter_lists
+from chargeloom.operators.heads import PREAMBLE_RECORDS
+from chargeloom.operators.layouts import HeaderMatching
 from chargeloom.payers.matching import ADDED_COLUMNS, MATCH_THRESHOLD
 from chargeloom.plans import database_load, exports, recovery, rewriting
+from chargeloom.plans.folder_job import FolderJob
 from chargeloom.plans.gatekeeping import Gatekeeper
-from chargeloom.plans.ingest import Ingest, Loader, charges_table
+from chargeloom.plans.ingest import ChargesTable, Ingest, Loader
 from chargeloom.plans.metadata_log import METADATA_TABLE, MetadataLog, log_metadata
+from chargeloom.plans.rescue import Rescue
 from chargeloom.plans.routing import route_by_layout
 from chargeloom.queries.catalog import QUERIES
 from chargeloom.reporting import LOGGER
 from chargeloom.session import build_session
+from chargeloom.sources.archive import Archive
 from chargeloom.sources.database import Database
 from chargeloom.sources.landing import LandingFolder
 from chargeloom.sources.tables import InputTables
 from chargeloom.sources.warehouse import Warehouse
-from chargeloom.streaming.files import start_gate, start_ingest
+from chargeloom.streaming.files import start_folder_job
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Log, gate, repair, standardize, unpivot and load a landing folder."""
-    folder, warehouse = _folder(spark, args), _warehouse(spark, args)
-    job = Ingest(folder, warehouse, args.table, _prefixes(spark, args), args.metadata_table)
-    if args.watch:
-        start_ingest(job, watch=True).awaitTermination()
+    job = _ingest(spark, args)
+    if args.database:
+        _database_tables(spark, args).ingest(job).where("error IS NOT NULL").show(truncate=False)
     else:
-        job.run()
+        _run(job, args.watch)
+
+
+def rescue(spark: SparkSession, args: Namespace) -> None:
+    """Load the files that gave an ingest no charges, whatever precedes their header."""
+    first_try, warehouse = _ingest(spark, args), _warehouse(spark, args)
+    job = Rescue(first_try, warehouse, args.into, args.output, args.preamble)
+    job.run()
+    job.still_without_charges().show(truncate=False)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -41,11 +52,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def gate(spark: SparkSession, args: Namespace) -> None:
     """Check files for two metadata records and a header, and quarantine those that fail."""
-    job = Gatekeeper(_folder(spark, args), _warehouse(spark, args), args.table)
-    if args.watch:
-        start_gate(job, watch=True).awaitTermination()
-    else:
-        job.run()
+    _run(Gatekeeper(_folder(spark, args), _warehouse(spark, args), args.table), args.watch)
 
 
 def log_hospitals(spark: SparkSession, args: Namespace) -> None:
@@ -55,18 +62,21 @@ def log_hospitals(spark: SparkSession, args: Namespace) -> None:
 
 def route(spark: SparkSession, args: Namespace) -> None:
     """Copy files into one folder per layout, and list those that fit none."""
-    routes = route_by_layout(_folder(spark, args, DELIMITED_FILES), args.output, args.dry_run)
+    matching = HeaderMatching(preamble=PREAMBLE_RECORDS if args.preamble is None else args.preamble)
+    folder = _folder(spark, args, DELIMITED_FILES)
+    routes = route_by_layout(folder, args.output, args.dry_run, matching)
     routes.select("file_path", "destination").show(truncate=False)
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Rewrite ready files without their preamble and with ragged rows repaired."""
-    rewriting.write_repaired_files(_folder(spark, args).read(), args.output)
+    rewriting.write_repaired_files(_folder(spark, args).read(), args.output, args.preamble)
 
 
 def standardize_columns(spark: SparkSession, args: Namespace) -> None:
     """Rewrite ready files with standard column names and without notes columns."""
-    rewriting.write_standardized_files(_folder(spark, args).read(), args.output, args.clean_values)
+    deliveries = _folder(spark, args).read()
+    rewriting.write_standardized_files(deliveries, args.output, args.clean_values, args.preamble)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -78,13 +88,10 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def standardize_payers(spark: SparkSession, args: Namespace) -> None:
     """Standardize the payer names in a CSV file or export."""
-    if args.derive_list:
-        standard, rules = None, None
-    elif args.lists:
+    standard = rules = None
+    if args.lists:
         tables = InputTables(spark, args.lists)
         standard, rules = tables["payer_canon"], tables["payer_rules"]
-    else:
-        standard, rules = starter_lists.STANDARD_PAYERS, starter_lists.PAYER_RULES
     cleaned = exports.standardize_payer_names(
         spark,
         args.csv,
@@ -102,16 +109,17 @@ def standardize_payers(spark: SparkSession, args: Namespace) -> None:
 def recover(spark: SparkSession, args: Namespace) -> None:
     """Copy the files that were logged but never loaded from an archive to a landing folder."""
     metadata, charges = _metadata(spark, args), _charges(spark, args)
+    archive = Archive.at(spark, args.archive)
     recovery.restore_missing_files(
-        metadata, charges, args.archive, args.landing, args.output, args.dry_run
+        metadata, charges, archive, args.landing, args.output, dry_run=args.dry_run, move=args.move
     )
 
 
 def to_database(spark: SparkSession, args: Namespace) -> None:
-    """Append charges and metadata to the database named in spark.chargeloom.jdbc.url."""
-    database = Database.from_settings(spark)
-    database_load.append_to_database(database, _charges(spark, args), _metadata(spark, args))
-    database_load.count_database_rows(database).show(truncate=False)
+    """Send the loads that it lacks to the database named in spark.chargeloom.jdbc.url."""
+    tables = _database_tables(spark, args)
+    sent = tables.send_new(_charges(spark, args), _metadata(spark, args))
+    sent.where("error IS NOT NULL").show(truncate=False)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -135,15 +143,16 @@ def build_parser() -> ArgumentParser:
         for add_options in option_groups:
             add_options(added)
 
-    add(ingest, _folder_options, _table_options, _metadata_option, _lists_option, _watch_option)
-    add(load, _folder_options, _table_options, _lists_option)
+    add(ingest, _ingest_options, _destination_options)
+    add(rescue, _ingest_options, _rescue_options, _output_option, _preamble_option)
+    add(load, _folder_options, _table_options, _prefix_options)
     add(gate, _folder_options, _table_options, _watch_option)
     add(log_hospitals, _folder_options, _table_options)
-    add(route, _folder_options, _output_option, _dry_run_option)
-    add(repair, _folder_options, _output_option)
-    add(standardize_columns, _folder_options, _output_option, _clean_values_option)
+    add(route, _folder_options, _output_option, _preamble_option, _dry_run_option)
+    add(repair, _folder_options, _output_option, _preamble_option)
+    add(standardize_columns, _folder_options, _output_option, _preamble_option, _cleaning_option)
     add(export, _any_source_options, _export_options, _output_option)
-    add(standardize_payers, _matching_options, _lists_option, _output_option)
+    add(standardize_payers, _matching_options, _output_option)
     add(recover, _recovery_options, _any_source_options, _output_option, _dry_run_option)
     add(to_database, _source_options)
     add(query, _query_options)
@@ -174,6 +183,32 @@ def _table_options(parser: ArgumentParser) -> None:
     _schema_options(parser)
 
 
+def _ingest_options(parser: ArgumentParser) -> None:
+    for add_options in (_folder_options, _table_options, _metadata_option, _prefix_options):
+        add_options(parser)
+
+
+def _destination_options(parser: ArgumentParser) -> None:
+    mode = parser.add_mutually_exclusive_group()
+    mode.add_argument("--database", action="store_true", help="also send new files to the database")
+    _watch_option(mode)
+    _database_options(parser)
+
+
+def _rescue_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--into", required=True, help="the table for the rescued charges")
+
+
+def _database_options(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--database-tables",
+        nargs=2,
+        default=(database_load.CHARGES_TABLE, database_load.METADATA_TABLE),
+        metavar=("CHARGES", "METADATA"),
+        help="the names of the two tables in the database",
+    )
+
+
 def _source_options(parser: ArgumentParser, with_database: bool = False) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--table", help="read the charges table that an ingest wrote")
@@ -182,6 +217,7 @@ def _source_options(parser: ArgumentParser, with_database: bool = False) -> None
         source.add_argument("--database", action="store_true", help="read the configured database")
     _metadata_option(parser)
     _schema_options(parser)
+    _database_options(parser)
 
 
 def _any_source_options(parser: ArgumentParser) -> None:
@@ -199,12 +235,15 @@ def _matching_options(parser: ArgumentParser) -> None:
     parser.add_argument("--threshold", type=float, default=MATCH_THRESHOLD, help="from 0 to 100")
     parser.add_argument("--added-columns", nargs=3, default=ADDED_COLUMNS, metavar="NAME")
     parser.add_argument("--replace", action="store_true", help="overwrite matched spellings")
-    parser.add_argument("--derive-list", action="store_true", help="use the commonest forms")
+    lists = parser.add_mutually_exclusive_group(required=True)
+    lists.add_argument("--lists", help="a folder with the tables payer_canon and payer_rules")
+    lists.add_argument("--derive-list", action="store_true", help="use the commonest forms")
 
 
 def _recovery_options(parser: ArgumentParser) -> None:
     parser.add_argument("archive", help="the folder to search")
     parser.add_argument("landing", help="the folder to copy to")
+    parser.add_argument("--move", action="store_true", help="take the files out of the archive")
 
 
 def _query_options(parser: ArgumentParser) -> None:
@@ -217,8 +256,15 @@ def _metadata_option(parser: ArgumentParser) -> None:
     parser.add_argument("--metadata-table", default=METADATA_TABLE, help="the hospitals' details")
 
 
-def _lists_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--lists", help="a folder of payer lists, in place of the starter lists")
+def _prefix_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--lists", help="a folder with the table payer_prefixes")
+    parser.add_argument(
+        "--payer", action="append", default=[], help="a payer name that may begin a column's text"
+    )
+
+
+def _preamble_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--preamble", type=int, help="the records before every file's header")
 
 
 def _output_option(parser: ArgumentParser) -> None:
@@ -229,7 +275,7 @@ def _watch_option(parser: ArgumentParser) -> None:
     parser.add_argument("--watch", action="store_true", help="look for new files every 30 seconds")
 
 
-def _clean_values_option(parser: ArgumentParser) -> None:
+def _cleaning_option(parser: ArgumentParser) -> None:
     parser.add_argument("--clean-values", action="store_true", help="strip padding, commas and %%")
 
 
@@ -249,22 +295,36 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _prefixes(spark: SparkSession, args: Namespace) -> Sequence[str]:
-    if args.lists:
-        return InputTables(spark, args.lists).payer_prefixes()
-    return starter_lists.PAYER_PREFIXES
+    return args.payer + (InputTables(spark, args.lists).payer_prefixes() if args.lists else [])
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> Ingest:
+    folder, warehouse = _folder(spark, args), _warehouse(spark, args)
+    return Ingest(folder, warehouse, args.table, _prefixes(spark, args), args.metadata_table)
+
+
+def _run(job: FolderJob, watch: bool) -> None:
+    if watch:
+        start_folder_job(job, watch=True).awaitTermination()
+    else:
+        job.run()
+
+
+def _database_tables(spark: SparkSession, args: Namespace) -> database_load.DatabaseTables:
+    return database_load.DatabaseTables(Database.from_settings(spark), *args.database_tables)
 
 
 def _charges(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.database:
-        return database_load.read_charges(Database.from_settings(spark))
+        return _database_tables(spark, args).read_charges()
     if args.data:
         return InputTables(spark, args.data)["staged_charges"]
-    return charges_table(_warehouse(spark, args), args.table).read()
+    return ChargesTable(_warehouse(spark, args), args.table).read()
 
 
 def _metadata(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.database:
-        return database_load.read_metadata(Database.from_settings(spark))
+        return _database_tables(spark, args).read_metadata()
     if args.data:
         return InputTables(spark, args.data)["hospital_metadata"]
     return MetadataLog(_warehouse(spark, args), args.metadata_table).logged.read()

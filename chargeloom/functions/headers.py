@@ -83,6 +83,17 @@ def group_key(tidy: ColumnOrName) -> Column:
     return F.coalesce(extract(tidy, _PAYER_MEASURE, 2), extract(tidy, "[^0-9]*+([0-9]++).*"))
 
 
+def names_charges(cells: Column) -> Column:
+    """Whether a record, once standardized, would feed a code type and a standard charge."""
+    fields = cells
+    for step in (plain_header, standard_name, tidy_name, charge_field):
+        fields = F.transform(fields, step)
+    kinds = F.transform(fields, lambda field: F.substring_index(field, "_", 2))
+    has_both = F.size(F.array_intersect(kinds, F.lit(["code_type", "standard_charge"]))) == 2
+    # This plain search settles nearly all records of data.
+    return F.when(plain_header(F.concat_ws("", cells)).contains("standard_charge"), has_both)
+
+
 def header_score(cells: Column) -> Column:
     """How much a record looks like a header of charge columns; -1 for an absent record."""
 

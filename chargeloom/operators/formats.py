@@ -2,20 +2,16 @@
 
 import codecs
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeloom.functions.block_readers import read_opening
 from chargeloom.functions.delimited import CP1252, UTF_8
 from chargeloom.functions.encoding import LATIN_1, has_bom, is_utf8
 from chargeloom.functions.evaluation import with_fields_once
-from chargeloom.functions.text import is_blank, matches
 from chargeloom.operators.records import joined_lines, ordered_lines
 from chargeloom.scaling.joins import join_unique, spread
-from chargeloom.sources.deliveries import Deliveries
-
-# This many lines of each file are its opening. It nearly always covers the header.
-OPENING_LINES = 16
+from chargeloom.sources.deliveries import OPENING_LINES, Deliveries, opening_candidates
 
 
 def describe_encodings(deliveries: Deliveries) -> DataFrame:
@@ -61,12 +57,12 @@ def read_openings(deliveries: Deliveries, record_count: int = 0) -> DataFrame:
 
     The text is scanned once, and only each file's first lines are shuffled.
     """
-    files = join_unique(deliveries.files, _first_lines(deliveries.lines), ["file_id"], "left")
+    files = join_unique(deliveries.files, _first_lines(deliveries.openings), ["file_id"], "left")
     data = joined_lines("lines")
     decodable = files.withColumns(
         {
             "encoding": F.when(~F.col("is_utf8"), CP1252).otherwise(UTF_8),
-            "has_bom": F.lit(False) if deliveries.marks_removed else has_bom(data),
+            "has_bom": has_bom(data),
         }
     )
     block = F.struct(data.alias("data"), "encoding", "has_bom")
@@ -75,24 +71,9 @@ def read_openings(deliveries: Deliveries, record_count: int = 0) -> DataFrame:
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
-    """Per file, a bounded set of ``lines`` that settles both its opening and ``is_utf8``.
-
-    Which lines are blank depends on the encoding, and the encoding on every line. Keeping the
-    first few lines of each kind (valid or not, blank or not under either encoding) answers both
-    questions at once. Spark applies the limit before the shuffle, so a long file sends no more
-    than that from each task.
-    """
-    line = F.col("line_bytes")
-    may_be_blank = ~line.between(b"!", b"~")
-    kinds = {
-        "is_utf8": is_utf8(line),
-        "blank_in_utf8": may_be_blank & is_utf8(line) & is_blank(line.cast("string")),
-        "blank_in_cp1252": may_be_blank & matches(F.decode(line, LATIN_1), r"[\t-\r \xA0]*+"),
-    }
-    of_its_kind = Window.partitionBy("file_id", *kinds).orderBy("line_no")
-    placed = lines.withColumns(kinds).withColumn("place", F.row_number().over(of_its_kind))
+    """Per file, ``is_utf8`` and a bounded set of ``lines`` that begins with its opening."""
     return (
-        spread(placed.where(F.col("place") <= OPENING_LINES), "file_id")
+        spread(opening_candidates(lines), "file_id")
         .groupBy("file_id")
         .agg(F.bool_and("is_utf8").alias("is_utf8"), ordered_lines().alias("lines"))
     )

@@ -7,13 +7,15 @@ from chargeloom.columns import METADATA_FIELDS
 from chargeloom.functions.evaluation import with_columns_once
 from chargeloom.functions.file_names import CSV_FILES
 from chargeloom.functions.text import matches, trim
-from chargeloom.operators.heads import HEADER_RECORD_NO, read_heads, record_cells
+from chargeloom.operators.heads import HEADER_RECORD_NO, read_heads, record_cells, with_header
 from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing
 from chargeloom.sources.deliveries import Deliveries
 
 READY = "ready"
 FAILED = "failed"
 
+NO_CHARGES = "No row has a CPT code and a standard charge"
+
 # Cells that mark a record of metadata keys, and cells that mark a header.
 METADATA_KEYS = (*METADATA_FIELDS, "license_number|fl")
 TABULAR_HINTS = (
@@ -66,6 +68,11 @@ def gate_files(heads: DataFrame) -> DataFrame:
     return with_verdict(_with_shape(heads), reason).drop(*SHAPE_COLUMNS)
 
 
+def by_header(files: DataFrame) -> DataFrame:
+    """The verdicts for files of which only a ``header`` is required."""
+    return with_verdict(files, F.when(F.isnull("header"), "No header record").otherwise("OK"))
+
+
 def with_verdict(files: DataFrame, reason: Column) -> DataFrame:
     """Add ``reason``, which a read error overrides, and ``status``: ready if it starts with OK."""
     status = F.when(F.col("reason").startswith("OK"), READY).otherwise(FAILED)
@@ -85,8 +92,7 @@ def gate_deliveries(deliveries: Deliveries, patterns: tuple[str, ...] = CSV_FILE
 
 def ready_files(verdicts: DataFrame) -> DataFrame:
     """The files that passed the gate, with their ``header`` and its ``header_record_no``."""
-    header = {"header": record_cells(HEADER_RECORD_NO), "header_record_no": F.lit(HEADER_RECORD_NO)}
-    return verdicts.where(F.col("status") == READY).withColumns(header).drop("records")
+    return with_header(verdicts.where(F.col("status") == READY))
 
 
 def failed_files(verdicts: DataFrame) -> DataFrame:

@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 
 from chargeloom.functions import headers as names
 from chargeloom.functions.evaluation import with_columns_once
-from chargeloom.operators.heads import HEADER_RECORD_NO, PREAMBLE_RECORDS, record_cells
-from chargeloom.operators.records import align_blocks
+from chargeloom.operators.heads import (
+    HEADER_RECORD_NO,
+    PREAMBLE_RECORDS,
+    read_heads,
+    record_cells,
+    with_header,
+)
+from chargeloom.operators.records import align_blocks, parse_records
 from chargeloom.operators.repair import file_tables
 from chargeloom.scaling.joins import join_unique, spread
 from chargeloom.scaling.numbering import with_previous
+from chargeloom.sources.deliveries import Deliveries
 
 
 def locate_headers(heads: DataFrame) -> DataFrame:
@@ -35,6 +42,30 @@ def locate_headers(heads: DataFrame) -> DataFrame:
     return scored.withColumns(located).drop("records")
 
 
+def find_headers(deliveries: Deliveries, preamble: int | None = None) -> DataFrame:
+    """The files with their ``header``, null if there is none, and its ``header_record_no``.
+
+    It is the record after the ``preamble`` or, if no length is given, the first record at any depth
+    that names both a code type and a standard charge.
+    """
+    if preamble is not None:
+        if preamble < 0:
+            raise ValueError("A preamble cannot have fewer than 0 records.")
+        return with_header(read_heads(deliveries, preamble + 1), preamble)
+    files = read_heads(deliveries, 0).drop("records")
+    readable = files.where("read_error IS NULL")
+    headers = (
+        parse_records(deliveries.lines_of(readable), readable)
+        .where(names.names_charges(F.col("cells")))
+        .groupBy("file_id")
+        .agg(
+            F.min_by("cells", "record_no").alias("header"),
+            F.min("record_no").alias("header_record_no"),
+        )
+    )
+    return join_unique(files, headers, ["file_id"], "left")
+
+
 def header_columns(files: DataFrame) -> DataFrame:
     """One row per header cell: ``file_id``, ``column_no`` from 1 and ``raw_header``.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeloom.operators.formats import read_openings
-from chargeloom.operators.records import parse_records
+from chargeloom.operators.records import line_tallies, parse_records
 from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing, measure
 from chargeloom.scaling.joins import join_lookup, join_unique
 from chargeloom.sources.deliveries import Deliveries
@@ -18,14 +18,15 @@ def read_heads(deliveries: Deliveries, count: int = HEADER_RECORD_NO) -> DataFra
     """The files with their format and ``records``: up to ``count`` of (line_count, cells).
 
     The records come from each file's opening lines. A file whose opening holds too few, for blank
-    lines or long quoted cells, is parsed in full instead. The result is stored for reuse.
+    lines or long quoted cells, is read further. The result is stored for reuse.
     """
+    openings = read_openings(deliveries, count).drop("agreeing_lines", "usual_count")
     heads, counted = checkpoint_observing(
-        read_openings(deliveries, count).drop("agreeing_lines", "usual_count"),
+        openings.withColumn("cut_short", F.col("cut_short") & F.isnull("read_error")),
         cut_short=F.count_if("cut_short"),
     )
     if counted["cut_short"]:
-        completed = _parse_heads(heads.where("cut_short").drop("records"), deliveries.lines, count)
+        completed = _parse_heads(heads.where("cut_short").drop("records"), deliveries, count)
         heads = heads.where("NOT cut_short").unionByName(checkpoint(completed))
     return heads.drop("cut_short")
 
@@ -35,6 +36,12 @@ def record_cells(record_no: int) -> Column:
     return F.get("records", record_no - 1)["cells"]
 
 
+def with_header(heads: DataFrame, preamble: int = PREAMBLE_RECORDS) -> DataFrame:
+    """Take the record after the ``preamble`` for the ``header``, and note its number."""
+    header = {"header": record_cells(preamble + 1), "header_record_no": F.lit(preamble + 1)}
+    return heads.withColumns(header).drop("records")
+
+
 def preview_cells(heads: DataFrame) -> DataFrame:
     """One row per cell of the heads, with its place and the width of its record."""
     return (
@@ -51,12 +58,12 @@ def preview_cells(heads: DataFrame) -> DataFrame:
     )
 
 
-def _parse_heads(files: DataFrame, lines: DataFrame, count: int) -> DataFrame:
-    their_lines = join_lookup(lines, measure(files.select("file_id")), ["file_id"], "left_semi")
+def _parse_heads(files: DataFrame, deliveries: Deliveries, count: int) -> DataFrame:
+    wanted, tallies = measure(files.select("file_id")), line_tallies(files)
+    lines = join_lookup(deliveries.lines_of(files), wanted, ["file_id"], "left_semi", tallies)
     numbered = F.struct("record_no", F.struct("line_count", "cells").alias("record"))
     first_records = (
-        parse_records(their_lines, files)
-        .where(F.col("record_no") <= count)
+        parse_records(lines, files, count)
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list(numbered))["record"].alias("records"))
     )

@@ -1,5 +1,6 @@
 """Comparing the files that were archived, delivered, logged and loaded."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -11,7 +12,7 @@ from chargeloom.functions.file_names import CSV_FILES, base_name, name_matches
 from chargeloom.functions.text import trim
 from chargeloom.operators.destinations import assign_free_names
 from chargeloom.scaling.checkpoints import Measured, checkpoint, measure
-from chargeloom.scaling.joins import join_lookup
+from chargeloom.scaling.joins import join_lookup, join_unique
 from chargeloom.scaling.numbering import number_rows, running_total
 
 
@@ -23,14 +24,27 @@ def logged_without_charges(metadata: DataFrame, charges: DataFrame) -> DataFrame
     return missing.select(trim("source_file").alias("source_file"))
 
 
-def index_archive(archive: DataFrame, patterns: tuple[str, ...] = CSV_FILES) -> DataFrame:
+def names_without_charges(metadata: DataFrame, charges: DataFrame) -> DataFrame:
+    """Each logged ``name_key`` that has no charges in any spelling, as it was first logged."""
+    name_key = F.lower(trim("source_file")).alias("name_key")
+    first = F.min(F.struct("logged_at", "source_file"))["source_file"].alias("source_file")
+    logged = metadata.dropna(subset="source_file").groupBy(name_key).agg(first)
+    loaded = charges.select("source_file").distinct().select(name_key)
+    return join_unique(logged, loaded, ["name_key"], "left_anti")
+
+
+def index_archive(
+    archive: DataFrame,
+    patterns: tuple[str, ...] = CSV_FILES,
+    carried: Sequence[str] = ("size_bytes",),
+) -> DataFrame:
     """One path per lower-cased file name, the least one, with the number of ``skipped_paths``."""
     return (
-        _keyed_paths(archive, patterns)
+        _keyed_paths(archive, patterns, carried)
         .groupBy("name_key")
         .agg(
             F.min("file_path").alias("file_path"),
-            F.min_by("size_bytes", "file_path").alias("size_bytes"),
+            *(F.min_by(name, "file_path").alias(name) for name in carried),
             (F.count("*") - 1).alias("skipped_paths"),
         )
     )
@@ -118,10 +132,12 @@ def overdue_files(events: DataFrame, allowed: timedelta = timedelta(hours=24)) -
     )
 
 
-def _keyed_paths(archive: DataFrame, patterns: tuple[str, ...]) -> DataFrame:
+def _keyed_paths(
+    archive: DataFrame, patterns: tuple[str, ...], carried: Sequence[str] = ("size_bytes",)
+) -> DataFrame:
     name = base_name("file_path")
     return archive.where(name_matches(name, patterns)).select(
-        F.lower(name).alias("name_key"), "file_path", "size_bytes"
+        F.lower(name).alias("name_key"), "file_path", *carried
     )
 
 

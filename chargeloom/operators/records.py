@@ -8,13 +8,18 @@ takes a pass beforehand:
 2. A window over these few numbers per block tells how each block really begins, and how many
    records precede it.
 3. The lines that finish a record from an earlier block are handed to that block.
+
+After a stray quote, one cell may run on for most of a file. The outline shows such a cell before
+anything gathers it, so a job can leave out its middle, or put the file aside.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chargeloom.columns import quoted
 from chargeloom.functions.block_readers import outline_block, split_records
 from chargeloom.functions.evaluation import with_fields_once
 from chargeloom.scaling.checkpoints import Measured, checkpoint_observing, measure
@@ -24,7 +29,18 @@ BLOCK_LINES_SETTING = "spark.chargeloom.linesPerBlock"
 DEFAULT_BLOCK_LINES = 2048
 
 _BLOCK_KEY = ["file_id", "block_no"]
-_FORMAT = ["encoding", "has_bom", "delimiter", "first_line_no"]
+_FORMAT = ["encoding", "has_bom", "delimiter", "first_line_no", "record_budget"]
+
+# Stands for a block that was left out of the middle of a quoted cell.
+_OMISSION = "[omitted-block]"
+
+
+class OversizedRecords(Exception):
+    """Some files have a record beyond their ``record_budget``."""
+
+    def __init__(self, file_ids: list[int]) -> None:
+        super().__init__(f"These files have very large records: {file_ids}")
+        self.file_ids = file_ids
 
 
 @dataclass(frozen=True)
@@ -40,34 +56,103 @@ class Blocks:
     starts: DataFrame
 
 
-def parse_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """``file_id``, ``record_no``, ``line_count`` and ``cells`` of each non-blank record."""
-    records = number_records(align_blocks(lines, files), files, split_records("block"))
+@dataclass(frozen=True)
+class Outline:
+    """Where the records of some files lie.
+
+    Attributes:
+        lines: The lines, each with the ``block_no`` that its number gives it.
+        short_starts: ``Blocks.starts`` of the files that are a single block.
+        long_blocks: The rows of ``_count_records`` for the other files, if there are any.
+    """
+
+    lines: DataFrame
+    short_starts: DataFrame
+    long_blocks: Measured | None
+
+    def blocks(self, record_count: int | None = None, abridged: bool = False) -> Blocks:
+        """Blocks of whole records, or at least of each file's first ``record_count``.
+
+        If ``abridged``, the filler blocks within a quoted cell shrink to one line each.
+        """
+        if self.long_blocks is None:
+            return Blocks(self.lines, self.short_starts)
+        starts = leads = self.long_blocks.frame
+        if record_count is not None:
+            starts = starts.where(F.col("records_before") < record_count)
+            leads = leads.where(F.col("lead_record_no") <= record_count)
+        starts = self.short_starts.unionByName(starts.select(*self.short_starts.columns))
+        if not self.long_blocks.metrics["leads"]:
+            return Blocks(self.lines, starts)
+
+        leads = leads.dropna(subset="lead_end").withColumn("omit", F.col("is_filler") & abridged)
+        if self.long_blocks.metrics["budgeted_bytes"]:
+            _check_budgets(leads.where("NOT omit"))
+        moves = leads.select(*_BLOCK_KEY, "lead_end", "opened_in", "omit")
+        joined = self.lines.join(self.long_blocks.narrowed(moves).hinted, _BLOCK_KEY, "left")
+        is_omitted = F.col("omit").eqNullSafe(True)
+        moved = joined.where(~is_omitted | (F.col("line_no") == F.col("lead_end"))).withColumns(
+            {
+                "block_no": F.expr("IF(line_no <= lead_end, opened_in, block_no)"),
+                "line_bytes": F.when(is_omitted, _OMISSION.encode()).otherwise(F.col("line_bytes")),
+            }
+        )
+        return Blocks(moved, starts)
+
+    def compute(self, result_of: Callable[[Blocks], DataFrame]) -> DataFrame:
+        """``result_of`` the blocks, without gathering a long cell that the result does not show.
+
+        The result may depend on such a cell's text only by containing it.
+        """
+        if self.long_blocks is not None and self.long_blocks.metrics["fillers"]:
+            trial = result_of(self.blocks(abridged=True))
+            shown = F.concat_ws("", *(F.col(quoted(name)).cast("string") for name in trial.columns))
+            stored, found = checkpoint_observing(trial, gaps=F.count_if(shown.contains(_OMISSION)))
+            if not found["gaps"]:
+                return stored
+        return result_of(self.blocks())
+
+
+def parse_records(lines: DataFrame, files: DataFrame, count: int | None = None) -> DataFrame:
+    """``file_id``, ``record_no``, ``line_count`` and ``cells`` of each non-blank record.
+
+    With a ``count``, only each file's first records.
+    """
+    blocks = outline_files(lines, files).blocks(count)
+    records = number_records(blocks, files, split_records("block"))
+    if count is not None:
+        records = records.where(F.col("record_no") <= count)
     return records.select("file_id", "record_no", "record.*")
 
 
 def align_blocks(lines: DataFrame, files: DataFrame) -> Blocks:
     """Deal the lines of ``files``, which are rows of ``read_heads``, into ``Blocks``."""
+    return outline_files(lines, files).blocks()
+
+
+def outline_files(lines: DataFrame, files: DataFrame) -> Outline:
+    """The ``Outline`` of ``files``, which are rows of ``read_heads``."""
     in_blocks = with_block_no(lines)
     first_block = _block_of("first_line_no", files)
     is_long = first_block != _block_of("last_line_no", files)
     starts = files.where(~is_long).select(
         "file_id", first_block.alias("block_no"), F.lit(0).cast("bigint").alias("records_before")
     )
-    long_files = measure(files.where(is_long).select("file_id", *_FORMAT))
+    long_files = measure(files.where(is_long).select("file_id", *_FORMAT, "last_line_no"))
     if not long_files.rows:
-        return Blocks(in_blocks, starts)
-
-    placed, counted = checkpoint_observing(
+        return Outline(in_blocks, starts, None)
+    long_blocks = measure(
         _count_records(_resolve_quotes(_outline_blocks(in_blocks, long_files))),
         leads=F.count("lead_end"),
+        fillers=F.count_if("is_filler"),
+        budgeted_bytes=F.sum(F.when(F.isnotnull("record_budget"), F.col("swallowed_bytes"))),
     )
-    if counted["leads"]:
-        leads = measure(placed.where("lead_end IS NOT NULL").drop("records_before"))
-        in_blocks = join_lookup(in_blocks, leads, _BLOCK_KEY, "left").withColumn(
-            "block_no", F.expr("IF(line_no <= lead_end, opened_in, block_no)")
-        )
-    return Blocks(in_blocks, starts.unionByName(placed.select(*starts.columns)))
+    return Outline(in_blocks, starts, long_blocks)
+
+
+def line_tallies(files: DataFrame) -> DataFrame:
+    """Each file's range of line numbers as its ``count``, which tells the long files apart."""
+    return files.selectExpr("file_id", "double(last_line_no) - first_line_no AS count").dropna()
 
 
 def number_records(blocks: Blocks, files: DataFrame, block_records: Column) -> DataFrame:
@@ -92,10 +177,11 @@ def with_block_no(lines: DataFrame) -> DataFrame:
     return lines.withColumn("block_no", _block_of("line_no", lines))
 
 
-def pack_blocks(lines: DataFrame, *carried: str) -> DataFrame:
+def pack_blocks(lines: DataFrame, *carried: str, **aggregates: Column) -> DataFrame:
     """One row per ``file_id`` and ``block_no``, with its ``ordered_lines`` as ``lines``."""
     blocks = spread(lines, *_BLOCK_KEY).groupBy(*_BLOCK_KEY, *carried)
-    return blocks.agg(ordered_lines().alias("lines"))
+    others = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return blocks.agg(ordered_lines().alias("lines"), *others)
 
 
 def ordered_lines() -> Column:
@@ -127,13 +213,33 @@ def _outline_blocks(lines: DataFrame, files: Measured) -> DataFrame:
     line = F.col("line_bytes")
     # Without quotes, and with text at its start, a line has the same outline as a single letter.
     starts_with_text = line.between(b"A", b"z") | line.between(b"0", b":")
-    is_plain = starts_with_text & ~F.contains(line, F.lit(b'"'))
-    abridged = lines.withColumn("line_bytes", F.when(is_plain, F.lit(b"x")).otherwise(line))
-    blocks = pack_blocks(join_lookup(abridged, files, ["file_id"]), *_FORMAT)
+    has_quote = F.contains(line, F.lit(b'"'))
+    abridged = lines.withColumns(
+        {
+            "size": F.length(line),
+            "line_bytes": F.when(starts_with_text & ~has_quote, F.lit(b"x")).otherwise(line),
+        }
+    )
+    blocks = pack_blocks(
+        join_lookup(abridged, files, ["file_id"], tallies=line_tallies(files.frame)),
+        *_FORMAT,
+        size=F.sum("size"),
+        # A cell that takes in such a block is neither blank nor any word that a rule looks for.
+        is_plain=~F.bool_or(has_quote) & (F.count_if(starts_with_text) > 1),
+    )
     lead_end = F.element_at("lines", F.col("inside.lead_lines"))["line_no"]
-    return with_fields_once(blocks, outline_block(_readable_block())).select(
-        *_BLOCK_KEY, "outside", "inside", lead_end.alias("lead_end")
+    outlined = with_fields_once(blocks, outline_block(_readable_block()))
+    return outlined.withColumn("lead_end", lead_end).drop("lines")
+
+
+def _check_budgets(leads: DataFrame) -> None:
+    oversized = (
+        leads.groupBy("file_id", "opened_in", "record_budget")
+        .agg(F.sum("swallowed_bytes").alias("size"))
+        .where("size > record_budget")
     )
+    if file_ids := [file.file_id for file in oversized.select("file_id").distinct().collect()]:
+        raise OversizedRecords(sorted(file_ids))
 
 
 def _resolve_quotes(outlines: DataFrame) -> DataFrame:
@@ -151,14 +257,15 @@ def _resolve_quotes(outlines: DataFrame) -> DataFrame:
         outlines.withColumn("flipped", flips % 2 == 1)
         .withColumn("starts_inside", F.coalesce(fixed.over(earlier), F.lit(False)) != flipped)
         .withColumn("outline", F.expr("IF(starts_inside, inside, outside)"))
-        .select(*_BLOCK_KEY, "starts_inside", "lead_end", "outline.*")
+        .select("*", "outline.*")
     )
 
 
 def _count_records(blocks: DataFrame) -> DataFrame:
     """Per block: ``records_before``, and any lead's ``lead_end`` and where it was ``opened_in``.
 
-    A record that crosses blocks is counted where it ends, if any of its pieces has text.
+    A record that crosses blocks is counted where it ends, if any of its pieces has text. A block
+    that lies wholly within one has ``swallowed_bytes``, and ``is_filler`` if it is also plain.
     """
     earlier, so_far = _blocks_up_to(-1), _blocks_up_to(Window.currentRow)
 
@@ -171,11 +278,16 @@ def _count_records(blocks: DataFrame) -> DataFrame:
     )
     ends_here = F.col("starts_inside") & (F.col("opens_record") | ~F.col("ends_inside"))
     whole_records = F.coalesce(F.sum("whole_records").over(earlier), F.lit(0))
+    records_before = whole_records + F.count_if("ends_record").over(so_far)
     return blocks.withColumns({"opened_in": opened_in, "ends_record": ends_here & has_text}).select(
         *_BLOCK_KEY,
-        (whole_records + F.count_if("ends_record").over(so_far)).alias("records_before"),
+        records_before.alias("records_before"),
         "opened_in",
         F.when(F.col("starts_inside"), F.col("lead_end")).alias("lead_end"),
+        (records_before + F.when(F.col("ends_record"), 0).otherwise(1)).alias("lead_record_no"),
+        F.when(F.col("starts_inside") & ~ends_here, F.col("size")).alias("swallowed_bytes"),
+        (F.col("starts_inside") & F.col("is_plain")).alias("is_filler"),
+        "record_budget",
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chargeloom.functions.block_readers import split_rows
 from chargeloom.functions.text import trim, without_number_marks
-from chargeloom.operators.records import Blocks, align_blocks, number_records
+from chargeloom.operators.records import Blocks, align_blocks, number_records, outline_files
 
 
 def fitted_records(blocks: Blocks, files: DataFrame, cleaned: bool = False) -> DataFrame:
@@ -41,20 +41,7 @@ def repaired_tables(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def count_repairs(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per file, how many records after the header were too long, too short or empty."""
-    is_body = F.col("row_no") > 0
-    found, wanted = F.col("found_width"), F.size("header")
-    return (
-        fitted_records(align_blocks(lines, files), files)
-        .where("row_no >= 0")
-        .groupBy("file_id", wanted.alias("header_width"))
-        .agg(
-            F.count_if(is_body).alias("body_records"),
-            F.count_if(found > wanted).alias("long_records"),
-            F.count_if(found < wanted).alias("short_records"),
-            F.count_if(found != wanted).alias("fixed_records"),
-            F.count_if(is_body & ~F.col("has_values")).alias("null_records"),
-        )
-    )
+    return outline_files(lines, files).compute(lambda blocks: _repairs(blocks, files))
 
 
 def strip_number_marks(tables: DataFrame) -> DataFrame:
@@ -70,3 +57,20 @@ def strip_number_marks(tables: DataFrame) -> DataFrame:
         .withColumns({"cells": F.col("cleaned"), "changed_cells": F.size(changed)})
         .drop("cleaned")
     )
+
+
+def _repairs(blocks: Blocks, files: DataFrame) -> DataFrame:
+    is_body = F.col("row_no") > 0
+    found, wanted = F.col("found_width"), F.size("header")
+    return (
+        fitted_records(blocks, files)
+        .where("row_no >= 0")
+        .groupBy("file_id", wanted.alias("header_width"))
+        .agg(
+            F.count_if(is_body).alias("body_records"),
+            F.count_if(found > wanted).alias("long_records"),
+            F.count_if(found < wanted).alias("short_records"),
+            F.count_if(found != wanted).alias("fixed_records"),
+            F.count_if(is_body & ~F.col("has_values")).alias("null_records"),
+        )
+    )

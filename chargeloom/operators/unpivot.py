@@ -14,7 +14,7 @@ from chargeloom.columns import AMOUNT_COLUMNS, CHARGE_COLUMNS, CODE_FIELDS, PAYE
 from chargeloom.functions.payer_names import leading_payer
 from chargeloom.functions.text import clean, trim, without_number_marks
 from chargeloom.operators.headers import standard_charge_fields
-from chargeloom.operators.records import align_blocks
+from chargeloom.operators.records import outline_files
 from chargeloom.operators.repair import data_rows
 from chargeloom.scaling.checkpoints import checkpoint
 from chargeloom.scaling.joins import join_unique
@@ -39,21 +39,22 @@ def split_payer_texts(fields: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     )
 
 
-def mapped_rows(
+def from_mapped_rows(
+    result_of: Callable[[DataFrame], DataFrame],
     lines: DataFrame,
     files: DataFrame,
     prefixes: Sequence[str],
     map_fields: Callable[[DataFrame], DataFrame] = standard_charge_fields,
 ) -> DataFrame:
-    """Each file's cleaned data rows, with the column map that ``map_fields`` gives its header."""
-    blocks, mapped = run_together(
+    """``result_of`` the cleaned data rows, each with the column map that ``map_fields`` gives."""
+    outline, mapped = run_together(
         lines.sparkSession,
         [
-            lambda: align_blocks(lines, files),
+            lambda: outline_files(lines, files),
             lambda: checkpoint(_with_column_maps(files, map_fields(files), prefixes)),
         ],
     )
-    return data_rows(blocks, mapped, cleaned=True)
+    return outline.compute(lambda blocks: result_of(data_rows(blocks, mapped, cleaned=True)))
 
 
 def unpivot_codes(rows: DataFrame) -> DataFrame:

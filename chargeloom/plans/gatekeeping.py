@@ -1,50 +1,48 @@
 """Running the integrity gate over a landing folder."""
 
-from chargeloom.operators.gate import failed_files, gate_files, ready_files, store_verdicts
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from chargeloom.operators.gate import gate_files, ready_files
 from chargeloom.operators.heads import read_heads
 from chargeloom.operators.records import parse_records
+from chargeloom.plans.folder_job import FolderJob, finished
 from chargeloom.reporting import report
-from chargeloom.sources.commits import Commits
-from chargeloom.sources.landing import FileChoice, LandingFolder
-from chargeloom.sources.warehouse import AppendTable, Warehouse, append_together
+from chargeloom.sources.deliveries import Deliveries
+from chargeloom.sources.landing import LandingFolder
+from chargeloom.sources.warehouse import AppendTable, Warehouse, stage_together
 
 _VERDICT_COLUMNS = (
     "file_id BIGINT, file_name STRING, status STRING, reason STRING, encoding STRING,"
     " delimiter STRING"
 )
 _RECORD_COLUMNS = "file_id BIGINT, record_no BIGINT, cells ARRAY<STRING>"
-_QUARANTINE_COLUMNS = "file_id BIGINT, file_name STRING, file_path STRING, reason STRING"
-
-
-def quarantine_table(warehouse: Warehouse, owner: str, commits: Commits) -> AppendTable:
-    """``<owner>_quarantine``: where each failed file lies, untouched, and why it failed."""
-    return AppendTable(warehouse, f"{owner}_quarantine", _QUARANTINE_COLUMNS, commits)
 
 
-class Gatekeeper:
+class Gatekeeper(FolderJob):
     """Gates each file of ``folder`` once.
 
-    Verdicts go to ``table``, the non-blank records of ready files to ``<table>_ready`` and the
-    failed files to ``<table>_quarantine``. All three change in one commit.
+    Verdicts go to ``table``, and the non-blank records of ready files to ``<table>_ready``.
     """
 
     def __init__(self, folder: LandingFolder, warehouse: Warehouse, table: str = "gate") -> None:
-        self.folder = folder
         self.verdicts = AppendTable(warehouse, table, _VERDICT_COLUMNS)
         commits = self.verdicts.commits
         self.ready_records = AppendTable(warehouse, f"{table}_ready", _RECORD_COLUMNS, commits)
-        self.quarantine = quarantine_table(warehouse, table, commits)
-
-    def run(self, *choices: FileChoice) -> dict[str, int]:
-        """Gate the folder's files that have no verdict yet, as far as any ``choices`` keep them."""
-        deliveries = self.folder.read(*choices, self.verdicts.unseen)
-        verdicts, counts = store_verdicts(gate_files(read_heads(deliveries)))
-        if any(counts.values()):
-            append_together(
-                {
-                    self.verdicts: verdicts,
-                    self.ready_records: parse_records(deliveries.lines, ready_files(verdicts)),
-                    self.quarantine: failed_files(verdicts),
-                }
-            )
+        super().__init__(folder, warehouse, table, self.verdicts, [self.ready_records])
+
+    def _verdicts(self, deliveries: Deliveries) -> DataFrame:
+        return gate_files(read_heads(deliveries))
+
+    def _write(self, commit: str, deliveries: Deliveries, verdicts: DataFrame) -> None:
+        ready = ready_files(verdicts)
+        additions = {
+            self.verdicts: finished(verdicts),
+            self.ready_records: parse_records(deliveries.lines_of(ready), ready),
+            self.quarantine: self._failures(verdicts),
+        }
+        stage_together(commit, additions)
+
+    def _report(self, counts: Mapping[str, int]) -> dict[str, int]:
         return report("Gate", counts)

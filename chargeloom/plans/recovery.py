@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from chargeloom.operators import reconcile
 from chargeloom.reporting import report
 from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing, measure
-from chargeloom.scaling.joins import join_unique
+from chargeloom.scaling.joins import join_lookup, join_unique
+from chargeloom.sources.archive import Archive
 from chargeloom.sources.csv_export import write_csv
+from chargeloom.sources.file_systems import BOOKKEEPING
+from chargeloom.sources.hadoop import HadoopPath
 from chargeloom.sources.landing import LandingFolder
 from chargeloom.sources.plain_files import copy_files
 
@@ -20,25 +23,50 @@ def report_missing_files(
     metadata: DataFrame, charges: DataFrame, archive: DataFrame, landed: DataFrame, reports: str
 ) -> DataFrame:
     """From listings alone, plan which archive files to copy back; ``reports`` gets the plan."""
-    return _write_report(_plan(metadata, charges, archive, landed), reports)
+    missing = reconcile.logged_without_charges(metadata, charges)
+    plan = reconcile.plan_recovery(missing, reconcile.index_archive(archive), landed)
+    return _write_report(plan, reports)
 
 
 def restore_missing_files(
     metadata: DataFrame,
     charges: DataFrame,
-    archive: str,
+    archive: Archive,
     landing: str,
     reports: str,
+    *,
     dry_run: bool = False,
+    move: bool = False,
+    landed_before: DataFrame | None = None,
 ) -> DataFrame:
-    """Copy the missing files from the folder ``archive`` to ``landing``, under names free there.
+    """Copy the missing files from ``archive`` to the folder ``landing``, and report on each.
+
+    A copy gets a name that is free there and is no ``file_name`` of ``landed_before``. It is read
+    back for its ``copied_bytes`` and ``sha256``; one that fails gets the status 'error'. The folder
+    remembers which request each copy answers, so no later run brings that file again.
 
-    A copy that fails gets the status 'error' in the report. A ``dry_run`` only writes the report.
+    A ``dry_run`` only writes the report. With ``move``, the files leave the archive.
     """
-    spark = metadata.sparkSession
-    archived, landed = (LandingFolder(spark, path).list_files() for path in (archive, landing))
-    plan = _plan(metadata, charges, archived, landed)
-    return _write_report(plan if dry_run else _copy_back(plan, landing), reports)
+    spark, answers = metadata.sparkSession, f"{landing}/{BOOKKEEPING}/restored"
+    landed = LandingFolder(spark, landing).list_files().select("file_name")
+    if landed_before is not None:
+        landed = landed.union(landed_before.select("file_name"))
+    missing = reconcile.logged_without_charges(metadata, charges)
+    if HadoopPath(spark, answers).exists():
+        answered = spark.read.schema("source_file STRING").parquet(answers).distinct()
+        missing = join_lookup(missing, measure(answered), ["source_file"], "left_anti")
+    index = measure(reconcile.index_archive(archive.listing, carried=["stored_as"]))
+    plan = reconcile.plan_recovery(missing, index.frame, checkpoint(landed))
+    if dry_run:
+        return _write_report(plan, reports)
+
+    sources = index.frame.select(F.col("file_path").alias("source_path"), archive.location)
+    located = index.narrowed(sources.toDF("source_path", "file_path"))
+    outcomes = _copy_back(join_lookup(plan, located, ["source_path"], "left"), landing, move)
+    copied = outcomes.where("status = 'copied'").select("source_file", "source_path", "path")
+    if not copied.isEmpty():
+        copied.write.parquet(answers, mode="append")
+    return _write_report(outcomes.select(*plan.columns, "copied_bytes", "sha256", "error"), reports)
 
 
 def report_archive_index(archive: DataFrame, reports: str) -> DataFrame:
@@ -51,21 +79,21 @@ def report_archive_index(archive: DataFrame, reports: str) -> DataFrame:
     return index.frame
 
 
-def _plan(
-    metadata: DataFrame, charges: DataFrame, archive: DataFrame, landed: DataFrame
-) -> DataFrame:
-    missing = reconcile.logged_without_charges(metadata, charges)
-    return reconcile.plan_recovery(missing, reconcile.index_archive(archive), landed)
-
-
-def _copy_back(plan: DataFrame, landing: str) -> DataFrame:
+def _copy_back(plan: DataFrame, landing: str, move: bool) -> DataFrame:
     requests = checkpoint(plan.withColumn("file_id", F.monotonically_increasing_id()))
-    copies = requests.where("status = 'copied'").selectExpr(
-        "file_id", "source_path AS file_path", "path AS destination"
-    )
+    found = requests.where("status = 'copied'").withColumnRenamed("path", "destination")
+    if move:
+        # A file that answers several requests is moved for one, after it is copied for the others.
+        last = found.groupBy("file_path").agg(F.max("file_id").alias("file_id")).select("file_id")
+        copies, moves = (join_unique(found, last, ["file_id"], how) for how in ("anti", "semi"))
+        results = copy_files(copies, landing, verify=True).frame.union(
+            copy_files(moves, landing, verify=True, move=True).frame
+        )
+    else:
+        results = copy_files(found, landing, verify=True).frame
     status = F.when(F.isnull("write_error"), F.col("status")).otherwise("error")
-    outcomes = join_unique(requests, copy_files(copies, landing).frame, ["file_id"], "left")
-    return outcomes.withColumn("status", status).selectExpr(*plan.columns, "write_error AS error")
+    outcomes = join_unique(requests, results, ["file_id"], "left").withColumn("status", status)
+    return checkpoint(outcomes.withColumnRenamed("write_error", "error"))
 
 
 def _write_report(outcomes: DataFrame, reports: str) -> DataFrame:

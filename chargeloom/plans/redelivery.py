@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chargeloom.columns import CHARGE_TABLE_COLUMNS
 from chargeloom.operators.gate import gate_deliveries, ready_files
 from chargeloom.operators.loads import compact, latest_deliveries
-from chargeloom.operators.unpivot import mapped_rows, tall_charges
+from chargeloom.operators.unpivot import from_mapped_rows, tall_charges
 from chargeloom.reporting import report
 from chargeloom.scaling.checkpoints import checkpoint_observing, measure
 from chargeloom.scaling.joins import join_lookup, join_unique
@@ -29,7 +29,7 @@ def edition_charges(
     lines: DataFrame, editions: DataFrame, payer_prefixes: Sequence[str]
 ) -> DataFrame:
     """The charges of the ``editions``, whose ``loaded_at`` is the time at which they landed."""
-    charges = tall_charges(mapped_rows(lines, editions, payer_prefixes))
+    charges = from_mapped_rows(tall_charges, lines, editions, payer_prefixes)
     return charges.selectExpr(*CHARGE_TABLE_COLUMNS, "landed_at AS loaded_at")
 
 
@@ -45,13 +45,11 @@ class ReplaceableCharges:
         self._rows = AppendTable(warehouse, f"{name}_rows", SCHEMAS["staged_charges"])
         commits = self._rows.commits
         self._replaced = AppendTable(warehouse, f"{name}_replaced", _REPLACED_COLUMNS, commits)
-        warehouse.spark.sql(
-            f"""
-            CREATE VIEW IF NOT EXISTS {warehouse.full_name(name)} AS
-            SELECT * EXCEPT (commit) FROM {self._rows.name} AS c
-            ANTI JOIN {self._replaced.name} AS r
-                ON r.source_file = c.source_file AND r.commit > c.commit
-            """
+        warehouse.create_view(
+            name,
+            f"""SELECT * EXCEPT (commit) FROM {self._rows.name} AS c
+                ANTI JOIN {self._replaced.name} AS r
+                    ON r.source_file = c.source_file AND r.commit > c.commit""",
         )
 
     def read(self) -> DataFrame:
@@ -66,14 +64,20 @@ class ReplaceableCharges:
     def seed(self, charges: DataFrame) -> None:
         """Start the table from earlier loads, unless it has been started before."""
         if not self._rows.commits.has(_SEED_LABEL):
-            no_names = self._replaced.read_with_commit([])
-            append_together({self._rows: charges, self._replaced: no_names}, _SEED_LABEL)
+            self.append(charges, _SEED_LABEL)
+
+    def append(self, charges: DataFrame, label: str = "write") -> DataFrame:
+        """Add ``charges``, wholly or not at all, and return them as read back."""
+        no_names = self._replaced.read_with_commit([])
+        commit = append_together({self._rows: charges, self._replaced: no_names}, label)
+        return self._rows.read_with_commit([commit])
 
     def apply(self, deliveries: Deliveries, payer_prefixes: Sequence[str]) -> dict[str, int]:
         """Let the latest ready delivery of each name replace that name's rows, even with none.
 
         A delivery that already supplies its name's rows is not loaded again.
         """
+        self._rows.commits.refresh()
         latest = latest_editions(gate_deliveries(deliveries))
         editions, counts = checkpoint_observing(
             join_unique(latest, self._last_replacements(), ["source_file", "file_id"], "left_anti"),

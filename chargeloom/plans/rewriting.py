@@ -1,74 +1,111 @@
-"""Writing ready files anew as regular comma-separated UTF-8, for tools that want files.
+"""Writing files anew as regular comma-separated UTF-8, for tools that want files.
 
-Each job publishes an edition of its output folder, in which a file becomes
-``<file_id>/<file_name>``. A long file continues in ``<file_id>/part-<n>-<file_name>``, each part
-with the header, so that many tasks write it. ``report`` lists every file with its outcome.
+Each run replaces the output of the one before. A file of any length becomes the folder
+``files/<file_id>/<file_name>`` of parts ``part-<n>.csv``, each with the header, so that many tasks
+can write a long one. ``report`` lists every file with its outcome.
 """
 
+from collections import Counter
+from collections.abc import Callable
+from contextlib import nullcontext
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeloom.functions.file_names import ALL_FILES
-from chargeloom.operators.gate import FAILED, gate_deliveries, ready_files
-from chargeloom.operators.headers import standardized_tables
+from chargeloom.operators.gate import FAILED, READY, by_header, gate_files
+from chargeloom.operators.headers import find_headers, standardized_tables
+from chargeloom.operators.heads import read_heads, with_header
 from chargeloom.operators.repair import repaired_tables, strip_number_marks
+from chargeloom.plans.isolation import finish_apart
 from chargeloom.reporting import report
 from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing
 from chargeloom.scaling.joins import join_unique
-from chargeloom.sources.commits import new_edition
 from chargeloom.sources.csv_export import write_csv
 from chargeloom.sources.deliveries import Deliveries
-from chargeloom.sources.plain_files import write_tables
+from chargeloom.sources.plain_files import current_output, replacing_output, write_tables
 
 PART_ROWS_SETTING = "spark.chargeloom.rowsPerPart"
 DEFAULT_PART_ROWS = 50_000
 
 
-def write_repaired_files(deliveries: Deliveries, output: str) -> DataFrame:
-    """Write the ready files without preamble and with ragged rows repaired; returns the rows."""
-    verdicts = gate_deliveries(deliveries, ALL_FILES)
-    rows = checkpoint(repaired_tables(deliveries.lines, ready_files(verdicts)))
-    report("Preamble removal", _publish(rows, verdicts, output))
+def write_repaired_files(
+    deliveries: Deliveries, output: str, preamble: int | None = None
+) -> DataFrame:
+    """Write the files without preamble and with ragged rows repaired; returns the rows.
+
+    Only the files that pass the gate are written, unless the length of the ``preamble`` is given:
+    then the record after so many is the header of every file.
+    """
+    rows = _rewrite("Preamble removal", repaired_tables, deliveries, output, preamble)
     return rows.drop("file_name")
 
 
 def write_standardized_files(
-    deliveries: Deliveries, output: str, clean_values: bool = False
+    deliveries: Deliveries, output: str, clean_values: bool = False, preamble: int | None = None
 ) -> DataFrame:
     """Like ``write_repaired_files``, with standard column names and without notes columns.
 
     With ``clean_values``, every cell also loses its padding, commas and percent signs.
     """
-    verdicts = gate_deliveries(deliveries, ALL_FILES)
-    tables = standardized_tables(deliveries.lines, ready_files(verdicts))
-    rows = checkpoint(strip_number_marks(tables) if clean_values else tables)
-    report("Column standardization", _publish(rows, verdicts, output))
+
+    def standardized(lines: DataFrame, files: DataFrame) -> DataFrame:
+        tables = standardized_tables(lines, files)
+        return strip_number_marks(tables) if clean_values else tables
+
+    rows = _rewrite("Column standardization", standardized, deliveries, output, preamble)
     return rows.drop("file_name", "repaired")
 
 
-def _publish(rows: DataFrame, verdicts: DataFrame, output: str) -> dict[str, int]:
-    """Write the files and their report, and return the totals."""
+def write_files(rows: DataFrame, verdicts: DataFrame, folder: str) -> dict[str, int]:
+    """Add stored ``file_tables`` and their report to ``folder``, and return the totals."""
     sizes = rows.groupBy("file_id").agg(
         (F.count("*") - 1).alias("data_rows"),
         F.count_if("repaired").alias("repaired_rows"),
         F.max("row_no").alias("last_row_no"),
     )
     error = F.coalesce("write_error", F.when(F.col("status") == FAILED, F.col("reason")))
-    with new_edition(rows.sparkSession, output) as edition:
-        failures = write_tables(_in_parts(rows, sizes), edition)
-        sized = join_unique(verdicts, sizes, ["file_id"], "left")
-        outcomes, totals = checkpoint_observing(
-            join_unique(sized, failures.frame, ["file_id"], "left").select(
-                "file_id", "file_name", "data_rows", "repaired_rows", error.alias("error")
-            ),
-            succeeded=F.count_if(F.isnull("error")),
-            total=F.count("*"),
-            repaired_rows=F.coalesce(F.sum("repaired_rows"), F.lit(0)),
-        )
-        write_csv(outcomes, f"{edition}/report")
+    failures = write_tables(_in_parts(rows, sizes), f"{folder}/files")
+    sized = join_unique(verdicts, sizes, ["file_id"], "left")
+    outcomes, totals = checkpoint_observing(
+        join_unique(sized, failures.frame, ["file_id"], "left").select(
+            "file_id", "file_name", "data_rows", "repaired_rows", error.alias("error")
+        ),
+        succeeded=F.count_if(F.isnull("error")),
+        total=F.count("*"),
+        repaired_rows=F.coalesce(F.sum("repaired_rows"), F.lit(0)),
+    )
+    write_csv(outcomes, f"{folder}/report")
     return totals
 
 
+def _rewrite(
+    title: str,
+    tables_of: Callable[[DataFrame, DataFrame], DataFrame],
+    deliveries: Deliveries,
+    output: str,
+    preamble: int | None,
+) -> DataFrame:
+    totals: Counter[str] = Counter()
+
+    def finish(part: Deliveries) -> DataFrame:
+        if preamble is None:
+            verdicts = checkpoint(with_header(gate_files(read_heads(part))))
+        else:
+            verdicts = by_header(find_headers(part, preamble))
+        ready = verdicts.where(F.col("status") == READY)
+        rows = checkpoint(tables_of(part.lines_of(ready), ready))
+        # Files that had to wait join the output that the others have been published as.
+        replacing = replacing_output(rows.sparkSession, output)
+        with nullcontext(current_output(output)) if totals else replacing as folder:
+            totals.update(write_files(rows, verdicts, folder))
+        return rows
+
+    rows = reduce(DataFrame.unionByName, finish_apart(deliveries, finish))
+    report(title, totals)
+    return rows
+
+
 def _in_parts(rows: DataFrame, sizes: DataFrame) -> DataFrame:
     """The rows with their ``destination``, and the header once for every part of its file."""
     part_rows = int(rows.sparkSession.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
@@ -77,6 +114,5 @@ def _in_parts(rows: DataFrame, sizes: DataFrame) -> DataFrame:
         *rows.columns, F.explode(all_parts).alias("part")
     )
     body = rows.where("row_no > 0").withColumn("part", F.floor(F.col("row_no") / part_rows))
-    prefix = F.when(F.col("part") == 0, "").otherwise(F.format_string("part-%06d-", "part"))
-    destination = F.concat("file_id", F.lit("/"), prefix, "file_name")
+    destination = F.format_string("%d/%s/part-%06d.csv", "file_id", "file_name", "part")
     return headers.unionByName(body).withColumn("destination", destination)

@@ -1,5 +1,7 @@
 """Sorting the files of a landing folder into one folder per layout."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +12,13 @@ from chargeloom.operators.layouts import (
     classify_layouts,
     plan_routes,
 )
+from chargeloom.plans.isolation import finish_apart
 from chargeloom.reporting import report
 from chargeloom.scaling.checkpoints import checkpoint_observing
 from chargeloom.scaling.joins import join_unique
-from chargeloom.sources.commits import new_edition
 from chargeloom.sources.csv_export import write_csv
 from chargeloom.sources.landing import LandingFolder
-from chargeloom.sources.plain_files import copy_files
+from chargeloom.sources.plain_files import copy_files, replacing_output
 
 
 def route_by_layout(
@@ -25,12 +27,13 @@ def route_by_layout(
     dry_run: bool = False,
     matching: HeaderMatching = DEFAULT_MATCHING,
 ) -> DataFrame:
-    """Copy each recognized file to ``<layout>/<name>`` in a new edition of ``output``.
+    """Copy each recognized file to ``<layout>/<name>`` in ``output``, replacing what was there.
 
     Files that fit no layout, or cannot be copied, stay where they are and are listed under
     ``held``. Returns every file's layout and destination; a ``dry_run`` does only that.
     """
-    classified = classify_layouts(read_heads(folder.read()), matching).drop("records")
+    heads = finish_apart(folder.read(), lambda part: read_heads(part, matching.preamble + 1))
+    classified = classify_layouts(reduce(DataFrame.unionByName, heads), matching).drop("records")
     routes, counts = checkpoint_observing(
         plan_routes(classified), files=F.count("*"), routed=F.count("destination")
     )
@@ -42,9 +45,9 @@ def route_by_layout(
 def _copy(routes: DataFrame, output: str) -> int:
     """Copy the routed files and list the others; returns the number of failed copies."""
     reason = F.coalesce("write_error", "read_error", F.when(F.isnull("layout"), "No layout fits"))
-    with new_edition(routes.sparkSession, output) as edition:
-        failures = copy_files(routes.where("destination IS NOT NULL"), edition)
-        outcomes = join_unique(routes, failures.frame, ["file_id"], "left")
+    with replacing_output(routes.sparkSession, output) as edition:
+        copies = copy_files(routes.where("destination IS NOT NULL"), edition)
+        outcomes = join_unique(routes, copies.frame, ["file_id"], "left")
         held = outcomes.select("file_id", "file_path", reason.alias("reason")).dropna()
         write_csv(held, f"{edition}/held")
-    return failures.rows
+    return copies.metrics["failed"]

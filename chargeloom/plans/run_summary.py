@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeloom.functions.dates import utc_date
-from chargeloom.operators.gate import FAILED, READY, gate_deliveries, ready_files
+from chargeloom.operators.gate import FAILED, NO_CHARGES, READY, gate_deliveries, ready_files
 from chargeloom.operators.loads import with_charge_rows
-from chargeloom.operators.unpivot import mapped_rows, tall_charges
+from chargeloom.operators.unpivot import from_mapped_rows, tall_charges
 from chargeloom.scaling.joins import join_unique
 from chargeloom.sources.deliveries import Deliveries
 from chargeloom.sources.warehouse import SnapshotTable, Warehouse
@@ -22,7 +22,8 @@ _OUTCOME_COLUMNS = (
 def file_outcomes(deliveries: Deliveries, payer_prefixes: Sequence[str]) -> DataFrame:
     """Per file: 'ignored', 'failed', 'no_charges' or 'loaded', with the reason and row counts."""
     verdicts = gate_deliveries(deliveries)
-    charges = tall_charges(mapped_rows(deliveries.lines, ready_files(verdicts), payer_prefixes))
+    ready = ready_files(verdicts)
+    charges = from_mapped_rows(tall_charges, deliveries.lines_of(ready), ready, payer_prefixes)
     files = with_charge_rows(deliveries.files, charges)
     line_counts = deliveries.lines.groupBy("file_id").count()
     for facts in (verdicts.select("file_id", "status", "reason"), line_counts):
@@ -33,7 +34,7 @@ def file_outcomes(deliveries: Deliveries, payer_prefixes: Sequence[str]) -> Data
     outcome = F.when(is_ignored, "ignored").when(is_failed, FAILED).when(is_bare, "no_charges")
     reason = (
         F.when(is_ignored, "Not a CSV file")
-        .when(is_bare, "No row has a CPT code and a standard charge")
+        .when(is_bare, NO_CHARGES)
         .otherwise(F.col("reason"))
     )
     return files.select(

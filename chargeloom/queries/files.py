@@ -1,5 +1,8 @@
 """Queries on the delivered files: their formats, records, headers and unpivoted rows."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chargeloom.functions.file_names import CSV_FILES, DELIMITED_FILES
@@ -125,20 +128,20 @@ def split_payer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpivot_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per data row and numbered pair of code columns."""
     tables = InputTables(spark, data_dir)
-    return unpivot.unpivot_codes(_mapped_rows(tables, _ready_files(tables)))
+    return _from_rows(unpivot.unpivot_codes, tables, _ready_files(tables))
 
 
 def unpivot_payer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per data row and payer plan."""
     tables = InputTables(spark, data_dir)
-    return unpivot.unpivot_payers(_mapped_rows(tables, _ready_files(tables)))
+    return _from_rows(unpivot.unpivot_payers, tables, _ready_files(tables))
 
 
 def count_load_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ready file, the unpivoted rows that a load keeps, and those that each rule drops."""
     tables = InputTables(spark, data_dir)
     ready = _ready_files(tables)
-    return unpivot.count_drops(_mapped_rows(tables, ready), ready)
+    return _from_rows(partial(unpivot.count_drops, files=ready), tables, ready)
 
 
 def find_unmapped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +152,7 @@ def find_unmapped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_code_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code types in the ready files, and the spellings of CPT that a load passes over."""
     tables = InputTables(spark, data_dir)
-    return unpivot.count_code_types(_mapped_rows(tables, _ready_files(tables)))
+    return _from_rows(unpivot.count_code_types, tables, _ready_files(tables))
 
 
 def summarize_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,5 +175,5 @@ def _delimited_heads(tables: InputTables) -> DataFrame:
     return read_heads(tables.deliveries().named(DELIMITED_FILES))
 
 
-def _mapped_rows(tables: InputTables, ready: DataFrame) -> DataFrame:
-    return unpivot.mapped_rows(tables["file_lines"], ready, tables.payer_prefixes())
+def _from_rows(result_of: Callable, tables: InputTables, ready: DataFrame) -> DataFrame:
+    return unpivot.from_mapped_rows(result_of, tables["file_lines"], ready, tables.payer_prefixes())

@@ -35,6 +35,11 @@ class Measured:
         """Whether the measured size is within the session's broadcast threshold."""
         return self.size_bytes <= _broadcast_limit(self.frame.sparkSession)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The frame for a join without hot keys: broadcast if it fits, and else merged."""
+        return self.frame.hint("broadcast" if self.fits_broadcast else "merge")
+
     def narrowed(self, frame: DataFrame) -> "Measured":
         """``frame``, a filter or projection of this one, with these sizes as upper bounds."""
         return replace(self, frame=frame)

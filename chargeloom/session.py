@@ -48,12 +48,17 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    chosen = spark.conf.getAll
-    for name, value in SQL_DEFAULTS.items():
-        spark.conf.set(name, chosen.get(name, value))
+    set_defaults(spark, SQL_DEFAULTS)
     return spark
 
 
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply those of the ``defaults`` for which the session has no value of its own."""
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, set up for ``DataFrame.checkpoint``.
 

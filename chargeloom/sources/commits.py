@@ -7,25 +7,32 @@ output has one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from chargeloom.reporting import LOGGER
 from chargeloom.sources.hadoop import HadoopPath
 
 
 class Commits:
-    """The markers of one output, kept in its ``_commits`` folder."""
+    """The markers of one output, kept in its ``_commits`` folder.
+
+    They are listed when first needed, and again only after a ``refresh``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._markers = HadoopPath(spark, f"{folder}/_commits")
+        self._names: list[str] | None = None
+
+    def refresh(self) -> None:
+        """Forget the listing, to which another session may have added."""
+        self._names = None
 
     def published(self) -> list[str]:
         """The names of the published commits, oldest first."""
-        return self._markers.child_names()
+        if self._names is None:
+            self._names = self._markers.child_names()
+        return self._names
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label was published."""
@@ -39,7 +46,9 @@ class Commits:
 
     def publish(self, commit: str) -> None:
         """Make everything that was written under ``commit`` visible."""
+        earlier = self.published()
         self._markers.create_child(commit)
+        self._names = [*earlier, commit]
 
 
 def commit_folder(folder: str, commit: str) -> str:
@@ -50,19 +59,3 @@ def commit_folder(folder: str, commit: str) -> str:
 def commit_label(commit: Column) -> Column:
     """The label within a commit's name."""
     return F.split_part(commit, F.lit("."), F.lit(2))
-
-
-@contextmanager
-def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield a path to write to, which replaces the current edition of ``folder`` on success."""
-    commits = Commits(spark, folder)
-    commit = commits.begin()
-    yield commit_folder(folder, commit)
-    commits.publish(commit)
-    LOGGER.info("Published %s", commit_folder(folder, commit))
-
-
-def current_edition(spark: SparkSession, folder: str) -> str | None:
-    """The path of the edition that was published last, if any."""
-    names = Commits(spark, folder).published()
-    return commit_folder(folder, names[-1]) if names else None

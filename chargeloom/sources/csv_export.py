@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chargeloom.columns import quoted, text_schema
-from chargeloom.sources.commits import current_edition, new_edition
+from chargeloom.sources.hadoop import HadoopPath
+from chargeloom.sources.plain_files import current_output, replacing_output
 
 # Neither gzip nor quoted line feeds can be read in splits, so the files are kept small instead.
 ROWS_PER_FILE = 1_000_000
@@ -19,7 +20,7 @@ _DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
 def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
-    """Write ``rows`` to the new folder ``path``, as files that each have a header."""
+    """Add ``rows`` to the folder ``path``, as files that each have a header."""
     rows.write.options(
         **_DIALECT,
         lineSep="\n",
@@ -27,14 +28,14 @@ def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(path)
+    ).csv(path, mode="append")
 
 
 def write_export(rows: DataFrame, folder: str, compression: str = "none") -> str:
     """Publish ``rows`` as the current export in ``folder``, and return the path of its files."""
-    with new_edition(rows.sparkSession, folder) as edition:
-        write_csv(rows, edition, compression)
-    return edition
+    with replacing_output(rows.sparkSession, folder) as incoming:
+        write_csv(rows, incoming, compression)
+    return current_output(folder)
 
 
 def read_export(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -42,11 +43,11 @@ def read_export(spark: SparkSession, path: str, columns: Sequence[str] | None =
 
     Naming the ``columns`` saves the pass that reads them from the header.
     """
-    edition = current_edition(spark, path)
+    is_export = HadoopPath(spark, current_output(path)).exists()
     # With a null marker that no text equals, only an unquoted empty cell is read as null.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    if edition:
+    if is_export:
         reader = reader.option("lineSep", "\n")
     if columns:
         reader = reader.schema(text_schema(map(quoted, columns)))
-    return reader.csv(edition or path)
+    return reader.csv(current_output(path) if is_export else path)

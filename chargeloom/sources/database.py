@@ -1,12 +1,22 @@
-"""All-text tables in a relational database, over JDBC."""
+"""All-text tables in a relational database, over JDBC, that take each load exactly once.
+
+Beside its text columns, a table has ``row_no``, an indexed key by which reads are split, the
+``load_id`` of each row and the run that inserted it. ``<table>_loads`` lists the finished loads.
+"""
 
 import os
-from collections.abc import Sequence
-from contextlib import closing
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
+from chargeloom.columns import text_schema
+from chargeloom.scaling.checkpoints import checkpoint
+from chargeloom.session import local_table
 from chargeloom.sources.hadoop import jvm_class
 from chargeloom.sources.warehouse import checked_name
 
@@ -17,6 +27,8 @@ DEFAULT_SCHEMA = "staging"
 DEFAULT_CONNECTIONS = 8
 ROWS_PER_BATCH = 10_000
 
+_STAGING_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -54,44 +66,121 @@ class Database:
             {name: value for name, value in login.items() if value},
         )
 
-    def create_schema(self) -> None:
-        """Create the schema unless the database has it; Spark's writer creates only tables."""
-        login = jvm_class(self.spark, "java.util.Properties")()
-        for name, value in self.properties.items():
-            login.setProperty(name, value)
-        manager = jvm_class(self.spark, "java.sql.DriverManager")
-        with closing(manager.getConnection(self.url, login)) as connection:
-            schemas = connection.getMetaData().getSchemas()
-            while schemas.next():
-                if schemas.getString(1).lower() == self.schema.lower():
-                    return
-            connection.createStatement().executeUpdate(f"CREATE SCHEMA {checked_name(self.schema)}")
+    def create_table(self, table: str, columns: Sequence[str]) -> None:
+        """Create the schema, and ``table`` with the database's unbounded text type, if absent."""
+        name, loads = self._table(table), f"{table}_loads"
+        with self._transaction() as connection:
+            catalog = connection.getMetaData()
+            if (self.schema.lower(),) not in _names(catalog.getSchemas(), 1):
+                connection.createStatement().executeUpdate(f"CREATE SCHEMA {self.schema}")
+            tables = _names(catalog.getTables(None, None, "%", None), 2, 3)
+        if (self.schema.lower(), loads.lower()) in tables:
+            return
+        schema = f"{text_schema(columns)}, load_id BIGINT, loaded_in_run INT, row_no BIGINT"
+        self._insert(local_table(self.spark, [], schema), table)
+        self._execute(
+            f'CREATE INDEX {table}_row_no ON {name} ("row_no")',
+            f'CREATE TABLE {name}_loads ("load_id" BIGINT PRIMARY KEY, "loaded_in_run" INT)',
+        )
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Append ``rows``, creating ``table`` with the database's unbounded text type if absent.
+    def finished_loads(self, table: str) -> DataFrame:
+        """``load_id`` and ``loaded_in_run`` of the loads that ``table`` holds."""
+        return self._reader(f"{table}_loads").load()
 
-        Each task inserts its rows in one transaction.
-        """
-        limits = {"batchsize": str(ROWS_PER_BATCH), "numPartitions": str(self.connections)}
-        rows.write.jdbc(self.url, self._table(table), "append", {**self.properties, **limits})
+    def last_run(self, table: str) -> int:
+        """The greatest ``loaded_in_run`` of ``table``, or 0."""
+        return self._number('MAX("loaded_in_run")', f"{table}_loads")
 
-    def read(self, table: str, slice_by: Sequence[str]) -> DataFrame:
-        """Read ``table`` over all connections; projections and filters are pushed down.
+    def append_loads(self, rows: DataFrame, table: str, run_no: int) -> None:
+        """Append ``rows``, which are whole loads with their ``load_id``, all or none of them.
 
-        An all-text table has no key to split on, so rows are dealt out by the total length of the
-        ``slice_by`` columns, which should vary from row to row.
+        Tasks fill a staging table, and one transaction moves its rows and records their loads. A
+        task that is retried after it has committed shows in the count, and the staging starts over.
         """
-        length = " + ".join(f'COALESCE(LENGTH("{name}"), 0)' for name in slice_by)
-        slices = [f"MOD({length}, {self.connections}) = {n}" for n in range(self.connections)]
+        numbered, count = self._numbered(rows, self._number('MAX("row_no")', table) + 1)
+        numbered = numbered.withColumn("loaded_in_run", F.lit(run_no))
+        columns = ", ".join(f'"{name}"' for name in numbered.columns)
+        for _ in range(_STAGING_ATTEMPTS):
+            staging = f"incoming_{uuid.uuid4().hex}"
+            self._insert(numbered.limit(0), staging)
+            try:
+                self._insert(numbered, staging)
+                if self._number("COUNT(*)", staging) == count:
+                    source = f"FROM {self._table(staging)}"
+                    self._execute(
+                        f"INSERT INTO {self._table(table)} ({columns}) SELECT {columns} {source}",
+                        f"INSERT INTO {self._table(table)}_loads"
+                        f' SELECT DISTINCT "load_id", "loaded_in_run" {source}',
+                    )
+                    return
+            finally:
+                self._execute(f"DROP TABLE {self._table(staging)}")
+        raise RuntimeError(f"Retried tasks kept repeating rows for {table}; nothing was added.")
+
+    def read(self, table: str) -> DataFrame:
+        """Read ``table`` by ranges of its key; projections and filters are pushed down."""
+        end = self._number('MAX("row_no")', table) + 1
+        ranges = {"lowerBound": 0, "upperBound": end, "numPartitions": min(self.connections, end)}
         # Derby cannot compare unbounded text, so its rows are filtered in Spark.
         compares_text = not self.url.startswith("jdbc:derby:")
-        options = {"fetchsize": str(ROWS_PER_BATCH), "pushDownPredicate": str(compares_text)}
-        return self.spark.read.jdbc(
-            self.url,
-            self._table(table),
-            predicates=slices,
-            properties={**self.properties, **options},
+        reader = self._reader(table).option("pushDownPredicate", compares_text)
+        return reader.load(partitionColumn="row_no", **ranges).drop("row_no")
+
+    def _numbered(self, rows: DataFrame, first: int) -> tuple[DataFrame, int]:
+        """The stored ``rows`` with consecutive numbers as ``row_no``, and how many they are."""
+        dealt = checkpoint(
+            rows.repartition(self.connections).withColumns(
+                {"part": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
+            )
         )
+        shift, total = F.lit(0), 0
+        parts = dealt.groupBy("part").agg(F.min("row_no"), F.count("*"))
+        for part, least, count in parts.collect():
+            shift = F.when(F.col("part") == part, first + total - least).otherwise(shift)
+            total += count
+        return dealt.withColumn("row_no", F.col("row_no") + shift).drop("part"), total
+
+    def _reader(self, table: str) -> DataFrameReader:
+        source = {"url": self.url, "dbtable": self._table(table), "fetchsize": ROWS_PER_BATCH}
+        return self.spark.read.format("jdbc").options(**source, **self.properties)
+
+    def _insert(self, rows: DataFrame, table: str) -> None:
+        limits = {"batchsize": str(ROWS_PER_BATCH), "numPartitions": str(self.connections)}
+        rows.write.jdbc(self.url, self._table(table), "append", {**self.properties, **limits})
+
+    def _number(self, aggregate: str, table: str) -> int:
+        with self._transaction() as connection:
+            query = f"SELECT {aggregate} FROM {self._table(table)}"
+            found = connection.createStatement().executeQuery(query)
+            found.next()
+            return found.getLong(1)
+
+    def _execute(self, *statements: str) -> None:
+        with self._transaction() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        login = jvm_class(self.spark, "java.util.Properties")()
+        for name, value in self.properties.items():
+            login.setProperty(name, value)
+        manager = jvm_class(self.spark, "java.sql.DriverManager")
+        with closing(manager.getConnection(self.url, login)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def _table(self, table: str) -> str:
         return f"{checked_name(self.schema)}.{checked_name(table)}"
+
+
+def _names(rows: JavaObject, *columns: int) -> set[tuple[str, ...]]:
+    """Some ``columns`` of a JDBC result, in lower case."""
+    found = set()
+    while rows.next():
+        found.add(tuple((rows.getString(column) or "").lower() for column in columns))
+    return found

@@ -1,12 +1,22 @@
-"""Delivered files as two DataFrames, wherever their bytes are kept."""
+"""Delivered files and their lines, wherever their bytes are kept."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargeloom.functions.encoding import LATIN_1, is_utf8
 from chargeloom.functions.file_names import name_matches
+from chargeloom.functions.text import is_blank, matches
+from chargeloom.scaling.checkpoints import checkpoint
 from chargeloom.scaling.joins import join_unique
+from chargeloom.sources.file_systems import read_lines
+
+# This many lines of each file are its opening. It nearly always covers the header.
+OPENING_LINES = 16
+
+_LINE_COLUMNS = ["file_id", "line_no", "line_bytes"]
 
 
 @dataclass(frozen=True)
@@ -14,27 +24,89 @@ class Deliveries:
     """A set of delivered files.
 
     Attributes:
-        files: One row per file: ``file_id``, ``folder``, ``file_name``, ``landed_at``, the columns
-            of ``with_line_range``, and ``read_error``, which is null unless the file's bytes could
-            not be read in full.
-        lines: One row per physical line: ``file_id``, ``line_no`` and the undecoded
-            ``line_bytes``. Line numbers give the order and may have gaps. Lines of files that are
-            not listed are ignored.
-        marks_removed: Whether the reader has already dropped each file's byte order mark.
+        files: One row per file: ``file_id``, ``file_name``, ``landed_at``, ``first_line_no``,
+            ``last_line_no``, ``read_error``, which is null unless the file is not to be read, and
+            ``record_budget``: the size, if any, beyond which one of its records stops a job with
+            ``OversizedRecords`` instead of being put together.
+        openings: Lines that include each file's ``opening_candidates``.
+        reader: Gives the lines of some rows of ``files``, and maybe those of others.
     """
 
     files: DataFrame
-    lines: DataFrame
-    marks_removed: bool = False
+    openings: DataFrame
+    reader: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def in_tables(cls, files: DataFrame, lines: DataFrame) -> "Deliveries":
+        """The ``files`` whose physical ``lines`` are rows of a table."""
+        return cls(_described(files, lines, F.lit(None).cast("string")), lines, lambda _: lines)
+
+    @classmethod
+    def in_storage(cls, files: DataFrame) -> "Deliveries":
+        """The ``files`` at their ``file_path``; see ``read_lines``.
+
+        One pass finds out which of them can be read, and stores a few lines of each.
+        """
+        lines = read_lines(files, lenient=True)
+        landmarks = checkpoint(opening_candidates(lines, F.col("is_last"), F.isnull("error")))
+        return cls(
+            checkpoint(_described(files, landmarks, F.max("error"))),
+            landmarks.where("error IS NULL").select(_LINE_COLUMNS),
+            lambda readable: read_lines(readable).select(_LINE_COLUMNS),
+        )
+
+    @property
+    def lines(self) -> DataFrame:
+        """``file_id``, ``line_no`` and the undecoded ``line_bytes``; the numbers may have gaps."""
+        return self.lines_of(self.files)
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """Like ``lines``, but without opening any other than these ``files``."""
+        return self.reader(files.where("read_error IS NULL"))
+
+    def where(self, condition: Column) -> "Deliveries":
+        """Only the files that meet the ``condition``."""
+        return replace(self, files=self.files.where(condition))
 
     def named(self, patterns: tuple[str, ...]) -> "Deliveries":
         """Only the files whose name fits one of the wildcard patterns, in any case."""
-        return replace(self, files=self.files.where(name_matches("file_name", patterns)))
+        return self.where(name_matches("file_name", patterns))
+
+    def failing(self, file_id: int, error: str) -> "Deliveries":
+        """The same files, with a ``read_error`` for one of them."""
+        errors = F.when(F.col("file_id") == file_id, error).otherwise(F.col("read_error"))
+        return replace(self, files=self.files.withColumn("read_error", errors))
+
+    def with_record_budget(self, size: int) -> "Deliveries":
+        """The same files, each with this ``record_budget``."""
+        return replace(self, files=self.files.withColumn("record_budget", F.lit(size).cast("long")))
+
+
+def opening_candidates(lines: DataFrame, *other_kinds: Column) -> DataFrame:
+    """Per file, a bounded set of lines that settles its opening and its encoding, with ``is_utf8``.
+
+    Which lines are blank depends on the encoding, and the encoding on every line. Keeping the
+    first few lines of each kind (valid or not, blank or not under either encoding) answers both
+    questions at once. Spark applies the limit before the shuffle, so a long file sends no more
+    than that from each task.
+    """
+    line = F.col("line_bytes")
+    may_be_blank = ~line.between(b"!", b"~")
+    kinds = {
+        "is_utf8": is_utf8(line),
+        "blank_in_utf8": may_be_blank & is_utf8(line) & is_blank(line.cast("string")),
+        "blank_in_cp1252": may_be_blank & matches(F.decode(line, LATIN_1), r"[\t-\r \xA0]*+"),
+    }
+    of_its_kind = Window.partitionBy("file_id", *kinds, *other_kinds).orderBy("line_no")
+    placed = lines.withColumns(kinds).withColumn("place", F.row_number().over(of_its_kind))
+    return placed.where(F.col("place") <= OPENING_LINES).select(*lines.columns, "is_utf8")
 
 
-def with_line_range(files: DataFrame, lines: DataFrame, *aggregates: Column) -> DataFrame:
-    """Add ``first_line_no``, ``last_line_no`` and any other aggregates of each file's lines."""
-    ranges = lines.groupBy("file_id").agg(
-        F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"), *aggregates
+def _described(files: DataFrame, lines: DataFrame, read_error: Column) -> DataFrame:
+    found = lines.groupBy("file_id").agg(
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
+        read_error.alias("read_error"),
     )
-    return join_unique(files, ranges, ["file_id"], "left")
+    no_budget = F.lit(None).cast("bigint")
+    return join_unique(files, found, ["file_id"], "left").withColumn("record_budget", no_budget)

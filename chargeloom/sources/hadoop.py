@@ -1,7 +1,7 @@
 """What the jobs need from the session's file systems and PySpark has no call for."""
 
 from py4j.java_gateway import JavaClass
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class HadoopPath:
@@ -37,23 +37,16 @@ class HadoopPath:
         """Create this folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._path)
 
+    def rename_to(self, other: "HadoopPath") -> None:
+        """Give this file or folder a path that does not exist yet."""
+        if not self._file_system.rename(self._path, other._path):
+            raise OSError(f"Could not rename {self} to {other}.")
+
     def create_child(self, name: str) -> None:
         """Create an empty file in this folder; fails if it exists."""
         self._file_system.create(self._path_class(self._path, name), False).close()
 
 
-def input_files(scan: DataFrame) -> DataFrame:
-    """``scan.inputFiles()`` as the column ``value``, without passing each path through Python.
-
-    Unlike the rows of a scan, its input files include the empty ones.
-    """
-    spark = scan.sparkSession
-    sequences = jvm_class(spark, "scala.collection.immutable.ArraySeq")
-    paths = sequences.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = jvm_class(spark, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
-
-
 def jvm_class(spark: SparkSession, name: str) -> JavaClass:
     """The class of that name in the session's JVM."""
     return getattr(spark._jvm, name)

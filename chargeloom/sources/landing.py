@@ -1,50 +1,23 @@
-"""Reading delivered files from a landing folder and its subfolders.
+"""Delivered files in a landing folder and its subfolders, whatever they are called."""
 
-As everywhere in Spark, names that begin with a dot or an underscore are hidden. Uploads should
-use such a name until they are complete.
-"""
-
-import codecs
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeloom.functions.encoding import LATIN_1, has_bom
-from chargeloom.functions.file_names import CSV_FILES, base_name
-from chargeloom.scaling.checkpoints import Measured, checkpoint, measure
-from chargeloom.scaling.joins import join_lookup, join_unique
-from chargeloom.sources.deliveries import Deliveries, with_line_range
-from chargeloom.sources.hadoop import HadoopPath, input_files
+from chargeloom.functions.file_names import CSV_FILES, base_name, name_matches
+from chargeloom.scaling.checkpoints import checkpoint, checkpoint_observing
+from chargeloom.scaling.joins import join_unique
+from chargeloom.sources.deliveries import Deliveries
+from chargeloom.sources.file_systems import list_under
+from chargeloom.sources.hadoop import HadoopPath
 
 # A function that keeps some rows of ``LandingFolder.list_files``.
 FileChoice = Callable[[DataFrame], DataFrame]
 
-# Streams forget files older than this, so it is as good as never.
-ANY_FILE_AGE = "36500d"
-
-# Files up to this size are read in one piece, which opens them several times faster. Larger ones
-# are read in splits, by many tasks.
-SMALL_FILE_BYTES = 4 << 20
-
-_READ_OPTIONS = {
-    "recursiveFileLookup": True,
-    "ignoreCorruptFiles": True,
-    "ignoreMissingFiles": True,
-    "lineSep": "\n",
-}
-_FILE_SOURCE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_FILE_URI = "_metadata.file_path AS file_uri"
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{},]")
-
-# A task's rows are counted in the low 33 bits of monotonically_increasing_id.
-_ROW_BITS = 33
-
-# By how much a file's size may exceed its lines, each counted with a line feed: the last line may
-# lack that byte, and the reader drops the three of a byte order mark.
-_UNREAD_BYTES = (-1, 0, 2, 3)
+GROUP_BYTES_SETTING = "spark.chargeloom.bytesPerCommit"
+DEFAULT_GROUP_BYTES = 512 << 30
 
 
 class LandingFolder:
@@ -70,147 +43,71 @@ class LandingFolder:
         if not location.exists():
             raise FileNotFoundError(f"There is no landing folder or file at {path}.")
         self.spark = spark
-        self._source = _literal_glob(str(location))
-        self._options = {**_READ_OPTIONS, "pathGlobFilter": _any_case_glob(patterns)}
+        self._patterns = patterns
         self._register = register
         self._recursive = recursive
-        root = location.without_scheme()
-        self._origin = str(location).removesuffix(root)
-        self._root = root.rpartition("/")[0] if location.is_file() else root.rstrip("/")
+        whole = str(location) if location.is_file() else f"{location}/"
+        self.root, _, self._start = whole.rpartition("/")
 
     def list_files(self) -> DataFrame:
         """One row per file, without opening any.
 
         The columns are ``file_id``, ``folder``, ``file_name``, ``landed_at``, ``file_path``,
-        ``size_bytes``, and, null for an empty file, ``modified_at`` and ``file_uri``.
+        ``stored_as`` (the path within the folder), ``size_bytes`` and ``modified_at``.
         """
-        return self._describe(self._scan("binaryFile"))
+        return self.identify(self._entries(self.spark.range(1, numPartitions=1)))
 
     def read(self, *choices: FileChoice) -> Deliveries:
-        """The files that all ``choices`` keep, with their lines.
+        """The files that all ``choices`` keep. No other is opened, and no text is copied."""
+        return Deliveries.in_storage(checkpoint(chosen(self.list_files(), *choices)))
+
+    def arrivals(self) -> DataFrame:
+        """A stream of each file, however old, as it appears or changes; see ``identify``.
 
-        The folder is read once, into a checkpoint, so that all later steps see the same bytes. A
-        file that cannot be read does not fail the job: its bytes do not add up to its size, and it
-        gets a ``read_error`` instead.
+        Tasks list the folder in every batch, and the state store remembers what they have seen.
         """
-        scan = self._scan("binaryFile")
-        chosen = measure(
-            reduce(lambda files, choose: choose(files), choices, self._describe(scan)),
-            oldest=F.min(F.unix_micros("modified_at")),
-            newest=F.max(F.unix_micros("modified_at")),
-            large_files=F.count_if(F.col("size_bytes") > SMALL_FILE_BYTES),
-        )
-        lines = checkpoint(self._lines_of(chosen, scan))
-        return Deliveries(_with_read_error(chosen.frame, lines), lines, marks_removed=True)
-
-    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the ``file_uri`` of each non-empty file, however old, as it appears."""
-        reader = self.spark.readStream.options(**self._options, maxFileAge=ANY_FILE_AGE)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(self._source, "binaryFile", _FILE_SOURCE_SCHEMA).selectExpr(_FILE_URI)
-
-    def _scan(self, file_format: str) -> DataFrame:
-        return self.spark.read.load(self._source, file_format, **self._options)
-
-    def _lines_of(self, chosen: Measured, scan: DataFrame) -> DataFrame:
-        ids = chosen.narrowed(chosen.frame.select("file_uri", "file_id"))
-        # Spark applies this to the listing, so the files of other runs mostly stay unopened.
-        in_period = F.unix_micros("_metadata.file_modification_time").between(
-            chosen.metrics["oldest"], chosen.metrics["newest"]
-        )
-        is_small = F.col("_metadata.file_size") <= SMALL_FILE_BYTES
-        contents = scan.where(in_period & is_small).selectExpr(_FILE_URI, "content")
-        lines = _split_contents(join_lookup(contents, ids, ["file_uri"]))
-        if chosen.metrics["large_files"]:
-            numbered = _number_lines(self._scan("text").where(in_period & ~is_small))
-            lines = lines.unionByName(join_lookup(numbered, ids, ["file_uri"]).drop("file_uri"))
-        return lines
-
-    def _describe(self, scan: DataFrame) -> DataFrame:
+        batches = self.spark.readStream.options(rowsPerBatch=1, numPartitions=1)
+        return self._entries(batches.format("rate-micro-batch").load()).dropDuplicates()
+
+    def identify(self, entries: DataFrame) -> DataFrame:
+        """A batch of ``arrivals`` with the columns of ``list_files``."""
         identity = {
             "file_id": F.xxhash64("file_path", "size_bytes", "modified_at"),
             "folder": F.regexp_replace("stored_as", r"/?[^/]*\z", ""),
             "file_name": base_name("stored_as"),
-            "landed_at": F.coalesce("modified_at", F.current_timestamp()),
+            "landed_at": F.col("modified_at"),
         }
-        files = self._stored_files(scan)
+        files = entries.withColumn("file_path", F.concat(F.lit(f"{self.root}/"), "stored_as"))
         if self._register is not None:
             files = join_unique(files, _by_stored_path(self._register), ["stored_as"], "left")
             identity = {name: F.coalesce(name, value) for name, value in identity.items()}
-        return files.withColumns(identity).select(
-            *identity, "file_path", "size_bytes", "modified_at", "file_uri"
-        )
-
-    def _stored_files(self, scan: DataFrame) -> DataFrame:
-        sized = scan.selectExpr(_FILE_URI, "length", "modificationTime AS modified_at")
-        files = join_unique(
-            input_files(scan).select(self._decoded("value").alias("file_path")),
-            sized.withColumn("file_path", self._decoded("file_uri")),
-            ["file_path"],
-            "left",
-        ).withColumns(
-            {
-                "size_bytes": F.zeroifnull("length"),
-                "stored_as": F.substr("file_path", F.lit(len(f"{self._origin}{self._root}/") + 1)),
-            }
-        )
-        return files if self._recursive else files.where(~F.col("stored_as").contains("/"))
-
-    def _decoded(self, uri: str) -> Column:
-        """A file's URI as the path that Hadoop takes."""
-        local = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
-        escaped_plus = F.replace(local, F.lit("+"), F.lit("%2B"))
-        return F.concat(F.lit(self._origin), F.url_decode(escaped_plus))
-
-
-def _split_contents(files: DataFrame) -> DataFrame:
-    """Split as Spark's text source would; Latin-1 carries any bytes through the split unchanged."""
-    content = F.col("content")
-    unmarked = F.when(has_bom(content), F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1)))
-    text = F.decode(unmarked.otherwise(content), LATIN_1)
-    lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\n]*+)\n?"), 1)
-    return files.select("file_id", F.posexplode(lines).alias("line_no", "line")).select(
-        "file_id", F.col("line_no").cast("bigint"), F.encode("line", LATIN_1).alias("line_bytes")
-    )
-
-
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of a text scan by their split, then by their row within its task.
-
-    Only a file's last split can be shorter than the others, which at most raises its number.
-    """
-    split_no = F.expr("_metadata.file_block_start DIV _metadata.file_block_length")
-    bounded = F.least(split_no, F.lit(2 ** (63 - _ROW_BITS) - 1))
-    line_no = F.shiftleft(bounded, _ROW_BITS) + F.monotonically_increasing_id() % 2**_ROW_BITS
-    line_bytes = F.col("value").cast("binary")
-    return text.select(F.expr(_FILE_URI), line_no.alias("line_no"), line_bytes.alias("line_bytes"))
+        return files.withColumns(identity).select(*identity, "file_path", *entries.columns)
 
+    def _entries(self, one_row: DataFrame) -> DataFrame:
+        start = one_row.select(F.lit(self._start).alias("path"))
+        found = list_under(self.root, start, self._recursive).withColumnRenamed("path", "stored_as")
+        return found.where(name_matches(base_name("stored_as"), self._patterns))
 
-def _with_read_error(files: DataFrame, lines: DataFrame) -> DataFrame:
-    got = F.zeroifnull("bytes_read")
-    read_error = F.when(
-        ~(F.col("size_bytes") - got).isin(*_UNREAD_BYTES),
-        F.format_string("Unreadable file: got %d of %d bytes", got, "size_bytes"),
-    )
-    counted = with_line_range(files, lines, F.sum(F.length("line_bytes") + 1).alias("bytes_read"))
-    return counted.withColumn("read_error", read_error).drop("bytes_read", "file_uri")
+
+def chosen(files: DataFrame, *choices: FileChoice) -> DataFrame:
+    """The listed ``files`` that all ``choices`` keep."""
+    return reduce(lambda kept, choose: choose(kept), choices, files)
+
+
+def in_groups(files: DataFrame, files_per_group: int | None = None) -> Iterator[Deliveries]:
+    """All the listed ``files``, dealt by hash into groups of about ``bytesPerCommit`` or less."""
+    group_bytes = int(files.sparkSession.conf.get(GROUP_BYTES_SETTING, str(DEFAULT_GROUP_BYTES)))
+    share = F.least(F.col("size_bytes") / group_bytes, F.lit(1))
+    share = F.greatest(share, F.lit(1 / (files_per_group or group_bytes)))
+    stored, found = checkpoint_observing(files, groups=F.ceil(F.sum(share)))
+    groups = found["groups"] or 0
+    for group in range(groups):
+        members = stored.where(F.pmod(F.xxhash64("file_id"), F.lit(groups)) == group)
+        if groups == 1 or not members.isEmpty():
+            yield Deliveries.in_storage(members)
 
 
 def _by_stored_path(register: DataFrame) -> DataFrame:
     if "stored_as" not in register.columns:
         register = register.withColumn("stored_as", F.concat_ws("/", "folder", "file_name"))
     return register.select("stored_as", "file_id", "folder", "file_name", "landed_at")
-
-
-def _literal_glob(text: str) -> str:
-    return _GLOB_CHARACTERS.sub(r"\\\g<0>", text)
-
-
-def _any_case_glob(patterns: tuple[str, ...]) -> str:
-    def choices(char: str) -> str:
-        if char.lower() != char.upper():
-            return f"[{char.lower()}{char.upper()}]"
-        return char if char in "*?" else _literal_glob(char)
-
-    return "{" + ",".join("".join(map(choices, pattern)) for pattern in patterns) + "}"

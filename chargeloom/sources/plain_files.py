@@ -1,60 +1,116 @@
 """Writing and copying files under names that the data chooses, which Spark's writers cannot do.
 
-Tasks write to a hidden name and rename it when complete, so a retried task leaves no half file. A
-file that cannot be written is reported, and does not stop the others.
+Tasks write to a bookkeeping folder and rename a file when it is complete, so a retried task leaves
+no half file. A file that cannot be written is reported, and does not stop the others.
 """
 
+import hashlib
 import itertools
 import operator
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargeloom.reporting import LOGGER
 from chargeloom.scaling.checkpoints import Measured, measure
 from chargeloom.scaling.joins import spread
+from chargeloom.sources.file_systems import BOOKKEEPING, FILE_ERRORS, resolve, rows_in
 from chargeloom.sources.hadoop import HadoopPath
 
 _BUFFER_BYTES = 1 << 20
-_FAILURES = "file_id BIGINT, write_error STRING"
-_FAILURE_SCHEMA = pa.schema({"file_id": pa.int64(), "write_error": pa.string()})
+_OUTCOMES = "file_id BIGINT, write_error STRING, copied_bytes BIGINT, sha256 STRING"
+_OUTCOME_SCHEMA = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "write_error": pa.string(),
+        "copied_bytes": pa.int64(),
+        "sha256": pa.string(),
+    }
+)
 
 
-def write_tables(rows: DataFrame, folder: str) -> Measured:
-    """Write ``cells`` as comma-separated UTF-8 to their ``destination``, in ``row_no`` order.
+def current_output(folder: str) -> str:
+    """Where the latest output of a job lies. Spark also finds it when told to read ``folder``."""
+    return f"{folder}/edition=current"
+
+
+@contextmanager
+def replacing_output(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a path to write to, which becomes the ``current_output`` of ``folder`` on success.
 
-    A null is written as nothing and empty text as two quotes. Returns ``file_id`` and
-    ``write_error`` of the files that failed. One task writes each destination, so callers give a
-    long table several.
+    The output before it is kept, out of readers' sight, in the bookkeeping folder.
     """
-    root = str(HadoopPath(rows.sparkSession, folder))
+    run = f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
+    incoming = HadoopPath(spark, f"{folder}/{BOOKKEEPING}/incoming_{run}")
+    yield str(incoming)
+    incoming.create_folder()
+    current = HadoopPath(spark, current_output(folder))
+    if current.exists():
+        current.rename_to(HadoopPath(spark, f"{folder}/{BOOKKEEPING}/until_{run}"))
+    incoming.rename_to(current)
+    LOGGER.info("Published %s", current)
+
+
+def write_contents(pieces: DataFrame, folder: str) -> Measured:
+    """Write each ``destination`` under ``folder`` from its ``data``, in order of ``position``.
+
+    Returns ``file_id`` and ``write_error`` of the files that failed. One task streams each
+    destination, so callers give a long table several.
+    """
+    root = str(HadoopPath(pieces.sparkSession, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file_id, name), lines in itertools.groupby(_rows(batches), operator.itemgetter(0, 1)):
-            yield from _create(file_id, root, name, (line for _, _, line in lines))
+        runs = rows_in(map(_joined_by_destination, batches))
+        for (file_id, name), own in itertools.groupby(runs, operator.itemgetter(0, 1)):
+            try:
+                _create(root, name, (data for _, _, data in own))
+            except FILE_ERRORS as error:
+                yield _outcome(file_id=file_id, write_error=str(error))
+
+    ordered = spread(pieces, "destination").sortWithinPartitions("destination", "position")
+    failures = ordered.select("file_id", "destination", "data").mapInArrow(write, _OUTCOMES)
+    return measure(failures.select("file_id", "write_error").dropDuplicates(["file_id"]))
 
-    ordered = spread(rows, "destination").sortWithinPartitions("destination", "row_no")
-    encoded = ordered.select("file_id", "destination", _csv_line("cells").alias("line"))
-    return measure(encoded.mapInArrow(write, _FAILURES).dropDuplicates(["file_id"]))
 
+def write_tables(rows: DataFrame, folder: str) -> Measured:
+    """``write_contents`` for rows of ``cells``, as comma-separated UTF-8 in ``row_no`` order.
 
-def copy_files(files: DataFrame, folder: str) -> Measured:
+    A null is written as nothing and empty text as two quotes.
+    """
+    position, data = F.col("row_no").alias("position"), _csv_line("cells").alias("data")
+    return write_contents(rows.select("file_id", "destination", position, data), folder)
+
+
+def copy_files(files: DataFrame, folder: str, verify: bool = False, move: bool = False) -> Measured:
     """Copy each ``file_path`` to its ``destination`` under ``folder``, byte for byte.
 
-    Returns ``file_id`` and ``write_error`` of the files that failed.
+    Returns each ``file_id`` with any ``write_error``, and counts those as ``failed``. To ``verify``
+    is to read the copy back for its ``copied_bytes`` and ``sha256``. To ``move`` is to rename the
+    file instead, which works only within one file system.
     """
     root = str(HadoopPath(files.sparkSession, folder))
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file_id, name, source in _rows(batches):
-            yield from _create(file_id, root, name, _read_chunks(source))
+        for file_id, name, source in rows_in(batches):
+            try:
+                if move:
+                    _rename(source, _inside(root, name))
+                else:
+                    _create(root, name, _read_chunks(source))
+                yield _outcome(file_id=file_id, **(_digest(_inside(root, name)) if verify else {}))
+            except FILE_ERRORS as error:
+                yield _outcome(file_id=file_id, write_error=str(error))
 
     planned = spread(files.select("file_id", "destination", "file_path"), "destination")
-    return measure(planned.mapInArrow(copy, _FAILURES))
+    return measure(planned.mapInArrow(copy, _OUTCOMES), failed=F.count("write_error"))
 
 
 def _csv_line(cells: str) -> Column:
@@ -67,41 +123,54 @@ def _csv_line(cells: str) -> Column:
     return F.concat(F.array_join(F.transform(cells, written), ",", ""), F.lit("\n")).cast("binary")
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+def _joined_by_destination(batch: pa.RecordBatch) -> pa.RecordBatch:
+    bounds = np.append(0, pc.run_end_encode(batch["destination"]).run_ends).astype(np.int32)
+    joined = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["data"]), b"")
+    return batch.drop_columns("data").take(bounds[:-1]).append_column("data", joined)
+
+
+def _outcome(**values: object) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([values], _OUTCOME_SCHEMA)
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a qualified Hadoop path."""
-    scheme, _, path = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    host, _, rest = path.removeprefix("//").partition("/")
-    file_system, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
-    return file_system, posixpath.join(base, rest)
+def _inside(root: str, name: str) -> str:
+    if ".." in name.split("/"):
+        raise OSError(f"{name} lies outside the output folder")
+    return f"{root}/{name}"
 
 
 def _read_chunks(location: str) -> Iterator[bytes]:
-    file_system, path = _resolve(location)
+    file_system, path = resolve(location)
     with file_system.open_input_stream(path, compression=None) as stream:
         while chunk := stream.read(_BUFFER_BYTES):
             yield chunk
 
 
-def _create(
-    file_id: int, root: str, name: str, content: Iterable[bytes]
-) -> Iterator[pa.RecordBatch]:
-    """Create one file, yielding a row only if that fails."""
-    try:
-        if ".." in name.split("/"):
-            raise OSError(f"{name} lies outside the output folder")
-        file_system, path = _resolve(f"{root}/{name}")
-        parent = posixpath.dirname(path)
-        unfinished = f"{parent}/.{uuid.uuid4().hex}"
-        file_system.create_dir(parent)
-        with file_system.open_output_stream(unfinished, None, _BUFFER_BYTES) as target:
-            target.writelines(content)
-        file_system.move(unfinished, path)
-    except (OSError, pa.ArrowInvalid) as error:
-        yield pa.record_batch([[file_id], [str(error)]], schema=_FAILURE_SCHEMA)
+def _digest(location: str) -> dict:
+    digest, size = hashlib.sha256(), 0
+    for chunk in _read_chunks(location):
+        digest.update(chunk)
+        size += len(chunk)
+    return {"copied_bytes": size, "sha256": digest.hexdigest()}
+
+
+def _create(root: str, name: str, content: Iterable[bytes]) -> None:
+    file_system, path = resolve(_inside(root, name))
+    unfinished = resolve(f"{root}/{BOOKKEEPING}/{uuid.uuid4().hex}")[1]
+    chunks = iter(content)
+    # A source that cannot be opened fails here, before anything is created.
+    first = next(chunks, b"")
+    for file in (unfinished, path):
+        file_system.create_dir(posixpath.dirname(file))
+    with file_system.open_output_stream(unfinished, None) as target:
+        target.writelines(itertools.chain([first], chunks))
+    file_system.move(unfinished, path)
+
+
+def _rename(source: str, destination: str) -> None:
+    (origin, old), (file_system, new) = resolve(source), resolve(destination)
+    if origin != file_system:
+        raise OSError("a file cannot be moved to another file system")
+    # A retried task finds the move already made.
+    if file_system.get_file_info(old).is_file or not file_system.get_file_info(new).is_file:
+        file_system.move(old, new)

@@ -3,10 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from chargeloom.columns import CHARGE_TABLE_COLUMNS, METADATA_FIELDS, text_schema
-from chargeloom.sources.deliveries import Deliveries, with_line_range
+from chargeloom.sources.deliveries import Deliveries
 
 SCHEMAS = {
     "landed_files": "file_id BIGINT, folder STRING, file_name STRING, landed_at TIMESTAMP",
@@ -14,6 +13,7 @@ SCHEMAS = {
     "staged_charges": f"{text_schema(CHARGE_TABLE_COLUMNS)}, loaded_at TIMESTAMP",
     "hospital_metadata": f"source_file STRING, {text_schema(METADATA_FIELDS)}, logged_at TIMESTAMP",
     "archive_files": "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP",
+    "archive_blocks": "file_path STRING, block_no BIGINT, block_bytes BINARY",
     "payer_reviews": (
         "review_id BIGINT, payer_name STRING, reviewed_payer STRING, reviewed_at TIMESTAMP"
     ),
@@ -22,7 +22,7 @@ SCHEMAS = {
     "payer_prefixes": "payer_prefix STRING",
 }
 
-# Lists kept by hand become part of query plans, which is safe only while they are short.
+# Standard payers and prefixes become part of query plans, which is safe only while they are few.
 MAX_LIST_ENTRIES = 20_000
 
 
@@ -38,9 +38,7 @@ class InputTables:
 
     def deliveries(self) -> Deliveries:
         """The files in ``landed_files`` and ``file_lines``."""
-        files = self["landed_files"].withColumn("read_error", F.lit(None).cast("string"))
-        lines = self["file_lines"]
-        return Deliveries(with_line_range(files, lines), lines)
+        return Deliveries.in_tables(self["landed_files"], self["file_lines"])
 
     def payer_prefixes(self) -> list[str]:
         """The payer names that may begin a column's payer-and-plan text."""

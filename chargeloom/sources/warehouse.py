@@ -11,12 +11,13 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargeloom.columns import quoted
 from chargeloom.scaling.joins import join_unique
 from chargeloom.session import local_table, run_together, scratch_folder
-from chargeloom.sources.commits import Commits, commit_folder, current_edition, new_edition
+from chargeloom.sources.commits import Commits, commit_folder
 from chargeloom.sources.hadoop import HadoopPath
 
 
@@ -45,18 +46,27 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.full_name(table))
         return self.spark.table(self.full_name(table))
 
+    def create_view(self, name: str, query: str) -> None:
+        """Let ``name`` stand for ``query``."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
+
     def full_name(self, table: str) -> str:
         """The name of ``table`` in SQL."""
         return f"{quoted(self.schema)}.{quoted(table)}"
 
 
 class _Table:
-    """A table's place in the catalog and in storage; ``columns`` is a DDL schema."""
+    """A table's place in storage and in the catalog, where a view may have taken its ``name``.
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: str) -> None:
+    ``columns`` is a DDL schema.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, columns: str, listed_as: str | None = None
+    ) -> None:
         self.spark = warehouse.spark
         self.folder = warehouse.folder(name)
-        self.name = warehouse.full_name(name)
+        self.name = warehouse.full_name(listed_as or name)
         self.columns = columns
         self.column_names = StructType.fromDDL(columns).fieldNames()
 
@@ -83,9 +93,14 @@ class AppendTable(_Table):
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, columns: str, commits: Commits | None = None
+        self,
+        warehouse: Warehouse,
+        name: str,
+        columns: str,
+        commits: Commits | None = None,
+        listed_as: str | None = None,
     ) -> None:
-        super().__init__(warehouse, name, columns)
+        super().__init__(warehouse, name, columns, listed_as)
         self.commits = commits or Commits(self.spark, self.folder)
         self._create(self.folder, "PARTITIONED BY (commit STRING)")
         self.add_partitions(self.commits.published())
@@ -104,12 +119,11 @@ class AppendTable(_Table):
         """Write ``rows`` under a commit that is not yet published."""
         self._write(rows, commit_folder(self.folder, commit))
 
-    def unseen(self, rows: DataFrame, key: str = "file_id") -> DataFrame:
-        """The ``rows`` whose unique ``key`` is not in this table."""
-        commits = self.commits.published()
-        if not commits:
+    def unseen(self, rows: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
+        """The ``rows`` whose unique ``keys`` are not in this table."""
+        if not self.commits.published():
             return rows
-        return join_unique(rows, self.read_with_commit(commits).select(key), [key], "left_anti")
+        return join_unique(rows, self.read().select(*keys), keys, "left_anti")
 
     def add_partitions(self, commits: Sequence[str]) -> None:
         """Show published commits in the catalog."""
@@ -123,28 +137,55 @@ class SnapshotTable(_Table):
 
     def __init__(self, warehouse: Warehouse, name: str, columns: str) -> None:
         super().__init__(warehouse, name, columns)
+        self._commits = Commits(self.spark, self.folder)
         self._create(commit_folder(self.folder, "none"))
-        self._point_catalog_at(current_edition(self.spark, self.folder))
+        self._update_catalog()
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps them even if the table is replaced later."""
-        edition = current_edition(self.spark, self.folder)
-        return self._read(self.columns, [edition] if edition else [])
+        return self._read(self.columns, self._current_folders())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from this table, its new content."""
-        with new_edition(self.spark, self.folder) as edition:
-            self._write(rows, edition)
-        self._point_catalog_at(edition)
+        self._commits.refresh()
+        commit = self._commits.begin()
+        self._write(rows, commit_folder(self.folder, commit))
+        self._commits.publish(commit)
+        self._update_catalog()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows`` in place of any with the same unique, non-null ``keys``."""
-        unchanged = join_unique(self.read(), rows.select(*keys), keys, "left_anti")
-        self.replace(rows.selectExpr(*self.column_names).unionByName(unchanged))
+    def _current_folders(self) -> list[str]:
+        return [commit_folder(self.folder, name) for name in self._commits.published()[-1:]]
 
-    def _point_catalog_at(self, edition: str | None) -> None:
-        if edition:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(edition)}")
+    def _update_catalog(self) -> None:
+        for folder in self._current_folders():
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder)}")
+
+
+class KeyedTable:
+    """The view ``name`` of the rows that were written last for each value of the non-null ``keys``.
+
+    An update costs only its own size: it is appended to ``<name>_changes``, and readers pass over
+    the older rows of its keys.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, columns: str, keys: Sequence[str]) -> None:
+        self._keys = list(keys)
+        self._changes = AppendTable(warehouse, f"{name}_changes", f"{columns}, is_row BOOLEAN")
+        self.folder = self._changes.folder
+        listed, changes = ", ".join(keys), self._changes.name
+        warehouse.create_view(
+            name,
+            f"""SELECT {", ".join(self._changes.column_names[:-1])} FROM {changes}
+                SEMI JOIN (SELECT {listed}, max(commit) AS commit FROM {changes} GROUP BY {listed})
+                USING ({listed}, commit) WHERE is_row""",
+        )
+
+    def update(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+        """Let ``rows`` replace all with their keys. Any other keys in ``emptied`` lose theirs."""
+        changes = rows.withColumn("is_row", F.lit(True))
+        if emptied is not None:
+            changes = changes.unionByName(emptied.select(self._keys), allowMissingColumns=True)
+        append_together({self._changes: changes})
 
 
 def stage_together(commit: str, additions: Mapping[AppendTable, DataFrame]) -> None:
@@ -155,17 +196,20 @@ def stage_together(commit: str, additions: Mapping[AppendTable, DataFrame]) -> N
 
 def publish_together(commit: str, tables: Sequence[AppendTable]) -> None:
     """Publish what was staged under ``commit`` in all the tables that share their commits."""
+    for table in tables:
+        HadoopPath(table.spark, commit_folder(table.folder, commit)).create_folder()
     tables[0].commits.publish(commit)
     for table in tables:
         table.add_partitions([commit])
 
 
-def append_together(additions: Mapping[AppendTable, DataFrame], label: str = "write") -> None:
-    """Add rows to all the tables that share their commits, wholly or not at all."""
+def append_together(additions: Mapping[AppendTable, DataFrame], label: str = "write") -> str:
+    """Add rows to tables that share their commits, wholly or not at all; returns the commit."""
     tables = list(additions)
     commit = tables[0].commits.begin(label)
     stage_together(commit, additions)
     publish_together(commit, tables)
+    return commit
 
 
 def checked_name(name: str) -> str:

@@ -1,8 +1,8 @@
 """Running tables over a stream of charges.
 
 There are no watermarks: rows arrive weeks late and must still count. The aggregates' state is one
-row per spelling or per file and day. Every handler writes totals rather than increments, so a
-replayed batch counts nothing twice.
+row per spelling or per file and day. A batch writes the new totals of the keys that it touched, so
+it costs only its own size, and counts nothing twice if it is replayed.
 """
 
 from pyspark.sql import DataFrame
@@ -14,8 +14,7 @@ from chargeloom.columns import CHARGE_TABLE_COLUMNS
 from chargeloom.functions.dates import utc_date
 from chargeloom.payers.dictionary import PayerDictionary
 from chargeloom.payers.matching import match_spellings
-from chargeloom.scaling.checkpoints import checkpoint
-from chargeloom.sources.warehouse import SnapshotTable, Warehouse
+from chargeloom.sources.warehouse import KeyedTable, Warehouse
 from chargeloom.streaming.runner import start_batches, writer
 
 _SPELLING_COLUMNS = (
@@ -23,8 +22,8 @@ _SPELLING_COLUMNS = (
     " first_loaded_at TIMESTAMP, last_loaded_at TIMESTAMP"
 )
 _VOLUME_COLUMNS = (
-    "load_date DATE, charge_rows BIGINT, rows_without_payer BIGINT, priced_rows BIGINT,"
-    " file_count BIGINT"
+    "load_date DATE, source_file STRING, charge_rows BIGINT, rows_without_payer BIGINT,"
+    " priced_rows BIGINT"
 )
 
 
@@ -36,7 +35,7 @@ def start_spelling_table(
     watch: bool = False,
 ) -> StreamingQuery:
     """Keep each spelling's standard payer, row count and first and last load time in ``table``."""
-    spellings = SnapshotTable(warehouse, table, _SPELLING_COLUMNS)
+    spellings = KeyedTable(warehouse, table, _SPELLING_COLUMNS, ["payer_name"])
     seen = (
         charges.where("payer_name IS NOT NULL")
         .groupBy("payer_name")
@@ -48,7 +47,7 @@ def start_spelling_table(
     )
 
     def handle(changed: DataFrame) -> None:
-        spellings.upsert(checkpoint(match_spellings(changed, dictionary)), ["payer_name"])
+        spellings.update(match_spellings(changed, dictionary))
 
     return start_batches(seen, spellings.folder, handle, watch)
 
@@ -57,8 +56,9 @@ def start_load_volume(
     charges: DataFrame, warehouse: Warehouse, table: str = "load_volume", watch: bool = False
 ) -> StreamingQuery:
     """Keep each UTC day's rows, rows without payer, priced rows and files in ``table``."""
-    volume = SnapshotTable(warehouse, table, _VOLUME_COLUMNS)
-    # A stream cannot count distinct values, so its state is kept per file and summed per batch.
+    # A stream cannot count distinct values, so it keeps totals per file, which a view sums.
+    per_file = f"{table}_by_file"
+    volume = KeyedTable(warehouse, per_file, _VOLUME_COLUMNS, ["load_date", "source_file"])
     counts = {
         "charge_rows": F.count("*"),
         "rows_without_payer": F.count_if(F.isnull("payer_name")),
@@ -69,12 +69,13 @@ def start_load_volume(
         .groupBy(utc_date("loaded_at").alias("load_date"), "source_file")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
-
-    def handle(totals: DataFrame) -> None:
-        sums = (F.sum(name).alias(name) for name in counts)
-        volume.replace(totals.groupBy("load_date").agg(*sums, F.count("*").alias("file_count")))
-
-    return start_batches(by_file, volume.folder, handle, watch, "complete")
+    sums = ", ".join(f"sum({name}) AS {name}" for name in counts)
+    warehouse.create_view(
+        table,
+        f"""SELECT load_date, {sums}, count(*) AS file_count
+            FROM {warehouse.full_name(per_file)} GROUP BY load_date""",
+    )
+    return start_batches(by_file, volume.folder, volume.update, watch)
 
 
 def start_distinct_charges(
@@ -83,7 +84,7 @@ def start_distinct_charges(
     """Append to ``table`` each charge whose text columns have not been seen before.
 
     A repeat may come any time later, so nothing is ever forgotten. The state holds a 32-byte digest
-    per distinct charge rather than its text, and belongs in the RocksDB state store.
+    per distinct charge rather than its text.
     """
     digest = F.unhex(F.sha2(F.to_json(F.array(*CHARGE_TABLE_COLUMNS)), 256)).alias("digest")
     unseen = charges.select(*CHARGE_TABLE_COLUMNS, digest).dropDuplicates(["digest"])

@@ -3,42 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chargeloom.plans.gatekeeping import Gatekeeper
-from chargeloom.plans.ingest import Loader
-from chargeloom.scaling.joins import join_unique
+from chargeloom.plans.folder_job import FolderJob
 from chargeloom.streaming.runner import start_batches
 
 
-def start_gate(
-    gatekeeper: Gatekeeper, watch: bool = False, files_per_batch: int | None = None
+def start_folder_job(
+    job: FolderJob, watch: bool = False, files_per_commit: int | None = None
 ) -> StreamingQuery:
-    """Gate each arriving file once."""
-    return _start(gatekeeper, gatekeeper.verdicts.folder, watch, files_per_batch)
+    """Let a gate or an ingest finish each file that arrives or changes, once.
 
-
-def start_ingest(
-    ingest: Loader, watch: bool = False, files_per_batch: int | None = None
-) -> StreamingQuery:
-    """Load each arriving file once."""
-    return _start(ingest, ingest.charges.folder, watch, files_per_batch)
-
-
-def _start(
-    job: Gatekeeper | Loader, output_folder: str, watch: bool, files_per_batch: int | None
-) -> StreamingQuery:
-    """The stream only says which files are new; the batch job reads them, in splits.
-
-    A replayed batch changes nothing, since the job skips the files that it has finished. An empty
-    file starts a batch but has no row in it, so all empty files are offered every time.
+    A batch opens only its own files, and a replayed one changes nothing, since the job skips what
+    it has finished. A file that could not be read does not arrive a second time, so while there is
+    one the job is offered the whole listing.
     """
+    job.refresh()
+    retrying = job.has_unread_files()
 
     def handle(arrived: DataFrame) -> None:
-        job.run(lambda listed: _arrived_or_empty(listed, arrived))
-
-    return start_batches(job.folder.arrivals(files_per_batch), output_folder, handle, watch)
-
+        nonlocal retrying
+        if retrying or not arrived.isEmpty():
+            files = job.folder.list_files() if retrying else job.folder.identify(arrived)
+            counts = job.finish(files, files_per_group=files_per_commit)
+            retrying = watch and counts["failed"] > 0 and job.has_unread_files()
 
-def _arrived_or_empty(listed: DataFrame, arrived: DataFrame) -> DataFrame:
-    marks = arrived.selectExpr("file_uri", "true AS has_arrived")
-    marked = join_unique(listed, marks, ["file_uri"], "left")
-    return marked.where("has_arrived OR size_bytes = 0").drop("has_arrived")
+    return start_batches(job.folder.arrivals(), f"{job.ledger.folder}/_arrivals", handle, watch)

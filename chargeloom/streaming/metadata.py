@@ -5,10 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargeloom.operators.metadata import latest_metadata
 from chargeloom.operators.reconcile import overdue_files
-from chargeloom.plans.metadata_log import current_metadata_table
-from chargeloom.sources.warehouse import SnapshotTable, Warehouse
+from chargeloom.scaling.checkpoints import measure
+from chargeloom.scaling.joins import join_lookup
+from chargeloom.sources.tables import SCHEMAS
+from chargeloom.sources.warehouse import AppendTable, KeyedTable, Warehouse, append_together
 from chargeloom.streaming.runner import start_batches
 
+_EVENT_COLUMNS = "source_file STRING, happened_at TIMESTAMP, is_load BOOLEAN"
 _ALERT_COLUMNS = "source_file STRING, logged_at TIMESTAMP, next_loaded_at TIMESTAMP"
 
 
@@ -16,13 +19,8 @@ def start_current_metadata(
     metadata: DataFrame, warehouse: Warehouse, table: str = "current_metadata", watch: bool = False
 ) -> StreamingQuery:
     """Keep each file name's latest row in ``table``; a late, older row never overwrites it."""
-    current = current_metadata_table(warehouse, table)
-    return start_batches(
-        latest_metadata(metadata),
-        current.folder,
-        lambda changed: current.upsert(changed, ["source_file"]),
-        watch,
-    )
+    current = KeyedTable(warehouse, table, SCHEMAS["hospital_metadata"], ["source_file"])
+    return start_batches(latest_metadata(metadata), current.folder, current.update, watch)
 
 
 def start_overdue_alerts(
@@ -34,14 +32,20 @@ def start_overdue_alerts(
 ) -> StreamingQuery:
     """Keep in ``table`` the logged files whose charges did not follow within a day.
 
-    A join of the two streams could not take an alert back when charges come late. So the state is
-    the distinct times at which each file was logged or loaded, and every batch derives the alerts
-    from it afresh.
+    A join of the two streams could not take an alert back when charges come late. So the times at
+    which each file was logged or loaded are kept in ``<table>_events``, and a batch derives anew
+    the alerts of the files that it names.
     """
-    alerts = SnapshotTable(warehouse, table, _ALERT_COLUMNS)
+    alerts = KeyedTable(warehouse, table, _ALERT_COLUMNS, ["source_file"])
+    history = AppendTable(warehouse, f"{table}_events", _EVENT_COLUMNS)
+
+    def handle(events: DataFrame) -> None:
+        append_together({history: events})
+        files = measure(events.select("source_file").distinct())
+        theirs = join_lookup(history.read(), files, ["source_file"], "left_semi").distinct()
+        alerts.update(overdue_files(theirs), emptied=files.frame)
+
     logs = metadata.selectExpr("source_file", "logged_at AS happened_at", "false AS is_load")
     loads = charges.selectExpr("source_file", "loaded_at AS happened_at", "true AS is_load")
-    events = logs.unionByName(loads).where("source_file IS NOT NULL").groupBy(*logs.columns).count()
-    return start_batches(
-        events, alerts.folder, lambda seen: alerts.replace(overdue_files(seen)), watch, "complete"
-    )
+    times = logs.unionByName(loads).where("source_file IS NOT NULL").groupBy(*logs.columns).count()
+    return start_batches(times, alerts.folder, handle, watch)

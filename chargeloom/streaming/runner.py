@@ -6,12 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chargeloom.scaling.checkpoints import checkpoint
-from chargeloom.session import local_table
-from chargeloom.sources.landing import ANY_FILE_AGE
+from chargeloom.session import local_table, set_defaults
 from chargeloom.sources.tables import SCHEMAS
 
 WATCH_INTERVAL = "30 seconds"
 
+# Streams forget files older than this, so it is as good as never.
+ANY_FILE_AGE = "36500d"
+
+# State is never expired, so unless the session says otherwise it lives on disk, and a batch saves
+# only its changes.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_table_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -28,19 +39,16 @@ def writer(stream: DataFrame, output_folder: str, watch: bool) -> DataStreamWrit
 
     The checkpoint lies in the output table's folder, so that neither outlives the other.
     """
+    set_defaults(stream.sparkSession, STATE_DEFAULTS)
     trigger = {"processingTime": WATCH_INTERVAL} if watch else {"availableNow": True}
     triggered = stream.writeStream.trigger(**trigger)
     return triggered.option("checkpointLocation", f"{output_folder}/_stream")
 
 
 def start_batches(
-    stream: DataFrame,
-    output_folder: str,
-    handle: Callable[[DataFrame], object],
-    watch: bool,
-    output_mode: str = "update",
+    stream: DataFrame, output_folder: str, handle: Callable[[DataFrame], object], watch: bool
 ) -> StreamingQuery:
-    """Start calling ``handle`` with each batch. After a failure it may get a batch a second time.
+    """Start calling ``handle`` with the rows that each batch changes, after a failure maybe twice.
 
     The batch is computed exactly once, as stateful operators require, and is handed over in the
     session that started the stream, where adaptive execution applies.
@@ -49,5 +57,5 @@ def start_batches(
     def hand_over(batch: DataFrame, _batch_id: int) -> None:
         handle(local_table(stream.sparkSession, [], batch.schema).union(checkpoint(batch)))
 
-    batches = writer(stream, output_folder, watch).outputMode(output_mode)
+    batches = writer(stream, output_folder, watch).outputMode("update")
     return batches.foreachBatch(hand_over).start()

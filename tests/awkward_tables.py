@@ -22,6 +22,11 @@ FILE_NAMES = [
     "a.csv", "a.csv", "a.csv", "A.CSV", "a__1.csv", "a__3.csv", "a__01.csv", "b c.csv",
     "Año.v2.csv", "50% [new]+{x}#?.csv", "d.tsv", "e.TXT", "f.json", "g.csv.zip", "h.csv", "i.csv",
 ]
+ARCHIVE_PATHS = [
+    f"{parent}{name}"
+    for parent in ("", "z/", "Z/y.csv/")
+    for name in sorted({*FILE_NAMES, "m.csv", "M.csv", "m__1.csv", "m__4.csv"})
+]
 METADATA_KEYS = [
     "hospital_name", "last_updated_on", "version", "hospital_location", "hospital_address",
     "license_number|FL", " Facility-Name ", "City/State", "City, State", "Street", "State Lic", "",
@@ -92,15 +97,13 @@ def write_awkward_tables(folder, seed=7):
     landed, lines = _deliveries(chance)
     return write_tables(
         folder,
+        archive_blocks=list(_archive_blocks(random.Random(seed))),
         landed_files=landed,
         file_lines=lines,
         staged_charges=_charges(chance),
         hospital_metadata=_metadata(chance),
         archive_files=[
-            (f"{parent}{name}", chance.randrange(3), START)
-            for parent in ("", "z/", "Z/y.csv/")
-            for name in sorted({*FILE_NAMES, "m.csv", "M.csv", "m__1.csv", "m__4.csv"})
-            if chance.random() < 0.7
+            (path, chance.randrange(3), START) for path in ARCHIVE_PATHS if chance.random() < 0.7
         ],
         payer_reviews=[
             (number, chance.choice(PAYERS) or "", chance.choice(LABELS), _time(chance))
@@ -118,6 +121,15 @@ def write_awkward_tables(folder, seed=7):
     )
 
 
+def _archive_blocks(chance):
+    """Some files have no blocks, and some a null one."""
+    for path in ARCHIVE_PATHS:
+        data = b"\n".join(_file_lines(chance))
+        blocks = [data[start : start + 97] for start in range(0, len(data) + 1, 97)]
+        stored = chance.choice([blocks] * 6 + [[], [*blocks, None]])
+        yield from reversed([(path, 3 * number, block) for number, block in enumerate(stored)])
+
+
 def _time(chance):
     return START + timedelta(hours=chance.choice([0, 1, 2, 24, 25, 49, 50, 800]))
 

@@ -5,7 +5,7 @@ from functools import cache
 import pyarrow.parquet as pq
 import regex
 
-from chargeloom.functions.text import NULL_MARKERS
+from tests.brute_force.names import NULL_MARKERS
 
 
 @cache

@@ -5,11 +5,17 @@ from functools import cache, cached_property
 
 import regex
 
-from chargeloom.columns import AMOUNT_COLUMNS, CHARGE_COLUMNS, METADATA_FIELDS, PAYER_MEASURES
-from chargeloom.functions.headers import RATE_FIELDS
-from chargeloom.functions.text import NULL_MARKERS
-from chargeloom.operators.gate import METADATA_KEYS, TABULAR_HINTS
 from tests.brute_force.base import cell_value, clean, table, trim
+from tests.brute_force.names import (
+    AMOUNT_COLUMNS,
+    CHARGE_COLUMNS,
+    METADATA_FIELDS,
+    METADATA_KEYS,
+    NULL_MARKERS,
+    PAYER_MEASURES,
+    RATE_FIELDS,
+    TABULAR_HINTS,
+)
 
 
 @cache
@@ -261,7 +267,9 @@ class Delivery:
         skip = self.skip_rows if as_is else 2
         if self.cells(skip + 1) is None:
             return []
-        columns = column_map(self.cells(skip + 1)) if as_is else self.columns
+        return self.unpivoted_by(column_map(self.cells(skip + 1)) if as_is else self.columns, skip)
+
+    def unpivoted_by(self, columns, skip):
         rows = []
         for _, cells, _ in self.data_rows(skip):
             for payer in self.payers(columns, cells):
@@ -269,7 +277,7 @@ class Delivery:
                     row = {name: self._value(columns, cells, name, None) for name in CHARGE_COLUMNS}
                     row.update(zip(("code", "code_type"), family[1:]))
                     row.update(zip(("payer_name", "plan_name", *PAYER_MEASURES), payer[1:]))
-                    for name in AMOUNT_COLUMNS.values():
+                    for name in AMOUNT_COLUMNS:
                         row[name] = row[name] and clean(row[name].replace(",", "").replace("%", ""))
                     rows.append(row)
         return rows

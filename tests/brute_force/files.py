@@ -7,10 +7,9 @@ from itertools import pairwise
 
 import regex
 
-from chargeloom.functions.headers import RATE_FIELDS
-from chargeloom.operators.layouts import LONG_COLUMNS, SINGLE_PAYER_COLUMNS, STANDARD_NAMES
 from tests.brute_force.base import name_variants, trim
 from tests.brute_force.delivery import (
+    column_map,
     deliveries,
     fate,
     metadata_field,
@@ -18,6 +17,7 @@ from tests.brute_force.delivery import (
     split_payer,
     standard_name,
 )
+from tests.brute_force.names import LONG_COLUMNS, RATE_FIELDS, SINGLE_PAYER_COLUMNS, STANDARD_NAMES
 
 DELIMITED = (".csv", ".tsv", ".txt")
 
@@ -276,6 +276,17 @@ def loaded_charges(data_dir, as_is=False):
     return [(*row, file.id) for file in deliveries(data_dir, ".csv") for row in file.charges(as_is)]
 
 
+def rescued_charges(data_dir):
+    for file in deliveries(data_dir, ".csv"):
+        for skip, (_, cells) in enumerate([] if file.charges() else file.records):
+            columns = column_map(map(standard_name, cells))
+            fields = {field for field, _ in columns}
+            if "code_type" in fields and any(name.startswith("standard_charge") for name in fields):
+                kept = (row for row in file.unpivoted_by(columns, skip) if fate(row) == "loaded")
+                yield from ((*row.values(), file.name, file.id, skip) for row in kept)
+                break
+
+
 def summarize_ingest_run(data_dir):
     totals = defaultdict(Counter)
     for file in deliveries(data_dir):

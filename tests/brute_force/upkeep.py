@@ -1,18 +1,19 @@
 """The expected rows of the jobs that merge deliveries into the warehouse or link its files."""
 
+import hashlib
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Context, Decimal
 from statistics import median
 
 import regex
 
-from chargeloom.columns import CHARGE_TABLE_COLUMNS, METADATA_FIELDS
 from tests.brute_force.base import name_variants, nulls_lowest, table, trim
-from tests.brute_force.delivery import deliveries
+from tests.brute_force.delivery import Delivery, deliveries
 from tests.brute_force.files import ready
+from tests.brute_force.names import CHARGE_COLUMNS, METADATA_FIELDS
 from tests.brute_force.payers import components, standard_payer
 
-LOADED_COLUMNS = (*CHARGE_TABLE_COLUMNS, "loaded_at")
+LOADED_COLUMNS = (*CHARGE_COLUMNS, "source_file", "loaded_at")
 
 
 def usable_amount(text):
@@ -69,14 +70,55 @@ def build_price_mart(data_dir):
         yield *key, hospitals.get(key[0]), len(prices), *spread
 
 
+def archive_index(data_dir):
+    paths = sorted((row["file_path"] for row in table(data_dir, "archive_files")), reverse=True)
+    return {path.split("/")[-1].lower(): path for path in paths if path.lower().endswith(".csv")}
+
+
+def archive_contents(data_dir):
+    """The bytes of each readable file."""
+    blocks = defaultdict(list)
+    for row in sorted(table(data_dir, "archive_blocks"), key=lambda row: row["block_no"]):
+        blocks[row["file_path"]].append(row["block_bytes"])
+    return {path: b"".join(own) for path, own in blocks.items() if None not in own}
+
+
+def restore_missing_files(data_dir):
+    """The rows, with whether there is an error in place of its wording."""
+    contents = archive_contents(data_dir)
+    for name, request_no, status, source, path in recover_missing_files(data_dir):
+        if source in contents:
+            facts = len(contents[source]), hashlib.sha256(contents[source]).hexdigest()
+            yield name, request_no, status, source, path, *facts, False
+        else:
+            status = "error" if source else status
+            yield name, request_no, status, source, path, None, None, bool(source)
+
+
+def backfill_missing_charges(data_dir):
+    index, contents = archive_index(data_dir), archive_contents(data_dir)
+    done = {trim(row["source_file"]).lower() for row in table(data_dir, "staged_charges")}
+    logged = (row for row in table(data_dir, "hospital_metadata") if row["source_file"] is not None)
+    for _, name in sorted((row["logged_at"], row["source_file"]) for row in logged):
+        key = trim(name).lower()
+        if key in done:
+            continue
+        done.add(key)
+        if (path := index.get(key)) not in contents:
+            yield key, name, path, "unreadable" if path else "missing", None, 0, 0
+            continue
+        row = {"file_id": 0, "file_name": name, "folder": "", "landed_at": None}
+        file = Delivery(row, contents[path].removesuffix(b"\n").split(b"\n"), ())
+        codes = [charge[1] for charge in file.charges()]
+        outcome = "failed" if file.status == "failed" else "loaded" if codes else "no_charges"
+        yield key, name, path, outcome, file.reason, len(codes), len(set(codes) - {None})
+
+
 def recover_missing_files(data_dir):
     loaded = {row["source_file"] for row in table(data_dir, "staged_charges")} | {None}
     logged = (row["source_file"] for row in table(data_dir, "hospital_metadata"))
     requests = Counter(trim(name) for name in logged if name not in loaded)
-    index = {}
-    for path in sorted(row["file_path"] for row in table(data_dir, "archive_files")):
-        if path.lower().endswith(".csv"):
-            index.setdefault(path.split("/")[-1].lower(), path)
+    index = archive_index(data_dir)
     found = {name: index[name.lower()] for name in requests if name.lower() in index}
     own_names = {path.split("/")[-1] for path in found.values()}
     given = {row["file_name"] for row in table(data_dir, "landed_files")}

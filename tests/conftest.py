@@ -11,15 +11,17 @@ from chargeloom.plans.rewriting import PART_ROWS_SETTING
 from chargeloom.scaling.checkpoints import GROUP_LIMIT_SETTING
 from chargeloom.session import build_session
 from chargeloom.sources.database import SETTINGS_PREFIX, Database
+from chargeloom.sources.file_systems import SPLIT_BYTES_SETTING
 from chargeloom.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables, write_tables
-from tests.support import settings
+from tests.support import assert_documented_columns, settings
 
 # Limits so low that small tables take the paths meant for huge ones, and a clock far from UTC.
 STRAIN = {
     BLOCK_LINES_SETTING: "3",
     GROUP_LIMIT_SETTING: "5",
     PART_ROWS_SETTING: "5",
+    SPLIT_BYTES_SETTING: "500",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
@@ -61,6 +63,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -124,7 +128,9 @@ def started_queries(request, spark, sample_dir, awkward_dir, empty_dir):
 
     def run(query, data_set):
         session, folder = inputs[data_set]
-        return Outcome(query(session, folder).toArrow(), folder)
+        result = query(session, folder)
+        assert_documented_columns(query.__name__, result)
+        return Outcome(result.toArrow(), folder)
 
     wanted = [
         (item.callspec.params["query"], item.callspec.params["outcome"])

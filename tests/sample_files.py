@@ -1,7 +1,9 @@
-"""Hand-written price files and the charges that they hold. Hospital and prices are made up."""
+"""Hand-written price files and the charges that they hold. All names and prices are made up."""
 
 from chargeloom.columns import CHARGE_TABLE_COLUMNS
 
+PAYER_PREFIXES = ("Harbor Blue", "Acme")
+
 PREAMBLE = (
     "hospital_name,last_updated_on,version,hospital_location,hospital_address,license_number|FL\n"
     'Gen Hospital,2024-07-01,2.0.0,"Tampa, FL",1 Main St,4021\n'
@@ -9,9 +11,9 @@ PREAMBLE = (
 
 WIDE = PREAMBLE + (
     "description,code|1,code|1|type,code|2,code|2|type,setting,standard_charge|gross,"
-    "standard_charge|discounted_cash,standard_charge|Aetna|PPO|negotiated_dollar,"
-    "standard_charge|Aetna|PPO|methodology,estimated_amount|Aetna|PPO,"
-    "standard_charge|Florida Blue|HMO|negotiated_percentage,standard_charge|min,"
+    "standard_charge|discounted_cash,standard_charge|Acme|PPO|negotiated_dollar,"
+    "standard_charge|Acme|PPO|methodology,estimated_amount|Acme|PPO,"
+    "standard_charge|Harbor Blue|HMO|negotiated_percentage,standard_charge|min,"
     "standard_charge|max,additional_generic_notes\n"
     '"Knee ""scope"", left",29881,CPT,0360,RC,outpatient,"12,500.00",N/A,"4,100.50",fee schedule,,'
     "45%,100,900,x\n"
@@ -25,12 +27,18 @@ LONG = PREAMBLE + (
     "standard_charge|negotiated_dollar,standard_charge|negotiated_percentage,"
     "standard_charge|negotiated_algorithm,estimated_amount,standard_charge|min,"
     "standard_charge|max,standard_charge|methodology\n"
-    "Hip,27130,CPT,Cigna Health Plan,Open,,900,,,,1,2,case rate\n"
+    "Hip,27130,CPT,Corvin Health Plan,Open,,900,,,,1,2,case rate\n"
     "Inject,20610,CPT,,,,,,,55,,,\n"
     "Hip2,27130,cpt,A,B,,1,,,,,,\n"
 )
 
 
+def with_rows(count):
+    """A long file that gives ``count`` charges."""
+    lines = LONG.splitlines(keepends=True)
+    return "".join(lines[:3]) + lines[3] * count
+
+
 def charge(**values):
     """A row of the charges table; names may leave out ``standard_charge_``."""
     return tuple(values.get(name.removeprefix("standard_charge_")) for name in CHARGE_TABLE_COLUMNS)
@@ -49,8 +57,8 @@ def wide_charges(source_file):
     }
     aetna = {"negotiated_dollar": "4100.50", "methodology": "fee schedule"}
     return [
-        charge(**knee, payer_name="aetna", plan_name="ppo", **aetna),
-        charge(**knee, payer_name="florida blue", plan_name="hmo", negotiated_percentage="45"),
+        charge(**knee, payer_name="acme", plan_name="ppo", **aetna),
+        charge(**knee, payer_name="harbor blue", plan_name="hmo", negotiated_percentage="45"),
     ]
 
 
@@ -60,7 +68,7 @@ def long_charges(source_file, description="Hip", methodology="case rate"):
             description=description,
             code="27130",
             code_type="CPT",
-            payer_name="Cigna Health Plan",
+            payer_name="Corvin Health Plan",
             plan_name="Open",
             negotiated_dollar="900",
             min="1",

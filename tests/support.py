@@ -9,10 +9,14 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import StructType
 
 from chargeloom.sources.tables import SCHEMAS
 from tests.brute_force.base import table
 
+_DOCUMENTED = Path(__file__).parents[1] / "docs/result_columns.txt"
+RESULT_COLUMNS = dict(line.split(": ") for line in _DOCUMENTED.read_text().splitlines())
+
 
 def rows_of(frame):
     """The rows of a DataFrame or Arrow table as tuples; timestamps carry their time zone."""
@@ -33,6 +37,13 @@ def assert_same_rows(frame, expected):
     assert len(actual) == len(wanted)
 
 
+def assert_documented_columns(name, frame):
+    """A query whose columns are documented has exactly those, in that order and of those types."""
+    if name in RESULT_COLUMNS:
+        documented = StructType.fromDDL(RESULT_COLUMNS[name])
+        assert frame.schema.simpleString() == documented.simpleString()
+
+
 def run_sql(statement, data_dir):
     """The Arrow result of a DuckDB statement over the input tables."""
     with duckdb.connect() as connection:

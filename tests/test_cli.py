@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from chargeloom.cli import main
-from chargeloom.sources.commits import current_edition
 from chargeloom.sources.csv_export import read_export
+from chargeloom.sources.plain_files import current_output
 from tests.sample_files import LONG, PREAMBLE, WIDE, wide_charges
 from tests.support import assert_same_rows, rows_of, write_files
 
@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, rows_of, write_files
 def test_ingest_creates_the_schema_and_the_named_tables(spark, tmp_path):
     schema = f"cli_{uuid.uuid4().hex}"
     landing = write_files(tmp_path / "in", {"a.csv": WIDE})
-    tables = ["--table", "rates", "--metadata-table", "hospitals"]
+    tables = ["--table", "rates", "--metadata-table", "hospitals", "--payer", "Harbor Blue"]
     main(["ingest", landing, "--schema", schema, "--location", f"{tmp_path}/out", *tables])
 
     charges = spark.table(f"{schema}.rates").drop("file_id", "commit")
@@ -27,8 +27,8 @@ def test_standardize_columns_takes_a_name_pattern(spark, tmp_path):
     landing = write_files(tmp_path / "in", {"a.txt": LONG, "b.csv": LONG})
     main(["standardize-columns", landing, "--pattern", "*.txt", "--output", f"{tmp_path}/out"])
 
-    (written,) = Path(current_edition(spark, f"{tmp_path}/out")).glob("*/?.*")
-    assert written.name == "a.txt"
+    (written,) = Path(current_output(f"{tmp_path}/out")).glob("files/*/*/*")
+    assert written.parent.name == "a.txt"
     assert written.read_text().startswith("description,code: 1,code_type: 1,payer_name,")
 
 
@@ -36,10 +36,22 @@ def test_standardize_columns_can_also_clean_the_values(spark, tmp_path):
     landing = write_files(tmp_path / "in", {"a.csv": WIDE})
     main(["standardize-columns", landing, "--clean-values", "--output", f"{tmp_path}/out"])
 
-    (written,) = Path(current_edition(spark, f"{tmp_path}/out")).glob("*/a.csv")
+    (written,) = Path(current_output(f"{tmp_path}/out")).glob("files/*/a.csv/*")
     assert ",12500.00,,4100.50,fee schedule,,45,100,900\n" in written.read_text()
 
 
+def test_repaired_files_can_be_standardized_and_routed(spark, tmp_path):
+    landing = write_files(tmp_path / "in", {"a.csv": f"One more title\n{LONG}"})
+    main(["repair", landing, "--preamble", "3", "--output", f"{tmp_path}/repaired"])
+    repaired = f"{current_output(f'{tmp_path}/repaired')}/files"
+    for command in ("standardize-columns", "route"):
+        main([command, repaired, "--preamble", "0", "--output", f"{tmp_path}/{command}"])
+
+    (written,) = tmp_path.glob("standardize-columns/*/files/*/*/*")
+    assert written.read_text().startswith("description,code: 1,code_type: 1,payer_name,")
+    assert len(written.read_text().splitlines()) == 4 and any(tmp_path.glob("route/*/long/*.csv"))
+
+
 def test_an_export_can_be_standardized(spark, awkward_dir, tmp_path):
     exported, cleaned = f"{tmp_path}/exported", f"{tmp_path}/cleaned"
     main(["export", "--data", awkward_dir, "--codes", "20610", "--gzip", "--output", exported])
@@ -49,23 +61,26 @@ def test_an_export_can_be_standardized(spark, awkward_dir, tmp_path):
     assert_same_rows(zed.distinct(), [("20610", "Zeta")])
 
 
-def test_a_failed_file_is_recovered_from_the_archive_and_exported(spark, tmp_path, warehouse):
+def test_a_failed_file_is_recovered_once_and_exported(spark, tmp_path, warehouse):
     landing = write_files(tmp_path / "in", {"a.csv": PREAMBLE})
     archive = write_files(tmp_path / "archive", {"2024/a.csv": LONG})
     tables = ["--schema", warehouse.schema, "--table", "charges"]
     main(["ingest", landing, *tables])
-    main(["recover", archive, landing, *tables, "--output", f"{tmp_path}/reports"])
-    main(["ingest", landing, *tables])
+    for cycle in range(2):
+        main(["recover", archive, landing, *tables, "--output", f"{tmp_path}/reports{cycle}"])
+        main(["ingest", landing, *tables])
     main(["export", *tables, "--output", f"{tmp_path}/out"])
 
     assert (tmp_path / "in/a__1.csv").read_text() == LONG
     exported = read_export(spark, f"{tmp_path}/out")
-    assert_same_rows(exported, [("Hip", "27130", "CPT", "Cigna Health Plan")])
+    assert_same_rows(exported, [("Hip", "27130", "CPT", "Corvin Health Plan")])
 
 
 def test_chosen_codes_are_exported_from_the_database(spark, awkward_dir, database, tmp_path):
-    main(["to-database", "--data", awkward_dir])
-    for name, source in (("stored", ["--database"]), ("given", ["--data", awkward_dir])):
+    named = ["--database-tables", "rates", "hospitals"]
+    for _ in range(2):
+        main(["to-database", "--data", awkward_dir, *named])
+    for name, source in (("stored", ["--database", *named]), ("given", ["--data", awkward_dir])):
         main(["export", *source, "--codes", "20610", "123", "--output", f"{tmp_path}/{name}"])
 
     given = rows_of(read_export(spark, f"{tmp_path}/given"))
@@ -78,6 +93,13 @@ def test_a_query_is_written_as_parquet(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 18
 
 
-def test_a_load_needs_a_table_name(tmp_path):
+def test_a_query_shows_its_first_twenty_rows(spark, awkward_dir, capsys):
+    main(["query", "type_charge_amounts", "--data", awkward_dir])
+    shown = [line for line in capsys.readouterr().out.split("\n") if line.startswith("|")]
+    assert "bad_amounts" in shown[0] and len(shown) == 1 + 20
+
+
+@pytest.mark.parametrize("command", [["load"], ["standardize-payers", "--output", "out"]])
+def test_a_table_name_and_payer_lists_are_never_assumed(tmp_path, command):
     with pytest.raises(SystemExit):
-        main(["load", str(tmp_path)])
+        main([*command, str(tmp_path)])

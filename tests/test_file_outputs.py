@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from chargeloom.functions.file_names import CSV_FILES, DELIMITED_FILES
 from chargeloom.plans import exports, recovery, rewriting
 from chargeloom.plans.routing import route_by_layout
-from chargeloom.sources.commits import current_edition
+from chargeloom.sources.archive import Archive
 from chargeloom.sources.csv_export import read_export, write_export
 from chargeloom.sources.landing import LandingFolder
+from chargeloom.sources.plain_files import current_output
 from chargeloom.sources.tables import InputTables
 from tests.awkward_tables import START, write_tables
 from tests.brute_force import files as expected
@@ -32,7 +33,7 @@ def test_routing_copies_recognized_files_and_lists_the_rest(spark, strained_dir,
     routes = route_by_layout(LandingFolder(spark, landing, DELIMITED_FILES, register), output)
 
     assert_same_rows(routes.select(*ROUTE_COLUMNS), expected.routes(strained_dir))
-    edition = Path(current_edition(spark, output))
+    edition = Path(current_output(output))
     routed = routes.where("destination IS NOT NULL").collect()
     assert len(routed) > 10
     for route in routed:
@@ -58,12 +59,11 @@ def test_standardized_files_read_back_as_their_rows(spark, strained_dir, tmp_pat
     tables = defaultdict(list)
     for file_id, _, cells in expected.standardize_file_columns(strained_dir):
         tables[file_id].append([cell or "" for cell in cells] or [""])
-    edition = Path(current_edition(spark, str(tmp_path)))
-    assert any(edition.glob("*/part-000001-*"))
+    edition = Path(current_output(str(tmp_path)), "files")
+    assert any(edition.glob("*/*/part-000001.csv"))
     for file_id, (header, *rows) in tables.items():
-        parts = (edition / str(file_id)).iterdir()
         found = []
-        for part in sorted(parts, key=lambda path: (path.name.startswith("part-"), path.name)):
+        for part in sorted(edition.glob(f"{file_id}/*/part-*.csv")):
             with part.open(encoding="utf-8", newline="") as text:
                 first, *others = (record or [""] for record in csv.reader(text))
             assert first == header
@@ -84,10 +84,11 @@ def test_a_file_that_cannot_be_written_is_set_aside(spark, tmp_path):
     )
     rewriting.write_repaired_files(InputTables(spark, data_dir).deliveries(), f"{tmp_path}/out")
 
-    edition = current_edition(spark, f"{tmp_path}/out")
+    edition = current_output(f"{tmp_path}/out")
     good, unwritable, failed = read_export(spark, f"{edition}/report").orderBy("file_id").collect()
     assert (good.data_rows, good.repaired_rows, good.error) == ("4", "1", None)
-    assert Path(edition, "0/good.csv").read_text().endswith("short,row" + "," * 11 + "\n")
+    written = Path(edition, "files/0/good.csv/part-000000.csv")
+    assert written.read_text().endswith("short,row" + "," * 11 + "\n")
     assert "too long" in unwritable.error
     assert failed.error == "Insufficient lines (2); need at least 3"
 
@@ -107,6 +108,12 @@ def test_an_export_keeps_every_value_and_replaces_the_one_before(spark, tmp_path
         assert data.startswith(b"a,b\n")
 
 
+def test_a_plain_reader_sees_one_copy_after_two_exports(spark, tmp_path):
+    for _ in range(2):
+        write_export(spark.range(2001), str(tmp_path))
+    assert spark.read.csv(str(tmp_path), header=True).count() == 2001
+
+
 def test_chosen_codes_are_trimmed_but_stored_ones_are_not(spark, awkward_dir, tmp_path):
     charges = InputTables(spark, awkward_dir)["staged_charges"]
     exports.export_codes(charges, str(tmp_path), [" 20610 ", "123"])
@@ -138,7 +145,8 @@ def test_missing_files_are_copied_back_unless_it_is_a_dry_run(spark, tmp_path):
     landing = write_files(tmp_path / "in", {"A.CSV": "", "b.csv/other.txt": ""})
     metadata = spark.createDataFrame(zip(["a.csv", "b.csv", "c.csv", "d.csv"]), ["source_file"])
     charges = metadata.where("source_file = 'd.csv'")
-    restore = partial(recovery.restore_missing_files, metadata, charges, archive, landing)
+    listed = Archive.at(spark, archive)
+    restore = partial(recovery.restore_missing_files, metadata, charges, listed, landing)
 
     restore(f"{tmp_path}/reports", dry_run=True)
     assert not (tmp_path / "in/A__1.CSV").exists()
@@ -149,6 +157,18 @@ def test_missing_files_are_copied_back_unless_it_is_a_dry_run(spark, tmp_path):
     assert (tmp_path / "in/A__1.CSV").read_text() == LONG
 
 
+def test_a_moved_file_answers_all_its_requests_and_leaves_the_archive(spark, tmp_path):
+    archive = Archive.at(spark, write_files(tmp_path / "archive", {"a.csv": LONG, "b.csv": LONG}))
+    landing = write_files(tmp_path / "in", {"other.txt": ""})
+    metadata = spark.createDataFrame(zip(["a.csv", "a.csv"]), ["source_file"])
+    recovery.restore_missing_files(
+        metadata, metadata.limit(0), archive, landing, f"{tmp_path}/reports", move=True
+    )
+
+    assert [path.read_text() for path in tmp_path.glob("in/a*.csv")] == [LONG, LONG]
+    assert [path.name for path in tmp_path.glob("archive/*")] == ["b.csv"]
+
+
 def test_skipped_archive_paths_are_reported(spark, tmp_path):
     paths = [("b/x.csv", 1), ("a/X.CSV", 2), ("y.csv", 3), ("c/x.txt", 4)]
     archive = spark.createDataFrame(paths, "file_path STRING, size_bytes BIGINT")

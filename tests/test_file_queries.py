@@ -2,9 +2,13 @@
 
 import pytest
 
+from chargeloom.functions.file_names import ALL_FILES
+from chargeloom.plans.run_summary import file_outcomes
 from chargeloom.queries import files
+from chargeloom.sources.landing import LandingFolder
 from tests.brute_force import files as expected
-from tests.support import assert_same_rows
+from tests.sample_files import LONG, PREAMBLE, with_rows
+from tests.support import assert_same_rows, write_files
 
 QUERIES = [
     files.inventory_landed_files,
@@ -38,3 +42,17 @@ QUERIES = [
 @pytest.mark.parametrize("query", QUERIES)
 def test_query_matches_brute_force(outcome, query):
     assert_same_rows(outcome.rows, getattr(expected, query.__name__)(outcome.data_dir))
+
+
+def test_every_outcome_of_a_file_has_its_reason(spark, tmp_path):
+    texts = {"a.csv": LONG, "b.csv": with_rows(0), "c.csv": PREAMBLE, "d.json": LONG}
+    deliveries = LandingFolder(spark, write_files(tmp_path, texts), ALL_FILES).read()
+    assert_same_rows(
+        file_outcomes(deliveries, []).select("file_name", "outcome", "reason"),
+        [
+            ("a.csv", "loaded", "OK (metadata-table layout detected)"),
+            ("b.csv", "no_charges", "No row has a CPT code and a standard charge"),
+            ("c.csv", "failed", "Insufficient lines (2); need at least 3"),
+            ("d.json", "ignored", "Not a CSV file"),
+        ],
+    )

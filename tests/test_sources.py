@@ -1,58 +1,54 @@
-"""Landing folders, warehouse tables and the database."""
+"""Landing folders and warehouse tables."""
 
 import codecs
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from chargeloom.operators.metadata import latest_metadata
-from chargeloom.plans import database_load, metadata_log
+from chargeloom.plans import metadata_log
 from chargeloom.plans.redelivery import ReplaceableCharges
-from chargeloom.sources.database import Database
-from chargeloom.sources.landing import SMALL_FILE_BYTES, LandingFolder
+from chargeloom.sources.file_systems import SPLIT_BYTES_SETTING
+from chargeloom.sources.landing import LandingFolder
 from chargeloom.sources.tables import InputTables
-from chargeloom.sources.warehouse import SnapshotTable
+from chargeloom.sources.warehouse import KeyedTable, SnapshotTable
 from tests.brute_force import upkeep as expected
 from tests.support import assert_same_rows, rows_of, settings, write_files
 
 
-@pytest.mark.parametrize("mark", [b"", codecs.BOM_UTF8])
-def test_files_keep_their_bytes_and_order_whether_read_whole_or_in_splits(spark, tmp_path, mark):
-    lines = [b"%d\xff\r" % number * (number % 3 * 300) for number in range(3000)]
-    contents = {"long.csv": lines, "short.csv": lines[:30]}
-    write_files(tmp_path, {name: mark + b"\n".join(content) for name, content in contents.items()})
-    assert (tmp_path / "long.csv").stat().st_size > SMALL_FILE_BYTES
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300k"}):
+@pytest.mark.parametrize("split_bytes", ["7", "900", "10000000"])
+def test_files_keep_their_bytes_and_order_wherever_splits_end(spark, tmp_path, split_bytes):
+    lines = [b"%d\xff\r" % number * (number % 3 * 30) for number in range(1, 300)]
+    contents = {"long.csv": lines, "bom.csv": [codecs.BOM_UTF8, b"x" * 70_000], "one.csv": [b"1"]}
+    write_files(tmp_path, {name: b"\n".join(own) for name, own in contents.items()})
+    write_files(tmp_path / "lf", {name: b"\n".join([*own, b""]) for name, own in contents.items()})
+    with settings(spark, {SPLIT_BYTES_SETTING: split_bytes}):
         deliveries = LandingFolder(spark, str(tmp_path)).read()
+        found = sorted(deliveries.lines.collect())
 
-    assert deliveries.lines.selectExpr("spark_partition_id()").distinct().count() > 4
     for file in deliveries.files.collect():
-        found = deliveries.lines.where(F.col("file_id") == file.file_id).orderBy("line_no")
-        assert [row.line_bytes for row in found.collect()] == contents[file.file_name]
-        assert file.read_error is None
+        own = [line for line in found if line.file_id == file.file_id]
+        assert [line.line_bytes for line in own] == contents[file.file_name]
+        assert (file.last_line_no, file.read_error) == (own[-1].line_no, None)
 
 
-def test_files_older_than_the_chosen_ones_are_not_scanned(spark, tmp_path):
-    write_files(tmp_path, {f"{number}.csv": "x" for number in range(20)})
-    for number in range(1, 20):
-        os.utime(tmp_path / f"{number}.csv", (0, number))
+def test_only_a_few_lines_of_the_chosen_files_are_stored(spark, tmp_path):
+    write_files(tmp_path, {f"{number}/a.csv": "x\n" * 5000 for number in range(50)})
     folder = LandingFolder(spark, str(tmp_path))
-    # At this size every scanned file is a partition of its own.
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
-        deliveries = folder.read(lambda files: files.where("file_name = '0.csv'"))
+    deliveries = folder.read(lambda files: files.where("folder = '7'"))
 
-    assert deliveries.lines.rdd.getNumPartitions() == deliveries.lines.count() == 1
+    assert folder.list_files().count() == 50
+    assert deliveries.lines.count() == 5000 and deliveries.openings.count() < 20
 
 
 def test_patterns_and_depth_choose_the_files(spark, tmp_path):
-    names = ["a+b 1%.csv", "B.TXT", "sub/ñ.csv", "sub/a.tsv", "_upload.csv", "x.csv.gz"]
+    names = ["a+b 1%.csv", "B.TXT", "sub/ñ.csv", "sub/a.tsv", "_under.csv", "x.csv.gz"]
     path = write_files(tmp_path, dict.fromkeys(names, "x"))
 
     def listed(**options):
         return LandingFolder(spark, path, **options).list_files().select("folder", "file_name")
 
-    assert_same_rows(listed(), [("", "a+b 1%.csv"), ("sub", "ñ.csv")])
+    assert_same_rows(listed(), [("", "a+b 1%.csv"), ("", "_under.csv"), ("sub", "ñ.csv")])
     at_the_top = listed(patterns=("a*", "?.txt"), recursive=False)
     assert_same_rows(at_the_top, [("", name) for name in names[:2]])
 
@@ -67,6 +63,15 @@ def test_a_failed_replacement_leaves_a_snapshot_table_as_it_was(spark, warehouse
     assert table.read().count() == warehouse.read("numbers").count() == 3
 
 
+def test_an_update_of_a_keyed_table_writes_only_its_own_rows(spark, warehouse):
+    table = KeyedTable(warehouse, "sizes", "id BIGINT, size INT", ["id"])
+    table.update(spark.range(4).withColumn("size", F.lit(1)))
+    table.update(spark.range(1).withColumn("size", F.lit(2)), emptied=spark.range(2))
+
+    assert_same_rows(warehouse.read("sizes"), [(0, 2), (2, 1), (3, 1)])
+    assert warehouse.read("sizes_changes").where("is_row").count() == 5
+
+
 def test_applying_deliveries_again_changes_nothing(spark, awkward_dir, warehouse):
     tables = InputTables(spark, awkward_dir)
     for _ in range(2):
@@ -86,18 +91,3 @@ def test_merging_metadata_again_changes_nothing(spark, awkward_dir, warehouse):
     for _ in range(2):
         metadata_log.upsert_metadata(table, logged)
         assert_same_rows(table.read(), rows_of(latest_metadata(logged)))
-
-
-def test_the_database_gets_every_value_and_each_append_adds_rows(spark, awkward_dir, database):
-    tables = InputTables(spark, awkward_dir)
-    charges = tables["staged_charges"].drop("loaded_at").replace("#1", "long " * 20_000)
-    for _ in range(2):
-        database_load.append_to_database(database, charges, tables["hospital_metadata"])
-
-    stored = database.read(database_load.CHARGES_TABLE, ["description"])
-    assert_same_rows(stored.select(*charges.columns), rows_of(charges) * 2)
-
-
-def test_a_database_must_be_configured(spark):
-    with pytest.raises(ValueError, match="jdbc.url"):
-        Database.from_settings(spark)

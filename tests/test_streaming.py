@@ -7,17 +7,26 @@ from pathlib import Path
 
 import pytest
 
-from chargeloom.functions.token_similarity import StandardPayer
-from chargeloom.payers.dictionary import PayerDictionary
-from chargeloom.payers.starter_lists import PAYER_PREFIXES
+from chargeloom.payers.dictionary import PayerDictionary, canon_table
 from chargeloom.plans.gatekeeping import Gatekeeper
 from chargeloom.plans.ingest import Ingest
+from chargeloom.sources import deliveries
 from chargeloom.sources.commits import Commits
+from chargeloom.sources.hadoop import HadoopPath
 from chargeloom.sources.landing import LandingFolder
 from chargeloom.streaming import charges, files, metadata
 from chargeloom.streaming.runner import read_table_stream
 from tests.awkward_tables import START, write_tables
-from tests.sample_files import LONG, PREAMBLE, WIDE, charge, long_charges, wide_charges
+from tests.sample_files import (
+    LONG,
+    PAYER_PREFIXES,
+    PREAMBLE,
+    WIDE,
+    charge,
+    long_charges,
+    wide_charges,
+    with_rows,
+)
 from tests.support import assert_same_rows, write_files
 
 
@@ -67,14 +76,14 @@ def arrive(spark, tmp_path):
 def test_files_load_once_despite_crashes(spark, tmp_path, warehouse, crash_after_publishing):
     write_files(tmp_path, {"a.csv": LONG, "short.csv": PREAMBLE})
     ingest = Ingest(LandingFolder(spark, str(tmp_path)), warehouse, "charges", PAYER_PREFIXES)
-    files.start_ingest(ingest, files_per_batch=1).awaitTermination()
+    files.start_folder_job(ingest, files_per_commit=1).awaitTermination()
 
     write_files(tmp_path, {"resent/a.csv": WIDE})
     os.utime(tmp_path / "resent/a.csv", (0, 86400))
     # The first crash follows the metadata, the second the charges.
     for _ in range(2):
-        crash_after_publishing(partial(files.start_ingest, ingest))
-    files.start_ingest(ingest).awaitTermination()
+        crash_after_publishing(partial(files.start_folder_job, ingest))
+    files.start_folder_job(ingest).awaitTermination()
 
     rows = long_charges("a.csv") + wide_charges("a.csv")
     assert_same_rows(ingest.charges.read().drop("file_id"), rows)
@@ -82,13 +91,37 @@ def test_files_load_once_despite_crashes(spark, tmp_path, warehouse, crash_after
     assert_same_rows(ingest.quarantine.read().select("file_name"), [("short.csv",)])
 
 
+def test_a_batch_opens_only_the_file_that_grew(spark, tmp_path, warehouse, monkeypatch):
+    write_files(tmp_path, {"grows.csv": with_rows(2), "stays.csv": PREAMBLE})
+    ingest = Ingest(LandingFolder(spark, str(tmp_path)), warehouse, "charges", [])
+    files.start_folder_job(ingest).awaitTermination()
+    opened, listed = set(), []
+    read_lines, child_names = deliveries.read_lines, HadoopPath.child_names
+
+    def note_files(chosen, **options):
+        opened.update(file.file_name for file in chosen.collect())
+        return read_lines(chosen, **options)
+
+    def note_listing(path):
+        listed.append(str(path))
+        return child_names(path)
+
+    monkeypatch.setattr(deliveries, "read_lines", note_files)
+    monkeypatch.setattr(HadoopPath, "child_names", note_listing)
+    write_files(tmp_path, {"grows.csv": with_rows(10)})
+    files.start_folder_job(ingest).awaitTermination()
+
+    assert ingest.charges.read().count() == 10
+    assert opened == {"grows.csv"} and len(listed) == len(set(listed))
+
+
 def test_a_watched_folder_gates_an_empty_file_that_arrives_alone(spark, tmp_path, warehouse):
     write_files(tmp_path, {"a.csv": LONG})
     gatekeeper = Gatekeeper(LandingFolder(spark, str(tmp_path)), warehouse)
-    files.start_gate(gatekeeper).awaitTermination()
+    files.start_folder_job(gatekeeper).awaitTermination()
 
     Path(tmp_path, "empty.csv").touch()
-    watching = files.start_gate(gatekeeper, watch=True)
+    watching = files.start_folder_job(gatekeeper, watch=True)
     while not watching.lastProgress:
         assert not watching.awaitTermination(1)
     watching.stop()
@@ -100,7 +133,7 @@ def test_a_watched_folder_gates_an_empty_file_that_arrives_alone(spark, tmp_path
 
 
 def test_spellings_count_late_rows_and_no_replayed_ones(warehouse, arrive, crash_after_publishing):
-    dictionary = PayerDictionary([StandardPayer(1, "acme", "Acme")], {})
+    dictionary = PayerDictionary.from_tables(canon_table(warehouse.spark, ["Acme"]))
     stream = arrive("staged_charges", loaded("a", 5, payer_name="ACME"), loaded("a", 5))
     start = partial(charges.start_spelling_table, stream, dictionary, warehouse)
     start().awaitTermination()
@@ -135,8 +168,10 @@ def test_repeats_are_dropped_across_a_restart(warehouse, arrive):
     second = [loaded("a", 9000, code="1"), loaded("a", 1, code=""), loaded("a", 1, modifiers="1")]
     for rows in (first, second):
         stream = arrive("staged_charges", *rows)
-        charges.start_distinct_charges(stream, warehouse).awaitTermination()
+        query = charges.start_distinct_charges(stream, warehouse)
+        query.awaitTermination()
 
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
     variants = ({}, {"code": "1"}, {"code": ""}, {"modifiers": "1"})
     assert_same_rows(
         warehouse.read("distinct_charges"),
