@@ -20,6 +20,7 @@ from chargeloom.llm.license_model import (
 )
 from chargeloom.llm.license_texts import FAMILIES, UNKNOWN, Family
 from chargeloom.llm.rows import let, record, whole_text, with_fields
+from chargeloom.llm.sampling import hash_sample
 
 # Spark searches a map from end to end, so the weights are dealt by checksum into this many maps.
 _WEIGHT_MAPS = 256
@@ -32,11 +33,9 @@ def train_license_model(
 
     They are chosen by hash, at most one from a document, and only their n-grams are collected.
     """
-    text = whole_text()
-    line = let(
-        F.split(text, "\n"), lambda lines: F.get(lines, F.pmod(F.hash(text), F.size(lines)))
-    )
-    chosen = docs.select(line.alias("line")).orderBy(F.xxhash64("line")).limit(background_paragraphs)
+    texts = hash_sample(docs.select("text"), F.xxhash64("text"), background_paragraphs)
+    lines = F.split(whole_text(), "\n")
+    chosen = texts.select(F.get(lines, F.pmod(F.hash("text"), F.size(lines))).alias("line"))
     known = _constant(vocabulary(families), "ARRAY<STRING>")
     present = let(_words(F.col("line")), lambda words: F.concat(words, _word_pairs(words)))
     rows = chosen.select(F.array_intersect(present, known)).collect()
