@@ -10,23 +10,26 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeloom.llm.batches import Ragged, text_bytes, text_function
 from chargeloom.llm.rows import whole_text, with_fields
+from chargeloom.llm.sampling import survives_thinning
 from chargeloom.llm.suffix_automaton import build_parser, count_phrases
 from chargeloom.llm.words import byte_classes
-from chargeloom.scaling.checkpoints import checkpoint_observing
+from chargeloom.scaling.checkpoints import measure
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _LETTER_BYTES = byte_classes(r"[a-z\x80-\xFF]")
 _EXCERPT_CHARS = 256
-_EXCERPTS_PER_LANGUAGE = 1000
 _PARSED_SLICE_BYTES = 4 << 20
 
+# Enough texts are drawn to fill a sample even if they are all this short.
+_SHORT_TEXT_CHARS = 128
+
 
 def learn_languages(
     labelled: DataFrame, chars_per_language: int = 32_000, max_total_chars: int = 512_000
@@ -38,25 +41,23 @@ def learn_languages(
     automata that every worker holds, at about 200 bytes a character. Texts without a letter teach
     nothing.
     """
-    text, choice = F.col("text"), F.xxhash64("text")
+    text = F.col("text")
+    texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    texts = texts.where(F.isnotnull("lang") & text.rlike(_LETTER))
+    sizes = measure(texts.groupBy("lang").count())
+    if sizes.rows * _EXCERPT_CHARS > max_total_chars:
+        raise ValueError(f"{sizes.rows} languages need a larger max_total_chars.")
+    chars = min(chars_per_language, max_total_chars // max(sizes.rows, 1))
+
+    choice = F.xxhash64(text)
     start = F.pmod(choice, F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(0)) + 1) + 1
-    by_choice = Window.partitionBy("lang").orderBy("choice")
-    excerpts, found = checkpoint_observing(
-        labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
-        .where(F.col("lang").isNotNull() & text.rlike(_LETTER))
-        .select("lang", choice.alias("choice"), F.substring(text, start, _EXCERPT_CHARS).alias("text"))
-        .withColumn("rank", F.row_number().over(by_choice))
-        .where(F.col("rank") <= _EXCERPTS_PER_LANGUAGE)
-        .withColumn("is_copy", F.lag("choice").over(by_choice).eqNullSafe(F.col("choice")))
-        .where("NOT is_copy")
-        .withColumn("before", F.sum(F.length(text) + 1).over(by_choice) - F.length(text) - 1),
-        languages=F.count_if(F.col("rank") == 1),
+    excerpt = F.struct(choice, F.substring(text, start, _EXCERPT_CHARS).alias("text"))
+    samples = (
+        texts.join(F.broadcast(sizes.frame), "lang")
+        .where(survives_thinning(choice, chars // _SHORT_TEXT_CHARS + 1, F.col("count")))
+        .groupBy("lang")
+        .agg(F.left(F.array_join(F.sort_array(F.collect_set(excerpt)).text, " "), F.lit(chars)))
     )
-    if found["languages"] * _EXCERPT_CHARS > max_total_chars:
-        raise ValueError(f"{found['languages']} languages need a larger max_total_chars.")
-    chars = min(chars_per_language, max_total_chars // max(found["languages"], 1))
-    sample = F.array_join(F.sort_array(F.collect_list(F.struct("choice", "text"))).text, " ")
-    samples = excerpts.where(F.col("before") < chars).groupBy("lang").agg(F.left(sample, F.lit(chars)))
     return dict(sorted(samples.collect()))
 
 
