@@ -16,6 +16,7 @@ GROUP_LIMIT_SETTING = "spark.chargeloom.maxRowsPerGroup"
 DEFAULT_GROUP_LIMIT = 250_000
 
 _FIELD_OVERHEAD_BYTES = 16
+_BYTES_PER_TASK = 4 << 20
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_LOCK = threading.Lock()
@@ -65,7 +66,10 @@ def measure(frame: DataFrame, **metrics: Column) -> Measured:
     )
     rows, content_bytes = found.pop("_rows"), found.pop("_bytes") or 0
     overhead = rows * len(frame.columns) * _FIELD_OVERHEAD_BYTES
-    return Measured(stored, rows, content_bytes + overhead, found)
+    size = content_bytes + overhead
+    # A small result of a wide shuffle is not worth a task for each of its partitions.
+    tasks = max(size // _BYTES_PER_TASK, frame.sparkSession.sparkContext.defaultParallelism)
+    return Measured(stored.coalesce(tasks), rows, size, found)
 
 
 def group_limit(spark: SparkSession) -> int:

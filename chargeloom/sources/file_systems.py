@@ -129,7 +129,9 @@ def _entries(file_system: fs.FileSystem, base: str, path: str) -> list[dict]:
         for one in found
         if one.type in (fs.FileType.File, fs.FileType.Directory)
     )
-    return [entry for entry in entries if posixpath.basename(entry["path"]) != BOOKKEEPING]
+    # In a fixed order, a retried task hands on the same folders as its first attempt.
+    in_order = sorted(entries, key=lambda entry: entry["path"])
+    return [entry for entry in in_order if posixpath.basename(entry["path"]) != BOOKKEEPING]
 
 
 def _path_of(entry: fs.FileInfo) -> str:
