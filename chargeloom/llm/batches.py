@@ -105,8 +105,10 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return _ranges(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str, size: str) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by the number ``key``, in batches of little total ``size`` that split no group."""
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], key: str, size: str
+) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by the number ``key``, in batches of small ``size`` that split no group."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         for part in _ranges(batch[size].to_numpy(), SLICE_BYTES):

@@ -3,8 +3,8 @@
 The pages become streams of words and slot markers, and a suffix array shows which stretches occur
 on several of them. Repetition alone would also condemn a quoted or republished article, so a
 repeated block is boilerplate only if its slot usually holds repeated text, if it is a bare link, or
-if nearly the whole site has it. The slot with a page's share of the site's most distinct text is
-its article, and the unique runs around that slot are kept.
+if nearly the whole site has it. Of a page's slots, the one that holds most distinct text per page
+is its article, and the unique runs around that slot are kept.
 
 What repeats nowhere but is marked as frame, such as reader comments, is dropped afterwards.
 """
@@ -70,7 +70,8 @@ def _evidence(pages: Sequence[tuple[Block, ...]], repeat_tokens: int) -> list[_E
     # Each page votes once on each of its slots.
     ballots, votes = np.unique(slots * len(pages) + owners, return_inverse=True)
     mostly_repeated = np.bincount(votes, 2 * covered - tokens.sizes) > 0
-    voters, ayes = np.bincount(ballots // len(pages)), np.bincount(ballots // len(pages), mostly_repeated)
+    subjects = ballots // len(pages)
+    voters, ayes = np.bincount(subjects), np.bincount(subjects, mostly_repeated)
     in_template = (2 * ayes > voters) & (ayes >= _TEMPLATE_SUPPORT * len(pages))
 
     is_link = np.array([block.is_link and not block.is_headline for block in blocks])

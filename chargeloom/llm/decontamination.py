@@ -92,7 +92,7 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _prefixes(windows: DataFrame, texts: DataFrame, changed_words: int) -> Measured:
-    """The rarest shingles of each window, with their ``offset`` in it and its allowed ``changes``."""
+    """Each window's rarest shingles, with their ``offset`` in it and its allowed ``changes``."""
     changes = F.least(F.lit(changed_words), F.floor((F.size("shingles") - 1) / SHINGLE_WORDS))
     placed = _with_widths(
         windows.select(
@@ -121,7 +121,7 @@ def _prefixes(windows: DataFrame, texts: DataFrame, changed_words: int) -> Measu
 def _occurrences(texts: DataFrame, prefixes: Measured, window_words: int) -> DataFrame:
     """Each ``window`` that a ``document`` has from word ``start`` on, with its ``length``."""
 
-    def surround(batch: pa.RecordBatch, words: Words, found: np.ndarray, places: np.ndarray) -> dict:
+    def context(batch: pa.RecordBatch, words: Words, found: np.ndarray, places: np.ndarray) -> dict:
         bounds = words.starts.bounds
         owners = np.searchsorted(bounds, places, side="right") - 1
         firsts = np.maximum(places - window_words + 1, bounds[owners])
@@ -137,7 +137,7 @@ def _occurrences(texts: DataFrame, prefixes: Measured, window_words: int) -> Dat
 
     document = texts.schema["document"].dataType.simpleString()
     fields = "shingle BIGINT, place BIGINT, before BIGINT, nearby ARRAY<STRING>"
-    candidates = checkpoint(_scan(texts, prefixes, surround, f"document {document}, {fields}"))
+    candidates = checkpoint(_scan(texts, prefixes, context, f"document {document}, {fields}"))
 
     lead, length = F.col("before") - F.col("offset"), F.size("words")
     has_room = (lead >= 0) & (lead + length <= F.size("nearby"))
@@ -149,7 +149,7 @@ def _occurrences(texts: DataFrame, prefixes: Measured, window_words: int) -> Dat
     )
 
 
-def _scan(texts: DataFrame, sought: Measured, report: Callable[..., dict], schema: str) -> DataFrame:
+def _scan(texts: DataFrame, sought: Measured, report: Callable, schema: str) -> DataFrame:
     """What ``report`` makes of the shingles of ``texts`` that may be among the ``sought``.
 
     It gets a batch, its words, the hashes of those shingles, and the numbers of their first words.
@@ -172,7 +172,7 @@ def _scan(texts: DataFrame, sought: Measured, report: Callable[..., dict], schem
 
 
 def _with_widths(shingled: DataFrame) -> Measured:
-    """Store rows of windows, noting the ``widths`` of their shingles; short items have narrow ones."""
+    """Store rows of windows, noting the ``widths`` of their shingles, which short items narrow."""
     return measure(shingled, widths=F.collect_set(F.least(F.size("words"), F.lit(SHINGLE_WORDS))))
 
 
@@ -186,11 +186,12 @@ def _summary(found: Column) -> Column:
     def of_hit_words(hit: Column) -> Column:
         starts = F.filter(hit, lambda word, at: ~F.get(hit, at - 1).eqNullSafe(word - 1))
         lasts = F.filter(hit, lambda word, at: ~F.get(hit, at + 1).eqNullSafe(word + 1))
+        spans = F.zip_with(starts, lasts, lambda start, last: record(start=start, end=last + 1))
         return record(
             n_hit=F.size(hit).cast("bigint"),
             n_items=F.size(item_ids).cast("bigint"),
             item_ids=item_ids,
-            hit_spans=F.zip_with(starts, lasts, lambda start, last: record(start=start, end=last + 1)),
+            hit_spans=spans,
             contaminated=F.size(hit) > 0,
         )
 

@@ -32,7 +32,9 @@ IMPLIED_ENDS = {
 
 # Elements, roles and words of a class or id by which pages mark what surrounds their article.
 FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FRAME_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
+FRAME_ROLES = frozenset(
+    "alert banner complementary contentinfo dialog menu navigation search".split()
+)
 FRAME_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
@@ -77,7 +79,7 @@ class _Element:
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order, with character references decoded and white space collapsed."""
+    """A page's blocks in order, with character references decoded and white space collapsed."""
     reader = _BlockReader()
     # Browsers take a marked section for a comment, whereas the parser may refuse it.
     reader.feed(html.replace("<![", "<! ["))
@@ -181,4 +183,5 @@ def _marks_frame(attributes: dict) -> bool:
 
 
 def _hides(attributes: dict) -> bool:
-    return "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+    style = attributes.get("style") or ""
+    return "hidden" in attributes or "display:none" in style.replace(" ", "")

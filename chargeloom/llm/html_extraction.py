@@ -22,7 +22,7 @@ _LEAST_PAGE_BYTES = 1024
 def extract_main_text(
     pages: DataFrame, repeat_tokens: int = 8, group_bytes: int = 2 << 20
 ) -> DataFrame:
-    """For each row of ``page_id``, ``url`` and ``html``, the article's ``text`` and its ``n_chars``.
+    """For each row of ``page_id``, ``url`` and ``html``, the article's ``text`` and ``n_chars``.
 
     Blocks of text are joined by line feeds. Stretches of ``repeat_tokens`` words and block starts
     that recur on other pages of the host show what is boilerplate; see ``boilerplate``. A host with

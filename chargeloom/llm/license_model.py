@@ -110,7 +110,7 @@ def fit_license_model(families: Mapping[str, Family], background: Iterable[set])
 
 
 class _Examples:
-    """Labelled paragraphs as rows of 0 and 1. Feature 0 is the bias, and class 0 the unknown one."""
+    """Labelled paragraphs as rows of 0 and 1. Feature 0 is the bias, class 0 the unknown one."""
 
     def __init__(self, examples: Sequence[tuple[str, set]], classes: list[str], grams: list[str]):
         columns = {gram: column for column, gram in enumerate(grams, 1)}

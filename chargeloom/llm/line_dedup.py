@@ -22,9 +22,11 @@ from chargeloom.llm.edit_distance import within_edits
 from chargeloom.llm.linking import find_repeats, member_of
 from chargeloom.llm.rows import document_key, let, record, whole_text, with_fields, with_findings
 from chargeloom.llm.tiles import differing_bits, parity_sketches
+from chargeloom.llm.words import shingles
 from chargeloom.scaling.checkpoints import checkpoint
 
 _SKETCH_WORDS = 2
+_RUN_CHARS = 8
 
 # An edit takes away at most two pairs of neighbouring characters, and brings in at most two.
 _PAIRS_PER_EDIT = 4
@@ -44,6 +46,15 @@ class Tolerance:
     def edits(self, length: np.ndarray | int) -> np.ndarray:
         return np.minimum(length // self.chars_per_edit, self.max_edits)
 
+    def among(self, lines: pa.Array) -> "_EditTest":
+        return _EditTest(self, lines)
+
+    def features(self, lines: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """Each line's runs of a few characters; an edit spoils only those that it falls in."""
+        points = _code_points(lines.to_pylist())
+        runs = shingles(Ragged(scramble(points.values), points.bounds), _RUN_CHARS, True)
+        return runs.distinct(), self.edits(points.sizes) * _RUN_CHARS
+
 
 def remove_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Keep only the first line, by ``doc_id`` and line number, of each group of similar lines.
@@ -74,7 +85,7 @@ def remove_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -
 
     keys = text_function(probe, "keys ARRAY<BIGINT>")
     keyed = checkpoint(with_fields(lines, keys(line)).drop("text"))
-    repeats = find_repeats(keyed, lines.select("member", "text"), partial(_EditTest, tolerance))
+    repeats = find_repeats(keyed, lines.select("member", "text"), tolerance)
     removal = record(
         line_no=F.col("place.line_no"),
         first_doc_id=F.col("first.document.doc_id"),
@@ -123,10 +134,9 @@ class _EditTest:
 
     def __init__(self, tolerance: Tolerance, lines: pa.Array):
         self._tolerance, self._lines = tolerance, lines.to_pylist()
-        self._lengths = np.array(list(map(len, self._lines)))
-        points = np.frombuffer("".join(self._lines).encode("utf-32-le"), "<u4")
-        self._points = Ragged.from_sizes(points, self._lengths)
-        previous = np.roll(points, 1).astype(np.uint64)
+        self._points = _code_points(self._lines)
+        self._lengths, points = self._points.sizes, self._points.values
+        previous = np.roll(points, 1)
         previous[self._points.bounds[:-1]] = 0
         pairs = Ragged(scramble(previous << np.uint64(32) | points), self._points.bounds)
         self._sketches = parity_sketches(pairs, _SKETCH_WORDS)
@@ -148,6 +158,11 @@ class _EditTest:
         )
 
 
+def _code_points(lines: list[str]) -> Ragged:
+    points = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
+    return Ragged.from_sizes(points, np.array(list(map(len, lines))))
+
+
 def _common_prefix(left: np.ndarray, right: np.ndarray) -> int:
     shorter = min(len(left), len(right))
     return int(np.append(left[:shorter] != right[:shorter], True).argmax())

@@ -3,7 +3,9 @@
 Everything here is a built-in column expression on one row, so nothing is shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +47,7 @@ BOILERPLATE_PHRASES = (
     "uses cookies",
 )
 
+_RULES = ("navigation", "boilerplate", "punctuation")
 _OTHER_WHITE_SPACE = "\t\n\x0b\x0c\r"
 _REPEAT_WINDOW = 3
 _PLACE_BITS = (1 << 31) - 1
@@ -83,7 +86,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
         judged = F.transform(
             F.split(text, "\n"), lambda line: record(text=line, rule=failed_rule(line, rules))
         )
-        return let(judged, lambda lines: let(_words(text), lambda words: _measures(text, lines, words)))
+        return let(judged, lambda lines: let(_words(text), partial(_measures, text, lines)))
 
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
@@ -124,11 +127,9 @@ def _measures(text: Column, lines: Column, words: Column) -> Column:
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": _occurrences(text, SYMBOLS),
-        "n_dup_lines": let(
-            F.filter(lines.text, _has_word), lambda full: F.size(full) - F.size(F.array_distinct(full))
-        ),
+        "n_dup_lines": let(F.filter(lines.text, _has_word), _surplus_copies),
         "n_repeat_words": F.when(F.size(words) > _REPEAT_WINDOW, _repeat_words(words)).otherwise(0),
-        **{f"n_{rule}_lines": failing(rule) for rule in ("navigation", "boilerplate", "punctuation")},
+        **{f"n_{rule}_lines": failing(rule) for rule in _RULES},
     }
     lost = F.array_join(F.filter(lines, lambda line: line.rule.isNotNull()).text, "")
     return record(
@@ -138,6 +139,10 @@ def _measures(text: Column, lines: Column, words: Column) -> Column:
     )
 
 
+def _surplus_copies(values: Column) -> Column:
+    return F.size(values) - F.size(F.array_distinct(values))
+
+
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice.
 
@@ -158,11 +163,11 @@ def _repeat_words(words: Column) -> Column:
     )
     suspects = _with_twins(hashed, lambda entry: entry.bitwiseAND(~_PLACE_BITS))
     repeated = _with_twins(F.transform(suspects, spelled), lambda entry: entry.window)
-    covered = F.transform(repeated.place, lambda place: F.sequence(place, place + _REPEAT_WINDOW - 1))
+    covered = F.transform(repeated.place, lambda at: F.sequence(at, at + _REPEAT_WINDOW - 1))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _with_twins(entries: Column, key) -> Column:
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The ``entries`` that share their ``key``, by which they sort, with another; some twice."""
 
     def of_sorted(ordered: Column) -> Column:

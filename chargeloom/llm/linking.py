@@ -6,7 +6,11 @@ meet in a *tile* of bounded size, where they are verified and joined by union-fi
 
 A crowded cell is cut into several tiles that all get the pivot, which connects a crowd of near
 copies in linear time. Only the *strays* that are then still outside the cell's largest group go
-on to meet all its other members, again in tiles. No link between texts that share a key is lost.
+on to meet all its other members, again in tiles.
+
+Strays are many where unrelated texts share a passage. Such members are first keyed anew by their
+rarest features, and only those that are crowded under these keys too remain to be met. No link
+between texts that share a key is lost on any of these ways.
 """
 
 from functools import partial
@@ -14,11 +18,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargeloom.llm.rare_features import with_rarest_features
 from chargeloom.llm.sieve import Sieve
-from chargeloom.llm.tiles import Compare, link_tiles
+from chargeloom.llm.tiles import Similarity, link_tiles
 from chargeloom.scaling.checkpoints import Measured, checkpoint, measure
 from chargeloom.scaling.components import connected_components
-from chargeloom.scaling.joins import join_lookup, spread
+from chargeloom.scaling.joins import join_lookup, join_unique, spread
 
 # A block is about this many texts, or fewer where they are longer than the usual bytes. A tile
 # holds one block or two.
@@ -26,21 +31,24 @@ BLOCK_TEXTS_SETTING = "spark.chargeloom.textsPerBlock"
 _BLOCK_TEXTS = 1000
 _USUAL_BYTES = 2048
 
+# Beyond this, keying the members anew is cheaper than sending each to every block of strays.
+_MANY_STRAY_BLOCKS = 8
+
 
 def member_of(text: Column) -> Column:
     """What copies of a text have in common: a 128-bit digest."""
     return F.struct(F.xxhash64(text).alias("high"), F.xxhash64(F.lit(1), text).alias("low"))
 
 
-def find_repeats(keyed: DataFrame, texts: DataFrame, compare: Compare) -> DataFrame:
+def find_repeats(keyed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``place`` whose text has an earlier copy or relative, with the ``first`` of its group.
 
     ``keyed`` is a stored table with a row per occurrence of a text: its orderable ``place``, its
     ``member``, its ``size`` in bytes and its ``keys``, which are 64-bit hashes. ``texts`` gives
     each ``member``'s ``text``, any number of times. A group consists of the texts connected by
-    pairs that share a key and that ``compare`` confirms.
+    pairs that share a key and that ``similarity`` confirms.
     """
-    roots = _similarity_roots(_cells(keyed), texts, compare)
+    roots = _similarity_roots(_cells(keyed), texts, similarity)
     copies = keyed.groupBy("member").count().where("count > 1")
     related = roots.select(F.explode(F.array("item", "root")).alias("member"), "root")
     grouped = measure(
@@ -80,32 +88,48 @@ def _cells(keyed: DataFrame) -> Measured:
     return measure(in_cells.select("cell", "member", share.alias("share")).distinct())
 
 
-def _similarity_roots(cells: Measured, texts: DataFrame, compare: Compare) -> DataFrame:
+def _similarity_roots(cells: Measured, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The connected components of the members, as ``item`` and ``root``."""
-    wanted = checkpoint(_sifted(texts, cells, F.col("member.high")).distinct())
-
-    def edges_within(tiles: DataFrame) -> DataFrame:
-        rows = wanted.join(tiles.hint("shuffle_hash"), "member").select("tile", "label", "text")
-        label = tiles.schema["label"].dataType.simpleString()
-        in_order = spread(rows, "tile").sortWithinPartitions("tile")
-        sized = in_order.withColumn("size", F.octet_length("text"))
-        return sized.mapInArrow(partial(link_tiles, compare), f"item {label}, root {label}")
+    wanted = measure(_sifted(texts, cells, F.col("member.high")).distinct()).frame
+    edges_within = partial(_edges_within, wanted, similarity)
+    sized, is_crowded = _with_blocks(cells)
+    roots = connected_components(edges_within(_pivot_tiles(sized)))
+    if not is_crowded:
+        return roots
 
+    labels = roots.selectExpr("item AS member", "root AS label")
+    labelled = join_unique(sized.where("blocks > 1"), labels, ["member"], "left")
+    unsettled = _unsettled(labelled.withColumn("label", F.coalesce("label", "member")))
+    if not unsettled.rows:
+        return roots
+    if unsettled.metrics["stray_blocks"] > _MANY_STRAY_BLOCKS:
+        theirs = join_unique(wanted, unsettled.frame.select("member"), ["member"], "left_semi")
+        keyed = with_rarest_features(theirs, similarity).withColumn("size", F.octet_length("text"))
+        finer, _ = _with_blocks(_cells(checkpoint(keyed.drop("text"))))
+        roots = roots.union(edges_within(_pivot_tiles(finer.where("blocks = 1"))))
+        dense = finer.where("blocks > 1").select("member").distinct()
+        unsettled = _unsettled(join_unique(unsettled.frame, dense, ["member"], "left_semi"))
+    return connected_components(roots.union(edges_within(_stray_tiles(unsettled.frame))))
+
+
+def _edges_within(texts: DataFrame, similarity: Similarity, tiles: DataFrame) -> DataFrame:
+    rows = texts.join(tiles.hint("shuffle_hash"), "member")
+    # Which edges span a group depends on the order, and a retried task must give the same ones.
+    in_order = spread(rows, "tile").sortWithinPartitions("tile", "member")
+    sized = in_order.select("tile", "label", "text", F.octet_length("text").alias("size"))
+    label = tiles.schema["label"].dataType.simpleString()
+    return sized.mapInArrow(partial(link_tiles, similarity), f"item {label}, root {label}")
+
+
+def _with_blocks(cells: Measured) -> tuple[DataFrame, bool]:
+    """The rows with the number of ``blocks`` that their cell fills, and whether any is crowded."""
     crowded = measure(
         cells.frame.groupBy("cell")
         .agg(F.ceil(F.sum("share")).alias("blocks"), F.count("*").alias("count"))
         .where("blocks > 1")
     )
     sized = join_lookup(cells.frame, crowded, ["cell"], "left", tallies=crowded.frame)
-    roots = connected_components(edges_within(_pivot_tiles(sized.fillna({"blocks": 1}))))
-    if not crowded.rows:
-        return roots
-    labelled = checkpoint(
-        sized.where("blocks > 1")
-        .join(roots.withColumnRenamed("item", "member").hint("merge"), "member", "left")
-        .select("cell", "member", "share", F.coalesce("root", "member").alias("label"))
-    )
-    return connected_components(roots.union(edges_within(_stray_tiles(labelled))))
+    return sized.fillna({"blocks": 1}), crowded.rows > 0
 
 
 def _pivot_tiles(cells: DataFrame) -> DataFrame:
@@ -118,13 +142,13 @@ def _pivot_tiles(cells: DataFrame) -> DataFrame:
     )
 
 
-def _stray_tiles(labelled: DataFrame) -> DataFrame:
-    """Let each block of a cell's strays meet every block of the cell. Strays fill the first blocks."""
-    groups = labelled.groupBy("cell", "label").agg(
-        F.sum("share").alias("share"), F.count("*").alias("count")
-    )
-    unsettled = measure(
-        groups.groupBy("cell")
+def _unsettled(labelled: DataFrame) -> Measured:
+    """The members of the cells that hold several groups, of which the largest is the ``core``."""
+    members = measure(labelled.select("cell", "member", "share", "label")).frame
+    cells = measure(
+        members.groupBy("cell", "label")
+        .agg(F.sum("share").alias("share"), F.count("*").alias("count"))
+        .groupBy("cell")
         .agg(
             F.max_by("label", "share").alias("core"),
             F.ceil(F.max("share")).alias("core_blocks"),
@@ -133,7 +157,12 @@ def _stray_tiles(labelled: DataFrame) -> DataFrame:
         )
         .where("stray_blocks > 0")
     )
-    members = join_lookup(labelled, unsettled, ["cell"], tallies=unsettled.frame)
+    described = join_lookup(members, cells, ["cell"], tallies=cells.frame)
+    return measure(described, stray_blocks=F.max("stray_blocks"))
+
+
+def _stray_tiles(members: DataFrame) -> DataFrame:
+    """Let each block of a cell's strays meet every block of the cell; the strays' come first."""
     return members.selectExpr(
         "*",
         """IF(label = core, stray_blocks + pmod(member.low, core_blocks),

@@ -1,7 +1,7 @@
 """Near-duplicate documents: SuperMinHash bands propose them, and full shingle sets decide."""
 
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +40,10 @@ def mark_near_duplicates(
     """
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1.")
+    jaccard = _Jaccard(Fraction(similarity).limit_denominator(10**6), shingle_words)
 
     def sign(texts: pa.Array) -> tuple:
-        sets = _shingle_sets(texts, shingle_words)
+        sets = jaccard.sets(texts)
         keys = band_keys(signatures(sets, bands * rows_per_band)[sets.sizes > 0], bands)
         return sets.sizes, Ragged.from_sizes(keys.ravel(), bands * (sets.sizes > 0)).to_lists()
 
@@ -52,8 +53,7 @@ def mark_near_duplicates(
     )
     signature = text_function(sign, "n_shingles BIGINT, keys ARRAY<BIGINT>")
     signed = checkpoint(with_fields(texts, signature(text)).drop("text"))
-    compare = partial(_Jaccard, Fraction(similarity).limit_denominator(10**6), shingle_words)
-    repeats = find_repeats(signed.where("n_shingles > 0"), texts.select("member", "text"), compare)
+    repeats = find_repeats(signed.where("n_shingles > 0"), texts.select("member", "text"), jaccard)
     findings = (
         signed.select("place", "n_shingles")
         .unionByName(repeats, allowMissingColumns=True)
@@ -67,12 +67,29 @@ def mark_near_duplicates(
     return with_findings(docs, findings, _verdict)
 
 
+@dataclass(frozen=True)
 class _Jaccard:
-    """Whether the shingle sets of two texts overlap by ``threshold`` or more."""
+    """Texts are similar if their sets of shingles overlap by ``threshold`` or more."""
 
-    def __init__(self, threshold: Fraction, shingle_words: int, texts: pa.Array):
+    threshold: Fraction
+    shingle_words: int
+
+    def sets(self, texts: pa.Array) -> Ragged:
+        words = Words.find(pc.ascii_lower(texts), _WORD_BYTES).hashes()
+        return shingles(words, self.shingle_words, whole_if_short=True).distinct()
+
+    def among(self, texts: pa.Array) -> "_OverlapTest":
+        return _OverlapTest(self.threshold, self.sets(texts))
+
+    def features(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+        sets, spare = self.sets(texts), 1 - self.threshold
+        return sets, sets.sizes * spare.numerator // spare.denominator
+
+
+class _OverlapTest:
+    def __init__(self, threshold: Fraction, sets: Ragged):
         self._common, self._whole = threshold.as_integer_ratio()
-        self._sets = _shingle_sets(texts, shingle_words)
+        self._sets = sets
         self._sizes = self._sets.sizes
         self._sketches = parity_sketches(self._sets, _SKETCH_WORDS)
 
@@ -89,10 +106,5 @@ class _Jaccard:
         return (summed_sizes - unshared) * self._whole >= (summed_sizes + unshared) * self._common
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> Ragged:
-    words = Words.find(pc.ascii_lower(texts), _WORD_BYTES).hashes()
-    return shingles(words, width, whole_if_short=True).distinct()
-
-
 def _verdict(found: Column) -> Column:
     return record(n_shingles=found.n_shingles, component_id=found.component_id, kept=found.kept)

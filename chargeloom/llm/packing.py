@@ -45,7 +45,8 @@ def cut_pieces(
         for batch in batches:
             for part in slices(batch["text"], ENCODED_SLICE_BYTES):
                 ids = encoder.encode(batch["text"][part]).ids
-                ended = Ragged.from_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes + 1)
+                with_ends = np.insert(ids.values, ids.bounds[1:], end_id)
+                ended = Ragged.from_sizes(with_ends, ids.sizes + 1)
                 yield _pieces(batch["doc_id"][part], ended, window)
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_PIECE_FIELDS}"
@@ -81,9 +82,10 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def build_sequences(placed: DataFrame, window: int = WINDOW, padding_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, padded to ``window``, and where its ``pieces`` lie."""
+    """Per ``sequence_id``: its ``ids``, padded to ``window``, and where its ``pieces`` lie."""
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
-    gathered = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    in_order = F.sort_array(F.collect_list(piece))
+    gathered = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.aggregate("pieces", F.lit(b""), lambda before, piece: F.concat(before, piece.ids))
     padding = np.array([padding_id], ID_TYPE).tobytes()
     return gathered.select(

@@ -26,7 +26,7 @@ class Pattern(NamedTuple):
 
 
 def plan_sequences(histogram: np.ndarray) -> list[Pattern]:
-    """Patterns that hold exactly ``histogram[n]`` pieces of each length n, the last a full window."""
+    """Patterns for exactly ``histogram[n]`` pieces of each length n, the last a full window."""
     window = len(histogram) - 1
     left = histogram.astype(np.int64)
     patterns = [Pattern((window,), int(left[window]))]
@@ -48,7 +48,7 @@ def plan_sequences(histogram: np.ndarray) -> list[Pattern]:
 def fillings(window: int) -> np.ndarray:
     """All ways to fill the window with two or three pieces, longest first; 0 stands for none."""
     middle, shortest = np.mgrid[1 : window // 2 + 1, : window // 3 + 1]
-    ways = np.column_stack([part.ravel() for part in (window - middle - shortest, middle, shortest)])
+    ways = np.dstack((window - middle - shortest, middle, shortest)).reshape(-1, 3)
     return ways[(ways[:, 0] >= ways[:, 1]) & (ways[:, 1] >= ways[:, 2])]
 
 

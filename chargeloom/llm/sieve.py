@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeloom.scaling.checkpoints import checkpoint
+from chargeloom.scaling.checkpoints import measure
 
 # One row of 64 bits per slot. Past some 50 million keys the sieve lets more and more rows through,
 # which costs shuffle but never changes a result.
@@ -30,7 +30,8 @@ class Sieve:
         """A sieve for the ``hashes`` of ``rows``, of which about ``count`` differ."""
         size = min(MAX_SLOTS, 1 << max(12, count.bit_length() - 1))
         slot = hashes.bitwiseAND(size - 1).alias("_slot")
-        return cls(checkpoint(rows.groupBy(slot).agg(F.bit_or(_bits(hashes)).alias("_bits"))), size)
+        slots = rows.groupBy(slot).agg(F.bit_or(_bits(hashes)).alias("_bits"))
+        return cls(measure(slots).frame, size)
 
     def sift(self, rows: DataFrame, hashes: Column) -> DataFrame:
         """The ``rows`` whose hash gets through."""

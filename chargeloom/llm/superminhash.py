@@ -17,7 +17,7 @@ _FRACTION_BITS = 40
 
 
 def signatures(sets: Ragged, slots: int) -> np.ndarray:
-    """A row of ``slots`` values for each set of distinct 64-bit elements; ``EMPTY`` if it has none."""
+    """A row of ``slots`` values per set of distinct 64-bit elements; ``EMPTY`` if it has none."""
     result = np.full((len(sets), slots), EMPTY)
     elements, owners = sets.values, sets.owners
     first, offers = draws(elements, 0, slots)

@@ -1,6 +1,6 @@
 """Linking the similar texts within tiles: small sets of texts that are compared in one task."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import Protocol
 
@@ -20,17 +20,24 @@ class Comparison(Protocol):
         """Whether the two texts are similar."""
 
 
-Compare = Callable[[pa.Array], Comparison]
+class Similarity(Protocol):
+    """What it means for two texts to be similar."""
 
+    def among(self, texts: pa.Array) -> Comparison:
+        """The test for one batch."""
 
-def link_tiles(compare: Compare, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows of ``tile``, ``label``, ``text`` and its ``size``, sorted by tile, edges between labels.
+    def features(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """Each text's sorted, distinct feature hashes, and how many a similar text may lack."""
+
+
+def link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """Edges between the labels of rows of ``tile``, ``label``, ``text`` and ``size``, by tile.
 
     Texts with one label are known to be connected. Two texts are compared only while nothing
     connects them, so n copies cost n comparisons and the edges form a forest.
     """
     for batch in whole_groups(batches, "tile", "size"):
-        comparison, labels = compare(batch["text"]), batch["label"]
+        comparison, labels = similarity.among(batch["text"]), batch["label"]
         groups = np.unique(np.column_stack(labels.flatten()), axis=0, return_inverse=True)[1]
         edges = [
             edge

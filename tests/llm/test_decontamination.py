@@ -40,10 +40,10 @@ def benchmark(spark, items):
 
 def test_the_sample_matches_a_plain_search(spark, sample_dir, sample, sample_docs):
     items = [(item["item_id"], item["text"]) for item in sample("benchmark")]
-    expected = [
-        (*counts, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bool(ids))
-        for *counts, ids in overlaps(sample_docs, items)
-    ]
+    expected = []
+    for *counts, ids in overlaps(sample_docs, items):
+        digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+        expected.append((*counts, len(ids), digest, bool(ids)))
     found = find_benchmark_overlap(spark, sample_dir).drop("item_ids", "hit_spans")
     assert any(row[-1] for row in expected)
     assert_same_rows(found, expected)

@@ -37,9 +37,10 @@ def test_suffixes_are_sorted(tokens, depth):
 @given(st.lists(TOKENS, min_size=1, max_size=4), st.integers(1, 4))
 def test_shared_substrings_equal_a_plain_search(pages, length):
     runs = [[page[at : at + length] for at in range(len(page) - length + 1)] for page in pages]
+    sharers = [[sum(run in other for other in runs) for run in own] for own in runs]
     expected = [
-        max([1, *(sum(run in other for other in runs) for run in own[max(at - length + 1, 0) : at + 1])])
-        for page, own in zip(pages, runs)
+        max(own[max(at - length + 1, 0) : at + 1], default=1)
+        for page, own in zip(pages, sharers)
         for at in range(len(page))
     ]
     joined = Ragged.from_sizes(np.array(sum(pages, []), np.uint64), np.array(list(map(len, pages))))

@@ -16,7 +16,8 @@ def test_documents_whose_labels_were_withheld_are_judged_rightly(spark, sample_d
     docs = read_table(spark, sample_dir, "documents")
     drawn = select_by_importance(docs, wanted_documents(spark, sample_dir).where("doc_id % 3 > 0"))
     withheld = read_table(spark, sample_dir, "labels").where("doc_id % 3 = 0 AND toxic = 0")
-    shares = dict(drawn.join(withheld, "doc_id").selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    judged = drawn.join(withheld, "doc_id").selectExpr("quality", "int(kept) AS kept")
+    shares = dict(judged.groupBy("quality").avg("kept").collect())
     assert shares[1] > 0.97 and shares[0] < 0.05
 
 
@@ -27,7 +28,8 @@ def test_the_query_judges_every_document(spark, sample_dir, sample_docs):
 
 def test_a_given_size_takes_the_top_keys_whose_noise_is_gumbel(spark):
     docs = documents(spark, [(n, prose(n % 50, 20)) for n in range(3000)])
-    drawn = select_by_importance(docs, docs.limit(500), Selection(size=700, temperature=1)).collect()
+    selection = Selection(size=700, temperature=1)
+    drawn = select_by_importance(docs, docs.where("doc_id < 500"), selection).collect()
     by_key = sorted(drawn, key=lambda row: -row.sampling_key)
     noise = [row.sampling_key - row.log_weight for row in drawn]
 

@@ -55,7 +55,7 @@ def test_odd_texts_ties_and_late_evidence(spark):
     samples = {"first": prose(0, 3000), "tied": prose(0, 3000), "en": english * 400}
     rows = [(1, "42 ... ★"), (2, english), (3, english * 100 + prose(8, 50_000)), *ODD_DOCUMENTS]
     docs = documents(spark, rows)
-    found = {row.doc_id: (row.lang_pred, row.score) for row in identify_languages(docs, samples).collect()}
+    found = {row.doc_id: row[-2:] for row in identify_languages(docs, samples).collect()}
 
     assert {found[doc_id] for doc_id in (1, 9001, 9002, 9003)} == {("und", 0)}
     assert (found[2][0], found[3][0]) == ("en", "first") and found[3][1] == pytest.approx(0.5)

@@ -53,11 +53,15 @@ def test_lines_within_tolerance_always_share_a_key(tolerance):
     assert [pair for n, pair in enumerate(pairs) if not set(left[n]) & set(right[n])] == []
 
 
-def test_crowds_and_chains_of_typos_are_grouped_as_by_all_pairs(spark, crowding):
+@pytest.mark.parametrize("templated", [0, 60])
+def test_crowds_and_chains_of_typos_are_grouped_as_by_all_pairs(spark, crowding, templated):
     chance = random.Random(2)
     lines = [prose(seed, 2 + seed) for seed in range(12)]
+    endings = [prose(seed, 20)[:40] for seed in range(100, 100 + templated)] + ["-" * 40]
+    lines += ["-" * 25 + ending for ending in endings]
     for _ in range(130):
-        lines.append(mistyped(chance, chance.choice([*lines, *lines[10:12] * 20]), chance.randint(0, 4)))
+        original = chance.choice([*lines, *lines[10:12] * 20])
+        lines.append(mistyped(chance, original, chance.randint(0, 4)))
     chance.shuffle(lines)
     placed = {divmod(number, 5): line for number, line in enumerate(lines)}
 
@@ -89,7 +93,10 @@ def test_odd_rows_have_defined_results(spark):
         (None, prose(1, 60)): ("", 1, 1, True),
     }
     docs = own + ODD_DOCUMENTS
-    unchanged = {doc: (doc[1], 0 if doc[1] is None else doc[1].count("\n") + 1, 0, False) for doc in docs}
+    unchanged = {
+        (doc_id, text): (text, 0 if text is None else text.count("\n") + 1, 0, False)
+        for doc_id, text in docs
+    }
 
     cleaned = remove_repeated_lines(documents(spark, docs)).drop("removed")
     assert_same_rows(cleaned, [(doc[0], *(unchanged | changed)[doc]) for doc in docs])

@@ -21,7 +21,8 @@ def assert_measured_as_in_sql(cleaned, docs):
 def test_the_sample_is_measured_as_in_sql_and_judged_as_labelled(spark, sample_dir):
     cleaned = apply_quality_rules(spark, sample_dir)
     assert_measured_as_in_sql(cleaned, read_table(spark, sample_dir, "documents"))
-    labelled = cleaned.join(read_table(spark, sample_dir, "labels"), "doc_id").where("n_words >= 50")
+    labels = read_table(spark, sample_dir, "labels")
+    labelled = cleaned.join(labels, "doc_id").where("n_words >= 50")
     assert labelled.selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.98
 
 

@@ -5,12 +5,13 @@ import re
 
 import numpy as np
 
+from chargeloom.llm import linking
 from chargeloom.llm.batches import Ragged
 from chargeloom.llm.near_duplicates import mark_near_duplicates
 from chargeloom.llm.queries import group_near_duplicates
 from chargeloom.llm.superminhash import EMPTY, draws, signatures
 from tests.brute_force.payers import components
-from tests.llm.corpus import ODD_DOCUMENTS, by_id, documents, words
+from tests.llm.corpus import ODD_DOCUMENTS, by_id, documents, prose, words
 from tests.support import assert_same_rows
 
 
@@ -80,3 +81,18 @@ def test_crowds_chains_and_odd_rows_lose_no_link(spark, crowding):
 
     marked = mark_near_duplicates(documents(spark, docs))
     assert_same_rows(marked.drop("text"), all_pairs_groups(docs))
+
+
+def test_texts_that_only_share_a_passage_do_not_all_meet(spark, crowding, monkeypatch):
+    texts = [f"{prose(0, 120)} {prose(seed, 60)}" for seed in range(1, 400)]
+    docs = list(enumerate(texts + [f"{text} {prose(-1, 40)}" for text in texts[:60]]))
+    stray_tiles, meetings = linking._stray_tiles, []
+
+    def count_meetings(members):
+        meetings.append(stray_tiles(members).count())
+        return stray_tiles(members)
+
+    monkeypatch.setattr(linking, "_stray_tiles", count_meetings)
+    marked = mark_near_duplicates(documents(spark, docs))
+    assert_same_rows(marked.drop("text"), all_pairs_groups(docs))
+    assert meetings == [0]
