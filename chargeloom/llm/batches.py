@@ -101,8 +101,12 @@ def text_function(
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of ``texts``, each within ``slice_bytes`` but for its last text."""
-    return _ranges(pc.binary_length(texts).to_numpy(), slice_bytes)
+    """Consecutive ranges of ``texts``, each within ``slice_bytes`` but for its last text.
+
+    After the last one, the memory that the work on them has freed goes back to the system.
+    """
+    yield from _ranges(pc.binary_length(texts).to_numpy(), slice_bytes)
+    _release_freed_memory()
 
 
 def whole_groups(
@@ -120,6 +124,7 @@ def whole_groups(
             held.append(rows[last:])
     if held:
         yield pa.concat_batches(held)
+    _release_freed_memory()
 
 
 def group_bounds(keys: pa.Array) -> list[int]:
@@ -165,6 +170,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return np.add.reduceat(scramble(octets), lasts - counts + 1) + lengths.astype(np.uint64)
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and would otherwise stay as large as they have ever been."""
+    pa.default_memory_pool().release_unused()
+    # This one trims the C heap, which NumPy and the tokenizer use too.
+    pa.system_memory_pool().release_unused()
+
+
 def _ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     starts = np.unique((np.cumsum(sizes) - sizes) // limit, return_index=True)[1].tolist()
     return map(slice, starts, [*starts[1:], len(sizes)])

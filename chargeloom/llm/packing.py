@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chargeloom.llm.batches import Ragged, counting_up, slices
 from chargeloom.llm.packing_plan import Pattern, plan_sequences
 from chargeloom.llm.rows import whole_text
-from chargeloom.llm.tokens import ENCODED_SLICE_BYTES, ID_TYPE, Encoder
+from chargeloom.llm.tokens import ID_TYPE, Encoder
 from chargeloom.scaling.checkpoints import checkpoint
 from chargeloom.session import local_table, shuffle_partitions
 
@@ -43,7 +43,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], ENCODED_SLICE_BYTES):
+            for part in slices(batch["text"]):
                 ids = encoder.encode(batch["text"][part]).ids
                 with_ends = np.insert(ids.values, ids.bounds[1:], end_id)
                 ended = Ragged.from_sizes(with_ends, ids.sizes + 1)

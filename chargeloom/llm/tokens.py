@@ -10,11 +10,12 @@ import json
 import os
 import re
 from dataclasses import dataclass
-from itertools import batched, chain, islice
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -24,10 +25,7 @@ from chargeloom.llm.words import byte_classes
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# Larger slices repeat more of their chunks.
-ENCODED_SLICE_BYTES = 4 << 20
-
-# A worker remembers the ids of this many chunks, in about 100 MB, if they are no longer than this.
+# A worker remembers the ids of this many chunks, in about 30 MB, if they are no longer than this.
 _REMEMBERED_CHUNKS = 690_000
 _REMEMBERED_BYTES = 24
 
@@ -69,24 +67,37 @@ class Encoder:
         content = text_bytes(texts)
         chunks = Ragged(content.values, _chunk_bounds(content))
         numbered = chunks.to_binary().dictionary_encode()
-        packed = pa.array(self._packed_ids(numbered.dictionary.to_pylist()), pa.large_binary())
-        raw = text_bytes(packed.take(numbered.indices))
+        raw = text_bytes(self._lexicon().packed_ids(numbered.dictionary).take(numbered.indices))
         ids = Ragged(raw.values.view(ID_TYPE), raw.bounds // ID_TYPE.itemsize)
         return Encoded(np.searchsorted(chunks.bounds, content.bounds), chunks, ids)
 
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
+    def _lexicon(self) -> "_Lexicon":
         # A worker keeps its copy of a broadcast from task to task, with whatever is added to it.
         kept = self._shared.value
-        if "memory" not in kept:
-            tokenizer = Tokenizer.from_str(kept["definition"])
-            kept.update(tokenizer=tokenizer, sizes=_token_sizes(tokenizer), memory={})
-        memory = kept["memory"]
-        known = list(map(memory.get, chunks))
-        missing = [chunk for chunk, ids in zip(chunks, known) if ids is None]
-        fresh = _encode_chunks(kept["tokenizer"], kept["sizes"], missing)
-        short = (entry for entry in fresh.items() if len(entry[0]) <= _REMEMBERED_BYTES)
-        memory.update(islice(short, _REMEMBERED_CHUNKS - len(memory)))
-        return [ids or fresh[chunk] for chunk, ids in zip(chunks, known)]
+        if "lexicon" not in kept:
+            kept["lexicon"] = _Lexicon(kept["definition"])
+        return kept["lexicon"]
+
+
+class _Lexicon:
+    """A tokenizer with the ids of the chunks that it has met, kept in two Arrow arrays."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._sizes = _token_sizes(self._tokenizer)
+        self._memory = _encode_chunks(self._tokenizer, self._sizes, [])
+
+    def packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``chunks``, as bytes."""
+        known = self._memory.filter(pc.is_in(self._memory["chunk"], chunks))
+        missing = chunks.filter(pc.invert(pc.is_in(chunks, known["chunk"])))
+        fresh = _encode_chunks(self._tokenizer, self._sizes, missing.to_pylist())
+        short = fresh.filter(pc.less_equal(pc.binary_length(fresh["chunk"]), _REMEMBERED_BYTES))
+        admitted = short[: _REMEMBERED_CHUNKS - self._memory.num_rows]
+        if admitted.num_rows:
+            self._memory = pa.concat_batches([self._memory, admitted])
+        entries = pa.concat_batches([known, fresh])
+        return entries["ids"].take(pc.index_in(chunks, entries["chunk"]))
 
 
 def _chunk_bounds(content: Ragged) -> np.ndarray:
@@ -100,8 +111,8 @@ def _chunk_bounds(content: Ragged) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _encode_chunks(tokenizer: Tokenizer, sizes: np.ndarray, chunks: list[bytes]) -> dict:
-    """The packed ids of each chunk. Chunks that stay apart when joined share a call."""
+def _encode_chunks(tokenizer: Tokenizer, sizes: np.ndarray, chunks: list[bytes]) -> pa.RecordBatch:
+    """Each ``chunk`` with its packed ``ids``. Chunks that stay apart when joined share a call."""
     joinable, lone = [], []
     for chunk in chunks:
         (joinable if chunk[0] in b" \n" and 0x20 < chunk[-1] < 0x7F else lone).append(chunk)
@@ -111,7 +122,8 @@ def _encode_chunks(tokenizer: Tokenizer, sizes: np.ndarray, chunks: list[bytes])
     ordered = joinable + lone
     chunk_ends = np.cumsum([0, *map(len, ordered)])
     bounds = np.searchsorted(np.cumsum(sizes[ids]), chunk_ends, side="right")
-    return dict(zip(ordered, Ragged(ids, bounds).to_binary().to_pylist()))
+    packed = Ragged(ids, bounds).to_binary()
+    return pa.record_batch({"chunk": pa.array(ordered, pa.large_binary()), "ids": packed})
 
 
 def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:

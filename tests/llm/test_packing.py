@@ -27,6 +27,14 @@ def test_chunks_encode_to_the_ids_of_the_whole_text(encoder, tokenizer, texts):
     assert encoder.encode(pa.array(texts, pa.string())).ids.to_lists().to_pylist() == expected
 
 
+def test_ids_stay_right_once_no_more_chunks_can_be_remembered(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr("chargeloom.llm.tokens._REMEMBERED_CHUNKS", 5)
+    encoder = Encoder(spark)
+    for text in ("one two three", "four three two five six seven", "seven six one two", ""):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text])).ids[0].tolist() == expected
+
+
 def test_a_tokenizer_that_rewrites_text_is_refused(spark, tokenizer, tmp_path):
     definition = json.loads(tokenizer.to_str()) | {"normalizer": {"type": "Lowercase"}}
     (tmp_path / "other.json").write_text(json.dumps(definition))
