@@ -27,6 +27,10 @@ _LETTER_BYTES = byte_classes(r"[a-z\x80-\xFF]")
 _EXCERPT_CHARS = 256
 _PARSED_SLICE_BYTES = 4 << 20
 
+# A phrase names a place in the sample or spells one byte. Without the bytes, the phrases of a tiny
+# sample would cost next to nothing, and its language would win every text.
+_BYTE_VALUES = 256
+
 # Enough texts are drawn to fill a sample even if they are all this short.
 _SHORT_TEXT_CHARS = 128
 
@@ -70,7 +74,7 @@ def identify_languages(docs: DataFrame, samples: Mapping[str, str]) -> DataFrame
     """
     names = np.array([UNDETERMINED, *samples])
     known = plain_letters(pa.array(list(samples.values()), pa.string()))
-    bits_per_phrase = np.log2(known.sizes + 2)
+    bits_per_phrase = np.log2(known.sizes + _BYTE_VALUES)
     parsers = docs.sparkSession.sparkContext.broadcast(
         [tuple(build_parser(known[language].tobytes())) for language in range(len(known))]
     )

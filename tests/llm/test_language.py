@@ -50,6 +50,13 @@ def test_samples_are_bounded_and_skip_what_teaches_nothing(spark):
         learn_languages(labelled, max_total_chars=500)
 
 
+def test_a_label_with_hardly_any_text_wins_only_what_resembles_it(spark):
+    samples = {"rich": prose(0, 3000), "stray": "Qq"}
+    docs = documents(spark, [(1, prose(1, 100)), (2, prose(2, 10)), (3, "qq")])
+    found = {row.doc_id: row.lang_pred for row in identify_languages(docs, samples).collect()}
+    assert found == {1: "rich", 2: "rich", 3: "stray"}
+
+
 def test_odd_texts_ties_and_late_evidence(spark):
     english = "the quick brown fox jumps over the lazy dog "
     samples = {"first": prose(0, 3000), "tied": prose(0, 3000), "en": english * 400}
