@@ -64,7 +64,7 @@ def apply_edits(docs: DataFrame, encoder: Encoder) -> DataFrame:
     0 in the text before all of the row's edits, and equal starts keep their order. An edit is cut
     down to the part of the text that exists and that no edit before it has replaced. Null edits and
     those without a start are ignored; a null length or replacement is empty. A null text becomes an
-    empty one. Trees that are absent, null or of another length than the text are built first.
+    empty one. Trees that are absent, misshapen or of another length than the text are built first.
 
     Drops ``edits``, and adds ``n_tokens_before`` and the ``reencoded_chars`` that the edits cost.
     """
@@ -122,7 +122,10 @@ def _tree(leaves: np.ndarray) -> np.ndarray:
 
 
 def _stored_tree(text: str, chars: pa.ListScalar, tokens: pa.ListScalar) -> np.ndarray | None:
-    if chars.is_valid and tokens.is_valid and chars[1].as_py() == len(text):
+    if any(not tree.is_valid or tree.values.null_count for tree in (chars, tokens)):
+        return None
+    nodes = len(chars)
+    if nodes == len(tokens) > 1 and nodes.bit_count() == 1 and chars[1].as_py() == len(text):
         return np.stack((chars.values.to_numpy(), tokens.values.to_numpy()))
     return None
 

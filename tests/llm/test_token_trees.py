@@ -64,3 +64,14 @@ def test_odd_edits_have_a_defined_effect(spark, encoder, tokenizer):
     for trees in (docs, docs.withColumn("char_tree", F.lit(None).cast("array<int>"))):
         assert apply_edits(trees, encoder).select("text", "n_tokens").collect() == expected
     assert apply_edits(docs.limit(0), encoder).collect() == []
+
+
+def test_misshapen_trees_are_built_anew(spark, encoder, tokenizer):
+    # These trees are deliberately corrupted.
+    trees = [([], []), ([0, 6], [0]), ([0, 6], [0, None]), ([0, 6, 6], [0, 9, 9]), ([0, 5], [0, 9])]
+    rows = [("abcdef", [(3, 0, " and ")], *pair) for pair in trees]
+    schema = f"text STRING, edits {EDITS_TYPE}, char_tree ARRAY<INT>, token_tree ARRAY<INT>"
+    edited = apply_edits(local_table(spark, rows, schema), encoder)
+
+    counts = len(tokenizer.encode("abcdef")), len(tokenizer.encode("abc and def"))
+    assert edited.select("n_tokens_before", "n_tokens").collect() == [counts] * len(trees)
