@@ -3,10 +3,11 @@
 The pages become streams of words and slot markers, and a suffix array shows which stretches occur
 on several of them. Repetition alone would also condemn a quoted or republished article, so a
 repeated block is boilerplate only if its slot usually holds repeated text, if it is a bare link, or
-if nearly the whole site has it. Of a page's slots, the one that holds most distinct text per page
-is its article, and the unique runs around that slot are kept.
+if nearly the whole site has it. Of a page's slots, the one that holds most distinct text at a
+stretch is its article, and the unique runs around that slot are kept.
 
-What repeats nowhere but is marked as frame, such as reader comments, is dropped afterwards.
+What repeats nowhere is dropped if it is marked as frame. An article that is not declared as such
+also ends before bare links and *listings*: slots that a page opens many times, as for comments.
 """
 
 from collections.abc import Sequence
@@ -29,6 +30,9 @@ _TEMPLATE_SUPPORT = 0.05
 _SITE_WIDE_SHARE = 0.8
 _SITE_WIDE_PAGES = 10
 
+# A slot is a listing if the pages that have it open it this often on average.
+_LISTING_ENTRIES = 1.5
+
 
 class Extract(NamedTuple):
     """A page's main text, and how many of its blocks were dropped as repeated and otherwise."""
@@ -43,6 +47,7 @@ class _Evidence(NamedTuple):
 
     is_template: bool
     is_site_wide: bool
+    in_listing: bool
     slot_weight: float
 
 
@@ -74,12 +79,17 @@ def _evidence(pages: Sequence[tuple[Block, ...]], repeat_tokens: int) -> list[_E
     voters, ayes = np.bincount(subjects), np.bincount(subjects, mostly_repeated)
     in_template = (2 * ayes > voters) & (ayes >= _TEMPLATE_SUPPORT * len(pages))
 
-    is_link = np.array([block.is_link and not block.is_headline for block in blocks])
+    is_new_container = np.array([block.shared_depth < block.depth for block in blocks])
+    opens_slot = is_new_container & (np.diff(votes, prepend=-1) != 0)
+    entries = np.maximum(np.bincount(slots, opens_slot), voters)
+
+    is_link = np.array(list(map(_is_bare_link, blocks)))
     everywhere = sharers >= max(_SITE_WIDE_SHARE * len(pages), _SITE_WIDE_PAGES)
     columns = (
         is_repeated & (in_template[slots] | is_link),
         2 * tokens.sums(everywhere) > tokens.sizes,
-        (np.bincount(slots, tokens.sums(1 / sharers)) / voters)[slots],
+        (entries >= _LISTING_ENTRIES * voters)[slots],
+        (np.bincount(slots, tokens.sums(1 / sharers)) / entries)[slots],
     )
     return list(map(_Evidence, *(column.tolist() for column in columns)))
 
@@ -94,7 +104,13 @@ def _extract(page: tuple[Block, ...], evidence: list[_Evidence]) -> Extract:
     repeated = _repeated_blocks(page, evidence, page[anchor].slot)
     framed = [block.is_frame and not (block.is_headline and block.article_depth) for block in page]
     unwanted = [first or second for first, second in zip(repeated, framed)]
-    scope = _article_scope(page, anchor, unwanted)
+    # An article in sections is a listing itself, and so are its headings.
+    listings_differ = not evidence[anchor].in_listing
+    foreign = [
+        is_unwanted or _is_bare_link(block) or (known.in_listing and listings_differ)
+        for block, known, is_unwanted in zip(page, evidence, unwanted)
+    ]
+    scope = _article_scope(page, anchor, foreign)
     kept = [page[place] for place in scope if not unwanted[place]]
     if kept and not any(block.is_headline for block in kept):
         above = (page[place] for place in range(scope.start) if not unwanted[place])
@@ -103,6 +119,10 @@ def _extract(page: tuple[Block, ...], evidence: list[_Evidence]) -> Extract:
     return Extract(text, sum(repeated), len(page) - len(kept) - sum(repeated))
 
 
+def _is_bare_link(block: Block) -> bool:
+    return block.is_link and not block.is_headline
+
+
 def _repeated_blocks(page: tuple[Block, ...], evidence: list[_Evidence], main: int) -> list[bool]:
     """Which blocks are boilerplate. An article that is mostly site-wide text stays whole."""
     balance = sum(
@@ -116,15 +136,15 @@ def _repeated_blocks(page: tuple[Block, ...], evidence: list[_Evidence], main: i
     ]
 
 
-def _article_scope(page: tuple[Block, ...], anchor: int, unwanted: list[bool]) -> range:
-    """The blocks of the declared article, or else of the widest container that adds no frame."""
+def _article_scope(page: tuple[Block, ...], anchor: int, foreign: list[bool]) -> range:
+    """The declared article's blocks, or else the widest container's that adds nothing foreign."""
     if page[anchor].article_depth:
         return _widened(page, range(anchor, anchor + 1), page[anchor].article_depth)
     same_slot = [place for place, block in enumerate(page) if block.slot == page[anchor].slot]
     scope = _widened(page, range(same_slot[0], same_slot[-1] + 1), page[anchor].depth)
     for depth in reversed(range(page[anchor].depth)):
         wider = _widened(page, scope, depth)
-        if any(unwanted[wider.start : scope.start]) or any(unwanted[scope.stop : wider.stop]):
+        if any(foreign[wider.start : scope.start]) or any(foreign[scope.stop : wider.stop]):
             break
         scope = wider
     return scope

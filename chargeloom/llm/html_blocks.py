@@ -3,8 +3,10 @@
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 # HTML elements: without content, never shown as text, within a line, and holding a run of prose.
@@ -67,13 +69,29 @@ class Block(NamedTuple):
     is_headline: bool
 
 
+@dataclass(slots=True, eq=False)
+class _Zone:
+    """The page, or an element marked as frame. Its ``prose_chars`` leave out the zones within."""
+
+    outer: "_Zone | None" = None
+    may_wrap_article: bool = False
+    has_headline: bool = False
+    prose_chars: int = 0
+
+    def outwards(self) -> Iterator["_Zone"]:
+        zone = self
+        while zone:
+            yield zone
+            zone = zone.outer
+
+
 @dataclass(slots=True)
 class _Element:
     tag: str
+    zone: _Zone
     slot: int = 0
     depth: int = 0
     article_depth: int = 0
-    is_frame: bool = False
     is_hidden: bool = False
     children: dict[str, int] = field(default_factory=dict)
 
@@ -84,27 +102,41 @@ def page_blocks(html: str) -> list[Block]:
     # Browsers take a marked section for a comment, whereas the parser may refuse it.
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
-    return reader.blocks
+    return reader.blocks()
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open = [_Element("")]
+        self._page = _Zone()
+        self._found: list[tuple[Block, _Zone]] = []
+        self._open = [_Element("", self._page)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._holder: _Element | None = None
         self._is_link = self._is_headline = False
         self._shared_depth = 0
 
+    def blocks(self) -> list[Block]:
+        """The blocks read, of which those in a marked element are frame.
+
+        A form or a name can mislead, as when it wraps the whole page. Of the page and such elements
+        around a headline, the one with most prose is therefore no frame, nor is any around it.
+        """
+        doubtful = (zone for _, zone in self._found if zone.may_wrap_article and zone.has_headline)
+        unframed = set(max([self._page, *doubtful], key=lambda zone: zone.prose_chars).outwards())
+        return [
+            block if zone in unframed else block._replace(is_frame=True)
+            for block, zone in self._found
+        ]
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE_TAGS and tag not in HIDDEN_TAGS:
             self._end_block()
             if tag != "br":
                 self._close_implied(tag)
         if tag not in VOID_TAGS:
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+            self._open.append(_child(self._open[-1], tag, dict(attrs), self._page))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -144,19 +176,25 @@ class _BlockReader(HTMLParser):
         if holder := self._holder:
             text = " ".join("".join(self._parts).split())
             depths = holder.depth, self._shared_depth, holder.article_depth
-            kinds = holder.is_frame, self._is_link, self._is_headline
-            self.blocks.append(Block(text, holder.slot, *depths, *kinds))
+            block = Block(text, holder.slot, *depths, False, self._is_link, self._is_headline)
+            self._found.append((block, holder.zone))
+            if block.is_headline:
+                for zone in takewhile(lambda zone: not zone.has_headline, holder.zone.outwards()):
+                    zone.has_headline = True
+            elif not block.is_link:
+                holder.zone.prose_chars += len(text)
             self._shared_depth = holder.depth
         self._parts, self._holder = [], None
 
 
-def _child(parent: _Element, tag: str, attributes: dict) -> _Element:
+def _child(parent: _Element, tag: str, attributes: dict, page: _Zone) -> _Element:
     child = _Element(
-        tag, parent.slot, parent.depth, parent.article_depth, parent.is_frame, parent.is_hidden
+        tag, parent.zone, parent.slot, parent.depth, parent.article_depth, parent.is_hidden
     )
     marked = tag in FRAME_TAGS or (tag not in ("html", "body") and _marks_frame(attributes))
     child.is_hidden |= tag in HIDDEN_TAGS or _hides(attributes) or (marked and tag in INLINE_TAGS)
-    child.is_frame |= marked
+    if marked:
+        child.zone = _Zone(parent.zone, may_wrap_article=tag == "form" or tag not in FRAME_TAGS)
     name = attributes.get("class") or attributes.get("id") or ""
     if tag in INLINE_TAGS or (tag in PROSE_TAGS and not name):
         return child
@@ -166,7 +204,7 @@ def _child(parent: _Element, tag: str, attributes: dict) -> _Element:
     step = f"{tag}.{re.sub('[0-9]+', '', name)}" if name else f"{tag}#{number}"
     child.slot, child.depth = zlib.crc32(step.encode(), parent.slot), parent.depth + 1
     if tag == "main" or attributes.get("role") == "main":
-        child.article_depth, child.is_frame = child.depth, False
+        child.article_depth, child.zone = child.depth, page
     elif tag == "article":
         child.article_depth = child.depth
     return child
@@ -175,13 +213,18 @@ def _child(parent: _Element, tag: str, attributes: dict) -> _Element:
 def _marks_frame(attributes: dict) -> bool:
     if not attributes:
         return False
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()
-    wordings = (set(re.findall("[a-z]+", name)) for name in names)
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
     return attributes.get("role") in FRAME_ROLES or any(
-        words & FRAME_WORDS and not words & LAYOUT_WORDS for words in wordings
+        words & FRAME_WORDS and not words & LAYOUT_WORDS for words in map(_name_words, names)
     )
 
 
+def _name_words(name: str) -> set[str]:
+    """The words of a class or id; "sideBar" gives "side", "bar" and "sidebar"."""
+    parted = re.sub("(?<=[a-z])(?=[A-Z])", " ", name)
+    return set(re.findall("[a-z]+", f"{name} {parted}".lower()))
+
+
 def _hides(attributes: dict) -> bool:
     style = attributes.get("style") or ""
     return "hidden" in attributes or "display:none" in style.replace(" ", "")
