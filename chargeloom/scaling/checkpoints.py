@@ -1,6 +1,5 @@
 """Checkpoints that know their size, so that later steps choose their plan from facts."""
 
-import re
 import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chargeloom.columns import quoted
-from chargeloom.session import shared_folder
+from chargeloom.session import setting_in_bytes, shared_folder
 
 GROUP_LIMIT_SETTING = "spark.chargeloom.maxRowsPerGroup"
 DEFAULT_GROUP_LIMIT = 250_000
@@ -18,6 +17,7 @@ DEFAULT_GROUP_LIMIT = 250_000
 _FIELD_OVERHEAD_BYTES = 16
 _BYTES_PER_TASK = 4 << 20
 
+_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_LOCK = threading.Lock()
 
@@ -34,7 +34,7 @@ class Measured:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the measured size is within the session's broadcast threshold."""
-        return self.size_bytes <= _broadcast_limit(self.frame.sparkSession)
+        return self.size_bytes <= setting_in_bytes(self.frame.sparkSession, _BROADCAST_SETTING)
 
     @property
     def hinted(self) -> DataFrame:
@@ -102,9 +102,3 @@ def _content_bytes(frame: DataFrame) -> Column:
         elif kind.startswith(("array", "map", "struct")):
             total += F.zeroifnull(F.octet_length(F.col(quoted(name)).cast("string"))) * 2
     return total
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)

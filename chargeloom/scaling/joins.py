@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chargeloom.scaling.checkpoints import Measured
-from chargeloom.session import shuffle_partitions
+from chargeloom.session import setting_in_bytes, shuffle_partitions
 
 # At most this many keys are spread over all partitions. Any other key holds less than 1/256 of
 # the rows, and adaptive execution splits it further if that is still too much.
 SALTED_KEYS = 256
 
+# Size alone asks for no more partitions than this; beyond it, tracking them costs too much.
+MAX_SIZED_PARTITIONS = 100_000
+_PARTITION_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def join_lookup(
     rows: DataFrame,
@@ -48,12 +52,16 @@ def join_unique(
     return left.join(right.hint("merge"), list(keys), how)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, size_bytes: int = 0) -> DataFrame:
     """Hash ``rows`` over all shuffle partitions ahead of work that is heavy for its few bytes.
 
-    Adaptive execution sizes partitions by bytes, and would hand such work to too few tasks.
+    Adaptive execution sizes partitions by bytes, and would hand such work to too few tasks. Nor does
+    it ever add any, so rows of known ``size_bytes`` get enough to keep each at the advised size.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    needed = -(-size_bytes // setting_in_bytes(spark, _PARTITION_BYTES_SETTING))
+    partitions = max(shuffle_partitions(spark), min(needed, MAX_SIZED_PARTITIONS))
+    return rows.repartition(partitions, *keys)
 
 
 def scatter(rows: DataFrame, key: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Session defaults, and the shared folder in which jobs keep intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -95,6 +96,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(chosen or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def setting_in_bytes(spark: SparkSession, name: str) -> int:
+    """The value of a setting that is written like ``64m``."""
+    setting = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as part of the plan. Given as a list, they would take a Spark job to read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chargeloom.scaling.checkpoints import checkpoint, measure
 from chargeloom.scaling.components import linked_components
-from chargeloom.scaling.joins import join_lookup
+from chargeloom.scaling.joins import join_lookup, spread
 from chargeloom.scaling.numbering import running_total
 from chargeloom.scaling.pairing import pair_across
 from chargeloom.scaling.quantiles import aggregate_with_median, rank_tallies, tallied_quantile
@@ -25,6 +25,13 @@ def largest_share(frame):
     return max(sizes.values()) / sizes.total()
 
 
+@pytest.mark.parametrize("size_bytes, partitions", [(0, 8), (3 << 20, 8), ((20 << 20) + 1, 21)])
+def test_spread_adds_partitions_for_rows_that_outgrow_them(spark, size_bytes, partitions):
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        dealt = spread(spark.range(1000), "id", size_bytes=size_bytes)
+        assert dealt.selectExpr("spark_partition_id()").distinct().count() == partitions
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         assert measure(spark.range(10).selectExpr("repeat('x', 100) AS text")).fits_broadcast
