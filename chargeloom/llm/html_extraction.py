@@ -38,11 +38,12 @@ def extract_main_text(
     hosted = pages.select(
         "page_id", "url", host_of(F.col("url")).alias("host"), whole_text("html").alias("html")
     ).withColumn("size", size)
-    large_hosts = measure(
-        hosted.groupBy("host")
-        .agg(F.ceil(F.sum("size") / group_bytes).alias("groups"), F.count("*").alias("count"))
-        .where("groups > 1")
+    hosts = measure(
+        hosted.groupBy("host").agg(F.sum("size").alias("size"), F.count("*").alias("count")),
+        html_bytes=F.zeroifnull(F.sum("size")),
     )
+    groups = F.ceil(F.col("size") / group_bytes).alias("groups")
+    large_hosts = measure(hosts.frame.select("host", groups, "count").where("groups > 1"))
 
     def split_pages(batch: pa.Array) -> list:
         return [list(map(page_blocks, batch.to_pylist()))]
@@ -56,7 +57,7 @@ def extract_main_text(
     )
     keys = pages.select("page_id", "url").schema.toDDL()
     extracted = (
-        spread(grouped, "group")
+        spread(grouped, "group", size_bytes=hosts.metrics["html_bytes"])
         .sortWithinPartitions("group")
         .mapInArrow(
             partial(_extract_groups, repeat_tokens),
