@@ -5,8 +5,10 @@ may take t edits is split into t + 1 segments, so a similar line holds one of th
 exactly, it holds some segment i with at most i edits before it and t - i after it, which leaves
 very few places to probe.
 
-Lines of nearly the same length share a *length class* and with it the layout of their segments.
-One probe therefore serves all the lengths that a similar line of that class may have.
+Lines of nearly the same length share a *length class* and with it the width of their segments, and
+segments about equally far from the nearer end share a *zone*. One probe serves a whole class and
+zone. Both widen as lines grow, so a line's probes stay in proportion to its length. Probes that a
+sieve shows to be no line's segment are not stored.
 """
 
 from dataclasses import dataclass
@@ -17,34 +19,50 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeloom.llm.batches import Ragged, scramble, span_hashes, text_bytes, text_function
+from chargeloom.llm.batches import (
+    Ragged,
+    counting_up,
+    scramble,
+    span_hashes,
+    text_bytes,
+    text_function,
+)
 from chargeloom.llm.edit_distance import within_edits
 from chargeloom.llm.linking import find_repeats, member_of
 from chargeloom.llm.rows import document_key, let, record, whole_text, with_fields, with_findings
-from chargeloom.llm.tiles import differing_bits, parity_sketches
+from chargeloom.llm.sieve import MAX_SLOTS, Sieve
 from chargeloom.llm.words import shingles
 from chargeloom.scaling.checkpoints import checkpoint
 
-_SKETCH_WORDS = 2
+_SKETCH_SLOTS = 128
 _RUN_CHARS = 8
 
+# There is about one probe for each character, so the working arrays are unusually large.
+_PROBED_BYTES = 1 << 16
+
 # An edit takes away at most two pairs of neighbouring characters, and brings in at most two.
 _PAIRS_PER_EDIT = 4
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Lines may differ by one edit per ``chars_per_edit`` of the shorter, up to ``max_edits``."""
+    """Lines may differ by one edit per ``chars_per_edit`` of the shorter, however long it is.
+
+    There is no ceiling unless ``max_edits`` sets one; 0 asks for exact repeats only.
+    """
 
-    max_edits: int = 3
+    max_edits: int | None = None
     chars_per_edit: int = 20
 
     def __post_init__(self):
-        if not 0 <= self.max_edits < self.chars_per_edit:
-            raise ValueError("max_edits must be at least 0 and less than chars_per_edit.")
+        if self.max_edits is not None and self.max_edits < 0:
+            raise ValueError("max_edits must be at least 0.")
+        if self.chars_per_edit < (1 if self.max_edits == 0 else 2):
+            raise ValueError("chars_per_edit must leave some of a line unedited.")
 
-    def edits(self, length: np.ndarray | int) -> np.ndarray:
-        return np.minimum(length // self.chars_per_edit, self.max_edits)
+    def edits(self, length: np.ndarray | int) -> np.ndarray | int:
+        edits = length // self.chars_per_edit
+        return edits if self.max_edits is None else np.minimum(edits, self.max_edits)
 
     def among(self, lines: pa.Array) -> "_EditTest":
         return _EditTest(self, lines)
@@ -80,10 +98,18 @@ def remove_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -
         )
     )
 
+    def cut(texts: pa.Array) -> list:
+        return [_Segmenter(texts, tolerance).segments().to_lists()]
+
+    segments = lines.select(F.explode(text_function(cut, "keys ARRAY<BIGINT>")(line)["keys"]))
+    passing = Sieve.of(segments.toDF("key"), F.col("key"), MAX_SLOTS).in_tasks()
+
     def probe(texts: pa.Array) -> list:
-        return [segment_keys(texts, tolerance).to_lists()]
+        probes = segment_keys(texts, tolerance)
+        hits = passing(probes.values.view(np.uint64))
+        return [Ragged(probes.values[hits], np.searchsorted(hits, probes.bounds)).to_lists()]
 
-    keys = text_function(probe, "keys ARRAY<BIGINT>")
+    keys = text_function(probe, "keys ARRAY<BIGINT>", _PROBED_BYTES)
     keyed = checkpoint(with_fields(lines, keys(line)).drop("text"))
     repeats = find_repeats(keyed, lines.select("member", "text"), tolerance)
     removal = record(
@@ -98,35 +124,87 @@ def remove_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -
 
 
 def segment_keys(lines: pa.Array, tolerance: Tolerance) -> Ragged:
-    """Hashes of each line's segments and probes. Lines within ``tolerance`` share at least one."""
-    content = text_bytes(lines)
-    offsets = np.append(np.flatnonzero(content.values & 0xC0 != 0x80), len(content.values))
-    firsts = np.searchsorted(offsets, content.bounds)
-    lengths = np.diff(firsts)
-
-    # A line looks in its own length class, and in the one below if its edits reach down there.
-    own = lengths // tolerance.chars_per_edit
-    below = np.flatnonzero((lengths % tolerance.chars_per_edit < tolerance.max_edits) & (own > 1))
-    owners = np.concatenate((np.arange(len(lengths)), below))
-    least = np.concatenate((own, own[below] - 1)) * tolerance.chars_per_edit
-
-    probes = []
-    for edits in range(tolerance.max_edits + 1):
-        chosen = tolerance.edits(least) == edits
-        line, width = owners[chosen], least[chosen] // (edits + 1)
-        for segment in range(edits + 1):
-            from_left = segment <= edits - segment
-            slack = min(segment, edits - segment)
-            start = segment * width if from_left else lengths[line] - (slack + 1) * width
-            index = least[chosen] * (tolerance.max_edits + 1) + segment
-            for shift in range(-slack, slack + 1):
-                begin = firsts[line] + np.clip(start + shift, 0, lengths[line] - width)
-                probes.append((line, offsets[begin], offsets[begin + width], index))
-
-    line, starts, ends, index = map(np.concatenate, zip(*probes))
-    keys = scramble(span_hashes(content.values, starts, ends) + scramble(index.view(np.uint64)))
-    by_line = keys.view(np.int64)[np.argsort(line, kind="stable")]
-    return Ragged.from_sizes(by_line, np.bincount(line, minlength=len(lengths)))
+    """Hashes of each line's probes.
+
+    They include its own segments, and a segment of every line within ``tolerance`` that is no longer.
+    """
+    return _Segmenter(lines, tolerance).probes()
+
+
+class _Segmenter:
+    """Keys for stretches of lines, which are placed from the start (side 0) or the end (side 1)."""
+
+    def __init__(self, lines: pa.Array, tolerance: Tolerance):
+        content = text_bytes(lines)
+        self._bytes = content.values
+        self._offsets = np.append(np.flatnonzero(self._bytes & 0xC0 != 0x80), len(self._bytes))
+        self._firsts = np.searchsorted(self._offsets, content.bounds)
+        self._lengths = np.diff(self._firsts)
+        self._edits = tolerance.edits(self._lengths)
+        self._steps = _widening_steps(self._lengths.max(initial=0) // tolerance.chars_per_edit)
+        self._least = self._steps * tolerance.chars_per_edit
+        self._widths = self._least // (tolerance.edits(self._least) + 1)
+
+    def segments(self) -> Ragged:
+        """One more segment than a line may take edits, laid in turn from its two ends."""
+        own = self._class_of(self._lengths)
+        line, segment = _repeated(np.where(own > 0, self._edits + 1, 0))
+        rank, side = np.divmod(segment, 2)
+        start = rank * self._widths[own[line]]
+        return self._keys(line, own[line], side, self._zone_of(rank), start, start)
+
+    def probes(self) -> Ragged:
+        """Every stretch that could be a segment of a similar line that is no longer."""
+        lowest = np.maximum(self._class_of(self._lengths - self._edits), 1)
+        line, turn = _repeated(2 * (self._class_of(self._lengths) - lowest + 1))
+        classes, side = lowest[line] + turn // 2, turn % 2
+        last_rank = (self._edits[line] - side) // 2
+        row, zone = _repeated(self._zone_of(last_rank) + 1)
+        line, classes, width = line[row], classes[row], self._widths[classes[row]]
+
+        # A segment with k others between it and its end has moved by at most k characters.
+        nearest = self._steps[zone] * (width - 1)
+        farthest = np.minimum(self._steps[zone + 1] - 1, last_rank[row]) * (width + 1)
+        farthest = np.minimum(farthest, self._lengths[line] - width)
+        return self._keys(line, classes, side[row], zone, nearest, farthest)
+
+    def _class_of(self, lengths: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._least, lengths, "right") - 1
+
+    def _zone_of(self, ranks: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._steps, ranks, "right") - 1
+
+    def _keys(
+        self,
+        line: np.ndarray,
+        classes: np.ndarray,
+        side: np.ndarray,
+        zone: np.ndarray,
+        nearest: np.ndarray,
+        farthest: np.ndarray,
+    ) -> Ragged:
+        """By line, a key for each stretch from ``nearest`` to ``farthest`` from its side's end."""
+        width = self._widths[classes]
+        first = self._firsts[line] + np.where(side, self._lengths[line] - width - farthest, nearest)
+        index = scramble((classes << 32 | zone << 1 | side).view(np.uint64))
+        row, shift = _repeated(np.maximum(farthest - nearest + 1, 0))
+        begin = first[row] + shift
+        hashes = span_hashes(self._bytes, self._offsets[begin], self._offsets[begin + width[row]])
+        sizes = np.bincount(line[row], minlength=len(self._lengths))
+        return Ragged.from_sizes(scramble(hashes + index[row]).view(np.int64), sizes)
+
+
+def _widening_steps(limit: int) -> np.ndarray:
+    """Numbers from 0 to beyond ``limit``, each greater than the last by a quarter, or else by 1."""
+    steps = [0]
+    while steps[-1] <= limit:
+        steps.append(steps[-1] + max(steps[-1] // 4, 1))
+    return np.array(steps)
+
+
+def _repeated(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each place in ``counts`` as often as it says, and the number of each repeat."""
+    return np.repeat(np.arange(len(counts)), counts), counting_up(counts)
 
 
 class _EditTest:
@@ -138,23 +216,29 @@ class _EditTest:
         self._lengths, points = self._points.sizes, self._points.values
         previous = np.roll(points, 1)
         previous[self._points.bounds[:-1]] = 0
-        pairs = Ragged(scramble(previous << np.uint64(32) | points), self._points.bounds)
-        self._sketches = parity_sketches(pairs, _SKETCH_WORDS)
+        slots = (scramble(previous << np.uint64(32) | points) % _SKETCH_SLOTS).view(np.int64)
+        # Counts of pairs, unlike single bits, still tell lines apart that may take many edits.
+        slots += self._points.owners * _SKETCH_SLOTS
+        counts = np.bincount(slots, minlength=len(lines) * _SKETCH_SLOTS)
+        self._sketches = counts.astype(np.int32).reshape(-1, _SKETCH_SLOTS)
 
     def plausible(self, line: int, others: np.ndarray) -> np.ndarray:
-        edits = self._tolerance.max_edits
-        near = np.abs(self._lengths[others] - self._lengths[line]) <= edits
-        near[near] = differing_bits(self._sketches, line, others[near]) <= _PAIRS_PER_EDIT * edits
+        own, theirs = self._lengths[line], self._lengths[others]
+        edits = self._tolerance.edits(np.minimum(theirs, own))
+        near = np.abs(theirs - own) <= edits
+        differing = np.abs(self._sketches[others[near]] - self._sketches[line]).sum(axis=1)
+        near[near] = differing <= _PAIRS_PER_EDIT * edits[near]
         return near
 
     def confirms(self, line: int, other: int) -> bool:
         left, right = self._points[line], self._points[other]
         head = _common_prefix(left, right)
         tail = _common_prefix(left[head:][::-1], right[head:][::-1])
-        return within_edits(
+        edits = int(self._tolerance.edits(min(len(left), len(right))))
+        return max(len(left), len(right)) - head - tail <= edits or within_edits(
             self._lines[line][head : len(left) - tail],
             self._lines[other][head : len(right) - tail],
-            int(self._tolerance.edits(min(len(left), len(right)))),
+            edits,
         )
 
 

@@ -39,12 +39,12 @@ def test_the_banded_distance_equals_the_full_one(left, right, limit):
     assert within_edits(left, right, limit) == (edit_distance(left, right) <= limit)
 
 
-@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(0, 5), Tolerance(5, 6)])
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(3), Tolerance(0, 5), Tolerance(5, 6)])
 def test_lines_within_tolerance_always_share_a_key(tolerance):
     chance = random.Random(1)
-    pairs = []
+    pairs, most = [], 6 if tolerance.max_edits is None else tolerance.max_edits
     for seed in range(20_000):
-        line, edits = prose(seed, chance.randint(2, 18)), chance.randint(0, tolerance.max_edits)
+        line, edits = prose(seed, chance.randint(2, 18)), chance.randint(0, most)
         pair = line, mistyped(chance, line, edits)
         shorter = min(map(len, pair))
         if shorter >= tolerance.chars_per_edit and edits <= tolerance.edits(shorter):
@@ -67,8 +67,8 @@ def test_crowds_and_chains_of_typos_are_grouped_as_by_all_pairs(spark, crowding,
 
     def similar(left, right):
         shorter, longer = sorted((placed[left], placed[right]), key=len)
-        near = len(shorter) >= 20 and len(longer) - len(shorter) <= 3
-        return near and edit_distance(shorter, longer) <= min(3, len(shorter) // 20)
+        near = len(shorter) >= 20 and len(longer) - len(shorter) <= len(shorter) // 20
+        return near and edit_distance(shorter, longer) <= len(shorter) // 20
 
     firsts = {place: min(group) for place, group in components(placed, similar).items()}
     docs, expected = [], []
@@ -83,6 +83,41 @@ def test_crowds_and_chains_of_typos_are_grouped_as_by_all_pairs(spark, crowding,
     assert sorted(cleaned.collect()) == expected
 
 
+def test_long_paragraphs_with_a_few_replaced_words_are_repeats(spark):
+    originals = [prose(count, count) for count in (90, 200, 1000, 5000)]
+    copies = [
+        " ".join("other" if at % 40 == 9 else word for at, word in enumerate(line.split()))
+        for line in originals
+    ]
+    docs = documents(spark, [(1, "\n".join(originals)), (2, "\n".join(copies))])
+    cleaned = remove_repeated_lines(docs).select("doc_id", "text")
+    assert_same_rows(cleaned, [(1, "\n".join(originals)), (2, "")])
+
+
+def test_lines_of_any_length_take_all_their_edits_and_not_one_more(spark):
+    chance, docs, expected = random.Random(3), [], []
+    for doc_id in range(1500):
+        line = prose(doc_id, 500)[: chance.randint(20, chance.choice([200, 2000]))]
+        surplus, edited = doc_id % 3 == 0, list(line)
+        edits = len(line) // 20 + surplus
+        stride = chance.choice([1, len(line) // (edits + 1), len(line) // edits])
+        start, inserted = chance.randint(0, len(line) - stride * edits), chance.choice([0, 0.5, 1])
+        # Made-up damage: each mark costs exactly one edit, since the line has none.
+        for at in range(start, start + stride * edits, stride):
+            edited[at] = "#" + line[at] * (chance.random() < inserted)
+        docs.append((doc_id, "\n".join(chance.sample([line, "".join(edited)], 2))))
+        expected.append((doc_id, 0 if surplus else 1))
+
+    cleaned = remove_repeated_lines(documents(spark, docs))
+    assert_same_rows(cleaned.select("doc_id", "n_removed"), expected)
+
+
+def test_keys_stay_in_proportion_to_the_length():
+    lines = [prose(count, count) for count in (10, 100, 1000, 10_000, 50_000)]
+    keys = segment_keys(pa.array(lines), Tolerance())
+    assert all(len(line) // 20 < size < 4 * len(line) for line, size in zip(lines, keys.sizes))
+
+
 def test_odd_rows_have_defined_results(spark):
     line, blank = prose(9, 10), " " * 30
     own = [(1, f"{line}\nshort\n{blank}\n{line}\nshort\n{blank}\n"), (2, f"short\n{line}")]
@@ -111,4 +146,5 @@ def test_the_sample_keeps_each_long_line_once_at_most(spark, sample_dir, sample_
     for doc in cleaned:
         for line_no, first_doc_id, first_line_no in doc.removed:
             first = original[first_doc_id][first_line_no]
-            assert first in left and within_edits(original[doc.doc_id][line_no], first, 9)
+            line = original[doc.doc_id][line_no]
+            assert first in left and within_edits(line, first, min(len(line), len(first)) // 20)
