@@ -32,7 +32,8 @@ from chargeloom.llm.linking import find_repeats, member_of
 from chargeloom.llm.rows import document_key, let, record, whole_text, with_fields, with_findings
 from chargeloom.llm.sieve import MAX_SLOTS, Sieve
 from chargeloom.llm.words import shingles
-from chargeloom.scaling.checkpoints import checkpoint
+from chargeloom.scaling.checkpoints import checkpoint, measure
+from chargeloom.scaling.joins import join_lookup
 
 _SKETCH_SLOTS = 128
 _RUN_CHARS = 8
@@ -74,22 +75,25 @@ class Tolerance:
         return runs.distinct(), self.edits(points.sizes) * _RUN_CHARS
 
 
-def remove_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, tolerance: Tolerance = Tolerance(), short_line_copies: int = 10
+) -> DataFrame:
     """Keep only the first line, by ``doc_id`` and line number, of each group of similar lines.
 
     A group consists of the lines connected by pairs within ``tolerance``, in one document or in
-    many; edits count code points. Lines end at line feeds. Blank lines and those shorter than
-    ``tolerance.chars_per_edit`` repeat by chance and are left alone.
+    many; edits count code points. Lines end at line feeds, and blank ones are left alone. A *short*
+    line, of less than ``tolerance.chars_per_edit``, takes no edits. As a few copies of it arise by
+    chance, it counts as repeated once the whole corpus has it ``short_line_copies`` times.
 
     Replaces ``text``, and adds ``n_lines``, ``n_removed``, ``removed`` (each removed ``line_no``,
-    from 0, with the ``first_doc_id`` and ``first_line_no`` that stay) and ``exhausted`` (lines were
-    removed, and only those that are left alone remain). A null text stays null and has no lines.
+    from 0, with the ``first_doc_id`` and ``first_line_no`` that stay) and ``exhausted`` (removal
+    took the last long line, or the last that is not blank). A null text stays null and has no lines.
     """
     line = F.col("text")
     lines = (
         docs.select(document_key().alias("document"), F.split(whole_text(), "\n").alias("lines"))
         .select("document", F.posexplode_outer("lines").alias("line_no", "text"))
-        .where(_takes_part(line, tolerance))
+        .where(_has_content(line))
         .select(
             F.struct("document", "line_no").alias("place"),
             member_of(line).alias("member"),
@@ -111,7 +115,9 @@ def remove_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -
 
     keys = text_function(probe, "keys ARRAY<BIGINT>", _PROBED_BYTES)
     keyed = checkpoint(with_fields(lines, keys(line)).drop("text"))
-    repeats = find_repeats(keyed, lines.select("member", "text"), tolerance)
+    is_short = F.size("keys") == 0
+    similar = find_repeats(keyed.where(~is_short), lines.select("member", "text"), tolerance)
+    repeats = similar.union(_frequent_copies(keyed.where(is_short), short_line_copies))
     removal = record(
         line_no=F.col("place.line_no"),
         first_doc_id=F.col("first.document.doc_id"),
@@ -252,10 +258,20 @@ def _common_prefix(left: np.ndarray, right: np.ndarray) -> int:
     return int(np.append(left[:shorter] != right[:shorter], True).argmax())
 
 
-def _takes_part(line: Column, tolerance: Tolerance) -> Column:
-    return (F.substring(line, tolerance.chars_per_edit, 1) != "") & (
-        F.btrim(line, F.lit(" \t\r")) != ""
+def _frequent_copies(lines: DataFrame, least_copies: int) -> DataFrame:
+    """Each later ``place`` of a ``member`` that has ``least_copies``, with its ``first``."""
+    places = checkpoint(lines.select("place", "member"))
+    frequent = measure(
+        places.groupBy("member")
+        .agg(F.min("place").alias("first"), F.count("*").alias("count"))
+        .where(F.col("count") >= least_copies)
     )
+    with_first = join_lookup(places, frequent, ["member"], tallies=frequent.frame)
+    return with_first.where("place != first").select("place", "first")
+
+
+def _has_content(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r")) != ""
 
 
 def _without_lines(tolerance: Tolerance, found: Column) -> Column:
@@ -271,14 +287,20 @@ def _without_lines(tolerance: Tolerance, found: Column) -> Column:
         removals = F.sequence(F.lit(-1), F.size(removed) - 1)
         return F.flatten(F.transform(removals, lambda removal: after_removal(lines, removal)))
 
-    def summary(kept: Column) -> Column:
-        any_left = F.exists(kept, lambda line: _takes_part(line, tolerance))
+    def is_long(line: Column) -> Column:
+        return (F.substring(line, tolerance.chars_per_edit, 1) != "") & _has_content(line)
+
+    def summary(lines: Column, kept: Column) -> Column:
+        no_long_left, none_left = (
+            ~F.exists(kept, wanted) & F.exists(lines, wanted) for wanted in (is_long, _has_content)
+        )
         return record(
             text=F.array_join(kept, "\n"),
             n_lines=(F.zeroifnull(F.array_size(kept)) + F.size(removed)).cast("bigint"),
             n_removed=F.size(removed).cast("bigint"),
             removed=removed,
-            exhausted=(F.size(removed) > 0) & ~any_left,
+            exhausted=(F.size(removed) > 0) & (no_long_left | none_left),
         )
 
-    return let(let(F.split(F.make_valid_utf8("text"), "\n"), kept_of), summary)
+    split = F.split(F.make_valid_utf8("text"), "\n")
+    return let(split, lambda lines: let(kept_of(lines), partial(summary, lines)))

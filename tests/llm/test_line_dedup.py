@@ -118,6 +118,17 @@ def test_keys_stay_in_proportion_to_the_length():
     assert all(len(line) // 20 < size < 4 * len(line) for line, size in zip(lines, keys.sizes))
 
 
+def test_short_lines_go_if_the_corpus_has_them_often(spark):
+    own = {n: f"Item {n}." + "\nYes." * (n < 9) + "\n " for n in range(12)}
+    docs = [(n, f"Read more.\n{text}") for n, text in own.items()]
+    others = [(20, "Read more."), (21, "Read more!"), (22, "\n".join(["Top"] * 10))]
+    expected = [(*docs[0], False), *((n, own[n], False) for n in range(1, 12))]
+    expected += [(20, "", True), (21, "Read more!", False), (22, "Top", False)]
+
+    cleaned = remove_repeated_lines(documents(spark, docs + others))
+    assert_same_rows(cleaned.select("doc_id", "text", "exhausted"), expected)
+
+
 def test_odd_rows_have_defined_results(spark):
     line, blank = prose(9, 10), " " * 30
     own = [(1, f"{line}\nshort\n{blank}\n{line}\nshort\n{blank}\n"), (2, f"short\n{line}")]
@@ -140,11 +151,13 @@ def test_odd_rows_have_defined_results(spark):
 def test_the_sample_keeps_each_long_line_once_at_most(spark, sample_dir, sample_docs):
     original = {doc_id: text.split("\n") for doc_id, text in sample_docs}
     cleaned = deduplicate_lines(spark, sample_dir).collect()
-    left = Counter(line for doc in cleaned for line in doc.text.split("\n") if len(line) >= 20)
+    left = Counter(line for doc in cleaned for line in doc.text.split("\n"))
 
-    assert len(cleaned) == len(original) and max(left.values()) == 1
+    assert len(cleaned) == len(original)
+    assert max(count for line, count in left.items() if len(line) >= 20) == 1
+    assert max(count for line, count in left.items() if line.strip()) < 10
     for doc in cleaned:
         for line_no, first_doc_id, first_line_no in doc.removed:
             first = original[first_doc_id][first_line_no]
             line = original[doc.doc_id][line_no]
-            assert first in left and within_edits(line, first, min(len(line), len(first)) // 20)
+            assert left[first] == 1 and within_edits(line, first, min(len(line), len(first)) // 20)
