@@ -8,6 +8,8 @@ stretch is its article, and the unique runs around that slot are kept.
 
 What repeats nowhere is dropped if it is marked as frame. An article that is not declared as such
 also ends before bare links and *listings*: slots that a page opens many times, as for comments.
+
+All evidence consists of whole-number sums over pages, so a host may be counted group by group.
 """
 
 from collections.abc import Sequence
@@ -18,7 +20,7 @@ import pyarrow as pa
 
 from chargeloom.llm.batches import Ragged, scramble
 from chargeloom.llm.html_blocks import Block
-from chargeloom.llm.suffix_array import sharing_counts
+from chargeloom.llm.suffix_array import RunCounts, run_counts, sharing_counts
 from chargeloom.llm.words import Words, byte_classes
 
 _WORD_BYTES = byte_classes(r"[^ ]")
@@ -33,6 +35,11 @@ _SITE_WIDE_PAGES = 10
 # A slot is a listing if the pages that have it open it this often on average.
 _LISTING_ENTRIES = 1.5
 
+# The pages that share a token divide this weight. Whole numbers add up alike in any order.
+_TOKEN_WEIGHT = 1 << 24
+
+Page = tuple[Block, ...]
+
 
 class Extract(NamedTuple):
     """A page's main text, and how many of its blocks were dropped as repeated and otherwise."""
@@ -51,47 +58,91 @@ class _Evidence(NamedTuple):
     slot_weight: float
 
 
-def extract_articles(pages: Sequence[tuple[Block, ...]], repeat_tokens: int) -> list[Extract]:
-    """The ``Extract`` of each page. Copies of a page count as one page."""
-    distinct = list(dict.fromkeys(page for page in pages if page))
-    evidence = iter(_evidence(distinct, repeat_tokens) if distinct else ())
-    extracts = {page: _extract(page, [next(evidence) for _ in page]) for page in distinct}
+class SlotVotes(NamedTuple):
+    """Per ``slot``: the pages that have it, those where it is mostly repeated, and two totals."""
+
+    slot: np.ndarray
+    voters: np.ndarray
+    ayes: np.ndarray
+    openings: np.ndarray
+    weight: np.ndarray
+
+
+def extract_articles(pages: Sequence[Page], repeat_tokens: int) -> list[Extract]:
+    """The ``Extract`` of each page of a whole host. Copies of a page count as one page."""
+    extracts = {}
+    if any(pages):
+        group = PageGroup(pages, repeat_tokens)
+        sharers = group.sharers()
+        extracts = group.extracts(sharers, group.votes(sharers), len(group.pages))
     return [extracts.get(page, Extract("", 0, 0)) for page in pages]
 
 
-def _evidence(pages: Sequence[tuple[Block, ...]], repeat_tokens: int) -> list[_Evidence]:
-    blocks = [block for page in pages for block in page]
-    owners = np.repeat(np.arange(len(pages)), list(map(len, pages)))
-    markers, slots = np.unique([block.slot for block in blocks], return_inverse=True)
-    words = Words.find(pa.array([block.text for block in blocks]), _WORD_BYTES).hashes()
-    stream = np.insert(words.values, words.bounds[:-1], scramble(~markers.view(np.uint64))[slots])
-    tokens = Ragged.from_sizes(stream, words.sizes + 1)
-
-    page_sizes = np.bincount(owners, tokens.sizes).astype(np.int64)
-    sharers = sharing_counts(Ragged.from_sizes(stream, page_sizes), repeat_tokens)
-    covered = tokens.sums(sharers > 1)
-    is_repeated = 2 * covered > tokens.sizes
-
-    # Each page votes once on each of its slots.
-    ballots, votes = np.unique(slots * len(pages) + owners, return_inverse=True)
-    mostly_repeated = np.bincount(votes, 2 * covered - tokens.sizes) > 0
-    subjects = ballots // len(pages)
-    voters, ayes = np.bincount(subjects), np.bincount(subjects, mostly_repeated)
-    in_template = (2 * ayes > voters) & (ayes >= _TEMPLATE_SUPPORT * len(pages))
-
-    is_new_container = np.array([block.shared_depth < block.depth for block in blocks])
-    opens_slot = is_new_container & (np.diff(votes, prepend=-1) != 0)
-    entries = np.maximum(np.bincount(slots, opens_slot), voters)
-
-    is_link = np.array(list(map(_is_bare_link, blocks)))
-    everywhere = sharers >= max(_SITE_WIDE_SHARE * len(pages), _SITE_WIDE_PAGES)
-    columns = (
-        is_repeated & (in_template[slots] | is_link),
-        2 * tokens.sums(everywhere) > tokens.sizes,
-        (entries >= _LISTING_ENTRIES * voters)[slots],
-        (np.bincount(slots, tokens.sums(1 / sharers)) / entries)[slots],
-    )
-    return list(map(_Evidence, *(column.tolist() for column in columns)))
+class PageGroup:
+    """Some or all of a host's distinct ``pages`` that have text; there must be at least one."""
+
+    def __init__(self, pages: Sequence[Page], repeat_tokens: int):
+        self.pages = list(dict.fromkeys(page for page in pages if page))
+        self._repeat_tokens = repeat_tokens
+        self._blocks = blocks = [block for page in self.pages for block in page]
+        self._owners = np.repeat(np.arange(len(self.pages)), list(map(len, self.pages)))
+        self._names, self._slots = np.unique([block.slot for block in blocks], return_inverse=True)
+        words = Words.find(pa.array([block.text for block in blocks]), _WORD_BYTES).hashes()
+        markers = scramble(~self._names.view(np.uint64))[self._slots]
+        stream = np.insert(words.values, words.bounds[:-1], markers)
+        self._tokens = Ragged.from_sizes(stream, words.sizes + 1)
+        self._streams = Ragged.from_sizes(stream, _sums(self._owners, self._tokens.sizes))
+
+    def runs(self) -> RunCounts:
+        """How many of these pages have each stretch of tokens."""
+        return run_counts(self._streams, self._repeat_tokens)
+
+    def sharers(self, host_runs: RunCounts | None = None) -> np.ndarray:
+        """For each token, how many pages share it; without ``host_runs`` these are all pages."""
+        return sharing_counts(self._streams, self._repeat_tokens, host_runs)
+
+    def votes(self, sharers: np.ndarray) -> SlotVotes:
+        """Each page votes once on each of its slots."""
+        slots, tokens = self._slots, self._tokens
+        ballots, votes = np.unique(slots * len(self.pages) + self._owners, return_inverse=True)
+        mostly_repeated = _sums(votes, 2 * tokens.sums(sharers > 1) - tokens.sizes) > 0
+        subjects = ballots // len(self.pages)
+        is_new_container = np.array([block.shared_depth < block.depth for block in self._blocks])
+        return SlotVotes(
+            self._names,
+            np.bincount(subjects),
+            _sums(subjects, mostly_repeated),
+            _sums(slots, is_new_container & (np.diff(votes, prepend=-1) != 0)),
+            _sums(slots, tokens.sums(np.maximum(_TOKEN_WEIGHT // sharers, 1))),
+        )
+
+    def extracts(
+        self, sharers: np.ndarray, host_votes: SlotVotes, host_pages: int
+    ) -> dict[Page, Extract]:
+        """Each page's ``Extract``, given the whole host's votes in the order of their slots."""
+        places = np.searchsorted(host_votes.slot, self._names)[self._slots]
+        _, voters, ayes, openings, weight = (column[places] for column in host_votes)
+        in_template = (2 * ayes > voters) & (ayes >= _TEMPLATE_SUPPORT * host_pages)
+        entries = np.maximum(openings, voters)
+        is_link = np.array(list(map(_is_bare_link, self._blocks)))
+        columns = (
+            self._mostly(sharers > 1) & (in_template | is_link),
+            self._mostly(sharers >= max(_SITE_WIDE_SHARE * host_pages, _SITE_WIDE_PAGES)),
+            entries >= _LISTING_ENTRIES * voters,
+            weight / entries,
+        )
+        evidence = map(_Evidence, *(column.tolist() for column in columns))
+        return {page: _extract(page, [next(evidence) for _ in page]) for page in self.pages}
+
+    def _mostly(self, holds: np.ndarray) -> np.ndarray:
+        """For each block, whether ``holds`` is true of most of its tokens."""
+        return 2 * self._tokens.sums(holds) > self._tokens.sizes
+
+
+def _sums(places: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    totals = np.zeros(places.max() + 1, np.int64)
+    np.add.at(totals, places, amounts.astype(np.int64))
+    return totals
 
 
 def _extract(page: tuple[Block, ...], evidence: list[_Evidence]) -> Extract:

@@ -1,20 +1,26 @@
 """The main text of web pages, found by comparing each page with others of its host."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeloom.llm.batches import group_bounds, text_function, whole_groups
-from chargeloom.llm.boilerplate import Extract, extract_articles
+from chargeloom.llm.batches import Ragged, group_bounds, text_function, whole_groups
+from chargeloom.llm.boilerplate import Extract, Page, PageGroup, SlotVotes, extract_articles
 from chargeloom.llm.html_blocks import BLOCK_FIELDS, Block, page_blocks
+from chargeloom.llm.linking import member_of
 from chargeloom.llm.rows import whole_text, with_fields
-from chargeloom.scaling.checkpoints import measure
+from chargeloom.llm.sieve import Sieve
+from chargeloom.llm.suffix_array import RunCounts
+from chargeloom.scaling.checkpoints import checkpoint, measure
 from chargeloom.scaling.joins import join_lookup, spread
 
+_EXTRACT_FIELDS = "text STRING, n_repeated_blocks BIGINT, n_other_blocks BIGINT"
+
 # Counting small pages as this large also bounds the number of pages in a group.
 _LEAST_PAGE_BYTES = 1024
 
@@ -27,7 +33,8 @@ def extract_main_text(
     Blocks of text are joined by line feeds. Stretches of ``repeat_tokens`` words and block starts
     that recur on other pages of the host show what is boilerplate; see ``boilerplate``. A host with
     more than ``group_bytes`` of HTML is dealt by hash into groups of about that size, each with a
-    suffix array of its own. Only visible text is shuffled.
+    suffix array of its own. Their counts are summed over the host before anything is decided, so
+    the result is the same for any ``group_bytes``. Only visible text and counts are shuffled.
 
     Also returns ``n_repeated_blocks``, dropped as repeated, and ``n_other_blocks``, dropped for
     their place or markup; other input columns are left behind. Null or empty HTML gives an empty
@@ -53,17 +60,22 @@ def extract_main_text(
     split = with_fields(dealt, blocks("html")).drop("html")
     group = F.xxhash64("host", F.pmod("lot", "groups"))
     grouped = join_lookup(split, large_hosts, ["host"], "left", tallies=large_hosts.frame).select(
-        "page_id", "url", "size", "blocks", group.alias("group")
-    )
-    keys = pages.select("page_id", "url").schema.toDDL()
-    extracted = (
-        spread(grouped, "group", size_bytes=hosts.metrics["html_bytes"])
-        .sortWithinPartitions("group")
-        .mapInArrow(
-            partial(_extract_groups, repeat_tokens),
-            f"{keys}, text STRING, n_repeated_blocks BIGINT, n_other_blocks BIGINT",
-        )
+        "page_id", "url", "host", "groups", "size", "blocks", group.alias("group")
     )
+    schema = f"{pages.select('page_id', 'url').schema.toDDL()}, {_EXTRACT_FIELDS}"
+    deal = partial(spread, size_bytes=hosts.metrics["html_bytes"])
+
+    def extract_whole(rows: DataFrame) -> DataFrame:
+        in_order = deal(rows.drop("host", "groups"), "group").sortWithinPartitions("group")
+        return in_order.mapInArrow(partial(_extract_groups, repeat_tokens), schema)
+
+    if large_hosts.rows:
+        stored = checkpoint(grouped)
+        is_divided = F.isnotnull("groups") & (F.size("blocks") > 0)
+        divided = _extract_divided(stored.where(is_divided), repeat_tokens, deal, schema)
+        extracted = extract_whole(stored.where(~is_divided)).union(divided)
+    else:
+        extracted = extract_whole(grouped)
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, *Extract._fields[1:])
 
@@ -74,15 +86,129 @@ def host_of(url: Column) -> Column:
     return F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), pattern, 1)
 
 
+def _extract_divided(
+    pages: DataFrame, repeat_tokens: int, deal: Callable[..., DataFrame], schema: str
+) -> DataFrame:
+    """Extracts for hosts of several groups: sum their runs, then their votes, and then decide."""
+
+    def per_group(rows: DataFrame, evidence: DataFrame, work: Callable, fields: str) -> DataFrame:
+        left, right = (deal(side, "group").groupBy("group") for side in (rows, evidence))
+        return left.cogroup(right).applyInArrow(lambda a, b: work(repeat_tokens, a, b), fields)
+
+    # Copies of a page may lie in many groups, and count only in the first.
+    digested = pages.withColumn("page", member_of(F.col("blocks")))
+    homes = measure(
+        digested.groupBy("host", "page").agg(
+            F.min("group").alias("home"), F.count("*").alias("count")
+        )
+    )
+    copied = measure(homes.frame.where("count > 1"))
+    marked = join_lookup(digested, copied, ["host", "page"], "left", tallies=copied.frame).select(
+        "host", "group", "blocks", F.expr("home IS NULL OR home = group").alias("counts")
+    )
+
+    by_group = deal(marked, "group").groupBy("group")
+    runs = by_group.applyInArrow(
+        lambda rows: _count_runs(repeat_tokens, rows),
+        "host STRING, group BIGINT, run ARRAY<BIGINT>, sharers ARRAY<BIGINT>",
+    )
+    host_runs = checkpoint(_summed_runs(checkpoint(runs)))
+
+    vote_fields = ", ".join(f"{name} BIGINT" for name in SlotVotes._fields)
+    votes = per_group(marked, host_runs, _count_votes, f"host STRING, group BIGINT, {vote_fields}")
+    host_votes = checkpoint(_summed_votes(measure(votes).frame, homes.frame))
+
+    evidence = host_runs.unionByName(host_votes, allowMissingColumns=True)
+    return per_group(pages.select("group", "page_id", "url", "blocks"), evidence, _decide, schema)
+
+
+def _summed_runs(runs: DataFrame) -> DataFrame:
+    """For each ``group``, every ``run`` of its own that has several ``sharers`` on the host."""
+    entries = runs.select("host", "group", F.inline(F.arrays_zip("run", "sharers")))
+    shared = measure(
+        entries.groupBy("host", "run")
+        .agg(F.sum("sharers").alias("sharers"), F.count("*").alias("count"))
+        .where("sharers > 1")
+    )
+    key = F.xxhash64("host", "run")
+    wanted = Sieve.of(shared.frame, key, shared.rows).sift(entries.drop("sharers"), key)
+    summed = join_lookup(wanted, shared, ["host", "run"], tallies=shared.frame)
+    return summed.select("group", "run", "sharers")
+
+
+def _summed_votes(votes: DataFrame, distinct_pages: DataFrame) -> DataFrame:
+    """For each ``group``, the host's ``SlotVotes`` on its slots, with the ``host_pages``."""
+    sums = (F.sum(name).alias(name) for name in SlotVotes._fields[1:])
+    totals = measure(votes.groupBy("host", "slot").agg(*sums, F.count("*").alias("count")))
+    hosts = measure(distinct_pages.groupBy("host").agg(F.count("*").alias("host_pages")))
+    asked = votes.select("host", "group", "slot")
+    summed = join_lookup(asked, totals, ["host", "slot"], tallies=totals.frame)
+    sized = join_lookup(summed, hosts, ["host"], tallies=totals.frame)
+    return sized.select("group", "host_pages", *SlotVotes._fields)
+
+
+def _count_runs(repeat_tokens: int, rows: pa.Table) -> pa.Table:
+    parts = []
+    for factor, group in _by_counting(repeat_tokens, rows):
+        hashes, counts = group.runs()
+        bounds = np.array([0, len(hashes)])
+        lists = [Ragged(own, bounds).to_lists() for own in (hashes.view(np.int64), counts * factor)]
+        parts.append(pa.table(lists, ["run", "sharers"]))
+    return _of_group(rows, pa.concat_tables(parts))
+
+
+def _count_votes(repeat_tokens: int, rows: pa.Table, evidence: pa.Table) -> pa.Table:
+    parts = []
+    for factor, group in _by_counting(repeat_tokens, rows):
+        slots, *sums = group.votes(group.sharers(_host_runs(evidence)))
+        parts.append(pa.table([slots, *(own * factor for own in sums)], list(SlotVotes._fields)))
+    return _of_group(rows, pa.concat_tables(parts))
+
+
+def _decide(repeat_tokens: int, rows: pa.Table, evidence: pa.Table) -> pa.Table:
+    pages = _pages(rows["blocks"].combine_chunks())
+    group = PageGroup(pages, repeat_tokens)
+    voted = evidence.select(["host_pages", *SlotVotes._fields]).drop_null().sort_by("slot")
+    host_pages, *votes = (column.to_numpy() for column in voted.columns)
+    extracts = group.extracts(group.sharers(_host_runs(evidence)), SlotVotes(*votes), host_pages[0])
+    return pa.table(_results(rows, [extracts[page] for page in pages]))
+
+
+def _by_counting(repeat_tokens: int, rows: pa.Table) -> Iterator[tuple[int, PageGroup]]:
+    """The pages that count here, with factor 1, and with 0 those that only need the host's sums."""
+    pages, counts = _pages(rows["blocks"].combine_chunks()), rows["counts"].to_pylist()
+    for factor in sorted(set(counts)):
+        chosen = [page for page, own in zip(pages, counts) if own == factor]
+        yield int(factor), PageGroup(chosen, repeat_tokens)
+
+
+def _host_runs(evidence: pa.Table) -> RunCounts:
+    runs = evidence.select(["run", "sharers"]).drop_null()
+    return RunCounts(runs["run"].to_numpy().view(np.uint64), runs["sharers"].to_numpy())
+
+
+def _of_group(rows: pa.Table, counts: pa.Table) -> pa.Table:
+    keys = {name: pa.repeat(rows[name][0], len(counts)) for name in ("host", "group")}
+    return pa.table(keys | dict(zip(counts.column_names, counts.columns)))
+
+
 def _extract_groups(repeat_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
     for batch in whole_groups(batches, "group", "size"):
-        fields = (column.to_pylist() for column in batch["blocks"].flatten().flatten())
-        blocks = list(map(Block, *fields))
-        pages = [tuple(blocks[a:b]) for a, b in pairwise(batch["blocks"].offsets.to_pylist())]
+        pages = _pages(batch["blocks"])
         extracts = [
             extract
             for start, end in pairwise(group_bounds(batch["group"]))
             for extract in extract_articles(pages[start:end], repeat_tokens)
         ]
-        results = dict(zip(Extract._fields, zip(*extracts)))
-        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], **results})
+        yield pa.record_batch(_results(batch, extracts))
+
+
+def _pages(lists: pa.ListArray) -> list[Page]:
+    blocks = list(map(Block, *(column.to_pylist() for column in lists.flatten().flatten())))
+    bounds = lists.offsets.to_numpy()
+    return [tuple(blocks[a:b]) for a, b in pairwise((bounds - bounds[0]).tolist())]
+
+
+def _results(rows: pa.Table | pa.RecordBatch, extracts: list[Extract]) -> dict:
+    fields = dict(zip(Extract._fields, zip(*extracts)))
+    return {"page_id": rows["page_id"], "url": rows["url"], **fields}

@@ -1,8 +1,17 @@
 """Substrings that several sequences share, found in a suffix array of their concatenation."""
 
+from typing import NamedTuple
+
 import numpy as np
 
-from chargeloom.llm.batches import Ragged
+from chargeloom.llm.batches import Ragged, counting_up, scramble
+
+
+class RunCounts(NamedTuple):
+    """The distinct ``hashes`` of substrings of one length, and how many sequences have each."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -23,26 +32,49 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return order, _differs_from_previous(keys[order])
 
 
-def sharing_counts(sequences: Ragged, length: int) -> np.ndarray:
-    """For each token, the most sequences that share a substring of ``length`` tokens around it.
-
-    A longer shared substring is covered by its parts of that length, so 1 means that the token lies
-    in no long substring that another sequence has too.
-    """
+def run_counts(sequences: Ragged, length: int) -> RunCounts:
+    """The counts of all substrings of ``length`` tokens. They add up over sets of sequences."""
     # A separator of its own after each sequence keeps substrings from running on into the next.
     separators = np.arange(len(sequences))
     tokens = np.insert(sequences.values, sequences.bounds[1:], separators)
     order, starts_run = suffix_array(tokens, length)
     owners = np.repeat(separators, sequences.sizes + 1)[order]
-    runs = np.cumsum(starts_run)
+    runs = np.cumsum(starts_run) - 1
     sharers = np.bincount(runs[starts_run | _differs_from_previous(owners)])
 
-    from_here = np.empty(len(tokens), np.int32)
-    from_here[order] = sharers[runs]
+    starts = (order - owners)[starts_run]
+    is_whole = starts + length <= sequences.bounds[owners[starts_run] + 1]
+    return RunCounts(_run_hashes(sequences.values, starts[is_whole], length), sharers[is_whole])
+
+
+def sharing_counts(sequences: Ragged, length: int, known: RunCounts | None = None) -> np.ndarray:
+    """For each token, the most sequences that share a substring of ``length`` tokens around it.
+
+    A longer shared substring is covered by its parts of that length, so 1 means that the token lies
+    in no long substring that another sequence has too. Where ``sequences`` are part of a larger
+    set, ``known`` has the counts of that set, and may leave out those of 1.
+    """
+    hashes, counts = run_counts(sequences, length) if known is None else known
+    shared = np.flatnonzero(counts > 1)
+    shared = shared[np.argsort(hashes[shared])]
+    from_here = np.ones(len(sequences.values), np.int64)
+    if len(shared):
+        sizes = np.maximum(sequences.sizes - length + 1, 0)
+        starts = np.repeat(sequences.bounds[:-1], sizes) + counting_up(sizes)
+        own = _run_hashes(sequences.values, starts, length)
+        nearest = shared.take(np.searchsorted(hashes[shared], own), mode="clip")
+        from_here[starts] = np.where(hashes[nearest] == own, counts[nearest], 1)
     around = from_here.copy()
     for step in range(1, length):
         np.maximum(around[step:], from_here[:-step], out=around[step:])
-    return np.delete(around, sequences.bounds[1:] + separators)
+    return around
+
+
+def _run_hashes(tokens: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for step in range(length):
+        hashes = scramble(hashes + tokens[starts + step])
+    return hashes
 
 
 def _differs_from_previous(values: np.ndarray) -> np.ndarray:

@@ -60,6 +60,26 @@ def test_repetition_alone_finds_the_articles_of_a_host_split_into_groups(spark):
     )
 
 
+@pytest.mark.parametrize("group_bytes", [1, 7000, 1 << 30])
+def test_the_result_is_that_of_the_whole_host_for_any_group_size(spark, group_bytes):
+    articles = [[prose(seed, 30), prose(seed + 1000, 20)] for seed in range(10, 40)]
+    sites = {
+        "example.org": [*map(unmarked_page, articles), "", "<p>Tiny"],
+        # Copies count once, so these stay too few pages for their notice to be site-wide.
+        "example.net": list(map(unmarked_page, articles[:9] * 4)),
+        "example.com": [unmarked_page(articles[0])],
+    }
+    rows, expected = [], []
+    for host, own in sites.items():
+        whole = extract_articles([tuple(page_blocks(page)) for page in own], 8)
+        rows += [(n, f"https://{host}/{n}", page) for n, page in enumerate(own)]
+        expected += [(n, f"https://{host}/{n}", *found) for n, found in enumerate(whole)]
+    pages = local_table(spark, rows, "page_id BIGINT, url STRING, html STRING")
+
+    assert [row[2] for row in expected[:30]] == list(map("\n".join, articles))
+    assert_same_rows(extract_main_text(pages, group_bytes=group_bytes).drop("n_chars"), expected)
+
+
 def test_a_host_of_near_copies_keeps_its_article():
     articles = [[prose(1, 200), f"Edition {number}."] for number in range(12)]
     pages = [tuple(page_blocks("<article><p>{}<p>{}".format(*own))) for own in articles]
