@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 from chargeloom.llm.linking import BLOCK_TEXTS_SETTING
 from chargeloom.llm.tokens import DEFAULT_TOKENIZER, Encoder
+from chargeloom.session import shared_folder
 from tests.support import settings
 
 # Limits so low that a few dozen copies make a crowded cell, and no lookup is broadcast.
@@ -23,6 +24,24 @@ def crowding(spark):
         yield
 
 
+@pytest.fixture
+def stored_sizes(spark, monkeypatch):
+    """The bytes of each checkpoint that the test makes."""
+    shared_folder(spark)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    sizes, frame_type = [], type(spark.range(0))
+    store = frame_type.checkpoint
+
+    def store_and_weigh(frame):
+        stored = store(frame)
+        newest = max(folder.glob("rdd-*"), key=lambda path: int(path.name.removeprefix("rdd-")))
+        sizes.append(sum(part.stat().st_size for part in newest.glob("part-*")))
+        return stored
+
+    monkeypatch.setattr(frame_type, "checkpoint", store_and_weigh)
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def tokenizer():
     return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
