@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chargeloom.llm.edit_distance import within_edits
+from chargeloom.llm.batches import text_bytes
+from chargeloom.llm.edit_distance import many_within_edits, within_edits
 from chargeloom.llm.line_dedup import Tolerance, remove_repeated_lines, segment_keys
 from chargeloom.llm.queries import deduplicate_lines
 from tests.brute_force.payers import components
@@ -39,6 +41,46 @@ def test_the_banded_distance_equals_the_full_one(left, right, limit):
     assert within_edits(left, right, limit) == (edit_distance(left, right) <= limit)
 
 
+def test_the_banded_distance_is_exact_across_long_equal_stretches():
+    chance = random.Random(5)
+    for _ in range(150):
+        line = "".join(chance.choices(chance.choice(["a", "ab", "abcdefgh "]), k=120))
+        copy = mistyped(chance, line, chance.randint(1, 8))
+        distance, margin = edit_distance(line, copy), "xyz" * chance.choice([0, 670])
+        for limit in {max(distance - 1, 0), distance, distance + 9}:
+            assert within_edits(margin + line, margin + copy, limit) == (distance <= limit)
+
+
+def test_many_distances_at_once_equal_the_full_ones():
+    chance = random.Random(6)
+    for _ in range(60):
+        line = "".join(chance.choices(chance.choice(["ab\0", "abcdefgh "]), k=chance.randint(1, 75)))
+        texts = [line, *(mistyped(chance, line, chance.randint(0, 6)) for _ in range(10))]
+        own, *others = (text.encode() for text in texts)
+        distances = np.array([edit_distance(own, other) for other in others])
+        shifts = [abs(len(other) - len(own)) for other in others]
+        limits = np.maximum(distances - chance.choices([0, 1], k=10), shifts)
+        found = many_within_edits(text_bytes(pa.array(texts)), 0, np.arange(1, 11), limits)
+        assert found.tolist() == (distances <= limits).tolist()
+
+
+@pytest.mark.parametrize("length", [400, 4000])
+def test_a_crowd_of_near_misses_is_ruled_out_at_once(length):
+    line, edits = prose(3, 1500)[:length], length // 20
+    # Made-up damage: as many marks as the line may take edits, or one more.
+    marks = ["#" * (edits + at % 2) for at in range(40)]
+    copies = [line[:at] + own + line[at + len(own) :] for at, own in enumerate(marks)]
+    test = Tolerance().among(pa.array([line, *copies]))
+    assert test.plausible(0, np.arange(1, 41)).tolist() == [True, False] * 20
+
+
+def test_lines_that_only_share_a_passage_are_not_worth_an_edit_distance():
+    words = prose(2, 25).split()
+    endings = (random.Random(seed).sample(words, len(words)) for seed in range(50))
+    lines = pa.array([" ".join([prose(1, 8), *ending]) for ending in endings])
+    assert Tolerance().among(lines).plausible(0, np.arange(1, 50)).sum() == 0
+
+
 @pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(3), Tolerance(0, 5), Tolerance(5, 6)])
 def test_lines_within_tolerance_always_share_a_key(tolerance):
     chance = random.Random(1)
