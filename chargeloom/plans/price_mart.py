@@ -15,7 +15,7 @@ from chargeloom.payers.matching import standardize
 from chargeloom.plans.redelivery import edition_charges, latest_editions
 from chargeloom.scaling.checkpoints import Measured, checkpoint, measure
 from chargeloom.scaling.joins import join_lookup
-from chargeloom.scaling.quantiles import aggregate_with_median
+from chargeloom.scaling.quantiles import aggregate_with_median, groups_are_small
 from chargeloom.session import run_together
 from chargeloom.sources.deliveries import Deliveries
 from chargeloom.sources.warehouse import SnapshotTable, Warehouse
@@ -45,12 +45,12 @@ def current_prices(
         charges.sparkSession,
         [
             lambda: edition_charges(deliveries.lines, editions, payer_prefixes),
-            lambda: _not_replaced(latest_loads(charges.select(*_NEEDED)), editions),
+            lambda: latest_loads(charges.select(*_NEEDED), without=editions.select("source_file")),
             lambda: _hospital_names(metadata, verdicts),
         ],
     )
-    stats = _price_stats(kept.unionByName(delivered.select(*_NEEDED)), dictionary)
-    return join_lookup(stats, names, ["source_file"], "left")
+    tallies = price_tallies(kept.unionByName(delivered.select(*_NEEDED)), "code", "payer_name")
+    return join_lookup(_price_stats(tallies, dictionary), names, ["source_file"], "left", tallies)
 
 
 def publish_mart(prices: DataFrame, warehouse: Warehouse, table: str = "price_mart") -> DataFrame:
@@ -60,18 +60,13 @@ def publish_mart(prices: DataFrame, warehouse: Warehouse, table: str = "price_ma
     return mart.read()
 
 
-def _not_replaced(charges: DataFrame, editions: DataFrame) -> DataFrame:
-    replaced = measure(editions.select("source_file"))
-    return join_lookup(charges, replaced, ["source_file"], "left_anti")
-
-
 def _hospital_names(metadata: DataFrame, heads: DataFrame) -> Measured:
     current = merge_metadata(metadata, delivered_metadata(heads))
     return measure(current.select("source_file", "hospital_name"))
 
 
-def _price_stats(charges: DataFrame, dictionary: PayerDictionary) -> DataFrame:
-    stored = price_tallies(charges, "code", "payer_name").withColumnRenamed("payer_name", "payer")
+def _price_stats(tallies: DataFrame, dictionary: PayerDictionary) -> DataFrame:
+    stored = tallies.withColumnRenamed("payer_name", "payer")
     stats = aggregate_with_median(
         standardize(stored, dictionary, "payer", replace=True),
         ["source_file", "code", "payer"],
@@ -80,5 +75,6 @@ def _price_stats(charges: DataFrame, dictionary: PayerDictionary) -> DataFrame:
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         copies="count",
+        all_small=groups_are_small(stored, ["source_file", "code"]),
     )
     return stats.withColumn("median_price", to_dollars(F.col("median"))).drop("median")

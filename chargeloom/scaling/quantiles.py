@@ -12,6 +12,8 @@ from chargeloom.scaling.checkpoints import Measured, group_limit, measure
 from chargeloom.scaling.joins import join_lookup
 from chargeloom.scaling.numbering import running_total
 
+_SIZE_BUCKETS = 1 << 14
+
 
 def aggregate_with_median(
     rows: DataFrame,
@@ -19,6 +21,7 @@ def aggregate_with_median(
     value: Column,
     *aggregates: Column,
     copies: str | None = None,
+    all_small: bool = False,
 ) -> DataFrame:
     """One row per key with the exact ``median`` of ``value``, and the ``aggregates``.
 
@@ -27,14 +30,15 @@ def aggregate_with_median(
     ``value`` may be null. A row stands for as many as its column ``copies`` says.
 
     The rows are read several times, so they should be stored, and are best tallied beforehand.
+    If the groups are known to be ``all_small``, as from ``groups_are_small``, they are read once.
     """
     count = F.col(copies) if copies else F.lit(1)
     valued = rows.withColumns({"value": value.cast("double"), "_copies": count})
     sizes = valued.groupBy(*keys).agg(
         F.sum("_copies").alias("group_size"), F.count("*").alias("count")
     )
-    large_groups = measure(sizes.where(F.col("group_size") > group_limit(rows.sparkSession)))
-    if large_groups.rows:
+    is_large = F.col("group_size") > group_limit(rows.sparkSession)
+    if not all_small and (large_groups := measure(sizes.where(is_large))).rows:
         ranked = _ranked_medians(valued, large_groups, keys)
         valued = join_lookup(valued, ranked, keys, "left", large_groups.frame)
     else:
@@ -52,6 +56,16 @@ def aggregate_with_median(
     return gathered.withColumn("median", median).drop("_ranked", "_sorted")
 
 
+def groups_are_small(tallies: DataFrame, keys: Sequence[str]) -> bool:
+    """True only if ``count`` sums to no more than the group limit for each value of the ``keys``.
+
+    Keys are counted together in a fixed number of buckets, so next to nothing is shuffled.
+    """
+    buckets = tallies.groupBy(F.pmod(F.xxhash64(*keys), _SIZE_BUCKETS))
+    sizes = buckets.agg(F.sum("count").alias("size"))
+    return sizes.where(F.col("size") > group_limit(tallies.sparkSession)).isEmpty()
+
+
 def rank_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Prepare rows of ``value``, ``count`` and ``group_size`` for ``tallied_quantile``."""
     return running_total(tallies, keys, ["value"], F.col("count"), "_values_so_far")

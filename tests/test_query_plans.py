@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from chargeloom.plans import exports
-from chargeloom.queries import files, learned, payers, prices
+from chargeloom.plans import exports, price_mart
+from chargeloom.queries import files, learned, payers, prices, upkeep
 from chargeloom.scaling.checkpoints import GROUP_LIMIT_SETTING
 from chargeloom.sources.tables import InputTables
 from tests.support import settings
@@ -98,6 +98,25 @@ def test_all_jobs_together_scan_the_charges_only_so_often(
     assert rows_read.value == scans * rows
 
 
+def test_the_mart_joins_its_prices_to_the_payers_once(spark, awkward_dir, monkeypatch):
+    rows_joined, sizes, standardize = spark.sparkContext.accumulator(0), [], price_mart.standardize
+
+    def count(batches):
+        for batch in batches:
+            rows_joined.add(len(batch))
+            yield batch
+
+    def standardize_counting(rows, *arguments, **options):
+        sizes.append(rows.count())
+        joined = standardize(rows, *arguments, **options)
+        return joined.mapInArrow(count, joined.schema)
+
+    monkeypatch.setattr(price_mart, "standardize", standardize_counting)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        upkeep.build_price_mart(spark, awkward_dir)
+    assert rows_joined.value == sum(sizes) > 0
+
+
 def test_unpivoting_reads_and_splits_the_text_once(spark, sample_dir, plan_of):
     plan = plan_of(files.unpivot_payer_columns(spark, sample_dir))
 
