@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 # The working arrays for a stretch of text are some tens of times as large as the text.
 SLICE_BYTES = 1 << 20
 
+_ZSTD_LEVEL = 7
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -170,6 +172,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return np.add.reduceat(scramble(octets), lasts - counts + 1) + lengths.astype(np.uint64)
 
 
+def compressed(data: bytes) -> bytes:
+    """``data`` made small for a shuffle or a checkpoint, which Spark compresses little or not."""
+    return len(data).to_bytes(8) + pa.Codec("zstd", _ZSTD_LEVEL).compress(data, asbytes=True)
+
+
+def decompressed(data: bytes) -> bytes:
+    """What ``compressed`` was given."""
+    return pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True)
+
+
 def _release_freed_memory() -> None:
     """Workers outlive their tasks, and would otherwise stay as large as they have ever been."""
     pa.default_memory_pool().release_unused()

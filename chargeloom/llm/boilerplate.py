@@ -20,7 +20,7 @@ import pyarrow as pa
 
 from chargeloom.llm.batches import Ragged, scramble
 from chargeloom.llm.html_blocks import Block
-from chargeloom.llm.suffix_array import RunCounts, run_counts, sharing_counts
+from chargeloom.llm.suffix_array import RunCounts, every_run, run_counts, sharing_counts
 from chargeloom.llm.words import Words, byte_classes
 
 _WORD_BYTES = byte_classes(r"[^ ]")
@@ -93,6 +93,10 @@ class PageGroup:
         self._tokens = Ragged.from_sizes(stream, words.sizes + 1)
         self._streams = Ragged.from_sizes(stream, _sums(self._owners, self._tokens.sizes))
 
+    def run_hashes(self) -> np.ndarray:
+        """The hashes in ``runs``, as often as they occur."""
+        return every_run(self._streams, self._repeat_tokens)[1]
+
     def runs(self) -> RunCounts:
         """How many of these pages have each stretch of tokens."""
         return run_counts(self._streams, self._repeat_tokens)

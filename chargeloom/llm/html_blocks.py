@@ -45,11 +45,6 @@ FRAME_WORDS = frozenset(
 # A class with one of these words tells what a layout has, as in "with-sidebar", not what it is.
 LAYOUT_WORDS = frozenset("category has no tag with without".split())
 
-BLOCK_FIELDS = (
-    "text STRING, slot BIGINT, depth INT, shared_depth INT, article_depth INT, "
-    "is_frame BOOLEAN, is_link BOOLEAN, is_headline BOOLEAN"
-)
-
 
 class Block(NamedTuple):
     """A run of text between block-level tags.

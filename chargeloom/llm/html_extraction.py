@@ -1,29 +1,41 @@
 """The main text of web pages, found by comparing each page with others of its host."""
 
+import hashlib
+import json
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeloom.llm.batches import Ragged, group_bounds, text_function, whole_groups
+from chargeloom.llm.batches import (
+    compressed,
+    decompressed,
+    group_bounds,
+    text_function,
+    whole_groups,
+)
 from chargeloom.llm.boilerplate import Extract, Page, PageGroup, SlotVotes, extract_articles
-from chargeloom.llm.html_blocks import BLOCK_FIELDS, Block, page_blocks
-from chargeloom.llm.linking import member_of
+from chargeloom.llm.html_blocks import Block, page_blocks
 from chargeloom.llm.rows import whole_text, with_fields
-from chargeloom.llm.sieve import Sieve
+from chargeloom.llm.run_tallies import SHARD_COLUMNS, in_shards, read_runs, summed_runs
 from chargeloom.llm.suffix_array import RunCounts
 from chargeloom.scaling.checkpoints import checkpoint, measure
 from chargeloom.scaling.joins import join_lookup, spread
 
 _EXTRACT_FIELDS = "text STRING, n_repeated_blocks BIGINT, n_other_blocks BIGINT"
+_GROUP_COLUMNS = "host STRING, group BIGINT, groups BIGINT, pages BINARY, digests ARRAY<BINARY>"
 
 # Counting small pages as this large also bounds the number of pages in a group.
 _LEAST_PAGE_BYTES = 1024
 
+# So many leading bits of a hash, and one more per doubling of the groups, tell most runs apart.
+_PREFIX_BITS = 25
+
 
 def extract_main_text(
     pages: DataFrame, repeat_tokens: int = 8, group_bytes: int = 2 << 20
@@ -53,9 +65,9 @@ def extract_main_text(
     large_hosts = measure(hosts.frame.select("host", groups, "count").where("groups > 1"))
 
     def split_pages(batch: pa.Array) -> list:
-        return [list(map(page_blocks, batch.to_pylist()))]
+        return [[compressed(_as_json(page_blocks(html))) for html in batch.to_pylist()]]
 
-    blocks = text_function(split_pages, f"blocks ARRAY<STRUCT<{BLOCK_FIELDS}>>")
+    blocks = text_function(split_pages, "blocks BINARY")
     dealt = hosted.withColumn("lot", F.xxhash64("page_id", "url", "html"))
     split = with_fields(dealt, blocks("html")).drop("html")
     group = F.xxhash64("host", F.pmod("lot", "groups"))
@@ -65,17 +77,16 @@ def extract_main_text(
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, {_EXTRACT_FIELDS}"
     deal = partial(spread, size_bytes=hosts.metrics["html_bytes"])
 
-    def extract_whole(rows: DataFrame) -> DataFrame:
-        in_order = deal(rows.drop("host", "groups"), "group").sortWithinPartitions("group")
-        return in_order.mapInArrow(partial(_extract_groups, repeat_tokens), schema)
-
+    in_order = deal(grouped, "group").sortWithinPartitions("group")
+    packed = in_order.mapInArrow(_pack_groups, _GROUP_COLUMNS)
+    extract_whole = partial(_extract_groups, repeat_tokens)
     if large_hosts.rows:
-        stored = checkpoint(grouped)
-        is_divided = F.isnotnull("groups") & (F.size("blocks") > 0)
+        stored = checkpoint(packed)
+        is_divided = F.isnotnull("groups") & (F.size("digests") > 0)
         divided = _extract_divided(stored.where(is_divided), repeat_tokens, deal, schema)
-        extracted = extract_whole(stored.where(~is_divided)).union(divided)
+        extracted = stored.where(~is_divided).mapInArrow(extract_whole, schema).union(divided)
     else:
-        extracted = extract_whole(grouped)
+        extracted = packed.mapInArrow(extract_whole, schema)
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, *Extract._fields[1:])
 
@@ -87,53 +98,39 @@ def host_of(url: Column) -> Column:
 
 
 def _extract_divided(
-    pages: DataFrame, repeat_tokens: int, deal: Callable[..., DataFrame], schema: str
+    groups: DataFrame, repeat_tokens: int, deal: Callable[..., DataFrame], schema: str
 ) -> DataFrame:
-    """Extracts for hosts of several groups: sum their runs, then their votes, and then decide."""
+    """Extracts for hosts of several groups: sum their runs, then their votes, and then decide.
+
+    Most runs occur once. A first sum over short prefixes of their hashes rules those out cheaply.
+    """
 
-    def per_group(rows: DataFrame, evidence: DataFrame, work: Callable, fields: str) -> DataFrame:
-        left, right = (deal(side, "group").groupBy("group") for side in (rows, evidence))
+    def per_group(work: Callable, fields: str, runs: DataFrame, others: DataFrame) -> DataFrame:
+        evidence = runs.unionByName(others, allowMissingColumns=True)
+        sides = groups.drop("digests"), evidence
+        left, right = (deal(side, "group").groupBy("group") for side in sides)
         return left.cogroup(right).applyInArrow(lambda a, b: work(repeat_tokens, a, b), fields)
 
     # Copies of a page may lie in many groups, and count only in the first.
-    digested = pages.withColumn("page", member_of(F.col("blocks")))
+    digested = groups.select("host", "group", F.explode("digests").alias("page"))
     homes = measure(
         digested.groupBy("host", "page").agg(
             F.min("group").alias("home"), F.count("*").alias("count")
         )
     )
     copied = measure(homes.frame.where("count > 1"))
-    marked = join_lookup(digested, copied, ["host", "page"], "left", tallies=copied.frame).select(
-        "host", "group", "blocks", F.expr("home IS NULL OR home = group").alias("counts")
-    )
+    copies = join_lookup(digested, copied, ["host", "page"], tallies=copied.frame)
+    guests = measure(copies.where("home != group").select("group", "page")).frame
 
-    by_group = deal(marked, "group").groupBy("group")
-    runs = by_group.applyInArrow(
-        lambda rows: _count_runs(repeat_tokens, rows),
-        "host STRING, group BIGINT, run ARRAY<BIGINT>, sharers ARRAY<BIGINT>",
-    )
-    host_runs = checkpoint(_summed_runs(checkpoint(runs)))
+    prefixes = groups.mapInArrow(partial(_count_prefixes, repeat_tokens), SHARD_COLUMNS)
+    host_prefixes = measure(summed_runs(prefixes, deal)).frame
+    runs = per_group(_count_runs, SHARD_COLUMNS, host_prefixes, guests)
+    host_runs = measure(summed_runs(runs, deal)).frame
 
     vote_fields = ", ".join(f"{name} BIGINT" for name in SlotVotes._fields)
-    votes = per_group(marked, host_runs, _count_votes, f"host STRING, group BIGINT, {vote_fields}")
+    votes = per_group(_count_votes, f"host STRING, group BIGINT, {vote_fields}", host_runs, guests)
     host_votes = checkpoint(_summed_votes(measure(votes).frame, homes.frame))
-
-    evidence = host_runs.unionByName(host_votes, allowMissingColumns=True)
-    return per_group(pages.select("group", "page_id", "url", "blocks"), evidence, _decide, schema)
-
-
-def _summed_runs(runs: DataFrame) -> DataFrame:
-    """For each ``group``, every ``run`` of its own that has several ``sharers`` on the host."""
-    entries = runs.select("host", "group", F.inline(F.arrays_zip("run", "sharers")))
-    shared = measure(
-        entries.groupBy("host", "run")
-        .agg(F.sum("sharers").alias("sharers"), F.count("*").alias("count"))
-        .where("sharers > 1")
-    )
-    key = F.xxhash64("host", "run")
-    wanted = Sieve.of(shared.frame, key, shared.rows).sift(entries.drop("sharers"), key)
-    summed = join_lookup(wanted, shared, ["host", "run"], tallies=shared.frame)
-    return summed.select("group", "run", "sharers")
+    return per_group(_decide, schema, host_runs, host_votes)
 
 
 def _summed_votes(votes: DataFrame, distinct_pages: DataFrame) -> DataFrame:
@@ -147,68 +144,105 @@ def _summed_votes(votes: DataFrame, distinct_pages: DataFrame) -> DataFrame:
     return sized.select("group", "host_pages", *SlotVotes._fields)
 
 
-def _count_runs(repeat_tokens: int, rows: pa.Table) -> pa.Table:
-    parts = []
-    for factor, group in _by_counting(repeat_tokens, rows):
+def _count_prefixes(repeat_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    for row in _single_rows(batches):
+        hashes, bits = PageGroup(_pages(_unpacked(row)), repeat_tokens).run_hashes(), _bits(row)
+        counts = RunCounts(*np.unique(hashes >> 64 - bits, return_counts=True))
+        yield pa.RecordBatch.from_pylist(list(in_shards(counts, bits, **_identity(row))))
+
+
+def _count_runs(repeat_tokens: int, row: pa.Table, evidence: pa.Table) -> pa.Table:
+    prefixes, shards = pa.array(read_runs(evidence).hashes), []
+    for factor, group in _by_counting(repeat_tokens, row, evidence):
         hashes, counts = group.runs()
-        bounds = np.array([0, len(hashes)])
-        lists = [Ragged(own, bounds).to_lists() for own in (hashes.view(np.int64), counts * factor)]
-        parts.append(pa.table(lists, ["run", "sharers"]))
-    return _of_group(rows, pa.concat_tables(parts))
+        may_recur = np.asarray(pc.is_in(hashes >> 64 - _bits(row), prefixes))
+        runs = RunCounts(hashes[may_recur], counts[may_recur] * factor)
+        shards += in_shards(runs, 64, **_identity(row))
+    return pa.Table.from_pylist(shards)
 
 
-def _count_votes(repeat_tokens: int, rows: pa.Table, evidence: pa.Table) -> pa.Table:
-    parts = []
-    for factor, group in _by_counting(repeat_tokens, rows):
-        slots, *sums = group.votes(group.sharers(_host_runs(evidence)))
+def _count_votes(repeat_tokens: int, row: pa.Table, evidence: pa.Table) -> pa.Table:
+    host_runs, parts = read_runs(evidence), []
+    for factor, group in _by_counting(repeat_tokens, row, evidence):
+        slots, *sums = group.votes(group.sharers(host_runs))
         parts.append(pa.table([slots, *(own * factor for own in sums)], list(SlotVotes._fields)))
-    return _of_group(rows, pa.concat_tables(parts))
+    votes = pa.concat_tables(parts)
+    keys = {name: pa.repeat(row[name][0], len(votes)) for name in ("host", "group")}
+    return pa.table(keys | dict(zip(votes.column_names, votes.columns)))
 
 
-def _decide(repeat_tokens: int, rows: pa.Table, evidence: pa.Table) -> pa.Table:
-    pages = _pages(rows["blocks"].combine_chunks())
+def _decide(repeat_tokens: int, row: pa.Table, evidence: pa.Table) -> pa.Table:
+    rows = _unpacked(row)
+    pages = _pages(rows)
     group = PageGroup(pages, repeat_tokens)
     voted = evidence.select(["host_pages", *SlotVotes._fields]).drop_null().sort_by("slot")
     host_pages, *votes = (column.to_numpy() for column in voted.columns)
-    extracts = group.extracts(group.sharers(_host_runs(evidence)), SlotVotes(*votes), host_pages[0])
-    return pa.table(_results(rows, [extracts[page] for page in pages]))
+    extracts = group.extracts(group.sharers(read_runs(evidence)), SlotVotes(*votes), host_pages[0])
+    return pa.table(_results(rows, [extracts.get(page, Extract("", 0, 0)) for page in pages]))
 
 
-def _by_counting(repeat_tokens: int, rows: pa.Table) -> Iterator[tuple[int, PageGroup]]:
+def _by_counting(
+    repeat_tokens: int, row: pa.Table, evidence: pa.Table
+) -> Iterator[tuple[int, PageGroup]]:
     """The pages that count here, with factor 1, and with 0 those that only need the host's sums."""
-    pages, counts = _pages(rows["blocks"].combine_chunks()), rows["counts"].to_pylist()
-    for factor in sorted(set(counts)):
-        chosen = [page for page, own in zip(pages, counts) if own == factor]
-        yield int(factor), PageGroup(chosen, repeat_tokens)
+    rows, guests = _unpacked(row), set(evidence["page"].drop_null().to_pylist())
+    pages = _pages(rows)
+    counts = [_digest(blocks) not in guests for blocks in rows["blocks"].to_pylist()]
+    for factor in (0, 1):
+        if chosen := [page for page, own in zip(pages, counts) if page and own == factor]:
+            yield factor, PageGroup(chosen, repeat_tokens)
+
 
+def _extract_groups(repeat_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    for rows in map(_unpacked, _single_rows(batches)):
+        yield pa.record_batch(_results(rows, extract_articles(_pages(rows), repeat_tokens)))
 
-def _host_runs(evidence: pa.Table) -> RunCounts:
-    runs = evidence.select(["run", "sharers"]).drop_null()
-    return RunCounts(runs["run"].to_numpy().view(np.uint64), runs["sharers"].to_numpy())
 
+def _pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per group, with its compressed ``pages`` and the ``digests`` of those with text."""
+    for batch in whole_groups(batches, "group", "size"):
+        bounds, packed, digests = group_bounds(batch["group"]), [], []
+        blocks = list(map(decompressed, batch["blocks"].to_pylist()))
+        rows = batch.select(["page_id", "url"]).append_column("blocks", pa.array(blocks))
+        for start, end in pairwise(bounds):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema) as stream:
+                stream.write_batch(rows[start:end])
+            packed.append(compressed(sink.getvalue()))
+            digests.append(sorted(map(_digest, set(blocks[start:end]) - {_as_json([])})))
+        groups = batch.select(["host", "group", "groups"]).take(bounds[:-1])
+        groups = groups.append_column("pages", pa.array(packed))
+        yield groups.append_column("digests", pa.array(digests, pa.list_(pa.binary())))
 
-def _of_group(rows: pa.Table, counts: pa.Table) -> pa.Table:
-    keys = {name: pa.repeat(rows[name][0], len(counts)) for name in ("host", "group")}
-    return pa.table(keys | dict(zip(counts.column_names, counts.columns)))
 
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(place, 1) for batch in batches for place in range(len(batch)))
 
-def _extract_groups(repeat_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    for batch in whole_groups(batches, "group", "size"):
-        pages = _pages(batch["blocks"])
-        extracts = [
-            extract
-            for start, end in pairwise(group_bounds(batch["group"]))
-            for extract in extract_articles(pages[start:end], repeat_tokens)
-        ]
-        yield pa.record_batch(_results(batch, extracts))
+
+def _unpacked(row: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+    return pa.ipc.open_stream(decompressed(row["pages"][0].as_py())).read_next_batch()
+
+
+def _identity(row: pa.Table | pa.RecordBatch) -> dict:
+    return row.select(["host", "group", "groups"]).to_pylist()[0]
+
+
+def _bits(row: pa.Table | pa.RecordBatch) -> int:
+    return min(_PREFIX_BITS + row["groups"][0].as_py().bit_length(), 64)
+
+
+def _as_json(blocks: list[Block]) -> bytes:
+    return json.dumps(blocks, ensure_ascii=False, separators=(",", ":")).encode()
+
+
+def _digest(blocks: bytes) -> bytes:
+    return hashlib.sha256(blocks).digest()[:16]
 
 
-def _pages(lists: pa.ListArray) -> list[Page]:
-    blocks = list(map(Block, *(column.to_pylist() for column in lists.flatten().flatten())))
-    bounds = lists.offsets.to_numpy()
-    return [tuple(blocks[a:b]) for a, b in pairwise((bounds - bounds[0]).tolist())]
+def _pages(rows: pa.RecordBatch) -> list[Page]:
+    return [tuple(map(Block._make, json.loads(blocks))) for blocks in rows["blocks"].to_pylist()]
 
 
-def _results(rows: pa.Table | pa.RecordBatch, extracts: list[Extract]) -> dict:
+def _results(rows: pa.RecordBatch, extracts: list[Extract]) -> dict:
     fields = dict(zip(Extract._fields, zip(*extracts)))
     return {"page_id": rows["page_id"], "url": rows["url"], **fields}

@@ -59,9 +59,7 @@ def sharing_counts(sequences: Ragged, length: int, known: RunCounts | None = Non
     shared = shared[np.argsort(hashes[shared])]
     from_here = np.ones(len(sequences.values), np.int64)
     if len(shared):
-        sizes = np.maximum(sequences.sizes - length + 1, 0)
-        starts = np.repeat(sequences.bounds[:-1], sizes) + counting_up(sizes)
-        own = _run_hashes(sequences.values, starts, length)
+        starts, own = every_run(sequences, length)
         nearest = shared.take(np.searchsorted(hashes[shared], own), mode="clip")
         from_here[starts] = np.where(hashes[nearest] == own, counts[nearest], 1)
     around = from_here.copy()
@@ -70,6 +68,13 @@ def sharing_counts(sequences: Ragged, length: int, known: RunCounts | None = Non
     return around
 
 
+def every_run(sequences: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the hash of every substring of ``length`` tokens, repeats included."""
+    sizes = np.maximum(sequences.sizes - length + 1, 0)
+    starts = np.repeat(sequences.bounds[:-1], sizes) + counting_up(sizes)
+    return starts, _run_hashes(sequences.values, starts, length)
+
+
 def _run_hashes(tokens: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     hashes = np.zeros(len(starts), np.uint64)
     for step in range(length):

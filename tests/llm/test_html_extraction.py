@@ -114,6 +114,16 @@ def test_the_sample_gives_the_text_of_its_article_elements(spark, sample_dir, sa
     assert_same_rows(extracted, map(article, sample("pages")))
 
 
+def test_a_divided_host_stores_less_than_its_text(spark, stored_sizes):
+    texts = [prose(seed, 3000) for seed in range(60)] + [""] * 20
+    rows = [(n, f"http://example.org/{n}", f"<p>{text}") for n, text in enumerate(texts)]
+    pages = local_table(spark, rows, "page_id BIGINT, url STRING, html STRING")
+
+    extracted = extract_main_text(pages, group_bytes=100_000)
+    assert_same_rows(extracted.select("page_id", "text"), enumerate(texts))
+    assert sum(stored_sizes) < sum(map(len, texts))
+
+
 def test_odd_pages_have_defined_results(spark):
     long_text = prose(1, 300_000)
     cases = [
