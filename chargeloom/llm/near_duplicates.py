@@ -93,9 +93,9 @@ class _OverlapTest:
         self._sizes = self._sets.sizes
         self._sketches = parity_sketches(self._sets, _SKETCH_WORDS)
 
-    def plausible(self, text: int, others: np.ndarray) -> np.ndarray:
-        size, sizes = self._sizes[text], self._sizes[others]
-        unshared = np.maximum(np.abs(sizes - size), differing_bits(self._sketches, text, others))
+    def plausible(self, texts: np.ndarray | int, others: np.ndarray) -> np.ndarray:
+        size, sizes = self._sizes[texts], self._sizes[others]
+        unshared = np.maximum(np.abs(sizes - size), differing_bits(self._sketches, texts, others))
         return self._similar(size + sizes, unshared)
 
     def confirms(self, text: int, other: int) -> bool:

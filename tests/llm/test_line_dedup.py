@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chargeloom.llm import line_dedup
 from chargeloom.llm.batches import text_bytes
 from chargeloom.llm.edit_distance import many_within_edits, within_edits
 from chargeloom.llm.line_dedup import Tolerance, remove_repeated_lines, segment_keys
 from chargeloom.llm.queries import deduplicate_lines
+from chargeloom.llm.tiles import link_tiles
 from tests.brute_force.payers import components
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_same_rows
@@ -64,6 +67,39 @@ def test_many_distances_at_once_equal_the_full_ones():
         assert found.tolist() == (distances <= limits).tolist()
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text("ab\0", max_size=12), min_size=1, max_size=5), st.randoms())
+def test_any_pairs_at_once_have_their_full_distances(texts, chance):
+    firsts, others = np.indices((len(texts), len(texts))).reshape(2, -1)
+    limits = np.array([chance.randint(0, 6) for _ in firsts])
+    distances = [edit_distance(left, right) for left in texts for right in texts]
+    found = many_within_edits(text_bytes(pa.array(texts)), firsts, others, limits)
+    assert found.tolist() == (distances <= limits).tolist()
+
+
+def test_many_small_tiles_are_measured_together(monkeypatch):
+    measures = [Mock(wraps=many_within_edits), Mock(wraps=within_edits)]
+    monkeypatch.setattr(line_dedup, "many_within_edits", measures[0])
+    monkeypatch.setattr(line_dedup, "within_edits", measures[1])
+    rows = []
+    for tile in range(200):
+        line = prose(tile, 100)[:200]
+        # Made-up damage: as many marks as the line may take edits, or one more.
+        for text in (line, line[:90] + "#" * (10 + tile % 2) + line[100:]):
+            rows.append({"tile": tile, "label": {"row": len(rows)}, "text": text, "size": 200})
+
+    edges = pa.Table.from_batches(link_tiles(Tolerance(), iter([pa.RecordBatch.from_pylist(rows)])))
+    linked = [(edge["root"]["row"], edge["item"]["row"]) for edge in edges.to_pylist()]
+    assert linked == [(row, row + 1) for row in range(0, 400, 4)]
+    assert sum(measure.call_count for measure in measures) <= 2
+
+
+def test_different_characters_are_edits_even_if_they_share_a_byte():
+    lines = [chr(0x4E00 + step) * 40 for step in range(600)]
+    test = Tolerance().among(pa.array([*lines, lines[0] + "ab"]))
+    assert test.plausible(0, np.arange(1, 601)).tolist() == [False] * 599 + [True]
+
+
 @pytest.mark.parametrize("length", [400, 4000])
 def test_a_crowd_of_near_misses_is_ruled_out_at_once(length):
     line, edits = prose(3, 1500)[:length], length // 20
