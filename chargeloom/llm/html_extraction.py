@@ -4,31 +4,25 @@ import hashlib
 import json
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from chargeloom.llm.batches import (
-    compressed,
-    decompressed,
-    group_bounds,
-    text_function,
-    whole_groups,
-)
+from chargeloom.llm.batches import compressed, decompressed, text_function
 from chargeloom.llm.boilerplate import Extract, Page, PageGroup, SlotVotes, extract_articles
 from chargeloom.llm.html_blocks import Block, page_blocks
 from chargeloom.llm.rows import whole_text, with_fields
 from chargeloom.llm.run_tallies import SHARD_COLUMNS, in_shards, read_runs, summed_runs
 from chargeloom.llm.suffix_array import RunCounts
-from chargeloom.scaling.checkpoints import checkpoint, measure
+from chargeloom.scaling.checkpoints import checkpoint, checkpoint_partitioned, measure
 from chargeloom.scaling.joins import join_lookup, spread
 
 _EXTRACT_FIELDS = "text STRING, n_repeated_blocks BIGINT, n_other_blocks BIGINT"
-_GROUP_COLUMNS = "host STRING, group BIGINT, groups BIGINT, pages BINARY, digests ARRAY<BINARY>"
+_PACKED = pa.struct({"pages": pa.binary(), "digests": pa.list_(pa.binary())})
 
 # Counting small pages as this large also bounds the number of pages in a group.
 _LEAST_PAGE_BYTES = 1024
@@ -46,7 +40,7 @@ def extract_main_text(
     that recur on other pages of the host show what is boilerplate; see ``boilerplate``. A host with
     more than ``group_bytes`` of HTML is dealt by hash into groups of about that size, each with a
     suffix array of its own. Their counts are summed over the host before anything is decided, so
-    the result is the same for any ``group_bytes``. Only visible text and counts are shuffled.
+    the result is the same for any ``group_bytes``. Visible text is shuffled once, then only counts.
 
     Also returns ``n_repeated_blocks``, dropped as repeated, and ``n_other_blocks``, dropped for
     their place or markup; other input columns are left behind. Null or empty HTML gives an empty
@@ -72,16 +66,21 @@ def extract_main_text(
     split = with_fields(dealt, blocks("html")).drop("html")
     group = F.xxhash64("host", F.pmod("lot", "groups"))
     grouped = join_lookup(split, large_hosts, ["host"], "left", tallies=large_hosts.frame).select(
-        "page_id", "url", "host", "groups", "size", "blocks", group.alias("group")
+        "page_id", "url", "host", "groups", "blocks", group.alias("group")
     )
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, {_EXTRACT_FIELDS}"
     deal = partial(spread, size_bytes=hosts.metrics["html_bytes"])
 
-    in_order = deal(grouped, "group").sortWithinPartitions("group")
-    packed = in_order.mapInArrow(_pack_groups, _GROUP_COLUMNS)
+    pack = F.arrow_udf(_pack_group, from_arrow_type(_PACKED))
+    packed = (
+        deal(grouped, "group")
+        .groupBy("group", "host", "groups")
+        .agg(pack("page_id", "url", "blocks").alias("packed"))
+        .select("host", "group", "groups", "packed.*")
+    )
     extract_whole = partial(_extract_groups, repeat_tokens)
     if large_hosts.rows:
-        stored = checkpoint(packed)
+        stored = checkpoint_partitioned(packed)
         is_divided = F.isnotnull("groups") & (F.size("digests") > 0)
         divided = _extract_divided(stored.where(is_divided), repeat_tokens, deal, schema)
         extracted = stored.where(~is_divided).mapInArrow(extract_whole, schema).union(divided)
@@ -103,12 +102,13 @@ def _extract_divided(
     """Extracts for hosts of several groups: sum their runs, then their votes, and then decide.
 
     Most runs occur once. A first sum over short prefixes of their hashes rules those out cheaply.
+    The ``groups`` are stored as ``deal`` left them, so the sums come to them and they never move.
     """
 
     def per_group(work: Callable, fields: str, runs: DataFrame, others: DataFrame) -> DataFrame:
         evidence = runs.unionByName(others, allowMissingColumns=True)
-        sides = groups.drop("digests"), evidence
-        left, right = (deal(side, "group").groupBy("group") for side in sides)
+        sides = groups.drop("digests"), deal(evidence, "group")
+        left, right = (side.groupBy("group") for side in sides)
         return left.cogroup(right).applyInArrow(lambda a, b: work(repeat_tokens, a, b), fields)
 
     # Copies of a page may lie in many groups, and count only in the first.
@@ -198,21 +198,15 @@ def _extract_groups(repeat_tokens: int, batches: Iterator[pa.RecordBatch]) -> It
         yield pa.record_batch(_results(rows, extract_articles(_pages(rows), repeat_tokens)))
 
 
-def _pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per group, with its compressed ``pages`` and the ``digests`` of those with text."""
-    for batch in whole_groups(batches, "group", "size"):
-        bounds, packed, digests = group_bounds(batch["group"]), [], []
-        blocks = list(map(decompressed, batch["blocks"].to_pylist()))
-        rows = batch.select(["page_id", "url"]).append_column("blocks", pa.array(blocks))
-        for start, end in pairwise(bounds):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema) as stream:
-                stream.write_batch(rows[start:end])
-            packed.append(compressed(sink.getvalue()))
-            digests.append(sorted(map(_digest, set(blocks[start:end]) - {_as_json([])})))
-        groups = batch.select(["host", "group", "groups"]).take(bounds[:-1])
-        groups = groups.append_column("pages", pa.array(packed))
-        yield groups.append_column("digests", pa.array(digests, pa.list_(pa.binary())))
+def _pack_group(page_ids: pa.Array, urls: pa.Array, pages: pa.Array) -> pa.Scalar:
+    """A group's compressed ``pages``, and the ``digests`` of those with text."""
+    blocks = list(map(decompressed, pages.to_pylist()))
+    rows = pa.record_batch({"page_id": page_ids, "url": urls, "blocks": blocks})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as stream:
+        stream.write_batch(rows)
+    digests = sorted(map(_digest, set(blocks) - {_as_json([])}))
+    return pa.scalar((compressed(sink.getvalue()), digests), _PACKED)
 
 
 def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -124,6 +124,16 @@ def test_a_divided_host_stores_less_than_its_text(spark, stored_sizes):
     assert sum(stored_sizes) < sum(map(len, texts))
 
 
+def test_the_stored_pages_of_a_divided_host_are_not_shuffled_again(spark, capsys):
+    rows = [(n, f"http://example.org/{n}", f"<p>{prose(n, 300)}") for n in range(12)]
+    pages = local_table(spark, rows, "page_id BIGINT, url STRING, html STRING")
+
+    extract_main_text(pages, group_bytes=5000).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\bpages#", columns)]
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_odd_pages_have_defined_results(spark):
     long_text = prose(1, 300_000)
     cases = [
