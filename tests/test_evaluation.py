@@ -3,7 +3,8 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from chargeloom.functions.evaluation import per_batch, per_value
+from chargeloom.functions.evaluation import BATCH_BYTES_SETTING, per_batch, per_value
+from tests.support import settings
 
 
 def test_large_values_reach_python_a_megabyte_at_a_time(spark):
@@ -18,6 +19,21 @@ def test_large_values_reach_python_a_megabyte_at_a_time(spark):
     assert all(rows == 1 or size <= 1 << 20 for _, rows, size in seen)
 
 
+def test_a_worker_holds_a_few_megabytes_of_a_large_partition(spark):
+    def received_bytes(texts):
+        return pa.repeat(texts.get_total_buffer_size(), len(texts))
+
+    rows = spark.range(0, 400, 1, 1).select(F.lpad(F.col("id"), 100_000, "x").alias("text"))
+    held = [row[0] for row in rows.select(per_batch(received_bytes, pa.int64(), "text")).collect()]
+    assert len(held) == 400 and max(held) < 5 << 20
+
+
+def test_a_batch_size_chosen_by_the_caller_stays(spark):
+    with settings(spark, {BATCH_BYTES_SETTING: "12345678"}):
+        per_value(str, pa.string(), "id")
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "12345678"
+
+
 def test_several_functions_work_side_by_side(spark):
     doubled = per_value(lambda number: 2 * number, pa.int64(), "id")
     spelled = per_value(str, pa.string(), "id")
