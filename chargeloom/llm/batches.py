@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 # The working arrays for a stretch of text are some tens of times as large as the text.
 SLICE_BYTES = 1 << 20
 
-_ZSTD_LEVEL = 7
+# In little data, a thorough search for repeats doubles the time and saves next to nothing.
+_ZSTD_LEVEL, _QUICK_ZSTD_LEVEL = 7, 3
+_LITTLE_BYTES = 1 << 14
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -180,7 +182,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def compressed(data: bytes) -> bytes:
     """``data`` made small for a shuffle or a checkpoint, which Spark compresses little or not."""
-    return len(data).to_bytes(8) + pa.Codec("zstd", _ZSTD_LEVEL).compress(data, asbytes=True)
+    level = _QUICK_ZSTD_LEVEL if len(data) < _LITTLE_BYTES else _ZSTD_LEVEL
+    return len(data).to_bytes(8) + pa.Codec("zstd", level).compress(data, asbytes=True)
 
 
 def decompressed(data: bytes) -> bytes:

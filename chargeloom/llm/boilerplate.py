@@ -16,14 +16,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from chargeloom.llm.batches import Ragged, scramble
 from chargeloom.llm.html_blocks import Block
+from chargeloom.llm.packed_pages import Page, block_columns, packed_page, unpacked_page
 from chargeloom.llm.suffix_array import RunCounts, every_run, run_counts, sharing_counts
-from chargeloom.llm.words import Words, byte_classes
-
-_WORD_BYTES = byte_classes(r"[^ ]")
 
 # A template's slot holds repeated text on at least this share of the site's pages.
 _TEMPLATE_SUPPORT = 0.05
@@ -38,8 +35,6 @@ _LISTING_ENTRIES = 1.5
 # The pages that share a token divide this weight. Whole numbers add up alike in any order.
 _TOKEN_WEIGHT = 1 << 24
 
-Page = tuple[Block, ...]
-
 
 class Extract(NamedTuple):
     """A page's main text, and how many of its blocks were dropped as repeated and otherwise."""
@@ -70,6 +65,11 @@ class SlotVotes(NamedTuple):
 
 def extract_articles(pages: Sequence[Page], repeat_tokens: int) -> list[Extract]:
     """The ``Extract`` of each page of a whole host. Copies of a page count as one page."""
+    return extract_packed_articles(list(map(packed_page, pages)), repeat_tokens)
+
+
+def extract_packed_articles(pages: Sequence[bytes], repeat_tokens: int) -> list[Extract]:
+    """Like ``extract_articles``, for packed pages."""
     extracts = {}
     if any(pages):
         group = PageGroup(pages, repeat_tokens)
@@ -79,15 +79,15 @@ def extract_articles(pages: Sequence[Page], repeat_tokens: int) -> list[Extract]
 
 
 class PageGroup:
-    """Some or all of a host's distinct ``pages`` that have text; there must be at least one."""
+    """Some or all of a host's distinct packed ``pages`` that have text; there must be one."""
 
-    def __init__(self, pages: Sequence[Page], repeat_tokens: int):
+    def __init__(self, pages: Sequence[bytes], repeat_tokens: int):
         self.pages = list(dict.fromkeys(page for page in pages if page))
         self._repeat_tokens = repeat_tokens
-        self._blocks = blocks = [block for page in self.pages for block in page]
-        self._owners = np.repeat(np.arange(len(self.pages)), list(map(len, self.pages)))
-        self._names, self._slots = np.unique([block.slot for block in blocks], return_inverse=True)
-        words = Words.find(pa.array([block.text for block in blocks]), _WORD_BYTES).hashes()
+        words, blocks = block_columns(self.pages)
+        self._blocks, self._owners = blocks.values, blocks.owners
+        slots = self._blocks["slot"].astype(np.int64)
+        self._names, self._slots = np.unique(slots, return_inverse=True)
         markers = scramble(~self._names.view(np.uint64))[self._slots]
         stream = np.insert(words.values, words.bounds[:-1], markers)
         self._tokens = Ragged.from_sizes(stream, words.sizes + 1)
@@ -111,7 +111,7 @@ class PageGroup:
         ballots, votes = np.unique(slots * len(self.pages) + self._owners, return_inverse=True)
         mostly_repeated = _sums(votes, 2 * tokens.sums(sharers > 1) - tokens.sizes) > 0
         subjects = ballots // len(self.pages)
-        is_new_container = np.array([block.shared_depth < block.depth for block in self._blocks])
+        is_new_container = self._blocks["shared_depth"] < self._blocks["depth"]
         return SlotVotes(
             self._names,
             np.bincount(subjects),
@@ -122,13 +122,13 @@ class PageGroup:
 
     def extracts(
         self, sharers: np.ndarray, host_votes: SlotVotes, host_pages: int
-    ) -> dict[Page, Extract]:
+    ) -> dict[bytes, Extract]:
         """Each page's ``Extract``, given the whole host's votes in the order of their slots."""
         places = np.searchsorted(host_votes.slot, self._names)[self._slots]
         _, voters, ayes, openings, weight = (column[places] for column in host_votes)
         in_template = (2 * ayes > voters) & (ayes >= _TEMPLATE_SUPPORT * host_pages)
         entries = np.maximum(openings, voters)
-        is_link = np.array(list(map(_is_bare_link, self._blocks)))
+        is_link = self._blocks["is_link"] & ~self._blocks["is_headline"]
         columns = (
             self._mostly(sharers > 1) & (in_template | is_link),
             self._mostly(sharers >= max(_SITE_WIDE_SHARE * host_pages, _SITE_WIDE_PAGES)),
@@ -136,7 +136,8 @@ class PageGroup:
             weight / entries,
         )
         evidence = map(_Evidence, *(column.tolist() for column in columns))
-        return {page: _extract(page, [next(evidence) for _ in page]) for page in self.pages}
+        pages = zip(self.pages, map(unpacked_page, self.pages))
+        return {packed: _extract(page, [next(evidence) for _ in page]) for packed, page in pages}
 
     def _mostly(self, holds: np.ndarray) -> np.ndarray:
         """For each block, whether ``holds`` is true of most of its tokens."""

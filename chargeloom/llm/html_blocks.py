@@ -2,9 +2,10 @@
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from html import unescape
 from html.parser import HTMLParser
 from itertools import takewhile
 from typing import NamedTuple
@@ -45,6 +46,26 @@ FRAME_WORDS = frozenset(
 # A class with one of these words tells what a layout has, as in "with-sidebar", not what it is.
 LAYOUT_WORDS = frozenset("category has no tag with without".split())
 
+_ATTRIBUTE = re.compile(r"""\s++([-\w:]++)(?:=(?:"([^"]*+)"|'([^']*+)'))?""", re.ASCII)
+_TELLING_NAME = re.compile(r"\s(?:class|hidden|id|role|style)\b", re.ASCII | re.IGNORECASE)
+
+# Some text, and after it a well-formed end tag, start tag, comment or document type.
+_REGULAR_MARKUP = re.compile(
+    r"""([^<]*+)<(?:
+        /([a-zA-Z][-\w:]*+)
+        | ([a-zA-Z][-\w:]*+)(?!\v) ((?:\s++[-\w:]++(?:="[^"]*+"|='[^']*+')?)*+) \s*+(/?)
+        | !--(?!-?>)(?:[^-]++|-(?!-))*+--
+        | !(?i:doctype)[^>]*+
+    )>""",
+    re.ASCII | re.VERBOSE,
+)
+# Elements that hold code instead of markup, and what may end them.
+_CODE_ENDS = {tag: re.compile(rf"</\s*{tag}>?", re.IGNORECASE) for tag in ("script", "style")}
+
+# Unlike ``lru_cache``, a dictionary travels to workers on which this package is not installed.
+_KNOWN_KINDS: dict[tuple, "_Kind"] = {}
+_MAX_KNOWN_KINDS = 1 << 14
+
 
 class Block(NamedTuple):
     """A run of text between block-level tags.
@@ -80,6 +101,16 @@ class _Zone:
             zone = zone.outer
 
 
+class _Kind(NamedTuple):
+    """What a start tag says, wherever it stands. ``step`` is a named container's part of a slot."""
+
+    is_hidden: bool
+    is_frame: bool
+    is_container: bool
+    is_main: bool
+    step: bytes
+
+
 @dataclass(slots=True)
 class _Element:
     tag: str
@@ -95,7 +126,8 @@ def page_blocks(html: str) -> list[Block]:
     """A page's blocks in order, with character references decoded and white space collapsed."""
     reader = _BlockReader()
     # Browsers take a marked section for a comment, whereas the parser may refuse it.
-    reader.feed(html.replace("<![", "<! ["))
+    html = html.replace("<![", "<! [")
+    reader.feed(html[reader.read_regular(html) :])
     reader.close()
     return reader.blocks()
 
@@ -106,7 +138,7 @@ class _BlockReader(HTMLParser):
         self._page = _Zone()
         self._found: list[tuple[Block, _Zone]] = []
         self._open = [_Element("", self._page)]
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: defaultdict[str, int] = defaultdict(int)
         self._parts: list[str] = []
         self._holder: _Element | None = None
         self._is_link = self._is_headline = False
@@ -125,17 +157,43 @@ class _BlockReader(HTMLParser):
             for block, zone in self._found
         ]
 
+    def read_regular(self, html: str) -> int:
+        """Read ``html`` as far as its markup is well-formed, and tell how far that is.
+
+        This takes one match per tag. The lenient parser, which is for the rest, takes many.
+        """
+        place = 0
+        while found := _REGULAR_MARKUP.match(html, place):
+            text, closed, opened, attributes, is_empty = found.groups()
+            end = found.end()
+            if opened:
+                opened = opened.lower()
+                if opened in _CODE_ENDS and not is_empty:
+                    code_end = _CODE_ENDS[opened].search(html, end)
+                    if not code_end or code_end[0].lower() != f"</{opened}>":
+                        break
+                    end = code_end.start()
+            if text:
+                self.handle_data(unescape(text))
+            if opened:
+                self.handle_starttag(opened, _attributes(attributes) if attributes else [])
+            if closed or is_empty:
+                self.handle_endtag(opened or closed.lower())
+            place = end
+        return place
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE_TAGS and tag not in HIDDEN_TAGS:
-            self._end_block()
+            if self._parts:
+                self._end_block()
             if tag != "br":
                 self._close_implied(tag)
         if tag not in VOID_TAGS:
-            self._open.append(_child(self._open[-1], tag, dict(attrs), self._page))
+            self._open.append(_child(self._open[-1], tag, attrs, self._page))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE_TAGS and tag not in HIDDEN_TAGS:
+        if self._parts and tag not in INLINE_TAGS and tag not in HIDDEN_TAGS:
             self._end_block()
         if self._open_tags[tag]:
             while self._close() != tag:
@@ -182,34 +240,64 @@ class _BlockReader(HTMLParser):
         self._parts, self._holder = [], None
 
 
-def _child(parent: _Element, tag: str, attributes: dict, page: _Zone) -> _Element:
-    child = _Element(
-        tag, parent.zone, parent.slot, parent.depth, parent.article_depth, parent.is_hidden
-    )
-    marked = tag in FRAME_TAGS or (tag not in ("html", "body") and _marks_frame(attributes))
-    child.is_hidden |= tag in HIDDEN_TAGS or _hides(attributes) or (marked and tag in INLINE_TAGS)
-    if marked:
+def _attributes(markup: str) -> list[tuple[str, str]]:
+    """The attributes of a start tag, or none where none can matter, as in most links."""
+    found = _ATTRIBUTE.findall(markup) if _TELLING_NAME.search(markup) else ()
+    return [(name.lower(), unescape(double or single)) for name, double, single in found]
+
+
+def _child(parent: _Element, tag: str, attrs: list, page: _Zone) -> _Element:
+    kind = _kind_of(tag, attrs)
+    is_hidden = parent.is_hidden or kind.is_hidden
+    child = _Element(tag, parent.zone, parent.slot, parent.depth, parent.article_depth, is_hidden)
+    if kind.is_frame:
         child.zone = _Zone(parent.zone, may_wrap_article=tag == "form" or tag not in FRAME_TAGS)
-    name = attributes.get("class") or attributes.get("id") or ""
-    if tag in INLINE_TAGS or (tag in PROSE_TAGS and not name):
+    if not kind.is_container:
         return child
 
     # A container without a name is told from its siblings by its number among them.
-    parent.children[tag] = number = parent.children.get(tag, 0) + (not name)
-    step = f"{tag}.{re.sub('[0-9]+', '', name)}" if name else f"{tag}#{number}"
-    child.slot, child.depth = zlib.crc32(step.encode(), parent.slot), parent.depth + 1
-    if tag == "main" or attributes.get("role") == "main":
+    parent.children[tag] = number = parent.children.get(tag, 0) + (not kind.step)
+    step = kind.step or f"{tag}#{number}".encode()
+    child.slot, child.depth = zlib.crc32(step, parent.slot), parent.depth + 1
+    if kind.is_main:
         child.article_depth, child.zone = child.depth, page
     elif tag == "article":
         child.article_depth = child.depth
     return child
 
 
-def _marks_frame(attributes: dict) -> bool:
-    if not attributes:
-        return False
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-    return attributes.get("role") in FRAME_ROLES or any(
+def _kind_of(tag: str, attrs: list) -> _Kind:
+    marks = (tag,)
+    if attrs:
+        given = dict(attrs)
+        marks = tag, given.get("class"), given.get("id"), given.get("role"), _hides(given)
+    if not (kind := _KNOWN_KINDS.get(marks)):
+        if len(_KNOWN_KINDS) >= _MAX_KNOWN_KINDS:
+            _KNOWN_KINDS.clear()
+        kind = _KNOWN_KINDS[marks] = _new_kind(*marks)
+    return kind
+
+
+def _new_kind(
+    tag: str,
+    classes: str | None = None,
+    identifier: str | None = None,
+    role: str | None = None,
+    hides: bool = False,
+) -> _Kind:
+    name, names = classes or identifier or "", f"{classes or ''} {identifier or ''}".split()
+    marked = tag in FRAME_TAGS or (tag not in ("html", "body") and _marks_frame(names, role))
+    return _Kind(
+        is_hidden=tag in HIDDEN_TAGS or hides or (marked and tag in INLINE_TAGS),
+        is_frame=marked,
+        is_container=tag not in INLINE_TAGS and (tag not in PROSE_TAGS or bool(name)),
+        is_main="main" in (tag, role),
+        step=f"{tag}.{re.sub('[0-9]+', '', name)}".encode() if name else b"",
+    )
+
+
+def _marks_frame(names: list[str], role: str | None) -> bool:
+    return role in FRAME_ROLES or any(
         words & FRAME_WORDS and not words & LAYOUT_WORDS for words in map(_name_words, names)
     )
 

@@ -1,7 +1,6 @@
 """The main text of web pages, found by comparing each page with others of its host."""
 
 import hashlib
-import json
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from chargeloom.llm.batches import compressed, decompressed, text_function
-from chargeloom.llm.boilerplate import Extract, Page, PageGroup, SlotVotes, extract_articles
-from chargeloom.llm.html_blocks import Block, page_blocks
+from chargeloom.llm.boilerplate import Extract, PageGroup, SlotVotes, extract_packed_articles
+from chargeloom.llm.html_blocks import page_blocks
+from chargeloom.llm.packed_pages import packed_page
 from chargeloom.llm.rows import whole_text, with_fields
 from chargeloom.llm.run_tallies import SHARD_COLUMNS, in_shards, read_runs, summed_runs
 from chargeloom.llm.suffix_array import RunCounts
@@ -59,7 +59,7 @@ def extract_main_text(
     large_hosts = measure(hosts.frame.select("host", groups, "count").where("groups > 1"))
 
     def split_pages(batch: pa.Array) -> list:
-        return [[compressed(_as_json(page_blocks(html))) for html in batch.to_pylist()]]
+        return [[compressed(packed_page(page_blocks(html))) for html in batch.to_pylist()]]
 
     blocks = text_function(split_pages, "blocks BINARY")
     dealt = hosted.withColumn("lot", F.xxhash64("page_id", "url", "html"))
@@ -187,7 +187,7 @@ def _by_counting(
     """The pages that count here, with factor 1, and with 0 those that only need the host's sums."""
     rows, guests = _unpacked(row), set(evidence["page"].drop_null().to_pylist())
     pages = _pages(rows)
-    counts = [_digest(blocks) not in guests for blocks in rows["blocks"].to_pylist()]
+    counts = [not guests or _digest(page) not in guests for page in pages]
     for factor in (0, 1):
         if chosen := [page for page, own in zip(pages, counts) if page and own == factor]:
             yield factor, PageGroup(chosen, repeat_tokens)
@@ -195,7 +195,7 @@ def _by_counting(
 
 def _extract_groups(repeat_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
     for rows in map(_unpacked, _single_rows(batches)):
-        yield pa.record_batch(_results(rows, extract_articles(_pages(rows), repeat_tokens)))
+        yield pa.record_batch(_results(rows, extract_packed_articles(_pages(rows), repeat_tokens)))
 
 
 def _pack_group(page_ids: pa.Array, urls: pa.Array, pages: pa.Array) -> pa.Scalar:
@@ -205,7 +205,7 @@ def _pack_group(page_ids: pa.Array, urls: pa.Array, pages: pa.Array) -> pa.Scala
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema) as stream:
         stream.write_batch(rows)
-    digests = sorted(map(_digest, set(blocks) - {_as_json([])}))
+    digests = sorted(map(_digest, set(blocks) - {packed_page([])}))
     return pa.scalar((compressed(sink.getvalue()), digests), _PACKED)
 
 
@@ -225,16 +225,12 @@ def _bits(row: pa.Table | pa.RecordBatch) -> int:
     return min(_PREFIX_BITS + row["groups"][0].as_py().bit_length(), 64)
 
 
-def _as_json(blocks: list[Block]) -> bytes:
-    return json.dumps(blocks, ensure_ascii=False, separators=(",", ":")).encode()
-
-
 def _digest(blocks: bytes) -> bytes:
     return hashlib.sha256(blocks).digest()[:16]
 
 
-def _pages(rows: pa.RecordBatch) -> list[Page]:
-    return [tuple(map(Block._make, json.loads(blocks))) for blocks in rows["blocks"].to_pylist()]
+def _pages(rows: pa.RecordBatch) -> list[bytes]:
+    return rows["blocks"].to_pylist()
 
 
 def _results(rows: pa.RecordBatch, extracts: list[Extract]) -> dict:

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from chargeloom.llm.batches import Ragged, counting_up, scramble
+from chargeloom.llm.batches import GOLDEN_GAMMA, Ragged, counting_up, scramble
 
 
 class RunCounts(NamedTuple):
@@ -21,15 +21,19 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     one before. Uses prefix doubling (Manber and Myers, 1993), which needs no more than the
     logarithm of ``depth`` passes however repetitive the tokens are.
     """
-    keys, compared = tokens, 1
-    while compared < depth:
-        ranks = np.unique(keys, return_inverse=True)[1] + 1
+    ranks = np.unique(tokens, return_inverse=True)[1] + 1
+    if depth <= 1:
+        return _in_stable_order(ranks)
+    compared = 1
+    while True:
         step = min(compared, depth - compared)
         keys = ranks * (len(tokens) + 1)
         keys[:-step] += ranks[step:]
+        order, differs = _in_stable_order(keys)
         compared += step
-    order = np.argsort(keys, kind="stable")
-    return order, _differs_from_previous(keys[order])
+        if compared == depth:
+            return order, differs
+        ranks[order] = np.cumsum(differs)
 
 
 def run_counts(sequences: Ragged, length: int) -> RunCounts:
@@ -60,6 +64,8 @@ def sharing_counts(sequences: Ragged, length: int, known: RunCounts | None = Non
     from_here = np.ones(len(sequences.values), np.int64)
     if len(shared):
         starts, own = every_run(sequences, length)
+        likely = _likely_among(own, hashes[shared])
+        starts, own = starts[likely], own[likely]
         nearest = shared.take(np.searchsorted(hashes[shared], own), mode="clip")
         from_here[starts] = np.where(hashes[nearest] == own, counts[nearest], 1)
     around = from_here.copy()
@@ -75,11 +81,35 @@ def every_run(sequences: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, _run_hashes(sequences.values, starts, length)
 
 
+def _likely_among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The places of all ``hashes`` that are ``wanted``, and of a few that begin like those."""
+    bits = (8 * len(wanted)).bit_length()
+    marks = np.zeros(1 << bits, bool)
+    marks[(wanted >> 64 - bits).view(np.int64)] = True
+    return np.flatnonzero(marks.take((hashes >> 64 - bits).view(np.int64)))
+
+
 def _run_hashes(tokens: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    hashes = np.zeros(len(starts), np.uint64)
-    for step in range(length):
-        hashes = scramble(hashes + tokens[starts + step])
-    return hashes
+    """The hash of a substring is made from those of its two halves, which may overlap."""
+    hashes, covered = scramble(tokens) if length == 1 else tokens, 1
+    while covered < length:
+        step = min(covered, length - covered)
+        joined = hashes[:-step] * GOLDEN_GAMMA
+        joined += hashes[step:]
+        hashes, covered = scramble(joined), covered + step
+    return hashes.take(starts)
+
+
+def _in_stable_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of ``keys``, none negative, by key and place, and where the key then changes."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return order, _differs_from_previous(keys[order])
+    # Sorting numbers that end in their place is several times faster than sorting the places.
+    placed = keys << bits | np.arange(len(keys))
+    placed.sort()
+    return placed & (1 << bits) - 1, _differs_from_previous(placed >> bits)
 
 
 def _differs_from_previous(values: np.ndarray) -> np.ndarray:
