@@ -239,3 +239,12 @@ def test_the_sample_keeps_each_long_line_once_at_most(spark, sample_dir, sample_
             first = original[first_doc_id][first_line_no]
             line = original[doc.doc_id][line_no]
             assert left[first] == 1 and within_edits(line, first, min(len(line), len(first)) // 20)
+
+
+def test_only_blank_lines_are_left_alone_however_a_line_begins(spark):
+    blank = ["", " ", "\t\r", " " * 30]
+    starts = ["!", " ", "\t", "\r", "\x01", "\x0b", "\xa0", "é", "~"]
+    filled = [start + prose(seed, 12) for seed, start in enumerate(starts)] + ["\x01" * 30]
+    text = "\n".join(blank + filled)
+    cleaned = remove_repeated_lines(documents(spark, [(1, text), (2, text)]))
+    assert_same_rows(cleaned.select("doc_id", "text"), [(1, text), (2, "\n".join(blank))])
