@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeloom.llm.batches import Ragged, text_function
+from chargeloom.llm.batches import SLICE_BYTES, Ragged, text_function
 from chargeloom.llm.linking import find_repeats, member_of
 from chargeloom.llm.rows import document_key, record, whole_text, with_fields, with_findings
 from chargeloom.llm.superminhash import band_keys, signatures
@@ -74,6 +74,8 @@ class _Jaccard:
     threshold: Fraction
     shingle_words: int
 
+    batch_bytes = SLICE_BYTES
+
     def sets(self, texts: pa.Array) -> Ragged:
         words = Words.find(pc.ascii_lower(texts), _WORD_BYTES).hashes()
         return shingles(words, self.shingle_words, whole_if_short=True).distinct()

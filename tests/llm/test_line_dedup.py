@@ -94,6 +94,30 @@ def test_many_small_tiles_are_measured_together(monkeypatch):
     assert sum(measure.call_count for measure in measures) <= 2
 
 
+def test_lines_with_other_letter_counts_take_no_edit_distance(monkeypatch):
+    measure = Mock(wraps=many_within_edits)
+    monkeypatch.setattr(line_dedup, "many_within_edits", measure)
+    # Made-up keyword stuffing: lines of one length and the same few runs, in other proportions.
+    lines = ["buy " * count + "now " * (200 - count) for count in range(20, 200, 20)]
+    assert not Tolerance().among(pa.array(lines)).plausible(*np.triu_indices(len(lines), 1)).any()
+    assert not measure.called
+
+
+@pytest.mark.parametrize("alphabet", ["abé\xff\x7f", "aéёжю", "a一丁€🙂🙃"])
+def test_edits_count_characters_in_any_script(alphabet):
+    chance = random.Random(7)
+    lines = ["".join(chance.choices(alphabet, k=65))]
+    for _ in range(25):
+        # Made-up typos, each in one of the lines so far.
+        line, at = chance.choice(lines), chance.randrange(65)
+        lines.append(line[:at] + chance.choice(alphabet) + line[at + chance.randint(0, 1) :])
+    pairs, keys = np.triu_indices(len(lines), 1), segment_keys(pa.array(lines), Tolerance())
+    similar = [edit_distance(lines[left], lines[right]) <= 3 for left, right in zip(*pairs)]
+
+    assert Tolerance().among(pa.array(lines)).plausible(*pairs).tolist() == similar
+    assert all(set(keys[left]) & set(keys[right]) for left, right in np.transpose(pairs)[similar])
+
+
 def test_different_characters_are_edits_even_if_they_share_a_byte():
     lines = [chr(0x4E00 + step) * 40 for step in range(600)]
     test = Tolerance().among(pa.array([*lines, lines[0] + "ab"]))
